@@ -37,6 +37,8 @@ _END_SCOPES = {
 }
 _HIDDEN = frozenset(("script", "style", "template"))
 _FRAME = frozenset(("html", "head", "body"))
+# As in browsers, deeper elements become siblings, which keeps every search among open ones short.
+_MAX_DEPTH = 256
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _PIECE = re.compile(
@@ -131,6 +133,8 @@ class _Page:
         return element
 
     def _push(self, tag: str, markup: str) -> None:
+        if len(self.open) > _MAX_DEPTH:
+            self.pop()
         self.open.append(Element(tag, markup, self.open[-1], self.nodes))
         self.in_text = False
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from aulario.functions.scoring import bm25_idf
 from aulario.functions.text import token_count, tokens
-from aulario.operators.partitioning import deal, spread
+from aulario.operators.partitioning import spread
 from aulario.sources.schemas import INDEXED_FIELDS
 
+# True at the first of a term's sorted tokens, and once more just past the last token.
+_STARTS_RUN = "NOT get(sorted, at).term <=> get(sorted, at - 1).term"
+
 
 @dataclass(frozen=True)
 class Index:
@@ -51,11 +54,16 @@ class Index:
 def build_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> Index:
     """Index ``courses``, with one posting per term, course and field.
 
-    The text is shuffled by course, which is smaller than its tokens and has no hot key.
+    A field's tokens are sorted and cut into runs inside its own row, so nothing is shuffled.
     """
-    each_token = _each_token(deal(courses.select("course_id", *fields), "course_id"), fields)
-    postings = each_token.groupBy("term", "course_id", "field", "dl").agg(
-        F.expr("sort_array(collect_list(pos)) AS positions")
+    positions = "transform(sequence(start, starts[run + 1] - 1), at -> sorted[at].pos)"
+    posting = f"(start, run) -> struct(sorted[start].term AS term, {positions} AS positions)"
+    postings = (
+        _each_field(courses, fields)
+        .where("size(tokens) > 0")
+        .selectExpr("*", "sort_array(transform(tokens, (term, pos) -> struct(term, pos))) AS sorted")
+        .selectExpr("*", f"filter(sequence(0, size(sorted)), at -> {_STARTS_RUN}) AS starts")
+        .selectExpr("*", f"inline(transform(slice(starts, 1, size(starts) - 1), {posting}))")
     )
     return _with_statistics(postings, courses, fields)
 
@@ -65,7 +73,7 @@ def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> In
 
     Nothing is grouped, so a job pays for little more than the words that it asks for.
     """
-    each_token = _each_token(spread(courses, "course_id"), fields)
+    each_token = _each_field(courses, fields).selectExpr("*", "posexplode(tokens) AS (pos, term)")
     return _with_statistics(each_token.withColumn("positions", F.array("pos")), courses, fields)
 
 
@@ -89,14 +97,13 @@ def vocabulary(index: Index) -> DataFrame:
     return terms.withColumn("idf", bm25_idf("n_courses", index.totals.first()["n_docs"]))
 
 
-def _each_token(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    tokenized = courses.select("course_id", *(tokens(name).alias(name) for name in fields))
+def _each_field(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    tokenized = spread(courses, "course_id").select("course_id", *(tokens(name).alias(name) for name in fields))
     length = " + ".join(f"coalesce(array_size({name}), 0L)" for name in fields)
     named = ", ".join(f"'{name}', {name}" for name in fields)
-    per_field = tokenized.selectExpr(
+    return tokenized.selectExpr(
         "course_id", f"{length} AS dl", f"stack({len(fields)}, {named}) AS (field, tokens)"
     )
-    return per_field.selectExpr("course_id", "field", "dl", "posexplode(tokens) AS (pos, term)")
 
 
 def _with_statistics(postings: DataFrame, courses: DataFrame, fields: Sequence[str]) -> Index:

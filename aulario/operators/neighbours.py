@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,20 +125,24 @@ def _best_by_common_terms(profiles: DataFrame, k: int, block_texts: int) -> Data
     grid = Sized.of(n_blocks.join(n_batches, level))
     tile = [*level, "block", "batch"]
 
-    def tiled(rows: DataFrame, own: str, n_own: str, other: str, n_other: str):
-        copies = grid.attach_to(rows, *level).selectExpr(
+    def tiled(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        return grid.attach_to(rows, *level).selectExpr(
             *level,
             "course_id",
             "vector",
+            f"'{own}' AS role",
             f"pmod(xxhash64(course_id), {n_own}) AS {own}",
             f"explode(sequence(0, {n_other} - 1)) AS {other}",
         )
-        return deal(copies, *tile).groupBy(*tile)
 
-    tiles = tiled(probes, "batch", "n_batches", "block", "n_blocks").cogroup(
+    def compare(rows: pa.Table) -> pa.Table:
+        in_block = pc.field("role") == "block"
+        return _best_in_block(rows.filter(~in_block), rows.filter(in_block), k)
+
+    tiles = tiled(probes, "batch", "n_batches", "block", "n_blocks").unionByName(
         tiled(targets, "block", "n_blocks", "batch", "n_batches")
     )
-    return tiles.applyInArrow(lambda batch, block: _best_in_block(batch, block, k), _NEIGHBOUR)
+    return deal(tiles, *tile).groupBy(*tile).applyInArrow(compare, _NEIGHBOUR)
 
 
 def _best_in_block(probes: pa.Table, block: pa.Table, k: int) -> pa.Table:

@@ -106,6 +106,7 @@ def _text_vectors(pairs: DataFrame, stop_words: StopWords) -> DataFrame:
 def _resolved(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """Replace each side's value by the lowest id that ``found`` has for it."""
     lowest = Sized.of(found.groupBy(found.columns[0]).agg(F.expr("min(course_id) AS course_id"))).hinted()
+    pairs = pairs.select("pair_id", "value_a", "value_b")
     for side in "ab":
         pairs = pairs.join(lowest.toDF(f"value_{side}", f"id_{side}"), f"value_{side}", "left")
     return pairs.select("pair_id", "id_a", "id_b")
