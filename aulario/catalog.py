@@ -122,6 +122,11 @@ class Catalog:
         pair = self._row("compare_requests", value_a=a, value_b=b)
         return similarity.similarity_by_title(self.courses, pair, stop_words).drop("pair_id")
 
+    def compare_texts(self, a: str, b: str, stop_words: StopWords = SPANISH_STOP_WORDS) -> DataFrame:
+        """One row with the ``similarity`` of two free texts."""
+        pair = self._row("compare_requests", value_a=a, value_b=b)
+        return similarity.similarity_by_text(pair, stop_words).drop("pair_id")
+
     def _row(self, table: str, **values) -> DataFrame:
         return one_row(self.courses.sparkSession, SCHEMAS[table], **values)
 
@@ -199,14 +204,9 @@ def load_crawl(commit: Transaction, links: DataFrame, captured: DataFrame) -> di
 
 def write_delta(commit: Transaction, delta: Delta) -> None:
     """Change courses, postings, lengths and totals. Only the added rows are indexed."""
-    added = build_index(delta.rows)
-    totals = _stored_index(commit).without(delta.ended).plus(added).totals
-    commit.delete(delta.ended, COURSES, POSTINGS, LENGTHS)
-    concurrently(
-        delta.rows.sparkSession,
-        lambda: commit.append(COURSES, delta.rows),
-        lambda: _write_index(commit, added, totals),
-    )
+    remaining = _stored_index(commit).without(delta.ended.hinted())
+    commit.delete(delta.ended.rows, COURSES, POSTINGS, LENGTHS)
+    _add_courses(commit, delta.rows, remaining)
     commit.marks["last_course_id"] = delta.last_id
 
 
@@ -258,35 +258,47 @@ def _results(found: DataFrame) -> DataFrame:
     return found.select("rank", "course_id", "url", "title", "score")
 
 
-def _accepted(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NULL").drop("reason")
-
-
 def _load_courses(commit: Transaction, courses: DataFrame) -> None:
     screened = screen(courses, "course_id", unique=["url"], required=["title"])
-    index = build_index(_accepted(screened))
+    if not screened.all_pass:
+        set_aside(commit, COURSES.name, screened.rows, "course_id")
+    _add_courses(commit, screened.accepted, _stored_index(commit))
+    commit.marks["last_course_id"] = screened.highest_id
+
+
+def _add_courses(commit: Transaction, courses: DataFrame, others: Index) -> None:
+    """Append courses and their index entries. ``others`` is the index of the courses that stay."""
+    added = build_index(courses)
+
+    def write_statistics() -> None:
+        lengths = commit.append(LENGTHS, added.lengths)
+        commit.replace(TOTALS, others.plus(Index.over(added.postings, lengths)).totals)
+
     concurrently(
         courses.sparkSession,
-        lambda: _write_index(commit, index, index.totals),
-        lambda: commit.append(COURSES, _accepted(screened)),
-        lambda: set_aside(commit, COURSES.name, screened, "course_id"),
-        lambda: commit.marks.update(last_course_id=changes.highest_id(courses)),
+        lambda: commit.append(POSTINGS, added.postings),
+        lambda: commit.append(COURSES, courses),
+        write_statistics,
     )
 
 
 def _load_thesaurus(commit: Transaction, given: Thesaurus) -> None:
-    terms = screen(given.terms, "term_id", unique=["term"])
-    headwords = _accepted(terms).selectExpr("term_id", "true AS has_headword")
+    spark = given.terms.sparkSession
+    terms, synonyms = concurrently(
+        spark,
+        lambda: screen(given.terms, "term_id", unique=["term"]),
+        lambda: screen(given.synonyms, "synonym_id", required=["term_id", "synonym"]).rows,
+    )
+    if not terms.all_pass:
+        set_aside(commit, TERMS.name, terms.rows, "term_id")
     synonyms = (
-        screen(given.synonyms, "synonym_id", required=["term_id", "synonym"])
-        .join(headwords, "term_id", "left")
+        synonyms.join(terms.accepted.selectExpr("term_id", "true AS has_headword"), "term_id", "left")
         .withColumn("reason", F.expr(f"coalesce(reason, IF(has_headword, NULL, '{_NO_HEADWORD}'))"))
         .drop("has_headword")
     )
     concurrently(
-        terms.sparkSession,
-        lambda: _write_thesaurus(commit, Thesaurus(_accepted(terms), _accepted(synonyms)), given),
-        lambda: set_aside(commit, TERMS.name, terms, "term_id"),
+        spark,
+        lambda: _write_thesaurus(commit, Thesaurus(terms.accepted, synonyms.where("reason IS NULL")), given),
         lambda: set_aside(commit, SYNONYMS.name, synonyms, "synonym_id"),
     )
 
@@ -306,15 +318,6 @@ def _write_thesaurus(commit: Transaction, added: Thesaurus, seen: Thesaurus) ->
     )
 
 
-def _write_index(commit: Transaction, added: Index, totals: DataFrame) -> None:
-    concurrently(
-        totals.sparkSession,
-        lambda: commit.append(POSTINGS, added.postings),
-        lambda: commit.append(LENGTHS, added.lengths),
-        lambda: commit.replace(TOTALS, totals),
-    )
-
-
 def _merge_newer(commit: Transaction, net: DataFrame, applied: Table, reapply: bool) -> None:
     """Merge the net changes that are newer than what ``applied`` records for their URLs."""
     batch = changes.Batch.of(net)

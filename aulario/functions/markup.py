@@ -18,6 +18,7 @@ _BLOCKS = _HEADINGS.union(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
+_BLOCKS_BUT_P = _BLOCKS - {"p"}
 _SCOPES = frozenset("applet button caption marquee object table td th".split())
 _SPECIAL = _BLOCKS | _SCOPES
 _ITEM_SCOPES = _SPECIAL - {"address", "div", "p"}
@@ -107,13 +108,15 @@ class _Page:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
-            self._close({"p"}, _SPECIAL)
+            if self.open[-1].tag not in _BLOCKS_BUT_P:
+                self._close({"p"}, _SPECIAL)
             if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
                 self.pop()
         else:
             if tag == "a":
                 self._end_formatting(tag)
-            self._resume_formatting()
+            if self.interrupted:
+                self._resume_formatting()
         self._push(tag, markup)
         if tag in _VOID:
             self.pop()

@@ -12,12 +12,16 @@ from pyspark.sql.types import DataType
 
 
 def rowwise(helper: Callable, result_type: str) -> Callable[..., Column]:
-    """Make a column function of ``helper``, which is called exactly once per row."""
+    """Make a column function of ``helper``, which takes and gives plain Python values."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(helper, *(column.to_pylist() for column in columns))), arrow_type)
 
-    # Otherwise the optimizer would copy the call into later filters and run it again for each.
-    return F.arrow_udf(on_batch, spark_type).asNondeterministic()
+    return called_once(on_batch, spark_type)
+
+
+def called_once(on_batch: Callable, result_type: DataType | str) -> Callable[..., Column]:
+    """Make a column function that the optimizer won't copy into later filters and run again there."""
+    return F.arrow_udf(on_batch, result_type).asNondeterministic()

@@ -37,13 +37,13 @@ def smooth_idf(n_holding: str, n_docs: int) -> Column:
     return F.expr(f"ln({n_docs + 1}D / ({n_holding} + 1)) + 1")
 
 
-def pair_norm_squared(mass, shared_mass):
+def pair_norm_squared(mass, shared_mass, unshared_idf: float = UNSHARED_IDF):
     """Squared length of a text's TF-IDF vector when the weights are fitted on one pair of texts.
 
     ``mass`` sums the text's squared term counts, ``shared_mass`` only those of the terms that the
     other text holds too. Works on columns and on numpy arrays alike.
     """
-    return UNSHARED_IDF**2 * mass - (UNSHARED_IDF**2 - 1) * shared_mass
+    return unshared_idf**2 * (mass - shared_mass) + shared_mass
 
 
 def best_score_first(score: str = "score") -> Column:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 
 from aulario.functions.markup import Element
 from aulario.functions.urls import resolve
 
+_MAX_REMEMBERED_TAGS = 4096
+
 
-@dataclass(frozen=True)
 class Selector:
     """Describes elements. ``tags`` and ``classes`` are names separated by spaces.
 
@@ -17,32 +17,46 @@ class Selector:
     have those classes alone, in that order.
     """
 
-    tags: str = ""
-    classes: str = ""
-    exact: bool = False
-    attribute: str | None = None
-    child_of: Selector | None = None
-    inside: Selector | None = None
+    def __init__(
+        self,
+        tags: str = "",
+        classes: str = "",
+        *,
+        exact: bool = False,
+        attribute: str | None = None,
+        child_of: Selector | None = None,
+        inside: Selector | None = None,
+    ):
+        self.tags, self.classes, self.exact = frozenset(tags.split()), classes.split(), exact
+        self.attribute, self.child_of, self.inside = attribute, child_of, inside
+        # The pages of a site repeat the same few start tags, so each is examined once.
+        self._has_classes: dict[str, bool] = {}
 
     def matches(self, element: Element | None) -> bool:
-        if element is None or (self.tags and element.tag not in self.tags.split()):
-            return False
-        if self.classes:
-            wanted, held = self.classes.split(), (element.attribute("class") or "").split()
-            if not (wanted == held if self.exact else set(wanted).issubset(held)):
-                return False
         return (
-            (self.attribute is None or element.attribute(self.attribute) is not None)
+            element is not None
+            and (not self.tags or element.tag in self.tags)
+            and (not self.classes or self._classes_fit(element))
             and (self.child_of is None or self.child_of.matches(element.parent))
             and (self.inside is None or self.inside.around(element) is not None)
+            and (self.attribute is None or element.attribute(self.attribute) is not None)
         )
 
+    def _classes_fit(self, element: Element) -> bool:
+        fits = self._has_classes.get(element.markup)
+        if fits is None:
+            held = (element.attribute("class") or "").split()
+            fits = self.classes == held if self.exact else set(self.classes).issubset(held)
+            if len(self._has_classes) < _MAX_REMEMBERED_TAGS:
+                self._has_classes[element.markup] = fits
+        return fits
+
     def all_in(self, scope: Element) -> Iterator[Element]:
         """The matching descendants of ``scope``, in document order."""
-        tags, last_class = self.tags.split(), self.classes.rpartition(" ")[2]
+        tags, may_fit = self.tags, self._has_classes.get
         for node in scope.nodes[scope.start : scope.end]:
-            if type(node) is Element and (not tags or node.tag in tags):
-                if (last_class in node.markup or "&" in node.markup) and self.matches(node):
+            if type(node) is Element and (node.tag in tags if tags else may_fit(node.markup, True)):
+                if self.matches(node):
                     yield node
 
     def around(self, element: Element) -> Element | None:
@@ -129,7 +143,10 @@ def read_layout(layout: Layout, scope: Element, base_url: str | None) -> dict:
 
 
 def _first(scope: Element, *selectors: Selector) -> Element | None:
-    return next((found for selector in selectors for found in selector.all_in(scope)), None)
+    for selector in selectors:
+        for found in selector.all_in(scope):
+            return found
+    return None
 
 
 def _only_text(element: Element) -> str:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from aulario.functions.scoring import pair_norm_squared
+from aulario.functions.scoring import UNSHARED_IDF, pair_norm_squared
 
 _CHUNK_CELLS = 1 << 18
 _MAX_DENSE_TERMS = 1024
@@ -16,7 +16,7 @@ _MAX_DENSE_TERMS = 1024
 
 @dataclass(frozen=True)
 class SparseRows:
-    """The entries of a column of maps with numeric keys, in row order."""
+    """The entries of a column of maps, in row order."""
 
     n_rows: int
     row: np.ndarray
@@ -24,12 +24,14 @@ class SparseRows:
     value: np.ndarray
 
     @classmethod
-    def of(cls, maps: pa.Array | pa.ChunkedArray) -> SparseRows:
+    def of(cls, maps: pa.Array | pa.ChunkedArray, renumber: bool = False) -> SparseRows:
+        """With ``renumber``, keys of any type are replaced by small numbers."""
         maps = maps.combine_chunks() if isinstance(maps, pa.ChunkedArray) else maps
         offsets = maps.offsets.to_numpy()
-        used = slice(offsets[0], offsets[-1])
+        keys, items = maps.keys[offsets[0] : offsets[-1]], maps.items[offsets[0] : offsets[-1]]
+        keys = keys.dictionary_encode().indices if renumber else keys
         rows = np.repeat(np.arange(len(maps)), np.diff(offsets))
-        return cls(len(maps), rows, maps.keys.to_numpy()[used], maps.items.to_numpy()[used].astype(float))
+        return cls(len(maps), rows, keys.to_numpy(), items.to_numpy().astype(float))
 
     def masses(self) -> np.ndarray:
         return np.bincount(self.row, self.value**2, self.n_rows)
@@ -49,6 +51,29 @@ class SparseRows:
         return matrix
 
 
+def pair_cosines(a: pa.Array, b: pa.Array, unshared_idf: float = UNSHARED_IDF) -> np.ndarray:
+    """Row by row, the cosine of two vectors in which unshared terms weigh ``unshared_idf`` times more."""
+    n_pairs, both = len(a), SparseRows.of(pa.concat_arrays([a, b]), renumber=True)
+    # Sorted by pair and term, the two entries of a shared term stand side by side.
+    cells = both.row % n_pairs * len(both.key) + both.key
+    order = np.argsort(cells)
+    shared = np.flatnonzero(np.diff(cells[order]) == 0)
+    first, second = order[shared], order[shared + 1]
+    dot = np.bincount(both.row[first] % n_pairs, both.value[first] * both.value[second], n_pairs)
+    entries = np.concatenate([first, second])
+    shared_masses = np.bincount(both.row[entries], both.value[entries] ** 2, both.n_rows)
+    norm_a, norm_b = pair_norm_squared(both.masses(), shared_masses, unshared_idf).reshape(2, n_pairs)
+    return np.minimum(np.divide(dot, np.sqrt(norm_a * norm_b), out=np.zeros(n_pairs), where=dot > 0), 1)
+
+
+def mutual_cosines(vectors: pa.Array) -> np.ndarray:
+    """The matrix of pair-weighted cosines among a handful of vectors."""
+    rows = SparseRows.of(vectors, renumber=True)
+    counts = rows.dense(np.flatnonzero(np.bincount(rows.key) > 1))
+    norms = pair_norm_squared(rows.masses()[:, None], counts**2 @ np.sign(counts).T)
+    return np.minimum(counts @ counts.T / np.sqrt(np.maximum(norms * norms.T, 1)), 1)
+
+
 class Block:
     """Vectors prepared for comparison: frequent terms as a matrix, the rest as inverted lists."""
 
@@ -77,19 +102,20 @@ class Block:
             yield self._compare(chunk, first[part], lengths[part])
 
     def _compare(self, probes: SparseRows, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        shape = probes.n_rows, len(self.masses)
         mine = np.repeat(np.arange(len(lengths)), lengths)
         theirs = np.arange(len(mine)) + (first + lengths - np.cumsum(lengths))[mine]
-        cells = probes.row[mine] * shape[1] + self.lists.row[theirs]
+        cells = probes.row[mine] * len(self.masses) + self.lists.row[theirs]
         tf_a, tf_b, counts = probes.value[mine], self.lists.value[theirs], probes.dense(self.frequent)
 
-        def listed(values: np.ndarray) -> np.ndarray:
-            return np.bincount(cells, values, shape[0] * shape[1]).reshape(shape)
+        def with_listed(sums: np.ndarray, values: np.ndarray) -> np.ndarray:
+            np.add.at(sums.ravel(), cells, values)
+            return sums
 
-        dot = counts @ self.counts + listed(tf_a * tf_b)
-        norm_a = pair_norm_squared(probes.masses()[:, None], counts**2 @ self.held + listed(tf_a**2))
-        norm_b = pair_norm_squared(self.masses, np.sign(counts) @ self.squares + listed(tf_b**2))
-        return np.minimum(dot / np.sqrt(norm_a * norm_b), 1)
+        cosines = with_listed(counts @ self.counts, tf_a * tf_b)
+        norms = pair_norm_squared(probes.masses()[:, None], with_listed(counts**2 @ self.held, tf_a**2))
+        norms *= pair_norm_squared(self.masses, with_listed(np.sign(counts) @ self.squares, tf_b**2))
+        cosines /= np.sqrt(norms, out=norms)
+        return np.minimum(cosines, 1, out=cosines)
 
 
 def best_matches(chunks: Iterable[np.ndarray], ids: np.ndarray, other_ids: np.ndarray, k: int) -> list[np.ndarray]:

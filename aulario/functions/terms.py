@@ -11,11 +11,13 @@ import unicodedata
 from collections import Counter
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aulario.functions.rowwise import rowwise
+from aulario.functions.rowwise import called_once, rowwise
 from aulario.functions.scoring import UNSHARED_IDF
+from aulario.functions.sparse import pair_cosines
 
 # Spanish function words, without accents: the stop words used when no others are given.
 SPANISH_STOP_WORDS = frozenset(
@@ -68,22 +70,21 @@ def mass(vector: str) -> Column:
     return F.expr(f"aggregate(map_values({vector}), 0D, (total, n) -> total + double(n) * n)")
 
 
-def pair_weights(a: str, b: str, unshared_idf: float = UNSHARED_IDF) -> str:
-    """SQL for the ``map<term, struct<a, b>>`` of TF-IDF weights fitted on two vectors alone."""
-    idf = f"IF(tf_a IS NULL OR tf_b IS NULL, {unshared_idf!r}D, 1D)"
+def pair_weights(a: str, b: str) -> Column:
+    """The ``map<term, struct<a, b>>`` of TF-IDF weights fitted on two vectors alone."""
+    idf = f"IF(tf_a IS NULL OR tf_b IS NULL, {UNSHARED_IDF!r}D, 1D)"
     weights = f"struct(coalesce(tf_a, 0) * {idf} AS a, coalesce(tf_b, 0) * {idf} AS b)"
-    return f"map_zip_with({a}, {b}, (term, tf_a, tf_b) -> {weights})"
+    return F.expr(f"map_zip_with({a}, {b}, (term, tf_a, tf_b) -> {weights})")
 
 
 def cosine(a: str, b: str, unshared_idf: float = UNSHARED_IDF) -> Column:
     """Cosine of the ``pair_weights`` of two vectors, from 0 to 1; 0 if one is null or empty.
 
-    For vectors that are weighted already, pass an ``unshared_idf`` of 1.
+    For vectors that are weighted already, pass an ``unshared_idf`` of 1. Whole batches go through
+    numpy, which is about ten times as fast here as Spark's interpreted functions on maps.
     """
-    return F.expr(
-        f"""least(1D, coalesce(aggregate(
-            map_values({pair_weights(a, b, unshared_idf)}),
-            struct(0D AS ab, 0D AS aa, 0D AS bb),
-            (s, w) -> struct(s.ab + w.a * w.b AS ab, s.aa + w.a * w.a AS aa, s.bb + w.b * w.b AS bb),
-            s -> try_divide(s.ab, sqrt(s.aa * s.bb))), 0D))"""
-    )
+
+    def on_batch(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(pair_cosines(first, second, unshared_idf))
+
+    return called_once(on_batch, "double")(a, b)

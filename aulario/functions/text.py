@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _TOKEN_CHARS = r"\p{L}\p{N}\p{Co}"
-_COMBINING_ACCENTS = r"\u0300-\u036f"
+_COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 # Lower-case Latin letters that decompose into a base letter and accents, and those base letters.
 ACCENTED_LATIN = "".join(
@@ -28,14 +28,13 @@ def strip(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """Index tokens: runs of letters and numbers, lower-cased, without Latin accents."""
-    composed = F.regexp_replace(F.lower(text), f"[{_COMBINING_ACCENTS}]", "")
-    folded = F.translate(composed, ACCENTED_LATIN, PLAIN_LATIN)
+    folded = F.translate(F.lower(text), ACCENTED_LATIN + _COMBINING_ACCENTS, PLAIN_LATIN)
     return F.regexp_extract_all(folded, F.lit(f"[{_TOKEN_CHARS}]+"), 0)
 
 
 def token_count(text: Column | str) -> Column:
     """The size of :func:`tokens`, without the cost of folding them."""
-    return F.regexp_count(text, F.lit(f"[{_TOKEN_CHARS}][{_TOKEN_CHARS}{_COMBINING_ACCENTS}]*"))
+    return F.regexp_count(text, F.lit(rf"[{_TOKEN_CHARS}][{_TOKEN_CHARS}\x{{300}}-\x{{36f}}]*"))
 
 
 def phrase_key(text: Column | str) -> Column:

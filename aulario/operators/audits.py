@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.functions.calendar import utc_week
@@ -64,7 +64,7 @@ def course_history(records: DataFrame) -> DataFrame:
     """
     saved = records.where("status = 'saved'").select("url", *CAPTURE_ORDER, *PAGE_FIELDS)
     saved = checkpoint(saved.dropDuplicates(["capture_id"]))
-    digest = F.sha2(F.to_json(F.struct(*PAGE_FIELDS)), 256).alias("digest")
+    digest = _content_digest().alias("digest")
     captures = (
         Sliced.of(saved.select("url", *CAPTURE_ORDER, digest), ["url"], CAPTURE_ORDER)
         .previous("digest", "digest_before")
@@ -112,6 +112,19 @@ def delisted_courses(courses: DataFrame, pages: DataFrame, links: DataFrame) ->
     return delisted.select("course_id", "url", "title", "last_listed_at")
 
 
+def url_variants(courses: DataFrame) -> DataFrame:
+    """The courses stored again under a URL that differs from an earlier one only after ``?`` or ``#``."""
+    pages = courses.select(
+        "course_id", "url", F.regexp_extract("url", "^[^?#]*", 0).alias("page"), _content_digest().alias("digest")
+    )
+    pages = checkpoint(pages)
+    firsts = pages.groupBy("page").agg(
+        F.expr("min(course_id) AS first_id"), F.expr("min_by(digest, course_id) AS first_digest"), F.expr("count(*) AS n")
+    )
+    variants = Sized.of(firsts.where("n > 1")).attach_to(pages, "page").where("course_id != first_id")
+    return variants.selectExpr("course_id", "url", "first_id", "digest = first_digest AS same_content")
+
+
 def crawl_link_changes(pages: DataFrame, links: DataFrame) -> DataFrame:
     """The links that only one of two consecutive crawls of a start URL has."""
     runs = pages.groupBy("start_url", "crawl_id").agg(F.min("fetched_at").alias("began_at"))
@@ -150,3 +163,7 @@ def selector_coverage(records: DataFrame) -> DataFrame:
     )
     by_week = Window.partitionBy("site", "field").orderBy("week")
     return shares.withColumn("previous_share", F.lag("share").over(by_week))
+
+
+def _content_digest() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*PAGE_FIELDS)), 256))

@@ -39,18 +39,18 @@ class Delta:
     ``last_id`` is the highest id ever given, counting those of ``rows``.
     """
 
-    ended: DataFrame
+    ended: Sized
     rows: DataFrame
     last_id: int
 
     @classmethod
     def in_place(cls, rows: DataFrame, last_id: int) -> Delta:
         """New values for stored courses, which keep their ids."""
-        return cls(Sized.of(rows.select("course_id")).hinted(), rows, last_id)
+        return cls(Sized.of(rows.select("course_id")), rows, last_id)
 
     def applied_to(self, courses: DataFrame) -> DataFrame:
         """The catalog after the change."""
-        return courses.join(self.ended, "course_id", "left_anti").unionByName(self.rows)
+        return courses.join(self.ended.hinted(), "course_id", "left_anti").unionByName(self.rows)
 
 
 def with_refusals(changes: DataFrame) -> DataFrame:
@@ -99,4 +99,4 @@ def resolve(courses: DataFrame, batch: Batch, last_id: int) -> Delta:
     if facts["n_new"]:
         rows = rows.unionByName(assign_ids(matched.where(_NEEDS_ID).select(*RECORD_COLUMNS), last_id))
     ended = batch.urls.narrowed(matched.select("course_id").dropna())
-    return Delta(ended.hinted(), rows, last_id + facts["n_new"])
+    return Delta(ended, rows, last_id + facts["n_new"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,24 @@ from pyspark.sql import functions as F
 
 from aulario.operators.partitioning import Sized
 from aulario.operators.thesaurus import Thesaurus
+from aulario.session import concurrently
 
 
-def screen(
-    rows: DataFrame, primary_key: str, unique: Sequence[str] = (), required: Sequence[str] = ()
-) -> DataFrame:
-    """Add the ``reason`` why a row can't be loaded, null if it can.
+@dataclass(frozen=True)
+class Screened:
+    """Rows with the ``reason`` why each can't be loaded, null if it can."""
+
+    rows: DataFrame
+    all_pass: bool
+    highest_id: int
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.rows.where("reason IS NULL").drop("reason")
+
+
+def screen(rows: DataFrame, primary_key: str, unique: Sequence[str] = (), required: Sequence[str] = ()) -> Screened:
+    """Check the key and not-null rules of one table.
 
     Of rows that share a ``unique`` value, the one with the lowest primary key passes. Of rows that
     share the primary key none does, as nothing tells which is right. Only key columns are shuffled,
@@ -25,16 +38,22 @@ def screen(
     named = ", ".join(f"'{name}', string({name})" for name in keys)
     values = rows.selectExpr(f"{primary_key} AS holder", f"stack({len(keys)}, {named}) AS (key, value)")
     holders = values.groupBy("key", "value").agg(F.expr("min(holder) AS holder"), F.expr("count(*) AS n"))
-    clashes = Sized.of(holders.where("n > 1 AND value IS NOT NULL"), keys="collect_set(key)")
+    nulls = [f"count(*) > count({name}) AS {name}" for name in (*keys, *required)]
+    clashes, summary = concurrently(
+        rows.sparkSession,
+        lambda: Sized.of(holders.where("n > 1 AND value IS NOT NULL"), keys="collect_set(key)"),
+        rows.selectExpr(f"coalesce(max({primary_key}), 0) AS highest_id", *nulls).first,
+    )
 
-    rules = [f"WHEN {name} IS NULL THEN '{name} is null'" for name in (*keys, *required)]
+    rules = [f"WHEN {name} IS NULL THEN '{name} is null'" for name in (*keys, *required) if summary[name]]
     checked = rows
     for name in sorted(clashes.facts["keys"]):
         taken = clashes.rows.where(f"key = '{name}'").selectExpr(f"value AS {name}_taken", f"holder AS {name}_holder")
         checked = checked.join(clashes.narrowed(taken).hinted(), F.expr(f"string({name}) = {name}_taken"), "left")
         loses = f"{name}_taken IS NOT NULL" if name == primary_key else f"{name}_holder != {primary_key}"
         rules.append(f"WHEN {loses} THEN '{name} is not unique'")
-    return checked.selectExpr(*rows.columns, f"CASE {' '.join(rules)} END AS reason")
+    reason = f"CASE {' '.join(rules)} END" if rules else "string(NULL)"
+    return Screened(checked.selectExpr(*rows.columns, f"{reason} AS reason"), not rules, summary["highest_id"])
 
 
 def constraint_violations(

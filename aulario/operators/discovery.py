@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from aulario.functions.terms import cosine
+from aulario.functions.rowwise import called_once
+from aulario.functions.sparse import mutual_cosines
 from aulario.operators.index import Index
 from aulario.operators.neighbours import related_courses
 from aulario.operators.partitioning import Sized, deal
@@ -13,6 +17,16 @@ from aulario.operators.ranking import Relevance
 from aulario.operators.search import Searches
 from aulario.operators.similarity import StopWords, course_vectors
 
+_PICK = pa.struct(
+    {
+        "pick_no": pa.int32(),
+        "course_id": pa.int64(),
+        "search_rank": pa.int32(),
+        "relevance": pa.float64(),
+        "overlap": pa.float64(),
+    }
+)
+
 
 def search_then_related(
     index: Index, courses: DataFrame, search: Searches, stop_words: StopWords, k: int = 3
@@ -38,22 +52,27 @@ def search_diversified(
     """Pick from each request's results by maximal marginal relevance (Carbonell and Goldstein, 1998).
 
     Each pick has the best balance of ``relevance`` against ``overlap``, its highest similarity to an
-    earlier pick. All picks are windows over one list's few results, behind a single shuffle.
+    earlier pick. A list's results travel as one row, so ``searches`` must have a small fixed depth.
     """
+
+    def pick(lists: pa.Array) -> pa.Array:
+        picks = [_greedy_picks(options.values, n_picks, diversity) for options in lists]
+        return pa.array(picks, pa.list_(_PICK))
+
     results = Sized.of(searches.ranked(Relevance.of(index, searches.asked)))
     shown = courses.join(results.narrowed(results.rows.select("course_id")).hinted(), "course_id", "left_semi")
-    in_list = "OVER (PARTITION BY list_id)"
-    options = deal(course_vectors(shown, stop_words).join(results.hinted(), "course_id"), "list_id").selectExpr(
-        "*", f"score / min_by(score, rank) {in_list} AS relevance", "0D AS overlap", "int(NULL) AS pick_no"
-    )
-    merit = f"struct(rint(({1 - diversity!r}D * relevance - {diversity!r}D * overlap) * 1e9), -rank)"
-    best_left = F.expr(f"max_by(struct(rank, vector), IF(pick_no IS NULL, {merit}, NULL)) {in_list}")
-    grown = F.when(F.isnull("pick_no"), F.greatest("overlap", cosine("vector", "pick.vector")))
-    for pick_no in range(1, n_picks + 1):
-        if pick_no > 1:
-            options = options.withColumn("overlap", F.coalesce(grown, "overlap"))
-        options = options.withColumn("pick", best_left)
-        options = options.withColumn("pick_no", F.expr(f"IF(rank = pick.rank, {pick_no}, pick_no)"))
-    columns = ["pick_no", "course_id", "search_rank", "relevance", "overlap"]
-    picks = options.where("pick_no IS NOT NULL").withColumnRenamed("rank", "search_rank")
-    return searches.per_request(picks.select("list_id", *columns)).select("query_id", *columns)
+    options = deal(course_vectors(shown, stop_words).join(results.hinted(), "course_id"), "list_id")
+    lists = options.groupBy("list_id").agg(F.expr("collect_list(struct(rank, course_id, score, vector)) AS options"))
+    picks = called_once(pick, from_arrow_type(pa.list_(_PICK)))("options")
+    return searches.per_request(lists.select("list_id", F.inline(picks))).select("query_id", *_PICK.names)
+
+
+def _greedy_picks(options: pa.StructArray, n_picks: int, diversity: float) -> list[tuple]:
+    ranks, course_ids, scores = (options.field(name).to_numpy() for name in ("rank", "course_id", "score"))
+    similarities, relevance = mutual_cosines(options.field("vector")), scores / scores[ranks.argmin()]
+    overlap, left, picks = np.zeros(len(ranks)), np.argsort(ranks), []
+    for pick_no in range(1, min(n_picks, len(ranks)) + 1):
+        best = left[np.round((1 - diversity) * relevance - diversity * overlap, 9)[left].argmax()]
+        picks.append((pick_no, course_ids[best], ranks[best], relevance[best], overlap[best]))
+        overlap, left = np.maximum(overlap, similarities[best]), left[left != best]
+    return picks

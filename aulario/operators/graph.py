@@ -105,7 +105,7 @@ def page_rank(
     )
     shares = checkpoint(shares)
     large = shares.groupBy("part").count().where(f"count > {max_task_edges:d}")
-    large = Sized.of(large.select("part"), n_rows="count(*)")
+    large = Sized.of(large.select("part"))
     n_steps = math.ceil(math.log(tolerance / max_task_edges, damping))
 
     def solve(part: pa.Table) -> pa.Table:
@@ -118,7 +118,7 @@ def page_rank(
 
     small_parts = shares.join(large.hinted(), "part", "left_anti").groupBy("part")
     visits = small_parts.applyInArrow(solve, "node bigint, visits double")
-    if large.facts["n_rows"]:
+    if large.n_rows:
         visits = visits.union(_solve_by_joins(shares.join(large.hinted(), "part", "left_semi"), tolerance))
     facts_by_node = (
         nodes.selectExpr("node", "1D AS visits", "0L AS n_inbound")

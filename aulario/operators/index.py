@@ -31,6 +31,12 @@ class Index:
     totals: DataFrame
     stored: bool = False
 
+    @classmethod
+    def over(cls, postings: DataFrame, lengths: DataFrame) -> Index:
+        """An index whose totals are summed from its lengths."""
+        totals = _summed(lengths.selectExpr("1L AS n_docs", "dl AS total_tokens"))
+        return cls(postings.select("term", "course_id", "field", "positions", "dl"), lengths, totals)
+
     def without(self, course_ids: DataFrame) -> Index:
         """The index after these courses are removed. No text is read."""
         removed = self.lengths.join(course_ids, "course_id", "left_semi")
@@ -65,7 +71,7 @@ def build_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> I
         .selectExpr("*", f"filter(sequence(0, size(sorted)), at -> {_STARTS_RUN}) AS starts")
         .selectExpr("*", f"inline(transform(slice(starts, 1, size(starts) - 1), {posting}))")
     )
-    return _with_statistics(postings, courses, fields)
+    return Index.over(postings, _lengths(courses, fields))
 
 
 def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> Index:
@@ -74,7 +80,7 @@ def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> In
     Nothing is grouped, so a job pays for little more than the words that it asks for.
     """
     each_token = _each_field(courses, fields).selectExpr("*", "posexplode(tokens) AS (pos, term)")
-    return _with_statistics(each_token.withColumn("positions", F.array("pos")), courses, fields)
+    return Index.over(each_token.withColumn("positions", F.array("pos")), _lengths(courses, fields))
 
 
 def index_stats(index: Index) -> DataFrame:
@@ -84,17 +90,21 @@ def index_stats(index: Index) -> DataFrame:
     return lengths.selectExpr("*", "try_divide(total_tokens, n_docs) AS avgdl")
 
 
-def vocabulary(index: Index) -> DataFrame:
-    """Every term with the number of courses and titles that hold it, its count and its weight."""
+def term_statistics(index: Index) -> DataFrame:
+    """Every term with its count and the number of courses and of titles that hold it."""
     per_course = index.postings.groupBy("term", "course_id").agg(
         F.expr("sum(size(positions)) AS n_occurrences"), F.expr("bool_or(field = 'title') AS in_title")
     )
-    terms = per_course.groupBy("term").agg(
+    return per_course.groupBy("term").agg(
         F.expr("count(*) AS n_courses"),
         F.expr("sum(n_occurrences) AS n_occurrences"),
         F.expr("count_if(in_title) AS n_titles"),
     )
-    return terms.withColumn("idf", bm25_idf("n_courses", index.totals.first()["n_docs"]))
+
+
+def vocabulary(index: Index) -> DataFrame:
+    """The ``term_statistics`` with each term's weight in a search."""
+    return term_statistics(index).withColumn("idf", bm25_idf("n_courses", index.totals.first()["n_docs"]))
 
 
 def _each_field(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -106,11 +116,8 @@ def _each_field(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_statistics(postings: DataFrame, courses: DataFrame, fields: Sequence[str]) -> Index:
-    length = token_count(F.concat_ws(" ", *fields)).cast("bigint")
-    lengths = courses.select("course_id", length.alias("dl"))
-    totals = _summed(lengths.selectExpr("1L AS n_docs", "dl AS total_tokens"))
-    return Index(postings.select("term", "course_id", "field", "positions", "dl"), lengths, totals)
+def _lengths(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return courses.select("course_id", token_count(F.concat_ws(" ", *fields)).cast("bigint").alias("dl"))
 
 
 def _summed(shares: DataFrame) -> DataFrame:

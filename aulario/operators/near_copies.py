@@ -7,7 +7,7 @@ for a high threshold, so texts are joined on those alone and no pair is missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.graph import connected_components
@@ -23,7 +23,7 @@ CROWDED_TERM_TEXTS = 128
 def similar_course_pairs(texts: Texts, threshold: float = THRESHOLD) -> DataFrame:
     """Every pair of courses whose similarity, to nine decimals, is at least ``threshold``."""
     prefixes = _prefixes(texts, threshold)
-    links = _verified(texts, _candidates(prefixes, prefixes.rows, threshold).where("id_a < id_b"), threshold)
+    links = _verified(texts, _candidates(prefixes, prefixes.rows, threshold, "id_a < id_b"), threshold)
     itself = texts.distinct.rows.selectExpr("course_id AS id_a", "course_id AS id_b", "1D AS similarity")
     members = Sized.of(texts.members)
     left, right = (members.rows.selectExpr(f"text_id AS id_{side}", f"course_id AS {side}") for side in "ab")
@@ -58,44 +58,68 @@ def _spanning_links(texts: Texts, threshold: float, crowded_term_texts: int) ->
     """
     prefixes = _prefixes(texts, threshold)
     crowds = prefixes.rows.groupBy("term").agg(
-        F.expr("count(*) AS n_texts"), F.expr("max_by(course_id, struct(ceiling, -course_id)) AS centre")
+        F.expr("count(*) AS n_texts"), F.expr("max_by(course_id, struct((rest + tf * tf) / mass, course_id)) AS centre")
     )
-    crowds = Sized.of(crowds.where(f"n_texts > {crowded_term_texts:d}").drop("n_texts"), n_rows="count(*)")
+    crowds = Sized.of(crowds.where(f"n_texts > {crowded_term_texts:d}").drop("n_texts"))
 
     def links(candidates: DataFrame) -> DataFrame:
         return _verified(texts, candidates, threshold).selectExpr("id_a AS source", "id_b AS target")
 
-    if not crowds.facts["n_rows"]:
-        return checkpoint(links(_candidates(prefixes, prefixes.rows, threshold).where("id_a < id_b")))
+    if not crowds.n_rows:
+        return checkpoint(links(_candidates(prefixes, prefixes.rows, threshold, "id_a < id_b")))
     centred = prefixes.rows.join(crowds.hinted(), "term", "left")
-    stars = checkpoint(links(centred.selectExpr("course_id AS id_a", "centre AS id_b").dropna()))
+    stars = checkpoint(links(centred.selectExpr("course_id AS id_a", "centre AS id_b").dropna().distinct()))
     tied = Sized.of(connected_components(stars).select("node", "component")).hinted()
     outsiders = (
         centred.join(tied.toDF("course_id", "own_family"), "course_id", "left")
         .join(tied.toDF("centre", "centre_family"), "centre", "left")
         .where("(own_family = centre_family) IS NOT TRUE")
     )
-    pairs = _candidates(prefixes, outsiders, threshold).where("id_a != id_b")
+    pairs = _candidates(prefixes, outsiders, threshold, "id_a != id_b")
     ordered = pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-    return checkpoint(stars.union(links(ordered)))
+    return checkpoint(stars.union(links(ordered.distinct())))
 
 
 def _prefixes(texts: Texts, threshold: float) -> Sized:
-    """``term, course_id, ceiling`` for the terms at which a text could first meet a near copy."""
+    """The terms at which a text could first meet a near copy.
+
+    ``rest`` is the text's mass in the terms after each one, ``tail`` that after the whole prefix,
+    and ``reach`` the number of texts that hold the prefix's last term.
+    """
     postings = term_counts(texts.distinct.rows)
     shared = Sized.of(postings.groupBy("term").agg(F.expr("count(*) AS df")).where("df > 1"))
-    from_here_on = "sum(tf * tf) OVER (PARTITION BY course_id ORDER BY df DESC, term DESC) AS rest"
-    terms = deal(postings.join(shared.hinted(), "term"), "course_id").selectExpr("*", from_here_on)
-    terms = terms.select("term", "course_id", ceiling("rest").alias("ceiling"))
-    return Sized.of(terms.where(F.col("ceiling") >= threshold - SLACK))
+    rest = "sum(tf * tf) OVER (PARTITION BY course_id ORDER BY df DESC, term DESC) - tf * tf AS rest"
+    terms = deal(postings.join(shared.hinted(), "term"), "course_id").selectExpr("*", rest)
+    prefixes = terms.where(ceiling("rest + tf * tf") >= threshold - SLACK).selectExpr(
+        "term",
+        "course_id",
+        "tf",
+        "mass",
+        "rest",
+        "min(rest) OVER (PARTITION BY course_id) AS tail",
+        "max(df) OVER (PARTITION BY course_id) AS reach",
+    )
+    return Sized.of(prefixes)
+
+
+def _candidates(prefixes: Sized, probes: DataFrame, threshold: float, which: str) -> DataFrame:
+    """The pairs ``id_a, id_b`` that could reach the threshold, given what their prefixes share.
+
+    Any further shared term comes after the last one seen, and after the prefix that ends first.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        measures = (f"{column} AS {column}_{name}" for column in ("tf", "mass", "rest", "tail", "reach"))
+        return rows.selectExpr("term", f"course_id AS id_{name}", *measures)
 
+    def at_most(own: str, other: str) -> Column:
+        unseen = f"IF(reach_{own} < reach_{other}, tail_{own}, rest_{own})"
+        return ceiling(f"sum(tf_{own} * tf_{own}) + min({unseen})", f"max(mass_{own})")
 
-def _candidates(prefixes: Sized, probes: DataFrame, threshold: float) -> DataFrame:
-    others = prefixes.narrowed(prefixes.rows.selectExpr("term", "course_id AS id_b", "ceiling AS ceiling_b"))
-    pairs = others.attach_to(probes, "term").where(F.expr("ceiling * ceiling_b") >= threshold - SLACK)
-    return pairs.selectExpr("course_id AS id_a", "id_b")
+    met = prefixes.narrowed(side(prefixes.rows, "b")).attach_to(side(probes, "a"), "term", salt_by="id_a")
+    pairs = met.where(which).groupBy("id_a", "id_b").agg((at_most("a", "b") * at_most("b", "a")).alias("at_most"))
+    return pairs.where(F.col("at_most") >= threshold - SLACK).drop("at_most")
 
 
 def _verified(texts: Texts, candidates: DataFrame, threshold: float) -> DataFrame:
-    scored = scored_pairs(candidates.distinct(), texts.distinct)
-    return scored.where(f"rint(similarity * 1e9) >= rint({threshold!r}D * 1e9)")
+    return scored_pairs(candidates, texts.distinct).where(f"rint(similarity * 1e9) >= rint({threshold!r}D * 1e9)")

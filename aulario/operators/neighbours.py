@@ -18,7 +18,7 @@ from aulario.sources.scratch import checkpoint
 
 BLOCK_TEXTS = 2048
 RARE_TERM_TEXTS = 64
-CEILING_LEVELS = 32
+CEILING_LEVELS = 16
 
 _NEIGHBOUR = "id_a bigint, id_b bigint, similarity double"
 
@@ -69,10 +69,10 @@ def related_within_scope(
     then visits only the blocks whose common terms alone could still beat its ``k``-th best.
     """
     large = texts.distinct.rows.groupBy("scope").count().where(f"count > {block_texts:d}")
-    large = Sized.of(large.select("scope"), n_rows="count(*)")
+    large = Sized.of(large.select("scope"))
     in_small = deal(texts.distinct.rows.join(large.hinted(), "scope", "left_anti"), "scope")
     found = in_small.groupBy("scope").applyInArrow(lambda block: _best_in_block(block, block, k), _NEIGHBOUR)
-    if large.facts["n_rows"]:
+    if large.n_rows:
         in_large = texts.distinct.narrowed(texts.distinct.rows.join(large.hinted(), "scope", "left_semi"))
         found = found.union(_best_in_large_scopes(in_large, k, block_texts, rare_term_texts))
     return texts.neighbours_of_courses(found, k)
@@ -130,6 +130,7 @@ def _best_by_common_terms(profiles: DataFrame, k: int, block_texts: int) -> Data
             *level,
             "course_id",
             "vector",
+            "bar",
             f"'{own}' AS role",
             f"pmod(xxhash64(course_id), {n_own}) AS {own}",
             f"explode(sequence(0, {n_other} - 1)) AS {other}",
@@ -137,7 +138,10 @@ def _best_by_common_terms(profiles: DataFrame, k: int, block_texts: int) -> Data
 
     def compare(rows: pa.Table) -> pa.Table:
         in_block = pc.field("role") == "block"
-        return _best_in_block(rows.filter(~in_block), rows.filter(in_block), k)
+        batch = rows.filter(~in_block)
+        best = _best_in_block(batch, rows.filter(in_block), k)
+        bars = batch["bar"].take(pc.index_in(best["id_a"], batch["course_id"]))
+        return best.filter(best["similarity"].to_numpy() >= bars.to_numpy() - SLACK)
 
     tiles = tiled(probes, "batch", "n_batches", "block", "n_blocks").unionByName(
         tiled(targets, "block", "n_blocks", "batch", "n_batches")

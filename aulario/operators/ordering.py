@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -13,6 +14,7 @@ from aulario.sources.scratch import checkpoint
 
 # Up to this limit, Spark by default cuts each group in every map task before it shuffles.
 MAP_SIDE_LIMIT = 1000
+MAX_WINDOW_ROWS = 50_000
 
 Order = Sequence[Column | str]
 
@@ -33,13 +35,17 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose) ->
     return picked.select(*keys, "picked.*")
 
 
-def top(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows per key, numbered from 1. A negative ``k`` keeps all rows."""
-    if 0 <= k < MAP_SIDE_LIMIT:
-        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+def top(rows: DataFrame, keys: Sequence[str], order: Order, k: int, largest_group: float = math.inf) -> DataFrame:
+    """The first ``k`` rows per key, with their ``rank`` from 1. A negative ``k`` keeps all rows.
+
+    A plain window is used if ``k`` or a known ``largest_group`` keeps its tasks small.
+    """
+    if 0 <= k < MAP_SIDE_LIMIT or largest_group <= MAX_WINDOW_ROWS:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
-        ranked = Sliced.of(rows, keys, order).running_total(F.lit(1), name).rows
-    return (ranked if k < 0 else ranked.where(f"{name} <= {k}")).withColumn(name, F.expr(f"int({name})"))
+        ranked = Sliced.of(rows, keys, order).running_total(F.lit(1), "rank").rows
+        ranked = ranked.withColumn("rank", F.expr("int(rank)"))
+    return ranked if k < 0 else ranked.where(f"rank <= {k:d}")
 
 
 def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:

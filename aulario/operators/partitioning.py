@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from aulario.sources.files import Location
 from aulario.sources.scratch import measure
 
 BROADCAST_BYTES = 32 << 20
-SALTS = 256
+SPLIT_BYTES = 128 << 20
+TILE_ROWS = 500_000
+TILE_RESULTS = 10_000_000
 
 
 def has_few_files(rows: DataFrame) -> bool:
-    """Whether a batch is read from files, and from fewer than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
+    """Whether a batch is read from files that are too few and too small to keep all cores busy."""
+    spark, files = rows.sparkSession, [] if rows.isStreaming else rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return 0 < len(files) < cores and len(files) * Location(spark, unquote(files[0])).size() < cores * SPLIT_BYTES
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Before costly per-row work, deal a table of fewer files than cores out to all cores.
+    """Before costly per-row work, deal a table of few files out to all cores.
 
-    A table of many files is returned as it is, so nothing is shuffled at scale.
+    A large table is returned as it is, so nothing is shuffled at scale.
     """
     return deal(rows, *keys) if has_few_files(rows) else rows
 
@@ -42,34 +48,67 @@ class Sized:
 
     rows: DataFrame
     small: bool
+    n_rows: int
     facts: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, **aggregates: str) -> Sized:
-        """Checkpoint and weigh ``rows``. Further SQL aggregates over them become ``facts``."""
+    def of(cls, rows: DataFrame, growth: str = "1", **aggregates: str) -> Sized:
+        """Checkpoint and weigh ``rows``. Further SQL aggregates over them become ``facts``.
+
+        ``growth`` is SQL for the number of rows that each may turn into before it is ``narrowed``.
+        """
         row_bytes = " + ".join(_bytes_of(column) for column in rows.schema)
-        saved, facts = measure(rows, n_bytes=f"coalesce(sum(0L + {row_bytes}), 0)", **aggregates)
-        return cls(saved, facts["n_bytes"] <= BROADCAST_BYTES, facts)
+        n_bytes = f"coalesce(sum(({growth}) * (0L + {row_bytes})), 0)"
+        saved, facts = measure(rows, n_bytes=n_bytes, n_rows="count(*)", **aggregates)
+        return cls(saved, facts["n_bytes"] <= BROADCAST_BYTES, facts["n_rows"], facts)
 
     def narrowed(self, rows: DataFrame) -> Sized:
-        """Rows derived from this side that are no larger, and so need no new measurement."""
+        """Rows whose size this side bounds, up to a small factor, and which need no new measurement."""
         return replace(self, rows=rows)
 
     def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small."""
-        return F.broadcast(self.rows) if self.small else self.rows
-
-    def attach_to(self, rows: DataFrame, *keys: str, salt_by: str = "course_id") -> DataFrame:
-        """Inner-join this side to ``rows``, in which any key may be very frequent.
+        """The rows, marked for broadcast if they are small. Meant for a side with one row per key.
 
-        A small side is broadcast. Otherwise each key's rows are split by ``salt_by``, and the side
-        is copied only to the splits that exist, so the copies never outnumber the result.
+        A large side is shuffled. Being checkpointed, it lets adaptive execution split hot keys.
         """
+        return F.broadcast(self.rows) if self.small else self.rows.hint("merge")
+
+    def attach_to(self, rows: DataFrame, *keys: str, salt_by: str = "course_id") -> DataFrame:
+        """Inner-join this side to ``rows``: by broadcast if it is small, else by ``tiled_join``."""
         if self.small:
             return rows.join(self.hinted(), list(keys))
-        salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({salt_by}), {SALTS})"))
-        copies = self.rows.join(salted.select(*keys, "salt").distinct(), list(keys))
-        return salted.join(copies, [*keys, "salt"]).drop("salt")
+        return tiled_join(rows, self.rows, keys, salt_by)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Adaptive execution sees a join's input but not its output, so keys are counted first. A key with
+    too many rows or results for one task is cut into a grid of tiles: a row is salted along its own
+    axis and copied along the other. All other keys are joined as they are.
+    """
+
+    def n_splits(own: str, other: str) -> str:
+        rows_per_tile = f"greatest(sqrt({TILE_RESULTS}), least({TILE_ROWS}, {TILE_RESULTS} / n_{other}))"
+        return f"ceil(n_{own} / {rows_per_tile}) AS {own}_splits"
+
+    def tiled(rows: DataFrame, salt: str, own: str, other: str) -> DataFrame:
+        return rows.join(grids.hinted(), keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({salt}), coalesce({own}_splits, 1)) AS {own}_tile",
+            f"explode(sequence(0, coalesce({other}_splits, 1) - 1)) AS {other}_tile",
+        )
+
+    keys = list(keys)
+    sizes = left.groupBy(keys).agg(F.count("*").alias("n_left"))
+    sizes = sizes.join(right.groupBy(keys).agg(F.count("*").alias("n_right")), keys)
+    splits = sizes.selectExpr(*keys, n_splits("left", "right"), n_splits("right", "left"))
+    grids = Sized.of(splits.where("left_splits > 1 OR right_splits > 1"))
+    if not grids.n_rows:
+        return left.join(right.hint("merge"), keys)
+    tile = ["left_tile", "right_tile"]
+    right_tiles = tiled(right, ", ".join(right.columns), "right", "left").hint("merge")
+    return tiled(left, salt_by, "left", "right").join(right_tiles, keys + tile).drop(*tile)
 
 
 def _bytes_of(column: StructField) -> str:

@@ -29,6 +29,7 @@ def phrase_table(rows: DataFrame, **aggregates: str) -> Sized:
     """Measure the rows that have a ``phrase``, so that matching plans only the steps they need."""
     return Sized.of(
         rows.where("phrase IS NOT NULL"),
+        growth=f"ceil(size(split(phrase, ' ')) / {PIECE_TOKENS})",
         longest="coalesce(max(size(split(phrase, ' '))), 1)",
         n_tokens="coalesce(sum(size(split(phrase, ' '))), 0)",
         n_prefixes="count_if(endswith(phrase, '*'))",

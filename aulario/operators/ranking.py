@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,13 @@ class Relevance:
 
     ``hits`` has ``phrase, course_id, n_hits, impact``. ``asked`` has the requests' rows for phrases
     that occur at all, with the phrase's ``n_courses`` and ``idf``. A repeated row counts again.
+    Joining the two gives ``fan_out`` rows.
     """
 
     hits: DataFrame
     asked: Sized
+    n_docs: int
+    fan_out: int
 
     @classmethod
     def of(cls, index: Index, asked: Sized, *per_hit: Column) -> Relevance:
@@ -42,23 +45,26 @@ class Relevance:
             index.totals.first,
         )
         mean_length = total_tokens / n_docs if total_tokens else 1.0
-        spread_of = Sized.of(hits.groupBy("phrase").agg(F.count("*").alias("n_courses")))
-        weighted = asked.rows.join(spread_of.hinted(), "phrase")
-        return cls(
-            hits.withColumn("impact", bm25_impact("n_hits", "dl", mean_length)).drop("dl"),
-            asked.narrowed(weighted.withColumn("idf", bm25_idf("n_courses", n_docs))),
-        )
-
-    def scores(self, *keys: str, where: str = "true") -> DataFrame:
+        spread_of = hits.groupBy("phrase").agg(F.count("*").alias("n_courses"))
+        spread_of = asked.narrowed(spread_of) if asked.small else Sized.of(spread_of)
+        weighted = asked.rows.join(spread_of.hinted(), "phrase").withColumn("idf", bm25_idf("n_courses", n_docs))
+        weighted = Sized.of(weighted, fan_out="coalesce(sum(n_courses), 0)")
+        hits = hits.withColumn("impact", bm25_impact("n_hits", "dl", mean_length)).drop("dl")
+        return cls(hits, weighted, n_docs, weighted.facts["fan_out"])
+
+    def asking(self, rows: DataFrame) -> Relevance:
+        """The same hits for some of the ``asked`` rows."""
+        return replace(self, asked=self.asked.narrowed(rows))
+
+    def scores(self, *keys: str) -> DataFrame:
         """``score`` and the number of phrases held, ``n_held``, per request and matching course.
 
         With broadcast requests, hits are partitioned by course before they fan out, so the sums and
         a later cut to the best few need no shuffle of the much larger joined rows.
         """
-        asked = self.asked.narrowed(self.asked.rows.where(where))
-        hits = deal(self.hits, "course_id") if asked.small else self.hits
+        hits = deal(self.hits, "course_id") if self.asked.small else self.hits
         return (
-            asked.attach_to(hits, "phrase")
+            self.asked.attach_to(hits, "phrase")
             .groupBy(*keys, "course_id")
             .agg(F.expr(f"sum({CONTRIBUTION}) AS score"), F.expr("count(*) AS n_held"))
         )

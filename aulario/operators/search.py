@@ -6,21 +6,20 @@ list is therefore answered once, and its short result is copied to the requests
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.text import interest_list
+from aulario.operators.cores import Cores, worth_sharing
 from aulario.operators.index import Index
 from aulario.operators.lookups import with_course_columns
 from aulario.operators.ordering import MAP_SIDE_LIMIT, Order, top
-from aulario.operators.partitioning import Sized
-from aulario.operators.phrases import occurrences, phrase_table
+from aulario.operators.partitioning import Sized, deal
+from aulario.operators.phrases import phrase_table
 from aulario.operators.ranking import Relevance, by_relevance
 from aulario.operators.thesaurus import Thesaurus, expand_interests
-from aulario.sources.scratch import checkpoint
 
 DEFAULT_TOP_K = 20
 
@@ -47,7 +46,7 @@ class Searches:
         A null ``top_k`` means 20 results and a negative one all.
         """
         limit = f"coalesce(top_k, {DEFAULT_TOP_K})" if top_k is None else f"{top_k:d}"
-        requests = requests.dropDuplicates(["query_id"]).withColumns(
+        requests = deal(requests, "query_id").distinct().withColumns(
             {
                 "sorted": F.array_join(F.sort_array(interest_list("interests")), ","),
                 "wanted": F.expr(f"IF({limit} < 0, {_ALL}, {limit})"),
@@ -68,23 +67,21 @@ class Searches:
         )
         return cls(requests.drop("sorted"), asked)
 
-    def best(self, matches: Callable[[str], DataFrame], order: Order) -> DataFrame:
-        """Rank and cut the rows that ``matches(condition)`` gives for the lists meeting a condition.
+    def ranked(self, relevance: Relevance, order: Order | None = None) -> DataFrame:
+        """``list_id, course_id, score, rank`` down to each list's depth, by default by relevance.
 
-        Shallow lists are cut in the map tasks. Deep ones may rank much of the catalog, and are
-        numbered in slices.
+        Shallow lists are cut in the map tasks. Deep ones may rank the whole catalog, and are numbered
+        in slices if that is large.
         """
-        ranked = top(matches(f"NOT {_IS_DEEP}"), ["list_id"], order, self.asked.facts["shallow_depth"])
+        order, k = order or by_relevance(), self.asked.facts["shallow_depth"]
+        shallow = relevance.asking(relevance.asked.rows.where(f"NOT {_IS_DEEP}"))
+        scores = Cores.of(shallow).contenders(order, k) if worth_sharing(shallow) else shallow.scores("list_id", "depth")
+        ranked = top(scores.drop("n_held"), ["list_id"], order, k)
         if self.asked.facts["n_deep"]:
-            ranked = ranked.unionByName(top(matches(_IS_DEEP), ["list_id"], order, -1))
+            scores = relevance.asking(relevance.asked.rows.where(_IS_DEEP)).scores("list_id", "depth")
+            ranked = ranked.unionByName(top(scores.drop("n_held"), ["list_id"], order, -1, relevance.n_docs))
         return ranked.where("rank <= depth").drop("depth")
 
-    def ranked(self, relevance: Relevance) -> DataFrame:
-        """``list_id, course_id, score, rank`` down to each list's depth."""
-        return self.best(
-            lambda which: relevance.scores("list_id", "depth", where=which).drop("n_held"), by_relevance()
-        )
-
     def per_request(self, per_list: DataFrame) -> DataFrame:
         """Copy each list's rows to its requests; ranked rows only as far as each wants them."""
         rows = Sized.of(per_list).attach_to(self.requests, "list_id", salt_by="query_id")
@@ -98,12 +95,6 @@ def search_batch(index: Index, courses: DataFrame, searches: Searches) -> DataFr
 
 
 def search_unranked(index: Index, courses: DataFrame, searches: Searches) -> DataFrame:
-    """Like ``search_batch``, but in catalog order and without scores."""
-    asked = searches.asked
-    held = checkpoint(occurrences(index, asked).select("phrase", "course_id").distinct())
-
-    def matches(which: str) -> DataFrame:
-        found = asked.narrowed(asked.rows.where(which)).attach_to(held, "phrase")
-        return found.select("list_id", "depth", "course_id").distinct()
-
-    return searches.per_request(with_course_columns(searches.best(matches, ["course_id"]), courses))
+    """Like ``search_batch``, but in catalog order."""
+    ranked = searches.ranked(Relevance.of(index, searches.asked), order=["course_id"])
+    return searches.per_request(with_course_columns(ranked.drop("score"), courses))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,10 +64,10 @@ def search_batch_approx(index: Index, searches: Searches, k: int = 20, budget: i
     unread = choices.rows.where("NOT is_read").groupBy("list_id", "phrase").agg(F.expr("min(best) AS best"))
     best_unseen = unread.groupBy("list_id").agg(F.expr("sum(best) AS best_unseen"))
     doubtful = ranked.where("rank = 1").join(best_unseen, "list_id").where("best_unseen < score")
-    doubtful = Sized.of(doubtful.select("list_id"), n_rows="count(*)")
-    if doubtful.facts["n_rows"]:
+    doubtful = Sized.of(doubtful.select("list_id"))
+    if doubtful.n_rows:
         redone = relevance.asked.rows.join(doubtful.hinted(), "list_id", "left_semi")
-        exact = replace(relevance, asked=relevance.asked.narrowed(redone)).scores("list_id").drop("n_held")
+        exact = relevance.asking(redone).scores("list_id").drop("n_held")
         trusted = ranked.join(doubtful.hinted(), "list_id", "left_anti")
         ranked = trusted.unionByName(top(exact, ["list_id"], by_relevance(), k))
     return searches.per_request(ranked).select("query_id", "rank", "course_id", "score")

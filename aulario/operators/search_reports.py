@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.operators.cores import Cores, worth_sharing
 from aulario.operators.index import Index
 from aulario.operators.lookups import with_course_columns
 from aulario.operators.partitioning import Sized
@@ -43,13 +44,20 @@ def search_explain(index: Index, courses: DataFrame, thesaurus: Thesaurus, reque
 
 def search_facets(index: Index, courses: DataFrame, searches: Searches) -> DataFrame:
     """Each request's number of matches per ``category``, and over all categories."""
-    held = occurrences(index, searches.asked).select("phrase", "course_id").distinct()
-    held = with_course_columns(held, courses.fillna({"category": ""}), ["category"])
-    per_category = checkpoint(
-        searches.asked.attach_to(held, "phrase")
-        .groupBy("list_id", "category")
-        .agg(F.expr("count(DISTINCT course_id) AS n_courses"))
-    )
+    categories = Sized.of(courses.selectExpr("course_id", "coalesce(category, '') AS category"))
+
+    def counts(matches: DataFrame, key: str) -> DataFrame:
+        by_category = matches.join(categories.hinted(), "course_id").groupBy(key, "category")
+        return by_category.agg(F.expr("count(*) AS n_courses"))
+
+    relevance = Relevance.of(index, searches.asked)
+    if worth_sharing(relevance):
+        cores = Cores.of(relevance)
+        shared = Sized.of(counts(cores.shared, "core_id")).attach_to(cores.lists.rows, "core_id", salt_by="list_id")
+        both = counts(cores.own.where("NOT in_core"), "list_id").unionByName(shared.drop("core_id", "depth"))
+        per_category = checkpoint(both.groupBy("list_id", "category").agg(F.expr("sum(n_courses) AS n_courses")))
+    else:
+        per_category = checkpoint(counts(relevance.scores("list_id"), "list_id"))
     totals = per_category.groupBy("list_id").agg(F.expr("sum(n_courses) AS n_total"))
     facets = searches.per_request(per_category.join(totals, "list_id"))
     return facets.select("query_id", "category", "n_courses", "n_total")

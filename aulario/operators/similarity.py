@@ -51,7 +51,7 @@ def similarity_by_text(pairs: DataFrame, stop_words: StopWords) -> DataFrame:
 
 def pair_tfidf(pairs: DataFrame, stop_words: StopWords) -> DataFrame:
     """Every term of two texts with its weights, whose products sum to the pair's similarity."""
-    weights = _text_vectors(pairs, stop_words).selectExpr("pair_id", f"{pair_weights('vector_a', 'vector_b')} AS weights")
+    weights = _text_vectors(pairs, stop_words).select("pair_id", pair_weights("vector_a", "vector_b").alias("weights"))
     lengths = [
         f"sqrt(aggregate(map_values(weights), 0D, (total, w) -> total + w.{side} * w.{side})) AS length_{side}"
         for side in "ab"
@@ -90,7 +90,7 @@ def named_in(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def scored_pairs(pairs: DataFrame, vectors: Sized, **scores: Column) -> DataFrame:
     """Add ``scores`` over ``vector_a`` and ``vector_b`` to pairs of ids; by default ``similarity``."""
-    joined = deal(pairs, "id_a", "id_b") if vectors.small else pairs
+    joined = deal(pairs, *pairs.columns) if vectors.small else pairs
     by_id = vectors.narrowed(vectors.rows.select("course_id", "vector")).hinted()
     for side in "ab":
         joined = joined.join(by_id.toDF(f"id_{side}", f"vector_{side}"), f"id_{side}", "left")

@@ -40,11 +40,11 @@ def containing(courses: DataFrame, fragments: DataFrame, fields: Sequence[str])
         F.when(F.col("folded").rlike("[%_]"), wildcard_regex("folded")).alias("regex"),
         F.expr(f"array_max(filter(array{GRAM_SIZES}, n -> n <= {longest_literal})) AS gram_size"),
     )
-    patterns = Sized.of(patterns, n_rows="count(*)", gram_sizes="collect_set(gram_size)")
+    patterns = Sized.of(patterns, gram_sizes="collect_set(gram_size)")
     each_field = F.explode(F.array(*fields)).alias("text")
     texts = spread(courses, "course_id").select("course_id", each_field).dropna()
     texts = texts.withColumn("text", ascii_lower("text"))
-    if patterns.facts["n_rows"] <= MAX_SCANNED_FRAGMENTS:
+    if patterns.n_rows <= MAX_SCANNED_FRAGMENTS:
         return _by_scan(texts, patterns)
     return _by_rarest_gram(texts, patterns)
 

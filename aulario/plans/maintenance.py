@@ -48,7 +48,7 @@ def ingest_catalog(
 ) -> DataFrame:
     """Load captured listing and course pages into the catalog and its index; give the courses."""
     target = inputs.loaded_store(spark, data_dir, store)
-    return _load_crawl(spark, data_dir, target, max_pages, save_html).courses
+    return inputs.load_crawl(target, data_dir, max_pages, save_html).courses
 
 
 def crawl_to_answers(
@@ -61,7 +61,7 @@ def crawl_to_answers(
     """The whole runbook: create an empty catalog, load a crawl, then look up, search and compare."""
     target = inputs.any_store(spark, store)
     catalog.create(target)
-    loaded = _load_crawl(spark, data_dir, target, listings.MAX_PAGES, save_html=False)
+    loaded = inputs.load_crawl(target, data_dir)
     steps = {
         "lookup": lambda: loaded.lookup_ranked(word, top=20),
         "search": lambda: loaded.search(interests, top=10),
@@ -191,14 +191,6 @@ def _apply(store: Store, log: DataFrame) -> Catalog:
     return Catalog.of(store.snapshot())
 
 
-def _load_crawl(spark: SparkSession, data_dir: str, store: Store, max_pages: int, save_html: bool) -> Catalog:
-    links = listings.crawl_links(read_table(spark, data_dir, "listing_pages"), max_pages)
-    captured = records.course_records(read_table(spark, data_dir, "detail_pages"), save_html=save_html)
-    with store.transaction() as commit:
-        catalog.load_crawl(commit, links, captured)
-    return Catalog.of(store.snapshot())
-
-
 def _entries(stored: Catalog) -> DataFrame:
     named = stored.index.postings.join(stored.courses.select("course_id", "url"), "course_id")
     return named.select("term", "url", "field", "positions", "dl")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario.catalog import Catalog
-from aulario.operators import changes, discovery, ranking, search, search_estimates, search_reports, thesaurus
-from aulario.operators.index import scan_index
+from aulario.operators import changes, discovery, ranking, search, search_estimates, search_reports, spelling, thesaurus
+from aulario.operators.index import scan_index, term_statistics
 from aulario.operators.search import DEFAULT_TOP_K, Searches
 from aulario.operators.thesaurus import Thesaurus
 from aulario.plans.inputs import CATALOG_TABLES, EXAMPLE_INTERESTS, any_catalog, stop_words, stored_catalog
@@ -74,6 +74,12 @@ def unmet_interests(spark: SparkSession, data_dir: str, store: str | None = None
     return search_reports.unmet_interests(catalog.index, catalog.thesaurus, _requests(spark, data_dir))
 
 
+def suggest_spellings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """For every requested word that no course holds, the indexed words that were probably meant."""
+    index = any_catalog(spark, data_dir, store).index
+    return spelling.suggest_spellings(term_statistics(index), _requests(spark, data_dir))
+
+
 def course_exposure(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How often and how high each course appears in search results, those never shown included."""
     catalog = any_catalog(spark, data_dir, store, CATALOG_TABLES)
@@ -90,7 +96,7 @@ def search_rank_shift(spark: SparkSession, data_dir: str, store: str | None = No
         lambda: changes.highest_id(now.courses),
     )
     delta = changes.resolve(now.courses, batch, last_id)
-    afterwards = now.index.without(delta.ended).plus(scan_index(delta.rows)), delta.applied_to(now.courses)
+    afterwards = now.index.without(delta.ended.hinted()).plus(scan_index(delta.rows)), delta.applied_to(now.courses)
     return search_reports.search_rank_shift((now.index, now.courses), afterwards, searches)
 
 

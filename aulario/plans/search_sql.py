@@ -75,6 +75,23 @@ UNMET_INTERESTS = f"""{_searched()}
     FROM named JOIN requests USING (id)
     WHERE interest NOT IN (SELECT interest FROM found) GROUP BY interest"""
 
+SUGGEST_SPELLINGS = f"""
+    WITH {indexed()},
+    known AS (SELECT term AS suggestion, count(DISTINCT course_id) AS n_courses FROM tokens GROUP BY ALL),
+    typed AS (
+        SELECT word, count(DISTINCT query_id) AS n_requests
+        FROM (SELECT query_id, unnest({tokens("interests")}) AS word FROM search_requests)
+        WHERE word NOT IN (SELECT suggestion FROM known) GROUP BY ALL
+    )
+    SELECT word, n_requests,
+        (row_number() OVER (PARTITION BY word ORDER BY n_courses DESC, suggestion))::INTEGER AS rank,
+        suggestion, n_courses
+    FROM typed JOIN known ON list_has_any(
+        [word[:n] || word[n + 2:] FOR n IN range(len(word) + 1)],
+        [suggestion[:n] || suggestion[n + 2:] FOR n IN range(len(suggestion) + 1)]
+    )
+    WHERE len(word) BETWEEN 4 AND 40 AND len(suggestion) BETWEEN 4 AND 40 QUALIFY rank <= 3"""
+
 COURSE_EXPOSURE = f"""{_searched()}
     SELECT course_id, courses.url, count(rank) AS n_shown,
         count(*) FILTER (rank = 1) AS n_first, min(rank) AS best_rank, avg(rank) AS mean_rank

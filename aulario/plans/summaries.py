@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aulario.operators import offers, sketches
+from aulario.operators import audits, offers, sketches
 from aulario.plans.similarity import term_counts
 from aulario.sources.tables import read_table
 
@@ -20,6 +20,11 @@ def offer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.offer_rollup(read_table(spark, data_dir, "courses"))
 
 
+def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courses that were stored a second time because a link carried a query or a fragment."""
+    return audits.url_variants(read_table(spark, data_dir, "courses"))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the price bands of each course level."""
     return offers.price_quantiles(read_table(spark, data_dir, "courses"))

@@ -35,3 +35,13 @@ OFFER_ROLLUP = f"""
         count(*) AS n_courses, count(price_pesos) AS n_priced, min(price_pesos) AS min_price,
         median(price_pesos) AS median_price, max(price_pesos) AS max_price, avg(hours) AS mean_hours
     FROM offers GROUP BY ROLLUP (host, label)"""
+
+URL_VARIANTS = """
+    SELECT course_id, url, first(course_id) OVER page AS first_id,
+        content IS NOT DISTINCT FROM first(content) OVER page AS same_content
+    FROM (
+        SELECT *, [title, category, duration, price, start_date, value_proposal, tutoria, description] AS content
+        FROM courses
+    )
+    WINDOW page AS (PARTITION BY split_part(split_part(url, '#', 1), '?', 1) ORDER BY course_id)
+    QUALIFY course_id != first_id"""

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aulario import build_session
-from aulario.operators import partitioning
+from aulario.operators import cores, ordering, partitioning
 from aulario.sources.schemas import SCHEMAS
 
 pytest.register_assert_rewrite("tests.support")
@@ -81,6 +81,9 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
-    """Take the paths meant for large data: no broadcasts, and no merging of small partitions."""
+    """Take the paths meant for large data: no broadcasts, sliced windows, shared cores, many partitions."""
     monkeypatch.setattr(partitioning, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", -1)
+    monkeypatch.setattr(cores, "MIN_FAN_OUT", -1)
+    monkeypatch.setattr(cores, "COMMON_PHRASE_COURSES", 20)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -56,6 +56,7 @@ def test_single_search(stored):
 
 def test_single_comparisons(stored):
     assert stored.compare_ids(2, 3).first() == (2, 3, pytest.approx(0.300656, abs=1e-6))
+    assert stored.compare_texts("Año nuevo", "de nuevo ano").first() == (1,)
     assert stored.compare_urls(url(2), "unknown").first() == (2, None, 0)
     assert stored.compare_titles("DIGITAL", "marketing").first() == (2, 4, pytest.approx(0.101631, abs=1e-6))
 

@@ -29,7 +29,10 @@ def test_job_equals_its_sql(spark, data_dir, sql, name):
         "lookup_prefix",
         "offer_rollup",
         "related_courses",
+        "search_batch",
         "search_explain",
+        "search_facets",
+        "search_unranked",
         "similar_course_pairs",
         "similarity_by_title",
     ],

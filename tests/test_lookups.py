@@ -51,10 +51,10 @@ def jumbled():
 
 def test_tokens(spark):
     cases = {
-        "Año DISEÑO ética": ["ano", "diseno", "etica"],
+        "Año DISEÑO e\N{COMBINING ACUTE ACCENT}tica": ["ano", "diseno", "etica"],
         "big_data c++ 4.0 1º": ["big", "data", "c", "4", "0", "1º"],
         "Maßstab SØR ﬁn Ｄa Μάθηση й 数据": ["maßstab", "sør", "ﬁn", "ｄa", "μάθηση", "й", "数据"],
-        "İz x🎓y ́z": ["iz", "x", "y", "z"],
+        "İz\N{NO-BREAK SPACE}\ue000x🎓y \N{COMBINING ACUTE ACCENT}z": ["iz", "\ue000x", "y", "z"],
         " ¿? ": [],
     }
     found = frame(spark, "text string", [[text] for text in cases]).select("text", tokens("text"), token_count("text"))
@@ -64,7 +64,7 @@ def test_tokens(spark):
 @pytest.mark.parametrize(
     ("operator", "cases"),
     [
-        (lookups.lookup_word, {"marketing": [4], "ETICA": [2], "artificial python": [3], "?": [], None: []}),
+        (lookups.lookup_word, {"marketing": [4], "ETICA": [2], "artificial\N{NO-BREAK SPACE}python": [3], "?": [], None: []}),
         (lookups.lookup_phrase, {"inteligencia, artificial": [3], "modelos de inteligencia artificial con": [3], "": []}),
         (lookups.lookup_prefix, {"mark": [4], "inteligencia e": [2], "intel artificial": [], "l": [6], "*": []}),
         (lookups.lookup_initial, {"artificial": [5], "de la": [6], "la": []}),

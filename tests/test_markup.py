@@ -121,7 +121,7 @@ def test_links_resolve_as_the_standard_says(href):
 @pytest.mark.parametrize(
     ("base", "href", "expected"),
     [
-        (BASE, " /Año?#\n", "http://a/Año?#"),
+        (BASE, "\N{NO-BREAK SPACE}/Año?#\n", "http://a/Año?#"),
         (BASE, "HTTPS://Other/a/../b", "HTTPS://Other/a/../b"),
         (BASE, "javascript:void(0)", "javascript:void(0)"),
         ("http://a", "g", "http://a/g"),

@@ -29,6 +29,6 @@ def test_a_hot_group_is_split_and_its_windows_carry_over(spark, as_if_large, ske
 
 
 def test_numbers_are_consecutive_in_code_point_order(spark, as_if_large):
-    names = ["Z", "a", "ñ", "￮", "🎓", *map(str, range(500))]
+    names = ["Z", "a", "ñ", "\uffee", "🎓", *map(str, range(500))]
     result = numbered(frame(spark, "name string", [[name] for name in names]), ["name"], "no", after=2**40)
     assert values(result, "no", "name") == list(enumerate(sorted(names), 2**40 + 1))

@@ -11,7 +11,7 @@ from tests.support import frame, rows, values
 def test_offers_must_fit_their_form_wholly(spark):
     cases = [
         (("$1.250.000", "40 Horas", "Mayo 6 de 2025"), (1250000, 40, date(2025, 5, 6))),
-        (("\t$ 0\n", " 1HORA", "FEBRERO 29  DE 2024 "), (0, 1, date(2024, 2, 29))),
+        (("\t$\N{NO-BREAK SPACE}0\n", " 1HORA", "FEBRERO\N{NO-BREAK SPACE}29  DE 2024 "), (0, 1, date(2024, 2, 29))),
         (("$1250000", "007 horas", "septiembre 01 de 1900"), (1250000, 7, date(1900, 9, 1))),
         (("$1.25", "4 Semanas", "Febrero 29 de 2025"), (None, None, None)),
         (("$1.000,50", "1,5 horas", "Setiembre 1 de 2025"), (None, None, None)),
