@@ -247,7 +247,7 @@ def _stored_index(snapshot: Snapshot) -> Index:
     totals = snapshot.read(TOTALS)
     if not snapshot.parts[TOTALS.name]:
         totals = one_row(snapshot.root.spark, TOTALS.schema, n_docs=0, total_tokens=0)
-    return Index(snapshot.read(POSTINGS), snapshot.read(LENGTHS), totals, stored=True)
+    return Index(snapshot.read(POSTINGS), snapshot.read(LENGTHS), totals)
 
 
 def _stored_thesaurus(snapshot: Snapshot) -> Thesaurus:

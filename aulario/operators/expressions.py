@@ -11,10 +11,11 @@ from aulario.functions.conditions import CONDITION_TYPE, read_condition
 from aulario.functions.rowwise import rowwise
 from aulario.functions.text import phrase_key
 from aulario.operators.index import Index
-from aulario.operators.lookups import DEFAULT_GAP, near_each_other
+from aulario.operators.lookups import DEFAULT_GAP, near_each_other, slotted
 from aulario.operators.partitioning import Sized
-from aulario.operators.phrases import occurrences, phrase_table
+from aulario.operators.phrases import occurrences
 from aulario.sources.schemas import INDEXED_FIELDS
+from aulario.sources.scratch import checkpoint
 
 # Runs the postfix steps on a stack of truth values whose top is its first element.
 _IS_MET = """aggregate(
@@ -46,21 +47,14 @@ def lookup_expression(index: Index, conditions: DataFrame) -> DataFrame:
     keys = F.transform(
         "operand.phrases", lambda typed: F.concat(phrase_key(typed), F.regexp_extract(typed, r"\*\z", 0))
     )
-    slots = operands.withColumn("keys", F.array_compact(keys)).selectExpr(
-        "lookup_id",
-        "operand_no",
-        "operand.field AS only_field",
-        "operand.initial",
-        f"coalesce(operand.max_gap, {DEFAULT_GAP}) AS max_gap",
-        "size(keys) AS n_slots",
-        "posexplode_outer(keys) AS (slot, phrase)",
-    )
-    asked = phrase_table(slots)
-    found = asked.attach_to(occurrences(index, asked), "phrase").where(
+    manner = ["operand.field AS only_field", "operand.initial", f"coalesce(operand.max_gap, {DEFAULT_GAP}) AS max_gap"]
+    asked = slotted(operands.select("lookup_id", "operand_no", *map(F.expr, manner), F.array_compact(keys).alias("keys")))
+    found = asked.attach_to(checkpoint(occurrences(index, asked)), "phrase").where(
         "field = coalesce(only_field, field) AND (start = 0 OR NOT initial)"
     )
     held = (
-        near_each_other(found, ["lookup_id", "operand_no"])
+        near_each_other(found.where("n_slots > 1"), ["lookup_id", "operand_no"])
+        .union(found.where("n_slots = 1").select("lookup_id", "operand_no", "course_id"))
         .groupBy("lookup_id", "course_id")
         .agg(F.expr("collect_set(string(operand_no)) AS held"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from aulario.functions.text import token_count, tokens
 from aulario.operators.partitioning import spread
 from aulario.sources.schemas import INDEXED_FIELDS
 
+FOLLOWING = ("next_term", "next_but_one")
+
+_POSTING = ["term", "course_id", "field", "positions", "dl"]
 # True at the first of a term's sorted tokens, and once more just past the last token.
 _STARTS_RUN = "NOT get(sorted, at).term <=> get(sorted, at - 1).term"
 
@@ -23,25 +26,28 @@ class Index:
 
     ``postings`` has ``term, course_id, field, positions, dl``. It repeats the course's length
     ``dl`` so that scoring needs no join with ``lengths`` (``course_id, dl``). ``totals`` is the one
-    row ``n_docs, total_tokens``. In a ``stored`` index, filters on ``term`` skip parts of files.
+    row ``n_docs, total_tokens``.
     """
 
     postings: DataFrame
     lengths: DataFrame
     totals: DataFrame
-    stored: bool = False
 
     @classmethod
     def over(cls, postings: DataFrame, lengths: DataFrame) -> Index:
         """An index whose totals are summed from its lengths."""
         totals = _summed(lengths.selectExpr("1L AS n_docs", "dl AS total_tokens"))
-        return cls(postings.select("term", "course_id", "field", "positions", "dl"), lengths, totals)
+        return cls(postings, lengths, totals)
+
+    @property
+    def knows_following(self) -> bool:
+        """Whether each posting is one token and names the ``FOLLOWING`` ones, as in a ``scan_index``."""
+        return FOLLOWING[0] in self.postings.columns
 
     def without(self, course_ids: DataFrame) -> Index:
         """The index after these courses are removed. No text is read."""
         removed = self.lengths.join(course_ids, "course_id", "left_semi")
-        return replace(
-            self,
+        return Index(
             postings=self.postings.join(course_ids, "course_id", "left_anti"),
             lengths=self.lengths.join(course_ids, "course_id", "left_anti"),
             totals=_summed(self.totals.union(removed.selectExpr("-1L", "-dl"))),
@@ -49,9 +55,9 @@ class Index:
 
     def plus(self, other: Index) -> Index:
         """The index after the courses of ``other`` are added. It must not hold them yet."""
-        return replace(
-            self,
-            postings=self.postings.unionByName(other.postings),
+        shared = [name for name in self.postings.columns if name in other.postings.columns]
+        return Index(
+            postings=self.postings.select(*shared).union(other.postings.select(*shared)),
             lengths=self.lengths.unionByName(other.lengths),
             totals=_summed(self.totals.unionByName(other.totals)),
         )
@@ -71,16 +77,18 @@ def build_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> I
         .selectExpr("*", f"filter(sequence(0, size(sorted)), at -> {_STARTS_RUN}) AS starts")
         .selectExpr("*", f"inline(transform(slice(starts, 1, size(starts) - 1), {posting}))")
     )
-    return Index.over(postings, _lengths(courses, fields))
+    return Index.over(postings.select(*_POSTING), _lengths(courses, fields))
 
 
 def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> Index:
     """An index for one use, read straight off the text, with one posting per token.
 
-    Nothing is grouped, so a job pays for little more than the words that it asks for.
+    Nothing is grouped or shuffled, so a job pays for little more than reading the text.
     """
-    each_token = _each_field(courses, fields).selectExpr("*", "posexplode(tokens) AS (pos, term)")
-    return Index.over(each_token.withColumn("positions", F.array("pos")), _lengths(courses, fields))
+    shifted = [F.expr(f"slice(tokens, {n}, size(tokens))").alias(name) for n, name in enumerate(FOLLOWING, 2)]
+    runs = F.posexplode(F.arrays_zip(F.col("tokens").alias("term"), *shifted)).alias("pos", "run")
+    postings = _each_field(courses, fields).select("*", runs).selectExpr("*", "run.*", "array(pos) AS positions")
+    return Index.over(postings.select(*_POSTING, *FOLLOWING), _lengths(courses, fields))
 
 
 def index_stats(index: Index) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.text import WHITE_SPACE, phrase_key
 from aulario.operators.index import Index
-from aulario.operators.partitioning import Sized
+from aulario.operators.partitioning import Sized, deal
 from aulario.operators.phrases import holders, occurrences, phrase_table
 
 DEFAULT_GAP = 10
@@ -94,15 +94,21 @@ def lookup_near(index: Index, lookups: DataFrame) -> DataFrame:
     return near_each_other(found, ["lookup_id"]).distinct()
 
 
+def slotted(groups: DataFrame) -> Sized:
+    """A ``phrase_table`` from groups of phrase ``keys``, each with its ``slot`` among ``n_slots``."""
+    slots = groups.selectExpr("*", "size(keys) AS n_slots", "posexplode_outer(keys) AS (slot, phrase)")
+    return phrase_table(slots.drop("keys").selectExpr("*", "size(split(phrase, ' ')) AS n_tokens"))
+
+
 def near_each_other(found: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys, course_id`` for each field in which all of a group's phrases stand close enough.
 
-    ``found`` has the occurrences of phrase number ``slot`` of ``n_slots``. One sweep over a field's
-    occurrences remembers where each phrase last ended, so no combinations are tried.
+    ``found`` has the occurrences of ``slotted`` phrases. One sweep over a field's occurrences remembers
+    where each phrase last ended, so no combinations are tried.
     """
-    fields = found.where("max_gap >= 0").groupBy(*keys, "n_slots", "max_gap", "course_id", "field")
+    fields = deal(found.where("max_gap >= 0"), "course_id").groupBy(*keys, "n_slots", "max_gap", "course_id", "field")
     spans = fields.agg(
-        F.expr("sort_array(collect_list(struct(start, slot, start + size(split(phrase, ' ')) AS stop))) AS spans")
+        F.expr("sort_array(collect_list(struct(start, slot, start + n_tokens AS stop))) AS spans")
     )
     all_close = "forall(seen.stops, stop -> stop > 0 AND seen.last_start - stop <= max_gap)"
     sweep = f"""aggregate(
@@ -120,6 +126,4 @@ def _needles(lookups: DataFrame, *extra: Column) -> Sized:
 
 
 def _listed(lookups: DataFrame, *extra: Column) -> Sized:
-    lists = lookups.select("lookup_id", F.array_distinct(phrase_keys("phrases")).alias("keys"), *extra)
-    slots = lists.selectExpr("*", "size(keys) AS n_slots", "posexplode_outer(keys) AS (slot, phrase)")
-    return phrase_table(slots.drop("keys"))
+    return slotted(lookups.select("lookup_id", F.array_distinct(phrase_keys("phrases")).alias("keys"), *extra))

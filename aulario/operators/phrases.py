@@ -4,34 +4,37 @@ A phrase is written as its tokens joined by spaces, with ``*`` after a last toke
 All phrases of a job are matched together, each distinct one once.
 
 Joining word by word would pair every ``de`` in the catalog with every phrase that holds ``de``.
-Instead the wanted tokens of each field are put back in order, and their runs of up to three are
-joined with the phrases. Longer phrases are covered by several such pieces.
+Instead, runs of up to three adjacent tokens are joined with pieces of the phrases. Most phrases are
+one piece; a longer one occurs where all its pieces agree on the start.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.index import Index
+from aulario.operators.index import FOLLOWING, Index
 from aulario.operators.partitioning import Sized
 
-PIECE_TOKENS = 3
-PREFIX_KEY_CHARS = 3
-MAX_PUSHED_TERMS = 512
+PIECE_TOKENS = 1 + len(FOLLOWING)
+# Prefixes take part in equi-joins through this many of their first characters.
+PREFIX_KEY_CHARS = 2
+MAX_PUSHED_TERMS = 256
 
 _OCCURRENCE = ["phrase", "course_id", "field", "dl", "start"]
+_N_TOKENS = "size(split(phrase, ' '))"
 
 
 def phrase_table(rows: DataFrame, **aggregates: str) -> Sized:
     """Measure the rows that have a ``phrase``, so that matching plans only the steps they need."""
     return Sized.of(
         rows.where("phrase IS NOT NULL"),
-        growth=f"ceil(size(split(phrase, ' ')) / {PIECE_TOKENS})",
-        longest="coalesce(max(size(split(phrase, ' '))), 1)",
-        n_tokens="coalesce(sum(size(split(phrase, ' '))), 0)",
+        growth=f"ceil({_N_TOKENS} / {PIECE_TOKENS})",
+        longest=f"coalesce(max({_N_TOKENS}), 1)",
+        n_tokens=f"coalesce(sum({_N_TOKENS}), 0)",
         n_prefixes="count_if(endswith(phrase, '*'))",
         **aggregates,
     )
@@ -39,28 +42,23 @@ def phrase_table(rows: DataFrame, **aggregates: str) -> Sized:
 
 def occurrences(index: Index, asked: Sized) -> DataFrame:
     """One row ``phrase, course_id, field, dl, start`` per occurrence of a ``phrase_table``'s phrases."""
-    longest, has_prefixes = asked.facts["longest"], asked.facts["n_prefixes"] > 0
-    postings = _pruned_postings(index, asked)
-    phrases = (
-        asked.rows.select("phrase")
-        .distinct()
-        .selectExpr(
-            "phrase",
-            "filter(split(phrase, ' '), word -> NOT endswith(word, '*')) AS words",
-            "nullif(regexp_extract(phrase, '([^ ]+)[*]$'), '') AS prefix",
-        )
-        .selectExpr("*", f"ceil(size(words) / {PIECE_TOKENS}) + int(prefix IS NOT NULL) AS n_pieces")
-    )
-    found = [_whole_pieces(postings, asked, phrases, min(longest, PIECE_TOKENS))]
+    pieces = asked.narrowed(_pieces(asked.rows.select("phrase").distinct()))
+    run_length = min(asked.facts["longest"], PIECE_TOKENS)
+    has_prefixes = asked.facts["n_prefixes"] > 0
+
+    if index.knows_following:
+        first_words = asked.narrowed(_pieces(asked.rows).selectExpr("substring_index(key, ' ', 1)"))
+        tokens = _tokens_among(index.postings, first_words, has_prefixes)
+    else:
+        words = asked.narrowed(_pieces(asked.rows).selectExpr("explode(split(key, ' '))"))
+        tokens = _with_following(_tokens_among(_pruned_postings(index, asked), words, has_prefixes))
+
+    found = pieces.attach_to(_runs(tokens, run_length, has_prefixes), "key").withColumn("start", F.expr("pos - shift"))
     if has_prefixes:
-        found.append(_prefix_pieces(postings, asked, phrases))
-    pieces = reduce(
-        DataFrame.union,
-        [part.withColumn("start", F.expr("pos - shift")).select(*_OCCURRENCE, "n_pieces") for part in found],
-    )
-    if longest > (1 if has_prefixes else PIECE_TOKENS):
-        pieces = pieces.groupBy(*_OCCURRENCE, "n_pieces").count().where("count = n_pieces")
-    return pieces.select(*_OCCURRENCE)
+        found = found.where("startswith(last_token, prefix)")
+    if asked.facts["longest"] > PIECE_TOKENS:
+        found = found.groupBy(*_OCCURRENCE, "n_pieces").count().where("count = n_pieces")
+    return found.select(*_OCCURRENCE)
 
 
 def holders(index: Index, asked: Sized) -> DataFrame:
@@ -68,9 +66,34 @@ def holders(index: Index, asked: Sized) -> DataFrame:
     return asked.attach_to(occurrences(index, asked).select("phrase", "course_id").distinct(), "phrase")
 
 
+def _pieces(phrases: DataFrame) -> DataFrame:
+    """Each phrase's pieces: their ``shift`` in it, their join ``key``, and any ``prefix`` to check."""
+    shifts = f"""transform(
+        sequence(0, size(words) - 1, {PIECE_TOKENS}),
+        step -> least(step, greatest(size(words) - {PIECE_TOKENS}, 0)))"""
+    pieces = (
+        phrases.selectExpr("phrase", "split(phrase, ' ') AS words")
+        .selectExpr("*", f"explode({shifts}) AS shift")
+        .selectExpr("*", f"array_join(slice(words, shift + 1, {PIECE_TOKENS}), ' ') AS piece")
+    )
+    return pieces.selectExpr(
+        "phrase",
+        "shift",
+        f"ceil(size(words) / {PIECE_TOKENS}) AS n_pieces",
+        f"regexp_replace(piece, '(?<![^ ])([^ ]{{{PREFIX_KEY_CHARS}}})[^ ]*[*]', '$1*') AS key",
+        "regexp_extract(piece, '(?<![^ ])([^ ]+)[*]') AS prefix",
+    )
+
+
+def _keys_of(token: str, has_prefixes: bool) -> list[str]:
+    """The distinct keys under which a token can be asked for: itself, and its beginnings."""
+    lengths = range(1, PREFIX_KEY_CHARS + 1) if has_prefixes else []
+    return [token, *(f"IF(length({token}) >= {n}, concat(left({token}, {n}), '*'), NULL)" for n in lengths)]
+
+
 def _pruned_postings(index: Index, asked: Sized) -> DataFrame:
     """A join alone reads the whole index. A few terms are named in a filter that reaches Parquet."""
-    if not index.stored or asked.facts["n_tokens"] > MAX_PUSHED_TERMS:
+    if asked.facts["n_tokens"] > MAX_PUSHED_TERMS:
         return index.postings
     # Tokens hold only letters and numbers, so they need no escaping.
     words = sorted({word for (phrase,) in asked.rows.select("phrase").collect() for word in phrase.split()})
@@ -79,45 +102,30 @@ def _pruned_postings(index: Index, asked: Sized) -> DataFrame:
     return index.postings.where(" OR ".join([f"term IN ({whole})" if whole else "false", *tests]))
 
 
-def _whole_pieces(postings: DataFrame, asked: Sized, phrases: DataFrame, longest: int) -> DataFrame:
-    last_shift = f"greatest(size(words) - {PIECE_TOKENS}, 0)"
-    pieces = (
-        phrases.where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(0, size(words) - 1, {PIECE_TOKENS})) AS step")
-        .selectExpr("*", f"least(step, {last_shift}) AS shift")
-        .selectExpr(
-            "phrase", "n_pieces", "shift", f"array_join(slice(words, shift + 1, {PIECE_TOKENS}), ' ') AS term"
-        )
-    )
-    terms = asked.narrowed(asked.rows.selectExpr("explode(split(phrase, ' ')) AS term"))
-    runs = _each_position(postings.join(terms.hinted(), "term", "left_semi"))
-    if longest > 1:
-        runs = _runs_of_tokens(runs, longest)
-    return asked.narrowed(pieces).attach_to(runs, "term")
+def _tokens_among(postings: DataFrame, keys: Sized, has_prefixes: bool) -> DataFrame:
+    """One row per position. Terms that nobody asks for are dropped first, if that takes no shuffle."""
+    if keys.small:
+        postings = postings.where(reduce(or_, (F.expr(key).isin(keys.hinted()) for key in _keys_of("term", has_prefixes))))
+    return postings.withColumn("pos", F.explode("positions")).drop("positions")
 
 
-def _runs_of_tokens(tokens: DataFrame, longest: int) -> DataFrame:
-    """Replace each token by the runs of up to ``longest`` adjacent tokens that begin with it."""
+def _with_following(tokens: DataFrame) -> DataFrame:
+    """Put each field's tokens back in order, to learn which of them are adjacent."""
     in_field = "OVER (PARTITION BY course_id, field ORDER BY pos)"
-    following = [f"lead(term, {n}) {in_field}" for n in range(1, longest)]
-    runs = [
-        f"IF(lead(pos, {n}) {in_field} = pos + {n}, concat_ws(' ', term, {', '.join(following[:n])}), NULL)"
-        for n in range(1, longest)
+    following = [
+        f"IF(lead(pos, {n}) {in_field} = pos + {n}, lead(term, {n}) {in_field}, NULL) AS {name}"
+        for n, name in enumerate(FOLLOWING, 1)
     ]
-    with_runs = tokens.withColumn("runs", F.expr(f"array(term, {', '.join(runs)})"))
-    return with_runs.withColumn("term", F.explode_outer("runs")).drop("runs")
-
-
-def _prefix_pieces(postings: DataFrame, asked: Sized, phrases: DataFrame) -> DataFrame:
-    """Terms meet prefixes in an equi-join on their first characters."""
-    prefixes = phrases.where("prefix IS NOT NULL").selectExpr(
-        "phrase", "n_pieces", "size(words) AS shift", "prefix", f"left(prefix, {PREFIX_KEY_CHARS}) AS head"
-    )
-    heads = ", ".join(f"IF(length(term) >= {n}, left(term, {n}), NULL)" for n in range(1, PREFIX_KEY_CHARS + 1))
-    keyed = postings.selectExpr("*", f"stack({PREFIX_KEY_CHARS}, {heads}) AS head")
-    joined = asked.narrowed(prefixes).attach_to(keyed, "head")
-    return _each_position(joined.where("startswith(term, prefix)"))
+    return tokens.selectExpr("*", *following)
 
 
-def _each_position(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("pos", F.explode("positions")).drop("positions")
+def _runs(tokens: DataFrame, longest: int, has_prefixes: bool) -> DataFrame:
+    """The ``key`` and the ``last_token`` of every run that begins with one of the tokens."""
+    run = ["term", *FOLLOWING][:longest]
+    variants = [
+        f"""{" || ' ' || ".join([*run[:n], key])}, {last}"""
+        for n, last in enumerate(run)
+        for key in _keys_of(last, has_prefixes)
+    ]
+    keyed = f"stack({len(variants)}, {', '.join(variants)}) AS (key, last_token)"
+    return tokens.selectExpr("course_id", "field", "dl", "pos", keyed)

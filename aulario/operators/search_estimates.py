@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.index import Index
-from aulario.operators.ordering import top
-from aulario.operators.partitioning import Sized
+from aulario.operators.ordering import MAP_SIDE_LIMIT, top
+from aulario.operators.partitioning import Sized, deal
 from aulario.operators.phrases import occurrences
 from aulario.operators.ranking import CONTRIBUTION, Relevance, by_relevance
 from aulario.operators.search import Searches
 from aulario.operators.sketches import HLL_PRECISION
-from aulario.sources.scratch import checkpoint
 
 TIERS_PER_IMPACT = 16
 
+_RESULT = ["query_id", "rank", "course_id", "score"]
+
 
 def approx_match_counts(index: Index, searches: Searches) -> DataFrame:
     """Estimate each request's number of matches by merging one HyperLogLog sketch per phrase."""
@@ -32,42 +33,50 @@ def approx_match_counts(index: Index, searches: Searches) -> DataFrame:
     return counts.selectExpr("query_id", "coalesce(n_matches, 0) AS n_matches")
 
 
-def search_batch_approx(index: Index, searches: Searches, k: int = 20, budget: int = 250) -> DataFrame:
-    """The best ``k`` of the courses in which some phrase of the request is at its strongest.
+def search_batch_approx(index: Index, searches: Searches, budget: int = 100) -> DataFrame:
+    """Each request's best among the courses in which one of its phrases is at its strongest.
 
     A phrase's courses are sorted into tiers by impact. A list reads the top tiers until it has
-    ``budget`` courses per phrase for each request that shares it, and scores those in full. If even
-    its first result could be beaten by a course it hasn't seen, the list is answered exactly.
+    ``budget`` courses per phrase for each request that shares it, and scores those in full. It is
+    answered exactly instead if that is no more work, or if a course that it hasn't seen could come first.
     """
     relevance = Relevance.of(index, searches.asked)
     hits = relevance.hits.selectExpr("*", f"int(impact * {TIERS_PER_IMPACT}) AS tier")
-    tiers = hits.groupBy("phrase", "tier").agg(F.expr("count(*) AS n"), F.expr("max(impact) AS impact"))
-    tiers = tiers.selectExpr("*", "sum(n) OVER (PARTITION BY phrase ORDER BY tier DESC) - n AS n_ahead")
-    phrases = Sized.of(
-        relevance.asked.rows.groupBy("list_id", "n_requests", "phrase").agg(F.expr("sum(idf) AS idf"))
-    )
-    choices = phrases.rows.join(Sized.of(tiers).hinted(), "phrase").selectExpr(
-        "list_id", "phrase", "tier", f"{CONTRIBUTION} AS best", f"n_ahead < {budget:d} * n_requests AS is_read"
-    )
-    choices = Sized.of(choices)
+    reading = _tiers_to_read(relevance.asked.rows, hits, budget)
+    if not reading.n_rows:
+        return searches.per_request(searches.ranked(relevance)).select(*_RESULT)
 
-    read = choices.narrowed(choices.rows.where("is_read").select("list_id", "phrase", "tier"))
-    candidates = read.attach_to(hits, "phrase", "tier").select("list_id", "course_id").distinct()
+    candidates = reading.attach_to(hits, "phrase", "tier").select("list_id", "best_unseen", "course_id").distinct()
     scores = (
-        candidates.join(phrases.hinted(), "list_id")
+        relevance.asked.attach_to(candidates, "list_id")
         .join(hits, ["phrase", "course_id"])
-        .groupBy("list_id", "course_id")
+        .groupBy("list_id", "best_unseen", "course_id")
         .agg(F.expr(f"sum({CONTRIBUTION}) AS score"))
     )
-    ranked = checkpoint(top(scores, ["list_id"], by_relevance(), k))
+    ranked = top(scores, ["list_id"], by_relevance(), searches.asked.facts["shallow_depth"])
+    ranked = ranked.selectExpr("*", "min(score) OVER (PARTITION BY list_id) AS first_score")
+    trusted = Sized.of(ranked.where("first_score <= best_unseen").drop("first_score", "best_unseen"))
+    others = relevance.asking(relevance.asked.rows.join(trusted.hinted(), "list_id", "left_anti"))
+    return searches.per_request(trusted.rows.unionByName(searches.ranked(others))).select(*_RESULT)
 
-    unread = choices.rows.where("NOT is_read").groupBy("list_id", "phrase").agg(F.expr("min(best) AS best"))
-    best_unseen = unread.groupBy("list_id").agg(F.expr("sum(best) AS best_unseen"))
-    doubtful = ranked.where("rank = 1").join(best_unseen, "list_id").where("best_unseen < score")
-    doubtful = Sized.of(doubtful.select("list_id"))
-    if doubtful.n_rows:
-        redone = relevance.asked.rows.join(doubtful.hinted(), "list_id", "left_semi")
-        exact = relevance.asking(redone).scores("list_id").drop("n_held")
-        trusted = ranked.join(doubtful.hinted(), "list_id", "left_anti")
-        ranked = trusted.unionByName(top(exact, ["list_id"], by_relevance(), k))
-    return searches.per_request(ranked).select("query_id", "rank", "course_id", "score")
+
+def _tiers_to_read(asked: DataFrame, hits: DataFrame, budget: int) -> Sized:
+    """``list_id, phrase, tier`` for the lists that save work, with the ``best_unseen`` score they risk."""
+    tiers = hits.groupBy("phrase", "tier").agg(F.expr("count(*) AS n"), F.expr("max(impact) AS impact"))
+    tiers = tiers.selectExpr("*", "sum(n) OVER (PARTITION BY phrase ORDER BY tier DESC) - n AS n_ahead")
+    weights = asked.where(f"depth < {MAP_SIDE_LIMIT}").groupBy("list_id", "n_requests", "phrase")
+    choices = Sized.of(tiers).attach_to(weights.agg(F.expr("sum(idf) AS idf")), "phrase", salt_by="list_id")
+    is_read = f"n_ahead < {budget:d} * n_requests"
+    per_phrase = deal(choices, "list_id").groupBy("list_id", "phrase").agg(
+        F.expr(f"collect_list(tier) FILTER (WHERE {is_read}) AS tiers"),
+        F.expr(f"sum(n) FILTER (WHERE {is_read}) AS n_read"),
+        F.expr(f"min({CONTRIBUTION}) FILTER (WHERE NOT {is_read}) AS best_unread"),
+        F.expr("sum(n) AS n_all"),
+    )
+    in_list = "OVER (PARTITION BY list_id)"
+    per_list = per_phrase.selectExpr(
+        "*",
+        f"sum(best_unread) {in_list} AS best_unseen",
+        f"sum(n_read) {in_list} * count(*) {in_list} < sum(n_all) {in_list} AS saves_work",
+    )
+    return Sized.of(per_list.where("saves_work").selectExpr("list_id", "best_unseen", "phrase", "explode(tiers) AS tier"))

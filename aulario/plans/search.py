@@ -47,7 +47,7 @@ def search_batch_approx(
 ) -> DataFrame:
     """Answer every search with less work on common words, accepting a few missed results."""
     catalog = any_catalog(spark, data_dir, store, CATALOG_TABLES)
-    return search_estimates.search_batch_approx(catalog.index, _searches(spark, data_dir, catalog, top), top)
+    return search_estimates.search_batch_approx(catalog.index, _searches(spark, data_dir, catalog, top))
 
 
 def approx_match_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,6 +52,12 @@ def values(result, *columns):
     return [row[0] if len(columns) == 1 else row for row in sorted(picked, key=_sort_key)]
 
 
+def plan(result):
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def pick(records, *columns):
     return [{name: record[name] for name in columns} for record in records]
 

@@ -8,7 +8,7 @@ import pytest
 from aulario.functions.conditions import read_condition
 from aulario.functions.text import token_count, tokens
 from aulario.operators import expressions, lookups, ranking, substrings
-from aulario.operators.index import scan_index
+from aulario.operators.index import build_index, scan_index
 from aulario.plans import lookups as jobs
 from aulario.sources.schemas import INDEXED_FIELDS
 from tests import samples
@@ -35,8 +35,8 @@ def full_text_table(courses):
     return match
 
 
-def ids_per_lookup(spark, operator, asked, courses=samples.COURSES):
-    index = scan_index(frame(spark, "courses", courses))
+def ids_per_lookup(spark, operator, asked, courses=samples.COURSES, make_index=scan_index):
+    index = make_index(frame(spark, "courses", courses))
     table = frame(spark, "word_lookups", [{"lookup_id": no} | lookup for no, lookup in enumerate(asked)])
     found = grouped(rows(operator(index, table)), "lookup_id")
     return [values(found[no], "course_id") for no in range(len(asked))]
@@ -79,7 +79,8 @@ def test_nearness_counts_the_tokens_in_between(spark):
     assert ids_per_lookup(spark, lookups.lookup_near, asked) == [[], [3], [2, 3], [2, 3], [2, 3]]
 
 
-def test_random_conditions_match_as_in_sqlite(spark, jumbled):
+@pytest.mark.parametrize("make_index", [scan_index, build_index])
+def test_random_conditions_match_as_in_sqlite(spark, jumbled, make_index):
     chance = random.Random(4)
 
     def phrase():
@@ -102,6 +103,7 @@ def test_random_conditions_match_as_in_sqlite(spark, jumbled):
         lambda index, table: expressions.lookup_expression(index, expressions.read_conditions(table)),
         [{"needle": text} for text in conditions],
         jumbled,
+        make_index,
     )
     match = full_text_table(jumbled)
     assert dict(zip(conditions, found)) == {text: sorted(match(text)) for text in conditions}

@@ -2,11 +2,7 @@ from pyspark.sql import functions as F
 
 from aulario.operators import partitioning
 from aulario.operators.partitioning import Sized, tiled_join
-from tests.support import frame, values
-
-
-def plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import frame, plan, values
 
 
 def test_a_key_that_is_hot_on_both_sides_is_spread_and_loses_no_row(spark, as_if_large, monkeypatch):
