@@ -7,7 +7,6 @@ batch job and a stream apply changes through the same code and commit them whole
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,8 +184,8 @@ def load_crawl(commit: Transaction, links: DataFrame, captured: DataFrame) -> di
 
     Returns the numbers of links, saved, skipped and errors, which are kept in the marks too.
     """
-    judged, totals = measure(
-        records.judge_links(links, captured),
+    outcomes, totals = measure(
+        records.link_outcomes(links, captured),
         links="count(*)",
         saved="count_if(status = 'saved')",
         skipped="count_if(status = 'skipped')",
@@ -194,8 +193,8 @@ def load_crawl(commit: Transaction, links: DataFrame, captured: DataFrame) -> di
     )
     concurrently(
         links.sparkSession,
-        lambda: set_aside(commit, "links", judged.select("url", "capture_id", "status", "reason"), "url"),
-        lambda: save_records(commit, judged.where("status = 'saved'")),
+        lambda: set_aside(commit, "links", outcomes.select("url", "capture_id", "status", "reason"), "url"),
+        lambda: save_records(commit, outcomes.where("status = 'saved'")),
     )
     commit.marks.update({f"last_crawl_{name}": total for name, total in totals.items()})
     logger.info("Crawl loaded into %s: %s", commit.root.uri, totals)

@@ -27,7 +27,11 @@ _TRAITS = {
 
 def price_examples(courses: DataFrame, stop_words: StopWords) -> DataFrame:
     """``course_id, price_pesos, held_out`` and the model's inputs, for every course."""
-    offer = price_pesos("price").alias("price_pesos"), hours("duration").alias("hours"), level("category").alias("level")
+    offer = [
+        price_pesos("price").alias("price_pesos"),
+        hours("duration").alias("hours"),
+        level("category").alias("level"),
+    ]
     examples = course_vectors(courses, stop_words, *offer).selectExpr(
         "course_id", "price_pesos", "map_keys(vector) AS words", *(f"{sql} AS {name}" for name, sql in _TRAITS.items())
     )

@@ -60,7 +60,7 @@ def recrawl_diff(courses: DataFrame, records: DataFrame) -> DataFrame:
 def course_history(records: DataFrame) -> DataFrame:
     """The versions of each URL: runs of consecutive saved captures with equal content.
 
-    Only a digest of the content is sorted. The text is joined back for each version's first capture.
+    Only a digest of the content is sorted. The text is joined back from one capture per version.
     """
     saved = records.where("status = 'saved'").select("url", *CAPTURE_ORDER, *PAGE_FIELDS)
     saved = checkpoint(saved.dropDuplicates(["capture_id"]))
@@ -119,7 +119,9 @@ def url_variants(courses: DataFrame) -> DataFrame:
     )
     pages = checkpoint(pages)
     firsts = pages.groupBy("page").agg(
-        F.expr("min(course_id) AS first_id"), F.expr("min_by(digest, course_id) AS first_digest"), F.expr("count(*) AS n")
+        F.expr("min(course_id) AS first_id"),
+        F.expr("min_by(digest, course_id) AS first_digest"),
+        F.expr("count(*) AS n"),
     )
     variants = Sized.of(firsts.where("n > 1")).attach_to(pages, "page").where("course_id != first_id")
     return variants.selectExpr("course_id", "url", "first_id", "digest = first_digest AS same_content")

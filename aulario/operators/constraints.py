@@ -63,7 +63,8 @@ def constraint_violations(
 
     Every row names the keys that it claims or offends, and one aggregation counts them all.
     """
-    upserts = changes.where("change_kind = 'upsert'").selectExpr("change_id", "url", "title IS NULL AS untitled").distinct()
+    upserts = changes.where("change_kind = 'upsert'")
+    upserts = upserts.selectExpr("change_id", "url", "title IS NULL AS untitled").distinct()
     adds = edits.where("edit_kind = 'add'").selectExpr("edit_id", "term", "synonym IS NULL AS lacking").distinct()
     urls = courses.select("url").union(upserts.select("url"))
     terms = thesaurus.terms.select("term").union(adds.select("term"))

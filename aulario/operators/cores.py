@@ -53,7 +53,11 @@ class Cores:
 
         rare = relevance.asking(asked.where(f"NOT {is_common}")).scores("list_id", "depth", "core_id")
         own = rare.join(shared.withColumnRenamed("score", "core_score"), ["core_id", "course_id"], "left").selectExpr(
-            "list_id", "depth", "course_id", "score + coalesce(core_score, 0) AS score", "core_score IS NOT NULL AS in_core"
+            "list_id",
+            "depth",
+            "course_id",
+            "score + coalesce(core_score, 0) AS score",
+            "core_score IS NOT NULL AS in_core",
         )
         return cls(lists, shared, own)
 

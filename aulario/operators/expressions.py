@@ -47,8 +47,15 @@ def lookup_expression(index: Index, conditions: DataFrame) -> DataFrame:
     keys = F.transform(
         "operand.phrases", lambda typed: F.concat(phrase_key(typed), F.regexp_extract(typed, r"\*\z", 0))
     )
-    manner = ["operand.field AS only_field", "operand.initial", f"coalesce(operand.max_gap, {DEFAULT_GAP}) AS max_gap"]
-    asked = slotted(operands.select("lookup_id", "operand_no", *map(F.expr, manner), F.array_compact(keys).alias("keys")))
+    groups = operands.withColumn("keys", F.array_compact(keys)).selectExpr(
+        "lookup_id",
+        "operand_no",
+        "keys",
+        "operand.field AS only_field",
+        "operand.initial",
+        f"coalesce(operand.max_gap, {DEFAULT_GAP}) AS max_gap",
+    )
+    asked = slotted(groups)
     found = asked.attach_to(checkpoint(occurrences(index, asked)), "phrase").where(
         "field = coalesce(only_field, field) AND (start = 0 OR NOT initial)"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from aulario.session import parallelism
 from aulario.sources.files import Location
 from aulario.sources.scratch import measure
 
@@ -32,14 +33,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     A large table is returned as it is, so nothing is shuffled at scale.
     """
-    return deal(rows, *keys) if has_few_files(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if has_few_files(rows) else rows
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows that are small but costly, which Spark would merge into few tasks."""
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 @dataclass(frozen=True)

@@ -105,7 +105,8 @@ def _pruned_postings(index: Index, asked: Sized) -> DataFrame:
 def _tokens_among(postings: DataFrame, keys: Sized, has_prefixes: bool) -> DataFrame:
     """One row per position. Terms that nobody asks for are dropped first, if that takes no shuffle."""
     if keys.small:
-        postings = postings.where(reduce(or_, (F.expr(key).isin(keys.hinted()) for key in _keys_of("term", has_prefixes))))
+        is_asked = [F.expr(key).isin(keys.hinted()) for key in _keys_of("term", has_prefixes)]
+        postings = postings.where(reduce(or_, is_asked))
     return postings.withColumn("pos", F.explode("positions")).drop("positions")
 
 

@@ -68,12 +68,12 @@ def newest_saved(records: DataFrame) -> DataFrame:
     return latest(records.where("status = 'saved'"), ["url"], CAPTURE_ORDER)
 
 
-def judge_links(links: DataFrame, records: DataFrame) -> DataFrame:
+def link_outcomes(links: DataFrame, records: DataFrame) -> DataFrame:
     """Per linked URL, its newest saved record; failing that, the newest reason why it has none."""
     usable_first = records.withColumn("usable", F.expr("status = 'saved'"))
     best = latest(usable_first, ["url"], ["usable", *CAPTURE_ORDER]).drop("usable")
-    judged = links.select("url").distinct().join(best, "url", "left")
-    return judged.withColumns(
+    outcomes = links.select("url").distinct().join(best, "url", "left")
+    return outcomes.withColumns(
         {
             "reason": F.expr("IF(status IS NULL, 'never visited', reason)"),
             "status": F.expr("coalesce(status, 'error')"),

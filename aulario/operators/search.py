@@ -75,7 +75,10 @@ class Searches:
         """
         order, k = order or by_relevance(), self.asked.facts["shallow_depth"]
         shallow = relevance.asking(relevance.asked.rows.where(f"NOT {_IS_DEEP}"))
-        scores = Cores.of(shallow).contenders(order, k) if worth_sharing(shallow) else shallow.scores("list_id", "depth")
+        if worth_sharing(relevance):
+            scores = Cores.of(shallow).contenders(order, k)
+        else:
+            scores = shallow.scores("list_id", "depth")
         ranked = top(scores.drop("n_held"), ["list_id"], order, k)
         if self.asked.facts["n_deep"]:
             scores = relevance.asking(relevance.asked.rows.where(_IS_DEEP)).scores("list_id", "depth")

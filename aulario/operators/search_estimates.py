@@ -79,4 +79,5 @@ def _tiers_to_read(asked: DataFrame, hits: DataFrame, budget: int) -> Sized:
         f"sum(best_unread) {in_list} AS best_unseen",
         f"sum(n_read) {in_list} * count(*) {in_list} < sum(n_all) {in_list} AS saves_work",
     )
-    return Sized.of(per_list.where("saves_work").selectExpr("list_id", "best_unseen", "phrase", "explode(tiers) AS tier"))
+    reading = per_list.where("saves_work").selectExpr("list_id", "best_unseen", "phrase", "explode(tiers) AS tier")
+    return Sized.of(reading)

@@ -41,7 +41,8 @@ def course_vectors(courses: DataFrame, stop_words: StopWords, *keep: Column | st
 
 def term_counts(vectors: DataFrame) -> DataFrame:
     """Replace ``vector`` by one row of ``term, tf`` per entry."""
-    return vectors.selectExpr("*", "explode(vector) AS (term, tf)").withColumn("tf", F.expr("bigint(tf)")).drop("vector")
+    entries = vectors.selectExpr("*", "explode(vector) AS (term, tf)").drop("vector")
+    return entries.withColumn("tf", F.expr("bigint(tf)"))
 
 
 def similarity_by_text(pairs: DataFrame, stop_words: StopWords) -> DataFrame:

@@ -24,7 +24,8 @@ def suggest_spellings(vocabulary: DataFrame, requests: DataFrame, k: int = 3) ->
     asked = requests.select("query_id", F.explode(tokens("interests")).alias("word"))
     asked = asked.groupBy("word").agg(F.expr("count(DISTINCT query_id) AS n_requests"))
     unknown = asked.join(vocabulary, F.expr("word = suggestion"), "left_anti")
-    close = Sized.of(_shortened(unknown, "word")).attach_to(_shortened(vocabulary, "suggestion"), "form", salt_by="suggestion")
+    typed = Sized.of(_shortened(unknown, "word"))
+    close = typed.attach_to(_shortened(vocabulary, "suggestion"), "form", salt_by="suggestion")
     ranked = top(close.drop("form").distinct(), ["word"], [F.desc("n_courses"), "suggestion"], k)
     return ranked.select("word", "n_requests", "rank", "suggestion", "n_courses")
 

@@ -28,7 +28,7 @@ def lookup_substring(courses: DataFrame, lookups: DataFrame, fields: Sequence[st
 
 
 def containing(courses: DataFrame, fragments: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``fragment, course_id`` for each field of a course that contains a ``fragment``.
+    """``fragment, course_id``, at least once, for each course with a field that contains a ``fragment``.
 
     A few fragments are tested in a plain scan. Many are joined with the texts on short pieces, so
     that the work follows the matches and not fragments times texts.
@@ -69,7 +69,11 @@ def _by_rarest_gram(texts: DataFrame, patterns: Sized) -> DataFrame:
     n_texts = text_grams.join(options.hinted(), "gram", "left_semi").groupBy("gram").count()
     rated = options.rows.join(n_texts, "gram", "left").fillna({"count": 0})
     rarest = earliest(rated, ["fragment"], ["count", "gram"]).where("count > 0")
-    candidates = patterns.narrowed(rarest).attach_to(text_grams, "gram")
+    if patterns.small:
+        candidates = patterns.narrowed(rarest).attach_to(text_grams, "gram")
+    else:
+        # The grams are shuffled now, and must not each carry a copy of their text.
+        candidates = Sized.of(rarest).attach_to(text_grams.drop("text"), "gram").join(texts, "course_id")
     matches = candidates.where("IF(regex IS NULL, contains(text, folded), regexp_like(text, regex))")
     return matches.select("fragment", "course_id")
 

@@ -1,4 +1,4 @@
-"""Headwords and their synonyms: expanding interests with them, editing them, and judging them."""
+"""Headwords and their synonyms: expanding interests with them, editing them, and measuring their use."""
 
 from __future__ import annotations
 

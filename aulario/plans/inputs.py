@@ -48,9 +48,9 @@ def any_catalog(
     """The catalog stored at ``location``. Without one, scanning is cheaper than indexing for one use."""
     if location:
         return stored_catalog(spark, data_dir, location)
-    return Catalog.unstored(
-        *(read_table(spark, data_dir, name) if name in needs else no_rows(spark, SCHEMAS[name]) for name in CATALOG_TABLES)
-    )
+    tables = {name: no_rows(spark, SCHEMAS[name]) for name in CATALOG_TABLES if name not in needs}
+    tables |= {name: read_table(spark, data_dir, name) for name in needs}
+    return Catalog.unstored(**tables)
 
 
 def load_crawl(store: Store, data_dir: str, max_pages: int = MAX_PAGES, save_html: bool = False) -> Catalog:

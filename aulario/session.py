@@ -29,6 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The tasks for a shuffle that Spark won't resize: as many as the session asks for, and one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

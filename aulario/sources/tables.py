@@ -26,7 +26,9 @@ def read_stream(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def write_table(rows: DataFrame, output: str | None, label: str = "table", partition_by: list[str] | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, output: str | None, label: str = "table", partition_by: list[str] | None = None
+) -> DataFrame:
     """Write a result and return the written table. An existing ``output`` is never replaced."""
     spark = rows.sparkSession
     path = output or new_folder(spark, label)

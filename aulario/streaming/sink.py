@@ -58,10 +58,11 @@ class StreamJob:
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts, so they are only lent for the start.
-        lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+        lent = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         try:
-            for key in lent:
-                spark.conf.set(key, _STATE_SETTINGS[key])
+            for key, value in lent.items():
+                spark.conf.set(key, value)
             return writer.start()
         finally:
             for key in lent:

@@ -192,6 +192,7 @@ def related(counts, k, scope=lambda course_id: 0, seeds=None):
         scores = [(b, similarity(counts[a], counts[b])) for b in counts if b != a and scope(a) == scope(b)]
         best = sorted((pair for pair in scores if pair[1]), key=lambda pair: (-round(pair[1], 9), pair[0]))[:k]
         found += [
-            {"course_id": a, "rank": rank, "related_id": b, "similarity": score} for rank, (b, score) in enumerate(best, 1)
+            {"course_id": a, "rank": rank, "related_id": b, "similarity": score}
+            for rank, (b, score) in enumerate(best, 1)
         ]
     return found

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, deliver, rows, values
 
 
 def inputs(folder, **tables):
-    return deliver(folder, **{"courses": samples.COURSES, "terms": samples.TERMS, "synonyms": samples.SYNONYMS} | tables)
+    usual = {"courses": samples.COURSES, "terms": samples.TERMS, "synonyms": samples.SYNONYMS}
+    return deliver(folder, **usual | tables)
 
 
 def refused(spark, location):
@@ -68,7 +69,8 @@ def test_opening_a_missing_catalog_fails_clearly(spark, store):
 
 def test_rows_that_break_a_rule_are_set_aside_on_load(spark, tmp_path, store):
     courses = [course(1, "a"), course(2, "b", url=url(1)), course(3, None), course(4, "c"), course(4, "d", url="x")]
-    folder = inputs(tmp_path, courses=courses, terms=[(1, "a"), (2, "a")], synonyms=[(1, 1, "b"), (2, 9, "c"), (3, 1, None)])
+    terms, synonyms = [(1, "a"), (2, "a")], [(1, 1, "b"), (2, 9, "c"), (3, 1, None)]
+    folder = inputs(tmp_path, courses=courses, terms=terms, synonyms=synonyms)
     maintenance.create_catalog(spark, folder, store)
     assert values(Catalog.open(spark, store).courses, "course_id") == [1]
     assert refused(spark, store) == [
@@ -126,7 +128,11 @@ def test_a_crawl_load_that_stopped_can_be_run_again(spark, tmp_path, store, monk
 
 
 def test_repairing_from_saved_html_updates_the_index_once(spark, tmp_path, store):
-    courses = [course(1, "Viejo", "texto", raw_html="<h1>Nuevo</h1>"), course(2, "Igual", raw_html="<p>"), course(3, "x")]
+    courses = [
+        course(1, "Viejo", "texto", raw_html="<h1>Nuevo</h1>"),
+        course(2, "Igual", raw_html="<p>"),
+        course(3, "x"),
+    ]
     folder = inputs(tmp_path, courses=courses)
     assert values(maintenance.reextract_saved_html(spark, folder, store), "outcome") == ["changed", "skipped"]
     assert values(maintenance.reextract_saved_html(spark, folder, store), "outcome") == ["skipped", "unchanged"]

@@ -65,7 +65,8 @@ def test_ingest_summary(spark, data_dir, given, links, visits):
     status = {(visit["crawl_id"], url): visit["status"] for url in visits for visit in visits[url]}
     expected = []
     for crawl in grouped(given("listing_pages"), "crawl_id"):
-        ends = [status.get((crawl, url), "error") for url in {link["url"] for link in links if link["crawl_id"] == crawl}]
+        urls = {link["url"] for link in links if link["crawl_id"] == crawl}
+        ends = [status.get((crawl, url), "error") for url in urls]
         counts = {"saved": ends.count("saved"), "skipped": ends.count("skipped"), "errors": ends.count("error")}
         expected.append({"crawl_id": crawl, "links": len(ends)} | counts)
     assert_same_rows(crawls.ingest_summary(spark, data_dir), expected)
@@ -139,7 +140,8 @@ def test_selector_coverage(spark, data_dir, given):
         for field in FIELDS:
             n_found = sum(bool(page[field]) for page in pages)
             shares = {"share": n_found / len(pages), "previous_share": last_share.get((site, field))}
-            expected.append({"site": site, "week": week, "field": field, "n_pages": len(pages), "n_found": n_found} | shares)
+            counts = {"n_pages": len(pages), "n_found": n_found}
+            expected.append({"site": site, "week": week, "field": field} | counts | shares)
             last_share[site, field] = shares["share"]
     assert_same_rows(crawls.selector_coverage(spark, data_dir), expected)
 
@@ -156,8 +158,12 @@ def test_crawl_to_answers(spark, data_dir, given, sql, links, saved, tmp_path):
     steps = grouped(rows(maintenance.crawl_to_answers(spark, data_dir)), "step")
 
     shown = ("rank", "url", "title", "score")
-    for step, statement, top in [("lookup", lookups_sql.LOOKUP_RANKED, 20), ("search", search_sql.SEARCH_INTERESTS, 10)]:
-        assert_same_rows(pick(steps[step], *shown), pick(sql(f"FROM ({statement}) WHERE rank <= {top}", folder), *shown))
+    statements = {
+        "lookup": f"FROM ({lookups_sql.LOOKUP_RANKED}) WHERE rank <= 20",
+        "search": f"FROM ({search_sql.SEARCH_INTERESTS}) WHERE rank <= 10",
+    }
+    for step, statement in statements.items():
+        assert_same_rows(pick(steps[step], *shown), pick(sql(statement, folder), *shown))
         assert all(courses[row["course_id"] - 1]["url"] == row["url"] for row in steps[step])
     compared = {"step": "compare", "rank": 1, "score": plain.similarity(counts.get(1, {}), counts.get(2, {}))}
     assert_same_rows(steps["compare"], [compared | dict.fromkeys(("course_id", "url", "title"))])
@@ -169,5 +175,6 @@ def test_reextract_saved_html(spark, data_dir, given):
         if course["raw_html"] is not None:
             stored, found = pick([course], *FIELDS)[0], plain.page_fields(course["raw_html"])
             outcome = "skipped" if not found["title"] else "unchanged" if found == stored else "changed"
-            expected.append({"course_id": course["course_id"], "outcome": outcome} | (found if found["title"] else stored))
+            afterwards = found if found["title"] else stored
+            expected.append({"course_id": course["course_id"], "outcome": outcome} | afterwards)
     assert_same_rows(maintenance.reextract_saved_html(spark, data_dir), expected)

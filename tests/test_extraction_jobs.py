@@ -62,10 +62,11 @@ def test_fields_of_course_pages(spark, data_dir, given, job, columns):
 
 def test_element_text(spark, data_dir, given):
     expected = [
-        {"capture_id": r["capture_id"], "url": r["url"], "text": plain.text_of(plain.Tree(r["html"]).root.find("footer"))}
+        r | {"text": plain.text_of(plain.Tree(r["html"]).root.find("footer"))}
         for r in plain.records(given("detail_pages"))
     ]
-    assert_same_rows(extraction.element_text(spark, data_dir, Selector("footer")), expected)
+    found = extraction.element_text(spark, data_dir, Selector("footer"))
+    assert_same_rows(found, pick(expected, "capture_id", "url", "text"))
 
 
 def test_rejected_records_are_written_apart_with_their_reason(spark, tmp_path):

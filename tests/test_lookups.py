@@ -64,8 +64,11 @@ def test_tokens(spark):
 @pytest.mark.parametrize(
     ("operator", "cases"),
     [
-        (lookups.lookup_word, {"marketing": [4], "ETICA": [2], "artificial\N{NO-BREAK SPACE}python": [3], "?": [], None: []}),
-        (lookups.lookup_phrase, {"inteligencia, artificial": [3], "modelos de inteligencia artificial con": [3], "": []}),
+        (lookups.lookup_word, {"marketing": [4], "ETICA": [2], "artificial\xa0python": [3], "?": [], None: []}),
+        (
+            lookups.lookup_phrase,
+            {"inteligencia, artificial": [3], "modelos de inteligencia artificial con": [3], "": []},
+        ),
         (lookups.lookup_prefix, {"mark": [4], "inteligencia e": [2], "intel artificial": [], "l": [6], "*": []}),
         (lookups.lookup_initial, {"artificial": [5], "de la": [6], "la": []}),
     ],
@@ -75,7 +78,8 @@ def test_lookups_by_needle(spark, operator, cases):
 
 
 def test_nearness_counts_the_tokens_in_between(spark):
-    asked = [{"phrases": ["artificial", None, "inteligencia", "?"], "max_gap": gap} for gap in (-1, 2, 3, None, 2**31 - 1)]
+    phrases = ["artificial", None, "inteligencia", "?"]
+    asked = [{"phrases": phrases, "max_gap": gap} for gap in (-1, 2, 3, None, 2**31 - 1)]
     assert ids_per_lookup(spark, lookups.lookup_near, asked) == [[], [3], [2, 3], [2, 3], [2, 3]]
 
 
@@ -111,7 +115,8 @@ def test_random_conditions_match_as_in_sqlite(spark, jumbled, make_index):
 
 @pytest.mark.parametrize(
     "text",
-    [None, " ", "c++", "NOT a", "a AND", "a OR OR b", '"open', "(a", "a)", "()", "(a) b", "a (b)", "price:a", "NEAR(a b"],
+    [None, " ", "c++", "NOT a", "a AND", "a OR OR b", '"open', "price:a"]
+    + ["(a", "a)", "()", "(a) b", "a (b)", "NEAR(a b"],
 )
 def test_malformed_conditions_name_their_problem(text):
     assert read_condition(text, INDEXED_FIELDS).keys() == {"problem"}

@@ -112,7 +112,8 @@ def test_time_is_linear_on_hostile_pages(piece):
 
 @pytest.mark.parametrize(
     "href",
-    "g:h g ./g g/ /g //g ?y g?y #s g?y#s ;x . ./ .. ../ ../g ../.. ../../../g /./g /../g g. ..g ./../g g/../h g?y/../x".split(),
+    """g:h g ./g g/ /g //g ?y g?y #s g?y#s ;x . ./ .. ../ ../g ../..
+    ../../../g /./g /../g g. ..g ./../g g/../h g?y/../x""".split(),
 )
 def test_links_resolve_as_the_standard_says(href):
     assert resolve(BASE, href) == urljoin(BASE, href)

@@ -118,7 +118,12 @@ def test_interchangeable_words_are_suggested_unless_known(spark, tmp_path):
     ]
     requests = [(1, "marketing, nada", None, samples.START)]
     folder = deliver(
-        tmp_path, courses=courses, stop_words=[], terms=[(1, "MERCADEO")], synonyms=[(1, 1, "Marketing")], search_requests=requests
+        tmp_path,
+        courses=courses,
+        stop_words=[],
+        terms=[(1, "MERCADEO")],
+        synonyms=[(1, 1, "Marketing")],
+        search_requests=requests,
     )
     found = grouped(rows(models.suggest_synonyms(spark, folder).orderBy("rank")), "interest")
     assert found.keys() == {"mercadeo", "marketing"}

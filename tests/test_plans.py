@@ -29,7 +29,8 @@ def courses(spark, many_files):
 
 @pytest.fixture(scope="module")
 def asked(spark):
-    phrases = ["python", "inteligencia artificial", "mark*", "d*", "de d*", "modelos de inteligencia artif*", "de la de"]
+    phrases = ["python", "inteligencia artificial", "de la de"]
+    phrases += ["mark*", "d*", "de d*", "modelos de inteligencia artif*"]
     return phrase_table(frame(spark, "phrase string", [[phrase] for phrase in phrases]))
 
 

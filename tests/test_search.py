@@ -44,7 +44,8 @@ def test_scores_worked_out_by_hand(spark):
     catalog = catalog_of(spark, samples.COURSES)
     results = search.search_batch(catalog.index, catalog.courses, searches_of(spark, catalog, enumerate(cases)))
     found = grouped(rows(results.orderBy("rank")), "query_id")
-    assert [[(r["course_id"], round(r["score"], 6)) for r in found[no]] for no in range(len(cases))] == [*cases.values()]
+    for no, expected in enumerate(cases.values()):
+        assert [(row["course_id"], round(row["score"], 6)) for row in found[no]] == expected
 
 
 def test_each_request_gets_its_own_depth_even_among_thousands_of_ties(spark, as_if_large):
@@ -92,7 +93,10 @@ def test_diversified_picks(spark, data_dir, given, all_matches):
     counts = plain.term_counts(given("courses"), {row["word"] for row in given("stop_words")})
     expected = []
     for matches in all_matches.values():
-        left = [m | {"search_rank": m["rank"], "relevance": m["score"] / matches[0]["score"], "overlap": 0.0} for m in matches[:20]]
+        left = [
+            match | {"search_rank": match["rank"], "relevance": match["score"] / matches[0]["score"], "overlap": 0.0}
+            for match in matches[:20]
+        ]
         for pick_no in range(1, min(5, len(left)) + 1):
             best = max(left, key=lambda option: round(0.5 * option["relevance"] - 0.5 * option["overlap"], 9))
             left.remove(best)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, time, timedelta
 from itertools import pairwise
 
 import pytest
@@ -25,6 +25,8 @@ def streamed(spark, given, tmp_path):
 
         deliver(tmp_path, **{table: arrivals[: 2 * third]})
         job(spark, folder, f"{tmp_path}/store")
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+        assert "RocksDB" in next(tmp_path.glob("store/checkpoints/*/offsets/0")).read_text()
         # As if the job had stopped between the store's commit and Spark's own.
         (spark_commits,) = tmp_path.glob("store/checkpoints/*/commits")
         for name in ("0", ".0.crc"):
@@ -59,7 +61,8 @@ def test_ingest_stream(spark, given, streamed, assert_catalog_is_sound, tmp_path
     courses = streamed(streams.ingest_stream, "detail_pages")
     assert_same_rows(pick(courses, *RECORD_COLUMNS), pick(expected.values(), *RECORD_COLUMNS))
     assert_catalog_is_sound(courses)
-    n_refused = Store(spark, tmp_path / "store").snapshot().read(catalog.REFUSED).where("source = 'detail_pages'").count()
+    refused = Store(spark, tmp_path / "store").snapshot().read(catalog.REFUSED)
+    n_refused = refused.where("source = 'detail_pages'").count()
     assert n_refused == len(plain.records(given("detail_pages"))) - len(saved)
 
 
@@ -96,9 +99,11 @@ def test_crawl_health(given, streamed):
 
 
 def test_price_changes(given, streamed):
-    priced = [record for record in plain.saved_records(given("detail_pages")) if plain.pesos(record["price"]) is not None]
+    saved = plain.saved_records(given("detail_pages"))
+    priced = [record for record in saved if plain.pesos(record["price"]) is not None]
     expected = [
-        {"capture_id": later["capture_id"], "url": url, "changed_at": later["fetched_at"], "old_price": old, "new_price": new}
+        {"capture_id": later["capture_id"], "url": url, "changed_at": later["fetched_at"]}
+        | {"old_price": old, "new_price": new}
         for url, records in grouped(priced, "url").items()
         for earlier, later in pairwise(records)
         if (old := plain.pesos(earlier["price"])) != (new := plain.pesos(later["price"]))
@@ -124,7 +129,7 @@ def test_lookup_alerts(given, sql, streamed, tmp_path):
 
 def test_trending_interests(given, streamed):
     mentions = {
-        (request["requested_at"].replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(back), interest, request["query_id"])
+        (datetime.combine(request["requested_at"], time(), UTC) - timedelta(back), interest, request["query_id"])
         for request in given("search_requests")
         for piece in (request["interests"] or "").split(",")
         if (interest := piece.strip().lower())

@@ -20,7 +20,8 @@ def test_offers_must_fit_their_form_wholly(spark):
         (("$1" + ".000" * 5000, "", ""), (None, None, None)),
         ((None, None, None), (None, None, None)),
     ]
-    texts = frame(spark, "no int, price string, duration string, start_date string", [(no, *c[0]) for no, c in enumerate(cases)])
+    numbered = [(no, *case[0]) for no, case in enumerate(cases)]
+    texts = frame(spark, "no int, price string, duration string, start_date string", numbered)
     found = values(offers.normalize_offers(texts), "no", "price_pesos", "hours", "starts_on")
     assert [row[1:] for row in found] == [case[1] for case in cases]
 
