@@ -8,36 +8,57 @@ from pyspark.sql import functions as F
 
 from aulario.functions.scoring import highest_first
 from aulario.learning.features import SEED, leading_terms, ml_vector, numbered_vectors
-from aulario.operators.ordering import earliest, top
+from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized
 from aulario.operators.weighting import Corpus
-from aulario.sources.scratch import checkpoint
+from aulario.session import concurrently
+from aulario.sources.scratch import checkpoint, measure
 
 MAX_WORDS = 16_384
+# The groups stand once no more than this share of the courses lies nearer to another group's centre.
+MAX_MISPLACED = 0.03
 
 
-def clustered_weights(corpus: Corpus, n_clusters: int = 16, max_steps: int = 15) -> DataFrame:
-    """``course_id, cluster_no, term, weight`` for every term of every course.
+def fit_clusters(corpus: Corpus, n_clusters: int = 16) -> tuple[DataFrame, DataFrame]:
+    """The members (``course_id, cluster_no, distance``) and the centres (``cluster_no, n_courses, term, mean``).
 
-    Groups are found on the most widespread words, which carry nearly all the weight of any centre.
-    Centres and distances are then worked out over all words.
+    Groups are drafted on the most widespread words, which carry nearly all the weight of any centre.
+    They are then corrected over all words. Every correction lowers the sum of the squared distances,
+    so they end, and usually the draft already stands.
     """
     weights = checkpoint(corpus.weights().select("course_id", "term", "weight"))
-    vocabulary = leading_terms(corpus.vocabulary.rows, "df", MAX_WORDS)
-    if not vocabulary:
-        return weights.withColumn("cluster_no", F.lit(0))
-    vectors = numbered_vectors(weights, "weight", vocabulary, corpus.n_courses)
-    points = checkpoint(vectors.select("course_id", ml_vector("vector", len(vocabulary)).alias("features")))
-    k_means = KMeans(k=n_clusters, maxIter=max_steps, tol=1e-3, seed=SEED, predictionCol="cluster_no")
-    return weights.join(k_means.fit(points).transform(points).drop("features"), "course_id")
-
-
-def cluster_centres(clustered: DataFrame) -> DataFrame:
-    """``cluster_no, n_courses, term, mean``: the mean vector of each cluster's members."""
-    sizes = clustered.groupBy("cluster_no").agg(F.expr("count(DISTINCT course_id) AS n_courses"))
-    sums = clustered.groupBy("cluster_no", "term").agg(F.expr("sum(weight) AS total"))
-    return sums.join(F.broadcast(sizes), "cluster_no").selectExpr(
-        "cluster_no", "n_courses", "term", "total / n_courses AS mean"
+    members = _draft(corpus, weights, n_clusters)
+    while True:
+        centres = checkpoint(_centres(weights, members))
+        placed, facts = measure(
+            place_courses(weights, centres).join(members, "course_id"),
+            misplaced="coalesce(avg(int(distances[nearest] < distances[cluster_no] - 1e-9)), 0)",
+        )
+        if facts["misplaced"] <= MAX_MISPLACED:
+            return placed.selectExpr("course_id", "cluster_no", "distances[cluster_no] AS distance"), centres
+        members = placed.selectExpr("course_id", "nearest AS cluster_no")
+
+
+def place_courses(weights: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each course's squared ``distances`` to the centres, by cluster number, and the ``nearest`` cluster.
+
+    To place new courses among saved centres, weigh them by the saved vocabulary.
+    """
+    by_term = centres.groupBy("term").agg(F.expr("map_from_entries(collect_list(struct(cluster_no, mean))) AS means"))
+    means, lengths = concurrently(
+        centres.sparkSession,
+        lambda: Sized.of(by_term),
+        centres.groupBy("cluster_no").agg(F.expr("sum(mean * mean)")).collect,
+    )
+    distances = [
+        f"{no}, greatest({length!r}D + sum(weight * (weight - 2 * coalesce(means[{no}], 0))), 0D)"
+        for no, length in sorted(lengths) or [(0, 0.0)]
+    ]
+    return (
+        weights.join(means.hinted(), "term", "left")
+        .groupBy("course_id")
+        .agg(F.expr(f"map({', '.join(distances)}) AS distances"))
+        .withColumn("nearest", F.expr("array_min(transform(map_entries(distances), e -> struct(e.value, e.key))).key"))
     )
 
 
@@ -49,22 +70,23 @@ def describe_clusters(centres: DataFrame, n_terms: int = 10) -> DataFrame:
     )
 
 
-def centre_distances(clustered: DataFrame, centres: DataFrame) -> DataFrame:
-    """``course_id, cluster_no, distance``: the squared distance to the centre of that cluster."""
-    means = Sized.of(centres.select("cluster_no", "term", "mean"))
-    lengths = means.rows.groupBy("cluster_no").agg(F.expr("sum(mean * mean) AS length"))
-    own_terms = (
-        clustered.join(means.hinted(), ["cluster_no", "term"], "left")
-        .groupBy("course_id", "cluster_no")
-        .agg(F.expr("sum(weight * (weight - 2 * coalesce(mean, 0))) AS excess"))
-    )
-    return own_terms.join(F.broadcast(lengths), "cluster_no").selectExpr(
-        "course_id", "cluster_no", "greatest(length + excess, 0D) AS distance"
+def _draft(corpus: Corpus, weights: DataFrame, n_clusters: int) -> DataFrame:
+    """Group by angle. By distance, a first centre near the origin would draw nearly all sparse vectors."""
+    vocabulary = leading_terms(corpus.vocabulary.rows, "df", MAX_WORDS)
+    if not vocabulary:
+        return weights.selectExpr("course_id", "0 AS cluster_no")
+    # A vector needs some length to have an angle, so courses without such words get a dimension of their own.
+    vectors = numbered_vectors(weights, "weight", vocabulary, corpus.n_courses).withColumn(
+        "vector", F.expr(f"IF(size(vector) > 0, vector, map({len(vocabulary)}, 1D))")
     )
+    points = checkpoint(vectors.select("course_id", ml_vector("vector", len(vocabulary) + 1).alias("features")))
+    k_means = KMeans(k=n_clusters, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_no")
+    return checkpoint(k_means.fit(points).transform(points).drop("features"))
 
 
-def place_courses(weights: DataFrame, centres: DataFrame) -> DataFrame:
-    """The nearest of the saved ``centres`` for new courses, weighted by the saved vocabulary."""
-    cluster_nos = [no for (no,) in centres.select("cluster_no").distinct().collect()]
-    in_each = weights.withColumn("cluster_no", F.explode(F.lit(cluster_nos)))
-    return earliest(centre_distances(in_each, centres), ["course_id"], ["distance", "cluster_no"])
+def _centres(weights: DataFrame, members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("cluster_no").agg(F.expr("count(*) AS n_courses"))
+    sums = weights.join(members, "course_id").groupBy("cluster_no", "term").agg(F.expr("sum(weight) AS total"))
+    # One row per cluster.
+    sized = sums.join(F.broadcast(sizes), "cluster_no")
+    return sized.selectExpr("cluster_no", "n_courses", "term", "total / n_courses AS mean")

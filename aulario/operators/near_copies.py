@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.graph import connected_components
-from aulario.operators.partitioning import Sized, deal
-from aulario.operators.similarity import scored_pairs, term_counts
+from aulario.operators.partitioning import Sized
+from aulario.operators.similarity import scored_pairs
 from aulario.operators.texts import SLACK, Texts, ceiling
 from aulario.sources.scratch import checkpoint
 
@@ -86,10 +86,8 @@ def _prefixes(texts: Texts, threshold: float) -> Sized:
     ``rest`` is the text's mass in the terms after each one, ``tail`` that after the whole prefix,
     and ``reach`` the number of texts that hold the prefix's last term.
     """
-    postings = term_counts(texts.distinct.rows)
-    shared = Sized.of(postings.groupBy("term").agg(F.expr("count(*) AS df")).where("df > 1"))
     rest = "sum(tf * tf) OVER (PARTITION BY course_id ORDER BY df DESC, term DESC) - tf * tf AS rest"
-    terms = deal(postings.join(shared.hinted(), "term"), "course_id").selectExpr("*", rest)
+    terms = texts.shared_terms().selectExpr("*", rest)
     prefixes = terms.where(ceiling("rest + tf * tf") >= threshold - SLACK).selectExpr(
         "term",
         "course_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aulario.functions.scoring import highest_first, pair_norm_squared
 from aulario.functions.sparse import Block, best_matches
 from aulario.functions.terms import mass
-from aulario.operators.ordering import top
+from aulario.operators.ordering import in_blocks, top
 from aulario.operators.partitioning import Sized, deal
 from aulario.operators.similarity import StopWords, course_vectors, scored_pairs, term_counts
 from aulario.operators.texts import SLACK, Texts, ceiling, most_similar_first
@@ -19,6 +19,7 @@ from aulario.sources.scratch import checkpoint
 BLOCK_TEXTS = 2048
 RARE_TERM_TEXTS = 64
 CEILING_LEVELS = 16
+SORT_KEY_TERMS = 5
 
 _NEIGHBOUR = "id_a bigint, id_b bigint, similarity double"
 
@@ -41,22 +42,30 @@ def related_courses(
 
 
 def related_approximately(
-    texts: Texts, k: int = 10, n_probes: int = 12, n_champions: int = 32, n_verified: int = 24
+    texts: Texts, k: int = 10, n_rare: int = 4, n_common: int = 2, block_texts: int = 512
 ) -> DataFrame:
     """About the ``k`` most similar courses of every course, with work linear in the catalog.
 
-    A text meets the ``n_champions`` texts in which each of its ``n_probes`` heaviest shared terms
-    weighs most. The ``n_verified`` with the largest overlap are scored exactly.
+    A text is filed under its ``n_rare`` heaviest rare terms and its ``n_common`` heaviest common ones.
+    The entries are sorted, cut into blocks of equal size, and scored exactly within each block. A rare
+    term's entries fit in a block. Those of a common term are ordered by their other heavy common terms,
+    so that texts which agree on several stand together.
     """
-    postings = term_counts(texts.distinct.rows)
-    spread_of = Sized.of(postings.groupBy("term").agg(F.expr("count(*) AS df")).where("df > 1"))
-    shared = postings.join(spread_of.hinted(), "term")
-    strongest = [F.expr("tf * tf / mass").desc(), "course_id"]
-    champions = Sized.of(_side(top(shared, ["term"], strongest, n_champions), "b"))
-    probes = top(deal(shared, "course_id"), ["course_id"], [F.desc("tf"), "df", "term"], n_probes)
-    pairs = _overlaps(champions.attach_to(_side(probes, "a"), "term", salt_by="id_a"))
-    likeliest = top(pairs, ["id_a"], [_cosine().desc(), "id_b"], max(k, n_verified))
-    return texts.neighbours_of_courses(scored_pairs(likeliest.select("id_a", "id_b"), texts.distinct), k)
+    terms = texts.shared_terms().groupBy("course_id").agg(
+        F.expr("sort_array(collect_list(struct(-tf, df, term))) AS heaviest_first")
+    )
+    split = terms.selectExpr(
+        "course_id",
+        f"slice(filter(heaviest_first, entry -> entry.df <= {block_texts // 4}).term, 1, {n_rare}) AS rare",
+        f"slice(filter(heaviest_first, entry -> entry.df > {block_texts // 4}).term, 1, {SORT_KEY_TERMS}) AS common",
+    )
+    headings = split.selectExpr("*", f"explode(concat(rare, slice(common, 1, {n_common}))) AS heading")
+    entries = headings.selectExpr("course_id", "heading", "array_remove(common, heading) AS others")
+    blocks = in_blocks(checkpoint(entries), ["heading", "others", "course_id"], block_texts)
+    vectors = texts.distinct.narrowed(texts.distinct.rows.select("course_id", "vector"))
+    filled = deal(blocks.select("block", "course_id"), "block").distinct().join(vectors.hinted(), "course_id")
+    found = filled.groupBy("block").applyInArrow(lambda block: _best_in_block(block, block, k), _NEIGHBOUR)
+    return texts.neighbours_of_courses(_best_of(found, k), k)
 
 
 def related_within_scope(
@@ -92,7 +101,7 @@ def _best_in_large_scopes(texts: Sized, k: int, block_texts: int, rare_term_text
         .withColumns({"ceiling": ceiling("coalesce(common, mass)"), "bar": F.expr("coalesce(bar, 0)")})
     )
     both = found.drop("rank").union(_best_by_common_terms(profiles.where("ceiling > 0"), k, block_texts))
-    return both.groupBy("id_a", "id_b").agg(F.expr("max(similarity) AS similarity"))
+    return _best_of(both, k)
 
 
 def _best_by_rare_terms(texts: Sized, rare: DataFrame, k: int) -> DataFrame:
@@ -158,6 +167,12 @@ def _best_in_block(probes: pa.Table, block: pa.Table, k: int) -> pa.Table:
     return pa.table(columns, names=["id_a", "id_b", "similarity"])
 
 
+def _best_of(found: DataFrame, k: int) -> DataFrame:
+    """Each text's ``k`` best, of pairs that may have been found more than once."""
+    pairs = deal(found, "id_a").groupBy("id_a", "id_b").agg(F.expr("max(similarity) AS similarity"))
+    return top(pairs, ["id_a"], [highest_first("similarity"), "id_b"], k).drop("rank")
+
+
 def _postings(vectors: DataFrame) -> DataFrame:
     return term_counts(vectors.withColumn("mass", mass("vector")))
 

@@ -62,6 +62,11 @@ def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFr
     return saved.withColumn(name, F.expr(f"{first_of_slice} + place % {1 << 33}")).drop("place")
 
 
+def in_blocks(rows: DataFrame, order: Order, size: int) -> DataFrame:
+    """Add a ``block`` number that cuts the sorted rows into runs of ``size``, however their keys are spread."""
+    return numbered(rows, order, "block", after=-1).withColumn("block", F.expr(f"block div {size:d}"))
+
+
 @dataclass(frozen=True)
 class Sliced:
     """Window functions over groups of any size.

@@ -66,7 +66,7 @@ def test_clusters_are_tight_and_distances_exact(spark, data_dir, given):
     centres = np.array([vectors[own == no].mean(axis=0) for no in range(len(numbers))])
     distances = 1 - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
     to_own = distances[np.arange(len(own)), own]
-    assert set(numbers) <= set(range(16))
+    assert set(numbers) <= set(range(16)) and np.bincount(own).max() < len(own) / 2
     assert [found[course_id]["distance"] for course_id in counts] == pytest.approx(to_own, abs=1e-9)
     assert (to_own <= distances.min(axis=1) + 1e-9).mean() >= 0.9
     assert to_own.sum() <= (0.99 - 15 / (len(own) - 1)) * vectors.var(axis=0).sum() * len(own)
@@ -83,7 +83,7 @@ def test_saved_centres_place_new_courses_and_groups_ignore_row_order(spark, tmp_
     new = [samples.course(theme, f"nuevo tema{theme}_1 tema{theme}_2 tema{theme}_3") for theme in range(4)]
     weights = Corpus.using(saved["vocabulary"], frame(spark, "courses", new), ()).weights()
     placed = clusters.place_courses(weights, saved["centres"])
-    assert values(placed, "course_id", "cluster_no") == [(theme, groups[theme]) for theme in range(4)]
+    assert values(placed, "course_id", "nearest") == [(theme, groups[theme]) for theme in range(4)]
     assert len({groups[theme] for theme in range(4)}) == 4
 
 
