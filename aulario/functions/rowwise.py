@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,12 +13,13 @@ from pyspark.sql.types import DataType
 
 
 def rowwise(helper: Callable, result_type: str) -> Callable[..., Column]:
-    """Make a column function of ``helper``, which takes and gives plain Python values."""
+    """Make a column function of ``helper``, a pure function of texts that gives plain Python values."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(helper, *(column.to_pylist() for column in columns))), arrow_type)
+        # Copies of a page or a text often lie in the same batch, and are worked out once.
+        return pa.array(list(map(cache(helper), *(column.to_pylist() for column in columns))), arrow_type)
 
     return called_once(on_batch, spark_type)
 

@@ -13,12 +13,11 @@ from aulario.operators.records import CAPTURE_ORDER, PAGE_FIELDS, newest_saved
 from aulario.sources.scratch import checkpoint
 
 
-def ingest_summary(pages: DataFrame, links: DataFrame, records: DataFrame) -> DataFrame:
-    """Per crawl of the listing ``pages``, its distinct links and how its own visits to them ended."""
+def ingest_summary(pages: DataFrame, links: DataFrame, newest: DataFrame) -> DataFrame:
+    """Per crawl of the listing ``pages``, its distinct links and how its own ``newest`` visit to each ended."""
     key = ["crawl_id", "url"]
-    visits = latest(records.select(*key, *CAPTURE_ORDER, "status"), key, CAPTURE_ORDER)
-    judged = links.select(*key).distinct().join(visits, key, "left")
-    every_crawl = judged.unionByName(pages.select("crawl_id"), allowMissingColumns=True)
+    outcomes = links.select(*key).distinct().join(newest.select(*key, "status"), key, "left")
+    every_crawl = outcomes.unionByName(pages.select("crawl_id"), allowMissingColumns=True)
     totals = every_crawl.groupBy("crawl_id").agg(
         F.expr("count(url) AS links"),
         F.expr("count_if(status = 'saved') AS saved"),
@@ -27,11 +26,10 @@ def ingest_summary(pages: DataFrame, links: DataFrame, records: DataFrame) -> Da
     return totals.selectExpr("*", "links - saved - skipped AS errors")
 
 
-def refetch_queue(links: DataFrame, records: DataFrame) -> DataFrame:
-    """The links whose newest visit is missing, failed, untitled or older than their listing."""
+def refetch_queue(links: DataFrame, newest: DataFrame) -> DataFrame:
+    """The links whose ``newest`` record is missing, failed, untitled or older than their listing."""
     listed = links.groupBy("url").agg(F.max("fetched_at").alias("last_listed_at"))
-    visits = latest(records.select("url", *CAPTURE_ORDER, "status"), ["url"], CAPTURE_ORDER)
-    queue = listed.join(visits, "url", "left").selectExpr(
+    queue = listed.join(newest, "url", "left").selectExpr(
         "url",
         """CASE WHEN status IS NULL THEN 'never'
                 WHEN status != 'saved' THEN status

@@ -9,8 +9,9 @@ from aulario.functions.selectors import Layout, Selector, Text
 from aulario.layouts import COURSE_PAGE
 from aulario.operators.extraction import extract
 from aulario.operators.ordering import latest
-from aulario.operators.partitioning import spread
+from aulario.operators.partitioning import Sized, spread
 from aulario.sources.schemas import RECORD_COLUMNS
+from aulario.sources.scratch import checkpoint
 
 PAGE_FIELDS = tuple(COURSE_PAGE)
 CAPTURE_ORDER = ("fetched_at", "capture_id")
@@ -63,6 +64,22 @@ def course_records(captures: DataFrame, layout: Layout = COURSE_PAGE, save_html:
     return gated.selectExpr("capture_id", "crawl_id", "fetched_at", *record, "status", "reason")
 
 
+def newest_captures(captures: DataFrame, *scope: str) -> DataFrame:
+    """Per URL, and per any further ``scope`` columns, the newest capture."""
+    return latest(captures, ["url", *scope], CAPTURE_ORDER)
+
+
+def deciding_records(captures: DataFrame, layout: Layout = COURSE_PAGE, save_html: bool = False) -> DataFrame:
+    """The records among which each URL's newest and newest saved ones are.
+
+    Parsing costs far more than shuffling, so older captures are read only where the newest is unusable.
+    """
+    newest = checkpoint(course_records(newest_captures(captures), layout, save_html))
+    unusable = Sized.of(newest.where("status != 'saved'").select("url"))
+    older = captures.where("html IS NOT NULL").join(unusable.hinted(), "url", "left_semi")
+    return newest.union(course_records(older, layout, save_html))
+
+
 def newest_saved(records: DataFrame) -> DataFrame:
     """Per URL, the newest record that can be saved."""
     return latest(records.where("status = 'saved'"), ["url"], CAPTURE_ORDER)
@@ -84,7 +101,7 @@ def link_outcomes(links: DataFrame, records: DataFrame) -> DataFrame:
 def attach_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
     """Each linked URL with the number of its captures and the newest of them, if any."""
     counts = captures.groupBy("url").agg(F.count_distinct("capture_id").alias("n_captures"))
-    newest = latest(captures.select("url", "capture_id", "html", "fetched_at"), ["url"], CAPTURE_ORDER)
+    newest = newest_captures(captures.select("url", "capture_id", "html", "fetched_at"))
     urls = links.select("url").distinct()
     return urls.join(counts, "url", "left").join(newest, "url", "left").fillna({"n_captures": 0})
 

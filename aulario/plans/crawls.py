@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulario.operators import audits, listings, records
 from aulario.operators.listings import MAX_PAGES
+from aulario.plans.inputs import current_courses
 from aulario.sources.tables import read_table, write_table
 
 
@@ -33,7 +34,7 @@ def ingest_summary(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGE
     return audits.ingest_summary(
         read_table(spark, data_dir, "listing_pages"),
         _links(spark, data_dir, max_pages),
-        records.course_records(in_crawls, records.only("title")),
+        _newest_verdicts(in_crawls, "crawl_id"),
     )
 
 
@@ -41,13 +42,15 @@ def refetch_queue(
     spark: SparkSession, data_dir: str, output: str | None = None, max_pages: int = MAX_PAGES
 ) -> DataFrame:
     """Write the links that still need a visit after stopped or failing crawls."""
-    queue = audits.refetch_queue(_links(spark, data_dir, max_pages), _records(spark, data_dir, "title"))
+    verdicts = _newest_verdicts(read_table(spark, data_dir, "detail_pages"))
+    queue = audits.refetch_queue(_links(spark, data_dir, max_pages), verdicts)
     return write_table(queue, output, "refetch_queue")
 
 
-def recrawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def recrawl_diff(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Preview a re-crawl: every stored field that differs on the course's newest page."""
-    return audits.recrawl_diff(read_table(spark, data_dir, "courses"), _records(spark, data_dir))
+    captured = records.deciding_records(read_table(spark, data_dir, "detail_pages"))
+    return audits.recrawl_diff(current_courses(spark, data_dir, store), captured)
 
 
 def course_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,11 +58,11 @@ def course_history(spark: SparkSession, data_dir: str, output: str | None = None
     return write_table(audits.course_history(_records(spark, data_dir)), output, "course_history")
 
 
-def delisted_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def delisted_courses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored courses that no current listing links to. A load never deletes them."""
     pages = read_table(spark, data_dir, "listing_pages")
     links = listings.card_links(listings.parse_listings(pages))
-    return audits.delisted_courses(read_table(spark, data_dir, "courses"), pages, links)
+    return audits.delisted_courses(current_courses(spark, data_dir, store), pages, links)
 
 
 def crawl_link_changes(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -77,6 +80,9 @@ def _links(spark: SparkSession, data_dir: str, max_pages: int) -> DataFrame:
     return listings.crawl_links(read_table(spark, data_dir, "listing_pages"), max_pages)
 
 
-def _records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    layout = records.only(*(fields or records.PAGE_FIELDS))
-    return records.course_records(read_table(spark, data_dir, "detail_pages"), layout)
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.course_records(read_table(spark, data_dir, "detail_pages"))
+
+
+def _newest_verdicts(captures: DataFrame, *scope: str) -> DataFrame:
+    return records.course_records(records.newest_captures(captures, *scope), records.only("title"))

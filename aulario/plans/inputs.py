@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aulario import catalog
 from aulario.catalog import Catalog
 from aulario.operators.listings import MAX_PAGES, crawl_links
-from aulario.operators.records import course_records
+from aulario.operators.records import deciding_records
 from aulario.operators.similarity import StopWords, stop_list
 from aulario.sources.schemas import SCHEMAS
 from aulario.sources.scratch import new_folder
@@ -53,11 +53,16 @@ def any_catalog(
     return Catalog.unstored(**tables)
 
 
+def current_courses(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
+    """The courses stored at ``location``; without one, those of the input table."""
+    return stored_catalog(spark, data_dir, location).courses if location else read_table(spark, data_dir, "courses")
+
+
 def load_crawl(store: Store, data_dir: str, max_pages: int = MAX_PAGES, save_html: bool = False) -> Catalog:
     """Load the captured pages into a store's catalog, and give the catalog afterwards."""
     spark = store.root.spark
     links = crawl_links(read_table(spark, data_dir, "listing_pages"), max_pages)
-    captured = course_records(read_table(spark, data_dir, "detail_pages"), save_html=save_html)
+    captured = deciding_records(read_table(spark, data_dir, "detail_pages"), save_html=save_html)
     with store.transaction() as commit:
         catalog.load_crawl(commit, links, captured)
     return Catalog.of(store.snapshot())

@@ -1,7 +1,7 @@
 """The results of the jobs that change the catalog, stated in DuckDB SQL."""
 
 from aulario.plans.common_sql import changed, idf, indexed
-from aulario.sources.schemas import SCHEMAS, column_names
+from aulario.sources.schemas import SCHEMAS, column_types
 
 _UPSERTS = "change_kind = 'upsert'"
 _POSITIONS = "list(pos::INTEGER ORDER BY pos) AS positions"
@@ -23,7 +23,7 @@ CREATE_CATALOG = " UNION ALL ".join(
         count({column}) AS n_filled, count(DISTINCT {column}) AS n_distinct
     FROM {table} {"SEMI JOIN terms USING (term_id)" if table == "synonyms" else ""}"""
     for table in ("courses", "terms", "synonyms")
-    for column in column_names(SCHEMAS[table])
+    for column in column_types(SCHEMAS[table])
 )
 
 UPSERT_COURSES = f"WITH {changed(_UPSERTS)} SELECT * FROM changed"

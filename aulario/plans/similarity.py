@@ -9,20 +9,21 @@ from aulario.operators import graph, near_copies, neighbours, similarity, weight
 from aulario.operators.near_copies import THRESHOLD
 from aulario.operators.texts import Texts
 from aulario.operators.weighting import Corpus
-from aulario.plans.inputs import stop_words
+from aulario.plans.inputs import current_courses, stop_words
 from aulario.sources.tables import read_table, write_table
 
 _RESOLVED = ["pair_id", "id_a AS course_id_a", "id_b AS course_id_b", "similarity"]
 
 
-def course_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_text(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The text by which each course is compared."""
-    return _courses(spark, data_dir).select("course_id", similarity.course_text().alias("text"))
+    return current_courses(spark, data_dir, store).select("course_id", similarity.course_text().alias("text"))
 
 
-def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the words of each course's text, the basis of all comparisons."""
-    return similarity.term_counts(similarity.course_vectors(_courses(spark, data_dir), stop_words(spark, data_dir)))
+    courses = current_courses(spark, data_dir, store)
+    return similarity.term_counts(similarity.course_vectors(courses, stop_words(spark, data_dir)))
 
 
 def pair_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,82 +36,94 @@ def similarity_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similarity_by_text(_pairs(spark, data_dir, "texts"), stop_words(spark, data_dir))
 
 
-def similarity_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_by_id(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How alike each pair of courses named by id is."""
     pairs = _pairs(spark, data_dir, "ids")
-    return similarity.similarity_by_id(_courses(spark, data_dir), pairs, stop_words(spark, data_dir))
+    courses = current_courses(spark, data_dir, store)
+    return similarity.similarity_by_id(courses, pairs, stop_words(spark, data_dir))
 
 
-def similarity_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_by_url(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How alike each pair of courses named by URL is."""
     pairs = _pairs(spark, data_dir, "urls")
-    scored = similarity.similarity_by_url(_courses(spark, data_dir), pairs, stop_words(spark, data_dir))
+    courses = current_courses(spark, data_dir, store)
+    scored = similarity.similarity_by_url(courses, pairs, stop_words(spark, data_dir))
     return scored.selectExpr(*_RESOLVED)
 
 
-def similarity_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_by_title(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How alike each pair of courses named by pieces of their titles is."""
     pairs = _pairs(spark, data_dir, "titles")
-    scored = similarity.similarity_by_title(_courses(spark, data_dir), pairs, stop_words(spark, data_dir))
+    courses = current_courses(spark, data_dir, store)
+    scored = similarity.similarity_by_title(courses, pairs, stop_words(spark, data_dir))
     return scored.selectExpr(*_RESOLVED)
 
 
-def similarity_corpus_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_corpus_idf(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Score pairs of courses with weights fitted on the whole catalog, next to the pair-only score."""
-    corpus = Corpus.fit(_courses(spark, data_dir), stop_words(spark, data_dir))
+    corpus = Corpus.fit(current_courses(spark, data_dir, store), stop_words(spark, data_dir))
     return weighting.similarity_corpus_idf(corpus, _pairs(spark, data_dir, "ids")).drop("id_a", "id_b")
 
 
-def course_keywords(spark: SparkSession, data_dir: str, output: str | None = None, top: int = 10) -> DataFrame:
+def course_keywords(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None, top: int = 10
+) -> DataFrame:
     """Each course's most telling words. The fitted vocabulary is written to ``output`` for reuse."""
-    corpus = Corpus.fit(_courses(spark, data_dir), stop_words(spark, data_dir))
+    corpus = Corpus.fit(current_courses(spark, data_dir, store), stop_words(spark, data_dir))
     write_table(corpus.vocabulary.rows, output, "vocabulary")
     return weighting.course_keywords(corpus, top)
 
 
-def related_courses(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def related_courses(spark: SparkSession, data_dir: str, store: str | None = None, top: int = 10) -> DataFrame:
     """For each featured course, the most similar courses of the whole catalog."""
     featured = read_table(spark, data_dir, "featured_courses")
-    return neighbours.related_courses(_courses(spark, data_dir), featured, stop_words(spark, data_dir), top)
+    courses = current_courses(spark, data_dir, store)
+    return neighbours.related_courses(courses, featured, stop_words(spark, data_dir), top)
 
 
-def related_within_site(spark: SparkSession, data_dir: str, output: str | None = None, top: int = 5) -> DataFrame:
+def related_within_site(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None, top: int = 5
+) -> DataFrame:
     """Write, for every course, the most similar courses of the same site."""
-    related = neighbours.related_within_scope(_texts(spark, data_dir, site("url")), top)
+    related = neighbours.related_within_scope(_texts(spark, data_dir, store, site("url")), top)
     return write_table(related, output, "related_within_site")
 
 
-def related_courses_approx(spark: SparkSession, data_dir: str, output: str | None = None, top: int = 10) -> DataFrame:
+def related_courses_approx(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None, top: int = 10
+) -> DataFrame:
     """Write, for every course, similar courses from any site, accepting a few misses."""
-    return write_table(neighbours.related_approximately(_texts(spark, data_dir), top), output, "related_courses")
+    return write_table(neighbours.related_approximately(_texts(spark, data_dir, store), top), output, "related_courses")
 
 
-def similar_course_pairs(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def similar_course_pairs(
+    spark: SparkSession, data_dir: str, store: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """All pairs of nearly equal courses, such as re-editions and one course under two URLs."""
-    return near_copies.similar_course_pairs(_texts(spark, data_dir), threshold)
+    return near_copies.similar_course_pairs(_texts(spark, data_dir, store), threshold)
 
 
-def course_families(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def course_families(
+    spark: SparkSession, data_dir: str, store: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """Group courses linked by chains of near copies, so that a result list can show each once."""
-    return near_copies.course_families(_courses(spark, data_dir), _texts(spark, data_dir), threshold)
+    courses = current_courses(spark, data_dir, store)
+    return near_copies.course_families(courses, Texts.of(courses, stop_words(spark, data_dir)), threshold)
 
 
-def course_centrality(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def course_centrality(spark: SparkSession, data_dir: str, store: str | None = None, top: int = 5) -> DataFrame:
     """The PageRank of every course for visitors who follow a site's "related courses" links."""
-    sites = _courses(spark, data_dir).select("course_id", site("url").alias("part"))
-    related = neighbours.related_within_scope(_texts(spark, data_dir, site("url")), top)
+    courses = current_courses(spark, data_dir, store)
+    sites = courses.select("course_id", site("url").alias("part"))
+    related = neighbours.related_within_scope(Texts.of(courses, stop_words(spark, data_dir), site("url")), top)
     edges = related.join(sites, "course_id").selectExpr(
         "part", "course_id AS source", "related_id AS target", "similarity AS weight"
     )
     return graph.page_rank(sites.selectExpr("course_id AS node"), edges).withColumnRenamed("node", "course_id")
 
 
-def _courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "courses")
-
-
-def _texts(spark: SparkSession, data_dir: str, scope: Column | None = None) -> Texts:
-    return Texts.of(_courses(spark, data_dir), stop_words(spark, data_dir), scope)
+def _texts(spark: SparkSession, data_dir: str, store: str | None, scope: Column | None = None) -> Texts:
+    return Texts.of(current_courses(spark, data_dir, store), stop_words(spark, data_dir), scope)
 
 
 def _pairs(spark: SparkSession, data_dir: str, compare_by: str) -> DataFrame:

@@ -5,34 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario.operators import audits, offers, sketches
+from aulario.plans.inputs import current_courses
 from aulario.plans.similarity import term_counts
 from aulario.sources.tables import read_table
 
 
-def normalize_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_offers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each course's price, duration and start date as numbers and a date."""
-    normalized = offers.normalize_offers(read_table(spark, data_dir, "courses"))
+    normalized = offers.normalize_offers(current_courses(spark, data_dir, store))
     return normalized.select("course_id", "price_pesos", "hours", "starts_on")
 
 
-def offer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Courses, prices and hours by site and level, with subtotals."""
-    return offers.offer_rollup(read_table(spark, data_dir, "courses"))
+    return offers.offer_rollup(current_courses(spark, data_dir, store))
 
 
-def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_variants(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The courses that were stored a second time because a link carried a query or a fragment."""
-    return audits.url_variants(read_table(spark, data_dir, "courses"))
+    return audits.url_variants(current_courses(spark, data_dir, store))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimate the price bands of each course level."""
-    return offers.price_quantiles(read_table(spark, data_dir, "courses"))
+    return offers.price_quantiles(current_courses(spark, data_dir, store))
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The very common words that dominate similarity scores, as candidates for the stop list."""
-    return sketches.frequent_terms(term_counts(spark, data_dir))
+    return sketches.frequent_terms(term_counts(spark, data_dir, store))
 
 
 def approx_crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,12 @@ SCHEMAS = {
 }
 
 
-def column_names(schema: str) -> list[str]:
-    """The column names of one of the flat schemas declared in this package."""
-    return [field.split()[0] for field in schema.split(",")]
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of one of the flat schemas declared in this package."""
+    return dict(field.split() for field in schema.split(","))
 
 
-RECORD_COLUMNS = tuple(column_names(_RECORD))
+RECORD_COLUMNS = tuple(column_types(_RECORD))
 COURSE_COLUMNS = ("course_id", *RECORD_COLUMNS)
 
 INDEXED_FIELDS = ("title", "description", "category", "value_proposal", "tutoria")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.sources.files import Location
-from aulario.sources.schemas import column_names
+from aulario.sources.schemas import column_types
 from aulario.sources.tables import no_rows
 
 MAX_PARTS = 8
@@ -39,7 +39,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return column_names(self.schema)
+        return list(column_types(self.schema))
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,7 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         self.declare(table)
-        fields = (field.split() for field in table.schema.split(","))
+        fields = column_types(table.schema).items()
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in fields))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.sources.schemas import SCHEMAS
+from aulario.sources.schemas import SCHEMAS, column_types
 from aulario.sources.scratch import new_folder
 
 
@@ -38,13 +38,11 @@ def write_table(
 
 def one_row(spark: SparkSession, schema: str, **values) -> DataFrame:
     """A table of one row, in which the columns that aren't given are null."""
-    fields = (field.split() for field in schema.split(","))
-    columns = [F.lit(values.get(name)).cast(kind).alias(name) for name, kind in fields]
+    columns = [F.lit(values.get(name)).cast(kind).alias(name) for name, kind in column_types(schema).items()]
     return spark.range(0, 1, 1, 1).select(*columns)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    fields = (field.split() for field in schema.split(","))
-    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields]
+    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
     return spark.range(0).selectExpr(*columns).where("false")

@@ -4,7 +4,7 @@ import pytest
 
 from aulario import Catalog, Store, catalog
 from aulario.operators.index import build_index
-from aulario.plans import maintenance
+from aulario.plans import maintenance, similarity
 from aulario.sources.files import Location
 from tests import samples
 from tests.samples import capture, course, delete, upsert, url
@@ -137,6 +137,7 @@ def test_repairing_from_saved_html_updates_the_index_once(spark, tmp_path, store
     assert values(maintenance.reextract_saved_html(spark, folder, store), "outcome") == ["changed", "skipped"]
     assert values(maintenance.reextract_saved_html(spark, folder, store), "outcome") == ["skipped", "unchanged"]
     assert values(Catalog.open(spark, store).index.postings, "term") == ["igual", "nuevo", "x"]
+    assert values(similarity.course_text(spark, folder, store), "text") == ["Igual", "Nuevo", "x"]
 
 
 def test_seeding_again_adds_nothing_and_dropped_ids_stay_unused(spark, tmp_path, store):

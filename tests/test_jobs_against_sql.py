@@ -1,10 +1,11 @@
 """Every job that has a statement in SQL gives the same rows as that statement."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows
 
 JOBS = {
     name.lower(): (getattr(jobs, name.lower()), statement)
@@ -16,10 +17,20 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def finished(request, spark, data_dir):
+    """The selected jobs, run side by side in one session, as on small tables they mostly wait."""
+    selected = [item for item in request.session.items if item.originalname == "test_job_equals_its_sql"]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: rows(job(spark, data_dir)), JOBS[name][0])
+            for name in (item.callspec.params["name"] for item in selected)
+        }
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_sql(spark, data_dir, sql, name):
-    job, statement = JOBS[name]
-    assert_same_rows(job(spark, data_dir), sql(statement))
+def test_job_equals_its_sql(finished, sql, name):
+    assert_same_rows(finished.pop(name).result(), sql(JOBS[name][1]))
 
 
 @pytest.mark.parametrize(

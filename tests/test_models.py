@@ -18,7 +18,7 @@ WORDLESS = samples.course(999, "¿?")
 
 
 def test_levels_beat_the_commonest_label_on_held_out_courses(spark, large_data_dir, tmp_path):
-    found = rows(models.predict_level(spark, large_data_dir, str(tmp_path)))
+    found = rows(models.predict_level(spark, large_data_dir, output=str(tmp_path)))
     tested = [row for row in found if row["held_out"]]
     commonest = Counter(row["label"] for row in found if row["label"] and not row["held_out"]).most_common(1)[0][0]
     accuracy = mean(row["predicted"] == row["label"] for row in tested)
@@ -31,7 +31,7 @@ def test_levels_beat_the_commonest_label_on_held_out_courses(spark, large_data_d
 
 
 def test_prices_beat_the_median_on_held_out_courses(spark, large_data_dir, tmp_path):
-    found = rows(models.predict_price(spark, large_data_dir, str(tmp_path)))
+    found = rows(models.predict_price(spark, large_data_dir, output=str(tmp_path)))
     tested = [row for row in found if row["held_out"]]
     usual = median(row["price_pesos"] for row in found if row["price_pesos"] and not row["held_out"])
     error = median(abs(math.log(row["predicted_price"] / row["price_pesos"])) for row in tested)
@@ -74,7 +74,7 @@ def test_clusters_are_tight_and_distances_exact(spark, data_dir, given):
 
 def test_saved_centres_place_new_courses_and_groups_ignore_row_order(spark, tmp_path):
     folders = [deliver(tmp_path / name, courses=THEMED[::step], stop_words=[]) for name, step in [("a", 1), ("b", -1)]]
-    first, second = (models.cluster_courses(spark, folder, f"{folder}/model", n_clusters=4) for folder in folders)
+    first, second = (models.cluster_courses(spark, path, output=f"{path}/model", n_clusters=4) for path in folders)
     groups = dict(values(first, "course_id", "cluster_no"))
     assert groups == dict(values(second, "course_id", "cluster_no"))
     saved = {name: spark.read.parquet(f"{folders[0]}/model/{name}") for name in ("centres", "clusters", "vocabulary")}
