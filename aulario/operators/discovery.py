@@ -60,7 +60,8 @@ def search_diversified(
         return pa.array(picks, pa.list_(_PICK))
 
     results = Sized.of(searches.ranked(Relevance.of(index, searches.asked)))
-    shown = courses.join(results.narrowed(results.rows.select("course_id")).hinted(), "course_id", "left_semi")
+    shown_ids = results.reduced(results.rows.select("course_id").distinct())
+    shown = courses.join(shown_ids.hinted(), "course_id", "left_semi")
     options = deal(course_vectors(shown, stop_words).join(results.hinted(), "course_id"), "list_id")
     lists = options.groupBy("list_id").agg(F.expr("collect_list(struct(rank, course_id, score, vector)) AS options"))
     picks = called_once(pick, from_arrow_type(pa.list_(_PICK)))("options")

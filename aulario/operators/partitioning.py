@@ -66,6 +66,10 @@ class Sized:
         """Rows whose size this side bounds, up to a small factor, and which need no new measurement."""
         return replace(self, rows=rows)
 
+    def reduced(self, rows: DataFrame) -> Sized:
+        """Like ``narrowed``, for rows that may be small although this side isn't, and are then measured."""
+        return self.narrowed(rows) if self.small else Sized.of(rows)
+
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast if they are small. Meant for a side with one row per key.
 

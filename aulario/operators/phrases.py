@@ -42,15 +42,15 @@ def phrase_table(rows: DataFrame, **aggregates: str) -> Sized:
 
 def occurrences(index: Index, asked: Sized) -> DataFrame:
     """One row ``phrase, course_id, field, dl, start`` per occurrence of a ``phrase_table``'s phrases."""
-    pieces = asked.narrowed(_pieces(asked.rows.select("phrase").distinct()))
+    pieces = asked.reduced(_pieces(asked.rows.select("phrase").distinct()))
     run_length = min(asked.facts["longest"], PIECE_TOKENS)
     has_prefixes = asked.facts["n_prefixes"] > 0
 
     if index.knows_following:
-        first_words = asked.narrowed(_pieces(asked.rows).selectExpr("substring_index(key, ' ', 1)"))
+        first_words = pieces.reduced(pieces.rows.selectExpr("substring_index(key, ' ', 1) AS word").distinct())
         tokens = _tokens_among(index.postings, first_words, has_prefixes)
     else:
-        words = asked.narrowed(_pieces(asked.rows).selectExpr("explode(split(key, ' '))"))
+        words = pieces.reduced(pieces.rows.selectExpr("explode(split(key, ' ')) AS word").distinct())
         tokens = _with_following(_tokens_among(_pruned_postings(index, asked), words, has_prefixes))
 
     found = pieces.attach_to(_runs(tokens, run_length, has_prefixes), "key").withColumn("start", F.expr("pos - shift"))

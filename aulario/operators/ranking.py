@@ -45,8 +45,7 @@ class Relevance:
             index.totals.first,
         )
         mean_length = total_tokens / n_docs if total_tokens else 1.0
-        spread_of = hits.groupBy("phrase").agg(F.count("*").alias("n_courses"))
-        spread_of = asked.narrowed(spread_of) if asked.small else Sized.of(spread_of)
+        spread_of = asked.reduced(hits.groupBy("phrase").agg(F.count("*").alias("n_courses")))
         weighted = asked.rows.join(spread_of.hinted(), "phrase").withColumn("idf", bm25_idf("n_courses", n_docs))
         weighted = Sized.of(weighted, fan_out="coalesce(sum(n_courses), 0)")
         hits = hits.withColumn("impact", bm25_impact("n_hits", "dl", mean_length)).drop("dl")

@@ -118,7 +118,9 @@ def counted(name: str, texts: str) -> str:
     """Defines ``name``: the rows of the query ``texts`` with ``term, tf`` in place of ``text``."""
     # DuckDB has no NFKD. These are the compatibility forms that Spanish pages are known to use.
     full_width = "".join(map(chr, range(0xFF41, 0xFF5B)))
-    plain = f"translate(lower(text), 'ºª²³{full_width}', 'oa23abcdefghijklmnopqrstuvwxyz')"
+    # Its strip_accents would take a NUL for the end of the text.
+    lowered = "replace(lower(text), chr(0), ' ')"
+    plain = f"translate({lowered}, 'ºª²³{full_width}', 'oa23abcdefghijklmnopqrstuvwxyz')"
     folded = f"strip_accents(replace(replace({plain}, 'ﬁ', 'fi'), 'ﬂ', 'fl'))"
     return rf"""
     {name} AS MATERIALIZED (

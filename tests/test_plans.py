@@ -1,5 +1,7 @@
 """Properties of the physical plans that small data can't reveal through results."""
 
+import re
+
 import pytest
 
 from aulario import Catalog, Store, catalog
@@ -53,7 +55,8 @@ def test_counting_terms_needs_no_shuffle(courses):
 def test_scanning_for_short_phrases_shuffles_nothing_but_the_phrases(spark, courses, settings, phrase):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     steps = plan(occurrences(scan_index(courses), phrase_table(frame(spark, "phrase string", [[phrase], ["de"]]))))
-    assert steps.count("hashpartitioning(") == steps.count("hashpartitioning(phrase")
+    assert set(re.findall(r"hashpartitioning\((\w+)", steps)) <= {"phrase", "word"}
+    assert "SortMergeJoin" not in steps
 
 
 def test_a_stored_index_is_read_by_term_and_finds_what_a_scan_finds(spark, courses, asked, tmp_path, settings):
