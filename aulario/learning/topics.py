@@ -19,7 +19,7 @@ MAX_WORDS = 8192
 def fit_topics(
     corpus: Corpus, n_topics: int = 20, n_words: int = 10, max_spread: float = 0.5, n_steps: int = 12
 ) -> tuple[DataFrame, DataFrame]:
-    """The topics (``topic_no, topic_words``) and the courses' mixtures (``course_id, topic_no, share``).
+    """The topics (``topic_no, topic_words, word_weights``) and the mixtures (``course_id, topic_no, share``).
 
     Words of a single course, or of more than ``max_spread`` of all, tell no topics apart and are left
     out; a course with no other words has no mixture. Counts are damped and weighted by IDF, so that
@@ -30,17 +30,21 @@ def fit_topics(
     if not vocabulary:
         spark = telling.sparkSession
         return (
-            no_rows(spark, "topic_no int, topic_words array<string>"),
+            no_rows(spark, "topic_no int, topic_words array<string>, word_weights array<double>"),
             no_rows(spark, "course_id bigint, topic_no int, share double"),
         )
     counts = term_counts(corpus.vectors).join(corpus.vocabulary.narrowed(telling).hinted(), "term")
     vectors = numbered_vectors(counts, "ln(1 + tf) * idf / 3", vocabulary, corpus.n_courses).where("size(vector) > 0")
     documents = checkpoint(vectors.select("course_id", ml_vector("vector", len(vocabulary)).alias("features")))
-    model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=0.5, learningOffset=1.0, seed=SEED).fit(documents)
+    # Every step sees all courses, so its estimate can replace the one before almost wholly.
+    lda = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=SEED)
+    model = lda.fit(documents)
 
     words = F.split(F.lit(" ".join(vocabulary)), " ")
     topics = model.describeTopics(n_words).select(
-        F.col("topic").alias("topic_no"), F.transform("termIndices", lambda no: words[no]).alias("topic_words")
+        F.col("topic").alias("topic_no"),
+        F.transform("termIndices", lambda no: words[no]).alias("topic_words"),
+        F.col("termWeights").alias("word_weights"),
     )
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
     return topics, model.transform(documents).select("course_id", shares)

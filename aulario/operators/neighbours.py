@@ -29,12 +29,13 @@ def related_courses(
 ) -> DataFrame:
     """For each ``course_id`` of ``seeds``, exactly the ``k`` most similar other ``candidates``.
 
-    The seeds' terms are joined with one pass over the candidates, by default all courses. The work
-    grows with seeds times catalog; for every course, use one of the functions below.
+    The seeds' terms are joined with one pass over the candidates, by default all courses, and
+    each task sends on only its best. The work grows with seeds times catalog; for every course, use one
+    of the functions below.
     """
     chosen = courses.join(Sized.of(seeds.select("course_id")).hinted(), "course_id", "left_semi")
     probes = Sized.of(_side(_postings(course_vectors(chosen, stop_words)), "a"))
-    targets = _side(_postings(course_vectors(candidates or courses, stop_words)), "b")
+    targets = _side(_postings(course_vectors(deal(candidates or courses, "course_id"), stop_words)), "b")
     pairs = _overlaps(probes.attach_to(targets, "term", salt_by="id_b"))
     scored = pairs.select(F.expr("id_a AS course_id"), F.expr("id_b AS related_id"), _cosine().alias("similarity"))
     ranked = top(scored, ["course_id"], most_similar_first(), k)

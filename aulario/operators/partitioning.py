@@ -111,8 +111,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by:
     if not grids.n_rows:
         return left.join(right.hint("merge"), keys)
     tile = ["left_tile", "right_tile"]
-    right_tiles = tiled(right, ", ".join(right.columns), "right", "left").hint("merge")
-    return tiled(left, salt_by, "left", "right").join(right_tiles, keys + tile).drop(*tile)
+    left_tiles = deal(tiled(left, salt_by, "left", "right"), *keys, *tile)
+    right_tiles = deal(tiled(right, ", ".join(right.columns), "right", "left"), *keys, *tile)
+    return left_tiles.join(right_tiles.hint("merge"), keys + tile).drop(*tile)
 
 
 def _bytes_of(column: StructField) -> str:

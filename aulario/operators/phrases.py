@@ -46,7 +46,9 @@ def occurrences(index: Index, asked: Sized) -> DataFrame:
     run_length = min(asked.facts["longest"], PIECE_TOKENS)
     has_prefixes = asked.facts["n_prefixes"] > 0
 
-    if index.knows_following:
+    if index.knows_following and run_length == 1:
+        tokens = _each_position(index.postings)
+    elif index.knows_following:
         first_words = pieces.reduced(pieces.rows.selectExpr("substring_index(key, ' ', 1) AS word").distinct())
         tokens = _tokens_among(index.postings, first_words, has_prefixes)
     else:
@@ -107,6 +109,10 @@ def _tokens_among(postings: DataFrame, keys: Sized, has_prefixes: bool) -> DataF
     if keys.small:
         is_asked = [F.expr(key).isin(keys.hinted()) for key in _keys_of("term", has_prefixes)]
         postings = postings.where(reduce(or_, is_asked))
+    return _each_position(postings)
+
+
+def _each_position(postings: DataFrame) -> DataFrame:
     return postings.withColumn("pos", F.explode("positions")).drop("positions")
 
 

@@ -52,7 +52,7 @@ class Searches:
                 "wanted": F.expr(f"IF({limit} < 0, {_ALL}, {limit})"),
             }
         )
-        # A deep request gets a list of its own, or its long result would be joined to all the others.
+        # Deep requests get lists apart, or their long results would be joined to all the shallow ones.
         list_id = f"unhex(md5(concat(IF(wanted < {MAP_SIDE_LIMIT}, 0, wanted), ',', sorted)))"
         requests = requests.withColumn("list_id", F.expr(list_id))
         lists = requests.where("wanted > 0 AND sorted != ''").groupBy("list_id", "sorted").agg(

@@ -6,7 +6,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from aulario.learning import clusters
+from aulario.learning import clusters, latent
 from aulario.operators.weighting import Corpus
 from aulario.plans import models
 from tests import plain, samples
@@ -98,7 +98,9 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert n_right >= 0.9 * len(THEMED)
 
 
-def test_latent_neighbours_need_no_common_word(spark, tmp_path):
+@pytest.mark.parametrize("fan_in", [latent.FAN_IN, 3], ids=["one sum", "a tree of sums"])
+def test_latent_neighbours_need_no_common_word(spark, tmp_path, monkeypatch, fan_in):
+    monkeypatch.setattr(latent, "FAN_IN", fan_in)
     themed = samples.themed_catalog(n_themes=70, per_theme=16)
     courses = [course | {"title": ""} for course in themed]
     found = rows(models.latent_related_courses(spark, deliver(tmp_path, courses=[*courses, WORDLESS], stop_words=[])))

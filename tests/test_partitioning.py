@@ -5,7 +5,7 @@ from aulario.operators.partitioning import Sized, tiled_join
 from tests.support import frame, plan, values
 
 
-def test_a_key_that_is_hot_on_both_sides_is_spread_and_loses_no_row(spark, as_if_large, monkeypatch):
+def test_a_key_that_is_hot_on_both_sides_is_spread_and_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "TILE_RESULTS", 100)
     left = [("hot", no) for no in range(90)] + [("cold", 1), ("only left", 2), (None, 3)]
     right = [("hot", no % 35) for no in range(40)] + [("cold", 1), (None, 3)]
