@@ -125,7 +125,8 @@ def _each_field(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _lengths(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return courses.select("course_id", token_count(F.concat_ws(" ", *fields)).cast("bigint").alias("dl"))
+    length = token_count(F.concat_ws(" ", *fields)).cast("bigint")
+    return spread(courses, "course_id").select("course_id", length.alias("dl"))
 
 
 def _summed(shares: DataFrame) -> DataFrame:
