@@ -1,26 +1,29 @@
 """Nest the tags of one HTML page the way a browser does, as far as reading text requires.
 
-Void and raw-text elements, implied and stray end tags, unclosed formatting and pages that end
-early are handled. Content that stands misplaced inside a table stays where it was written.
+The standard library finds the tags. Void and raw-text elements, implied and stray tags, unclosed
+formatting and pages that end early are handled, at any depth. Content that stands misplaced inside
+a table stays where it was written.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
+from html.parser import HTMLParser
 
 # Element categories of the HTML standard's parsing rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS.union(
+BLOCKS = _HEADINGS.union(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_BLOCKS_BUT_P = _BLOCKS - {"p"}
+TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
 _SCOPES = frozenset("applet button caption marquee object table td th".split())
-_SPECIAL = _BLOCKS | _SCOPES
+_SPECIAL = BLOCKS | _SCOPES
 _ITEM_SCOPES = _SPECIAL - {"address", "div", "p"}
 # For a start tag: the open elements that it ends, and those beyond which it doesn't look.
 _IMPLIED_ENDS = {
@@ -36,36 +39,24 @@ _END_SCOPES = {
     **dict.fromkeys(("table", "tbody", "tfoot", "thead", "tr"), {"table"}),
     "li": _SCOPES | {"ol", "ul"},
 }
-_HIDDEN = frozenset(("script", "style", "template"))
+_HIDDEN = frozenset("iframe noembed noframes script style template".split())
+_RAW_TEXT = _HIDDEN | {"textarea", "title"}
+_FOREIGN = ("math", "svg")
 _FRAME = frozenset(("html", "head", "body"))
-# As in browsers, deeper elements become siblings, which keeps every search among open ones short.
-_MAX_DEPTH = 256
-
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_PIECE = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?/]))*+)
-    (?: <(script|style|template|textarea|title)(?=[\s/>])({_ATTRIBUTES})>(.*?)(?=</\2[\s/>]|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
-      | (<!--(?:-?>|.*?--!?>) | <(?:!(?!--)|\?|/(?![a-z]))[^>]*+>)
-      | .* )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
 
 
 class Element:
-    """A tag and its content: the range ``start:end`` of the page's nodes, in document order.
-
-    A node is an element, a text, or None for a comment.
-    """
+    """A tag and its content: the range ``start:end`` of the page's nodes (elements, texts, None for comments)."""
 
     __slots__ = ("tag", "markup", "parent", "nodes", "start", "end")
 
     def __init__(self, tag: str, markup: str, parent: Element | None, nodes: list):
         self.tag, self.markup, self.parent, self.nodes = tag, markup, parent, nodes
         nodes.append(self)
-        self.start = self.end = len(nodes)
+        self.start, self.end = len(nodes), None
 
     def attribute(self, name: str) -> str | None:
         """An attribute's value, with entities decoded."""
@@ -80,116 +71,124 @@ def _whole_entity(match: re.Match) -> str:
     return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
 
-class _Page:
-    """The elements that are open while a page is read from start to end."""
+class _Page(HTMLParser):
+    """The elements that are open while a page is read. They are also listed by tag, so no search walks them."""
+
+    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
 
     def __init__(self) -> None:
+        super().__init__()
         self.nodes: list = []
         self.open = [Element("", "", None, self.nodes)]
-        self.interrupted: list[Element] = []
+        self.open_by_tag: dict[str, list[Element]] = defaultdict(list, {"": self.open[:]})
+        self.interrupted: list[tuple[str, str]] = []
         self.in_text = False
 
-    def text(self, text: str) -> None:
-        if self.interrupted:
-            self._resume_formatting()
-        if self.in_text:
-            self.nodes[-1] += unescape(text)
-        else:
-            self.nodes.append(unescape(text))
+    def updatepos(self, start: int, end: int) -> int:
+        """Line numbers aren't needed, and counting them is slow."""
+        return end
+
+    def parse_html_declaration(self, start: int) -> int:
+        """Whatever else begins with ``<!`` ends at the next ``>``."""
+        return self.parse_bogus_comment(start)
+
+    def handle_data(self, text: str) -> None:
+        if self.cdata_elem in _HIDDEN:
+            return
+        self._resume_formatting()
+        text = unescape(text) if self.cdata_elem else text
+        self.nodes.append(self.nodes.pop() + text if self.in_text else text)
         self.in_text = True
 
-    def comment(self) -> None:
+    def handle_comment(self, text: str) -> None:
         self.nodes.append(None)
         self.in_text = False
 
-    def start_tag(self, tag: str, markup: str) -> None:
-        if tag in _FRAME:
+    def handle_starttag(self, tag: str, attributes: list, is_empty: bool = False) -> None:
+        if tag in _FRAME or tag in TABLE_PARTS and not self.open_by_tag["table"]:
             return
+        is_foreign = tag in _FOREIGN or self.open_by_tag["svg"] or self.open_by_tag["math"]
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if tag in _BLOCKS:
-            if self.open[-1].tag not in _BLOCKS_BUT_P:
-                self._close({"p"}, _SPECIAL)
+        if tag in BLOCKS:
+            is_foreign = is_foreign and not self._close(_FOREIGN, ())
+            self._close(("p",), _SCOPES)
             if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
-                self.pop()
+                self.end(self.open[-1])
         else:
             if tag == "a":
                 self._end_formatting(tag)
-            if self.interrupted:
-                self._resume_formatting()
-        self._push(tag, markup)
-        if tag in _VOID:
-            self.pop()
+            self._resume_formatting()
+        self._push(tag, self.get_starttag_text()[len(tag) + 1 : -1])
+        if tag in _VOID or is_empty and is_foreign:
+            self.end(self.open[-1])
+        elif tag in (_HIDDEN if is_foreign else _RAW_TEXT):
+            self.set_cdata_mode(tag)
+
+    def handle_startendtag(self, tag: str, attributes: list) -> None:
+        self.handle_starttag(tag, attributes, is_empty=True)
 
-    def end_tag(self, tag: str) -> None:
+    def handle_endtag(self, tag: str) -> None:
         if self.open[-1].tag == tag and not self.interrupted:
-            self.pop()
+            self.end(self.open[-1])
         elif tag in _FORMATTING:
             self._end_formatting(tag)
-        elif not self._close(_HEADINGS if tag in _HEADINGS else {tag}, _END_SCOPES.get(tag, _SPECIAL)):
+        elif not self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPES.get(tag, _SPECIAL)):
             # A stray </p> or </br> stands for an empty element; other stray tags leave no trace.
             self.in_text = self.in_text and tag not in ("p", "br")
 
-    def pop(self, depth: int = -1) -> Element:
-        element = self.open.pop(depth)
+    def end(self, element: Element) -> None:
+        """End an element that is the innermost of its tag."""
         element.end, self.in_text = len(self.nodes), False
-        return element
+        self.open_by_tag[element.tag].pop()
+        while self.open and self.open[-1].end is not None:
+            self.open.pop()
 
     def _push(self, tag: str, markup: str) -> None:
-        if len(self.open) > _MAX_DEPTH:
-            self.pop()
         self.open.append(Element(tag, markup, self.open[-1], self.nodes))
+        self.open_by_tag[tag].append(self.open[-1])
         self.in_text = False
 
-    def _depth(self, tags, scopes) -> int:
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scopes:
-                break
-        return 0
+    def _innermost(self, tags, scopes) -> Element | None:
+        """The innermost open element of ``tags``, unless one of ``scopes`` is open inside it."""
+        found = None
+        for tag in tags:
+            if (same := self.open_by_tag.get(tag)) and (found is None or same[-1].start > found.start):
+                found = same[-1]
+        scope = found and found is not self.open[-1] and scopes and self._innermost(scopes, ())
+        return None if scope and scope.start > found.start else found
 
     def _close(self, tags, scopes) -> bool:
-        """End the innermost of ``tags``. Formatting left open inside it goes on afterwards."""
-        depth = self._depth(tags, scopes)
-        if depth:
-            inside = [element for element in self.open[depth + 1 :] if element.tag in _FORMATTING]
-            self.interrupted = (inside + self.interrupted)[-3:]
-            while len(self.open) > depth:
-                self.pop()
-        return depth > 0
+        """End the innermost of ``tags``. Each kind of formatting left open inside it goes on afterwards."""
+        if (element := self._innermost(tags, scopes)) is None:
+            return False
+        inside = []
+        while element.end is None:
+            if (inner := self.open[-1]).tag in _FORMATTING and inner is not element:
+                inside.append((inner.tag, inner.markup))
+            self.end(inner)
+        self.interrupted = list(dict.fromkeys(inside[::-1] + self.interrupted))
+        return True
 
     def _end_formatting(self, tag: str) -> None:
-        waiting = [element for element in self.interrupted if element.tag == tag]
-        if waiting:
+        if waiting := [start_tag for start_tag in self.interrupted if start_tag[0] == tag]:
             self.interrupted.remove(waiting[-1])
-        elif not self._close({tag}, _SPECIAL) and (depth := self._depth({tag}, _SCOPES)):
-            self.pop(depth)
+        elif not self._close((tag,), _SPECIAL) and (element := self._innermost((tag,), _SCOPES)):
+            self.end(element)
 
     def _resume_formatting(self) -> None:
         while self.interrupted:
-            element = self.interrupted.pop(0)
-            self._push(element.tag, element.markup)
+            self._push(*self.interrupted.pop(0))
 
 
 def parse(html: str) -> Element:
-    """Read a page and return its root."""
+    """Read a page and return its root. A tag or comment that the end of the page cuts off is ignored."""
     page = _Page()
-    pieces = _PIECE.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
-    for text, raw_tag, raw_markup, raw_text, slash, tag, markup, comment in pieces:
-        if text:
-            page.text(text)
-        if slash:
-            page.end_tag(tag.lower())
-        elif tag:
-            page.start_tag(tag.lower(), markup)
-        elif raw_tag:
-            page.start_tag(raw_tag.lower(), raw_markup)
-            if raw_tag.lower() not in _HIDDEN:
-                page.text(raw_text)
-        elif comment:
-            page.comment()
-    while len(page.open) > 1:
-        page.pop()
-    return page.pop()
+    page.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
+    if page.cdata_elem:
+        page.handle_data(page.rawdata)
+    elif not re.match("<.", page.rawdata):
+        page.close()
+    while page.open:
+        page.end(page.open[-1])
+    return page.nodes[0]

@@ -21,22 +21,23 @@ def site(url: Column | str) -> Column:
 def resolve(base: str | None, href: str) -> str | None:
     """Make ``href`` absolute by RFC 3986, keeping case, query and fragment as they are written.
 
-    Gives None for a blank link, a broken host, or a relative link without an absolute base.
+    A link to another site or scheme stays as it is. Gives None for a blank link, a broken host, or a
+    relative link without an absolute base.
     """
     href = href.strip()
     if base is None or not href:
         return None
     scheme, authority, path, query, fragment = _PARTS.match(href).groups()
-    if scheme:
+    base_scheme, base_authority, base_path, base_query, _ = _PARTS.match(base).groups()
+    if scheme and (not authority or (scheme + authority).lower() != (base_scheme + base_authority).lower()):
         return href if _AUTHORITY.fullmatch(authority) else None
-    scheme, base_authority, base_path, base_query, _ = _PARTS.match(base).groups()
     if authority or path.startswith("/"):
         path = _without_dot_segments(path)
     elif path:
         path = _without_dot_segments(f"{base_path.rpartition('/')[0]}/{path}")
     else:
         path, query = base_path, query or base_query
-    authority = authority or base_authority
+    scheme, authority = scheme or base_scheme, authority or base_authority
     if not scheme or not _AUTHORITY.fullmatch(authority):
         return None
     return scheme + authority + path + query + fragment

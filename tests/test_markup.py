@@ -45,6 +45,12 @@ BASE = "http://a/b/c/d;p?q"
         ("<div class=x>a<!-- cut <b>b</b>", "a"),
         ("<div class=x>a<script>cut", "a"),
         ("<div class=x>a\r\nb</div>", "a\nb"),
+        ("<svg><title/></svg><p class=x>a", "a"),
+        ("<svg><title>icon</title><path class=x /><text>no</text></svg>", ""),
+        ("<svg><path><p class=x>a<textarea><b></textarea>", "a <b>"),
+        ("<div class=x>a<td>b</div><footer>no</footer>", "ab"),
+        ("<iframe><h1 class=x>no</h1></iframe><h1 class=x>a</h1>", "a"),
+        ("<![if old]><p class=x>a &amp", "a &"),
         ("<div class=x></div>", ""),
         ("<div class=xy>a</div>", None),
         ("", None),
@@ -92,8 +98,23 @@ def test_a_blank_link_in_the_card_body_drops_the_link():
     assert [found["url"] for found in LISTING_PAGE["cards"].read(page, "http://h/")] == [None, "http://h/img"]
 
 
-TAGS = "a b p li div h1 h2 h6 td table script title br".split()
-PIECES = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *"<>&\"'=/ x", "<!--", "-->", "<a href"]
+def test_fields_survive_any_number_of_unclosed_tags():
+    page = parse(
+        "<div>" * 400
+        + '<h2 class="font-weight-bold mb-md-0"><span>Python</span></h2><span class="course-price"><b>$5</b></span>'
+        + '<div class="row"><h6 class="font-title-color m-0">NIVEL</h6><div class="col"><div>Básico</div></div></div>'
+    )
+    record = read_layout(COURSE_PAGE, page, BASE)
+    assert (record["title"], record["price"], record["category"]) == ("Python", "$5", "Básico")
+
+
+def test_all_unclosed_formatting_goes_on_in_the_next_block():
+    page = parse('<p><a href="/x"><b><i><u><em>a</p><div class="card-body">b</div>')
+    assert Link(Selector("a", inside=Selector(classes="card-body"))).read(page, BASE) == "http://a/x"
+
+
+TAGS = "a b svg p li div h1 h2 h6 td table script title br".split()
+PIECES = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *"<>&\"'=/ x", "<!--", "-->", "<![", "<a x"]
 
 
 @settings(max_examples=300, database=None, deadline=None)
@@ -124,6 +145,8 @@ def test_links_resolve_as_the_standard_says(href):
     [
         (BASE, "\N{NO-BREAK SPACE}/Año?#\n", "http://a/Año?#"),
         (BASE, "HTTPS://Other/a/../b", "HTTPS://Other/a/../b"),
+        (BASE, "http://A/c/../x?y/../z", "http://A/x?y/../z"),
+        (BASE, "http://a", "http://a"),
         (BASE, "javascript:void(0)", "javascript:void(0)"),
         ("http://a", "g", "http://a/g"),
         (BASE, "//[::1]:80/g", "http://[::1]:80/g"),
