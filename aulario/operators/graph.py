@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from aulario.operators.partitioning import Sized
 from aulario.sources.scratch import checkpoint, counted, measure
 
 MAX_TASK_EDGES = 1_000_000
+MERGE_EDGES = 250_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -45,9 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings: list[Sized] = []
     while True:
+        edges, n_edges = counted(edges.select("source", "target"))
         seed = len(renamings)
         ends = edges.selectExpr("source", "target", f"xxhash64(source, {seed})", f"xxhash64(target, {seed})")
-        proposals = ends.mapInArrow(_merge_locally, "node bigint, name bigint")
+        shares = ends.coalesce(n_edges // MERGE_EDGES + 1)
+        proposals = shares.mapInArrow(partial(_merge_locally, at_once=MERGE_EDGES), "node bigint, name bigint")
         names = proposals.groupBy("node").agg(
             F.expr(f"min_by(name, xxhash64(name, {seed})) AS name"),
             F.expr("min(name) != max(name) AS is_disputed"),
@@ -56,33 +61,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not renamings[-1].facts["n_disputed"]:
             break
         merged = _renamed(_renamed(edges, "source", renamings[-1]), "target", renamings[-1])
-        edges = checkpoint(merged.where("source != target").select("source", "target").distinct())
+        edges = merged.where("source != target").distinct()
     components = renamings[0].rows.selectExpr("node", "name AS component")
     for names in renamings[1:]:
         components = _renamed(components, "component", names)
     return components
 
 
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one batch of edges at a time; the node with the least hash names the rest."""
-    for batch in batches:
-        parent: dict[tuple, tuple] = {}
+def merge_labels(labels: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Inside one task: add edges to ``labels``, which give each node's index the least index connected to it."""
+    while (is_open := labels[sources] != labels[targets]).any():
+        sources, targets = labels[sources[is_open]], labels[targets[is_open]]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(sources, targets), np.minimum(sources, targets))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels
 
-        def root(node: tuple) -> tuple:
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
 
-        for source, target, source_hash, target_hash in zip(*batch.to_pydict().values()):
-            kept, merged = sorted((root((source_hash, source)), root((target_hash, target))))
-            parent[merged] = kept
-        nodes, names = [node[1] for node in parent], [root(node)[1] for node in parent]
-        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "name": pa.array(names, pa.int64())})
+def _merge_locally(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Merge about ``at_once`` edges at a time; the node with the least hash names the rest."""
+    for first in batches:
+        held = [first, *islice(batches, at_once // max(len(first), 1))]
+        ends, hashes = np.reshape([column.to_numpy() for column in pa.Table.from_batches(held).columns], (2, -1))
+        _, places, indexes = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes = ends[places]
+        names = nodes[merge_labels(np.arange(len(nodes)), *indexes.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "name": names})
 
 
 def _renamed(rows: DataFrame, column: str, names: Sized) -> DataFrame:
     new_names = names.narrowed(names.rows.selectExpr(f"node AS {column}", "name"))
-    renamed = rows.join(new_names.hinted(), column, "left")
+    renamed = new_names.attach_to(rows, column, how="left", salt_by=", ".join(rows.columns))
     return renamed.withColumn(column, F.coalesce("name", column)).drop("name")
 
 

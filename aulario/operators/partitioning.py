@@ -71,21 +71,18 @@ class Sized:
         return self.narrowed(rows) if self.small else Sized.of(rows)
 
     def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small. Meant for a side with one row per key.
-
-        A large side is shuffled. Being checkpointed, it lets adaptive execution split hot keys.
-        """
+        """The rows, marked for broadcast if they are small. For keys that may be hot, use ``attach_to``."""
         return F.broadcast(self.rows) if self.small else self.rows.hint("merge")
 
-    def attach_to(self, rows: DataFrame, *keys: str, salt_by: str = "course_id") -> DataFrame:
-        """Inner-join this side to ``rows``: by broadcast if it is small, else by ``tiled_join``."""
+    def attach_to(self, rows: DataFrame, *keys: str, how: str = "inner", salt_by: str = "course_id") -> DataFrame:
+        """Join this side to ``rows``: by broadcast if it is small, else by ``tiled_join``."""
         if self.small:
-            return rows.join(self.hinted(), list(keys))
-        return tiled_join(rows, self.rows, keys, salt_by)
+            return rows.join(self.hinted(), list(keys), how)
+        return tiled_join(rows, self.rows, keys, salt_by, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """An inner join in which a key may be hot on both sides, or a left, semi or anti join with hot keys on the left.
 
     Adaptive execution sees a join's input but not its output, so keys are counted first. A key with
     too many rows or results for one task is cut into a grid of tiles: a row is salted along its own
@@ -105,15 +102,17 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by:
 
     keys = list(keys)
     sizes = left.groupBy(keys).agg(F.count("*").alias("n_left"))
-    sizes = sizes.join(right.groupBy(keys).agg(F.count("*").alias("n_right")), keys)
-    splits = sizes.selectExpr(*keys, n_splits("left", "right"), n_splits("right", "left"))
+    partners = right.groupBy(keys).agg(F.count("*").alias("n_right"))
+    sizes = sizes.join(partners, keys, "inner" if how == "inner" else "left")
+    right_splits = n_splits("right", "left") if how == "inner" else "1L AS right_splits"
+    splits = sizes.fillna(1, "n_right").selectExpr(*keys, n_splits("left", "right"), right_splits)
     grids = Sized.of(splits.where("left_splits > 1 OR right_splits > 1"))
     if not grids.n_rows:
-        return left.join(right.hint("merge"), keys)
+        return left.join(right.hint("merge"), keys, how)
     tile = ["left_tile", "right_tile"]
     left_tiles = deal(tiled(left, salt_by, "left", "right"), *keys, *tile)
     right_tiles = deal(tiled(right, ", ".join(right.columns), "right", "left"), *keys, *tile)
-    return left_tiles.join(right_tiles.hint("merge"), keys + tile).drop(*tile)
+    return left_tiles.join(right_tiles.hint("merge"), keys + tile, how).drop(*tile)
 
 
 def _bytes_of(column: StructField) -> str:

@@ -15,7 +15,8 @@ def test_shortest_paths_on_a_ring_with_a_loop(spark):
     assert values(graph.shortest_paths(edges), "source", "target", "hops") == expected
 
 
-def test_components_whose_edges_lie_in_different_tasks(spark):
+def test_components_whose_edges_lie_in_different_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MERGE_EDGES", 100)
     chain, star = [(n, n + 1) for n in range(300)], [(-1, n) for n in range(1000, 1200)]
     edges = [*chain, *star, (5000, 5001), (7000, 7000)]
     random.Random(6).shuffle(edges)

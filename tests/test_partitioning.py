@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from aulario.operators import partitioning
@@ -16,6 +17,19 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_and_loses_no_row(spark, monke
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 90 * 40 / 2
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_hot_keys_are_spread_in_outer_semi_and_anti_joins(spark, monkeypatch, how):
+    monkeypatch.setattr(partitioning, "TILE_RESULTS", 10)
+    keys = ["hot"] * 90 + ["hot, only left"] * 90 + ["cold", "only left", None]
+    left = frame(spark, "a int, key string", list(enumerate(keys)))
+    right = frame(spark, "key string", [("hot",), ("hot",), ("cold",), (None,)])
+
+    joined = tiled_join(left, right, ["key"], "a", how)
+
+    assert values(joined, "key", "a") == values(left.join(right, "key", how), "key", "a")
+    assert joined.groupBy("key", F.spark_partition_id()).agg(F.expr("count(DISTINCT a) AS n")).where("n > 70").isEmpty()
+
+
 def test_only_a_side_that_was_measured_small_is_broadcast(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 1000)
