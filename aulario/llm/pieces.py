@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aulario.llm.batches import readable, slices
 from aulario.llm.shingles import expand
-from aulario.llm.tokenizing import SLICE_BYTES, WordCache, load_tokenizer, read_definition, split_words
+from aulario.llm.tokenizing import WordCache, load_tokenizer, read_definition, split_words
 
 ID_BYTES = 4
 _WORDS_PER_CALL = 256
@@ -36,11 +36,10 @@ def token_pieces(
         encoder, seen = None, Counter()
         for batch in batches:
             encoder, doc_ids = encoder or Encoder(definition), batch["doc_id"]
-            for texts in slices(batch["text"], SLICE_BYTES):
-                ids, bounds = encoder.encode(texts)
+            for ids, bounds in encoder.encode(batch["text"]):
                 ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{ID_BYTES}", copy=False)
-                yield _cut(doc_ids[: len(texts)], ids, bounds + np.arange(len(bounds)), max_length, seen)
-                doc_ids = doc_ids[len(texts) :]
+                yield _cut(doc_ids[: len(bounds) - 1], ids, bounds + np.arange(len(bounds)), max_length, seen)
+                doc_ids = doc_ids[len(bounds) - 1 :]
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), readable(text_column).alias("text"))
     return texts.mapInArrow(on_batches, _PIECES)
@@ -83,12 +82,11 @@ class Encoder:
         is_wordwise = self._each(split_words(trial)[0]).values.equals(self._each(trial).values)
         self.cache = WordCache(self._words) if is_wordwise else None
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the places where each text's begin and the last one's end."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts: their ids in a row, and where each text's begin and the last one's end."""
         if self.cache:
             return self.cache(texts)
-        lists = self._each(texts)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()
+        return ((lists.values.to_numpy(), lists.offsets.to_numpy()) for lists in map(self._each, slices(texts)))
 
     def _each(self, texts: pa.Array) -> pa.Array:
         encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)

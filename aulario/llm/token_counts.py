@@ -10,23 +10,24 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, zip_longest
-from operator import attrgetter, getitem, sub
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from aulario.functions.rowwise import called_once
-from aulario.llm.batches import readable, slices
+from aulario.llm.batches import readable
 from aulario.llm.columns import restore, set_aside
-from aulario.llm.tokenizing import SLICE_BYTES, WordCache, load_tokenizer, read_definition
+from aulario.llm.tokenizing import WORDS_AT_ONCE, WordCache, is_plain, load_tokenizer, read_definition
 
-MAX_FRONTIERS = 100_000
-_MAX_PAIRS = 1 << 16
+_MAX_PAIRS = 1 << 18
 # The pieces of the byte-level split pattern that fall in two when their last letter is missing.
 _CONTRACTIONS = frozenset(("'ll", "'re", "'ve"))
 
@@ -44,12 +45,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         steps_of = None
-        for texts in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+        for batch in batches:
             steps_of = steps_of or WordCache(PrefixCounter(definition).steps)
-            steps, bounds = steps_of(texts)
-            totals = np.insert(steps, bounds[:-1], 0).cumsum(dtype=np.int32)
-            bounds = bounds + np.arange(len(bounds), dtype=np.int32)
-            yield pa.ListArray.from_arrays(bounds, totals - np.repeat(totals[bounds[:-1]], np.diff(bounds)))
+            for steps, bounds in steps_of(batch):
+                totals = np.insert(steps, bounds[:-1], 0).cumsum(dtype=np.int32)
+                bounds = bounds + np.arange(len(bounds), dtype=np.int32)
+                yield pa.ListArray.from_arrays(bounds, totals - np.repeat(totals[bounds[:-1]], np.diff(bounds)))
 
     rows = set_aside(docs, prefix_tokens=called_once(on_batches, "array<int>")(readable(text_column)))
     rows = rows.withColumn("n_tokens", F.element_at("prefix_tokens", -1).cast("bigint"))
@@ -78,88 +79,93 @@ def _check_supported(settings: dict) -> None:
         raise ValueError("Prefix counts need a plain byte-level BPE: no normalizer, affixes or added spaces.")
 
 
-class _Frontier(dict):
-    """The part of the table that later prefixes can depend on, and the frontier that each next byte leads to.
-
-    ``openings`` are the places where the next token may begin: the bytes since then, the last token
-    before them, and the count there minus the count here. ``step`` is what the last byte added.
-    """
-
-    __slots__ = ("counter", "openings", "step")
-
-    def __init__(self, counter: PrefixCounter, openings: tuple, step: int):
-        self.counter, self.openings, self.step = counter, openings, step
-
-    def __missing__(self, byte: str) -> _Frontier:
-        self[byte] = following = self.counter.advance(self.openings, byte)
-        return following
-
-
 class PrefixCounter:
-    """The dynamic program for one task. Words that end alike share frontiers, so most steps are one lookup."""
+    """The dynamic program for one task. Words are taken in sorted order, so each reuses most of the last table."""
 
     def __init__(self, definition: str):
         tokenizer = load_tokenizer(definition)
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self.tokens = set(tokenizer.get_vocab(with_added_tokens=False))
-        self.beginnings = {token[:end]: token[:end] for token in self.tokens for end in range(1, len(token))}
+        if not self.tokens.issuperset(letters := sorted(ByteLevel.alphabet())):
+            raise ValueError("A byte-level BPE must have a token for every byte.")
+        self.beginnings = {token[: end + 1] for token in self.tokens for end in range(len(token))}
+        # Tokens spell a byte as the character of the same number or, if that is invisible, as the next spare one.
+        spare = (letter for letter in letters if ord(letter) > 255)
+        self.spelling = [chr(byte) if chr(byte) in letters else next(spare) for byte in range(256)]
         specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), reverse=True)
         self.specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self.fits = lru_cache(_MAX_PAIRS)(self._fits)
-        self.start, self.frontiers = _Frontier(self, (("", "", 0),), 0), {}
+        # For each prefix of the latest piece: its last token, its count, and the first place where a token may be open.
+        self.piece, self.table = "", ([""], [0], [0])
 
     def steps(self, words: pa.Array) -> pa.Array:
         """For each word, by how much each of its code points changes the count."""
-        counted = map(self.counts, words.to_pylist())
-        return pa.array([tuple(map(sub, counts[1:], counts)) for counts in counted], pa.list_(pa.int16()))
-
-    def counts(self, text: str) -> list[int]:
-        """The tokens of every prefix, from the empty one on. A special token that is cut off is ordinary text."""
-        parts = self.specials.split(text)
-        if len(parts) == 1:
-            return self._ordinary_counts(text)
-        counts = [0]
-        for ordinary, special in zip_longest(parts[::2], parts[1::2], fillvalue=""):
-            before, inside = counts.pop(), self._ordinary_counts(ordinary + special[:-1])
-            counts += [before + count for count in inside]
-            if special:
-                counts.append(before + inside[len(ordinary)] + 1)
+        order, parts = pc.sort_indices(words), [pa.array([], pa.list_(pa.int16()))]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part, counts = words.take(order[at : at + WORDS_AT_ONCE]), array("i")
+            texts = part.to_pylist()
+            for word, plain in zip(texts, is_plain(part).to_pylist()):
+                counts.extend(self._piece_counts(self._spelt(word)) if plain else self._byte_counts(word))
+            # A count stands at every byte that begins a code point, and at the end of each word.
+            is_boundary = np.frombuffer(" ".join([*texts, ""]).encode(), np.uint8) >> 6 != 0b10
+            ends = pc.utf8_length(part).to_numpy().cumsum(dtype=np.int32)
+            steps = np.delete(np.diff(np.asarray(counts)[is_boundary], append=0), ends + np.arange(len(ends)))
+            parts.append(pa.ListArray.from_arrays(np.insert(ends, 0, 0), steps.astype(np.int16)))
+        return pa.concat_arrays(parts).take(pc.sort_indices(order))
+
+    def _piece_counts(self, piece: str) -> list[int]:
+        """The tokens of every prefix of one piece, from the empty one on. The list is valid until the next call."""
+        (lasts, counts, openings), tokens, beginnings, fits = self.table, self.tokens, self.beginnings, self.fits
+        n_shared = 0
+        for own, other in zip(piece, self.piece):
+            if own != other:
+                break
+            n_shared += 1
+        del lasts[n_shared + 1 :], counts[n_shared + 1 :], openings[n_shared + 1 :]
+        for end in range(n_shared + 1, len(piece) + 1):
+            start = openings[-1]
+            while (token := piece[start:end]) not in beginnings:
+                start += 1
+            openings.append(start)
+            while token not in tokens or not fits(lasts[start], token):
+                start += 1
+                token = piece[start:end]
+            lasts.append(token)
+            counts.append(counts[start] + 1)
+        self.piece = piece
         return counts
 
-    def advance(self, openings: tuple, byte: str) -> _Frontier:
-        """One step of the dynamic program."""
-        longer = [(since + byte, before, count) for since, before, count in openings]
-        last, step = next((s, count + 1) for s, before, count in longer if s in self.tokens and self.fits(before, s))
-        still_open = [(self.beginnings[s], before, count - step) for s, before, count in longer if s in self.beginnings]
-        key = ((*still_open, ("", last, 0)), step)
-        if key not in self.frontiers:
-            if len(self.frontiers) >= MAX_FRONTIERS:
-                for known in (self.start, *self.frontiers.values(), self.frontiers):
-                    known.clear()
-            self.frontiers[key] = _Frontier(self, *key)
-        return self.frontiers[key]
-
     def _fits(self, before: str, token: str) -> bool:
-        return [part.value for part in self.model.tokenize(before + token)] == ([before, token] if before else [token])
+        parts = self.model.tokenize(before + token)
+        return len(parts) == 1 + bool(before) and parts[-1].value == token
 
-    def _byte_counts(self, piece: str, settled: int) -> list[int]:
-        frontiers = accumulate(piece, getitem, initial=self.start)
-        return list(accumulate(map(attrgetter("step"), frontiers), initial=settled))[2:]
+    def _spelt(self, text: str) -> str:
+        return text.encode().decode("latin-1").translate(self.spelling)
 
-    def _total(self, text: str) -> int:
-        return sum(self._byte_counts(piece, 0)[-1] for piece, _ in self.split(text))
+    def _byte_counts(self, text: str) -> list[int]:
+        """Like ``_piece_counts`` for any text. A special token that is cut off is ordinary text."""
+        parts, counts = self.specials.split(text), [0]
+        for ordinary, special in zip_longest(parts[::2], parts[1::2], fillvalue=""):
+            before, inside = counts.pop(), self._ordinary_counts(ordinary + special)
+            counts += [before + count for count in inside]
+            if special:
+                counts[-1] = before + inside[len(ordinary.encode())] + 1
+        return counts
 
     def _ordinary_counts(self, text: str) -> list[int]:
         counts, settled, previous_start, previous_settled = [0], 0, 0, 0
-        for piece, (start, end) in self.split(text):
-            inside = self._byte_counts(piece, settled)
-            if len(piece) > end - start:
-                inside = [inside[n_bytes - 1] for n_bytes in accumulate(map(len, map(str.encode, text[start:end])))]
-            counts += inside
+        for piece, (start, _) in self.split(text):
+            first_byte = len(counts) - 1
+            counts += [settled + count for count in self._piece_counts(piece)[1:]]
+            total = counts[-1]
             # Only in these two places does a text that ends there split differently from one that goes on.
             if start and text[start - 1 : start + 1].isspace():
-                counts[start + 1] = previous_settled + self._total(text[previous_start : start + 1])
+                whole_run = self._total(text[previous_start : start + 1])
+                counts[first_byte + len(text[start].encode())] = previous_settled + whole_run
             if piece in _CONTRACTIONS:
-                counts[start + 2] = settled + self._total(piece[:2])
-            previous_start, previous_settled, settled = start, settled, inside[-1]
+                counts[first_byte + 2] = settled + self._total(piece[:2])
+            previous_start, previous_settled, settled = start, settled, total
         return counts
+
+    def _total(self, text: str) -> int:
+        return sum(self._piece_counts(piece)[-1] for piece, _ in self.split(text))

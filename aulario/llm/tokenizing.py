@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from aulario.llm.batches import slices
+
 SLICE_BYTES = 4 << 20
 CACHE_BYTES = 32 << 20
-_NEW_WORDS_AT_ONCE = 1 << 14
+WORDS_AT_ONCE = 1 << 14
+# Composed Latin, Greek and Cyrillic letters. A word of them alone is one piece to a word-splitting tokenizer.
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]"
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
@@ -54,6 +59,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, bounds - bounds[0])
 
 
+def is_plain(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, f"^ ?{PLAIN_LETTER}+$")
+
+
 class WordCache:
     """Turns texts into numbers word by word. ``work`` gives the list of numbers for each word not seen yet."""
 
@@ -65,16 +74,22 @@ class WordCache:
         self.words = pa.array([], pa.large_string())
         self.results = self.work(self.words)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all texts in a row, and the places where each text's begin and the last one's end."""
-        if self.words.nbytes + self.results.nbytes > CACHE_BYTES:
-            self._forget()
-        words, first_words = split_words(texts)
-        n_known = len(self.words)
-        # A dictionary lists values in the order of first appearance, so known words keep their numbers.
-        encoded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = encoded.dictionary
-        new = (self.words.slice(at, _NEW_WORDS_AT_ONCE) for at in range(n_known, len(self.words), _NEW_WORDS_AT_ONCE))
-        self.results = pa.concat_arrays([self.results, *map(self.work, new)])
-        lists = self.results.take(encoded.indices[n_known:])
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[first_words]
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts: their numbers in a row, and where each text's begin and the last one's end."""
+        for group in slices(texts, CACHE_BYTES):
+            if self.words.nbytes + self.results.nbytes > CACHE_BYTES:
+                self._forget()
+            words, first_words = zip(*map(split_words, slices(group, SLICE_BYTES)))
+            for numbers, firsts in zip(self._numbered(words), first_words):
+                lists = self.results.take(numbers)
+                yield lists.values.to_numpy(), lists.offsets.to_numpy()[firsts]
+
+    def _numbered(self, parts: tuple[pa.Array, ...]) -> list[pa.Array]:
+        """A dictionary lists values in the order of first appearance, so known words keep their numbers."""
+        known, filled = self.words, [part for part in (self.words, *parts) if len(part)]
+        encoded = pa.chunked_array(filled, known.type).dictionary_encode().chunks
+        if encoded:
+            self.words = encoded[-1].dictionary
+            self.results = pa.concat_arrays([self.results, self.work(self.words[len(known) :])])
+        numbers = (chunk.indices for chunk in encoded[bool(len(known)) :])
+        return [next(numbers) if len(part) else pa.array([], pa.int32()) for part in parts]

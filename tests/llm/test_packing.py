@@ -64,8 +64,8 @@ def test_word_by_word_encoding_equals_the_library(name, monkeypatch):
     @settings(max_examples=500, database=None, deadline=None)
     @for_all(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)).map("".join), min_size=1))
     def check(texts):
-        ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
+        parts = encoder.encode(pa.array(["skipped", *texts])[1:])
+        assert [own.tolist() for ids, bounds in parts for own in np.split(ids, bounds[1:-1])] == [*map(encode, texts)]
 
     check()
 

@@ -1,11 +1,12 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
-from aulario.llm import jobs, token_counts
+from aulario.llm import jobs
 from aulario.llm.token_counts import PrefixCounter, count_tokens, fitting_length, truncate
-from aulario.llm.tokenizing import read_definition
+from aulario.llm.tokenizing import WordCache, read_definition
 from tests.llm.corpus import ODD_ROWS, TRICKY, documents, library_encoder, odd_documents, tokenizer_path
 from tests.support import plan, rows, values
 
@@ -21,14 +22,14 @@ def every_prefix(encode, text):
     return [len(encode(text[:end])) for end in range(len(text) + 1)]
 
 
-def test_every_prefix_has_the_count_of_encoding_it_again(encode, monkeypatch):
-    monkeypatch.setattr(token_counts, "MAX_FRONTIERS", 200)
-    counter = PrefixCounter(read_definition(tokenizer_path(TOKENIZER)))
+def test_every_prefix_has_the_count_of_encoding_it_again(encode):
+    steps_of = WordCache(PrefixCounter(read_definition(tokenizer_path(TOKENIZER))).steps)
 
     @settings(max_examples=1000, database=None, deadline=None)
     @for_all(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)).map("".join))
     def check(text):
-        assert counter.counts(text) == every_prefix(encode, text)
+        ((steps, _),) = steps_of(pa.array([text]))
+        assert [0, *steps.cumsum()] == every_prefix(encode, text)
 
     check()
 
