@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from aulario.functions.rowwise import called_once
 from aulario.llm.batches import readable
 from aulario.llm.columns import restore, set_aside
-from aulario.llm.tokenizing import WORDS_AT_ONCE, WordCache, is_plain, load_tokenizer, read_definition
+from aulario.llm.tokenizing import PUNCTUATION, WORDS_AT_ONCE, WordCache, is_plain, load_tokenizer, read_definition
 
 _MAX_PAIRS = 1 << 18
 # The pieces of the byte-level split pattern that fall in two when their last letter is missing.
@@ -74,7 +74,7 @@ def _check_supported(settings: dict) -> None:
     extras = [settings["normalizer"], split.get("add_prefix_space"), not split.get("use_regex", True)]
     extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     extras += [token[option] for token in settings["added_tokens"] for option in ("single_word", "lstrip", "rstrip")]
-    extras += [re.search(r"[\s,.]", token["content"]) for token in settings["added_tokens"]]
+    extras += [re.search(rf"[\s{PUNCTUATION}]|^\w+$", token["content"]) for token in settings["added_tokens"]]
     if split.get("type") != "ByteLevel" or model.get("type", "BPE") != "BPE" or any(extras):
         raise ValueError("Prefix counts need a plain byte-level BPE: no normalizer, affixes or added spaces.")
 

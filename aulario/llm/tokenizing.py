@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,11 @@ SLICE_BYTES = 4 << 20
 CACHE_BYTES = 32 << 20
 WORDS_AT_ONCE = 1 << 14
 # Composed Latin, Greek and Cyrillic letters. A word of them alone is one piece to a word-splitting tokenizer.
-PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]"
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]"
+PUNCTUATION = "!#$%&*,.:;?"
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+_WIDE_SPACE_BYTES = bytes((0x80, 0x81, 0x9A, 0xA0, 0xC2))
+_LETTERS = ascii_letters.encode()
 
 
 def read_definition(path: str) -> str:
@@ -39,26 +42,32 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts, without copying them, where no token of a word-splitting tokenizer can span.
 
-    That is before a space or line break that follows anything but white space, and before a comma or
-    full stop that follows a to z. Also gives the number of words before each text, and in all.
+    That is before a space or line break that follows anything but white space, after such a line break
+    if a letter follows, and between a letter and ``PUNCTUATION``. Also gives the number of words before
+    each text, and in all.
     """
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     content = content[bounds[0] : bounds[-1]]
     data = np.frombuffer(content, np.uint8)
-    places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(",")) | (data == ord(".")))
-    places = places[places > 1]
-    before = data[places - 1]
-    after_space = (before <= ord(" ")) | (before >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
+    places = np.flatnonzero(data[2:-1] < ord("A")) + 2
+    mark, before = data[places], data[places - 1]
+    after_space = (before <= ord(" ")) | (before >= 0x80) & _is_one_of(data[places - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = np.where(data[places] <= ord(" "), ~after_space, (before >= ord("a")) & (before <= ord("z")))
+    is_cut[places] = _is_one_of(mark, b" \n") & ~after_space
+    is_cut[places + 1] |= is_cut[places] & (mark == ord("\n")) & _is_one_of(data[places + 1], _LETTERS)
+    is_cut[places] |= _is_one_of(mark, PUNCTUATION.encode()) & _is_one_of(before, _LETTERS)
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return words, np.searchsorted(cuts, bounds - bounds[0])
 
 
+def _is_one_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return (np.bincount(list(wanted), minlength=256) > 0).take(data)
+
+
 def is_plain(words: pa.Array) -> pa.Array:
     return pc.match_substring_regex(words, f"^ ?{PLAIN_LETTER}+$")
 
