@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import insort
 from collections.abc import Iterator
 from itertools import batched, groupby
 
@@ -82,18 +83,19 @@ def difference(lengths: np.ndarray, n_windows: int) -> np.ndarray:
     """
     pieces = np.arange(len(lengths))
     partners = pieces.copy()
-    heap = [(-length, no, np.array([length]), np.array([no])) for no, length in enumerate(lengths.tolist())]
+    heap = [(-length, no, [(length, no)]) for no, length in enumerate(lengths.tolist())]
     heapq.heapify(heap)
     while len(heap) > 1:
-        (_, tie, loads, heads), (_, _, other_loads, other_heads) = heapq.heappop(heap), heapq.heappop(heap)
-        n_shared = max(0, len(loads) + len(other_loads) - n_windows)
-        loads[:n_shared] += other_loads[:n_shared][::-1]
-        partners[other_heads[:n_shared][::-1]] = heads[:n_shared]
-        loads, heads = np.concatenate([loads, other_loads[n_shared:]]), np.concatenate([heads, other_heads[n_shared:]])
-        order = loads.argsort(kind="stable")
-        loads, heads = loads[order], heads[order]
-        spread = loads[-1] - (loads[0] if len(loads) == n_windows else 0)
-        heapq.heappush(heap, (-int(spread), tie, loads, heads))
+        (_, tie, windows), (_, _, others) = heapq.heappop(heap), heapq.heappop(heap)
+        n_shared = max(0, len(windows) + len(others) - n_windows)
+        for at, (load, head) in enumerate(reversed(windows[:n_shared])):
+            other_load, other_head = others[at]
+            others[at], partners[other_head] = (load + other_load, head), head
+        del windows[:n_shared]
+        for window in others:
+            insort(windows, window)
+        spread = windows[-1][0] - (windows[0][0] if len(windows) == n_windows else 0)
+        heapq.heappush(heap, (-spread, tie, windows))
     return np.unique(merge_labels(pieces, pieces, partners), return_inverse=True)[1]
 
 

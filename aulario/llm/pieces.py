@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from aulario.llm.batches import readable, slices
 from aulario.llm.shingles import expand
-from aulario.llm.tokenizing import WordCache, load_tokenizer, read_definition, split_words
+from aulario.llm.tokenizing import PLAIN_LETTER, WordCache, is_plain, load_tokenizer, read_definition, split_words
 
 ID_BYTES = 4
-_WORDS_PER_CALL = 256
+_ID_LISTS = pa.list_(pa.uint32())
 _PIECES = "doc_id bigint, repeat bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # Holds every kind of place at which ``split_words`` cuts.
 _PROBE = "It's one of the words, or two.\n\n  And 10 more...\nEnd.com , x!\n"
@@ -74,12 +75,12 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
-        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[no for token, no in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        letters = re.findall(PLAIN_LETTER, "".join(map(chr, range(0x500))))
+        self.spelling = {ord(letter): self._spelt(letter) for letter in letters}
+        self.spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        trial = pa.array([" ".join([_PROBE, *added, _PROBE])])
-        is_wordwise = self._each(split_words(trial)[0]).values.equals(self._each(trial).values)
+        trial = pa.array([" ".join(["All", "".join(letters), *added, _PROBE])])
+        is_wordwise = self._words(split_words(trial)[0]).values.equals(self._each(trial).values)
         self.cache = WordCache(self._words) if is_wordwise else None
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,19 +91,19 @@ class Encoder:
 
     def _each(self, texts: pa.Array) -> pa.Array:
         encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _spelt(self, text: str) -> str:
+        """A text as the tokenizer's model gets to see it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
     def _words(self, words: pa.Array) -> pa.Array:
-        """Calls are costly, so words of letters go in together if the tokens show where each one ends."""
-        is_plain = pc.match_substring_regex(words, r"^[ \n]\pL+$")
-        plain = words.filter(is_plain)
-        if not len(plain) or not self.ends_word.any():
-            return self._each(words)
-        lines = pa.ListArray.from_arrays([*range(0, len(plain), _WORDS_PER_CALL), len(plain)], plain)
-        ids = self._each(pc.binary_join(lines, pa.scalar("", plain.type))).values
-        ends = np.flatnonzero(self.ends_word[ids.to_numpy()]) + 1
-        if len(ends) != len(plain):
-            return self._each(words)
-        together = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
-        encoded = pa.concat_arrays([self._each(words.filter(pc.invert(is_plain))), together])
-        return encoded.take(pc.sort_indices(pc.sort_indices(is_plain)))
+        """Normalising and splitting cost more than the model itself, so plain words go straight to the model."""
+        plain, tokenize = is_plain(words), self.tokenizer.model.tokenize
+        parts = [pa.array([], _ID_LISTS), *map(self._each, slices(words.filter(pc.invert(plain))))]
+        for part in slices(words.filter(plain)):
+            spelt = (word.translate(self.spelling) for word in part.to_pylist())
+            parts.append(pa.array([[token.id for token in tokenize(word)] for word in spelt], _ID_LISTS))
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(plain)))
