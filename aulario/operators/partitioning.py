@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import batched
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -19,6 +20,9 @@ BROADCAST_BYTES = 32 << 20
 SPLIT_BYTES = 128 << 20
 TILE_ROWS = 500_000
 TILE_RESULTS = 10_000_000
+MAX_PUSHED_KEYS = 4096
+# Parquet tests a list of up to ten values one by one against a file's range, and a longer one only by its ends.
+_SHORT_LIST, _MAX_LISTED_KEYS = 10, 256
 
 
 def has_few_files(rows: DataFrame) -> bool:
@@ -42,6 +46,18 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def among(column: str, keys: Collection[str | int]) -> Column:
+    """Whether a column has one of a few values, in a form by which Parquet skips files and pages."""
+    literals = [_literal(key) for key in sorted(keys)]
+    if not literals:
+        return F.lit(False)
+    whole = f"{column} IN ({', '.join(literals)})"
+    if not _SHORT_LIST < len(literals) <= _MAX_LISTED_KEYS:
+        return F.expr(whole)
+    short_lists = " OR ".join(f"{column} IN ({', '.join(part)})" for part in batched(literals, _SHORT_LIST))
+    return F.expr(f"{whole} AND ({short_lists})")
+
+
 @dataclass(frozen=True)
 class Sized:
     """A checkpointed join side whose size was measured, such as the phrases that users ask for."""
@@ -80,6 +96,20 @@ class Sized:
             return rows.join(self.hinted(), list(keys), how)
         return tiled_join(rows, self.rows, keys, salt_by, how)
 
+    def pruned(self, stored: DataFrame, key: str) -> DataFrame:
+        """If this side has few keys, only the ``stored`` rows with those, read from their own files; else all rows."""
+        if not self._has_few_keys:
+            return stored
+        return stored.where(among(key, {value for (value,) in self.rows.select(key).dropna().collect()}))
+
+    def matching(self, stored: DataFrame, key: str) -> DataFrame:
+        """Exactly the ``stored`` rows that have one of this side's keys."""
+        return self.pruned(stored, key) if self._has_few_keys else stored.join(self.hinted(), key, "left_semi")
+
+    @property
+    def _has_few_keys(self) -> bool:
+        return self.small and self.n_rows <= MAX_PUSHED_KEYS
+
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
     """An inner join in which a key may be hot on both sides, or a left, semi or anti join with hot keys on the left.
@@ -115,6 +145,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by:
     return left_tiles.join(right_tiles.hint("merge"), keys + tile, how).drop(*tile)
 
 
+def _literal(key: str | int) -> str:
+    if isinstance(key, int):
+        return f"{key}L"
+    return f"'{key}'" if set(key).isdisjoint("'\\$") else f"string(X'{key.encode().hex()}')"
+
+
 def _bytes_of(column: StructField) -> str:
     if isinstance(column.dataType, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({column.name}), 0)"

@@ -28,6 +28,7 @@ SCHEMAS = {
         "lookup_id bigint, kind string, needle string, phrases array<string>, "
         "field_names array<string>, max_gap int"
     ),
+    "column_lookups": "lookup_id bigint, needle string",
     "featured_courses": "course_id bigint, placement string",
     "stop_words": "word string",
     "documents": "doc_id bigint, text string",

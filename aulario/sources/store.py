@@ -26,11 +26,13 @@ from aulario.sources.schemas import column_types
 from aulario.sources.tables import no_rows
 
 MAX_PARTS = 8
+# A part of a sorted table is cut into ranges once it is too large to read whole for one key.
+MIN_RANGED_BYTES, FILE_BYTES = 8 << 20, 64 << 20
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows are replaced and deleted by ``key`` and lie sorted by ``sort_by``."""
+    """A stored table. Rows are replaced and deleted by ``key`` and looked up by ``sort_by``."""
 
     name: str
     schema: str
@@ -148,13 +150,22 @@ class Transaction(Snapshot):
         self.declare(table)
         fields = column_types(table.schema).items()
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in fields))
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        return self._write_folder(table.name, rows)
-
-    def _write_folder(self, label: str, rows: DataFrame) -> str:
+        if not table.sort_by:
+            return self._write_folder(table.name, rows)
+        folder = self._write_folder(table.name, rows.sortWithinPartitions(*table.sort_by))
+        if (size := self._size(folder)) < MIN_RANGED_BYTES:
+            return folder
+        # Ranges are found by sampling. Sampling the written copy spares computing the rows twice.
+        n_files = max(size // FILE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+        ranges = self._scan(table, folder).repartitionByRange(n_files, *table.sort_by)
+        # Parquet's Bloom filters let lookups by key skip files too, although the rows lie in another order.
+        options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.key if name not in table.sort_by}
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        return self._write_folder(table.name, ranges.sortWithinPartitions(*table.sort_by), **options)
+
+    def _write_folder(self, label: str, rows: DataFrame, **options: str) -> str:
         folder = f"{label}-{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet((self.root / "data" / folder).uri)
+        rows.write.options(**options).parquet((self.root / "data" / folder).uri)
         return folder
 
     def _size(self, folder: str) -> int:

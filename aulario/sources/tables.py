@@ -5,12 +5,19 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.sources.files import Location
 from aulario.sources.schemas import SCHEMAS, column_types
 from aulario.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -26,12 +33,34 @@ def read_stream(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def next_output(spark: SparkSession, output: str | None, label: str) -> str:
+    """Where this run writes: ``output``, or ``output.v2`` and so on if earlier runs did. Nothing is replaced."""
+    if output is None:
+        return new_folder(spark, label)
+    path = next(path for path in _versions(spark, output) if not (path.exists() and path.children())).uri
+    logger.info("Writing %s", path)
+    return path
+
+
+def read_output(spark: SparkSession, output: str) -> DataFrame:
+    """The table that the latest finished run wrote for ``output``."""
+    finished = [path for path in takewhile(Location.exists, _versions(spark, output)) if (path / "_SUCCESS").exists()]
+    if not finished:
+        raise FileNotFoundError(f"No run has finished writing {output}.")
+    return spark.read.parquet(finished[-1].uri)
+
+
+def _versions(spark: SparkSession, output: str) -> Iterator[Location]:
+    yield (first := Location(spark, output))
+    yield from (Location(spark, f"{first.uri}.v{no}") for no in count(2))
+
+
 def write_table(
     rows: DataFrame, output: str | None, label: str = "table", partition_by: list[str] | None = None
 ) -> DataFrame:
-    """Write a result and return the written table. An existing ``output`` is never replaced."""
+    """Write a result to the ``next_output`` and return the written table."""
     spark = rows.sparkSession
-    path = output or new_folder(spark, label)
+    path = next_output(spark, output, label)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 

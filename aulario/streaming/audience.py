@@ -25,6 +25,7 @@ ALERTS = Table(
     "alerts",
     "lookup_id bigint, url string, capture_id bigint, title string, matched_at timestamp",
     ("lookup_id", "url"),
+    sort_by=("url", "lookup_id"),
 )
 INTEREST_COUNTS = Table(
     "interest_counts", "window_start timestamp, interest string, n_requests bigint", ("window_start", "interest")
@@ -55,7 +56,7 @@ def lookup_alerts(captures: DataFrame, lookups: DataFrame) -> StreamJob:
         arrived = checkpoint(batch.dropDuplicates(["course_id"]))
         matches = with_course_columns(lookup_any(scan_index(arrived), lookups), arrived, ["url", "title", "matched_at"])
         matches = Sized.of(matches.withColumnRenamed("course_id", "capture_id"))
-        standing = commit.read(ALERTS).join(matches.hinted(), list(ALERTS.key), "left_semi")
+        standing = matches.pruned(commit.read(ALERTS), "url").join(matches.hinted(), list(ALERTS.key), "left_semi")
         commit.upsert(ALERTS, earliest(standing.unionByName(matches.rows), ALERTS.key, ["matched_at", "capture_id"]))
 
     return StreamJob("lookup_alerts", pages, apply)

@@ -20,13 +20,18 @@ SIGHTINGS = Table(
     "link_sightings", "url string, first_seen_at timestamp, last_seen_at timestamp, n_pages bigint", ("url",)
 )
 # A fetcher takes the URLs whose ``queued_in``, a version of the store, is above the last it saw.
-QUEUE = Table("link_queue", "url string, queued_in bigint")
+QUEUE = Table("link_queue", "url string, queued_in bigint", sort_by=("url",))
 HEALTH = Table(
     "crawl_health",
     "site string, hour_start timestamp, n_captures bigint, saved bigint, skipped bigint, errors bigint",
     ("site", "hour_start"),
 )
-PRICES = Table("prices", "url string, fetched_at timestamp, capture_id bigint, pesos bigint", ("capture_id",))
+PRICES = Table(
+    "prices",
+    "url string, fetched_at timestamp, capture_id bigint, pesos bigint",
+    ("capture_id",),
+    sort_by=("url", "fetched_at"),
+)
 PRICE_CHANGES = Table(
     "price_changes",
     "capture_id bigint, url string, changed_at timestamp, old_price bigint, new_price bigint",
@@ -46,7 +51,7 @@ def link_frontier(pages: DataFrame, max_pages: int = listings.MAX_PAGES) -> Stre
 
     def apply(commit: Transaction, batch: DataFrame) -> None:
         seen = commit.upsert(SIGHTINGS, batch)
-        queued = commit.read(QUEUE).join(seen, "url", "left_semi")
+        queued = Sized.of(seen.select("url")).matching(commit.read(QUEUE), "url")
         new = seen.join(queued, "url", "left_anti")
         commit.append(QUEUE, new.withColumn("queued_in", F.lit(commit.version + 1)))
 
@@ -85,7 +90,7 @@ def price_changes(captures: DataFrame) -> StreamJob:
     def apply(commit: Transaction, batch: DataFrame) -> None:
         arrived = commit.upsert(PRICES, batch.distinct())
         since = Sized.of(arrived.groupBy("url").agg(F.expr("min(fetched_at) AS since")))
-        history = commit.read(PRICES).join(since.hinted(), "url")
+        history = since.attach_to(since.pruned(commit.read(PRICES), "url"), "url", salt_by="capture_id")
         reopened = checkpoint(history.where("fetched_at >= since"))
         settled = latest(history.where("fetched_at < since"), ["url"], CAPTURE_ORDER)
         changes, _ = concurrently(
