@@ -1,5 +1,5 @@
 """Models learnt from the catalog's texts.
 
-Every course takes part in training. What is bounded is the size of a model: the number of words
-that it gives a weight, which is what travels between the executors.
+Every course and every term takes part. Terms are hashed into a fixed number of slots, which bounds
+the size of a model however the vocabulary grows.
 """

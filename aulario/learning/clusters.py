@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scoring import highest_first
-from aulario.learning.features import SEED, leading_terms, ml_vector, numbered_vectors
+from aulario.learning.features import SEED, hashed_vectors, ml_vector
 from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized
 from aulario.operators.weighting import Corpus
 from aulario.session import concurrently
 from aulario.sources.scratch import checkpoint, measure
 
-MAX_WORDS = 16_384
+N_SLOTS = 1 << 15
 # The groups stand once no more than this share of the courses lies nearer to another group's centre.
 MAX_MISPLACED = 0.03
 
@@ -22,9 +22,8 @@ MAX_MISPLACED = 0.03
 def fit_clusters(corpus: Corpus, n_clusters: int = 16) -> tuple[DataFrame, DataFrame]:
     """The members (``course_id, cluster_no, distance``) and the centres (``cluster_no, n_courses, term, mean``).
 
-    Groups are drafted on the most widespread words, which carry nearly all the weight of any centre.
-    They are then corrected over all words. Every correction lowers the sum of the squared distances,
-    so they end, and usually the draft already stands.
+    Groups are drafted on hashed vectors of all terms, and then corrected on the terms themselves. Every
+    correction lowers the sum of the squared distances, so they end, and usually the draft already stands.
     """
     weights = checkpoint(corpus.weights().select("course_id", "term", "weight"))
     members = _draft(corpus, weights, n_clusters)
@@ -55,7 +54,7 @@ def place_courses(weights: DataFrame, centres: DataFrame) -> DataFrame:
         for no, length in sorted(lengths) or [(0, 0.0)]
     ]
     return (
-        weights.join(means.hinted(), "term", "left")
+        means.attach_to(weights, "term", how="left")
         .groupBy("course_id")
         .agg(F.expr(f"map({', '.join(distances)}) AS distances"))
         .withColumn("nearest", F.expr("array_min(transform(map_entries(distances), e -> struct(e.value, e.key))).key"))
@@ -72,14 +71,10 @@ def describe_clusters(centres: DataFrame, n_terms: int = 10) -> DataFrame:
 
 def _draft(corpus: Corpus, weights: DataFrame, n_clusters: int) -> DataFrame:
     """Group by angle. By distance, a first centre near the origin would draw nearly all sparse vectors."""
-    vocabulary = leading_terms(corpus.vocabulary.rows, "df", MAX_WORDS)
-    if not vocabulary:
+    if not corpus.vocabulary.n_rows:
         return weights.selectExpr("course_id", "0 AS cluster_no")
-    # A vector needs some length to have an angle, so courses without such words get a dimension of their own.
-    vectors = numbered_vectors(weights, "weight", vocabulary, corpus.n_courses).withColumn(
-        "vector", F.expr(f"IF(size(vector) > 0, vector, map({len(vocabulary)}, 1D))")
-    )
-    points = checkpoint(vectors.select("course_id", ml_vector("vector", len(vocabulary) + 1).alias("features")))
+    vectors = hashed_vectors(weights, "weight", N_SLOTS, corpus.n_courses)
+    points = checkpoint(vectors.select("course_id", ml_vector("vector", N_SLOTS).alias("features")))
     k_means = KMeans(k=n_clusters, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_no")
     return checkpoint(k_means.fit(points).transform(points).drop("features"))
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.learning.features import held_out, leading_terms, level
+from aulario.learning.features import held_out, level
 from aulario.operators.similarity import StopWords, course_vectors
 
-MAX_WORDS = 2000
+N_SLOTS = 1 << 18
 # The chi-squared value that a word unrelated to three levels exceeds once in 10,000 times.
 MIN_CHI_SQUARED = 18.42
 
@@ -33,13 +33,14 @@ def fit_levels(examples: DataFrame) -> PipelineModel | None:
     sizes = dict(sorted(training.groupBy("label").count().collect()))
     if not sizes:
         return None
-    # With no telling word, one that never occurs leaves the model to go by the sizes of the levels.
-    vocabulary = _telling_words(training, sizes) or [""]
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    presence = HashingTF(numFeatures=N_SLOTS, binary=True, inputCol="words", outputCol="present")
+    training = presence.transform(training)
+    # With no telling word, any single slot leaves the model to go by the sizes of the levels.
+    telling = VectorSlicer(inputCol="present", outputCol="features", indices=_telling_slots(training, sizes) or [0])
     numbered = training.withColumn("label_no", F.array_position(F.lit(list(sizes)), F.col("label")) - 1)
-    classifier = NaiveBayes(labelCol="label_no").fit(presence.transform(numbered))
+    classifier = NaiveBayes(labelCol="label_no").fit(telling.transform(numbered))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(sizes))
-    return PipelineModel([presence, classifier, names])
+    return PipelineModel([presence, telling, classifier, names])
 
 
 def predict_levels(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -70,10 +71,10 @@ def level_report(predictions: DataFrame) -> dict:
     return report.first().asDict()
 
 
-def _telling_words(training: DataFrame, sizes: dict[str, int]) -> list[str]:
-    """The words whose spread over the labels chance can't explain. The others only add noise."""
+def _telling_slots(training: DataFrame, sizes: dict[str, int]) -> list[int]:
+    """All slots whose spread over the labels chance can't explain. The others only add noise."""
     expected = {label: f"(count(*) * {size / sum(sizes.values())!r}D)" for label, size in sizes.items()}
     chi_squared = " + ".join(f"pow(count_if(label = '{label}') - {n}, 2) / {n}" for label, n in expected.items())
-    words = training.selectExpr("label", "explode(words) AS term")
-    rated = words.groupBy("term").agg(F.expr(f"{chi_squared} AS chi_squared"))
-    return leading_terms(rated.where(f"chi_squared > {MIN_CHI_SQUARED}"), "chi_squared", MAX_WORDS)
+    slots = training.select("label", F.explode(F.unwrap_udt("present")["indices"]).alias("slot"))
+    rated = slots.groupBy("slot").agg(F.expr(f"{chi_squared} AS chi_squared"))
+    return sorted(row.slot for row in rated.where(f"chi_squared > {MIN_CHI_SQUARED}").collect())

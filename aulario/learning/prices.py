@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.offers import hours, price_pesos
-from aulario.learning.features import LEVELS, held_out, leading_terms, level
+from aulario.learning.features import LEVELS, held_out, level
 from aulario.operators.similarity import StopWords, course_vectors
 
-MAX_WORDS = 500
+N_SLOTS = 1 << 10
 RIDGE = 1.0
 # Training prices beyond these percentiles are pulled in to them, as they are mostly misread.
 PLAUSIBLE_PERCENTILES = (2, 98)
@@ -50,10 +50,8 @@ def fit_prices(examples: DataFrame) -> PipelineModel | None:
         return None
     log_prices, counts = zip(*histogram)
     low, high = np.percentile(log_prices, PLAUSIBLE_PERCENTILES, weights=counts, method="inverted_cdf")
-    n_holding = training.selectExpr("explode(words) AS term").groupBy("term").count()
-    vocabulary = leading_terms(n_holding, "count", MAX_WORDS) or [""]
     inputs = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present"),
+        HashingTF(numFeatures=N_SLOTS, binary=True, inputCol="words", outputCol="present"),
         Normalizer(inputCol="present", outputCol="text"),
         VectorAssembler(inputCols=[*_TRAITS, "text"], outputCol="features"),
     ]

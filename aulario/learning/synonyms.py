@@ -17,6 +17,8 @@ from aulario.operators.similarity import StopWords, course_text
 from aulario.operators.thesaurus import Thesaurus, split_interests
 from aulario.sources.scratch import checkpoint
 
+MIN_REQUEST_SHARE = 0.001
+
 
 def word_profiles(
     courses: DataFrame, stop_words: StopWords, window: int = 5, min_courses: int = 2, margin: float = 1.0
@@ -36,18 +38,15 @@ def word_profiles(
     both_ways = checkpoint(pairs).selectExpr("n", "stack(2, a, b, b, a) AS (word, context)")
     totals = Sized.of(both_ways.groupBy("word").agg(F.expr("sum(n) AS n_word")), total="coalesce(sum(n_word), 0)")
     information = f"ln(double(n) * {totals.facts['total']} / n_word / n_context) - {margin!r}D"
-    return (
-        both_ways.join(totals.hinted(), "word")
-        .join(totals.hinted().toDF("context", "n_context"), "context")
-        .selectExpr("word", "context", f"{information} AS weight")
-        .where("weight > 0")
-    )
+    contexts = totals.narrowed(totals.rows.toDF("context", "n_context"))
+    counted = contexts.attach_to(totals.attach_to(both_ways, "word", salt_by="context"), "context", salt_by="word")
+    return counted.selectExpr("word", "context", f"{information} AS weight").where("weight > 0")
 
 
-def wanting_synonyms(thesaurus: Thesaurus, requests: DataFrame, n_interests: int = 200) -> DataFrame:
-    """``interest, is_headword, n_requests`` for all headwords and the most requested interests."""
+def wanting_synonyms(thesaurus: Thesaurus, requests: DataFrame, min_share: float = MIN_REQUEST_SHARE) -> DataFrame:
+    """``interest, is_headword, n_requests`` for all headwords and all interests in ``min_share`` of the requests."""
     asked = split_interests(requests).groupBy("interest").agg(F.expr("count(DISTINCT query_id) AS n_requests"))
-    frequent = asked.orderBy(F.desc("n_requests"), "interest").limit(n_interests)
+    frequent = asked.where(F.col("n_requests") >= requests.select(F.count_distinct("query_id") * min_share).scalar())
     headwords = thesaurus.headwords().selectExpr("headword AS interest", "true AS is_headword")
     chosen = headwords.join(frequent.select("interest"), "interest", "full")
     return chosen.join(asked, "interest", "left").fillna({"is_headword": False, "n_requests": 0})

@@ -7,44 +7,50 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.learning.features import SEED, leading_terms, ml_vector, numbered_vectors
+from aulario.learning.features import SEED, hashed_vectors, ml_vector, slot_of_term
 from aulario.operators.similarity import term_counts
 from aulario.operators.weighting import Corpus
 from aulario.sources.scratch import checkpoint
-from aulario.sources.tables import no_rows
 
-MAX_WORDS = 8192
+N_SLOTS = 1 << 15
+# Counts are damped. A word of all courses, or of one alone, tells no topics apart and weighs next to nothing.
+_WEIGHT = "ln(1 + tf) * greatest((idf - 1) * (1 - 1 / df), 0.01) / 2"
 
 
-def fit_topics(
-    corpus: Corpus, n_topics: int = 20, n_words: int = 10, max_spread: float = 0.5, n_steps: int = 12
-) -> tuple[DataFrame, DataFrame]:
+def fit_topics(corpus: Corpus, n_topics: int = 20, n_words: int = 10, n_steps: int = 12) -> tuple[DataFrame, DataFrame]:
     """The topics (``topic_no, topic_words, word_weights``) and the mixtures (``course_id, topic_no, share``).
 
-    Words of a single course, or of more than ``max_spread`` of all, tell no topics apart and are left
-    out; a course with no other words has no mixture. Counts are damped and weighted by IDF, so that
-    neither one very long course nor the words that every brochure uses can take a topic over.
+    Every course has a mixture; that of a course without terms is even.
     """
-    telling = corpus.vocabulary.rows.where(f"df BETWEEN 2 AND {max(2, max_spread * corpus.n_courses)}")
-    vocabulary = leading_terms(telling, "df", MAX_WORDS)
-    if not vocabulary:
-        spark = telling.sparkSession
-        return (
-            no_rows(spark, "topic_no int, topic_words array<string>, word_weights array<double>"),
-            no_rows(spark, "course_id bigint, topic_no int, share double"),
-        )
-    counts = term_counts(corpus.vectors).join(corpus.vocabulary.narrowed(telling).hinted(), "term")
-    vectors = numbered_vectors(counts, "ln(1 + tf) * idf / 3", vocabulary, corpus.n_courses).where("size(vector) > 0")
-    documents = checkpoint(vectors.select("course_id", ml_vector("vector", len(vocabulary)).alias("features")))
+    each_topic = f"explode(sequence(0, {n_topics - 1:d})) AS topic_no"
+    even = corpus.vectors.where("size(vector) = 0").selectExpr("course_id", each_topic, f"1D / {n_topics} AS share")
+    if not corpus.vocabulary.n_rows:
+        nothing = ["array()::array<string> AS topic_words", "array()::array<double> AS word_weights"]
+        return even.sparkSession.range(1).selectExpr(each_topic, *nothing), even
+    entries = corpus.vocabulary.attach_to(term_counts(corpus.vectors), "term").withColumn("weight", F.expr(_WEIGHT))
+    vectors = hashed_vectors(entries, "weight", N_SLOTS, corpus.n_courses)
+    documents = checkpoint(vectors.select("course_id", ml_vector("vector", N_SLOTS).alias("features")))
     # Every step sees all courses, so its estimate can replace the one before almost wholly.
     lda = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=SEED)
-    model = lda.fit(documents)
-
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    topics = model.describeTopics(n_words).select(
-        F.col("topic").alias("topic_no"),
-        F.transform("termIndices", lambda no: words[no]).alias("topic_words"),
-        F.col("termWeights").alias("word_weights"),
-    )
+    # The prior of a topic weighs as much as it would without empty slots. More would draw all courses into one topic.
+    model = lda.setTopicConcentration(min(corpus.vocabulary.n_rows / N_SLOTS, 1) / n_topics).fit(documents)
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    return topics, model.transform(documents).select("course_id", shares)
+    mixtures = checkpoint(model.transform(documents).select("course_id", shares))
+    return _named(model.describeTopics(n_words), entries, mixtures), mixtures.union(even)
+
+
+def _named(topics: DataFrame, entries: DataFrame, mixtures: DataFrame) -> DataFrame:
+    """Name each of a topic's heaviest slots after the term that fills it most in that topic's courses.
+
+    A topic that no course took up may have no words.
+    """
+    slots = topics.selectExpr("topic AS topic_no", "inline(arrays_zip(termIndices, termWeights)) AS (slot, heft)")
+    # One row per topic and word.
+    filling = entries.withColumn("slot", slot_of_term(N_SLOTS)).join(F.broadcast(slots), "slot")
+    terms = filling.join(mixtures, ["course_id", "topic_no"]).groupBy("topic_no", "slot", "heft", "term")
+    words = terms.agg(F.expr("sum(weight * share) AS filled")).groupBy("topic_no", "slot", "heft")
+    lists = words.agg(F.expr("max_by(term, (filled, term)) AS word")).groupBy("topic_no")
+    lists = lists.agg(F.expr("sort_array(collect_list(struct(heft, word)), false) AS words"))
+    named = topics.selectExpr("topic AS topic_no").join(lists, "topic_no", "left")
+    named = named.withColumn("words", F.expr("coalesce(words, array())"))
+    return named.selectExpr("topic_no", "words.word AS topic_words", "words.heft AS word_weights")

@@ -10,9 +10,6 @@ from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized
 from aulario.sources.scratch import checkpoint
 
-# Shorter tokens are one slip away from too many others, and longer ones are codes, not words.
-WORD_LENGTHS = (4, 40)
-
 
 def suggest_spellings(vocabulary: DataFrame, requests: DataFrame, k: int = 3) -> DataFrame:
     """Per unknown ``word`` in the requests, the ``k`` most widespread indexed words one slip away.
@@ -24,14 +21,14 @@ def suggest_spellings(vocabulary: DataFrame, requests: DataFrame, k: int = 3) ->
     asked = requests.select("query_id", F.explode(tokens("interests")).alias("word"))
     asked = asked.groupBy("word").agg(F.expr("count(DISTINCT query_id) AS n_requests"))
     unknown = asked.join(vocabulary, F.expr("word = suggestion"), "left_anti")
-    typed = Sized.of(_shortened(unknown, "word"))
-    close = typed.attach_to(_shortened(vocabulary, "suggestion"), "form", salt_by="suggestion")
+    typed = Sized.of(_shortened(unknown, "word"), longest="coalesce(max(length(word)), 0)")
+    within_reach = vocabulary.where(F.length("suggestion") <= typed.facts["longest"] + 1)
+    close = typed.attach_to(_shortened(within_reach, "suggestion"), "form", salt_by="suggestion")
     ranked = top(close.drop("form").distinct(), ["word"], [F.desc("n_courses"), "suggestion"], k)
     return ranked.select("word", "n_requests", "rank", "suggestion", "n_courses")
 
 
 def _shortened(rows: DataFrame, word: str) -> DataFrame:
     """Each row once per ``form`` of its word: whole, or with one character dropped."""
-    words = rows.where(F.length(word).between(*WORD_LENGTHS))
-    places = words.selectExpr("*", f"explode(sequence(0, length({word}))) AS place")
+    places = rows.selectExpr("*", f"explode(sequence(0, length({word}))) AS place")
     return places.selectExpr(*rows.columns, f"concat(left({word}, place), substring({word}, place + 2)) AS form")

@@ -90,7 +90,7 @@ SUGGEST_SPELLINGS = f"""
         [word[:n] || word[n + 2:] FOR n IN range(len(word) + 1)],
         [suggestion[:n] || suggestion[n + 2:] FOR n IN range(len(suggestion) + 1)]
     )
-    WHERE len(word) BETWEEN 4 AND 40 AND len(suggestion) BETWEEN 4 AND 40 QUALIFY rank <= 3"""
+    QUALIFY rank <= 3"""
 
 COURSE_EXPOSURE = f"""{_searched()}
     SELECT course_id, courses.url, count(rank) AS n_shown,

@@ -6,7 +6,8 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from aulario.learning import clusters, latent
+from aulario.learning import clusters, latent, synonyms
+from aulario.operators.thesaurus import Thesaurus
 from aulario.operators.weighting import Corpus
 from aulario.plans import models
 from tests import plain, samples
@@ -132,3 +133,22 @@ def test_interchangeable_words_are_suggested_unless_known(spark, tmp_path):
     assert values(found["marketing"][:2], "suggestion") == ["mercadeo", "mercadotecnia"]
     assert found["mercadeo"][0]["suggestion"] == "mercadotecnia"
     assert "marketing" not in values(found["mercadeo"], "suggestion")
+
+
+def test_no_course_is_left_out_of_a_model_however_large_the_vocabulary(spark, tmp_path):
+    twins = [samples.course(no, "", " ".join(f"p{no // 2}_{word}" for word in range(30))) for no in range(1400)]
+    folder = deliver(tmp_path, courses=[*twins, samples.course(2000, "única"), samples.course(2001, "")], stop_words=[])
+    mixtures = grouped(rows(models.course_topics(spark, folder, n_topics=3)), "course_id")
+    assert [sum(values(mixture, "share")) for mixture in mixtures.values()] == pytest.approx([1] * 1402)
+
+    related = rows(models.latent_related_courses(spark, folder, output=f"{tmp_path}/latent", top=1))
+    assert spark.read.parquet(f"{tmp_path}/latent/vectors").count() == 1401
+    assert values(related, "course_id", "related_id")[:1400] == [(no, no ^ 1) for no in range(1400)]
+    assert json.loads((tmp_path / "latent/report.json").read_text())["recall"] > 0.99
+
+
+def test_every_frequent_interest_wants_synonyms(spark):
+    requests = frame(spark, "search_requests", [(no, f"tema{no % 300}, raro{no}") for no in range(900)])
+    nothing = Thesaurus(frame(spark, "terms", []), frame(spark, "synonyms", []))
+    wanting = synonyms.wanting_synonyms(nothing, requests, min_share=0.003)
+    assert values(wanting, "interest") == sorted(f"tema{no}" for no in range(300))
