@@ -91,7 +91,7 @@ def related_within_scope(
 def _best_in_large_scopes(texts: Sized, k: int, block_texts: int, rare_term_texts: int) -> DataFrame:
     postings = term_counts(texts.rows)
     common = postings.groupBy("scope", "term").count().where(f"count > {rare_term_texts:d}")
-    rare = postings.join(Sized.of(common).hinted(), ["scope", "term"], "left_anti")
+    rare = Sized.of(common).attach_to(postings, "scope", "term", how="left_anti")
     rare = checkpoint(rare.selectExpr("*", "mass - sum(tf * tf) OVER (PARTITION BY course_id) AS common"))
     found = checkpoint(_best_by_rare_terms(texts, rare, k))
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from aulario.functions.terms import cosine, pair_weights, term_vector
 from aulario.operators.partitioning import Sized, deal, spread
-from aulario.operators.substrings import containing
+from aulario.operators.substrings import first_containing
 from aulario.sources.schemas import SIMILARITY_FIELDS
+from aulario.sources.scratch import checkpoint
 
 MAX_STOP_WORDS = 1_000_000
 
@@ -80,7 +81,7 @@ def similarity_by_url(courses: DataFrame, pairs: DataFrame, stop_words: StopWord
 def similarity_by_title(courses: DataFrame, pairs: DataFrame, stop_words: StopWords) -> DataFrame:
     """Like ``similarity_by_url``, for the first courses whose titles contain the two values."""
     fragments = pairs.selectExpr("explode(array(value_a, value_b)) AS fragment")
-    return similarity_by_id(courses, _resolved(pairs, containing(courses, fragments, ["title"])), stop_words)
+    return similarity_by_id(courses, _resolved(pairs, first_containing(courses, fragments, "title")), stop_words)
 
 
 def named_in(rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -91,10 +92,8 @@ def named_in(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def scored_pairs(pairs: DataFrame, vectors: Sized, **scores: Column) -> DataFrame:
     """Add ``scores`` over ``vector_a`` and ``vector_b`` to pairs of ids; by default ``similarity``."""
-    joined = deal(pairs, *pairs.columns) if vectors.small else pairs
-    by_id = vectors.narrowed(vectors.rows.select("course_id", "vector")).hinted()
-    for side in "ab":
-        joined = joined.join(by_id.toDF(f"id_{side}", f"vector_{side}"), f"id_{side}", "left")
+    joined = deal(pairs, *pairs.columns) if vectors.small else checkpoint(pairs)
+    joined = _on_both_sides(joined, vectors.narrowed(vectors.rows.select("course_id", "vector")), "id", "vector")
     scores = scores or {"similarity": cosine("vector_a", "vector_b")}
     return joined.withColumns(scores).select(*pairs.columns, *scores)
 
@@ -106,8 +105,15 @@ def _text_vectors(pairs: DataFrame, stop_words: StopWords) -> DataFrame:
 
 def _resolved(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """Replace each side's value by the lowest id that ``found`` has for it."""
-    lowest = Sized.of(found.groupBy(found.columns[0]).agg(F.expr("min(course_id) AS course_id"))).hinted()
-    pairs = pairs.select("pair_id", "value_a", "value_b")
+    lowest = Sized.of(found.groupBy(found.columns[0]).agg(F.expr("min(course_id) AS course_id")))
+    named = _on_both_sides(pairs.select("pair_id", "value_a", "value_b"), lowest, "value", "id")
+    return named.select("pair_id", "id_a", "id_b")
+
+
+def _on_both_sides(pairs: DataFrame, lookup: Sized, key: str, added: str) -> DataFrame:
+    """Add the second column of ``lookup`` for each side's ``key``, which very many pairs may share."""
+    salt = ", ".join(pairs.columns)
     for side in "ab":
-        pairs = pairs.join(lowest.toDF(f"value_{side}", f"id_{side}"), f"value_{side}", "left")
-    return pairs.select("pair_id", "id_a", "id_b")
+        renamed = lookup.narrowed(lookup.rows.toDF(f"{key}_{side}", f"{added}_{side}"))
+        pairs = renamed.attach_to(pairs, f"{key}_{side}", how="left", salt_by=salt)
+    return pairs

@@ -6,7 +6,9 @@ there is no escape character.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,12 @@ from pyspark.sql import functions as F
 from aulario.functions.text import ascii_lower, wildcard_regex
 from aulario.operators.ordering import earliest
 from aulario.operators.partitioning import Sized, spread
+from aulario.session import concurrently
 from aulario.sources.schemas import INDEXED_FIELDS
 
 MAX_SCANNED_FRAGMENTS = 64
 GRAM_SIZES = (8, 4, 2, 1, 0)
+FIRST_RANGE_COURSES, RANGE_GROWTH = 512, 16
 
 
 def lookup_substring(courses: DataFrame, lookups: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
@@ -33,6 +37,46 @@ def containing(courses: DataFrame, fragments: DataFrame, fields: Sequence[str])
     A few fragments are tested in a plain scan. Many are joined with the texts on short pieces, so
     that the work follows the matches and not fragments times texts.
     """
+    patterns, texts = _patterns(fragments), _texts(spread(courses, "course_id"), fields)
+    if patterns.n_rows <= MAX_SCANNED_FRAGMENTS:
+        return _by_scan(texts, patterns)
+    return _by_gram(texts, patterns.reduced(_with_rarest_gram(texts, patterns)), patterns.facts["gram_sizes"])
+
+
+def first_containing(courses: DataFrame, fragments: DataFrame, field: str) -> DataFrame:
+    """Some of the rows of ``containing``, among them the one with each fragment's lowest id.
+
+    A short fragment may match much of the catalog. So ids are searched in ascending ranges of growing
+    size, equal texts once, and a fragment retires with the first range in which it matches.
+    """
+    patterns, (start, highest, n_courses) = concurrently(
+        courses.sparkSession,
+        lambda: _patterns(fragments),
+        courses.selectExpr("min(course_id)", "max(course_id)", "count(course_id)").first,
+    )
+    texts = _texts(courses, [field])
+    if not n_courses:
+        return texts.selectExpr("text AS fragment", "course_id")
+    if patterns.n_rows <= MAX_SCANNED_FRAGMENTS:
+        return _by_scan(texts, patterns)
+    pending, found = Sized.of(_with_rarest_gram(texts, patterns)), []
+    width = math.ceil((highest - start + 1) * FIRST_RANGE_COURSES / n_courses)
+    while True:
+        in_range = texts.where(F.col("course_id").between(start, min(start + width - 1, highest)))
+        distinct = in_range.groupBy("text").agg(F.min("course_id").alias("course_id"))
+        matches = _by_gram(distinct, pending, patterns.facts["gram_sizes"])
+        start, width = start + width, width * RANGE_GROWTH
+        if start > highest:
+            return reduce(DataFrame.union, found, matches)
+        firsts = matches.groupBy("fragment").agg(F.min("course_id").alias("course_id"))
+        tried = Sized.of(pending.rows.join(firsts, "fragment", "left"), n_pending="count_if(course_id IS NULL)")
+        found.append(tried.rows.select("fragment", "course_id").dropna())
+        if not tried.facts["n_pending"]:
+            return reduce(DataFrame.union, found)
+        pending = tried.reduced(tried.rows.where("course_id IS NULL").drop("course_id"))
+
+
+def _patterns(fragments: DataFrame) -> Sized:
     patterns = fragments.select("fragment").dropna().distinct().withColumn("folded", ascii_lower("fragment"))
     longest_literal = "array_max(transform(split(folded, '[%_]'), literal -> length(literal)))"
     patterns = patterns.select(
@@ -40,13 +84,12 @@ def containing(courses: DataFrame, fragments: DataFrame, fields: Sequence[str])
         F.when(F.col("folded").rlike("[%_]"), wildcard_regex("folded")).alias("regex"),
         F.expr(f"array_max(filter(array{GRAM_SIZES}, n -> n <= {longest_literal})) AS gram_size"),
     )
-    patterns = Sized.of(patterns, gram_sizes="collect_set(gram_size)")
-    each_field = F.explode(F.array(*fields)).alias("text")
-    texts = spread(courses, "course_id").select("course_id", each_field).dropna()
-    texts = texts.withColumn("text", ascii_lower("text"))
-    if patterns.n_rows <= MAX_SCANNED_FRAGMENTS:
-        return _by_scan(texts, patterns)
-    return _by_rarest_gram(texts, patterns)
+    return Sized.of(patterns, gram_sizes="collect_set(gram_size)")
+
+
+def _texts(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    texts = courses.select("course_id", F.explode(F.array(*fields)).alias("text")).dropna()
+    return texts.withColumn("text", ascii_lower("text"))
 
 
 def _by_scan(texts: DataFrame, patterns: Sized) -> DataFrame:
@@ -59,21 +102,26 @@ def _by_scan(texts: DataFrame, patterns: Sized) -> DataFrame:
     return texts.select(matched, "course_id").dropna()
 
 
-def _by_rarest_gram(texts: DataFrame, patterns: Sized) -> DataFrame:
-    """Test a fragment only on the texts that hold the rarest of its literal pieces."""
-    sizes = ", ".join(map(str, sorted(patterns.facts["gram_sizes"])))
-    text_grams = texts.selectExpr("*", f"explode(array({sizes})) AS gram_size").selectExpr(
-        "course_id", "text", _each_gram("text", "(?s).")
-    )
+def _with_rarest_gram(texts: DataFrame, patterns: Sized) -> DataFrame:
+    """Each pattern with the ``gram``, of its literal pieces, that the fewest texts hold; none if no text does."""
     options = Sized.of(patterns.rows.selectExpr("*", _each_gram("folded", "[^%_]")))
-    n_texts = text_grams.join(options.hinted(), "gram", "left_semi").groupBy("gram").count()
-    rated = options.rows.join(n_texts, "gram", "left").fillna({"count": 0})
-    rarest = earliest(rated, ["fragment"], ["count", "gram"]).where("count > 0")
+    held = options.attach_to(_text_grams(texts, patterns.facts["gram_sizes"]).drop("text"), "gram", how="left_semi")
+    rated = options.rows.join(held.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
+    return earliest(rated, ["fragment"], ["count", "gram"]).where("count > 0")
+
+
+def _text_grams(texts: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
+    sized = texts.selectExpr("*", f"explode(array({', '.join(map(str, sorted(gram_sizes)))})) AS gram_size")
+    return sized.selectExpr("course_id", "text", _each_gram("text", "(?s)."))
+
+
+def _by_gram(texts: DataFrame, patterns: Sized, gram_sizes: Sequence[int]) -> DataFrame:
+    """Test each pattern only on the texts that hold its ``gram``."""
     if patterns.small:
-        candidates = patterns.narrowed(rarest).attach_to(text_grams, "gram")
+        candidates = patterns.attach_to(_text_grams(texts, gram_sizes), "gram")
     else:
         # The grams are shuffled now, and must not each carry a copy of their text.
-        candidates = Sized.of(rarest).attach_to(text_grams.drop("text"), "gram").join(texts, "course_id")
+        candidates = patterns.attach_to(_text_grams(texts, gram_sizes).drop("text"), "gram").join(texts, "course_id")
     matches = candidates.where("IF(regex IS NULL, contains(text, folded), regexp_like(text, regex))")
     return matches.select("fragment", "course_id")
 
