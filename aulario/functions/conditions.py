@@ -11,59 +11,74 @@ from collections.abc import Collection
 
 _WORD_CHAR = r"(?:[0-9A-Za-z_]|[^\x00-\x7f\s])"
 _OPERATOR = rf"(?:AND|OR|NOT)(?!{_WORD_CHAR})"
-_PHRASE = rf"""(?:"(?:[^"]|"")*+"|(?!{_OPERATOR}){_WORD_CHAR}++)(?:\s*\*)?"""
-_SYMBOL = re.compile(
-    rf"""(?P<sign>[()]|{_OPERATOR})
-    | (?:(?P<field>{_WORD_CHAR}++)\s*:\s*)?
-      (?: NEAR\s*\((?P<group>(?:\s*{_PHRASE})++)\s*(?:,\s*(?P<gap>[0-9]+)\s*)?\)
-        | (?P<initial>\^\s*)?(?P<phrase>{_PHRASE}) )
-    | (?P<stray>\S)""",
-    re.VERBOSE,
-)
+_TEXT = rf"""(?:"(?:[^"]|"")*+"|(?!{_OPERATOR}){_WORD_CHAR}++)"""
+_PART = rf"{_TEXT}(?:\s*\*)?"
+_JOINED = rf"{_PART}(?:\s*\+\s*{_PART})*+"
 # How tightly operators bind. Operands side by side are joined by BESIDE, which means AND.
 _STRENGTH = {"(": 0, "OR": 1, "AND": 2, "NOT": 3, "BESIDE": 4}
 _LONGEST_GAP = 2**31 - 1
 
 CONDITION_TYPE = (
-    "struct<operands: array<struct<phrases: array<string>, field: string, initial: boolean, "
+    "struct<operands: array<struct<phrases: array<array<string>>, fields: array<string>, initial: boolean, "
     "max_gap: int>>, steps: array<string>, problem: string>"
 )
 
 
-def read_condition(text: str | None, fields: Collection[str]) -> dict:
-    """A value of ``CONDITION_TYPE``. A malformed condition has nothing but its ``problem``."""
+def _symbols(names: str, phrase: str, opening: str) -> re.Pattern:
+    return re.compile(
+        rf"""(?P<sign>[()]|{_OPERATOR})
+        | (?:(?P<names>{names})\s*:\s*)?
+          (?: (?P<opening>{opening})
+            | NEAR\s*\((?P<group>(?:\s*{phrase})++)\s*(?:,\s*(?P<gap>[0-9]+)\s*)?\)
+            | (?P<initial>\^\s*)?(?P<phrase>{phrase}) )
+        | (?P<stray>\S)""",
+        re.VERBOSE,
+    )
+
+
+_BASIC = _symbols(f"{_WORD_CHAR}++", _PART, "(?!)")
+_EXTENDED = _symbols(rf"(?:-\s*)?(?:{_TEXT}|\{{(?:\s*{_TEXT})++\s*\}})", _JOINED, r"\(")
+
+
+def read_condition(text: str | None, fields: Collection[str], extended: bool = False) -> dict:
+    """A value of ``CONDITION_TYPE``. A malformed condition has nothing but its ``problem``.
+
+    An ``extended`` one may also have ``{title description}:x``, ``-title:x``, ``title:(x OR y)`` and ``x* + y``.
+    """
     try:
-        return _to_postfix(text or "", fields)
+        return _to_postfix(text or "", frozenset(fields), _EXTENDED if extended else _BASIC)
     except ValueError as error:
         return {"problem": str(error)}
 
 
-def _to_postfix(text: str, fields: Collection[str]) -> dict:
-    operands, steps, waiting, before = [], [], [], "operator"
+def _to_postfix(text: str, fields: frozenset[str], symbols: re.Pattern) -> dict:
+    operands, steps, waiting, scopes, before = [], [], [], [fields], "operator"
 
     def release(strength: int) -> None:
         while waiting and _STRENGTH[waiting[-1]] >= strength:
             steps.append(waiting.pop().replace("BESIDE", "AND"))
 
-    for symbol in _SYMBOL.finditer(text):
-        sign = symbol["sign"]
+    for symbol in symbols.finditer(text):
+        sign = symbol["sign"] or symbol["opening"]
         needs_left = sign not in (None, "(")
         side_by_side = sign is None and before == "operand"
         if symbol["stray"] or (needs_left == (before == "operator") and not side_by_side):
             raise ValueError(f"unexpected {symbol[0]!r} at character {symbol.start() + 1}")
+        chosen = scopes[-1] & _selected(symbol["names"], fields)
         if sign == ")":
             release(1)
             if not waiting:
                 raise ValueError("unmatched parenthesis")
-            waiting.pop()
+            del waiting[-1], scopes[-1]
         elif sign == "(":
             waiting.append(sign)
+            scopes.append(chosen)
         elif sign or side_by_side:
             release(_STRENGTH[sign or "BESIDE"])
             waiting.append(sign or "BESIDE")
         if sign is None:
             steps.append(str(len(operands)))
-            operands.append(_operand(symbol, fields))
+            operands.append(_operand(symbol, chosen))
         before = {None: "operand", ")": "group"}.get(sign, "operator")
     release(1)
     if before == "operator" or waiting:
@@ -71,13 +86,19 @@ def _to_postfix(text: str, fields: Collection[str]) -> dict:
     return {"operands": operands, "steps": steps}
 
 
-def _operand(symbol: re.Match, fields: Collection[str]) -> dict:
-    field = symbol["field"] and symbol["field"].lower()
-    if field and field not in fields:
-        raise ValueError(f"no indexed field is named {symbol['field']!r}")
+def _selected(names: str | None, fields: frozenset[str]) -> frozenset[str]:
+    if names is None:
+        return fields
+    named = frozenset(name.removeprefix('"').removesuffix('"').lower() for name in re.findall(_TEXT, names))
+    if not named <= fields:
+        raise ValueError(f"no indexed field is named {min(named - fields)!r}")
+    return fields - named if names.startswith("-") else named
+
+
+def _operand(symbol: re.Match, fields: frozenset[str]) -> dict:
     return {
-        "phrases": re.findall(_PHRASE, symbol["group"] or symbol["phrase"]),
-        "field": field,
+        "phrases": [re.findall(_PART, phrase) for phrase in re.findall(_JOINED, symbol["group"] or symbol["phrase"])],
+        "fields": sorted(fields),
         "initial": bool(symbol["initial"]),
         "max_gap": symbol["gap"] and min(int(symbol["gap"]), _LONGEST_GAP),
     }

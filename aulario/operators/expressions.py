@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.conditions import CONDITION_TYPE, read_condition
@@ -29,9 +29,9 @@ _IS_MET = """aggregate(
     truths -> truths[0])"""
 
 
-def read_conditions(lookups: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+def read_conditions(lookups: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, extended: bool = False) -> DataFrame:
     """Each lookup's ``needle`` with its ``operands`` and ``steps``, or with its ``problem``."""
-    condition = rowwise(lambda needle: read_condition(needle, fields), CONDITION_TYPE)
+    condition = rowwise(lambda needle: read_condition(needle, fields, extended), CONDITION_TYPE)
     conditions = lookups.select("lookup_id", "needle", condition("needle").alias("condition"))
     return conditions.select("lookup_id", "needle", "condition.*")
 
@@ -44,20 +44,17 @@ def lookup_expression(index: Index, conditions: DataFrame) -> DataFrame:
     """
     conditions = Sized.of(conditions.where("problem IS NULL").select("lookup_id", "operands", "steps"))
     operands = conditions.rows.selectExpr("lookup_id", "posexplode(operands) AS (operand_no, operand)")
-    keys = F.transform(
-        "operand.phrases", lambda typed: F.concat(phrase_key(typed), F.regexp_extract(typed, r"\*\z", 0))
-    )
-    groups = operands.withColumn("keys", F.array_compact(keys)).selectExpr(
+    groups = operands.withColumn("keys", F.array_compact(F.transform("operand.phrases", _joined_key))).selectExpr(
         "lookup_id",
         "operand_no",
         "keys",
-        "operand.field AS only_field",
+        "operand.fields",
         "operand.initial",
         f"coalesce(operand.max_gap, {DEFAULT_GAP}) AS max_gap",
     )
     asked = slotted(groups)
     found = asked.attach_to(checkpoint(occurrences(index, asked)), "phrase").where(
-        "field = coalesce(only_field, field) AND (start = 0 OR NOT initial)"
+        "array_contains(fields, field) AND (start = 0 OR NOT initial)"
     )
     held = (
         near_each_other(found.where("n_slots > 1"), ["lookup_id", "operand_no"])
@@ -66,3 +63,9 @@ def lookup_expression(index: Index, conditions: DataFrame) -> DataFrame:
         .agg(F.expr("collect_set(string(operand_no)) AS held"))
     )
     return held.join(conditions.hinted(), "lookup_id").where(_IS_MET).select("lookup_id", "course_id")
+
+
+def _joined_key(parts: Column) -> Column:
+    """One phrase from typed parts, each of which may end in ``*``; null if none has a token."""
+    keys = F.transform(parts, lambda typed: F.concat(phrase_key(typed), F.regexp_extract(typed, r"\*\z", 0)))
+    return F.nullif(F.array_join(keys, " "), F.lit(""))

@@ -1,15 +1,16 @@
 """Where phrases occur in the catalog: the relation under every lookup and search.
 
-A phrase is written as its tokens joined by spaces, with ``*`` after a last token that is a prefix.
+A phrase is written as its tokens joined by spaces, with ``*`` after each token that is a prefix.
 All phrases of a job are matched together, each distinct one once.
 
 Joining word by word would pair every ``de`` in the catalog with every phrase that holds ``de``.
 Instead, runs of up to three adjacent tokens are joined with pieces of the phrases. Most phrases are
-one piece; a longer one occurs where all its pieces agree on the start.
+one piece; a longer one occurs where all its pieces agree on the start. A prefix always ends a piece.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -17,15 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.index import FOLLOWING, Index
-from aulario.operators.partitioning import Sized
+from aulario.operators.partitioning import MAX_PUSHED_KEYS, Sized, among
 
 PIECE_TOKENS = 1 + len(FOLLOWING)
 # Prefixes take part in equi-joins through this many of their first characters.
 PREFIX_KEY_CHARS = 2
-MAX_PUSHED_TERMS = 256
+MAX_PUSHED_PREFIXES = 256
+# The words of the phrases are looked at only if they are at most so many, repeats included.
+MAX_LISTED_TOKENS = 100_000
 
 _OCCURRENCE = ["phrase", "course_id", "field", "dl", "start"]
 _N_TOKENS = "size(split(phrase, ' '))"
+_AFTER_PREFIX = "(?<=[*]) "
 
 
 def phrase_table(rows: DataFrame, **aggregates: str) -> Sized:
@@ -35,7 +39,8 @@ def phrase_table(rows: DataFrame, **aggregates: str) -> Sized:
         growth=f"ceil({_N_TOKENS} / {PIECE_TOKENS})",
         longest=f"coalesce(max({_N_TOKENS}), 1)",
         n_tokens=f"coalesce(sum({_N_TOKENS}), 0)",
-        n_prefixes="count_if(endswith(phrase, '*'))",
+        n_prefixes="count_if(contains(phrase, '*'))",
+        n_divided=f"count_if({_N_TOKENS} > {PIECE_TOKENS} OR contains(phrase, '* '))",
         **aggregates,
     )
 
@@ -46,19 +51,20 @@ def occurrences(index: Index, asked: Sized) -> DataFrame:
     run_length = min(asked.facts["longest"], PIECE_TOKENS)
     has_prefixes = asked.facts["n_prefixes"] > 0
 
-    if index.knows_following and run_length == 1:
-        tokens = _each_position(index.postings)
-    elif index.knows_following:
-        first_words = pieces.reduced(pieces.rows.selectExpr("substring_index(key, ' ', 1) AS word").distinct())
-        tokens = _tokens_among(index.postings, first_words, has_prefixes)
+    if index.knows_following:
+        first_words = pieces.rows.selectExpr("substring_index(key, ' ', 1) AS word")
+        postings = index.postings if run_length == 1 else _joinable(index.postings, pieces, first_words, has_prefixes)
+        runs = _runs(_each_position(postings), range(run_length), has_prefixes)
     else:
-        words = pieces.reduced(pieces.rows.selectExpr("explode(split(key, ' ')) AS word").distinct())
-        tokens = _with_following(_tokens_among(_pruned_postings(index, asked), words, has_prefixes))
+        lone, adjacent = _asked_postings(index.postings, asked, pieces)
+        runs = _runs(_each_position(lone), range(1), has_prefixes)
+        if run_length > 1:
+            runs = runs.union(_runs(_with_following(_each_position(adjacent)), range(1, run_length), has_prefixes))
 
-    found = pieces.attach_to(_runs(tokens, run_length, has_prefixes), "key").withColumn("start", F.expr("pos - shift"))
+    found = pieces.attach_to(runs, "key").withColumn("start", F.expr("pos - shift"))
     if has_prefixes:
         found = found.where("startswith(last_token, prefix)")
-    if asked.facts["longest"] > PIECE_TOKENS:
+    if asked.facts["n_divided"]:
         found = found.groupBy(*_OCCURRENCE, "n_pieces").count().where("count = n_pieces")
     return found.select(*_OCCURRENCE)
 
@@ -74,14 +80,15 @@ def _pieces(phrases: DataFrame) -> DataFrame:
         sequence(0, size(words) - 1, {PIECE_TOKENS}),
         step -> least(step, greatest(size(words) - {PIECE_TOKENS}, 0)))"""
     pieces = (
-        phrases.selectExpr("phrase", "split(phrase, ' ') AS words")
+        phrases.selectExpr("phrase", f"transform(split(phrase, '{_AFTER_PREFIX}'), part -> split(part, ' ')) AS parts")
+        .selectExpr("*", "posexplode(parts) AS (part_no, words)")
         .selectExpr("*", f"explode({shifts}) AS shift")
         .selectExpr("*", f"array_join(slice(words, shift + 1, {PIECE_TOKENS}), ' ') AS piece")
     )
     return pieces.selectExpr(
         "phrase",
-        "shift",
-        f"ceil(size(words) / {PIECE_TOKENS}) AS n_pieces",
+        "shift + size(flatten(slice(parts, 1, part_no))) AS shift",
+        f"aggregate(parts, 0L, (n, part) -> n + ceil(size(part) / {PIECE_TOKENS})) AS n_pieces",
         f"regexp_replace(piece, '(?<![^ ])([^ ]{{{PREFIX_KEY_CHARS}}})[^ ]*[*]', '$1*') AS key",
         "regexp_extract(piece, '(?<![^ ])([^ ]+)[*]') AS prefix",
     )
@@ -93,23 +100,36 @@ def _keys_of(token: str, has_prefixes: bool) -> list[str]:
     return [token, *(f"IF(length({token}) >= {n}, concat(left({token}, {n}), '*'), NULL)" for n in lengths)]
 
 
-def _pruned_postings(index: Index, asked: Sized) -> DataFrame:
-    """A join alone reads the whole index. A few terms are named in a filter that reaches Parquet."""
-    if asked.facts["n_tokens"] > MAX_PUSHED_TERMS:
-        return index.postings
+def _asked_postings(postings: DataFrame, asked: Sized, pieces: Sized) -> tuple[DataFrame, DataFrame]:
+    """The postings for pieces of one token, and those for longer pieces, which alone have to be put in order."""
+    lone = adjacent = None
+    if asked.small and asked.facts["n_tokens"] <= MAX_LISTED_TOKENS:
+        phrases = asked.rows.select("phrase").collect()
+        parts = {part for (phrase,) in phrases for part in re.split(_AFTER_PREFIX, phrase)}
+        lone = _pruned(postings, {part for part in parts if " " not in part})
+        adjacent = _pruned(postings, {word for part in parts if " " in part for word in part.split()})
+    if adjacent is None:
+        words = pieces.rows.where("contains(key, ' ')").selectExpr("explode(split(key, ' ')) AS word")
+        adjacent = _joinable(postings, pieces, words, asked.facts["n_prefixes"] > 0)
+    return lone or postings, adjacent
+
+
+def _pruned(postings: DataFrame, words: set[str]) -> DataFrame | None:
+    """A join alone reads the whole index. Terms are named in a filter that reaches Parquet, unless too many."""
+    prefixes = sorted(word for word in words if word.endswith("*"))
+    if len(words) > MAX_PUSHED_KEYS or len(prefixes) > MAX_PUSHED_PREFIXES:
+        return None
     # Tokens hold only letters and numbers, so they need no escaping.
-    words = sorted({word for (phrase,) in asked.rows.select("phrase").collect() for word in phrase.split()})
-    whole = ", ".join(f"'{word}'" for word in words if not word.endswith("*"))
-    tests = [f"startswith(term, '{word[:-1]}')" for word in words if word.endswith("*")]
-    return index.postings.where(" OR ".join([f"term IN ({whole})" if whole else "false", *tests]))
+    begins = F.expr(" OR ".join(["false", *(f"startswith(term, '{prefix[:-1]}')" for prefix in prefixes)]))
+    return postings.where(among("term", words.difference(prefixes)) | begins)
 
 
-def _tokens_among(postings: DataFrame, keys: Sized, has_prefixes: bool) -> DataFrame:
-    """One row per position. Terms that nobody asks for are dropped first, if that takes no shuffle."""
-    if keys.small:
-        is_asked = [F.expr(key).isin(keys.hinted()) for key in _keys_of("term", has_prefixes)]
-        postings = postings.where(reduce(or_, is_asked))
-    return _each_position(postings)
+def _joinable(postings: DataFrame, pieces: Sized, words: DataFrame, has_prefixes: bool) -> DataFrame:
+    """Drop the terms that are none of the pieces' ``words``, if that takes no shuffle."""
+    words = pieces.reduced(words.distinct())
+    if not words.small:
+        return postings
+    return postings.where(reduce(or_, (F.expr(key).isin(words.hinted()) for key in _keys_of("term", has_prefixes))))
 
 
 def _each_position(postings: DataFrame) -> DataFrame:
@@ -126,13 +146,13 @@ def _with_following(tokens: DataFrame) -> DataFrame:
     return tokens.selectExpr("*", *following)
 
 
-def _runs(tokens: DataFrame, longest: int, has_prefixes: bool) -> DataFrame:
-    """The ``key`` and the ``last_token`` of every run that begins with one of the tokens."""
-    run = ["term", *FOLLOWING][:longest]
+def _runs(tokens: DataFrame, n_following: range, has_prefixes: bool) -> DataFrame:
+    """The ``key`` and the ``last_token`` of every run of one of the tokens and ``n_following`` more."""
+    run = ["term", *FOLLOWING]
     variants = [
-        f"""{" || ' ' || ".join([*run[:n], key])}, {last}"""
-        for n, last in enumerate(run)
-        for key in _keys_of(last, has_prefixes)
+        f"""{" || ' ' || ".join([*run[:n], key])}, {run[n]}"""
+        for n in n_following
+        for key in _keys_of(run[n], has_prefixes)
     ]
     keyed = f"stack({len(variants)}, {', '.join(variants)}) AS (key, last_token)"
     return tokens.selectExpr("course_id", "field", "dl", "pos", keyed)

@@ -12,8 +12,8 @@ from aulario.operators import expressions, lookups, ranking, substrings
 from aulario.operators.index import Index
 from aulario.plans.inputs import any_catalog, saved_lookups, stored_catalog
 from aulario.session import concurrently
-from aulario.sources.scratch import measure, new_folder
-from aulario.sources.tables import write_table
+from aulario.sources.scratch import measure
+from aulario.sources.tables import next_output, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -81,19 +81,16 @@ def lookup_expression(
     spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The courses that meet nested conditions. Malformed lookups are written to ``output``."""
-    catalog = any_catalog(spark, data_dir, store)
     conditions = expressions.read_conditions(saved_lookups(spark, data_dir, "expression"))
-    conditions, facts = measure(conditions, n_malformed="count(problem)")
-    malformed = conditions.where("problem IS NOT NULL").select("lookup_id", "needle", "problem")
-    report = output or new_folder(spark, "malformed_lookups")
-    found, _ = concurrently(
-        spark,
-        lambda: expressions.lookup_expression(catalog.index, conditions),
-        lambda: write_table(malformed, report),
-    )
-    if facts["n_malformed"]:
-        logger.warning("%d malformed lookups are listed in %s", facts["n_malformed"], report)
-    return _titled(catalog, found)
+    return _meeting(any_catalog(spark, data_dir, store), conditions, output)
+
+
+def lookup_expression_columns(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Like ``lookup_expression``, from the stored index, for conditions that choose columns or join phrases by +."""
+    conditions = expressions.read_conditions(read_table(spark, data_dir, "column_lookups"), extended=True)
+    return _meeting(stored_catalog(spark, data_dir, store), conditions, output)
 
 
 def bm25_scores(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -108,5 +105,19 @@ def _answer(
     return _titled(catalog, find(catalog.index, saved_lookups(spark, data_dir, kind)))
 
 
+def _meeting(catalog: Catalog, conditions: DataFrame, output: str | None) -> DataFrame:
+    conditions, facts = measure(conditions, n_malformed="count(problem)")
+    malformed = conditions.where("problem IS NOT NULL").select("lookup_id", "needle", "problem")
+    report = next_output(conditions.sparkSession, output, "malformed_lookups")
+    found, _ = concurrently(
+        conditions.sparkSession,
+        lambda: expressions.lookup_expression(catalog.index, conditions),
+        lambda: write_table(malformed, report),
+    )
+    if facts["n_malformed"]:
+        logger.warning("%d malformed lookups are listed in %s", facts["n_malformed"], report)
+    return _titled(catalog, found)
+
+
 def _titled(catalog: Catalog, found: DataFrame) -> DataFrame:
     return lookups.with_course_columns(found, catalog.courses).select("lookup_id", "url", "title")

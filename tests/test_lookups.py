@@ -134,6 +134,34 @@ def test_saved_conditions_match_as_in_sqlite_and_malformed_ones_are_reported(spa
     assert {"c++", "NOT datos"} <= set(values(spark.read.parquet(f"{tmp_path}/report"), "needle"))
 
 
+def test_column_sets_and_joined_phrases_match_as_in_sqlite(spark, jumbled):
+    conditions = [
+        *('{title "TUTORIA" title}: abcd', "-title:abcd", "- { title description } : ^ab", "title:(a AND ba) NOT c"),
+        *("{title tutoria}:(-title:(abc OR de) AND b)", "title:(description:a) OR abcd + c", "a* + b* + c"),
+        *('^ab* + "a b" + c* + de', "tutoria:NEAR(a + b* c, 2)", 'abc + "?" + d*', '"a b c de"* + a*'),
+        *("{}:a", "{title price}:a", "title:title:a", "a + ^b", "a +", "-a", "NEAR(title:a b)", "title:(a) b"),
+    ]
+    found = ids_per_lookup(
+        spark,
+        lambda index, table: expressions.lookup_expression(index, expressions.read_conditions(table, extended=True)),
+        [{"needle": text} for text in conditions],
+        jumbled,
+        build_index,
+    )
+    match = full_text_table(jumbled)
+    assert dict(zip(conditions, found)) == {text: sorted(match(text)) for text in conditions}
+
+
+def test_saved_column_conditions_match_as_in_sqlite(spark, data_dir, given):
+    match, courses = full_text_table(given("courses")), {course["course_id"]: course for course in given("courses")}
+    expected = [
+        {"lookup_id": lookup["lookup_id"], "url": courses[found]["url"], "title": courses[found]["title"]}
+        for lookup in given("column_lookups")
+        for found in match(lookup["needle"])
+    ]
+    assert_same_rows(jobs.lookup_expression_columns(spark, data_dir), expected)
+
+
 def test_scores_equal_those_of_sqlite(spark, jumbled):
     lists = [["a"], ["de de", "c"], ["ab", "ab", "b c a"], ["abcd b", "missing"]]
     table = frame(spark, "lookup_id bigint, phrases array<string>", enumerate(lists))
