@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _TOKEN_CHARS = r"\p{L}\p{N}\p{Co}"
+# A token as it stands in a text, with its combining accents.
+WRITTEN_TOKEN = rf"[{_TOKEN_CHARS}][{_TOKEN_CHARS}\x{{300}}-\x{{36f}}]*"
 _COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 # Lower-case Latin letters that decompose into a base letter and accents, and those base letters.
@@ -34,7 +36,7 @@ def tokens(text: Column | str) -> Column:
 
 def token_count(text: Column | str) -> Column:
     """The size of :func:`tokens`, without the cost of folding them."""
-    return F.regexp_count(text, F.lit(rf"[{_TOKEN_CHARS}][{_TOKEN_CHARS}\x{{300}}-\x{{36f}}]*"))
+    return F.regexp_count(text, F.lit(WRITTEN_TOKEN))
 
 
 def phrase_key(text: Column | str) -> Column:
