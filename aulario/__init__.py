@@ -5,10 +5,11 @@ import sys
 from pyspark import cloudpickle
 
 from aulario.catalog import Catalog
+from aulario.saving import save_record
 from aulario.session import build_session
 from aulario.sources.store import Store
 
-__all__ = ["Catalog", "Store", "build_session"]
+__all__ = ["Catalog", "Store", "build_session", "save_record"]
 
 # The few helpers that run in tasks travel with them, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

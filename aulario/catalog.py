@@ -7,7 +7,9 @@ batch job and a stream apply changes through the same code and commit them whole
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,12 @@ from aulario.operators import changes, lookups, ranking, records, similarity, th
 from aulario.operators.changes import Delta
 from aulario.operators.constraints import screen
 from aulario.operators.expressions import lookup_expression, read_conditions
-from aulario.operators.index import Index, build_index, scan_index
-from aulario.operators.search import DEFAULT_TOP_K, Searches, search_batch
+from aulario.operators.index import Index, build_index, scan_index, summed
+from aulario.operators.partitioning import Sized
+from aulario.operators.search import DEFAULT_TOP_K, Searches
 from aulario.operators.similarity import StopWords
+from aulario.operators.single_search import search_once
+from aulario.operators.snippets import search_snippets
 from aulario.operators.substrings import lookup_substring
 from aulario.operators.thesaurus import Thesaurus
 from aulario.session import concurrently
@@ -30,24 +35,22 @@ from aulario.sources.tables import one_row
 
 logger = logging.getLogger(__name__)
 
-COURSES = Table("courses", SCHEMAS["courses"], ("course_id",))
+COURSES = Table("courses", SCHEMAS["courses"], ("course_id",), sort_by=("url",))
 POSTINGS = Table(
     "postings",
     "term string, course_id bigint, field string, positions array<int>, dl bigint",
     ("course_id",),
     sort_by=("term", "course_id"),
 )
-LENGTHS = Table("lengths", "course_id bigint, dl bigint", ("course_id",))
+LENGTHS = Table("lengths", "course_id bigint, dl bigint", ("course_id",), sort_by=("course_id",))
 TOTALS = Table("totals", "n_docs bigint, total_tokens bigint")
 TERMS = Table("terms", SCHEMAS["terms"], ("term_id",))
 SYNONYMS = Table("synonyms", SCHEMAS["synonyms"], ("term_id",))
 # Rows that were set aside, as JSON, under the name of their source and their key there.
 REFUSED = Table("refused", "source string, row_key string, reason string, row string", ("source", "row_key"))
-# Per URL, the newest change and capture applied, by which late and repeated ones are recognised.
-APPLIED_CHANGES = Table("applied_changes", "url string, change_id bigint", ("url",))
-APPLIED_CAPTURES = Table("applied_captures", "url string, fetched_at timestamp, capture_id bigint", ("url",))
-
-_NO_HEADWORD = "term_id is unknown"
+# Per URL, the newest changes and capture applied, by which late and repeated ones are recognised.
+APPLIED_CHANGES = Table("applied_changes", "url string, upsert_id bigint, delete_id bigint", ("url",), ("url",))
+APPLIED_CAPTURES = Table("applied_captures", "url string, fetched_at timestamp, capture_id bigint", ("url",), ("url",))
 
 
 @dataclass(frozen=True)
@@ -84,27 +87,31 @@ class Catalog:
     def lookup_ranked(self, words: str, top: int = 50) -> DataFrame:
         """The ``top`` most relevant of the courses that hold all of the words."""
         found = ranking.lookup_ranked(self.index, self._lookup(words), top)
-        return _results(lookups.with_course_columns(found, self.courses))
+        return lookups.with_course_columns(found, self.courses).select("rank", "course_id", "url", "title", "score")
 
     def lookup_substring(self, fragment: str) -> DataFrame:
         """``url, title`` of the courses that contain a piece of text. The index isn't used."""
         return self._titled(lookup_substring(self.courses, self._lookup(fragment)))
 
     def match(self, condition: str) -> DataFrame:
-        """``url, title`` for a condition such as ``(python OR datos) NOT title:mark*``."""
-        conditions = read_conditions(self._lookup(condition))
+        """``url, title`` for a condition such as ``(python OR datos) NOT {title tutoria}:mark*``."""
+        conditions = read_conditions(self._lookup(condition), extended=True)
         if problem := conditions.first()["problem"]:
             raise ValueError(f"Malformed condition: {problem}.")
         return self._titled(lookup_expression(self.index, conditions))
 
     def search(self, interests: str, top: int = DEFAULT_TOP_K) -> DataFrame:
         """The ``top`` courses for comma-separated interests and their synonyms; all if negative."""
-        return _results(search_batch(self.index, self.courses, self.one_search(interests, top)))
+        return search_once(self.index, self.courses, self.thesaurus, self._request(interests), top)
+
+    def search_snippets(self, interests: str, top: int = DEFAULT_TOP_K) -> DataFrame:
+        """Like ``search``, with each result's best passage, in which the hits are marked."""
+        found = search_snippets(self.index, self.courses, self.one_search(interests, top))
+        return found.select("rank", "course_id", "url", "title", "score", "snippet")
 
     def one_search(self, interests: str, top: int = DEFAULT_TOP_K) -> Searches:
         """A single request, in the form that the search operators take."""
-        request = self._row("search_requests", query_id=1, interests=interests, top_k=top)
-        return Searches.of(request, self.thesaurus)
+        return Searches.of(self._request(interests), self.thesaurus, top)
 
     def compare_ids(self, a: int, b: int, stop_words: StopWords = SPANISH_STOP_WORDS) -> DataFrame:
         """One row with the ``similarity`` of two courses named by id."""
@@ -129,6 +136,9 @@ class Catalog:
     def _row(self, table: str, **values) -> DataFrame:
         return one_row(self.courses.sparkSession, SCHEMAS[table], **values)
 
+    def _request(self, interests: str) -> DataFrame:
+        return self._row("search_requests", query_id=1, interests=interests)
+
     def _lookup(self, needle: str) -> DataFrame:
         return self._row("word_lookups", lookup_id=1, needle=needle)
 
@@ -146,10 +156,12 @@ def create(
     courses: DataFrame | None = None,
     terms: DataFrame | None = None,
     synonyms: DataFrame | None = None,
+    keep_orphans: bool = False,
 ) -> None:
     """Create the catalog's tables, loaded with the given rows, unless they exist already.
 
     Ids are kept. Rows that break a key, not-null or parent rule are set aside in ``REFUSED``.
+    With ``keep_orphans``, synonyms whose headword is missing are loaded too.
     """
     if exists(store.snapshot()):
         return
@@ -161,22 +173,33 @@ def create(
             loads.append(lambda: _load_courses(commit, courses))
         if terms is not None or synonyms is not None:
             words = Thesaurus(terms or commit.read(TERMS), synonyms or commit.read(SYNONYMS))
-            loads.append(lambda: _load_thesaurus(commit, words))
+            loads.append(lambda: _load_thesaurus(commit, words, keep_orphans))
         concurrently(store.root.spark, *loads)
 
 
-def apply_changes(commit: Transaction, log: DataFrame) -> None:
-    """Apply upserts and deletes as if in ``change_id`` order, skipping those already overtaken."""
+def apply_changes(commit: Transaction, log: DataFrame, only_kind: str | None = None) -> None:
+    """Apply upserts and deletes as if in ``change_id`` order, each once, skipping those already overtaken.
+
+    With ``only_kind``, the other kind is ignored, in the log and among the changes applied before.
+    """
+    log = log.where(F.col("change_kind") == only_kind) if only_kind else log
+    unspent = partial(changes.not_yet_applied, only_kind=only_kind)
     concurrently(
         log.sparkSession,
         lambda: set_aside(commit, "course_changes", changes.with_refusals(log), "change_id"),
-        lambda: _merge_newer(commit, changes.net_changes(log), APPLIED_CHANGES, reapply=False),
+        lambda: _merge_once(commit, changes.net_changes(log), APPLIED_CHANGES, unspent),
     )
 
 
-def save_records(commit: Transaction, newest: DataFrame) -> None:
+def save_captured(commit: Transaction, newest: DataFrame) -> None:
     """Upsert one saved course record per URL, unless a newer capture of it was applied before."""
-    _merge_newer(commit, changes.as_upserts(newest), APPLIED_CAPTURES, reapply=True)
+
+    def not_overtaken(net: DataFrame, applied: DataFrame) -> DataFrame:
+        order = F.struct(*records.CAPTURE_ORDER)
+        known = net.join(applied.select("url", order.alias("applied")), "url", "left")
+        return known.where(F.col("applied").isNull() | (order >= F.col("applied")))
+
+    _merge_once(commit, changes.as_upserts(newest), APPLIED_CAPTURES, not_overtaken)
 
 
 def load_crawl(commit: Transaction, links: DataFrame, captured: DataFrame) -> dict[str, int]:
@@ -194,21 +217,38 @@ def load_crawl(commit: Transaction, links: DataFrame, captured: DataFrame) -> di
     concurrently(
         links.sparkSession,
         lambda: set_aside(commit, "links", outcomes.select("url", "capture_id", "status", "reason"), "url"),
-        lambda: save_records(commit, outcomes.where("status = 'saved'")),
+        lambda: save_captured(commit, outcomes.where("status = 'saved'")),
     )
     commit.marks.update({f"last_crawl_{name}": total for name, total in totals.items()})
     logger.info("Crawl loaded into %s: %s", commit.root.uri, totals)
     return totals
 
 
+def merge(commit: Transaction, batch: changes.Batch, order: Sequence[str] = ("url",)) -> Delta:
+    """Write a batch of net changes, numbering new courses by ``order``."""
+    delta = changes.resolve(commit.read(COURSES), batch, commit.marks["last_course_id"], order)
+    write_delta(commit, delta)
+    return delta
+
+
 def write_delta(commit: Transaction, delta: Delta) -> None:
     """Change courses, postings, lengths and totals. Only the added rows are indexed."""
-    remaining = _stored_index(commit).without(delta.ended.hinted())
+    remaining = _totals_without(commit, delta.ended)
     commit.delete(delta.ended.rows, COURSES, POSTINGS, LENGTHS)
     _add_courses(commit, delta.rows, remaining)
     commit.marks["last_course_id"] = delta.last_id
 
 
+def repair_index(commit: Transaction, course_ids: DataFrame) -> None:
+    """Index these courses anew from the catalog, which stays as it is. Ids that it lacks leave the index."""
+    ids = Sized.of(course_ids.select("course_id"), highest="max(course_id)")
+    if ids.n_rows:
+        remaining = _totals_without(commit, ids)
+        commit.delete(ids.rows, POSTINGS, LENGTHS)
+        _index(commit, ids.matching(commit.read(COURSES), "course_id"), remaining)
+        commit.marks["last_course_id"] = max(commit.marks["last_course_id"], ids.facts["highest"])
+
+
 def seed_thesaurus(commit: Transaction, edits: DataFrame) -> Thesaurus:
     """Apply the ``add`` edits and return the headwords and synonyms that were new."""
     edits = thesaurus.with_edit_refusals(edits)
@@ -236,12 +276,6 @@ def set_aside(commit: Transaction, source: str, rows: DataFrame, key: str) -> No
     commit.upsert(REFUSED, refused.distinct())
 
 
-def synonyms_without_headword(snapshot: Snapshot) -> DataFrame:
-    """The synonyms that are held aside because their headword was missing when they were loaded."""
-    held = snapshot.read(REFUSED).where(f"source = '{SYNONYMS.name}' AND reason = '{_NO_HEADWORD}'")
-    return held.select(F.from_json("row", SYNONYMS.schema).alias("row")).select("row.*")
-
-
 def _stored_index(snapshot: Snapshot) -> Index:
     totals = snapshot.read(TOTALS)
     if not snapshot.parts[TOTALS.name]:
@@ -249,39 +283,42 @@ def _stored_index(snapshot: Snapshot) -> Index:
     return Index(snapshot.read(POSTINGS), snapshot.read(LENGTHS), totals)
 
 
-def _stored_thesaurus(snapshot: Snapshot) -> Thesaurus:
-    return Thesaurus(snapshot.read(TERMS), snapshot.read(SYNONYMS))
+def _totals_without(snapshot: Snapshot, ended: Sized) -> DataFrame:
+    """Rows that add up to the totals without these courses. Only their own lengths are read."""
+    index = _stored_index(snapshot)
+    return index.totals.union(ended.matching(index.lengths, "course_id").selectExpr("-1L", "-dl"))
 
 
-def _results(found: DataFrame) -> DataFrame:
-    return found.select("rank", "course_id", "url", "title", "score")
+def _stored_thesaurus(snapshot: Snapshot) -> Thesaurus:
+    return Thesaurus(snapshot.read(TERMS), snapshot.read(SYNONYMS))
 
 
 def _load_courses(commit: Transaction, courses: DataFrame) -> None:
     screened = screen(courses, "course_id", unique=["url"], required=["title"])
     if not screened.all_pass:
         set_aside(commit, COURSES.name, screened.rows, "course_id")
-    _add_courses(commit, screened.accepted, _stored_index(commit))
+    _add_courses(commit, screened.accepted, _stored_index(commit).totals)
     commit.marks["last_course_id"] = screened.highest_id
 
 
-def _add_courses(commit: Transaction, courses: DataFrame, others: Index) -> None:
-    """Append courses and their index entries. ``others`` is the index of the courses that stay."""
+def _add_courses(commit: Transaction, courses: DataFrame, other_totals: DataFrame) -> None:
+    concurrently(
+        courses.sparkSession, lambda: _index(commit, courses, other_totals), lambda: commit.append(COURSES, courses)
+    )
+
+
+def _index(commit: Transaction, courses: DataFrame, other_totals: DataFrame) -> None:
+    """Append the index entries of ``courses``. ``other_totals`` add up to those of the courses that stay."""
     added = build_index(courses)
 
     def write_statistics() -> None:
         lengths = commit.append(LENGTHS, added.lengths)
-        commit.replace(TOTALS, others.plus(Index.over(added.postings, lengths)).totals)
+        commit.replace(TOTALS, summed(other_totals.union(lengths.selectExpr("1L", "dl"))))
 
-    concurrently(
-        courses.sparkSession,
-        lambda: commit.append(POSTINGS, added.postings),
-        lambda: commit.append(COURSES, courses),
-        write_statistics,
-    )
+    concurrently(courses.sparkSession, lambda: commit.append(POSTINGS, added.postings), write_statistics)
 
 
-def _load_thesaurus(commit: Transaction, given: Thesaurus) -> None:
+def _load_thesaurus(commit: Transaction, given: Thesaurus, keep_orphans: bool) -> None:
     spark = given.terms.sparkSession
     terms, synonyms = concurrently(
         spark,
@@ -290,11 +327,12 @@ def _load_thesaurus(commit: Transaction, given: Thesaurus) -> None:
     )
     if not terms.all_pass:
         set_aside(commit, TERMS.name, terms.rows, "term_id")
-    synonyms = (
-        synonyms.join(terms.accepted.selectExpr("term_id", "true AS has_headword"), "term_id", "left")
-        .withColumn("reason", F.expr(f"coalesce(reason, IF(has_headword, NULL, '{_NO_HEADWORD}'))"))
-        .drop("has_headword")
-    )
+    if not keep_orphans:
+        synonyms = (
+            synonyms.join(terms.accepted.selectExpr("term_id", "true AS has_headword"), "term_id", "left")
+            .withColumn("reason", F.expr("coalesce(reason, IF(has_headword, NULL, 'term_id is unknown'))"))
+            .drop("has_headword")
+        )
     concurrently(
         spark,
         lambda: _write_thesaurus(commit, Thesaurus(terms.accepted, synonyms.where("reason IS NULL")), given),
@@ -317,16 +355,12 @@ def _write_thesaurus(commit: Transaction, added: Thesaurus, seen: Thesaurus) ->
     )
 
 
-def _merge_newer(commit: Transaction, net: DataFrame, applied: Table, reapply: bool) -> None:
-    """Merge the net changes that are newer than what ``applied`` records for their URLs."""
-    batch = changes.Batch.of(net)
-    if applied.name in commit.parts:
-        order = f"struct({', '.join(applied.columns[1:])})"
-        known = batch.matching(commit.read(applied)).selectExpr("url", f"{order} AS applied")
-        is_newer = f"applied IS NULL OR {order} {'>=' if reapply else '>'} applied"
-        batch = changes.Batch.of(batch.rows.join(known, "url", "left").where(is_newer))
-    concurrently(
-        net.sparkSession,
-        lambda: write_delta(commit, changes.resolve(commit.read(COURSES), batch, commit.marks["last_course_id"])),
-        lambda: commit.upsert(applied, batch.rows),
-    )
+def _merge_once(
+    commit: Transaction, net: DataFrame, applied: Table, unspent: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Merge the net changes that are ``unspent``, given what ``applied`` records for their URLs."""
+    batch, has_history = changes.Batch.of(net), applied.name in commit.parts
+    commit.declare(applied)
+    if has_history:
+        batch = changes.Batch.of(unspent(batch.rows, batch.matching(commit.read(applied))))
+    concurrently(net.sparkSession, lambda: merge(commit, batch), lambda: commit.upsert(applied, batch.rows))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import importlib
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from typing import Any
 
@@ -16,18 +18,27 @@ from aulario.catalog import Catalog
 from aulario.operators.listings import MAX_PAGES
 from aulario.operators.search import DEFAULT_TOP_K
 from aulario.plans.inputs import load_crawl
+from aulario.plans.maintenance import ingest_by_crawl
+from aulario.saving import save_record
 from aulario.session import build_session
 from aulario.sources.store import Store
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+    """Run one command and print its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("aulario").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     if result is not None:
-        result.show(args.show, truncate=False)
+        _print(result if args.show is None else result.limit(args.show))
+
+
+def _print(result: DataFrame) -> None:
+    """Tab-separated, one partition at a time."""
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(result.columns)
+    lines.writerows(result.toLocalIterator())
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -36,7 +47,15 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _create(spark, args)
-    load_crawl(Store(spark, args.store), args.data_dir, args.pages, args.save_html)
+    if args.new_crawls or args.crawl is not None or args.start:
+        ingest_by_crawl(spark, args.data_dir, args.store, args.crawl, args.start, args.pages, args.save_html)
+    else:
+        load_crawl(Store(spark, args.store), args.data_dir, args.pages, args.save_html)
+
+
+def _save(spark: SparkSession, args: argparse.Namespace) -> None:
+    fields = dict(field.partition("=")[::2] for field in args.fields)
+    print(json.dumps(save_record(Store(spark, args.store), **fields).asDict()))
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -51,7 +70,8 @@ def _match(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Catalog.open(spark, args.store).search(args.interests, args.top).orderBy("rank")
+    stored = Catalog.open(spark, args.store)
+    return (stored.search_snippets if args.snippets else stored.search)(args.interests, args.top).orderBy("rank")
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,7 +104,7 @@ def _option(text: str) -> tuple[str, Any]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aulario", description=__doc__)
     parser.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
-    parser.add_argument("--show", type=int, default=50, help="the number of rows to print")
+    parser.add_argument("--show", type=int, help="print only this many rows")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run, summary: str) -> argparse.ArgumentParser:
@@ -99,6 +119,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("data_dir")
     load.add_argument("--pages", type=int, default=MAX_PAGES, help="the last listing page to follow")
     load.add_argument("--save-html", action="store_true")
+    scope = load.add_mutually_exclusive_group()
+    scope.add_argument("--new-crawls", action="store_true", help="load only the crawls that aren't loaded yet")
+    scope.add_argument("--start", help="load only the new crawls that began at this URL")
+    scope.add_argument("--crawl", type=int, help="load only the crawl with this id")
+
+    save = command("save", _save, "insert one course, or replace the one at its URL")
+    save.add_argument("fields", nargs="+", metavar="field=value")
 
     lookup = command("lookup", _lookup, "find the courses that hold some words")
     lookup.add_argument("text")
@@ -112,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     search = command("search", _search, "rank courses for comma-separated interests")
     search.add_argument("interests")
     search.add_argument("--top", type=int, default=DEFAULT_TOP_K)
+    search.add_argument("--snippets", action="store_true", help="show each result's best passage")
 
     sides = command("compare", _compare, "score how alike two courses are").add_mutually_exclusive_group(required=True)
     sides.add_argument("--ids", nargs=2, type=int)

@@ -1,5 +1,7 @@
 """Where the supported sites show their values. Pass other layouts to read other sites."""
 
+from typing import NamedTuple
+
 from aulario.functions.selectors import Each, Labelled, Layout, Link, Selector, Text
 
 _ANCHOR = Selector("a", attribute="href")
@@ -50,6 +52,14 @@ COURSE_PAGE: Layout = {
     "description": _section("course-wrapper-seccion course-wrapper-content--presentation"),
 }
 
+
+class SiteLayout(NamedTuple):
+    """The two kinds of page that a load reads."""
+
+    listing: Layout = LISTING_PAGE
+    course: Layout = COURSE_PAGE
+
+
 # An ordinary article with a menu and an advertisement.
 ARTICLE_PAGE: Layout = {
     "title": Text(Selector("h1")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from aulario.operators.partitioning import Sized
 from aulario.sources.schemas import COURSE_COLUMNS, RECORD_COLUMNS
 from aulario.sources.scratch import checkpoint, measure
 
+KINDS = ("upsert", "delete")
+
 _NEEDS_ID = "NOT is_gone AND (course_id IS NULL OR was_deleted)"
 
 
@@ -28,8 +31,8 @@ class Batch:
         return cls(rows, Sized.of(rows.select("url")))
 
     def matching(self, stored: DataFrame) -> DataFrame:
-        """The stored rows at the batch's URLs. For a small batch nothing stored is shuffled."""
-        return stored.join(self.urls.hinted(), "url", "left_semi")
+        """The stored rows at the batch's URLs. A small batch reads only the files that hold them."""
+        return self.urls.matching(stored, "url")
 
 
 @dataclass(frozen=True)
@@ -67,13 +70,31 @@ def net_changes(changes: DataFrame) -> DataFrame:
     """Per URL, what applying its accepted changes in ``change_id`` order comes to.
 
     That is the last change's record, ``is_gone`` if that is a delete, and ``was_deleted`` if any is.
+    ``upsert_id`` and ``delete_id`` are the highest ids of each kind.
     """
     last = F.struct("change_id", F.expr("change_kind = 'delete' AS is_gone"), *RECORD_COLUMNS[1:])
     per_url = with_refusals(changes).where("reason IS NULL").groupBy("url").agg(
         F.max_by(last, "change_id").alias("last"),
-        F.expr("bool_or(change_kind = 'delete') AS was_deleted"),
+        *(F.expr(f"max(IF(change_kind = '{kind}', change_id, NULL)) AS {kind}_id") for kind in KINDS),
+    )
+    return per_url.selectExpr("url", "last.*", "upsert_id", "delete_id", "delete_id IS NOT NULL AS was_deleted")
+
+
+def not_yet_applied(net: DataFrame, applied: DataFrame, only_kind: str | None = None) -> DataFrame:
+    """What is left of net changes after the ``applied`` ones (``url, upsert_id, delete_id``).
+
+    A change is spent once a later one has been applied, or a later one of ``only_kind`` if that is given.
+    In particular, a spent delete doesn't cost the course its id again.
+    """
+    known = applied.selectExpr("url", *(f"{kind}_id AS applied_{kind}" for kind in KINDS))
+    mark = f"applied_{only_kind}" if only_kind else "greatest(applied_upsert, applied_delete)"
+    newer = net.join(known, "url", "left").where(f"(change_id <= {mark}) IS NOT TRUE")
+    return newer.withColumns(
+        {
+            "was_deleted": F.expr(f"was_deleted AND (delete_id <= {mark}) IS NOT TRUE"),
+            **{f"{kind}_id": F.greatest(f"{kind}_id", f"applied_{kind}") for kind in KINDS},
+        }
     )
-    return per_url.select("url", "last.*", "was_deleted")
 
 
 def as_upserts(records: DataFrame) -> DataFrame:
@@ -86,17 +107,18 @@ def highest_id(courses: DataFrame) -> int:
     return courses.selectExpr("coalesce(max(course_id), 0)").first()[0]
 
 
-def assign_ids(records: DataFrame, last_id: int) -> DataFrame:
-    """Give records with distinct URLs consecutive ids above ``last_id``, in URL order."""
-    return numbered(records, ["url"], "course_id", after=last_id)
+def assign_ids(records: DataFrame, last_id: int, order: Sequence[str] = ("url",)) -> DataFrame:
+    """Give records with distinct URLs consecutive ids above ``last_id``, by default in URL order."""
+    return numbered(records, order, "course_id", after=last_id)
 
 
-def resolve(courses: DataFrame, batch: Batch, last_id: int) -> Delta:
-    """Match net changes with the stored courses. A course keeps its id unless it was deleted."""
+def resolve(courses: DataFrame, batch: Batch, last_id: int, order: Sequence[str] = ("url",)) -> Delta:
+    """Match net changes with the stored courses. A course keeps its id unless deleted; new ids follow ``order``."""
     stored = batch.matching(courses.select("url", "course_id"))
     matched, facts = measure(batch.rows.join(stored, "url", "left"), n_new=f"count_if({_NEEDS_ID})")
     rows = matched.where(f"NOT is_gone AND NOT ({_NEEDS_ID})").select(*COURSE_COLUMNS)
     if facts["n_new"]:
-        rows = rows.unionByName(assign_ids(matched.where(_NEEDS_ID).select(*RECORD_COLUMNS), last_id))
+        new = assign_ids(matched.where(_NEEDS_ID).drop("course_id"), last_id, order)
+        rows = rows.union(new.select(*COURSE_COLUMNS))
     ended = batch.urls.narrowed(matched.select("course_id").dropna())
     return Delta(ended, rows, last_id + facts["n_new"])

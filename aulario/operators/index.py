@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.scoring import bm25_idf
 from aulario.functions.text import token_count, tokens
-from aulario.operators.partitioning import spread
+from aulario.operators.partitioning import Sized, spread
 from aulario.sources.schemas import INDEXED_FIELDS
 
 FOLLOWING = ("next_term", "next_but_one")
@@ -36,7 +36,7 @@ class Index:
     @classmethod
     def over(cls, postings: DataFrame, lengths: DataFrame) -> Index:
         """An index whose totals are summed from its lengths."""
-        totals = _summed(lengths.selectExpr("1L AS n_docs", "dl AS total_tokens"))
+        totals = summed(lengths.selectExpr("1L AS n_docs", "dl AS total_tokens"))
         return cls(postings, lengths, totals)
 
     @property
@@ -50,7 +50,7 @@ class Index:
         return Index(
             postings=self.postings.join(course_ids, "course_id", "left_anti"),
             lengths=self.lengths.join(course_ids, "course_id", "left_anti"),
-            totals=_summed(self.totals.union(removed.selectExpr("-1L", "-dl"))),
+            totals=summed(self.totals.union(removed.selectExpr("-1L", "-dl"))),
         )
 
     def plus(self, other: Index) -> Index:
@@ -59,7 +59,7 @@ class Index:
         return Index(
             postings=self.postings.select(*shared).union(other.postings.select(*shared)),
             lengths=self.lengths.unionByName(other.lengths),
-            totals=_summed(self.totals.unionByName(other.totals)),
+            totals=summed(self.totals.unionByName(other.totals)),
         )
 
 
@@ -115,6 +115,34 @@ def vocabulary(index: Index) -> DataFrame:
     return term_statistics(index).withColumn("idf", bm25_idf("n_courses", index.totals.first()["n_docs"]))
 
 
+def discrepancies(stored: Index, courses: DataFrame) -> DataFrame:
+    """``course_id, url, problem, n_missing, n_surplus`` for the courses on which index and catalog disagree.
+
+    A course is ``unindexed``, ``orphaned`` (only the index has it) or ``stale``. The numbers count single
+    positions of terms. Checksums are compared first, so only the postings of such courses are shuffled.
+    """
+    fresh = build_index(courses)
+
+    def checksums(index: Index, is_stored: bool) -> DataFrame:
+        postings = index.postings.selectExpr("course_id", "xxhash64(term, field, positions) AS checksum")
+        return postings.union(index.lengths.selectExpr("course_id", "0L")).withColumn("is_stored", F.lit(is_stored))
+
+    problem = """CASE WHEN NOT any(is_stored) THEN 'unindexed'
+                      WHEN every(is_stored) THEN 'orphaned'
+                      WHEN bit_xor(checksum) != 0 THEN 'stale' END AS problem"""
+    judged = checksums(stored, True).union(checksums(fresh, False)).groupBy("course_id").agg(F.expr(problem))
+    suspects = Sized.of(judged.where("problem IS NOT NULL"))
+    current = suspects.matching(courses, "course_id")
+    held = suspects.matching(stored.postings, "course_id").withColumnRenamed("positions", "held")
+    entries = build_index(current).postings.join(held, ["course_id", "term", "field"], "full")
+    counts = entries.groupBy("course_id").agg(
+        F.expr("sum(array_size(array_except(positions, coalesce(held, array())))) AS n_missing"),
+        F.expr("sum(array_size(array_except(held, coalesce(positions, array())))) AS n_surplus"),
+    )
+    report = current.select("course_id", "url").join(suspects.rows, "course_id", "right")
+    return report.join(counts, "course_id", "left").fillna(0, ["n_missing", "n_surplus"])
+
+
 def _each_field(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
     tokenized = spread(courses, "course_id").select("course_id", *(tokens(name).alias(name) for name in fields))
     length = " + ".join(f"coalesce(array_size({name}), 0L)" for name in fields)
@@ -129,7 +157,8 @@ def _lengths(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
     return spread(courses, "course_id").select("course_id", length.alias("dl"))
 
 
-def _summed(shares: DataFrame) -> DataFrame:
+def summed(shares: DataFrame) -> DataFrame:
+    """The one row of totals that rows of ``n_docs, total_tokens`` add up to."""
     return shares.selectExpr(
         "coalesce(sum(n_docs), 0) AS n_docs", "coalesce(sum(total_tokens), 0) AS total_tokens"
     )

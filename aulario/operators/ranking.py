@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scoring import best_score_first, bm25_idf, bm25_impact
-from aulario.functions.text import tokens
 from aulario.operators.index import Index
 from aulario.operators.lookups import phrase_keys, words_of
 from aulario.operators.ordering import top
@@ -86,10 +85,3 @@ def lookup_ranked(index: Index, lookups: DataFrame, k: int = 50) -> DataFrame:
     asked = phrase_table(words.selectExpr("lookup_id", "size(keys) AS n_words", "explode_outer(keys) AS phrase"))
     scores = Relevance.of(index, asked).scores("lookup_id", "n_words").where("n_held = n_words")
     return top(scores.select("lookup_id", "course_id", "score"), ["lookup_id"], by_relevance(), k)
-
-
-def search_passages(index: Index, passages: DataFrame, key: str, k: int = 20) -> DataFrame:
-    """The ``k`` best matches for each passage, whose ``text`` asks for its distinct tokens."""
-    words = passages.select(key, F.explode(F.array_distinct(tokens("text"))).alias("phrase"))
-    scores = Relevance.of(index, phrase_table(words)).scores(key).drop("n_held")
-    return top(scores, [key], by_relevance(), k)

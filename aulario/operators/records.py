@@ -64,19 +64,34 @@ def course_records(captures: DataFrame, layout: Layout = COURSE_PAGE, save_html:
     return gated.selectExpr("capture_id", "crawl_id", "fetched_at", *record, "status", "reason")
 
 
-def newest_captures(captures: DataFrame, *scope: str) -> DataFrame:
-    """Per URL, and per any further ``scope`` columns, the newest capture."""
-    return latest(captures, ["url", *scope], CAPTURE_ORDER)
+def newest_captures(captures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The newest capture, with its redelivered copies, for each ``wanted`` row: a ``url`` and any further columns.
 
+    The winners are chosen on narrow columns and the pages then filtered by id, so no HTML is sorted.
+    """
+    keys = wanted.columns
+    newest = latest(captures.select(*keys, *CAPTURE_ORDER), keys, CAPTURE_ORDER).join(wanted, keys, "left_semi")
+    ids = Sized.of(newest.select("capture_id"))
+    return captures.join(ids.hinted() if ids.small else ids.rows.hint("shuffle_hash"), "capture_id", "left_semi")
+
+
+def newest_records(
+    captures: DataFrame, wanted: DataFrame, layout: Layout = COURSE_PAGE, save_html: bool = False
+) -> DataFrame:
+    """The record of each of the ``newest_captures``, once."""
+    return course_records(newest_captures(captures, wanted), layout, save_html).distinct()
 
-def deciding_records(captures: DataFrame, layout: Layout = COURSE_PAGE, save_html: bool = False) -> DataFrame:
-    """The records among which each URL's newest and newest saved ones are.
+
+def deciding_records(
+    captures: DataFrame, urls: DataFrame, layout: Layout = COURSE_PAGE, save_html: bool = False
+) -> DataFrame:
+    """The records among which the newest and the newest saved one of each of the ``urls`` are.
 
     Parsing costs far more than shuffling, so older captures are read only where the newest is unusable.
     """
-    newest = checkpoint(course_records(newest_captures(captures), layout, save_html))
+    newest = checkpoint(course_records(newest_captures(captures, urls.select("url")), layout, save_html))
     unusable = Sized.of(newest.where("status != 'saved'").select("url"))
-    older = captures.where("html IS NOT NULL").join(unusable.hinted(), "url", "left_semi")
+    older = unusable.attach_to(captures, "url", how="left_semi", salt_by="capture_id").where("html IS NOT NULL")
     return newest.union(course_records(older, layout, save_html))
 
 
@@ -89,8 +104,12 @@ def link_outcomes(links: DataFrame, records: DataFrame) -> DataFrame:
     """Per linked URL, its newest saved record; failing that, the newest reason why it has none."""
     usable_first = records.withColumn("usable", F.expr("status = 'saved'"))
     best = latest(usable_first, ["url"], ["usable", *CAPTURE_ORDER]).drop("usable")
-    outcomes = links.select("url").distinct().join(best, "url", "left")
-    return outcomes.withColumns(
+    return with_unvisited(links.select("url").distinct(), best)
+
+
+def with_unvisited(links: DataFrame, records: DataFrame) -> DataFrame:
+    """Each of the distinct ``links`` with its one record; having none is an error."""
+    return links.join(records, links.columns, "left").withColumns(
         {
             "reason": F.expr("IF(status IS NULL, 'never visited', reason)"),
             "status": F.expr("coalesce(status, 'error')"),
@@ -101,8 +120,8 @@ def link_outcomes(links: DataFrame, records: DataFrame) -> DataFrame:
 def attach_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
     """Each linked URL with the number of its captures and the newest of them, if any."""
     counts = captures.groupBy("url").agg(F.count_distinct("capture_id").alias("n_captures"))
-    newest = newest_captures(captures.select("url", "capture_id", "html", "fetched_at"))
-    urls = links.select("url").distinct()
+    urls = checkpoint(links.select("url").distinct())
+    newest = newest_captures(captures, urls).select("url", "capture_id", "html", "fetched_at").distinct()
     return urls.join(counts, "url", "left").join(newest, "url", "left").fillna({"n_captures": 0})
 
 

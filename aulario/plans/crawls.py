@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aulario.operators import audits, listings, records
 from aulario.operators.listings import MAX_PAGES
 from aulario.plans.inputs import current_courses
+from aulario.sources.scratch import checkpoint
 from aulario.sources.tables import read_table, write_table
 
 
@@ -30,27 +31,24 @@ def attach_pages(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES)
 
 def ingest_summary(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """The totals of each crawl: links found, courses saved, pages skipped and errors."""
-    in_crawls = read_table(spark, data_dir, "detail_pages").where("crawl_id IS NOT NULL")
-    return audits.ingest_summary(
-        read_table(spark, data_dir, "listing_pages"),
-        _links(spark, data_dir, max_pages),
-        _newest_verdicts(in_crawls, "crawl_id"),
-    )
+    links = checkpoint(_links(spark, data_dir, max_pages).select("crawl_id", "url"))
+    verdicts = _newest_verdicts(spark, data_dir, links)
+    return audits.ingest_summary(read_table(spark, data_dir, "listing_pages"), links, verdicts)
 
 
 def refetch_queue(
     spark: SparkSession, data_dir: str, output: str | None = None, max_pages: int = MAX_PAGES
 ) -> DataFrame:
     """Write the links that still need a visit after stopped or failing crawls."""
-    verdicts = _newest_verdicts(read_table(spark, data_dir, "detail_pages"))
-    queue = audits.refetch_queue(_links(spark, data_dir, max_pages), verdicts)
+    links = checkpoint(_links(spark, data_dir, max_pages).select("url", "fetched_at"))
+    queue = audits.refetch_queue(links, _newest_verdicts(spark, data_dir, links.select("url")))
     return write_table(queue, output, "refetch_queue")
 
 
 def recrawl_diff(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Preview a re-crawl: every stored field that differs on the course's newest page."""
-    captured = records.deciding_records(read_table(spark, data_dir, "detail_pages"))
-    return audits.recrawl_diff(current_courses(spark, data_dir, store), captured)
+    courses = current_courses(spark, data_dir, store)
+    return audits.recrawl_diff(courses, records.deciding_records(read_table(spark, data_dir, "detail_pages"), courses))
 
 
 def course_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,5 +82,5 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.course_records(read_table(spark, data_dir, "detail_pages"))
 
 
-def _newest_verdicts(captures: DataFrame, *scope: str) -> DataFrame:
-    return records.course_records(records.newest_captures(captures, *scope), records.only("title"))
+def _newest_verdicts(spark: SparkSession, data_dir: str, links: DataFrame) -> DataFrame:
+    return records.newest_records(read_table(spark, data_dir, "detail_pages"), links, records.only("title"))

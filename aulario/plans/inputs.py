@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulario import catalog
 from aulario.catalog import Catalog
+from aulario.layouts import SiteLayout
 from aulario.operators.listings import MAX_PAGES, crawl_links
 from aulario.operators.records import deciding_records
 from aulario.operators.similarity import StopWords, stop_list
 from aulario.sources.schemas import SCHEMAS
-from aulario.sources.scratch import new_folder
+from aulario.sources.scratch import checkpoint, new_folder
 from aulario.sources.store import Store
 from aulario.sources.tables import no_rows, read_table
 
@@ -25,13 +26,17 @@ def any_store(spark: SparkSession, location: str | None) -> Store:
 
 
 def loaded_store(
-    spark: SparkSession, data_dir: str, location: str | None, needs: tuple[str, ...] = COURSES_ONLY
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None,
+    needs: tuple[str, ...] = COURSES_ONLY,
+    keep_orphans: bool = False,
 ) -> Store:
     """A store with a catalog. One that serves a single job is loaded only with what that ``needs``."""
     store = any_store(spark, location)
     if not catalog.exists(store.snapshot()):
         names = CATALOG_TABLES if location else needs
-        catalog.create(store, **{name: read_table(spark, data_dir, name) for name in names})
+        catalog.create(store, **{name: read_table(spark, data_dir, name) for name in names}, keep_orphans=keep_orphans)
     return store
 
 
@@ -58,11 +63,14 @@ def current_courses(spark: SparkSession, data_dir: str, location: str | None) ->
     return stored_catalog(spark, data_dir, location).courses if location else read_table(spark, data_dir, "courses")
 
 
-def load_crawl(store: Store, data_dir: str, max_pages: int = MAX_PAGES, save_html: bool = False) -> Catalog:
+def load_crawl(
+    store: Store, data_dir: str, max_pages: int = MAX_PAGES, save_html: bool = False, layout: SiteLayout = SiteLayout()
+) -> Catalog:
     """Load the captured pages into a store's catalog, and give the catalog afterwards."""
     spark = store.root.spark
-    links = crawl_links(read_table(spark, data_dir, "listing_pages"), max_pages)
-    captured = deciding_records(read_table(spark, data_dir, "detail_pages"), save_html=save_html)
+    links = crawl_links(read_table(spark, data_dir, "listing_pages"), max_pages, layout.listing)
+    links = checkpoint(links.select("url").distinct())
+    captured = deciding_records(read_table(spark, data_dir, "detail_pages"), links, layout.course, save_html)
     with store.transaction() as commit:
         catalog.load_crawl(commit, links, captured)
     return Catalog.of(store.snapshot())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario import catalog
+from aulario import catalog, crawl_loads, saving
 from aulario.catalog import COURSES, SYNONYMS, TERMS, Catalog
+from aulario.layouts import SiteLayout
 from aulario.operators import changes, constraints, index, listings, records
 from aulario.operators.profiling import column_profile
 from aulario.operators.thesaurus import Thesaurus
@@ -45,10 +47,33 @@ def ingest_catalog(
     store: str | None = None,
     max_pages: int = listings.MAX_PAGES,
     save_html: bool = False,
+    layout: SiteLayout = SiteLayout(),
 ) -> DataFrame:
     """Load captured listing and course pages into the catalog and its index; give the courses."""
     target = inputs.loaded_store(spark, data_dir, store)
-    return inputs.load_crawl(target, data_dir, max_pages, save_html).courses
+    return inputs.load_crawl(target, data_dir, max_pages, save_html, layout).courses
+
+
+def ingest_by_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    crawl_id: int | None = None,
+    start_url: str | None = None,
+    max_pages: int = listings.MAX_PAGES,
+    save_html: bool = False,
+    layout: SiteLayout = SiteLayout(),
+) -> DataFrame:
+    """Load one crawl, one site's crawls or all that aren't loaded yet; give the courses and their crawl counts."""
+    target, pages = inputs.loaded_store(spark, data_dir, store), read_table(spark, data_dir, "listing_pages")
+    with target.transaction() as commit:
+        crawls = crawl_loads.pending_crawls(commit, pages, crawl_id, start_url)
+        if crawls.n_rows:
+            captures = read_table(spark, data_dir, "detail_pages")
+            crawl_loads.load_crawls(commit, crawls, pages, captures, max_pages, save_html, layout)
+    stored = target.snapshot()
+    courses = stored.read(COURSES).join(stored.read(crawl_loads.CRAWLED_URLS), "url", "left")
+    return courses.select(*COURSE_COLUMNS, "last_crawl_id", "n_crawls").fillna(0, "n_crawls")
 
 
 def crawl_to_answers(
@@ -82,7 +107,7 @@ def upsert_courses(spark: SparkSession, data_dir: str, store: str | None = None)
     last_id = target.snapshot().marks["last_course_id"]
     upserts = _pending(spark, data_dir, "upsert")
     touched = changes.net_changes(upserts).selectExpr("url", "true AS is_touched")
-    return _apply(target, upserts).courses.join(touched, "url", "left").selectExpr(
+    return _apply(target, upserts, "upsert").courses.join(touched, "url", "left").selectExpr(
         *COURSE_COLUMNS,
         f"""CASE WHEN course_id > {last_id} THEN 'inserted'
                  WHEN is_touched THEN 'updated'
@@ -90,6 +115,14 @@ def upsert_courses(spark: SparkSession, data_dir: str, store: str | None = None)
     )
 
 
+def save_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Save the pending upserts as a caller's records, in order, and tell what became of each."""
+    with inputs.loaded_store(spark, data_dir, store).transaction() as commit:
+        outcomes = checkpoint(saving.save_records(commit, _pending(spark, data_dir, "upsert")))
+        catalog.set_aside(commit, "records", outcomes, "change_id")
+    return outcomes.drop("reason")
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the ids that the pending upserts of new URLs would get."""
     courses = read_table(spark, data_dir, "courses")
@@ -137,14 +170,13 @@ def seed_thesaurus(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def delete_terms(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Delete the dropped headwords together with their synonyms, and list what remains."""
-    target = inputs.loaded_store(spark, data_dir, store, _THESAURUS_TABLES)
+    """Delete the dropped headwords together with their synonyms, and list the stored rows that remain."""
+    target = inputs.loaded_store(spark, data_dir, store, _THESAURUS_TABLES, keep_orphans=True)
     with target.transaction() as commit:
         catalog.delete_terms(commit, read_table(spark, data_dir, "thesaurus_edits"))
     stored = target.snapshot()
     terms = stored.read(TERMS).selectExpr("'terms' AS table_name", "term_id AS row_id", "term_id", "term AS entry")
-    synonyms = stored.read(SYNONYMS).unionByName(catalog.synonyms_without_headword(stored))
-    return terms.union(synonyms.selectExpr("'synonyms'", "synonym_id", "term_id", "synonym"))
+    return terms.union(stored.read(SYNONYMS).selectExpr("'synonyms'", "synonym_id", "term_id", "synonym"))
 
 
 def build_postings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -166,28 +198,41 @@ def index_insert(spark: SparkSession, data_dir: str, store: str | None = None) -
     """Make the pending new courses searchable without indexing the stored ones again."""
     target = inputs.loaded_store(spark, data_dir, store)
     new = _pending(spark, data_dir, "upsert").join(target.snapshot().read(COURSES), "url", "left_anti")
-    return _entries(_apply(target, new))
+    return _entries(_apply(target, new, "upsert"))
 
 
 def index_update(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Bring the index up to date with the pending upserts, redoing only the courses they touch."""
-    return _entries(_apply(inputs.loaded_store(spark, data_dir, store), _pending(spark, data_dir, "upsert")))
+    log = read_table(spark, data_dir, "course_changes")
+    return _entries(_apply(inputs.loaded_store(spark, data_dir, store), log, "upsert"))
 
 
 def index_delete(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Remove the courses with a pending delete from the catalog, the index and its totals."""
-    remaining = _apply(inputs.loaded_store(spark, data_dir, store), _pending(spark, data_dir, "delete"))
+    log = read_table(spark, data_dir, "course_changes")
+    remaining = _apply(inputs.loaded_store(spark, data_dir, store), log, "delete")
     totals = remaining.index.totals.first().asDict()
     return _entries(remaining).selectExpr("*", *(f"{total}L AS {name}" for name, total in totals.items()))
 
 
+def reconcile_index(spark: SparkSession, data_dir: str, store: str | None = None, repair: bool = True) -> DataFrame:
+    """List the courses on which the stored index and catalog disagree, and ``repair`` the index for those."""
+    target = inputs.loaded_store(spark, data_dir, store)
+    with target.transaction() if repair else nullcontext(target.snapshot()) as state:
+        stored = Catalog.of(state)
+        report = checkpoint(index.discrepancies(stored.index, stored.courses))
+        if repair:
+            catalog.repair_index(state, report)
+    return report
+
+
 def _pending(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "course_changes").where(f"change_kind = '{kind}'")
 
 
-def _apply(store: Store, log: DataFrame) -> Catalog:
+def _apply(store: Store, log: DataFrame, only_kind: str | None = None) -> Catalog:
     with store.transaction() as commit:
-        catalog.apply_changes(commit, log)
+        catalog.apply_changes(commit, log, only_kind)
     return Catalog.of(store.snapshot())
 
 

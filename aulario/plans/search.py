@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario.catalog import Catalog
-from aulario.operators import changes, discovery, ranking, search, search_estimates, search_reports, spelling, thesaurus
+from aulario.operators import (
+    changes,
+    discovery,
+    search,
+    search_estimates,
+    search_reports,
+    snippets,
+    spelling,
+    thesaurus,
+)
 from aulario.operators.index import scan_index, term_statistics
+from aulario.operators.passages import search_passages
 from aulario.operators.search import DEFAULT_TOP_K, Searches
 from aulario.operators.thesaurus import Thesaurus
 from aulario.plans.inputs import CATALOG_TABLES, EXAMPLE_INTERESTS, any_catalog, stop_words, stored_catalog
@@ -35,6 +45,13 @@ def search_batch(
     return write_table(results.select("query_id", "rank", "url", "title", "score"), output, "search_results")
 
 
+def search_snippets(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The results of every search, each with its best-matching passage and the hits in it marked."""
+    catalog = stored_catalog(spark, data_dir, store, CATALOG_TABLES)
+    results = snippets.search_snippets(catalog.index, catalog.courses, _searches(spark, data_dir, catalog))
+    return results.select("query_id", "rank", "url", "title", "score", "field", "start_pos", "snippet")
+
+
 def search_unranked(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The fallback search: matching courses in catalog order, with their id in place of a score."""
     catalog = any_catalog(spark, data_dir, store, CATALOG_TABLES)
@@ -122,8 +139,7 @@ def search_then_related(
 def search_documents(spark: SparkSession, data_dir: str, top: int = DEFAULT_TOP_K) -> DataFrame:
     """Run the ranked search on a plain table of documents, with whole passages as requests."""
     documents = read_table(spark, data_dir, "documents").withColumnRenamed("doc_id", "course_id")
-    passages = read_table(spark, data_dir, "benchmark")
-    found = ranking.search_passages(scan_index(documents, ["text"]), passages, "item_id", top)
+    found = search_passages(scan_index(documents, ["text"]), read_table(spark, data_dir, "benchmark"), "item_id", top)
     return found.selectExpr("item_id", "rank", "course_id AS doc_id", "score")
 
 

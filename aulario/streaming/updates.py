@@ -22,7 +22,7 @@ def ingest_pages(captures: DataFrame, save_html: bool = True, layout: Layout = C
         verdicts = records.select("capture_id", "url", "fetched_at", "status", "reason")
         concurrently(
             batch.sparkSession,
-            lambda: catalog.save_records(commit, newest_saved(records)),
+            lambda: catalog.save_captured(commit, newest_saved(records)),
             lambda: catalog.set_aside(commit, "detail_pages", verdicts, "capture_id"),
         )
 

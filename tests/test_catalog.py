@@ -2,13 +2,14 @@
 
 import pytest
 
-from aulario import Catalog, Store, catalog
+from aulario import Catalog, Store, catalog, crawl_loads, save_record
 from aulario.operators.index import build_index
-from aulario.plans import maintenance, similarity
+from aulario.plans import maintenance, similarity, streams
 from aulario.sources.files import Location
-from tests import samples
+from aulario.sources.schemas import RECORD_COLUMNS
+from tests import plain, samples
 from tests.samples import capture, course, delete, upsert, url
-from tests.support import assert_same_rows, deliver, rows, values
+from tests.support import assert_same_rows, deliver, frame, pick, rows, values
 
 
 def inputs(folder, **tables):
@@ -149,3 +150,97 @@ def test_seeding_again_adds_nothing_and_dropped_ids_stay_unused(spark, tmp_path,
     assert values(maintenance.seed_thesaurus(spark, folder, store), "term_id") == [1, 2, 4]
     assert values(Catalog.open(spark, store).thesaurus.synonyms, "synonym_id") == [1, 2, 3, 4, 5, 6, 8]
     assert refused(spark, store) == [("thesaurus_edits", "3", "synonym is null")]
+
+
+@pytest.mark.parametrize("job", [maintenance.apply_course_changes, streams.stream_course_changes])
+def test_a_course_that_was_added_again_keeps_its_new_id_when_edited(spark, tmp_path, store, job):
+    folder = inputs(tmp_path, course_changes=[delete(1, 1), upsert(2, 1, "Otra vez")])
+    assert values(job(spark, folder, store).where("course_id > 6"), "course_id", "title") == [(7, "Otra vez")]
+    deliver(tmp_path, course_changes=[delete(1, 1), upsert(3, 1, "Editado")])
+    assert values(job(spark, folder, store).where("course_id > 6"), "course_id", "title") == [(7, "Editado")]
+
+
+def test_jobs_for_one_kind_of_change_ignore_the_other_kind(spark, tmp_path, store):
+    folder = inputs(tmp_path, course_changes=[delete(1, 1), upsert(2, 1, "Editado")])
+    assert values(maintenance.index_update(spark, folder, store).where("term = 'editado'"), "url") == [url(1)]
+    assert url(1) not in values(maintenance.index_delete(spark, folder, store), "url")
+
+
+def test_deleting_headwords_returns_what_it_wrote(spark, tmp_path, store):
+    folder = inputs(tmp_path, synonyms=[(1, 1, "a"), (2, 2, "b"), (3, 9, "c")], thesaurus_edits=[(1, "drop", "IA")])
+    remaining = values(maintenance.delete_terms(spark, folder, store), "table_name", "entry")
+    assert remaining == [("synonyms", "b"), ("synonyms", "c"), ("terms", "data")]
+    assert values(Catalog.open(spark, store).thesaurus.synonyms, "synonym") == ["b", "c"]
+
+
+def test_one_record_at_a_time(spark, store):
+    target = Store(spark, store)
+    assert save_record(target, url="it's ${a}", title="Python", price="$5") == ("inserted", 1, ["price", "title"], None)
+    assert save_record(target, url="it's ${a}", title="Python") == ("updated", 1, ["price"], None)
+    assert save_record(target, url="b") == ("refused", None, None, "title is null")
+    assert values(Catalog.open(spark, store).search("python"), "url") == ["it's ${a}"]
+
+
+def test_a_table_of_records_is_saved_as_if_one_after_another(spark, data_dir, given, store):
+    courses, expected = {row["url"]: row for row in given("courses")}, []
+    last_id = max(values(courses.values(), "course_id"))
+    upserts = {row["change_id"]: row for row in given("course_changes") if row["change_kind"] == "upsert"}
+    for change_id, record in sorted(upserts.items()):
+        outcome = {"outcome": "refused", "course_id": None, "changed_fields": None}
+        if None not in (record["url"], record["title"]):
+            before = courses.get(record["url"], {})
+            last_id += not before
+            outcome = {
+                "outcome": "updated" if before else "inserted",
+                "course_id": before.get("course_id", last_id),
+                "changed_fields": sorted(name for name in RECORD_COLUMNS[1:] if record[name] != before.get(name)),
+            }
+            courses[record["url"]] = record | outcome
+        expected.append({"change_id": change_id, "url": record["url"]} | outcome)
+
+    assert_same_rows(maintenance.save_records(spark, data_dir, store), expected)
+    assert_same_rows(Catalog.open(spark, store).courses, pick(courses.values(), "course_id", *RECORD_COLUMNS))
+
+
+def test_crawls_are_loaded_in_order_and_each_once(spark, data_dir, given, store):
+    pages = plain.grouped(given("listing_pages"), "crawl_id")
+    order = sorted(pages, key=lambda crawl_id: (min(values(pages[crawl_id], "fetched_at")), crawl_id))
+    newest = {(record["crawl_id"], record["url"]): record for record in plain.records(given("detail_pages"))}
+    links = plain.grouped(plain.links(given("listing_pages")), "crawl_id")
+    courses = {row["url"]: row | {"last_crawl_id": None, "n_crawls": 0} for row in given("courses")}
+    last_id = max(values(courses.values(), "course_id"))
+    for crawl_id in order:
+        for link in sorted(set(values(links[crawl_id], "url"))):
+            if (record := newest.get((crawl_id, link))) and record["status"] == "saved":
+                last_id += link not in courses
+                before = courses.get(link, {"course_id": last_id, "n_crawls": 0})
+                courses[link] = before | record | {"last_crawl_id": crawl_id, "n_crawls": before["n_crawls"] + 1}
+
+    first = maintenance.ingest_by_crawl(spark, data_dir, store, crawl_id=order[0])
+    assert set(values(first, "last_crawl_id")) <= {order[0], None}
+    assert_same_rows(maintenance.ingest_by_crawl(spark, data_dir, store, start_url="elsewhere"), first)
+    for _ in range(2):
+        assert_same_rows(maintenance.ingest_by_crawl(spark, data_dir, store), pick(courses.values(), *first.columns))
+    totals = rows(Store(spark, store).snapshot().read(crawl_loads.CRAWLS))
+    assert values(totals, "crawl_id") == sorted(order)
+    assert sum(values(totals, "saved")) == sum(values(courses.values(), "n_crawls"))
+
+
+def test_an_index_that_is_out_of_step_is_reported_and_repaired(spark, tmp_path, store):
+    before = [course(1, "Uno dos"), course(2, "a b c"), course(3, "x y"), course(4, "?")]
+    after = [course(1, "ÚNO, dos", price="$1"), course(2, "a c c d"), course(5, "z"), course(6, "")]
+    folder, report = inputs(tmp_path, courses=before), ("course_id", "url", "problem", "n_missing", "n_surplus")
+    maintenance.create_catalog(spark, folder, store)
+    with Store(spark, store).transaction() as commit:
+        commit.replace(catalog.COURSES, frame(spark, "courses", after))
+
+    for repair in (False, True):
+        assert values(maintenance.reconcile_index(spark, folder, store, repair), *report) == [
+            (2, url(2), "stale", 2, 1),
+            (3, None, "orphaned", 0, 2),
+            (4, None, "orphaned", 0, 0),
+            (5, url(5), "unindexed", 1, 0),
+            (6, url(6), "unindexed", 0, 0),
+        ]
+    assert_index_is_fresh(Catalog.open(spark, store))
+    assert Store(spark, store).snapshot().marks["last_course_id"] == 6

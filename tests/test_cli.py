@@ -1,6 +1,7 @@
 import pytest
 
 from aulario.cli import main
+from aulario.sources.tables import read_output
 from tests.samples import capture, listing, url
 from tests.support import deliver
 
@@ -25,3 +26,11 @@ def test_an_unknown_job_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["run", "search.nothing", "folder"])
     assert "no job search.nothing" in capsys.readouterr().err
+
+
+def test_all_rows_are_printed_and_a_rerun_writes_a_new_version(spark, tmp_path, capsys):
+    for crawl_id in (1, 2):
+        folder = deliver(tmp_path, listing_pages=[listing(crawl_id, 1, *range(60 * crawl_id))])
+        main(["run", "crawls.link_frontier", folder, f"output={tmp_path}/out"])
+        assert capsys.readouterr().out.count(url("")) == 60 * crawl_id
+    assert (spark.read.parquet(f"{tmp_path}/out").count(), read_output(spark, f"{tmp_path}/out").count()) == (60, 120)

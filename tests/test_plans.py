@@ -13,7 +13,7 @@ from aulario.operators.ranking import Relevance, by_relevance
 from aulario.operators.similarity import course_vectors, term_counts
 from aulario.sources.tables import read_table
 from tests import samples
-from tests.support import assert_same_rows, deliver, frame, plan
+from tests.support import assert_same_rows, deliver, frame, plan, values
 
 
 @pytest.fixture(scope="module")
@@ -63,11 +63,20 @@ def test_a_stored_index_is_read_by_term_and_finds_what_a_scan_finds(spark, cours
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     catalog.create(Store(spark, tmp_path), courses)
     found = occurrences(Catalog.open(spark, tmp_path).index, asked)
-    pushed = plan(found).partition("PushedFilters: ")[2].partition("ReadSchema")[0]
-    assert "In(term" in pushed and "StringStartsWith(term,mark)" in pushed
+    lone, adjacent = re.findall("PushedFilters: (.*?)ReadSchema", plan(found))
+    assert "EqualTo(term,python)" in lone and "StringStartsWith(term,mark)" in lone
+    assert "In(term" in adjacent and "python" not in adjacent
+    assert plan(found).count("Window ") == 1
     assert_same_rows(found, occurrences(scan_index(courses), asked))
 
 
 def test_results_are_cut_before_they_are_shuffled(courses, asked):
     ranked = top(Relevance.of(scan_index(courses), asked).scores("phrase"), ["phrase"], by_relevance(), 20)
     assert "row_number(), 20, Partial" in plan(ranked)
+
+
+def test_choosing_the_newest_pages_neither_sorts_nor_shuffles_html(spark, many_files):
+    captures = read_table(spark, many_files, "detail_pages")
+    newest = records.newest_captures(captures, captures.select("url"))
+    assert not re.search("Sort|Exchange hash", plan(newest))
+    assert values(newest, "capture_id") == [6]
