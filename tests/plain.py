@@ -196,3 +196,54 @@ def related(counts, k, scope=lambda course_id: 0, seeds=None):
             for rank, (b, score) in enumerate(best, 1)
         ]
     return found
+
+
+INDEXED = ("title", "description", "category", "value_proposal", "tutoria")
+WRITTEN_TOKEN = re.compile("[^\\W_](?:[^\\W_]|[\u0300-\u036f])*")
+
+
+@cache
+def tokens(text):
+    """Index tokens, for texts in Latin script."""
+    words = WRITTEN_TOKEN.findall(unicodedata.normalize("NFD", (text or "").lower()))
+    return ["".join(c for c in word if not unicodedata.combining(c)) for word in words]
+
+
+def places(course, phrase):
+    """``(field, start, stop)`` of every occurrence of a phrase."""
+    wanted = tokens(phrase)
+    fields = {field: tokens(course.get(field)) for field in INDEXED}
+    spans = ((field, at, at + len(wanted)) for field, held in fields.items() for at in range(len(held)))
+    return [(field, start, stop) for field, start, stop in spans if wanted and fields[field][start:stop] == wanted]
+
+
+def spellings(interests, terms, synonyms):
+    """``(group_no, phrase)`` for each interest and each of its synonyms."""
+    found = []
+    for group_no, interest in enumerate(filter(None, map(str.strip, (interests or "").lower().split(","))), 1):
+        term_id = min((no for no, term in terms if term.lower() == interest), default=None)
+        others = {synonym.strip().lower() for _, owner, synonym in synonyms if owner == term_id}
+        found += [(group_no, phrase) for phrase in sorted({interest, *others}) if tokens(phrase)]
+    return found
+
+
+def contributions(courses, phrase):
+    """What a phrase adds to the BM25 score of each course that holds it."""
+    lengths = {course["course_id"]: sum(len(tokens(course.get(name))) for name in INDEXED) for course in courses}
+    hits = {course["course_id"]: n for course in courses if (n := len(places(course, phrase)))}
+    idf = math.log((len(courses) - len(hits) + 0.5) / (len(hits) + 0.5))
+    mean_length = sum(lengths.values()) / len(courses)
+    return {
+        course_id: -(idf if idf > 0 else 1e-6) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * lengths[course_id] / mean_length))
+        for course_id, n in hits.items()
+    }
+
+
+def ranking(courses, phrases):
+    """The courses that hold one of the phrases, best first, with ``rank`` and ``score``."""
+    scores = Counter()
+    for phrase in phrases:
+        scores.update(contributions(courses, phrase))
+    matching = [course | {"score": scores[course["course_id"]]} for course in courses if course["course_id"] in scores]
+    matching.sort(key=lambda course: (float(f"{course['score']:.9e}"), course["course_id"]))
+    return [course | {"rank": rank} for rank, course in enumerate(matching, 1)]

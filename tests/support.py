@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -84,3 +86,17 @@ def _equal(a, b):
 
 def _sort_key(row):
     return [(value is None, 0 if value is None else value) for value in row]
+
+
+@contextmanager
+def spark_work(spark):
+    """Count the Spark ``jobs`` that run inside the block, and the ``rows`` that they read from files."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield work
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    work.jobs, work.rows = len(jobs), sum(history.lastStageAttempt(stage).inputRecords() for stage in stages)
