@@ -54,8 +54,8 @@ def identify_language(
     rows are judged alike, and an empty table stays empty. Nothing is shuffled.
     """
     model = _Model(profiles.select("lang", "gram", "rank").limit(MAX_PROFILE_ROWS + 1).toArrow(), document_grams)
-    rows = set_aside(docs, verdict=per_slice(model.judge, text_column, "struct<lang_pred: string, score: double>"))
-    return restore(rows.select("carried", "verdict.*"), "lang_pred", "score")
+    rows = set_aside(docs, guess=per_slice(model.judge, text_column, "struct<lang_pred: string, score: double>"))
+    return restore(rows.select("carried", "guess.*"), "lang_pred", "score")
 
 
 def keep_known_languages(
@@ -82,11 +82,11 @@ class _Model:
         self.ranks[gram_no, language_no] = profiles["rank"].to_numpy()
 
     def judge(self, texts: list[str]) -> pa.Array:
-        verdicts = [
+        guesses = [
             self._nearest(letters) if self.languages and any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
             for text, letters in zip(texts, _letters(texts))
         ]
-        return pa.array(verdicts, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+        return pa.array(guesses, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     def _nearest(self, letters: np.ndarray) -> tuple[str, float]:
         grams, counts = _count_grams(letters)

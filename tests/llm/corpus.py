@@ -15,7 +15,7 @@ from tests.support import frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators add or use on the way.
 CLASHING = """carried key size shard slot score labels matches words votes n_words n_tokens prefix_tokens fingerprint
-    lang_pred verdict lot turn epoch weight position kept class_id tile lane ids start length offset host path""".split()
+    lang_pred guess lot turn epoch weight position kept class_id tile lane ids start length offset host path""".split()
 # Pieces of text at which tokenizers split in unusual ways.
 TRICKY = [
     *"the The ing aaaa 12 'r 're 'll 'v e l 's ' , . ... ! é ß ΑΣ İ 漢 🙂 <| |> endoftext <|endoftext|> </w>".split(),

@@ -64,7 +64,7 @@ def test_held_out_accuracy(spark, data_dir, given):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    found = values(identify_language(docs, learn_profiles(docs)), "doc_id", "lang_pred", "verdict")
+    found = values(identify_language(docs, learn_profiles(docs)), "doc_id", "lang_pred", "guess")
     assert [lang for _, lang, _ in found] == ["en", "und", "und", "und", "und", "en", "en", "en", "en", "en"]
     assert {own for _, _, own in found} == {"mine"}
 

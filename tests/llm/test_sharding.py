@@ -37,7 +37,8 @@ def test_ranges_that_a_poor_sample_leaves_overfull_are_cut_again(spark, monkeypa
     keys = spark.range(20_000).selectExpr("xxhash64(id) AS key", "10L AS size")
     subdivided = sharding._even_ranges(keys, 200)
     monkeypatch.setattr(sharding, "MAX_SUBDIVISIONS", 0)
-    assert max(part.n_rows for part in subdivided) <= 250 < max(part.n_rows for part in sharding._even_ranges(keys, 200))
+    sampled_once = sharding._even_ranges(keys, 200)
+    assert max(part.n_rows for part in subdivided) <= 250 < max(part.n_rows for part in sampled_once)
     assert sum(part.n_rows for part in subdivided) == 20_000
 
 
