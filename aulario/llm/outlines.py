@@ -94,6 +94,8 @@ def _examine(element: Element) -> _Kind:
         return name in markup and element.attribute(name) or ""
 
     classes = sorted(name for name in set(value("class").split()) if not _PAGE_SPECIFIC.search(name))
+    if not classes and re.fullmatch(r"\D+", value("id")):
+        classes = ["#" + value("id")]
     words = set()
     for name in " ".join(map(value, ("class", "id", "role", "itemprop"))).split():
         if _QUALIFIERS.isdisjoint(parts := [part.lower() for part in _NAME_WORD.findall(name)]):

@@ -38,7 +38,7 @@ def test_lone_pages_in_many_layouts(spark):
 
 def test_the_host_outvotes_a_page_whose_article_is_short(spark, as_if_large):
     def page(no, article):
-        return f'<div class="k n-{1000 + no}"><p>{article}</div><div class="z"><p>{prose(no, 20)}</div>'
+        return f'<div class="k n-{1000 + no}"><div id="y"><p>{article}</div><div id="z"><p>{prose(no, 20)}</div></div>'
 
     usual = [(no, f"https://a.example/{no}", page(no, NOISE)) for no in range(5)]
     other_template = [(no, f"https://a.example/{no}", f'<section class="q">{ONE}</section>') for no in (5, 6)]
