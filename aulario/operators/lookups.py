@@ -32,8 +32,9 @@ def phrase_keys(phrases: Column | str) -> Column:
 
 
 def with_course_columns(found: DataFrame, courses: DataFrame, columns: Sequence[str] = ("url", "title")) -> DataFrame:
-    """Add columns of ``courses`` by ``course_id``. For a small result the catalog isn't shuffled."""
-    return courses.select("course_id", *columns).join(Sized.of(found).hinted(), "course_id")
+    """Add columns of ``courses`` by ``course_id``. For a small result the catalog isn't shuffled, nor read whole."""
+    sized = Sized.of(found)
+    return sized.pruned(courses.select("course_id", *columns), "course_id").join(sized.hinted(), "course_id")
 
 
 def lookup_word(index: Index, lookups: DataFrame) -> DataFrame:
