@@ -16,11 +16,12 @@ from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized
 from aulario.operators.phrases import phrase_table
 from aulario.operators.ranking import CONTRIBUTION, Relevance, by_relevance
+from aulario.sources.scratch import checkpoint
 
 # The bar is set by so many times k documents, found among so many times k postings of the rarest words.
 TRIED_DOCUMENTS, TRIED_POSTINGS = 3, 64
 # The words that aren't joined with their documents may together add this share of the bar.
-MINOR_SHARE = 0.4
+MINOR_SHARE = 0.5
 
 
 def search_passages(index: Index, passages: DataFrame, key: str, k: int = 20) -> DataFrame:
@@ -29,12 +30,15 @@ def search_passages(index: Index, passages: DataFrame, key: str, k: int = 20) ->
     relevance = Relevance.of(index, phrase_table(words))
     if k < 0:
         return top(relevance.scores(key).drop("n_held"), [key], by_relevance(), k)
-    partial = relevance.asking(major_words(relevance, key, k).rows).scores(key, "needed")
-    return top(_full_scores(relevance, partial.where("score <= needed"), key), [key], by_relevance(), k)
+    words = split_by_weight(relevance, key, k).rows
+    partial = relevance.asking(words.where("NOT is_minor")).scores(key, "needed")
+    contenders = checkpoint(partial.where("score <= needed"))
+    rest = _contributions(relevance.asking(words.where("is_minor")), contenders, key)
+    return top(_summed(contenders.select(*rest.columns).union(rest), key), [key], by_relevance(), k)
 
 
-def major_words(relevance: Relevance, key: str, k: int) -> Sized:
-    """The asked words that have to be joined, with the score ``needed`` from them, and their ``fan_out``."""
+def split_by_weight(relevance: Relevance, key: str, k: int) -> Sized:
+    """The asked words, whether each ``is_minor``, and the score ``needed`` from the others, with their ``fan_out``."""
     commonest_first = f"OVER (PARTITION BY {key} ORDER BY n_courses DESC, phrase)"
     words = relevance.asked.rows.join(_bars(relevance, key, k), key, "left").selectExpr(
         "*",
@@ -43,8 +47,8 @@ def major_words(relevance: Relevance, key: str, k: int) -> Sized:
     )
     # Scores that are equal to ten digits tie, so the bar is lowered by more than that.
     needed = f"coalesce(bar, 0) * (1 - 1e-8) + max(IF(is_minor, at_most, 0)) OVER (PARTITION BY {key}) AS needed"
-    major = words.selectExpr("*", needed).where("NOT is_minor").select(key, "phrase", "idf", "n_courses", "needed")
-    return Sized.of(major, fan_out="coalesce(sum(n_courses), 0)")
+    words = words.selectExpr(key, "phrase", "idf", "n_courses", "is_minor", needed)
+    return Sized.of(words, fan_out="coalesce(sum(IF(is_minor, 0, n_courses)), 0)")
 
 
 def _bars(relevance: Relevance, key: str, k: int) -> DataFrame:
@@ -53,11 +57,15 @@ def _bars(relevance: Relevance, key: str, k: int) -> DataFrame:
     rarest = relevance.asked.rows.selectExpr("*", n_rarer)
     rarest = rarest.where(f"n_rarer < {k:d} OR n_rarer + n_courses <= {TRIED_POSTINGS * k}")
     tried = top(relevance.asking(rarest).scores(key), [key], by_relevance(), TRIED_DOCUMENTS * k)
-    ranked = top(_full_scores(relevance, tried, key), [key], by_relevance(), k)
+    ranked = top(_summed(_contributions(relevance, tried, key), key), [key], by_relevance(), k)
     return ranked.where(f"rank = {k:d}").selectExpr(key, "score AS bar")
 
 
-def _full_scores(relevance: Relevance, pairs: DataFrame, key: str) -> DataFrame:
-    wanted = relevance.asked.attach_to(pairs.select(key, "course_id"), key)
-    held = wanted.join(relevance.hits, ["phrase", "course_id"])
-    return held.groupBy(key, "course_id").agg(F.expr(f"sum({CONTRIBUTION}) AS score"))
+def _contributions(relevance: Relevance, pairs: DataFrame, key: str) -> DataFrame:
+    """What each asked word adds in the given pairs of a passage and a document."""
+    held = relevance.asked.attach_to(pairs.select(key, "course_id"), key).join(relevance.hits, ["phrase", "course_id"])
+    return held.selectExpr(key, "course_id", f"{CONTRIBUTION} AS score")
+
+
+def _summed(contributions: DataFrame, key: str) -> DataFrame:
+    return contributions.groupBy(key, "course_id").agg(F.sum("score").alias("score"))

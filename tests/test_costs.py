@@ -91,4 +91,4 @@ def test_passages_skip_their_common_words_and_lose_no_result(spark, n_courses, s
     assert_same_rows(found, pick(expected, *found.columns))
     each_word = frame(spark, "item_id int, phrase string", [(no, word) for no in range(4) for word in set(asked[no])])
     relevance = Relevance.of(index, phrase_table(each_word))
-    assert passages.major_words(relevance, "item_id", 5).facts["fan_out"] < share_joined * relevance.fan_out
+    assert passages.split_by_weight(relevance, "item_id", 5).facts["fan_out"] < share_joined * relevance.fan_out
