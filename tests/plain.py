@@ -247,3 +247,27 @@ def ranking(courses, phrases):
     matching = [course | {"score": scores[course["course_id"]]} for course in courses if course["course_id"] in scores]
     matching.sort(key=lambda course: (float(f"{course['score']:.9e}"), course["course_id"]))
     return [course | {"rank": rank} for rank, course in enumerate(matching, 1)]
+
+
+def snippet(course, phrases, width=20):
+    """The best passage, by trying every one."""
+    distinct = {" ".join(tokens(phrase)) for phrase in phrases}
+    hits = grouped(((*place, phrase) for phrase in distinct for place in places(course, phrase)), 0)
+    options = [
+        (field, start, [hit for hit in hits[field] if start <= hit[1] and hit[2] <= start + width])
+        for field in INDEXED
+        for start in range(max(len(tokens(course.get(field))) - width + 1, bool(tokens(course.get(field)))))
+    ]
+    field, start, inside = max(options, key=lambda option: (len({hit[3] for hit in option[2]}), len(option[2])))
+    marks = []
+    for _, first, stop, _ in sorted(inside):
+        if marks and first < marks[-1][1]:
+            marks[-1][1] = max(marks[-1][1], stop)
+        else:
+            marks.append([first, stop])
+    text, written = list(course[field]), list(WRITTEN_TOKEN.finditer(course[field]))
+    for first, stop in marks:
+        text[written[first].start()] = "[" + text[written[first].start()]
+        text[written[stop - 1].end() - 1] += "]"
+    shown = written[start : start + width]
+    return {"field": field, "start_pos": start, "snippet": "".join(text[shown[0].start() : shown[-1].end()])}

@@ -106,3 +106,15 @@ def test_diversified_picks(spark, data_dir, given, all_matches):
                 option["overlap"] = max(option["overlap"], likeness)
     picks = jobs.search_diversified(spark, data_dir)
     assert_same_rows(picks, pick(expected, *picks.columns))
+
+
+def test_snippets_equal_the_best_of_all_passages(spark, data_dir, given, sql):
+    courses = {course["url"]: course for course in given("courses")}
+    thesaurus = values(given("terms"), "term_id", "term"), values(given("synonyms"), "synonym_id", "term_id", "synonym")
+    phrases = {
+        request["query_id"]: [phrase for _, phrase in plain.spellings(request["interests"], *thesaurus)]
+        for request in given("search_requests")
+    }
+    results = sql(search_sql.SEARCH_BATCH)
+    expected = [row | plain.snippet(courses[row["url"]], phrases[row["query_id"]]) for row in results]
+    assert_same_rows(jobs.search_snippets(spark, data_dir), expected)
