@@ -12,11 +12,12 @@ from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.llm.columns import constant, or_empty, range_number, restore, set_aside
-from aulario.sources.scratch import measure
+from aulario.operators.ordering import numbered
+from aulario.sources.scratch import checkpoint, measure
 
 RANGE_BYTES = 1 << 30
 SAMPLES_PER_RANGE = 32
@@ -49,10 +50,9 @@ def assign_shards(
     Equal texts get neighbouring slots. They share a shard unless that moves its end by more than
     ``group_slack`` of its size, so even a huge group of copies leaves the shards even.
 
-    Null counts as empty, and a null id is an id like any other. Every row gets its own slot; rows with
-    the same id and text stay in one shard. With few documents, some shards are empty. Columns named
-    like the added ones are replaced, and an empty table stays empty. The result depends on the rows
-    and the ``seed``, not on their order.
+    Null counts as empty, and a null id is an id like any other. Every row gets its own slot, repeated
+    rows too. With few documents, some shards are empty. Columns named like the added ones are replaced,
+    and an empty table stays empty. The result depends on the rows and the ``seed``, not on their order.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -64,6 +64,10 @@ def assign_shards(
         size=F.octet_length(or_empty(text_column)).cast("bigint") + 1,
     )
     ranges = _even_ranges(rows.select("key", "size"), n_shards * ranges_per_shard)
+    heavy = group_slack * sum(part.load for part in ranges) / n_shards
+    if any(is_stuck := [part.load > heavy and part.n_rows > 1 and not part.is_divisible for part in ranges]):
+        rows = _told_apart(rows, _in_ranges([part.start for part in ranges], is_stuck))
+        ranges = _even_ranges(rows.select("key", "size"), n_shards * ranges_per_shard)
     places = constant(_places(ranges, n_shards, group_slack), "array<struct<shard: int, slot: bigint>>")
     rows = rows.withColumn("range_no", range_number(F.col("key"), [part.start for part in ranges]))
     first, number = places[F.col("range_no")], F.row_number().over(Window.partitionBy("range_no").orderBy("key", "tie"))
@@ -76,6 +80,18 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _in_ranges(starts: list[int], is_chosen: list[bool]) -> Column:
+    return constant(is_chosen, "array<boolean>")[range_number(F.col("key"), starts)]
+
+
+def _told_apart(rows: DataFrame, is_repeated: Column) -> DataFrame:
+    """Give the rows of a heavy key, which have the same id and text, keys of their own."""
+    own_key = F.col("key").bitwiseAND(~_ID_MASK).bitwiseOR(F.xxhash64("repeat").bitwiseAND(_ID_MASK))
+    repeats = checkpoint(rows.where(is_repeated).withColumn("arrival", F.monotonically_increasing_id()))
+    repeats = numbered(repeats, ["key", "tie", "arrival"], "repeat").withColumn("key", own_key)
+    return rows.where(~is_repeated).union(repeats.select(*rows.columns))
+
+
 def _even_ranges(keys: DataFrame, n_ranges: int) -> list[_Range]:
     """At least about ``n_ranges`` ranges that cover all keys, with their exact sizes."""
     keys, total = measure(keys, n_rows="count(*)", n_bytes="sum(size)")
@@ -86,8 +102,7 @@ def _even_ranges(keys: DataFrame, n_ranges: int) -> list[_Range]:
     target = 2 * min(total["n_bytes"] / n_ranges, RANGE_BYTES)
     starts, overfull = [_LEAST_KEY], [True]
     for attempt in range(1 + MAX_SUBDIVISIONS):
-        crowded = keys.where(constant(overfull, "array<boolean>")[range_number(F.col("key"), starts)])
-        starts = sorted({*starts, *_splitters(crowded, target, attempt)})
+        starts = sorted({*starts, *_splitters(keys.where(_in_ranges(starts, overfull)), target, attempt)})
         ranges = _weigh(keys, starts)
         overfull = [part.load > 2 * target and part.is_divisible for part in ranges]
         if not any(overfull):

@@ -27,8 +27,11 @@ def test_shards_are_even_and_keep_small_groups_together(spark):
     assert_same_rows(assign_shards(docs.repartition(7), 5), placed)
 
 
-def test_a_huge_group_of_copies_is_subdivided(spark):
-    placed = rows(assign_shards(documents(spark, [prose(no % 2 * no, 20) for no in range(6000)]), 8))
+@pytest.mark.parametrize("doc_id", ["doc_id", "doc_id % 2 * doc_id"], ids=["copies", "repeated rows"])
+def test_a_huge_group_is_subdivided(spark, doc_id):
+    docs = documents(spark, [prose(no % 2 * no, 20) for no in range(6000)]).selectExpr(f"{doc_id} AS doc_id", "text")
+    placed = rows(assign_shards(docs, 8))
+    assert len(placed) == 6000
     assert shard_sizes(placed) == pytest.approx([sum(values(placed, "size")) / 8] * 8, rel=0.1)
 
 
