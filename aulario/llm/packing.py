@@ -1,7 +1,8 @@
 """Packing documents into training sequences by multiway differencing (Karmarkar and Karp, 1982).
 
-Only documents longer than a sequence are cut. The pieces are hashed into lanes, which shuffles
-them, and each lane is packed on its own, a bounded pool of pieces at a time.
+Documents longer than a sequence are cut. The pieces are hashed into lanes, which shuffles them, and
+each lane is packed on its own, a bounded pool of pieces at a time. Only if a pool's lengths fit
+together badly are its longest pieces cut again.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.llm.pieces import ID_BYTES, token_pieces
+from aulario.llm.pieces import ID_BYTES, cut_pieces, token_pieces
 from aulario.operators.graph import merge_labels
 from aulario.operators.partitioning import deal
 
 POOL_PIECES = 2048
+MAX_PADDING = 0.05
 _PLACED = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, sequence_id bigint, offset bigint"
 
 
@@ -104,13 +106,21 @@ def _pack_lanes(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa
     for lane, lane_rows in groupby(rows, key=lambda row: row[0]):
         next_sequence = lane << 32
         for pool in batched((row for _, row in lane_rows), POOL_PIECES):
-            pool = pa.concat_batches(pool).drop_columns("lane")
-            lengths = pool["length"].to_numpy()
-            windows = fill_windows(lengths, capacity)
+            pool, windows = _pack_pool(pa.concat_batches(pool).drop_columns("lane"), capacity)
             filled, offsets = [0] * (windows.max() + 1), []
-            for window, length in zip(windows.tolist(), lengths.tolist()):
+            for window, length in zip(windows.tolist(), pool["length"].to_pylist()):
                 offsets.append(filled[window])
                 filled[window] += length
             pool = pool.append_column("sequence_id", pa.array(next_sequence + windows))
             yield pool.append_column("offset", pa.array(offsets))
             next_sequence += len(filled)
+
+
+def _pack_pool(pool: pa.RecordBatch, capacity: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The pieces and their windows, with at most ``MAX_PADDING`` beyond two windows' worth."""
+    while True:
+        lengths = pool["length"].to_numpy()
+        windows = fill_windows(lengths, capacity)
+        if lengths.sum() >= (1 - MAX_PADDING) * capacity * (windows.max() - 1):
+            return pool, windows
+        pool = cut_pieces(pool, math.ceil(lengths.max() / 2))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aulario.llm.batches import readable, slices
 from aulario.llm.shingles import expand
 from aulario.llm.tokenizing import PLAIN_LETTER, WordCache, is_plain, load_tokenizer, read_definition, split_words
+from aulario.sources.schemas import column_types
 
 ID_BYTES = 4
 _ID_LISTS = pa.list_(pa.uint32())
@@ -39,32 +40,38 @@ def token_pieces(
             encoder, doc_ids = encoder or Encoder(definition), batch["doc_id"]
             for ids, bounds in encoder.encode(batch["text"]):
                 ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{ID_BYTES}", copy=False)
-                yield _cut(doc_ids[: len(bounds) - 1], ids, bounds + np.arange(len(bounds)), max_length, seen)
-                doc_ids = doc_ids[len(bounds) - 1 :]
+                whole = _whole_documents(doc_ids[: len(bounds) - 1], ids, bounds + np.arange(len(bounds)), seen)
+                yield cut_pieces(whole, max_length)
+                doc_ids = doc_ids[len(whole) :]
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), readable(text_column).alias("text"))
     return texts.mapInArrow(on_batches, _PIECES)
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_length: int, seen: Counter) -> pa.RecordBatch:
-    repeats = []
+def cut_pieces(pieces: pa.RecordBatch, max_length: int) -> pa.RecordBatch:
+    """Inside a task: cut pieces after each ``max_length`` ids."""
+    lengths, ids = pieces["length"].to_numpy(), pa.py_buffer(b"".join(pieces["ids"].to_pylist()))
+    piece, part_no = expand(-(-lengths // max_length))
+    skipped = part_no.view(np.int64) * max_length
+    parts = {name: pieces[name].take(piece) for name in pieces.column_names if name != "ids"}
+    parts["start"] = parts["start"].to_numpy() + skipped
+    parts["length"] = np.minimum(lengths[piece] - skipped, max_length)
+    return pa.record_batch(parts | {"ids": _id_runs(ids, parts["length"])})
+
+
+def _id_runs(ids: pa.Buffer, lengths: np.ndarray) -> pa.Array:
+    offsets = np.append(0, lengths.cumsum() * ID_BYTES).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), ids])
+
+
+def _whole_documents(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, seen: Counter) -> pa.RecordBatch:
+    repeats, lengths = [], np.diff(bounds)
     for doc_id, start, end in zip(doc_ids.to_pylist(), bounds, bounds[1:]):
         row = xxhash.xxh3_64_intdigest(ids[start:end]) ^ (doc_id or 0)
         repeats.append(seen[row])
         seen[row] += 1
-    doc_tokens = np.diff(bounds)
-    doc, piece_no = expand(-(-doc_tokens // max_length))
-    starts = piece_no.view(np.int64) * max_length
-    cuts = np.append(bounds[doc] + starts, bounds[-1])
-    buffers = [None, pa.py_buffer((cuts * ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
-    return pa.record_batch({
-        "doc_id": doc_ids.take(doc),
-        "repeat": np.array(repeats)[doc],
-        "start": starts,
-        "length": np.diff(cuts),
-        "doc_tokens": doc_tokens[doc],
-        "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-    })
+    columns = [doc_ids, repeats, np.zeros_like(lengths), lengths, lengths, _id_runs(pa.py_buffer(ids), lengths)]
+    return pa.record_batch(columns, names=list(column_types(_PIECES)))
 
 
 class Encoder:

@@ -81,6 +81,14 @@ def test_the_manifest_holds_every_id_once_with_little_padding(spark, data_dir, g
     assert max(lengths) <= 4096 < np.mean(lengths) / 0.97
 
 
+def test_lengths_that_fit_badly_are_cut_again(spark):
+    docs, encode = documents(spark, ["a b c d e f g " * 10] * 200), library_encoder(TOKENIZER)
+    pieces = rows(pack_documents(docs, tokenizer_path(TOKENIZER), end_id=2, capacity=128).orderBy("start"))
+    assert np.mean(sequence_lengths(pieces)) > 0.93 * 128
+    for own in grouped(pieces, "doc_id").values():
+        assert [no for piece in own for no in ids_of(piece)] == [*encode("a b c d e f g " * 10), 2]
+
+
 def test_the_order_of_rows_does_not_matter(spark):
     docs = documents(spark, [prose(no, no % 30) for no in range(300)])
     one, other = (pack_documents(table, tokenizer_path(TOKENIZER), 2, 64, 50) for table in (docs, docs.repartition(5)))
