@@ -61,7 +61,8 @@ def embedding_classes(
     )
     most_rows = max(1, MAX_VALUES // facts["width"])
     n_pivots = min(math.ceil(facts["n_nodes"] / cell_rows), MAX_PIVOTS, most_rows)
-    pivots = _choose_pivots(nodes, n_pivots, facts["width"], threshold)
+    drawn = nodes.where(F.pmod(F.xxhash64("node"), facts["n_nodes"] + 1) < 2 * n_pivots + 64)
+    pivots = _choose_pivots(drawn, n_pivots, facts["width"], threshold)
 
     def route(batch: pa.Array) -> pa.Array:
         return pa.array(_cells(batch, pivots, math.sqrt(2 - 2 * threshold)), pa.list_(pa.int32()))

@@ -39,7 +39,8 @@ def extract_main_text(
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments. Character references are decoded, white space in a block becomes one space, and
-    blocks are joined by line breaks in page order. Pages are read whole, and parsed only once.
+    blocks are joined by line breaks in page order. Pages are read whole and parsed once; their outlines
+    are written to the shared folder.
 
     A winning path needs ``min_votes`` votes and the share ``min_host_share`` of its host's, which bounds
     their number. A page on which none stands, or whose URL is null or has no host, uses its own best
