@@ -25,6 +25,7 @@ from aulario.sources.scratch import checkpoint
 # A tile holds one or two blocks of texts. Each text also counts _TEXT_LOAD, for its row of comparisons.
 BLOCK_BYTES = 2 << 20
 _TEXT_LOAD = 4 << 10
+WHOLE_BLOCK_DOCS = 16
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-9
 
@@ -132,7 +133,8 @@ def _seat_likely_copies(members: DataFrame) -> DataFrame:
 def _seat_unsettled(members: DataFrame, drafts: Sized) -> DataFrame:
     """``doc_id, tile`` such that any two documents of one bucket and different draft classes share a tile.
 
-    Blocks that hold only a bucket's largest class don't meet each other.
+    Blocks that hold only a bucket's largest class don't meet each other. A block's members of a bucket
+    travel as a party. If they are many, the party is the whole block, which then goes once for all bands.
     """
     members = members.join(drafts.hinted(), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
@@ -141,15 +143,21 @@ def _seat_unsettled(members: DataFrame, drafts: Sized) -> DataFrame:
     unsettled = Sized.of(buckets.where("n_classes > 1").drop("n_classes"))
     members = unsettled.attach_to(members, "bucket", salt_by="doc_id")
     members = members.withColumn("is_outsider", F.expr("class_id != largest_class"))
-    families = members.groupBy("doc_id", "load").agg(F.expr("xxhash64(min(leader), any(is_outsider)) AS family"))
-    seated = checkpoint(members.join(_in_blocks(families), "doc_id").select("bucket", "block", "doc_id", "is_outsider"))
-    shares = seated.groupBy("bucket", "block").agg(F.expr("any(is_outsider) AS invites"), F.count("*").alias("n_docs"))
-    inviting = Sized.of(shares.where("invites").selectExpr("bucket", "block AS host"))
+    family = F.expr("xxhash64(min(largest_class), any(is_outsider)) AS family")
+    seated = members.join(_in_blocks(members.groupBy("doc_id", "load").agg(family)), "doc_id").selectExpr(
+        *("bucket", "block", "doc_id", "is_outsider"),
+        "count(*) OVER (PARTITION BY bucket, block) AS n_docs",
+        f"IF(n_docs < {WHOLE_BLOCK_DOCS}, xxhash64(block, bucket), block) AS party",
+    )
+    seated = checkpoint(seated)
+    shares = seated.groupBy("bucket", "block", "party", "n_docs").agg(F.expr("any(is_outsider) AS invites"))
+    inviting = Sized.of(shares.where("invites").selectExpr("bucket", "block AS host", "party AS host_party"))
     meetings = inviting.attach_to(shares, "bucket", salt_by="block").where("block != host OR n_docs > 1")
     visits = meetings.selectExpr(
-        "bucket", "xxhash64(least(block, host), greatest(block, host)) AS tile", "explode(array(block, host)) AS block"
+        "xxhash64(least(block, host), greatest(block, host)) AS tile", "explode(array(party, host_party)) AS party"
     )
-    return seated.join(visits, ["bucket", "block"]).select("doc_id", "tile").distinct()
+    parties = seated.select("party", "doc_id").distinct()
+    return parties.join(visits.distinct(), "party").select("doc_id", "tile").distinct()
 
 
 def _in_blocks(families: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def test_similarities_in_a_tile_are_exact(monkeypatch):
 
 def test_classes_equal_brute_force_when_groups_span_many_blocks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 40_000)
+    monkeypatch.setattr(near_dedup, "WHOLE_BLOCK_DOCS", 3)
     chain = [prose(2, 200)]
     for step in range(25):
         chain.append(edited(chain[-1], 3, step))
