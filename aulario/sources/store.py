@@ -86,7 +86,9 @@ class Snapshot:
         rows = self._stacked(table, [part.rows for part in parts])
         if any(part.ends for part in parts[1:]):
             ended = self._stacked(table, [None, *(part.ends for part in parts[1:])])
-            same_key = " AND ".join(f"kept.{name} <=> ended.{name}" for name in table.key)
+            # Columns to look rows up by are never null. Plain equality lets a filter on them prune both sides.
+            signs = {name: "=" if name in table.sort_by else "<=>" for name in table.key}
+            same_key = " AND ".join(f"kept.{name} {sign} ended.{name}" for name, sign in signs.items())
             later = F.expr(f"{same_key} AND ended.part_no > kept.part_no")
             rows = rows.alias("kept").join(ended.alias("ended"), later, "left_anti")
         return rows.drop("part_no")

@@ -29,7 +29,7 @@ HEALTH = Table(
 PRICES = Table(
     "prices",
     "url string, fetched_at timestamp, capture_id bigint, pesos bigint",
-    ("capture_id",),
+    ("url", "capture_id"),
     sort_by=("url", "fetched_at"),
 )
 PRICE_CHANGES = Table(

@@ -7,6 +7,7 @@ import pytest
 from aulario import Catalog, Store, catalog
 from aulario.operators import passages, substrings
 from aulario.operators.index import scan_index
+from aulario.operators.partitioning import among
 from aulario.operators.phrases import phrase_table
 from aulario.operators.ranking import Relevance
 from aulario.sources import store as storage
@@ -56,12 +57,24 @@ def test_a_small_batch_reads_a_small_share_of_the_store(spark, large_store):
     assert large_store.snapshot().read(catalog.TOTALS).first() == (N_COURSES, 5 * N_COURSES - 40)
 
 
+def test_a_lookup_skips_the_files_of_later_upserts_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MIN_RANGED_BYTES", 0)
+    monkeypatch.setattr(storage, "FILE_BYTES", 20_000)
+    store, table = Store(spark, tmp_path), catalog.APPLIED_CHANGES
+    with store.transaction() as commit:
+        for no in (1, 2):
+            commit.upsert(table, spark.range(N_COURSES).selectExpr("id", str(no), "id").toDF(*table.columns))
+    with spark_work(spark) as work:
+        assert values(store.snapshot().read(table).where(among("url", ["777"])), "upsert_id") == [2]
+    assert work.rows < N_COURSES / 2
+
+
 @pytest.mark.parametrize("n_courses", [1000, 10_000])
 def test_title_matches_grow_with_the_fragments_and_not_with_the_catalog(spark, monkeypatch, n_courses):
     monkeypatch.setattr(substrings, "FIRST_RANGE_COURSES", 8)
     chance, n_matches, match = random.Random(1), [], substrings._by_gram
     titles = ["".join(chance.choices("abcdefgh", k=30)) for _ in range(n_courses)]
-    fragments = {"", "zz", *(title[: chance.randrange(1, 7)] for title in titles[:: 10])}
+    fragments = {"", "zz", *(title[: chance.randrange(1, 7)] for title in titles[::10])}
 
     def counting(*arguments):
         n_matches.append(match(*arguments).count())
