@@ -17,7 +17,7 @@ from aulario import catalog
 from aulario.catalog import Catalog
 from aulario.operators.listings import MAX_PAGES
 from aulario.operators.search import DEFAULT_TOP_K
-from aulario.plans.inputs import load_crawl
+from aulario.plans.inputs import load_crawl, read_crawl
 from aulario.plans.maintenance import ingest_by_crawl
 from aulario.saving import save_record
 from aulario.session import build_session
@@ -50,7 +50,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.new_crawls or args.crawl is not None or args.start:
         ingest_by_crawl(spark, args.data_dir, args.store, args.crawl, args.start, args.pages, args.save_html)
     else:
-        load_crawl(Store(spark, args.store), args.data_dir, args.pages, args.save_html)
+        load_crawl(Store(spark, args.store), *read_crawl(spark, args.data_dir, args.pages, args.save_html))
 
 
 def _save(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,9 +20,9 @@ BROADCAST_BYTES = 32 << 20
 SPLIT_BYTES = 128 << 20
 TILE_ROWS = 500_000
 TILE_RESULTS = 10_000_000
-MAX_PUSHED_KEYS = 4096
+MAX_PUSHED_KEYS = 256
 # Parquet tests a list of up to ten values one by one against a file's range, and a longer one only by its ends.
-_SHORT_LIST, _MAX_LISTED_KEYS = 10, 256
+_SHORT_LIST = 10
 
 
 def has_few_files(rows: DataFrame) -> bool:
@@ -52,7 +52,7 @@ def among(column: str, keys: Collection[str | int]) -> Column:
     if not literals:
         return F.lit(False)
     whole = f"{column} IN ({', '.join(literals)})"
-    if not _SHORT_LIST < len(literals) <= _MAX_LISTED_KEYS:
+    if not _SHORT_LIST < len(literals) <= MAX_PUSHED_KEYS:
         return F.expr(whole)
     short_lists = " OR ".join(f"{column} IN ({', '.join(part)})" for part in batched(literals, _SHORT_LIST))
     return F.expr(f"{whole} AND ({short_lists})")

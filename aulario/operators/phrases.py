@@ -23,7 +23,8 @@ from aulario.operators.partitioning import MAX_PUSHED_KEYS, Sized, among
 PIECE_TOKENS = 1 + len(FOLLOWING)
 # Prefixes take part in equi-joins through this many of their first characters.
 PREFIX_KEY_CHARS = 2
-MAX_PUSHED_PREFIXES = 256
+# Terms repeat within a file, so Parquet can skip it by its dictionary even for a long list of them.
+MAX_PUSHED_TERMS = 4096
 # The words of the phrases are looked at only if they are at most so many, repeats included.
 MAX_LISTED_TOKENS = 100_000
 
@@ -117,7 +118,7 @@ def _asked_postings(postings: DataFrame, asked: Sized, pieces: Sized) -> tuple[D
 def _pruned(postings: DataFrame, words: set[str]) -> DataFrame | None:
     """A join alone reads the whole index. Terms are named in a filter that reaches Parquet, unless too many."""
     prefixes = sorted(word for word in words if word.endswith("*"))
-    if len(words) > MAX_PUSHED_KEYS or len(prefixes) > MAX_PUSHED_PREFIXES:
+    if len(words) > MAX_PUSHED_TERMS or len(prefixes) > MAX_PUSHED_KEYS:
         return None
     # Tokens hold only letters and numbers, so they need no escaping.
     begins = F.expr(" OR ".join(["false", *(f"startswith(term, '{prefix[:-1]}')" for prefix in prefixes)]))

@@ -63,14 +63,21 @@ def current_courses(spark: SparkSession, data_dir: str, location: str | None) ->
     return stored_catalog(spark, data_dir, location).courses if location else read_table(spark, data_dir, "courses")
 
 
-def load_crawl(
-    store: Store, data_dir: str, max_pages: int = MAX_PAGES, save_html: bool = False, layout: SiteLayout = SiteLayout()
-) -> Catalog:
-    """Load the captured pages into a store's catalog, and give the catalog afterwards."""
-    spark = store.root.spark
+def read_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    max_pages: int = MAX_PAGES,
+    save_html: bool = False,
+    layout: SiteLayout = SiteLayout(),
+) -> tuple[DataFrame, DataFrame]:
+    """The links on the captured listing pages, and the records that decide what is saved for each."""
     links = crawl_links(read_table(spark, data_dir, "listing_pages"), max_pages, layout.listing)
     links = checkpoint(links.select("url").distinct())
-    captured = deciding_records(read_table(spark, data_dir, "detail_pages"), links, layout.course, save_html)
+    return links, deciding_records(read_table(spark, data_dir, "detail_pages"), links, layout.course, save_html)
+
+
+def load_crawl(store: Store, links: DataFrame, captured: DataFrame) -> Catalog:
+    """Load the result of ``read_crawl`` into a store's catalog, and give the catalog afterwards."""
     with store.transaction() as commit:
         catalog.load_crawl(commit, links, captured)
     return Catalog.of(store.snapshot())

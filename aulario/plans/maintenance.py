@@ -50,8 +50,12 @@ def ingest_catalog(
     layout: SiteLayout = SiteLayout(),
 ) -> DataFrame:
     """Load captured listing and course pages into the catalog and its index; give the courses."""
-    target = inputs.loaded_store(spark, data_dir, store)
-    return inputs.load_crawl(target, data_dir, max_pages, save_html, layout).courses
+    target, crawl = concurrently(
+        spark,
+        lambda: inputs.loaded_store(spark, data_dir, store),
+        lambda: inputs.read_crawl(spark, data_dir, max_pages, save_html, layout),
+    )
+    return inputs.load_crawl(target, *crawl).courses
 
 
 def ingest_by_crawl(
@@ -86,7 +90,7 @@ def crawl_to_answers(
     """The whole runbook: create an empty catalog, load a crawl, then look up, search and compare."""
     target = inputs.any_store(spark, store)
     catalog.create(target)
-    loaded = inputs.load_crawl(target, data_dir)
+    loaded = inputs.load_crawl(target, *inputs.read_crawl(spark, data_dir))
     steps = {
         "lookup": lambda: loaded.lookup_ranked(word, top=20),
         "search": lambda: loaded.search(interests, top=10),

@@ -7,23 +7,27 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_CHOOSING_FOLDER = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="aulario-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+            folder = tempfile.mkdtemp(prefix="aulario-")
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
