@@ -24,7 +24,7 @@ PIECE_TOKENS = 1 + len(FOLLOWING)
 # Prefixes take part in equi-joins through this many of their first characters.
 PREFIX_KEY_CHARS = 2
 # Terms repeat within a file, so Parquet can skip it by its dictionary even for a long list of them.
-MAX_PUSHED_TERMS = 4096
+MAX_PUSHED_TERMS = 1024
 # The words of the phrases are looked at only if they are at most so many, repeats included.
 MAX_LISTED_TOKENS = 100_000
 

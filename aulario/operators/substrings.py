@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.text import ascii_lower, wildcard_regex
 from aulario.operators.ordering import earliest
-from aulario.operators.partitioning import Sized, spread
+from aulario.operators.partitioning import Sized, deal, spread
 from aulario.session import concurrently
 from aulario.sources.schemas import INDEXED_FIELDS
 
@@ -54,7 +54,7 @@ def first_containing(courses: DataFrame, fragments: DataFrame, field: str) -> Da
         lambda: _patterns(fragments),
         courses.selectExpr("min(course_id)", "max(course_id)", "count(course_id)").first,
     )
-    texts = _texts(courses, [field])
+    texts = _texts(spread(courses, "course_id"), [field])
     if not n_courses:
         return texts.selectExpr("text AS fragment", "course_id")
     if patterns.n_rows <= MAX_SCANNED_FRAGMENTS:
@@ -62,8 +62,8 @@ def first_containing(courses: DataFrame, fragments: DataFrame, field: str) -> Da
     pending, found = Sized.of(_with_rarest_gram(texts, patterns)), []
     width = math.ceil((highest - start + 1) * FIRST_RANGE_COURSES / n_courses)
     while True:
-        in_range = texts.where(F.col("course_id").between(start, min(start + width - 1, highest)))
-        distinct = in_range.groupBy("text").agg(F.min("course_id").alias("course_id"))
+        in_range = courses.where(F.col("course_id").between(start, min(start + width - 1, highest)))
+        distinct = deal(_texts(in_range, [field]), "text").groupBy("text").agg(F.min("course_id").alias("course_id"))
         matches = _by_gram(distinct, pending, patterns.facts["gram_sizes"])
         start, width = start + width, width * RANGE_GROWTH
         if start > highest:
