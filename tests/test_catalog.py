@@ -3,6 +3,8 @@
 import pytest
 
 from aulario import Catalog, Store, catalog, crawl_loads, save_record
+from aulario.functions.selectors import Selector, Text
+from aulario.layouts import SiteLayout
 from aulario.operators.index import build_index
 from aulario.plans import maintenance, similarity, streams
 from aulario.sources.files import Location
@@ -226,6 +228,14 @@ def test_crawls_are_loaded_in_order_and_each_once(spark, data_dir, given, store)
     assert sum(values(totals, "saved")) == sum(values(courses.values(), "n_crawls"))
 
 
+@pytest.mark.parametrize("job", [maintenance.ingest_catalog, maintenance.ingest_by_crawl])
+def test_a_load_takes_another_layout(spark, tmp_path, as_if_large, job):
+    pages, captures = [samples.listing(1, 1, "a")], [capture(1, "a", 0, "Portal", "Curso")] * 2
+    folder = inputs(tmp_path, courses=[], listing_pages=pages, detail_pages=captures)
+    layout = SiteLayout(course={"title": Text(Selector("span"))})
+    assert values(job(spark, folder, layout=layout), "course_id", "title", "price") == [(1, "Curso", None)]
+
+
 def test_an_index_that_is_out_of_step_is_reported_and_repaired(spark, tmp_path, store):
     before = [course(1, "Uno dos"), course(2, "a b c"), course(3, "x y"), course(4, "?")]
     after = [course(1, "ÚNO, dos", price="$1"), course(2, "a c c d"), course(5, "z"), course(6, "")]

@@ -34,3 +34,15 @@ def test_all_rows_are_printed_and_a_rerun_writes_a_new_version(spark, tmp_path,
         main(["run", "crawls.link_frontier", folder, f"output={tmp_path}/out"])
         assert capsys.readouterr().out.count(url("")) == 60 * crawl_id
     assert (spark.read.parquet(f"{tmp_path}/out").count(), read_output(spark, f"{tmp_path}/out").count()) == (60, 120)
+
+
+def test_load_one_site_save_one_course_and_show_snippets(spark, tmp_path, capsys):
+    pages = [listing(1, 1, "a"), listing(2, 1, "b") | {"start_url": "https://example.com/other"}]
+    captures = [capture(1, "a", 0, "Python para datos"), capture(2, "b", 0, "Python y redes") | {"crawl_id": 2}]
+    folder, store = deliver(tmp_path, listing_pages=pages, detail_pages=captures), f"{tmp_path}/store"
+    main(["load", store, folder, "--start", pages[0]["start_url"]])
+    main(["save", store, "url=https://example.com/?c=1", "title=Más PYTHON"])
+    main(["search", store, "python", "--snippets"])
+    saved, _, *results = capsys.readouterr().out.splitlines()
+    assert '"outcome": "inserted", "course_id": 2' in saved
+    assert [line.split("\t")[-1] for line in results] == ["Más [PYTHON]", "[Python] para datos"]
