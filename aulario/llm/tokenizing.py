@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 
 from aulario.llm.batches import slices
 
-SLICE_BYTES = 4 << 20
 CACHE_BYTES = 32 << 20
 WORDS_AT_ONCE = 1 << 14
 # Composed Latin, Greek and Cyrillic letters. A word of them alone is one piece to a word-splitting tokenizer.
@@ -85,13 +84,14 @@ class WordCache:
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of texts: their numbers in a row, and where each text's begin and the last one's end."""
-        for group in slices(texts, CACHE_BYTES):
+        for group in slices(texts, CACHE_BYTES // 2):
             if self.words.nbytes + self.results.nbytes > CACHE_BYTES:
                 self._forget()
-            words, first_words = zip(*map(split_words, slices(group, SLICE_BYTES)))
+            words, first_words = zip(*map(split_words, slices(group)))
             for numbers, firsts in zip(self._numbered(words), first_words):
                 lists = self.results.take(numbers)
                 yield lists.values.to_numpy(), lists.offsets.to_numpy()[firsts]
+        pa.default_memory_pool().release_unused()
 
     def _numbered(self, parts: tuple[pa.Array, ...]) -> list[pa.Array]:
         """A dictionary lists values in the order of first appearance, so known words keep their numbers."""
@@ -99,6 +99,8 @@ class WordCache:
         encoded = pa.chunked_array(filled, known.type).dictionary_encode().chunks
         if encoded:
             self.words = encoded[-1].dictionary
+            # Arrow would keep the hash table's memory, and the work on new words would come on top of it.
+            pa.default_memory_pool().release_unused()
             self.results = pa.concat_arrays([self.results, self.work(self.words[len(known) :])])
         numbers = (chunk.indices for chunk in encoded[bool(len(known)) :])
         return [next(numbers) if len(part) else pa.array([], pa.int32()) for part in parts]
