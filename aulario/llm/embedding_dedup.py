@@ -2,7 +2,9 @@
 
 For unit vectors, a cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``, the *radius*.
 Each vector lives in the cell of its nearest pivot. If two vectors within the radius live in different
-cells, one of them lies within half the radius of the border between those, and is copied across it.
+cells, their distances from the border between those add up to at most the radius. So it is enough to
+copy across it what lies within half the radius on both sides, or within the whole radius on one side.
+The first suits clustered vectors, the second evenly spread ones; a trial on a sample decides.
 Cells are then joined independently, and a crowded cell is cut into tiles.
 """
 
@@ -10,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,9 @@ from aulario.sources.scratch import checkpoint, measure
 MAX_PIVOTS = 4096
 TILE_ROWS = 8192
 MAX_VALUES = 1 << 22
+TRIAL_VECTORS = 256
+# The share of a block that a large cell aims at, which leaves room for uneven cells.
+_FULL_CELL = 0.75
 _ROWS_AT_ONCE = 128
 _ROUNDING = 1e-6
 
@@ -43,7 +49,7 @@ def embedding_classes(
 
     Exactly the pairs whose cosine, in double precision, is at least ``threshold`` are linked.
     ``n_links`` counts direct links, ``component_id`` is the smallest id that links lead to, and that
-    vector is ``kept``. There is one pivot for every ``cell_rows`` vectors; it affects only the cost.
+    vector is ``kept``. There is at most one pivot for every ``cell_rows`` vectors; it affects only the cost.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, nor
     do vectors of different lengths. Rows that share an id are one vector, the greatest of their valid
@@ -61,18 +67,20 @@ def embedding_classes(
     )
     most_rows = max(1, MAX_VALUES // facts["width"])
     n_pivots = min(math.ceil(facts["n_nodes"] / cell_rows), MAX_PIVOTS, most_rows)
-    drawn = nodes.where(F.pmod(F.xxhash64("node"), facts["n_nodes"] + 1) < 2 * n_pivots + 64)
-    pivots = _choose_pivots(drawn, n_pivots, facts["width"], threshold)
+    radius, block_rows = math.sqrt(2 - 2 * threshold), min(TILE_ROWS, most_rows)
+    sample = _sample(nodes, facts["n_nodes"], n_pivots + min(TRIAL_VECTORS, most_rows))
+    pivots = _far_apart(_unit_vectors(sample[:n_pivots], facts["width"]), threshold)
+    pivots, one_way = _cheapest_cells(sample[n_pivots:], pivots, radius, facts["n_nodes"] / block_rows)
 
     def route(batch: pa.Array) -> pa.Array:
-        return pa.array(_cells(batch, pivots, math.sqrt(2 - 2 * threshold)), pa.list_(pa.int32()))
+        return pa.array(_cells(batch, pivots, radius, one_way), pa.list_(pa.int32()))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold, len(pivots))
 
     routed = checkpoint(nodes.withColumn("cells", called_once(route, "array<int>")("vector")))
     tile = ["cell", "host_block", "guest_block"]
-    tiles = deal(_tiles(routed, len(pivots), min(TILE_ROWS, most_rows)), *tile).groupBy(*tile)
+    tiles = deal(_tiles(routed, len(pivots), block_rows), *tile).groupBy(*tile)
     found = checkpoint(tiles.applyInArrow(compare, "node bigint, first bigint, n_links bigint"))
     components = smallest_reachable(found.selectExpr("node AS source", "first AS target"), "node", "component_id")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -107,22 +115,47 @@ def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * units @ others.T, 0))
 
 
-def _choose_pivots(nodes: DataFrame, n_pivots: int, width: int, threshold: float) -> np.ndarray:
-    """A hashed sample, without the pivots that are near duplicates of an earlier one."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(n_pivots).select("vector").toArrow()
-    drawn = _unit_vectors(sample["vector"].combine_chunks(), width)
-    return drawn[[no for no, pivot in enumerate(drawn) if not (drawn[:no] @ pivot >= min(threshold, 0.99)).any()]]
+def _sample(nodes: DataFrame, n_nodes: int, n_wanted: int) -> pa.Array:
+    """Up to ``n_wanted`` vectors in hashed order. They are thinned where they lie before they are gathered."""
+    drawn = nodes.where(F.pmod(F.xxhash64("node"), n_nodes + 1) < 2 * n_wanted + 64)
+    return drawn.orderBy(F.xxhash64("node")).limit(n_wanted).select("vector").toArrow()["vector"].combine_chunks()
 
 
-def _cells(vectors: pa.Array, pivots: np.ndarray, radius: float) -> Iterator[np.ndarray]:
-    """For each vector: its own cell, then the cells whose border lies within half the radius."""
+def _far_apart(pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """The pivots that are no near duplicates of an earlier one."""
+    return pivots[[no for no, pivot in enumerate(pivots) if not (pivots[:no] @ pivot >= min(threshold, 0.99)).any()]]
+
+
+def _cheapest_cells(trial: pa.Array, pivots: np.ndarray, radius: float, n_blocks: float) -> tuple[np.ndarray, bool]:
+    """The pivots, and whether to copy one way only, with which the ``trial`` vectors are shuffled least.
+
+    Where borders keep few vectors apart, small cells only add copies, and cells that nearly fill a block win.
+    """
+    if not len(trial):
+        return pivots, False
+
+    def rows_shuffled(choice: tuple[np.ndarray, bool]) -> float:
+        chosen, one_way = choice
+        blocks_per_cell = n_blocks / len(chosen)
+        return sum(map(len, _cells(trial, chosen, radius, one_way))) * (math.ceil(blocks_per_cell) + blocks_per_cell)
+
+    fewer = pivots[: math.ceil(n_blocks / _FULL_CELL)]
+    return min(product((pivots, fewer), (False, True)), key=rows_shuffled)
+
+
+def _cells(vectors: pa.Array, pivots: np.ndarray, radius: float, one_way: bool = False) -> Iterator[np.ndarray]:
+    """For each vector: its own cell, then the cells that it is copied to."""
+    cells = np.arange(len(pivots))
     for start in range(0, len(vectors), _ROWS_AT_ONCE):
         away = _distances(_unit_vectors(vectors[start : start + _ROWS_AT_ONCE], pivots.shape[1]), pivots)
         homes, nearest = away.argmin(axis=1), away.min(axis=1, keepdims=True)
         # By the triangle inequality, a border is at least (away - nearest) / 2 from the vector. Between unit
         # vectors it is exactly that times the detour of going from pivot to pivot by way of the vector.
         detour = (away + nearest) / np.maximum(_distances(pivots[homes], pivots), _ROUNDING)
-        is_close = (away - nearest) / 2 * detour <= radius / 2 + _ROUNDING
+        is_close = (away - nearest) / 2 * detour <= (radius if one_way else radius / 2) + _ROUNDING
+        if one_way:
+            # The direction alternates from border to border, so that all cells receive about as much.
+            is_close &= (homes[:, None] < cells) == ((homes[:, None] + cells) % 2 == 0)
         is_close[np.arange(len(homes)), homes] = False
         yield from (np.append(home, np.flatnonzero(row)).astype(np.int32) for home, row in zip(homes, is_close))
 

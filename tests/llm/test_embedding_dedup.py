@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from aulario.llm import embedding_dedup, jobs, jobs_sql
 from aulario.llm.embedding_dedup import embedding_classes
@@ -24,8 +25,10 @@ def crowded_vectors():
     return np.vstack([loose, clump, loose[:20], np.repeat(clump[:1], 30, axis=0)])
 
 
-def test_many_cells_and_tiles_give_the_links_of_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("one_way", [False, True])
+def test_many_cells_and_tiles_give_the_links_of_brute_force(spark, monkeypatch, one_way):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "_cheapest_cells", lambda trial, pivots, *sizes: (pivots, one_way))
     vectors = crowded_vectors()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
@@ -48,6 +51,19 @@ def test_a_vector_far_from_a_border_is_not_copied():
     assert [cells.tolist() for cells in embedding_dedup._cells(vectors, np.eye(3), 0.45)] == [[0], [0, 1]]
 
 
+def test_clusters_get_small_cells_and_evenly_spread_vectors_are_copied_one_way_between_large_ones():
+    chance, pivots = np.random.default_rng(2), np.eye(64)[:24]
+    spread_out = chance.normal(size=(240, 64))
+    clustered = np.repeat(pivots, 10, axis=0) + spread_out / 8
+
+    def choice(vectors):
+        chosen, one_way = embedding_dedup._cheapest_cells(pa.array(vectors.tolist()), pivots, 0.45, n_blocks=6)
+        return len(chosen), one_way
+
+    assert choice(clustered) == (24, False)
+    assert choice(spread_out) == (8, True)
+
+
 def test_odd_rows(spark):
     invalid = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     parallel = [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (10, None), (11, [1e300, 1e300]), (12, [1e-300, 1e-300])]
