@@ -24,6 +24,7 @@ from aulario.operators.partitioning import deal
 
 POOL_PIECES = 2048
 MAX_PADDING = 0.05
+NEARLY_FULL = 0.98
 _PLACED = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, sequence_id bigint, offset bigint"
 
 
@@ -66,14 +67,21 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
 
 
 def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The window, from 0, of each piece. There are as few as could do at first, and more while one overflows."""
+    """The window, from 0, of each piece. There are as few as could do at first, and more while one overflows.
+
+    Windows that come out nearly full are closed, so the room of an added window goes to those that need it.
+    """
     n_windows = max(math.ceil(lengths.sum() / capacity), np.count_nonzero(2 * lengths > capacity))
-    while True:
-        windows = difference(lengths, n_windows)
-        excess = np.maximum(np.bincount(windows, lengths) - capacity, 0).sum()
-        if not excess:
-            return windows
+    windows, waiting, n_closed = np.empty(len(lengths), np.int64), np.arange(len(lengths)), 0
+    while len(waiting):
+        split = difference(lengths[waiting], n_windows - n_closed)
+        loads = np.bincount(split, lengths[waiting])
+        excess = np.maximum(loads - capacity, 0).sum()
+        closes = (loads <= capacity) & (loads >= (NEARLY_FULL * capacity if excess else 0))
+        windows[waiting] = n_closed + closes.cumsum()[split] - 1
+        waiting, n_closed = waiting[~closes[split]], n_closed + np.count_nonzero(closes)
         n_windows += math.ceil(excess / capacity)
+    return windows
 
 
 def difference(lengths: np.ndarray, n_windows: int) -> np.ndarray:

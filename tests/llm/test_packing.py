@@ -55,6 +55,12 @@ def test_no_window_overflows(lengths):
     assert 0 < loads.min() <= loads.max() <= 50
 
 
+def test_lengths_like_those_of_prose_need_hardly_more_windows_than_their_sum():
+    pools = np.random.default_rng(3).lognormal(6.4, 0.95, (10, 1024)).astype(np.int64).clip(1, 4096)
+    n_windows = sum(fill_windows(lengths, 4096).max() + 1 for lengths in pools)
+    assert pools.sum() > 0.988 * 4096 * n_windows
+
+
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_word_by_word_encoding_equals_the_library(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
