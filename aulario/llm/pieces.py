@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ from aulario.sources.schemas import column_types
 
 ID_BYTES = 4
 _ID_LISTS = pa.list_(pa.uint32())
+_PLAIN_POINTS = range(0x500)
 _PIECES = "doc_id bigint, repeat bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # Holds every kind of place at which ``split_words`` cuts.
 _PROBE = "It's one of the words, or two.\n\n  And 10 more...\nEnd.com , x!\n"
@@ -82,9 +84,10 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
-        letters = re.findall(PLAIN_LETTER, "".join(map(chr, range(0x500))))
-        self.spelling = {ord(letter): self._spelt(letter) for letter in letters}
-        self.spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
+        letters = re.findall(PLAIN_LETTER, "".join(map(chr, _PLAIN_POINTS)))
+        spelling = {letter: self._spelt(letter) for letter in letters}
+        spelling[" "] = self._spelt(" a").removesuffix(self._spelt("a"))
+        self.spelling = pa.array([spelling.get(chr(point), "") for point in _PLAIN_POINTS], pa.large_string())
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         trial = pa.array([" ".join(["All", "".join(letters), *added, _PROBE])])
         is_wordwise = self._words(split_words(trial)[0]).values.equals(self._each(trial).values)
@@ -108,9 +111,20 @@ class Encoder:
 
     def _words(self, words: pa.Array) -> pa.Array:
         """Normalising and splitting cost more than the model itself, so plain words go straight to the model."""
-        plain, tokenize = is_plain(words), self.tokenizer.model.tokenize
+        plain = is_plain(words)
         parts = [pa.array([], _ID_LISTS), *map(self._each, slices(words.filter(pc.invert(plain))))]
-        for part in slices(words.filter(plain)):
-            spelt = (word.translate(self.spelling) for word in part.to_pylist())
-            parts.append(pa.array([[token.id for token in tokenize(word)] for word in spelt], _ID_LISTS))
+        parts += map(self._plain_words, slices(words.filter(plain)))
         return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(plain)))
+
+    def _plain_words(self, words: pa.Array) -> pa.Array:
+        """All words are spelt at once, letter by letter, and their ids go into one flat buffer."""
+        points = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
+        bounds = np.append(0, pc.utf8_length(words).to_numpy().cumsum())
+        letters = pa.LargeListArray.from_arrays(bounds, self.spelling.take(points))
+        spelt = pc.binary_join(letters, pa.scalar("", pa.large_string()))
+        ids, ends, tokenize = array("I"), array("i", [0]), self.tokenizer.model.tokenize
+        for word in spelt.to_numpy(zero_copy_only=False):
+            for token in tokenize(word):
+                ids.append(token.id)
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
