@@ -17,6 +17,8 @@ from aulario.operators.texts import SLACK, Texts, ceiling, most_similar_first
 from aulario.sources.scratch import checkpoint
 
 BLOCK_TEXTS = 2048
+# Each side of a tile holds so many blocks. For a given size, a square tile takes the fewest copies of the vectors.
+TILE_BLOCKS = 4
 RARE_TERM_TEXTS = 64
 CEILING_LEVELS = 16
 SORT_KEY_TERMS = 5
@@ -130,8 +132,9 @@ def _best_by_common_terms(profiles: DataFrame, k: int, block_texts: int) -> Data
         f"explode(sequence(int(greatest(bar - {SLACK}, 0) / ceiling * {CEILING_LEVELS}), {CEILING_LEVELS})) AS level",
     )
     level = ["scope", "level"]
-    n_blocks = targets.groupBy(*level).agg(F.expr(f"ceil(count(*) / {block_texts}) AS n_blocks"))
-    n_batches = probes.groupBy(*level).agg(F.expr(f"ceil(count(*) / {4 * block_texts}) AS n_batches"))
+    n_sides = F.ceil(F.count("*") / (TILE_BLOCKS * block_texts))
+    n_blocks = targets.groupBy(*level).agg(n_sides.alias("n_blocks"))
+    n_batches = probes.groupBy(*level).agg(n_sides.alias("n_batches"))
     grid = Sized.of(n_blocks.join(n_batches, level))
     tile = [*level, "block", "batch"]
 
@@ -148,8 +151,9 @@ def _best_by_common_terms(profiles: DataFrame, k: int, block_texts: int) -> Data
 
     def compare(rows: pa.Table) -> pa.Table:
         in_block = pc.field("role") == "block"
-        batch = rows.filter(~in_block)
-        best = _best_in_block(batch, rows.filter(in_block), k)
+        batch, others = rows.filter(~in_block), rows.filter(in_block)
+        blocks = (others.slice(start, block_texts) for start in range(0, max(len(others), 1), block_texts))
+        best = pa.concat_tables(_best_in_block(batch, block, k) for block in blocks)
         bars = batch["bar"].take(pc.index_in(best["id_a"], batch["course_id"]))
         return best.filter(best["similarity"].to_numpy() >= bars.to_numpy() - SLACK)
 

@@ -5,11 +5,13 @@ import random
 import pytest
 
 from aulario import Catalog, Store, catalog
-from aulario.operators import passages, substrings
+from aulario.operators import neighbours, passages, search_estimates, substrings
 from aulario.operators.index import scan_index
-from aulario.operators.partitioning import among
+from aulario.operators.partitioning import among, deal
 from aulario.operators.phrases import phrase_table
 from aulario.operators.ranking import Relevance
+from aulario.operators.search import Searches
+from aulario.operators.texts import Texts
 from aulario.sources import store as storage
 from tests import plain, samples
 from tests.support import assert_same_rows, frame, pick, rows, spark_work, values
@@ -105,3 +107,45 @@ def test_passages_skip_their_common_words_and_lose_no_result(spark, n_courses, s
     each_word = frame(spark, "item_id int, phrase string", [(no, word) for no in range(4) for word in set(asked[no])])
     relevance = Relevance.of(index, phrase_table(each_word))
     assert passages.split_by_weight(relevance, "item_id", 5).facts["fan_out"] < share_joined * relevance.fan_out
+
+
+@pytest.mark.parametrize("n_courses", [120, 480])
+@pytest.mark.parametrize("has_subjects", [True, False])
+def test_a_large_site_fills_tiles_only_with_texts_that_rare_terms_leave_open(
+    spark, monkeypatch, n_courses, has_subjects
+):
+    chance, common, n_tiled = random.Random(3), [f"comun{no}" for no in range(20)], []
+    courses = [
+        samples.course(no, f"tema{no // 8} " * 6 * has_subjects, " ".join(chance.sample(common, 8)))
+        for no in range(n_courses)
+    ]
+
+    def counting(dealt, *keys):
+        if "batch" in keys:
+            n_tiled.append(dealt.count())
+        return deal(dealt, *keys)
+
+    monkeypatch.setattr(neighbours, "deal", counting)
+    texts = Texts.of(frame(spark, "courses", courses), ())
+    found = neighbours.related_within_scope(texts, 5, block_texts=15, rare_term_texts=8)
+
+    assert_same_rows(found, plain.related(plain.term_counts(courses), 5))
+    n_sides = n_courses / (15 * neighbours.TILE_BLOCKS)
+    assert n_tiled == [0 if has_subjects else 2 * n_sides * texts.distinct.n_rows]
+
+
+@pytest.mark.parametrize("n_courses", [3000, 12_000])
+def test_approximate_search_takes_few_candidates_from_a_common_word(spark, n_courses):
+    chance, words = random.Random(4), [f"w{no}" for no in range(100)]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(10, 60))) for _ in range(n_courses)]
+    courses = frame(spark, "courses", [samples.course(no, text) for no, text in enumerate(texts)]).coalesce(4)
+    held = Catalog.unstored(courses, frame(spark, "terms", []), frame(spark, "synonyms", []))
+    searches = Searches.of(frame(spark, "search_requests", enumerate(words[:10])), held.thesaurus)
+    relevance = Relevance.of(held.index, searches.asked)
+
+    found = search_estimates.search_batch_approx(held.index, searches)
+
+    assert_same_rows(found, searches.per_request(searches.ranked(relevance)).select(*found.columns))
+    hits = relevance.hits.selectExpr("*", f"int(impact * {search_estimates.TIERS_PER_IMPACT}) AS tier")
+    candidates = search_estimates._tiers_to_read(relevance.asked.rows, hits, 100).attach_to(hits, "phrase", "tier")
+    assert 10 * 100 <= candidates.count() < 10 * 200 < relevance.fan_out / 4
