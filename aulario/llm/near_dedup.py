@@ -4,6 +4,9 @@ Documents that share a band of their signatures share a *bucket* and must be com
 listed for that. Texts are dealt into *tiles* of bounded size, and a tile returns one link for each
 text. A first pass seats likely copies together, which settles even a huge group in linear time. A
 second pass completes the buckets that still hold several classes, so no candidate is left out.
+
+Seats go to a ``text_id``, which hashes a document's id and text, so a tile stays bounded however many
+texts share an id. Links join the ids themselves; two equal hashes only cost a needless comparison.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ _TEXT_LOAD = 4 << 10
 WHOLE_BLOCK_DOCS = 16
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-9
+_TEXT_ID = "xxhash64(doc_id, text_hash) AS text_id"
 
 
 def near_duplicate_classes(
@@ -53,8 +57,10 @@ def near_duplicate_classes(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), or_empty(text_column).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketches = texts.select(
         "doc_id",
+        "text_hash",
         F.expr("unhex(sha2(text, 256)) AS digest"),
         F.expr(f"octet_length(text) + {_TEXT_LOAD}L AS load"),
         dart_signature("text", n_bands * band_width, shingle_words).alias("signature"),
@@ -63,14 +69,15 @@ def near_duplicate_classes(
     originals, copies = _fold_copies(sketches.where("doc_id IS NOT NULL"))
     members = _shared_buckets(originals, n_bands, band_width)
     seats = Sized.of(_seat_likely_copies(members))
-    candidates = seats.attach_to(texts, "doc_id", how="left_semi", salt_by="text")
-    candidates = checkpoint(candidates.select("doc_id", readable("text").alias("text")).distinct())
+    named = texts.where("doc_id IS NOT NULL").selectExpr(_TEXT_ID, "doc_id", "text")
+    candidates = seats.attach_to(named, "text_id", how="left_semi", salt_by="doc_id")
+    candidates = checkpoint(candidates.withColumn("text", readable("text")).distinct())
 
     def compare(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold, shingle_words)
 
     def links(seats: Sized) -> DataFrame:
-        tiles = deal(seats.attach_to(candidates, "doc_id", salt_by="text"), "tile")
+        tiles = deal(seats.attach_to(candidates, "text_id", salt_by="doc_id"), "tile")
         return tiles.groupBy("tile").applyInArrow(compare, "source bigint, target bigint")
 
     drafts = smallest_reachable(links(seats), "doc_id", "class_id")
@@ -98,54 +105,55 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
 
 def _fold_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of every distinct text, and an edge to it from each exact copy."""
-    texts = sketches.groupBy("digest", "load", "signature")
+    texts = sketches.groupBy("digest", "text_hash", "load", "signature")
     originals = checkpoint(texts.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")))
     copied = Sized.of(originals.where("last_id > doc_id").selectExpr("digest", "doc_id AS original"))
     return originals, copied.attach_to(sketches, "digest", salt_by="doc_id").select("doc_id", "original")
 
 
 def _shared_buckets(originals: DataFrame, n_bands: int, band_width: int) -> DataFrame:
-    """``bucket, doc_id, load, leader, is_large`` for the buckets that hold several documents."""
+    """``bucket, text_id, doc_id, load, leader, is_large`` for the buckets that hold several texts."""
     n_bytes = band_width * COORDINATE_BYTES
     bands = ", ".join(f"xxhash64({no}, substring(signature, {no * n_bytes + 1}, {n_bytes}))" for no in range(n_bands))
-    entries = originals.selectExpr("doc_id", "load", f"explode(array({bands})) AS bucket")
+    entries = originals.selectExpr(_TEXT_ID, "doc_id", "load", f"explode(array({bands})) AS bucket")
     buckets = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("n_docs"), (F.sum("load") > BLOCK_BYTES).alias("is_large")
     )
     shared = Sized.of(buckets.where("n_docs > 1").drop("n_docs"))
-    return checkpoint(shared.attach_to(entries, "bucket", salt_by="doc_id"))
+    return checkpoint(shared.attach_to(entries, "bucket", salt_by="text_id"))
 
 
 def _seat_likely_copies(members: DataFrame) -> DataFrame:
-    """``doc_id, tile``: documents sit with those whose buckets have the same smallest leader.
+    """``text_id, tile``: texts sit with those whose buckets have the same smallest leader.
 
     A member of large buckets gets a second seat in one of them at random, which ties together the
     blocks of a group too large for one.
     """
-    choices = members.groupBy("doc_id", "load").agg(
+    choices = members.groupBy("text_id", "load").agg(
         F.min("leader").alias("leader"),
-        F.expr("min_by(bucket, xxhash64(bucket, doc_id)) FILTER (WHERE is_large) AS bucket"),
+        F.expr("min_by(bucket, xxhash64(bucket, text_id)) FILTER (WHERE is_large) AS bucket"),
     )
-    families = choices.selectExpr("doc_id", "load", "explode(array_compact(array(leader, bucket))) AS family")
+    families = choices.selectExpr("text_id", "load", "explode(array_compact(array(leader, bucket))) AS family")
     return _in_blocks(families).withColumnRenamed("block", "tile")
 
 
 def _seat_unsettled(members: DataFrame, drafts: Sized) -> DataFrame:
-    """``doc_id, tile`` such that any two documents of one bucket and different draft classes share a tile.
+    """``text_id, tile`` such that any two texts of one bucket and different draft classes share a tile.
 
     Blocks that hold only a bucket's largest class don't meet each other. A block's members of a bucket
     travel as a party. If they are many, the party is the whole block, which then goes once for all bands.
     """
-    members = members.join(drafts.hinted(), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    members = drafts.attach_to(members, "doc_id", how="left", salt_by="text_id")
+    members = members.withColumn("class_id", F.coalesce("class_id", "doc_id"))
     buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
         F.expr("max_by(class_id, (count, class_id)) AS largest_class"), F.count("*").alias("n_classes")
     )
     unsettled = Sized.of(buckets.where("n_classes > 1").drop("n_classes"))
-    members = unsettled.attach_to(members, "bucket", salt_by="doc_id")
+    members = unsettled.attach_to(members, "bucket", salt_by="text_id")
     members = members.withColumn("is_outsider", F.expr("class_id != largest_class"))
     family = F.expr("xxhash64(min(largest_class), any(is_outsider)) AS family")
-    seated = members.join(_in_blocks(members.groupBy("doc_id", "load").agg(family)), "doc_id").selectExpr(
-        *("bucket", "block", "doc_id", "is_outsider"),
+    seated = members.join(_in_blocks(members.groupBy("text_id", "load").agg(family)), "text_id").selectExpr(
+        *("bucket", "block", "text_id", "is_outsider"),
         "count(*) OVER (PARTITION BY bucket, block) AS n_docs",
         f"IF(n_docs < {WHOLE_BLOCK_DOCS}, xxhash64(block, bucket), block) AS party",
     )
@@ -156,16 +164,17 @@ def _seat_unsettled(members: DataFrame, drafts: Sized) -> DataFrame:
     visits = meetings.selectExpr(
         "xxhash64(least(block, host), greatest(block, host)) AS tile", "explode(array(party, host_party)) AS party"
     )
-    parties = seated.select("party", "doc_id").distinct()
-    return parties.join(visits.distinct(), "party").select("doc_id", "tile").distinct()
+    parties = seated.select("party", "text_id").distinct()
+    return parties.join(visits.distinct(), "party").select("text_id", "tile").distinct()
 
 
 def _in_blocks(families: DataFrame) -> DataFrame:
-    """``doc_id, block``: each ``family`` of documents, cut at random into blocks of about ``BLOCK_BYTES``."""
+    """``text_id, block``: each ``family`` of texts, cut at random into blocks of about ``BLOCK_BYTES``."""
     families = checkpoint(families)
     sizes = families.groupBy("family").agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("n_blocks"))
-    cut = Sized.of(sizes.where("n_blocks > 1")).attach_to(families, "family", how="left", salt_by="doc_id")
-    return cut.selectExpr("doc_id", "xxhash64(family, pmod(xxhash64(doc_id, family), coalesce(n_blocks, 1))) AS block")
+    cut = Sized.of(sizes.where("n_blocks > 1")).attach_to(families, "family", how="left", salt_by="text_id")
+    block_no = "pmod(xxhash64(text_id, family), coalesce(n_blocks, 1))"
+    return cut.selectExpr("text_id", f"xxhash64(family, {block_no}) AS block")
 
 
 def _link_tile(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:

@@ -8,8 +8,9 @@ from aulario.llm import near_dedup
 from aulario.llm.darts import earliest_darts
 from aulario.llm.near_dedup import drop_near_duplicates, near_duplicate_classes, similarities
 from aulario.llm.shingles import shingles
+from aulario.operators.partitioning import deal
 from tests.llm.corpus import documents, edited, odd_documents, prose, smallest_connected, weighted_jaccard
-from tests.support import rows, values
+from tests.support import frame, rows, values
 
 BASE = prose(1, 200)
 VARIANTS = [BASE, *(edited(BASE, n, n) for n in (1, 4, 15, 60)), f"{BASE} " * 2, f"{BASE} " * 30, "a b", "A, b!", "b a"]
@@ -62,6 +63,25 @@ def test_a_huge_group_of_near_copies_takes_few_seats_for_each(spark, monkeypatch
     assert sum(n_seats) < 5 * len(texts)
 
 
+def test_many_texts_under_one_id_are_dealt_over_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 50_000)
+    largest_tiles = []
+
+    def counting(seated, *keys):
+        largest_tiles.append(max(values(seated.groupBy(*keys).count(), "count"), default=0))
+        return deal(seated, *keys)
+
+    monkeypatch.setattr(near_dedup, "deal", counting)
+    own = [(1000, prose(no, 150)) for no in range(300)]
+    near = [(no, edited(text, 1, no)) for no, (_, text) in enumerate(own)]
+    docs = frame(spark, "doc_id bigint, text string", [*own, *near, (2000, prose(2000, 150))])
+
+    found = near_duplicate_classes(docs.coalesce(4))
+
+    assert values(found, "doc_id", "class_id") == [*((no, 0) for no in range(300)), (1000, 0), (2000, 2000)]
+    assert max(largest_tiles) < 40
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
