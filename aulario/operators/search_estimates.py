@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.functions.scoring import bm25_idf, bm25_impact
 from aulario.operators.index import Index
 from aulario.operators.ordering import MAP_SIDE_LIMIT, top
-from aulario.operators.partitioning import Sized, deal
+from aulario.operators.partitioning import Sized
 from aulario.operators.phrases import occurrences
 from aulario.operators.ranking import CONTRIBUTION, Relevance, by_relevance
 from aulario.operators.search import Searches
 from aulario.operators.sketches import HLL_PRECISION
+from aulario.sources.scratch import checkpoint
 
-TIERS_PER_IMPACT = 16
+BUDGET = 100
+MIN_RECALL = 0.95
+# Candidates cost a second pass over the index, which must spare this share of the common words' postings.
+MIN_SAVED_SHARE = 0.25
 
 _RESULT = ["query_id", "rank", "course_id", "score"]
 
@@ -33,51 +38,85 @@ def approx_match_counts(index: Index, searches: Searches) -> DataFrame:
     return counts.selectExpr("query_id", "coalesce(n_matches, 0) AS n_matches")
 
 
-def search_batch_approx(index: Index, searches: Searches, budget: int = 100) -> DataFrame:
-    """Each request's best among the courses in which one of its phrases is at its strongest.
+def champion_lists(index: Index, budget: int = BUDGET) -> DataFrame:
+    """``phrase, rank, course_id, impact, n_courses``: the ``budget`` strongest courses of each word that more hold.
 
-    A phrase's courses are sorted into tiers by impact. A list reads the top tiers until it has
-    ``budget`` courses per phrase for each request that shares it, and scores those in full. It is
-    answered exactly instead if that is no more work, or if a course that it hasn't seen could come first.
+    The lists depend on the index alone, so they can be stored with it and serve every search.
     """
-    relevance = Relevance.of(index, searches.asked)
-    hits = relevance.hits.selectExpr("*", f"int(impact * {TIERS_PER_IMPACT}) AS tier")
-    reading = _tiers_to_read(relevance.asked.rows, hits, budget)
-    if not reading.n_rows:
-        return searches.per_request(searches.ranked(relevance)).select(*_RESULT)
-
-    candidates = reading.attach_to(hits, "phrase", "tier").select("list_id", "best_unseen", "course_id").distinct()
-    scores = (
-        relevance.asked.attach_to(candidates, "list_id")
-        .join(hits, ["phrase", "course_id"])
-        .groupBy("list_id", "best_unseen", "course_id")
-        .agg(F.expr(f"sum({CONTRIBUTION}) AS score"))
-    )
-    ranked = top(scores, ["list_id"], by_relevance(), searches.asked.facts["shallow_depth"])
-    ranked = ranked.selectExpr("*", "min(score) OVER (PARTITION BY list_id) AS first_score")
-    trusted = Sized.of(ranked.where("first_score <= best_unseen").drop("first_score", "best_unseen"))
-    others = relevance.asking(relevance.asked.rows.join(trusted.hinted(), "list_id", "left_anti"))
-    return searches.per_request(trusted.rows.unionByName(searches.ranked(others))).select(*_RESULT)
-
-
-def _tiers_to_read(asked: DataFrame, hits: DataFrame, budget: int) -> Sized:
-    """``list_id, phrase, tier`` for the lists that save work, with the ``best_unseen`` score they risk."""
-    tiers = hits.groupBy("phrase", "tier").agg(F.expr("count(*) AS n"), F.expr("max(impact) AS impact"))
-    tiers = tiers.selectExpr("*", "sum(n) OVER (PARTITION BY phrase ORDER BY tier DESC) - n AS n_ahead")
-    weights = asked.where(f"depth < {MAP_SIDE_LIMIT}").groupBy("list_id", "n_requests", "phrase")
-    choices = Sized.of(tiers).attach_to(weights.agg(F.expr("sum(idf) AS idf")), "phrase", salt_by="list_id")
-    is_read = f"n_ahead < {budget:d} * n_requests"
-    per_phrase = deal(choices, "list_id").groupBy("list_id", "phrase").agg(
-        F.expr(f"collect_list(tier) FILTER (WHERE {is_read}) AS tiers"),
-        F.expr(f"sum(n) FILTER (WHERE {is_read}) AS n_read"),
-        F.expr(f"min({CONTRIBUTION}) FILTER (WHERE NOT {is_read}) AS best_unread"),
-        F.expr("sum(n) AS n_all"),
-    )
-    in_list = "OVER (PARTITION BY list_id)"
-    per_list = per_phrase.selectExpr(
-        "*",
-        f"sum(best_unread) {in_list} AS best_unseen",
-        f"sum(n_read) {in_list} * count(*) {in_list} < sum(n_all) {in_list} AS saves_work",
+    hits = checkpoint(_word_hits(index, index.postings))
+    common = Sized.of(hits.groupBy("phrase").agg(F.expr("count(*) AS n_courses")).where(f"n_courses > {budget:d}"))
+    return top(common.attach_to(hits, "phrase"), ["phrase"], [F.desc("impact"), "course_id"], budget)
+
+
+def search_batch_approx(
+    index: Index, searches: Searches, budget: int = BUDGET, champions: DataFrame | None = None
+) -> DataFrame:
+    """Each request's best courses, for which ``champions`` stand in for the postings of common words.
+
+    ``champions`` are the ``champion_lists`` of this index and budget. A list with a skipped word takes as
+    candidates that word's champions and the ``budget`` best courses by its other phrases, and scores them
+    in full. It is answered exactly after all unless the share ``MIN_RECALL`` of its results is at least as
+    good as any course that it hasn't seen can be. So is the whole batch if its candidates would need nearly
+    all postings of the common words anyway.
+    """
+    asked, champions = searches.asked, champions or champion_lists(index, budget)
+    phrases = Sized.of(asked.rows.select("phrase").distinct())
+    listed = Sized.of(phrases.matching(champions, "phrase"), n_postings="coalesce(sum(IF(rank = 1, n_courses, 0)), 0)")
+    skipped = Sized.of(_worth_skipping(asked.rows, listed, budget), n_saved="coalesce(sum(n_courses), 0)")
+    if skipped.facts["n_saved"] <= MIN_SAVED_SHARE * listed.facts["n_postings"]:
+        return searches.per_request(searches.ranked(Relevance.of(index, asked))).select(*_RESULT)
+
+    others = skipped.attach_to(asked.rows, "phrase", how="left_anti", salt_by="list_id")
+    known = Relevance.of(index, asked.narrowed(others))
+    scores = _candidate_scores(index, known, skipped, listed.rows.drop("n_courses"), budget)
+    drafts = checkpoint(top(scores, ["list_id"], by_relevance(), asked.facts["shallow_depth"]))
+    proven = drafts.groupBy("list_id").agg(F.expr("count_if(score <= best_unseen) AS n_proven"))
+    doubtful = Sized.of(proven.where(F.col("n_proven") < MIN_RECALL * asked.facts["shallow_depth"]).select("list_id"))
+    answers = drafts.join(doubtful.hinted(), "list_id", "left_anti").drop("best_unseen")
+    unaffected = skipped.attach_to(known.asked.rows, "list_id", how="left_anti", salt_by="phrase")
+    answers = answers.unionByName(searches.ranked(known.asking(unaffected)))
+    if doubtful.n_rows:
+        again = asked.narrowed(asked.rows.join(doubtful.hinted(), "list_id", "left_semi"))
+        answers = answers.unionByName(searches.ranked(Relevance.of(index, again)))
+    return searches.per_request(answers).select(*_RESULT)
+
+
+def _worth_skipping(asked: DataFrame, listed: Sized, budget: int) -> DataFrame:
+    """The ``asked`` rows of the words that more courses hold than all their lists together can have candidates."""
+    common = listed.narrowed(listed.rows.where("rank = 1").select("phrase", "n_courses"))
+    uses = common.attach_to(asked, "phrase", salt_by="list_id")
+    sources = uses.selectExpr("*", "1 + count(*) OVER (PARTITION BY list_id) AS n_sources")
+    saves_work = f"{budget:d} * sum(n_sources) < max(n_courses) AND max(depth) < {MAP_SIDE_LIMIT} AS saves_work"
+    words = listed.narrowed(sources.groupBy("phrase").agg(F.expr(saves_work)).where("saves_work"))
+    return words.attach_to(uses, "phrase", how="left_semi", salt_by="list_id")
+
+
+def _candidate_scores(index: Index, known: Relevance, skipped: Sized, champions: DataFrame, budget: int) -> DataFrame:
+    """``list_id, course_id, score`` for the lists with a skipped word, and the ``best_unseen`` score they risk."""
+    words = skipped.narrowed(skipped.rows.withColumn("idf", bm25_idf("n_courses", known.n_docs)))
+    rest = known.asking(skipped.attach_to(known.asked.rows, "list_id", how="left_semi", salt_by="phrase"))
+    leaders = top(rest.scores("list_id").drop("n_held"), ["list_id"], by_relevance(), budget)
+    strongest = words.attach_to(champions, "phrase").withColumn("score", F.expr(CONTRIBUTION))
+    best_unseen = f"sum(IF(rank = {budget:d}, score, 0)) OVER (PARTITION BY list_id) AS best_unseen"
+    named = leaders.union(strongest.select(*leaders.columns))
+    candidates = checkpoint(named.selectExpr("list_id", "course_id", best_unseen).distinct())
+
+    pair = ["phrase", "course_id"]
+    wanted = words.attach_to(candidates, "list_id")
+    missing = wanted.join(champions, pair, "left_anti").selectExpr("phrase AS term", "course_id")
+    postings = index.postings
+    for key in missing.columns:
+        postings = Sized.of(missing.select(key).distinct()).matching(postings, key)
+    hits = _word_hits(index, postings).union(champions.select(*pair, "impact")).distinct()
+    parts = wanted.join(hits, pair).unionByName(
+        rest.asked.attach_to(candidates, "list_id").join(rest.hits.drop("n_hits"), pair)
     )
-    reading = per_list.where("saves_work").selectExpr("list_id", "best_unseen", "phrase", "explode(tiers) AS tier")
-    return Sized.of(reading)
+    return parts.groupBy("list_id", "best_unseen", "course_id").agg(F.expr(f"sum({CONTRIBUTION}) AS score"))
+
+
+def _word_hits(index: Index, postings: DataFrame) -> DataFrame:
+    """``phrase, course_id, impact`` for some of the index's postings."""
+    n_docs, total_tokens = index.totals.first()
+    impact = bm25_impact("n_hits", "dl", total_tokens / n_docs if total_tokens else 1.0)
+    counts = postings.groupBy("term", "course_id", "dl").agg(F.expr("sum(size(positions)) AS n_hits"))
+    return counts.select(F.col("term").alias("phrase"), "course_id", impact.alias("impact"))

@@ -19,9 +19,18 @@ from aulario.operators.index import scan_index, term_statistics
 from aulario.operators.passages import search_passages
 from aulario.operators.search import DEFAULT_TOP_K, Searches
 from aulario.operators.thesaurus import Thesaurus
-from aulario.plans.inputs import CATALOG_TABLES, EXAMPLE_INTERESTS, any_catalog, stop_words, stored_catalog
+from aulario.plans.inputs import (
+    CATALOG_TABLES,
+    EXAMPLE_INTERESTS,
+    any_catalog,
+    loaded_store,
+    stop_words,
+    stored_catalog,
+)
 from aulario.session import concurrently
-from aulario.sources.tables import read_table, write_table
+from aulario.sources.tables import read_output, read_table, write_table
+
+CANDIDATES_PER_RESULT = 5
 
 
 def search_interests(
@@ -62,9 +71,21 @@ def search_unranked(spark: SparkSession, data_dir: str, store: str | None = None
 def search_batch_approx(
     spark: SparkSession, data_dir: str, store: str | None = None, top: int = DEFAULT_TOP_K
 ) -> DataFrame:
-    """Answer every search with less work on common words, accepting a few missed results."""
-    catalog = any_catalog(spark, data_dir, store, CATALOG_TABLES)
-    return search_estimates.search_batch_approx(catalog.index, _searches(spark, data_dir, catalog, top))
+    """Answer every search with less work on common words, accepting a few missed results.
+
+    The first call on a version of the catalog lists each common word's strongest courses under
+    ``champions/`` in the store. Later calls read those lists in place of the words' postings.
+    """
+    snapshot = loaded_store(spark, data_dir, store, CATALOG_TABLES).snapshot()
+    catalog, budget = Catalog.of(snapshot), max(search_estimates.BUDGET, CANDIDATES_PER_RESULT * top)
+    folder = (snapshot.root / "champions" / f"{snapshot.version}-{budget}").uri
+    try:
+        champions = read_output(spark, folder)
+    except FileNotFoundError:
+        lists = search_estimates.champion_lists(catalog.index, budget)
+        champions = write_table(lists.orderBy("phrase"), folder, "champions")
+    searches = _searches(spark, data_dir, catalog, top)
+    return search_estimates.search_batch_approx(catalog.index, searches, budget, champions)
 
 
 def approx_match_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

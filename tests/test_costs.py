@@ -12,9 +12,10 @@ from aulario.operators.phrases import phrase_table
 from aulario.operators.ranking import Relevance
 from aulario.operators.search import Searches
 from aulario.operators.texts import Texts
+from aulario.plans import search
 from aulario.sources import store as storage
 from tests import plain, samples
-from tests.support import assert_same_rows, frame, pick, rows, spark_work, values
+from tests.support import assert_same_rows, deliver, frame, pick, rows, spark_work, values
 
 N_COURSES = 40_000
 
@@ -135,17 +136,41 @@ def test_a_large_site_fills_tiles_only_with_texts_that_rare_terms_leave_open(
 
 
 @pytest.mark.parametrize("n_courses", [3000, 12_000])
-def test_approximate_search_takes_few_candidates_from_a_common_word(spark, n_courses):
+def test_approximate_search_takes_few_candidates_from_a_common_word(spark, monkeypatch, n_courses):
     chance, words = random.Random(4), [f"w{no}" for no in range(100)]
     texts = [" ".join(chance.choices(words, k=chance.randrange(10, 60))) for _ in range(n_courses)]
     courses = frame(spark, "courses", [samples.course(no, text) for no, text in enumerate(texts)]).coalesce(4)
     held = Catalog.unstored(courses, frame(spark, "terms", []), frame(spark, "synonyms", []))
     searches = Searches.of(frame(spark, "search_requests", enumerate(words[:10])), held.thesaurus)
-    relevance = Relevance.of(held.index, searches.asked)
+    relevance, n_candidates = Relevance.of(held.index, searches.asked), []
 
+    def counting(*arguments, score=search_estimates._candidate_scores):
+        scores = score(*arguments)
+        n_candidates.append(scores.count())
+        return scores
+
+    monkeypatch.setattr(search_estimates, "_candidate_scores", counting)
     found = search_estimates.search_batch_approx(held.index, searches)
 
     assert_same_rows(found, searches.per_request(searches.ranked(relevance)).select(*found.columns))
-    hits = relevance.hits.selectExpr("*", f"int(impact * {search_estimates.TIERS_PER_IMPACT}) AS tier")
-    candidates = search_estimates._tiers_to_read(relevance.asked.rows, hits, 100).attach_to(hits, "phrase", "tier")
-    assert 10 * 100 <= candidates.count() < 10 * 200 < relevance.fan_out / 4
+    assert n_candidates == [10 * 100] and 10 * 200 < relevance.fan_out / 4
+
+
+def test_approximate_search_reads_fewer_postings_than_the_exact_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MIN_RANGED_BYTES", 0)
+    monkeypatch.setattr(storage, "FILE_BYTES", 20_000)
+    chance, words = random.Random(5), [f"w{no}" for no in range(12)]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(2, 12))) for _ in range(20_000)]
+    courses = [samples.course(no, f"{text} raro{no % 4000}") for no, text in enumerate(texts)]
+    requests = enumerate([*words[:10], "w10, raro7"])
+    folder, store = deliver(tmp_path, courses=courses, terms=[], synonyms=[], search_requests=requests), tmp_path / "s"
+    search.search_batch_approx(spark, folder, str(store))
+
+    with spark_work(spark) as approximate_work:
+        found = rows(search.search_batch_approx(spark, folder, str(store)).drop("course_id"))
+    with spark_work(spark) as exact_work:
+        expected = rows(search.search_batch(spark, folder, str(store)).drop("url", "title"))
+
+    assert_same_rows(found, expected)
+    n_postings = sum(len(set(text.split()) - {"w11"}) for text in texts)
+    assert approximate_work.rows < 0.6 * n_postings and n_postings <= exact_work.rows

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from aulario import Catalog
@@ -89,6 +91,25 @@ def test_approximate_search_finds_the_first_result_on_any_budget(spark):
     assert 0 < assert_nearly_the_best(search_estimates.search_batch_approx(catalog.index, searches, budget=2), exact)
 
 
+def test_approximate_search_scores_lists_of_several_skipped_words_in_full(spark, monkeypatch):
+    chance, words, n_skipped = random.Random(6), [f"w{no}" for no in range(60)], []
+    texts = [" ".join(chance.choices(words, k=chance.randrange(3, 30))) for _ in range(4000)]
+    catalog = catalog_of(spark, [samples.course(no, f"{text} raro{no % 90}") for no, text in enumerate(texts)])
+    lists = [f"w{no}, w{no + 30}" + ["", f", w{no}", f", raro{no}", ", w1 w2"][no % 4] for no in range(30)]
+    requests = [(no, interests, -1) for no, interests in enumerate(lists)]
+    exact = search.search_batch(catalog.index, catalog.courses, searches_of(spark, catalog, requests))
+
+    def counting(index, known, skipped, *others, score=search_estimates._candidate_scores):
+        n_skipped.append(skipped.rows.select("phrase").distinct().count())
+        return score(index, known, skipped, *others)
+
+    monkeypatch.setattr(search_estimates, "_candidate_scores", counting)
+    found = search_estimates.search_batch_approx(catalog.index, searches_of(spark, catalog, enumerate(lists)))
+
+    assert n_skipped == [len(words)]
+    assert assert_nearly_the_best(found, grouped(rows(exact.orderBy("rank")), "query_id")) >= 0.95
+
+
 def test_diversified_picks(spark, data_dir, given, all_matches):
     counts = plain.term_counts(given("courses"), {row["word"] for row in given("stop_words")})
     expected = []
