@@ -17,7 +17,7 @@ from aulario.sources.scratch import checkpoint
 
 BUDGET = 100
 MIN_RECALL = 0.95
-# Candidates cost a second pass over the index, which must spare this share of the common words' postings.
+# Candidates cost a second pass over the index, which must spare this share of the rows joined on common words.
 MIN_SAVED_SHARE = 0.25
 
 _RESULT = ["query_id", "rank", "course_id", "score"]
@@ -61,11 +61,13 @@ def search_batch_approx(
     """
     asked, champions = searches.asked, champions or champion_lists(index, budget)
     phrases = Sized.of(asked.rows.select("phrase").distinct())
-    listed = Sized.of(phrases.matching(champions, "phrase"), n_postings="coalesce(sum(IF(rank = 1, n_courses, 0)), 0)")
-    skipped = Sized.of(_worth_skipping(asked.rows, listed, budget), n_saved="coalesce(sum(n_courses), 0)")
-    if skipped.facts["n_saved"] <= MIN_SAVED_SHARE * listed.facts["n_postings"]:
+    listed = Sized.of(phrases.matching(champions, "phrase"))
+    saved_share = "coalesce(sum(IF(saves_work, n_courses, 0)) / sum(n_courses), 0)"
+    uses = Sized.of(_common_word_uses(asked.rows, listed, budget), saved_share=saved_share)
+    if uses.facts["saved_share"] < MIN_SAVED_SHARE:
         return searches.per_request(searches.ranked(Relevance.of(index, asked))).select(*_RESULT)
 
+    skipped = uses.narrowed(uses.rows.where("saves_work").drop("saves_work"))
     others = skipped.attach_to(asked.rows, "phrase", how="left_anti", salt_by="list_id")
     known = Relevance.of(index, asked.narrowed(others))
     scores = _candidate_scores(index, known, skipped, listed.rows.drop("n_courses"), budget)
@@ -81,14 +83,14 @@ def search_batch_approx(
     return searches.per_request(answers).select(*_RESULT)
 
 
-def _worth_skipping(asked: DataFrame, listed: Sized, budget: int) -> DataFrame:
-    """The ``asked`` rows of the words that more courses hold than all their lists together can have candidates."""
+def _common_word_uses(asked: DataFrame, listed: Sized, budget: int) -> DataFrame:
+    """The ``asked`` rows of listed words. Skipping one ``saves_work`` if its lists have fewer candidates than hits."""
     common = listed.narrowed(listed.rows.where("rank = 1").select("phrase", "n_courses"))
     uses = common.attach_to(asked, "phrase", salt_by="list_id")
     sources = uses.selectExpr("*", "1 + count(*) OVER (PARTITION BY list_id) AS n_sources")
     saves_work = f"{budget:d} * sum(n_sources) < max(n_courses) AND max(depth) < {MAP_SIDE_LIMIT} AS saves_work"
-    words = listed.narrowed(sources.groupBy("phrase").agg(F.expr(saves_work)).where("saves_work"))
-    return words.attach_to(uses, "phrase", how="left_semi", salt_by="list_id")
+    words = listed.narrowed(sources.groupBy("phrase").agg(F.expr(saves_work)))
+    return words.attach_to(uses, "phrase", salt_by="list_id")
 
 
 def _candidate_scores(index: Index, known: Relevance, skipped: Sized, champions: DataFrame, budget: int) -> DataFrame:
