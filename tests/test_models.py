@@ -111,6 +111,38 @@ def test_latent_neighbours_need_no_common_word(spark, tmp_path, monkeypatch, fan
     assert any(not counts[row["course_id"]] & counts[row["related_id"]] for row in same_theme)
 
 
+@pytest.mark.parametrize(
+    ("options", "exact"),
+    [
+        ({"n_orders": 1, "block_size": 32}, True),
+        ({"n_orders": 1, "block_size": 32, "min_recall": 0.9}, False),
+        ({"n_orders": 100, "block_size": 2, "min_recall": 0.9}, True),
+    ],
+    ids=["all pairs by default", "more orders", "all pairs when orders fall short"],
+)
+def test_latent_neighbours_are_found_beyond_the_first_blocks(spark, tmp_path, monkeypatch, options, exact):
+    monkeypatch.setattr(latent, "TILE_SIDE", 100, raising=False)
+    folder = deliver(tmp_path, courses=samples.themed_catalog(n_themes=32, per_theme=11), stop_words=[])
+    related = models.latent_related_courses(spark, folder, output=f"{tmp_path}/latent", **options)
+    found = values(related, "course_id", "related_id")
+
+    ids, points = map(np.array, zip(*sorted(spark.read.parquet(f"{tmp_path}/latent/vectors").collect())))
+    similarities = (points @ points.T).round(9) - 2 * np.eye(len(ids))
+    nearest = ids[np.argsort(-similarities, kind="stable")[:, :10]]
+    expected = {(own, other) for own, others in zip(ids, nearest) for other in others}
+    assert len(expected.intersection(found)) >= (1 if exact else 0.9) * len(expected)
+    assert len(found) == len(set(found)) == len(expected)
+    assert json.loads((tmp_path / "latent/report.json").read_text())["exact"] == exact
+
+
+def test_latent_tiles_may_have_an_empty_side_and_ties_go_to_the_lower_id(spark, monkeypatch):
+    monkeypatch.setattr(latent, "TILE_SIDE", 1)
+    copies = spark.range(4).selectExpr("id AS course_id", "array(1F, 0F) AS embedding")
+    related, _ = latent.latent_neighbours(copies, 1)
+    assert values(related, "course_id", "related_id") == [(0, 1), (1, 0), (2, 0), (3, 0)]
+    assert rows(latent.latent_neighbours(copies.limit(0))[0]) == []
+
+
 def test_interchangeable_words_are_suggested_unless_known(spark, tmp_path):
     spellings = ["Mercadeo", "marketing", "mercadotecnia"]
     courses = [
