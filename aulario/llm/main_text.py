@@ -20,10 +20,10 @@ from aulario.operators.partitioning import Sized
 from aulario.sources.scratch import checkpoint
 from aulario.sources.tables import write_table
 
-_CONTAINER = "struct<score: double, path: string, first: int, size: int>"
+_CONTAINER = "struct<score: double, path: string, has_class: boolean, first: int, size: int>"
 _OUTLINE = f"struct<blocks: array<string>, containers: array<{_CONTAINER}>>"
 _OWN_BEST = "get(containers, int(array_position(containers.score, array_max(containers.score))) - 1).path"
-# Further containers on the chosen path count as parts of the article from this share of the best one's score.
+# A bare div or cell shares its path with mere layout, so it is a part only from this share of the best one's score.
 _PART_SHARE = 0.5
 
 
@@ -42,6 +42,10 @@ def extract_main_text(
     blocks are joined by line breaks in page order. Pages are read whole and parsed once; their outlines
     are written to the shared folder.
 
+    If the chosen path ends in a class or id, all its containers are parts of the article, however short.
+    So is all between them, and what stands loose in their common parent, such as a heading. On a path
+    that ends in a bare tag, containers with under half the best one's score are left out as layout.
+
     A winning path needs ``min_votes`` votes and the share ``min_host_share`` of its host's, which bounds
     their number. A page on which none stands, or whose URL is null or has no host, uses its own best
     container; of equal ones, the one that ends first. Null or empty HTML gives an empty text. Repeated
@@ -59,11 +63,28 @@ def extract_main_text(
         "*", "get(filter(paths, path -> array_contains(containers.path, path)), 0) AS agreed"
     )
     chosen = chosen.selectExpr("*", f"explode(array(coalesce(agreed, {_OWN_BEST}))) AS path")
-    parts = chosen.selectExpr("*", "filter(containers, c -> c.path = path) AS parts")
-    parts = parts.selectExpr("*", f"explode(array({_PART_SHARE} * array_max(parts.score))) AS min_score")
-    blocks = "flatten(transform(filter(parts, c -> c.score >= min_score), c -> slice(blocks, c.first + 1, c.size)))"
-    text = F.array_join(F.expr(blocks), "\n").alias("text")
-    return parts.select("page_id", "url", text, F.col("agreed").isNotNull().alias("by_consensus"))
+    text = F.array_join("article", "\n").alias("text")
+    return _with_article(chosen).select("page_id", "url", text, F.col("agreed").isNotNull().alias("by_consensus"))
+
+
+def _with_article(pages: DataFrame) -> DataFrame:
+    """Add ``article``: the blocks that each page's chosen ``path`` leads to."""
+    steps = {
+        "min_score": f"{_PART_SHARE} * array_max(filter(containers, c -> c.path = path).score)",
+        "parts": "filter(containers, c -> c.path = path AND c.size > 0 AND (c.has_class OR c.score >= min_score))",
+        "start": "array_min(parts.first)",
+        "stop": "array_max(transform(parts, c -> c.first + c.size))",
+    }
+    for name, value in steps.items():
+        # An exploded value is computed once for a page, and not again in each lambda that uses it.
+        pages = pages.selectExpr("*", f"explode(array({value})) AS {name}")
+    # Containers are listed as they end, so the first around all parts is the innermost.
+    parent = "slice(filter(containers, c -> c.first <= start AND c.first + c.size >= stop), 1, 1)"
+    beside = "filter(containers, c -> c.size > 0 AND (c.first + c.size <= start OR c.first >= stop))"
+    places = "flatten(transform({}, c -> sequence(c.first, c.first + c.size - 1)))".format
+    whole = f"transform(array_except({places(parent)}, {places(beside)}), place -> blocks[place])"
+    in_parts = "flatten(transform(parts, c -> slice(blocks, c.first + 1, c.size)))"
+    return pages.selectExpr("*", f"IF(size(parts) > 1 AND get(parts, 0).has_class, {whole}, {in_parts}) AS article")
 
 
 def winning_paths(outlines: DataFrame, min_votes: int, min_host_share: float) -> DataFrame:

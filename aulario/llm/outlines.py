@@ -45,6 +45,7 @@ class _Kind:
     """What a start tag says about its element."""
 
     step: str
+    has_class: bool
     is_unshown: bool
     is_furniture: bool
     is_header: bool
@@ -75,7 +76,7 @@ class Outliner:
         self.kinds: dict[tuple[str, str], _Kind] = {}
 
     def __call__(self, html: str) -> dict:
-        """``blocks`` in page order, and ``containers``: each one's path, score and range of blocks."""
+        """``blocks`` in page order, and ``containers``: each one's path, ``has_class``, score and range of blocks."""
         return _Walk(parse(html), self._kind).outline()
 
     def _kind(self, element: Element) -> _Kind:
@@ -104,6 +105,7 @@ def _examine(element: Element) -> _Kind:
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     return _Kind(
         step=".".join([tag, *classes]),
+        has_class=bool(classes),
         is_unshown=tag in _UNSHOWN or is_hidden or bool(_INVISIBLE.search(value("style"))),
         is_furniture=bool(marks) and tag != "h1",
         is_header=marks == {"header"},
@@ -209,7 +211,8 @@ class _Walk:
         if is_container and (n_blocks or kind.is_article):
             bonus = _ARTICLE_BONUS if kind.is_article else _MAIN_BONUS if kind.is_main else 1
             score = bonus * frame.score + bool(n_blocks)
-            self.containers.append({"path": frame.path, "score": score, "first": frame.first_block, "size": n_blocks})
+            extent = {"first": frame.first_block, "size": n_blocks}
+            self.containers.append({"path": frame.path, "has_class": kind.has_class, "score": score, **extent})
         if self.frames:
             outer = self.frames[-1]
             outer.n_chars += frame.n_chars

@@ -47,6 +47,21 @@ def test_the_host_outvotes_a_page_whose_article_is_short(spark, as_if_large):
     assert found == [*[NOISE] * 5, ONE, ONE, "Short.", prose(8, 20)]
 
 
+def test_an_article_in_uneven_parts_stays_whole(spark):
+    long, short, shortest = prose(4, 150), prose(5, 45), prose(6, 30)
+    a, b, c = (f'<div class="text">{part}</div>' for part in (long, short, shortest))
+    box = '<div class="z">Weather</div>'
+    layouts = {
+        f"<div><h1>Title</h1>{a}{b}{c}</div>": f"Title\n{long}\n{short}\n{shortest}",
+        f"Site<div><h1>Title</h1>{box}{c}<div>Quote</div>{a}<p>End</p>{box}</div>": (
+            f"Title\n{shortest}\nQuote\n{long}\nEnd"
+        ),
+    }
+    pages = [(url, html) for url in (None, "https://a.example/") for html in layouts]
+    found = texts(spark, [(no, *page) for no, page in enumerate(pages)])
+    assert found == list(enumerate(layouts[html] for _, html in pages))
+
+
 def test_the_job_gives_the_articles_of_the_given_pages(spark, data_dir, given):
     def article(html):
         inside = (html or "").partition("<article>")[2].partition("</article>")[0]
