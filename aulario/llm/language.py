@@ -7,8 +7,10 @@ runs stand least out of place.
 
 from __future__ import annotations
 
+import random
 import unicodedata
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,13 @@ from aulario.llm.shingles import folded_characters
 from aulario.operators.ordering import top
 
 UNDETERMINED = "und"
+DOCUMENT_GRAMS = 300
 # Every task holds all profiles, so they may have at most so many rows together.
 MAX_PROFILE_ROWS = 250_000
 _CHARACTER_BITS = 21
 _CHARACTER_MASK = (1 << _CHARACTER_BITS) - 1
 _SPACE = ord(" ")
+_N_RANDOM_WORDS = 20_000
 
 
 def learn_profiles(
@@ -44,7 +48,7 @@ def learn_profiles(
 
 
 def identify_language(
-    docs: DataFrame, profiles: DataFrame, document_grams: int = 300, text_column: str = "text"
+    docs: DataFrame, profiles: DataFrame, document_grams: int = DOCUMENT_GRAMS, text_column: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred`` and ``score``, from the whole text alone, replacing columns of those names.
 
@@ -53,17 +57,28 @@ def identify_language(
     that is null or has no letter gets ``und`` and 0, as do all texts if there are no profiles. Repeated
     rows are judged alike, and an empty table stays empty. Nothing is shuffled.
     """
-    model = _Model(profiles.select("lang", "gram", "rank").limit(MAX_PROFILE_ROWS + 1).toArrow(), document_grams)
-    rows = set_aside(docs, guess=per_slice(model.judge, text_column, "struct<lang_pred: string, score: double>"))
-    return restore(rows.select("carried", "guess.*"), "lang_pred", "score")
+    return _judged(docs, _Model.of(profiles, document_grams), text_column)
 
 
 def keep_known_languages(
     docs: DataFrame, profiles: DataFrame, min_score: float = 0.2, text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that are in one of the profiles' languages, with a score of at least ``min_score``."""
-    judged = identify_language(set_aside(docs, text=F.col(text_column)), profiles)
-    return restore(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+    """The rows of ``docs`` that resemble one of the profiles' languages clearly more than random letters do.
+
+    Any Latin letters match much of a Latin-script profile. So ``min_score`` is read on a scale that
+    runs from 0, what random words of a to z score in the document's language, to 1, a perfect match.
+    A close relative of a known language, or a few letters that happen to fit one, may still pass.
+    """
+    model = _Model.of(profiles, DOCUMENT_GRAMS)
+    bars = F.lit([chance + min_score * (1 - chance) for chance in model.chance_scores()]).cast("array<double>")
+    bar = F.try_element_at(F.map_from_arrays(F.lit(model.languages).cast("array<string>"), bars), F.col("lang_pred"))
+    judged = _judged(set_aside(docs, text=F.col(text_column)), model, "text")
+    return restore(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= bar)))
+
+
+def _judged(docs: DataFrame, model: _Model, text_column: str) -> DataFrame:
+    rows = set_aside(docs, guess=per_slice(model.judge, text_column, "struct<lang_pred: string, score: double>"))
+    return restore(rows.select("carried", "guess.*"), "lang_pred", "score")
 
 
 class _Model:
@@ -81,6 +96,16 @@ class _Model:
         self.ranks = np.zeros((len(self.grams), len(languages)), np.min_scalar_type(self.penalty))
         self.ranks[gram_no, language_no] = profiles["rank"].to_numpy()
 
+    @classmethod
+    def of(cls, profiles: DataFrame, document_grams: int) -> _Model:
+        return cls(profiles.select("lang", "gram", "rank").limit(MAX_PROFILE_ROWS + 1).toArrow(), document_grams)
+
+    def chance_scores(self) -> list[float]:
+        """What one fixed, long text of random Latin letters scores in each language."""
+        chance = random.Random(0)
+        words = ("".join(chance.choices(ascii_lowercase, k=2 + no % 8)) for no in range(_N_RANDOM_WORDS))
+        return self._scores(_letters([" ".join(words)])[0]).tolist()
+
     def judge(self, texts: list[str]) -> pa.Array:
         guesses = [
             self._nearest(letters) if self.languages and any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
@@ -89,13 +114,18 @@ class _Model:
         return pa.array(guesses, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     def _nearest(self, letters: np.ndarray) -> tuple[str, float]:
+        scores = self._scores(letters)
+        best = scores.argmax()
+        return self.languages[best], float(scores[best])
+
+    def _scores(self, letters: np.ndarray) -> np.ndarray:
         grams, counts = _count_grams(letters)
         grams = grams[np.argsort(-counts, kind="stable")[: self.document_grams]]
         places = np.searchsorted(self.grams, grams)
         ranks = self.ranks[np.where(self.grams[places] == grams, places, -1)]
         out_of_place = np.abs(ranks - np.arange(1, len(grams) + 1)[:, None])
         distances = np.where(ranks > 0, np.minimum(out_of_place, self.penalty), self.penalty).sum(axis=0)
-        return self.languages[distances.argmin()], 1 - int(distances.min()) / (self.penalty * len(grams))
+        return 1 - distances / (self.penalty * len(grams))
 
 
 def _letters(texts: list[str]) -> list[np.ndarray]:

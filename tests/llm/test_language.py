@@ -1,6 +1,9 @@
+import base64
+import random
 import re
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -54,6 +57,25 @@ def test_only_texts_in_no_known_language_are_dropped(spark, profiles):
     assert (values(kept, "doc_id"), kept.columns) == ([0, 4], docs.columns)
 
 
+def test_latin_letters_alone_make_no_known_language(spark, large_data_dir):
+    # The noise and the Polish, Finnish and Indonesian sentences are made up for the test.
+    chance = random.Random(1)
+    unknown = [
+        base64.b64encode(chance.randbytes(600)).decode(),
+        " ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(200)),
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej restauracji nad rzeką, gdzie długo rozmawialiśmy.",
+        "Eilen illalla menimme ystävien kanssa pieneen ravintolaan joen rannalle, jossa keskustelimme pitkään.",
+        "Kemarin malam kami pergi ke sebuah rumah makan kecil di tepi sungai dan berbicara lama tentang buku.",
+    ]
+    clean = ["the", "der und die", "de la que", "les des", "All rights reserved."]
+    learned = learn_profiles(jobs.read_corpus(spark, large_data_dir))
+    assert values(keep_known_languages(documents(spark, unknown + clean), learned), "text") == sorted(clean)
+
+
+def test_without_profiles_no_language_is_known(spark):
+    assert rows(keep_known_languages(documents(spark, ["the cat"]), learn_profiles(documents(spark, [])))) == []
+
+
 def test_held_out_accuracy(spark, data_dir, given):
     truth = {doc["doc_id"]: doc["lang"] for doc in given("documents") if doc["lang"] and doc["text"]}
     found = rows(jobs.language_predictions(spark, data_dir))
