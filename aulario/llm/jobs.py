@@ -5,12 +5,15 @@ Tokenizer files are looked for in ``tokenizer_dir``, by default the folder that
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.llm.columns import or_empty
+from aulario.llm.centroids import cluster_embeddings
+from aulario.llm.columns import constant, or_empty
+from aulario.llm.divergence import source_divergences
 from aulario.llm.embedding_dedup import embedding_classes
 from aulario.llm.language import identify_language, learn_profiles
 from aulario.llm.license_notices import BASE_PHRASES, NOTICES
@@ -19,6 +22,8 @@ from aulario.llm.main_text import extract_main_text
 from aulario.llm.mixing import mix_sources
 from aulario.llm.near_dedup import near_duplicate_classes
 from aulario.llm.packing import pack_documents
+from aulario.llm.secret_rules import BASE_RULES
+from aulario.llm.secret_scan import scan_secrets
 from aulario.llm.sharding import assign_shards
 from aulario.llm.token_counts import count_tokens, fitting_length
 from aulario.operators.partitioning import spread
@@ -118,3 +123,33 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
         fitting_length(TOKEN_LIMIT).alias("chars_within_limit"),
     )
+
+
+def divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, its distance from every other source and the 50 terms that it overuses."""
+    return source_divergences(read_corpus(spark, data_dir), min_docs=30, top_terms=50)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds, with a digest of its centroid."""
+    found = cluster_embeddings(read_corpus(spark, data_dir, "embeddings"), n_clusters=8, n_dimensions=64, seed=3)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.members.withColumn("centroid_sha256", F.get(constant(digests, "array<string>"), "cluster"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with the counts and a digest of those of the base kinds. None is quoted."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
