@@ -10,6 +10,7 @@ from aulario.layouts import COURSE_PAGE
 from aulario.operators.extraction import extract
 from aulario.operators.ordering import latest
 from aulario.operators.partitioning import Sized, spread
+from aulario.operators.sieve import Sieve
 from aulario.sources.schemas import RECORD_COLUMNS
 from aulario.sources.scratch import checkpoint
 
@@ -64,22 +65,22 @@ def course_records(captures: DataFrame, layout: Layout = COURSE_PAGE, save_html:
     return gated.selectExpr("capture_id", "crawl_id", "fetched_at", *record, "status", "reason")
 
 
-def newest_captures(captures: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The newest capture, with its redelivered copies, for each ``wanted`` row: a ``url`` and any further columns.
+def newest_captures(captures: DataFrame, wanted: DataFrame) -> Sieve:
+    """What picks the newest capture, with its copies, for each ``wanted`` row: a ``url`` and any further columns.
 
-    The winners are chosen on narrow columns and the pages then filtered by id, so no HTML is sorted.
+    The winners are chosen on narrow columns. Their ids then sieve the pages at the scan, however many they are.
     """
     keys = wanted.columns
     newest = latest(captures.select(*keys, *CAPTURE_ORDER), keys, CAPTURE_ORDER).join(wanted, keys, "left_semi")
-    ids = Sized.of(newest.select("capture_id"))
-    return captures.join(ids.hinted() if ids.small else ids.rows.hint("shuffle_hash"), "capture_id", "left_semi")
+    return Sieve.of(Sized.of(newest.select("capture_id")), "capture_id")
 
 
 def newest_records(
     captures: DataFrame, wanted: DataFrame, layout: Layout = COURSE_PAGE, save_html: bool = False
 ) -> DataFrame:
-    """The record of each of the ``newest_captures``, once."""
-    return course_records(newest_captures(captures, wanted), layout, save_html).distinct()
+    """The record of each of the ``newest_captures``, once. Pages are parsed where they are read, before any shuffle."""
+    winners = newest_captures(captures, wanted)
+    return winners.confirmed(course_records(winners.passing(captures), layout, save_html)).distinct()
 
 
 def deciding_records(
@@ -87,12 +88,15 @@ def deciding_records(
 ) -> DataFrame:
     """The records among which the newest and the newest saved one of each of the ``urls`` are.
 
-    Parsing costs far more than shuffling, so older captures are read only where the newest is unusable.
+    Parsing costs far more than reading, so older captures are parsed only where the newest is unusable.
     """
-    newest = checkpoint(course_records(newest_captures(captures, urls.select("url")), layout, save_html))
-    unusable = Sized.of(newest.where("status != 'saved'").select("url"))
-    older = unusable.attach_to(captures, "url", how="left_semi", salt_by="capture_id").where("html IS NOT NULL")
-    return newest.union(course_records(older, layout, save_html))
+    winners = newest_captures(captures, urls.select("url"))
+    newest = checkpoint(winners.confirmed(course_records(winners.passing(captures), layout, save_html)))
+    unusable = Sieve.of(Sized.of(newest.where("status != 'saved'").select("url")), "url")
+    if not unusable.wanted.n_rows:
+        return newest
+    older = course_records(unusable.passing(captures.where("html IS NOT NULL")), layout, save_html)
+    return newest.union(unusable.confirmed(older, salt_by="capture_id"))
 
 
 def newest_saved(records: DataFrame) -> DataFrame:
@@ -118,11 +122,19 @@ def with_unvisited(links: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def attach_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each linked URL with the number of its captures and the newest of them, if any."""
-    counts = captures.groupBy("url").agg(F.count_distinct("capture_id").alias("n_captures"))
-    urls = checkpoint(links.select("url").distinct())
-    newest = newest_captures(captures, urls).select("url", "capture_id", "html", "fetched_at").distinct()
-    return urls.join(counts, "url", "left").join(newest, "url", "left").fillna({"n_captures": 0})
+    """Each linked URL with the number of its captures and the newest of them, if any.
+
+    Other pages are sieved out at the scan. The newest ones are shuffled once, to drop their copies.
+    """
+    visits = captures.select("url", *CAPTURE_ORDER).distinct().groupBy("url")
+    visits = visits.agg(F.count("*").alias("n_captures"), F.max(F.struct(*CAPTURE_ORDER)).alias("newest"))
+    urls = links.select("url").distinct()
+    linked = Sized.of(urls.join(visits, "url", "left").select("url", "n_captures", "newest.*"))
+    pages = Sieve.of(linked, "capture_id").passing(captures.select("capture_id", "html"))
+    visited = pages.dropDuplicates(["capture_id"]).join(linked.hinted(), "capture_id")
+    unvisited = linked.rows.where("n_captures IS NULL").selectExpr("url", "0L AS n_captures")
+    columns = ["url", "n_captures", "capture_id", "html", "fetched_at"]
+    return visited.select(*columns).unionByName(unvisited, allowMissingColumns=True)
 
 
 def reextract(courses: DataFrame, layout: Layout = COURSE_PAGE) -> DataFrame:
