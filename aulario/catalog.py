@@ -6,6 +6,7 @@ batch job and a stream apply changes through the same code and commit them whole
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,16 @@ from aulario.operators import changes, lookups, ranking, records, similarity, th
 from aulario.operators.changes import Delta
 from aulario.operators.constraints import screen
 from aulario.operators.expressions import lookup_expression, read_conditions
-from aulario.operators.index import Index, build_index, scan_index, summed
+from aulario.operators.index import (
+    BLOCK,
+    Index,
+    block_peaks,
+    build_index,
+    scan_index,
+    summed,
+    summed_frequencies,
+    term_shares,
+)
 from aulario.operators.partitioning import Sized
 from aulario.operators.search import DEFAULT_TOP_K, Searches
 from aulario.operators.similarity import StopWords
@@ -29,7 +39,7 @@ from aulario.operators.substrings import lookup_substring
 from aulario.operators.thesaurus import Thesaurus
 from aulario.session import concurrently
 from aulario.sources.schemas import SCHEMAS
-from aulario.sources.scratch import measure
+from aulario.sources.scratch import checkpoint, measure
 from aulario.sources.store import Snapshot, Store, Table, Transaction
 from aulario.sources.tables import one_row
 
@@ -38,12 +48,16 @@ logger = logging.getLogger(__name__)
 COURSES = Table("courses", SCHEMAS["courses"], ("course_id",), sort_by=("url",))
 POSTINGS = Table(
     "postings",
-    "term string, course_id bigint, field string, positions array<int>, dl bigint",
+    "term string, course_id bigint, field string, positions array<int>, dl bigint, tf int",
     ("course_id",),
     sort_by=("term", "course_id"),
 )
-LENGTHS = Table("lengths", "course_id bigint, dl bigint", ("course_id",), sort_by=("course_id",))
+LENGTHS = Table("lengths", "course_id bigint, dl bigint, terms array<string>", ("course_id",), sort_by=("course_id",))
 TOTALS = Table("totals", "n_docs bigint, total_tokens bigint")
+# A commit appends only what it changes: the courses that each term gains or loses, and the peaks of new postings.
+DICTIONARY = Table("dictionary", "term string, n_courses bigint", sort_by=("term",), fold=summed_frequencies)
+PEAKS = Table("peaks", "term string, block bigint, tf int, dl bigint", sort_by=("term", "block"), fold=block_peaks)
+INDEX_TABLES = (POSTINGS, LENGTHS, TOTALS, DICTIONARY, PEAKS)
 TERMS = Table("terms", SCHEMAS["terms"], ("term_id",))
 SYNONYMS = Table("synonyms", SCHEMAS["synonyms"], ("term_id",))
 # Rows that were set aside, as JSON, under the name of their source and their key there.
@@ -151,6 +165,12 @@ def exists(snapshot: Snapshot) -> bool:
     return "last_course_id" in snapshot.marks
 
 
+def revision(snapshot: Snapshot) -> int:
+    """A number that changes whenever anyone writes courses or their index."""
+    parts = [snapshot.parts.get(table.name) for table in (COURSES, LENGTHS)]
+    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:7])
+
+
 def create(
     store: Store,
     courses: DataFrame | None = None,
@@ -166,7 +186,7 @@ def create(
     if exists(store.snapshot()):
         return
     with store.transaction() as commit:
-        commit.declare(COURSES, POSTINGS, LENGTHS, TOTALS, TERMS, SYNONYMS, REFUSED)
+        commit.declare(COURSES, *INDEX_TABLES, TERMS, SYNONYMS, REFUSED)
         commit.marks.update(last_course_id=0, last_term_id=0, last_synonym_id=0)
         loads = []
         if courses is not None:
@@ -231,11 +251,14 @@ def merge(commit: Transaction, batch: changes.Batch, order: Sequence[str] = ("ur
     return delta
 
 
-def write_delta(commit: Transaction, delta: Delta) -> None:
-    """Change courses, postings, lengths and totals. Only the added rows are indexed."""
-    remaining = _totals_without(commit, delta.ended)
+def write_delta(commit: Transaction, delta: Delta, ended_lengths: DataFrame | None = None) -> None:
+    """Change the courses and their index. Only the added rows are indexed.
+
+    A caller that knows the ``dl`` and ``terms`` of the ended courses gives them, and then no stored row is read.
+    """
+    ended_lengths = ended_lengths or _lengths_of(commit, delta.ended)
     commit.delete(delta.ended.rows, COURSES, POSTINGS, LENGTHS)
-    _add_courses(commit, delta.rows, remaining)
+    _add_courses(commit, delta.rows, ended_lengths)
     commit.marks["last_course_id"] = delta.last_id
 
 
@@ -243,12 +266,19 @@ def repair_index(commit: Transaction, course_ids: DataFrame) -> None:
     """Index these courses anew from the catalog, which stays as it is. Ids that it lacks leave the index."""
     ids = Sized.of(course_ids.select("course_id"), highest="max(course_id)")
     if ids.n_rows:
-        remaining = _totals_without(commit, ids)
+        ended_lengths = _lengths_of(commit, ids)
         commit.delete(ids.rows, POSTINGS, LENGTHS)
-        _index(commit, ids.matching(commit.read(COURSES), "course_id"), remaining)
+        _index(commit, ids.matching(commit.read(COURSES), "course_id"), ended_lengths)
         commit.marks["last_course_id"] = max(commit.marks["last_course_id"], ids.facts["highest"])
 
 
+def rebuild_index(commit: Transaction) -> None:
+    """Index all courses anew. That tightens score bounds after many changes, and updates an older layout."""
+    for table in INDEX_TABLES:
+        commit.parts[table.name], commit.schemas[table.name] = [], table.schema
+    _index(commit, commit.read(COURSES))
+
+
 def seed_thesaurus(commit: Transaction, edits: DataFrame) -> Thesaurus:
     """Apply the ``add`` edits and return the headwords and synonyms that were new."""
     edits = thesaurus.with_edit_refusals(edits)
@@ -277,16 +307,16 @@ def set_aside(commit: Transaction, source: str, rows: DataFrame, key: str) -> No
 
 
 def _stored_index(snapshot: Snapshot) -> Index:
+    if any(snapshot.schemas.get(table.name) != table.schema for table in INDEX_TABLES):
+        raise ValueError(f"The index at {snapshot.root.uri} has an older layout. Run: aulario reindex")
     totals = snapshot.read(TOTALS)
     if not snapshot.parts[TOTALS.name]:
         totals = one_row(snapshot.root.spark, TOTALS.schema, n_docs=0, total_tokens=0)
-    return Index(snapshot.read(POSTINGS), snapshot.read(LENGTHS), totals)
+    return Index(snapshot.read(POSTINGS), snapshot.read(LENGTHS), totals, *map(snapshot.read, (DICTIONARY, PEAKS)))
 
 
-def _totals_without(snapshot: Snapshot, ended: Sized) -> DataFrame:
-    """Rows that add up to the totals without these courses. Only their own lengths are read."""
-    index = _stored_index(snapshot)
-    return index.totals.union(ended.matching(index.lengths, "course_id").selectExpr("-1L", "-dl"))
+def _lengths_of(snapshot: Snapshot, course_ids: Sized) -> DataFrame:
+    return course_ids.matching(_stored_index(snapshot).lengths, "course_id")
 
 
 def _stored_thesaurus(snapshot: Snapshot) -> Thesaurus:
@@ -297,25 +327,37 @@ def _load_courses(commit: Transaction, courses: DataFrame) -> None:
     screened = screen(courses, "course_id", unique=["url"], required=["title"])
     if not screened.all_pass:
         set_aside(commit, COURSES.name, screened.rows, "course_id")
-    _add_courses(commit, screened.accepted, _stored_index(commit).totals)
+    _add_courses(commit, screened.accepted)
     commit.marks["last_course_id"] = screened.highest_id
 
 
-def _add_courses(commit: Transaction, courses: DataFrame, other_totals: DataFrame) -> None:
+def _add_courses(commit: Transaction, courses: DataFrame, ended_lengths: DataFrame | None = None) -> None:
     concurrently(
-        courses.sparkSession, lambda: _index(commit, courses, other_totals), lambda: commit.append(COURSES, courses)
+        courses.sparkSession, lambda: _index(commit, courses, ended_lengths), lambda: commit.append(COURSES, courses)
     )
 
 
-def _index(commit: Transaction, courses: DataFrame, other_totals: DataFrame) -> None:
-    """Append the index entries of ``courses``. ``other_totals`` add up to those of the courses that stay."""
-    added = build_index(courses)
+def _index(commit: Transaction, courses: DataFrame, ended_lengths: DataFrame | None = None) -> None:
+    """Append the index entries of ``courses``, and take the courses of ``ended_lengths`` out of the statistics."""
+    spark, added = courses.sparkSession, build_index(courses)
+
+    def write_postings() -> None:
+        commit.append(PEAKS, block_peaks(commit.append(POSTINGS, added.postings).selectExpr("*", BLOCK)))
 
     def write_statistics() -> None:
-        lengths = commit.append(LENGTHS, added.lengths)
-        commit.replace(TOTALS, summed(other_totals.union(lengths.selectExpr("1L", "dl"))))
+        new, old = concurrently(
+            spark, lambda: commit.append(LENGTHS, added.lengths), lambda: ended_lengths and checkpoint(ended_lengths)
+        )
+        totals, shares = commit.read(TOTALS).union(new.selectExpr("1L", "dl")), term_shares(new)
+        if old:
+            totals, shares = totals.union(old.selectExpr("-1L", "-dl")), shares.union(term_shares(old, -1))
+        concurrently(
+            spark,
+            lambda: commit.replace(TOTALS, summed(totals)),
+            lambda: commit.append(DICTIONARY, summed_frequencies(shares)),
+        )
 
-    concurrently(courses.sparkSession, lambda: commit.append(POSTINGS, added.postings), write_statistics)
+    concurrently(spark, write_postings, write_statistics)
 
 
 def _load_thesaurus(commit: Transaction, given: Thesaurus, keep_orphans: bool) -> None:

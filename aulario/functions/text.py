@@ -1,4 +1,4 @@
-"""The text rules of the full-text index, of substring search and of interest lists."""
+"""The text rules of the full-text index and of interest lists."""
 
 from __future__ import annotations
 
@@ -52,14 +52,3 @@ def interest_list(text: Column | str) -> Column:
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def wildcard_regex(fragment: Column | str) -> Column:
-    """A regular expression that finds ``fragment``, where ``%`` is any run and ``_`` any character.
-
-    Each stretch between two ``%`` is an atomic group. Its earliest match is always the best one, so
-    unlike ``LIKE`` the search never backtracks, however many wildcards a user types.
-    """
-    escaped = F.regexp_replace(fragment, r"[\p{Punct}&&[^%_]]", r"\\$0")
-    stretches = F.replace(F.translate(escaped, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
-    return F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")"))

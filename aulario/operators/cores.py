@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.ordering import Order, top
+from aulario.operators.block_max import leading_scores
+from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized
-from aulario.operators.ranking import Relevance
+from aulario.operators.ranking import Relevance, by_relevance
 from aulario.sources.scratch import checkpoint
 
 COMMON_PHRASE_COURSES = 500
@@ -40,7 +41,8 @@ class Cores:
     own: DataFrame
 
     @classmethod
-    def of(cls, relevance: Relevance) -> Cores:
+    def of(cls, relevance: Relevance, k: int | None = None) -> Cores:
+        """With ``k``, a core is scored only in the blocks of ids that can hold one of its best ``k`` courses."""
         is_common = f"n_courses > {COMMON_PHRASE_COURSES}"
         core = f"sort_array(collect_list(phrase) FILTER (WHERE {is_common}))"
         lists = relevance.asked.rows.groupBy("list_id", "depth")
@@ -49,10 +51,15 @@ class Cores:
 
         weights = asked.where(is_common).groupBy("core_id", "phrase", "list_id").agg(F.expr("sum(idf) AS idf"))
         weights = weights.groupBy("core_id", "phrase").agg(F.expr("max(idf) AS idf"))
-        shared = checkpoint(relevance.asking(weights).scores("core_id").drop("n_held"))
-
-        rare = relevance.asking(asked.where(f"NOT {is_common}")).scores("list_id", "depth", "core_id")
-        own = rare.join(shared.withColumnRenamed("score", "core_score"), ["core_id", "course_id"], "left").selectExpr(
+        cores, pair = relevance.narrowed_to(weights), ["core_id", "course_id"]
+        rare = checkpoint(relevance.narrowed_to(asked.where(f"NOT {is_common}")).scores("list_id", "depth", "core_id"))
+        if k is None:
+            shared = beside_rare = checkpoint(cores.scores("core_id").drop("n_held"))
+        else:
+            shared = leading_scores(cores, "core_id", k)
+            beside_rare = cores.scores_in(rare.select(*pair).distinct(), "core_id")
+
+        own = rare.join(beside_rare.selectExpr(*pair, "score AS core_score"), pair, "left").selectExpr(
             "list_id",
             "depth",
             "course_id",
@@ -61,12 +68,12 @@ class Cores:
         )
         return cls(lists, shared, own)
 
-    def contenders(self, order: Order, k: int) -> DataFrame:
+    def contenders(self, k: int) -> DataFrame:
         """``list_id, depth, course_id, score`` of all courses that can be among a list's first ``k``.
 
         A rare phrase only improves a course, so one that has none must be among its core's first ``k``.
         """
-        leaders = Sized.of(top(self.shared, ["core_id"], order, k))
+        leaders = Sized.of(top(self.shared, ["core_id"], by_relevance(), k))
         from_core = leaders.attach_to(self.lists.rows, "core_id", salt_by="list_id").where("rank <= depth")
         both = self.own.unionByName(from_core, allowMissingColumns=True)
         return both.groupBy("list_id", "depth", "course_id").agg(F.expr("min(score) AS score"))

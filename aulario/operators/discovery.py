@@ -34,7 +34,8 @@ def search_then_related(
     """For each result of a single search, the ``k`` most similar courses that it doesn't match."""
     relevance = Relevance.of(index, search.asked)
     results = Sized.of(search.ranked(relevance).selectExpr("course_id", "rank AS search_rank"))
-    missed = courses.join(Sized.of(relevance.hits.select("course_id")).hinted(), "course_id", "left_anti")
+    matched = Sized.of(relevance.asked.attach_to(relevance.hits, "phrase", how="left_semi").select("course_id"))
+    missed = courses.join(matched.hinted(), "course_id", "left_anti")
     related = related_courses(courses, results.rows, stop_words, k, candidates=missed)
     return related.join(results.hinted(), "course_id").selectExpr(
         "search_rank", "course_id", "rank AS related_rank", "related_id", "similarity"

@@ -62,7 +62,7 @@ def lookup_expression(index: Index, conditions: DataFrame) -> DataFrame:
         .groupBy("lookup_id", "course_id")
         .agg(F.expr("collect_set(string(operand_no)) AS held"))
     )
-    return held.join(conditions.hinted(), "lookup_id").where(_IS_MET).select("lookup_id", "course_id")
+    return conditions.attach_to(held, "lookup_id").where(_IS_MET).select("lookup_id", "course_id")
 
 
 def _joined_key(parts: Column) -> Column:

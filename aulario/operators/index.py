@@ -1,11 +1,11 @@
-"""The positional full-text index, as three ordinary tables."""
+"""The positional full-text index, as ordinary tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scoring import bm25_idf
@@ -14,24 +14,33 @@ from aulario.operators.partitioning import Sized, spread
 from aulario.sources.schemas import INDEXED_FIELDS
 
 FOLLOWING = ("next_term", "next_but_one")
+# Score bounds are kept for blocks of 128 consecutive ids.
+BLOCK = "shiftright(course_id, 7) AS block"
+
+# What keeps the rows of some terms, in any of the tables that have a ``term``.
+TermFilter = Callable[[DataFrame], DataFrame]
 
 _POSTING = ["term", "course_id", "field", "positions", "dl"]
-# True at the first of a term's sorted tokens, and once more just past the last token.
-_STARTS_RUN = "NOT get(sorted, at).term <=> get(sorted, at - 1).term"
 
 
 @dataclass(frozen=True)
 class Index:
     """What lookups and searches read.
 
-    ``postings`` has ``term, course_id, field, positions, dl``. It repeats the course's length
-    ``dl`` so that scoring needs no join with ``lengths`` (``course_id, dl``). ``totals`` is the one
-    row ``n_docs, total_tokens``.
+    ``postings`` has ``term, course_id, field, positions, dl, tf``. It repeats the course's length ``dl``, and
+    a term's first posting in a course has its count ``tf`` over all fields, the others 0. So a word is scored
+    without a join, a shuffle or its positions. ``lengths`` has ``course_id, dl`` and the distinct ``terms``,
+    which is what leaves the statistics with a course. ``totals`` is the one row ``n_docs, total_tokens``.
+
+    A stored index also has a ``dictionary``, whose rows ``term, n_courses`` add up to each term's number of
+    courses, and the ``block_peaks`` of all postings. Any other works both out when they are needed.
     """
 
     postings: DataFrame
     lengths: DataFrame
     totals: DataFrame
+    dictionary: DataFrame | None = None
+    peaks: DataFrame | None = None
 
     @classmethod
     def over(cls, postings: DataFrame, lengths: DataFrame) -> Index:
@@ -44,6 +53,30 @@ class Index:
         """Whether each posting is one token and names the ``FOLLOWING`` ones, as in a ``scan_index``."""
         return FOLLOWING[0] in self.postings.columns
 
+    @property
+    def has_counts(self) -> bool:
+        """Whether the postings are grouped by field and have ``tf``, unlike those of a ``scan_index``."""
+        return "tf" in self.postings.columns
+
+    @property
+    def word_hits(self) -> DataFrame:
+        """``term, course_id, dl, tf``, once for each term of each course."""
+        if self.has_counts:
+            return self.postings.where("tf > 0").select("term", "course_id", "dl", "tf")
+        return self.postings.groupBy("term", "course_id", "dl").agg(F.expr("int(sum(size(positions))) AS tf"))
+
+    @property
+    def field_postings(self) -> DataFrame:
+        """``term, course_id, field, positions``, once for each term of each field."""
+        if self.has_counts:
+            return self.postings.select("term", "course_id", "field", "positions")
+        positions = F.expr("sort_array(flatten(collect_list(positions))) AS positions")
+        return self.postings.groupBy("term", "course_id", "field").agg(positions)
+
+    def frequencies(self, wanted: TermFilter) -> DataFrame:
+        """``term, n_courses`` for the wanted terms that some course holds."""
+        return summed_frequencies(wanted(self.dictionary or term_shares(self.lengths)))
+
     def without(self, course_ids: DataFrame) -> Index:
         """The index after these courses are removed. No text is read."""
         removed = self.lengths.join(course_ids, "course_id", "left_semi")
@@ -66,18 +99,31 @@ class Index:
 def build_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> Index:
     """Index ``courses``, with one posting per term, course and field.
 
-    A field's tokens are sorted and cut into runs inside its own row, so nothing is shuffled.
+    A course's tokens are sorted and cut into runs inside its own row, so nothing is shuffled.
     """
-    positions = "transform(sequence(start, starts[run + 1] - 1), at -> sorted[at].pos)"
-    posting = f"(start, run) -> struct(sorted[start].term AS term, {positions} AS positions)"
+
+    def differs(at: str, part: str) -> str:
+        return f"NOT get(sorted, {at}).{part} <=> get(sorted, {at} - 1).{part}"
+
+    tagged = [
+        f"transform(coalesce({name}, array()), (term, pos) -> struct(term, '{name}' AS field, pos))" for name in fields
+    ]
+    # A term has at most one run in each field, so one of the next few starts ends it.
+    later_starts = [f"starts[run + {n}]" for n in range(1, len(fields) + 1)]
+    term_end = f"CASE {' '.join(f'WHEN {differs(at, "term")} THEN {at}' for at in later_starts)} END"
+    posting = f"""(start, run) -> struct(
+        sorted[start].term AS term,
+        sorted[start].field AS field,
+        transform(sequence(start, starts[run + 1] - 1), at -> sorted[at].pos) AS positions,
+        IF({differs("start", "term")}, {term_end} - start, 0) AS tf)"""
+    starts = f"filter(sequence(0, size(sorted)), at -> {differs('at', 'term')} OR {differs('at', 'field')})"
     postings = (
-        _each_field(courses, fields)
-        .where("size(tokens) > 0")
-        .selectExpr("*", "sort_array(transform(tokens, (term, pos) -> struct(term, pos))) AS sorted")
-        .selectExpr("*", f"filter(sequence(0, size(sorted)), at -> {_STARTS_RUN}) AS starts")
-        .selectExpr("*", f"inline(transform(slice(starts, 1, size(starts) - 1), {posting}))")
+        _tokenized(courses, fields)
+        .selectExpr("course_id", f"sort_array(concat({', '.join(tagged)})) AS sorted")
+        .selectExpr("*", "bigint(size(sorted)) AS dl", f"{starts} AS starts")
+        .selectExpr("*", f"inline(transform(slice(starts, 1, greatest(size(starts) - 1, 0)), {posting}))")
     )
-    return Index.over(postings.select(*_POSTING), _lengths(courses, fields))
+    return Index.over(postings.select(*_POSTING, "tf"), _lengths(courses, fields))
 
 
 def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> Index:
@@ -91,10 +137,35 @@ def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> In
     return Index.over(postings.select(*_POSTING, *FOLLOWING), _lengths(courses, fields))
 
 
+def length_and_terms(fields: Sequence[str] = INDEXED_FIELDS) -> list[Column]:
+    """A course's ``dl`` and ``terms``, as an index has them in its ``lengths``."""
+    text = F.concat_ws(" ", *fields)
+    return [token_count(text).cast("bigint").alias("dl"), F.array_distinct(tokens(text)).alias("terms")]
+
+
+def term_shares(lengths: DataFrame, sign: int = 1) -> DataFrame:
+    """The rows ``term, n_courses`` that these courses add to a dictionary, or with a ``sign`` of -1 take from it."""
+    return lengths.selectExpr("explode(terms) AS term", f"{sign:d}L AS n_courses")
+
+
+def summed_frequencies(shares: DataFrame) -> DataFrame:
+    """One row ``term, n_courses`` for each term whose shares don't cancel out."""
+    return shares.groupBy("term").agg(F.sum("n_courses").alias("n_courses")).where("n_courses != 0")
+
+
+def block_peaks(hits: DataFrame) -> DataFrame:
+    """``term, block, tf, dl``: for each count that a term has in a block, the shortest course with that count.
+
+    One of these is the term's strongest in the block, whatever the catalog's mean length becomes. When
+    courses leave, the peaks remain upper bounds.
+    """
+    return hits.where("tf > 0").groupBy("term", "block", "tf").agg(F.min("dl").alias("dl"))
+
+
 def index_stats(index: Index) -> DataFrame:
     """Each course's length next to the totals of the catalog."""
     n_docs, total_tokens = index.totals.first()
-    lengths = index.lengths.selectExpr("*", f"{n_docs}L AS n_docs", f"{total_tokens}L AS total_tokens")
+    lengths = index.lengths.selectExpr("course_id", "dl", f"{n_docs}L AS n_docs", f"{total_tokens}L AS total_tokens")
     return lengths.selectExpr("*", "try_divide(total_tokens, n_docs) AS avgdl")
 
 
@@ -143,18 +214,20 @@ def discrepancies(stored: Index, courses: DataFrame) -> DataFrame:
     return report.join(counts, "course_id", "left").fillna(0, ["n_missing", "n_surplus"])
 
 
+def _tokenized(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return spread(courses, "course_id").select("course_id", *(tokens(name).alias(name) for name in fields))
+
+
 def _each_field(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    tokenized = spread(courses, "course_id").select("course_id", *(tokens(name).alias(name) for name in fields))
     length = " + ".join(f"coalesce(array_size({name}), 0L)" for name in fields)
     named = ", ".join(f"'{name}', {name}" for name in fields)
-    return tokenized.selectExpr(
+    return _tokenized(courses, fields).selectExpr(
         "course_id", f"{length} AS dl", f"stack({len(fields)}, {named}) AS (field, tokens)"
     )
 
 
 def _lengths(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    length = token_count(F.concat_ws(" ", *fields)).cast("bigint")
-    return spread(courses, "course_id").select("course_id", length.alias("dl"))
+    return spread(courses, "course_id").select("course_id", *length_and_terms(fields))
 
 
 def summed(shares: DataFrame) -> DataFrame:

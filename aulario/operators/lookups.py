@@ -13,12 +13,23 @@ from pyspark.sql import functions as F
 
 from aulario.functions.text import WHITE_SPACE, phrase_key
 from aulario.operators.index import Index
+from aulario.operators.intersections import Conjunctions
 from aulario.operators.partitioning import Sized, deal
 from aulario.operators.phrases import holders, occurrences, phrase_table
+from aulario.operators.sieve import sieved_join
 
 DEFAULT_GAP = 10
 
 _MATCH = ["lookup_id", "course_id"]
+# One sweep over a field's sorted ``spans`` remembers where each phrase last ended, so no combinations are tried.
+_ALL_CLOSE = "forall(seen.stops, stop -> stop > 0 AND seen.last_start - stop <= max_gap)"
+_ARE_NEAR = f"""aggregate(
+    spans,
+    struct(0 AS last_start, array_repeat(0, n_slots) AS stops),
+    (seen, span) -> IF({_ALL_CLOSE}, seen, struct(
+        span.start AS last_start,
+        transform(seen.stops, (stop, slot) -> IF(slot = span.slot, span.stop, stop)) AS stops)),
+    seen -> {_ALL_CLOSE})"""
 
 
 def words_of(needle: str) -> Column:
@@ -34,7 +45,7 @@ def phrase_keys(phrases: Column | str) -> Column:
 def with_course_columns(found: DataFrame, courses: DataFrame, columns: Sequence[str] = ("url", "title")) -> DataFrame:
     """Add columns of ``courses`` by ``course_id``. For a small result the catalog isn't shuffled, nor read whole."""
     sized = Sized.of(found)
-    return sized.pruned(courses.select("course_id", *columns), "course_id").join(sized.hinted(), "course_id")
+    return sieved_join(sized.pruned(courses.select("course_id", *columns), "course_id"), sized, "course_id")
 
 
 def lookup_word(index: Index, lookups: DataFrame) -> DataFrame:
@@ -55,13 +66,12 @@ def lookup_prefix(index: Index, lookups: DataFrame) -> DataFrame:
 
 def lookup_any(index: Index, lookups: DataFrame) -> DataFrame:
     """Courses that hold at least one of ``phrases``."""
-    return holders(index, _listed(lookups)).select(*_MATCH).distinct()
+    return holders(index, slotted(_keyed(lookups))).select(*_MATCH).distinct()
 
 
 def lookup_all(index: Index, lookups: DataFrame) -> DataFrame:
-    """Courses that hold every one of ``phrases``."""
-    held = holders(index, _listed(lookups)).groupBy(*_MATCH, "n_slots").count()
-    return held.where("count = n_slots").select(*_MATCH)
+    """Courses that hold every one of ``phrases``. The work follows each lookup's rarest word."""
+    return Conjunctions(index, _keyed(lookups)).courses()
 
 
 def lookup_except(index: Index, lookups: DataFrame) -> DataFrame:
@@ -90,9 +100,11 @@ def lookup_initial(index: Index, lookups: DataFrame) -> DataFrame:
 
 def lookup_near(index: Index, lookups: DataFrame) -> DataFrame:
     """Courses with all ``phrases`` in one field and at most ``max_gap`` tokens between them."""
-    asked = _listed(lookups, F.expr(f"coalesce(max_gap, {DEFAULT_GAP}) AS max_gap"))
-    found = asked.attach_to(occurrences(index, asked), "phrase")
-    return near_each_other(found, ["lookup_id"]).distinct()
+    asked = _keyed(lookups, F.expr(f"coalesce(max_gap, {DEFAULT_GAP}) AS max_gap")).where("max_gap >= 0")
+    span = "struct(start, slot, start + size(split(keys[slot], ' ')) AS stop)"
+    merged = f"sort_array(flatten(transform(starts, (own, slot) -> transform(own, start -> {span}))))"
+    fields = Conjunctions(index, asked).fields().selectExpr("*", f"{merged} AS spans", "size(keys) AS n_slots")
+    return fields.where(_ARE_NEAR).select(*_MATCH).distinct()
 
 
 def slotted(groups: DataFrame) -> Sized:
@@ -104,27 +116,18 @@ def slotted(groups: DataFrame) -> Sized:
 def near_each_other(found: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys, course_id`` for each field in which all of a group's phrases stand close enough.
 
-    ``found`` has the occurrences of ``slotted`` phrases. One sweep over a field's occurrences remembers
-    where each phrase last ended, so no combinations are tried.
+    ``found`` has the occurrences of ``slotted`` phrases.
     """
     fields = deal(found.where("max_gap >= 0"), "course_id").groupBy(*keys, "n_slots", "max_gap", "course_id", "field")
     spans = fields.agg(
         F.expr("sort_array(collect_list(struct(start, slot, start + n_tokens AS stop))) AS spans")
     )
-    all_close = "forall(seen.stops, stop -> stop > 0 AND seen.last_start - stop <= max_gap)"
-    sweep = f"""aggregate(
-        spans,
-        struct(0 AS last_start, array_repeat(0, n_slots) AS stops),
-        (seen, span) -> IF({all_close}, seen, struct(
-            span.start AS last_start,
-            transform(seen.stops, (stop, slot) -> IF(slot = span.slot, span.stop, stop)) AS stops)),
-        seen -> {all_close})"""
-    return spans.where(sweep).select(*keys, "course_id")
+    return spans.where(_ARE_NEAR).select(*keys, "course_id")
 
 
 def _needles(lookups: DataFrame, *extra: Column) -> Sized:
     return phrase_table(lookups.select("lookup_id", phrase_key("needle").alias("phrase"), *extra))
 
 
-def _listed(lookups: DataFrame, *extra: Column) -> Sized:
-    return slotted(lookups.select("lookup_id", F.array_distinct(phrase_keys("phrases")).alias("keys"), *extra))
+def _keyed(lookups: DataFrame, *extra: Column) -> DataFrame:
+    return lookups.select("lookup_id", F.array_distinct(phrase_keys("phrases")).alias("keys"), *extra)

@@ -5,31 +5,27 @@ All phrases of a job are matched together, each distinct one once.
 
 Joining word by word would pair every ``de`` in the catalog with every phrase that holds ``de``.
 Instead, runs of up to three adjacent tokens are joined with pieces of the phrases. Most phrases are
-one piece; a longer one occurs where all its pieces agree on the start. A prefix always ends a piece.
+one piece; a longer one occurs where all its pieces agree on the start. A prefix always ends a piece,
+and is resolved in the dictionary before any posting is read.
 """
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-from operator import or_
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.index import FOLLOWING, Index
-from aulario.operators.partitioning import MAX_PUSHED_KEYS, Sized, among
+from aulario.operators.dictionary import completions, term_filter
+from aulario.operators.index import FOLLOWING, Index, TermFilter
+from aulario.operators.partitioning import Sized
+from aulario.session import concurrently
 
 PIECE_TOKENS = 1 + len(FOLLOWING)
-# Prefixes take part in equi-joins through this many of their first characters.
-PREFIX_KEY_CHARS = 2
-# Terms repeat within a file, so Parquet can skip it by its dictionary even for a long list of them.
-MAX_PUSHED_TERMS = 1024
-# The words of the phrases are looked at only if they are at most so many, repeats included.
-MAX_LISTED_TOKENS = 100_000
 
 _OCCURRENCE = ["phrase", "course_id", "field", "dl", "start"]
 _N_TOKENS = "size(split(phrase, ' '))"
+_IS_LONGER = "contains(phrase, ' ')"
 _AFTER_PREFIX = "(?<=[*]) "
 
 
@@ -40,43 +36,102 @@ def phrase_table(rows: DataFrame, **aggregates: str) -> Sized:
         growth=f"ceil({_N_TOKENS} / {PIECE_TOKENS})",
         longest=f"coalesce(max({_N_TOKENS}), 1)",
         n_tokens=f"coalesce(sum({_N_TOKENS}), 0)",
+        n_single=f"count_if(NOT {_IS_LONGER})",
         n_prefixes="count_if(contains(phrase, '*'))",
+        n_single_prefixes=f"count_if(contains(phrase, '*') AND NOT {_IS_LONGER})",
         n_divided=f"count_if({_N_TOKENS} > {PIECE_TOKENS} OR contains(phrase, '* '))",
         **aggregates,
     )
 
 
+def by_length(asked: Sized) -> tuple[Sized, Sized | None]:
+    """A ``phrase_table``'s phrases of one token, which need no positions, and the longer ones if it has any."""
+    facts = asked.facts
+    single = facts | {"longest": 1, "n_divided": 0, "n_prefixes": facts["n_single_prefixes"]}
+    longer = facts | {"n_single": 0, "n_single_prefixes": 0, "n_prefixes": facts["n_prefixes"] - single["n_prefixes"]}
+    return (
+        replace(asked, rows=asked.rows.where(f"NOT {_IS_LONGER}"), facts=single),
+        replace(asked, rows=asked.rows.where(_IS_LONGER), facts=longer) if facts["longest"] > 1 else None,
+    )
+
+
 def occurrences(index: Index, asked: Sized) -> DataFrame:
     """One row ``phrase, course_id, field, dl, start`` per occurrence of a ``phrase_table``'s phrases."""
-    pieces = asked.reduced(_pieces(asked.rows.select("phrase").distinct()))
+    pieces, words = asked.reduced(_pieces(asked.rows.select("phrase").distinct())), AskedWords(index, asked)
     run_length = min(asked.facts["longest"], PIECE_TOKENS)
-    has_prefixes = asked.facts["n_prefixes"] > 0
+    parts = asked.rows.selectExpr(f"explode(split(phrase, '{_AFTER_PREFIX}')) AS phrase")
 
     if index.knows_following:
-        first_words = pieces.rows.selectExpr("substring_index(key, ' ', 1) AS word")
-        postings = index.postings if run_length == 1 else _joinable(index.postings, pieces, first_words, has_prefixes)
-        runs = _runs(_each_position(postings), range(run_length), has_prefixes)
+        postings = index.postings if run_length == 1 else words.filter_for(parts)(index.postings)
+        runs = _runs(_each_position(postings), range(run_length))
     else:
-        lone, adjacent = _asked_postings(index.postings, asked, pieces)
-        runs = _runs(_each_position(lone), range(1), has_prefixes)
+        # Only the words of longer pieces have to be put in order.
+        has_lone = asked.facts["n_single"] or asked.facts["n_prefixes"]
+        lone = words.filter_for(parts.where(f"NOT {_IS_LONGER}")) if has_lone else lambda rows: rows.where("false")
+        runs = _runs(_each_position(lone(index.postings)), range(1))
         if run_length > 1:
-            runs = runs.union(_runs(_with_following(_each_position(adjacent)), range(1, run_length), has_prefixes))
+            adjacent = _each_position(words.filter_for(parts.where(_IS_LONGER))(index.postings))
+            runs = runs.union(_runs(_with_following(adjacent), range(1, run_length)))
 
-    found = pieces.attach_to(runs, "key").withColumn("start", F.expr("pos - shift"))
-    if has_prefixes:
-        found = found.where("startswith(last_token, prefix)")
+    keyed = words.named(runs).withColumn("key", F.concat("head", "word"))
+    found = pieces.attach_to(keyed, "key").withColumn("start", F.expr("pos - shift"))
     if asked.facts["n_divided"]:
         found = found.groupBy(*_OCCURRENCE, "n_pieces").count().where("count = n_pieces")
     return found.select(*_OCCURRENCE)
 
 
+def mentions(index: Index, asked: Sized) -> DataFrame:
+    """``phrase, course_id`` at least once for each course that holds a phrase. A few unasked words may come along."""
+    if not index.has_counts:
+        return occurrences(index, asked).select("phrase", "course_id")
+    single, longer = by_length(asked)
+
+    def of_single_tokens() -> DataFrame:
+        words = AskedWords(index, single)
+        return words.named(words.filter_for(single.rows)(index.word_hits)).selectExpr("word AS phrase", "course_id")
+
+    if not longer:
+        return of_single_tokens()
+    found, placed = concurrently(asked.rows.sparkSession, of_single_tokens, lambda: occurrences(index, longer))
+    return found.union(placed.select("phrase", "course_id"))
+
+
 def holders(index: Index, asked: Sized) -> DataFrame:
     """The rows of ``asked``, each joined once with every ``course_id`` that holds its phrase."""
-    return asked.attach_to(occurrences(index, asked).select("phrase", "course_id").distinct(), "phrase")
+    return asked.attach_to(mentions(index, asked).distinct(), "phrase")
+
+
+class AskedWords:
+    """The indexed terms that the words of a ``phrase_table`` stand for: themselves, or all that a prefix begins."""
+
+    def __init__(self, index: Index, asked: Sized):
+        self.asked, self.meanings = asked, None
+        if asked.facts["n_prefixes"]:
+            words = _each_word(asked.rows)
+            prefixes = words.where("endswith(word, '*')").selectExpr("replace(word, '*') AS prefix")
+            completed = completions(index, prefixes).selectExpr("term", "prefix || '*' AS word")
+            whole = words.where("NOT endswith(word, '*')").selectExpr("word AS term", "word")
+            self.meanings = Sized.of(completed.union(whole.distinct()))
+
+    def filter_for(self, phrases: DataFrame) -> TermFilter:
+        """What keeps the postings that some of the asked ``phrases`` need."""
+        words = self.asked.narrowed(_each_word(phrases))
+        if not self.meanings:
+            return term_filter(words.narrowed(words.rows.toDF("term")), self.asked.facts["n_tokens"])
+        terms = words.attach_to(self.meanings.rows, "word", how="left_semi", salt_by="term")
+        return term_filter(self.meanings.narrowed(terms), self.meanings.n_rows)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``word`` by which its ``term`` may be asked for."""
+        return self.meanings.attach_to(rows, "term") if self.meanings else rows.withColumn("word", F.col("term"))
+
+
+def _each_word(phrases: DataFrame) -> DataFrame:
+    return phrases.selectExpr("explode(split(phrase, ' ')) AS word")
 
 
 def _pieces(phrases: DataFrame) -> DataFrame:
-    """Each phrase's pieces: their ``shift`` in it, their join ``key``, and any ``prefix`` to check."""
+    """Each phrase's pieces: their ``shift`` in it, and their words as the join ``key``."""
     shifts = f"""transform(
         sequence(0, size(words) - 1, {PIECE_TOKENS}),
         step -> least(step, greatest(size(words) - {PIECE_TOKENS}, 0)))"""
@@ -84,55 +139,15 @@ def _pieces(phrases: DataFrame) -> DataFrame:
         phrases.selectExpr("phrase", f"transform(split(phrase, '{_AFTER_PREFIX}'), part -> split(part, ' ')) AS parts")
         .selectExpr("*", "posexplode(parts) AS (part_no, words)")
         .selectExpr("*", f"explode({shifts}) AS shift")
-        .selectExpr("*", f"array_join(slice(words, shift + 1, {PIECE_TOKENS}), ' ') AS piece")
     )
     return pieces.selectExpr(
         "phrase",
         "shift + size(flatten(slice(parts, 1, part_no))) AS shift",
         f"aggregate(parts, 0L, (n, part) -> n + ceil(size(part) / {PIECE_TOKENS})) AS n_pieces",
-        f"regexp_replace(piece, '(?<![^ ])([^ ]{{{PREFIX_KEY_CHARS}}})[^ ]*[*]', '$1*') AS key",
-        "regexp_extract(piece, '(?<![^ ])([^ ]+)[*]') AS prefix",
+        f"array_join(slice(words, shift + 1, {PIECE_TOKENS}), ' ') AS key",
     )
 
 
-def _keys_of(token: str, has_prefixes: bool) -> list[str]:
-    """The distinct keys under which a token can be asked for: itself, and its beginnings."""
-    lengths = range(1, PREFIX_KEY_CHARS + 1) if has_prefixes else []
-    return [token, *(f"IF(length({token}) >= {n}, concat(left({token}, {n}), '*'), NULL)" for n in lengths)]
-
-
-def _asked_postings(postings: DataFrame, asked: Sized, pieces: Sized) -> tuple[DataFrame, DataFrame]:
-    """The postings for pieces of one token, and those for longer pieces, which alone have to be put in order."""
-    lone = adjacent = None
-    if asked.small and asked.facts["n_tokens"] <= MAX_LISTED_TOKENS:
-        phrases = asked.rows.select("phrase").collect()
-        parts = {part for (phrase,) in phrases for part in re.split(_AFTER_PREFIX, phrase)}
-        lone = _pruned(postings, {part for part in parts if " " not in part})
-        adjacent = _pruned(postings, {word for part in parts if " " in part for word in part.split()})
-    if adjacent is None:
-        words = pieces.rows.where("contains(key, ' ')").selectExpr("explode(split(key, ' ')) AS word")
-        adjacent = _joinable(postings, pieces, words, asked.facts["n_prefixes"] > 0)
-    return lone or postings, adjacent
-
-
-def _pruned(postings: DataFrame, words: set[str]) -> DataFrame | None:
-    """A join alone reads the whole index. Terms are named in a filter that reaches Parquet, unless too many."""
-    prefixes = sorted(word for word in words if word.endswith("*"))
-    if len(words) > MAX_PUSHED_TERMS or len(prefixes) > MAX_PUSHED_KEYS:
-        return None
-    # Tokens hold only letters and numbers, so they need no escaping.
-    begins = F.expr(" OR ".join(["false", *(f"startswith(term, '{prefix[:-1]}')" for prefix in prefixes)]))
-    return postings.where(among("term", words.difference(prefixes)) | begins)
-
-
-def _joinable(postings: DataFrame, pieces: Sized, words: DataFrame, has_prefixes: bool) -> DataFrame:
-    """Drop the terms that are none of the pieces' ``words``, if that takes no shuffle."""
-    words = pieces.reduced(words.distinct())
-    if not words.small:
-        return postings
-    return postings.where(reduce(or_, (F.expr(key).isin(words.hinted()) for key in _keys_of("term", has_prefixes))))
-
-
 def _each_position(postings: DataFrame) -> DataFrame:
     return postings.withColumn("pos", F.explode("positions")).drop("positions")
 
@@ -147,13 +162,9 @@ def _with_following(tokens: DataFrame) -> DataFrame:
     return tokens.selectExpr("*", *following)
 
 
-def _runs(tokens: DataFrame, n_following: range, has_prefixes: bool) -> DataFrame:
-    """The ``key`` and the ``last_token`` of every run of one of the tokens and ``n_following`` more."""
+def _runs(tokens: DataFrame, n_following: range) -> DataFrame:
+    """Every run of one of the tokens and ``n_following`` more: its last ``term``, and the ``head`` before that."""
     run = ["term", *FOLLOWING]
-    variants = [
-        f"""{" || ' ' || ".join([*run[:n], key])}, {run[n]}"""
-        for n in n_following
-        for key in _keys_of(run[n], has_prefixes)
-    ]
-    keyed = f"stack({len(variants)}, {', '.join(variants)}) AS (key, last_token)"
-    return tokens.selectExpr("course_id", "field", "dl", "pos", keyed)
+    variants = [f"""{" || ' ' || ".join([*run[:n], "''"])}, {run[n]}""" for n in n_following]
+    stacked = f"stack({len(variants)}, {', '.join(variants)}) AS (head, term)"
+    return tokens.selectExpr("course_id", "field", "dl", "pos", stacked)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scoring import best_score_first, bm25_idf, bm25_impact
-from aulario.operators.index import Index
+from aulario.operators.dictionary import term_filter
+from aulario.operators.index import BLOCK, Index
 from aulario.operators.lookups import phrase_keys, words_of
 from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized, deal
-from aulario.operators.phrases import occurrences, phrase_table
+from aulario.operators.phrases import AskedWords, by_length, occurrences, phrase_table
+from aulario.operators.sieve import sieved_join
 from aulario.session import concurrently
 from aulario.sources.scratch import checkpoint
 
@@ -24,36 +28,49 @@ CONTRIBUTION = "-idf * impact"
 class Relevance:
     """The two halves of a score, worked out once for all requests.
 
-    ``hits`` has ``phrase, course_id, n_hits, impact``. ``asked`` has the requests' rows for phrases
-    that occur at all, with the phrase's ``n_courses`` and ``idf``. A repeated row counts again.
-    Joining the two gives ``fan_out`` rows.
+    ``hits`` has ``phrase, course_id, n_hits, impact``, maybe also for a few words that nobody asked for.
+    No hit has a higher ``impact`` than all ``peaks`` of its ``phrase`` and ``block``. ``asked`` has the
+    requests' rows for phrases that occur at all, with the phrase's ``n_courses`` and ``idf``. A repeated
+    row counts again. Joining it with the hits gives ``fan_out`` rows.
     """
 
     hits: DataFrame
+    peaks: DataFrame
     asked: Sized
     n_docs: int
     fan_out: int
 
     @classmethod
     def of(cls, index: Index, asked: Sized, *per_hit: Column) -> Relevance:
-        """Match a ``phrase_table``. ``per_hit`` adds aggregates over a course's occurrences."""
-        counts = occurrences(index, asked).groupBy("phrase", "course_id", "dl")
-        hits, (n_docs, total_tokens) = concurrently(
-            asked.rows.sparkSession,
-            lambda: checkpoint(counts.agg(F.count("*").alias("n_hits"), *per_hit)),
-            index.totals.first,
-        )
-        mean_length = total_tokens / n_docs if total_tokens else 1.0
-        spread_of = asked.reduced(hits.groupBy("phrase").agg(F.count("*").alias("n_courses")))
-        weighted = asked.rows.join(spread_of.hinted(), "phrase").withColumn("idf", bm25_idf("n_courses", n_docs))
+        """Match a ``phrase_table``. ``per_hit`` adds aggregates over a course's occurrences.
+
+        Without those, a stored index has all that single words need, and none of their postings is read yet.
+        """
+        if index.dictionary is None or per_hit or asked.facts["n_single_prefixes"]:
+            steps = [lambda: _counted(index, asked, per_hit)]
+        else:
+            words, longer = by_length(asked)
+            steps = [lambda: _looked_up(index, words), *([lambda: _counted(index, longer)] if longer else [])]
+        (n_docs, total_tokens), *parts = concurrently(asked.rows.sparkSession, index.totals.first, *steps)
+        hits, peaks, frequencies = (reduce(DataFrame.union, tables) for tables in zip(*parts))
+        weighted = asked.reduced(frequencies).attach_to(asked.rows, "phrase", salt_by=", ".join(asked.rows.columns))
+        weighted = weighted.withColumn("idf", bm25_idf("n_courses", n_docs))
         weighted = Sized.of(weighted, fan_out="coalesce(sum(n_courses), 0)")
-        hits = hits.withColumn("impact", bm25_impact("n_hits", "dl", mean_length)).drop("dl")
-        return cls(hits, weighted, n_docs, weighted.facts["fan_out"])
+        impact = bm25_impact("n_hits", "dl", total_tokens / n_docs if total_tokens else 1.0)
+        hits, peaks = (rows.withColumn("impact", impact).drop("dl") for rows in (hits, peaks))
+        return cls(hits, peaks, weighted, n_docs, weighted.facts["fan_out"])
 
     def asking(self, rows: DataFrame) -> Relevance:
         """The same hits for some of the ``asked`` rows."""
         return replace(self, asked=self.asked.narrowed(rows))
 
+    def narrowed_to(self, rows: DataFrame) -> Relevance:
+        """Like ``asking``, for rows that are read several times. Only the postings of their own words are read."""
+        asked = Sized.of(rows)
+        own = term_filter(asked.narrowed(asked.rows.selectExpr("phrase AS term")), asked.n_rows)
+        hits, peaks = (own(table.selectExpr("*", "phrase AS term")).drop("term") for table in (self.hits, self.peaks))
+        return replace(self, hits=hits, peaks=peaks, asked=asked)
+
     def scores(self, *keys: str) -> DataFrame:
         """``score`` and the number of phrases held, ``n_held``, per request and matching course.
 
@@ -61,11 +78,36 @@ class Relevance:
         a later cut to the best few need no shuffle of the much larger joined rows.
         """
         hits = deal(self.hits, "course_id") if self.asked.small else self.hits
-        return (
-            self.asked.attach_to(hits, "phrase")
-            .groupBy(*keys, "course_id")
-            .agg(F.expr(f"sum({CONTRIBUTION}) AS score"), F.expr("count(*) AS n_held"))
-        )
+        return _summed(self.asked.attach_to(hits, "phrase"), keys)
+
+    def scores_in(self, places: DataFrame, key: str, place: str = "course_id") -> DataFrame:
+        """The ``scores`` in some ``places`` only: distinct pairs of a request and a ``course_id`` or ``block``."""
+        probes = self.asked.attach_to(places.select(key, place), key, salt_by=place)
+        probes = Sized.of(probes.select(key, place, "phrase", "idf"))
+        hits = self.hits.selectExpr("*", BLOCK) if place == "block" else probes.pruned(self.hits, place)
+        return _summed(sieved_join(hits, probes, "phrase", place), [key])
+
+
+def _looked_up(index: Index, words: Sized) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The hits, peaks and frequencies of single words, as a stored index has them."""
+    wanted, counts = AskedWords(index, words).filter_for(words.rows), ["dl", "bigint(tf) AS n_hits"]
+    return (
+        wanted(index.word_hits).selectExpr("term AS phrase", "course_id", *counts),
+        wanted(index.peaks).selectExpr("term AS phrase", "block", *counts),
+        index.frequencies(wanted).withColumnRenamed("term", "phrase"),
+    )
+
+
+def _counted(index: Index, asked: Sized, per_hit: Sequence[Column] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The hits, peaks and frequencies of any phrases, from their occurrences."""
+    counts = occurrences(index, asked).groupBy("phrase", "course_id", "dl")
+    hits = checkpoint(counts.agg(F.count("*").alias("n_hits"), *per_hit))
+    frequencies = hits.groupBy("phrase").agg(F.count("*").alias("n_courses"))
+    return hits, hits.selectExpr("phrase", BLOCK, "dl", "n_hits"), frequencies
+
+
+def _summed(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return parts.groupBy(*keys, "course_id").agg(F.expr(f"sum({CONTRIBUTION}) AS score"), F.expr("count(*) AS n_held"))
 
 
 def by_relevance() -> list[Column | str]:
@@ -80,8 +122,19 @@ def bm25_scores(index: Index, lookups: DataFrame) -> DataFrame:
 
 
 def lookup_ranked(index: Index, lookups: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` most relevant of the courses that hold every word of ``needle``."""
+    """The ``k`` most relevant of the courses that hold every word of ``needle``.
+
+    Only the holders of a lookup's rarest word are scored, and none if one of its words is unknown.
+    """
     words = lookups.select("lookup_id", phrase_keys(words_of("needle")).alias("keys"))
     asked = phrase_table(words.selectExpr("lookup_id", "size(keys) AS n_words", "explode_outer(keys) AS phrase"))
-    scores = Relevance.of(index, asked).scores("lookup_id", "n_words").where("n_held = n_words")
-    return top(scores.select("lookup_id", "course_id", "score"), ["lookup_id"], by_relevance(), k)
+    relevance = Relevance.of(index, asked)
+    known = relevance.asked.rows.groupBy("lookup_id", "n_words").agg(
+        F.expr("min(struct(n_courses, phrase)).phrase AS phrase"), F.expr("count(*) AS n_known")
+    )
+    rarest = relevance.narrowed_to(known.where("n_known = n_words"))
+    complete = rarest.asked.narrowed(rarest.asked.rows.select("lookup_id", "n_words"))
+    answerable = complete.attach_to(relevance.asked.rows, "lookup_id", how="left_semi", salt_by="phrase")
+    scores = relevance.narrowed_to(answerable).scores_in(rarest.asked.attach_to(rarest.hits, "phrase"), "lookup_id")
+    matches = complete.attach_to(scores, "lookup_id").where("n_held = n_words")
+    return top(matches.select("lookup_id", "course_id", "score"), ["lookup_id"], by_relevance(), k)

@@ -15,11 +15,12 @@ from aulario.functions.text import interest_list
 from aulario.operators.cores import Cores, worth_sharing
 from aulario.operators.index import Index
 from aulario.operators.lookups import with_course_columns
-from aulario.operators.ordering import MAP_SIDE_LIMIT, Order, top
+from aulario.operators.ordering import MAP_SIDE_LIMIT, top
 from aulario.operators.partitioning import Sized, deal
-from aulario.operators.phrases import phrase_table
+from aulario.operators.phrases import mentions, phrase_table
 from aulario.operators.ranking import Relevance, by_relevance
 from aulario.operators.thesaurus import Thesaurus, expand_interests
+from aulario.session import concurrently
 
 DEFAULT_TOP_K = 20
 
@@ -67,21 +68,22 @@ class Searches:
         )
         return cls(requests.drop("sorted"), asked)
 
-    def ranked(self, relevance: Relevance, order: Order | None = None) -> DataFrame:
-        """``list_id, course_id, score, rank`` down to each list's depth, by default by relevance.
+    def ranked(self, relevance: Relevance) -> DataFrame:
+        """``list_id, course_id, score, rank`` down to each list's depth.
 
         Shallow lists are cut in the map tasks. Deep ones may rank the whole catalog, and are numbered
         in slices if that is large.
         """
-        order, k = order or by_relevance(), self.asked.facts["shallow_depth"]
+        order, k = by_relevance(), self.asked.facts["shallow_depth"]
         shallow = relevance.asking(relevance.asked.rows.where(f"NOT {_IS_DEEP}"))
         if worth_sharing(relevance):
-            scores = Cores.of(shallow).contenders(order, k)
+            scores = Cores.of(shallow, k).contenders(k)
         else:
             scores = shallow.scores("list_id", "depth")
         ranked = top(scores.drop("n_held"), ["list_id"], order, k)
         if self.asked.facts["n_deep"]:
-            scores = relevance.asking(relevance.asked.rows.where(_IS_DEEP)).scores("list_id", "depth")
+            own_rows = relevance.narrowed_to if worth_sharing(relevance) else relevance.asking
+            scores = own_rows(relevance.asked.rows.where(_IS_DEEP)).scores("list_id", "depth")
             ranked = ranked.unionByName(top(scores.drop("n_held"), ["list_id"], order, -1, relevance.n_docs))
         return ranked.where("rank <= depth").drop("depth")
 
@@ -98,6 +100,37 @@ def search_batch(index: Index, courses: DataFrame, searches: Searches) -> DataFr
 
 
 def search_unranked(index: Index, courses: DataFrame, searches: Searches) -> DataFrame:
-    """Like ``search_batch``, but in catalog order."""
-    ranked = searches.ranked(Relevance.of(index, searches.asked), order=["course_id"])
-    return searches.per_request(with_course_columns(ranked.drop("score"), courses))
+    """Like ``search_batch``, but in catalog order and without a score.
+
+    A list's ``k`` lowest ids are among the ``k`` lowest of each of its phrases. Those are found once for
+    each distinct phrase, so a list merges at most ``k`` ids per phrase, however many courses hold it.
+    """
+    asked, k = searches.asked, searches.asked.facts["shallow_depth"]
+    shallow, deep = (asked.narrowed(asked.rows.where(kind)) for kind in (f"NOT {_IS_DEEP}", _IS_DEEP))
+
+    def of_shallow_lists() -> DataFrame:
+        in_order = "dense_rank() OVER (PARTITION BY phrase ORDER BY course_id) AS rank"
+        lowest = mentions(index, shallow).selectExpr("*", in_order).where(f"rank <= {k:d}")
+        return top(_merged(shallow, lowest), ["list_id"], ["course_id"], k)
+
+    def of_deep_lists() -> DataFrame:
+        id_span = "coalesce(double(max(course_id)) - min(course_id) + 1, 0)"
+        held = Sized.of(mentions(index, deep).distinct(), id_span=id_span)
+        n_courses = min(held.n_rows, held.facts["id_span"])
+        merged = _merged(deep, top(held.rows, ["phrase"], ["course_id"], -1, n_courses))
+        return top(merged, ["list_id"], ["course_id"], -1, n_courses)
+
+    if asked.facts["n_deep"]:
+        ranked = DataFrame.unionByName(*concurrently(courses.sparkSession, of_shallow_lists, of_deep_lists))
+    else:
+        ranked = of_shallow_lists()
+    return searches.per_request(with_course_columns(ranked.where("rank <= depth").drop("depth"), courses))
+
+
+def _merged(asked: Sized, ranked: DataFrame) -> DataFrame:
+    """``list_id, depth, course_id``: the first ``depth`` ids of each phrase, which travel in sorted runs."""
+    n_before = F.expr(f"rank - 1 - (rank - 1) % {MAP_SIDE_LIMIT} AS n_before")
+    runs = ranked.groupBy("phrase", n_before).agg(F.expr("sort_array(collect_set(course_id)) AS ids"))
+    needed = f"explode(slice(ids, 1, least(depth - n_before, {MAP_SIDE_LIMIT}))) AS course_id"
+    joined = asked.attach_to(runs, "phrase", salt_by="n_before").where("n_before < depth")
+    return joined.selectExpr("list_id", "depth", needed).distinct()

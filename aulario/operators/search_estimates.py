@@ -43,7 +43,7 @@ def champion_lists(index: Index, budget: int = BUDGET) -> DataFrame:
 
     The lists depend on the index alone, so they can be stored with it and serve every search.
     """
-    hits = checkpoint(_word_hits(index, index.postings))
+    hits = checkpoint(_with_impact(index, index.word_hits))
     common = Sized.of(hits.groupBy("phrase").agg(F.expr("count(*) AS n_courses")).where(f"n_courses > {budget:d}"))
     return top(common.attach_to(hits, "phrase"), ["phrase"], [F.desc("impact"), "course_id"], budget)
 
@@ -106,19 +106,18 @@ def _candidate_scores(index: Index, known: Relevance, skipped: Sized, champions:
     pair = ["phrase", "course_id"]
     wanted = words.attach_to(candidates, "list_id")
     missing = wanted.join(champions, pair, "left_anti").selectExpr("phrase AS term", "course_id")
-    postings = index.postings
+    postings = index.word_hits
     for key in missing.columns:
         postings = Sized.of(missing.select(key).distinct()).matching(postings, key)
-    hits = _word_hits(index, postings).union(champions.select(*pair, "impact")).distinct()
+    hits = _with_impact(index, postings).union(champions.select(*pair, "impact")).distinct()
     parts = wanted.join(hits, pair).unionByName(
         rest.asked.attach_to(candidates, "list_id").join(rest.hits.drop("n_hits"), pair)
     )
     return parts.groupBy("list_id", "best_unseen", "course_id").agg(F.expr(f"sum({CONTRIBUTION}) AS score"))
 
 
-def _word_hits(index: Index, postings: DataFrame) -> DataFrame:
-    """``phrase, course_id, impact`` for some of the index's postings."""
+def _with_impact(index: Index, hits: DataFrame) -> DataFrame:
+    """``phrase, course_id, impact`` for some of the index's ``word_hits``."""
     n_docs, total_tokens = index.totals.first()
-    impact = bm25_impact("n_hits", "dl", total_tokens / n_docs if total_tokens else 1.0)
-    counts = postings.groupBy("term", "course_id", "dl").agg(F.expr("sum(size(positions)) AS n_hits"))
-    return counts.select(F.col("term").alias("phrase"), "course_id", impact.alias("impact"))
+    impact = bm25_impact("tf", "dl", total_tokens / n_docs if total_tokens else 1.0)
+    return hits.select(F.col("term").alias("phrase"), "course_id", impact.alias("impact"))

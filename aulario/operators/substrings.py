@@ -2,131 +2,126 @@
 
 Only A to Z are compared without case. ``%`` stands for any run of characters and ``_`` for one;
 there is no escape character.
+
+Fragments are split into groups of bounded size. Each group is one Aho-Corasick automaton and one pass
+over the texts, whose cost doesn't depend on the number of fragments in it. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
-
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, reduce
+
+import ahocorasick
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.text import ascii_lower, wildcard_regex
-from aulario.operators.ordering import earliest
-from aulario.operators.partitioning import Sized, deal, spread
-from aulario.session import concurrently
+from aulario.operators.partitioning import Sized, spread
 from aulario.sources.schemas import INDEXED_FIELDS
+from aulario.sources.scratch import checkpoint
 
-MAX_SCANNED_FRAGMENTS = 64
-GRAM_SIZES = (8, 4, 2, 1, 0)
-FIRST_RANGE_COURSES, RANGE_GROWTH = 512, 16
+# An automaton takes up to about fifty times the bytes of its fragments.
+GROUP_BYTES = 4 << 20
+_MATCHES_PER_BATCH = 1 << 16
 
 
 def lookup_substring(courses: DataFrame, lookups: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
     """``lookup_id, course_id`` for the courses that contain ``needle`` within one of ``fields``."""
     asked = Sized.of(lookups.selectExpr("lookup_id", "needle AS fragment"))
-    found = containing(courses, asked.rows, fields).distinct()
-    return asked.attach_to(found, "fragment").select("lookup_id", "course_id")
+    return asked.attach_to(containing(courses, asked.rows, fields), "fragment").select("lookup_id", "course_id")
 
 
 def containing(courses: DataFrame, fragments: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``fragment, course_id``, at least once, for each course with a field that contains a ``fragment``.
-
-    A few fragments are tested in a plain scan. Many are joined with the texts on short pieces, so
-    that the work follows the matches and not fragments times texts.
-    """
-    patterns, texts = _patterns(fragments), _texts(spread(courses, "course_id"), fields)
-    if patterns.n_rows <= MAX_SCANNED_FRAGMENTS:
-        return _by_scan(texts, patterns)
-    return _by_gram(texts, patterns.reduced(_with_rarest_gram(texts, patterns)), patterns.facts["gram_sizes"])
+    """``fragment, course_id``, once for each distinct ``fragment`` and each course with a field that contains it."""
+    return _search(_texts(courses, fields), fragments, only_first=False)
 
 
 def first_containing(courses: DataFrame, fragments: DataFrame, field: str) -> DataFrame:
     """Some of the rows of ``containing``, among them the one with each fragment's lowest id.
 
-    A short fragment may match much of the catalog. So ids are searched in ascending ranges of growing
-    size, equal texts once, and a fragment retires with the first range in which it matches.
+    A short fragment may match much of the catalog. So a task reads its courses by ascending id, and
+    a fragment retires at its first match there.
     """
-    patterns, (start, highest, n_courses) = concurrently(
-        courses.sparkSession,
-        lambda: _patterns(fragments),
-        courses.selectExpr("min(course_id)", "max(course_id)", "count(course_id)").first,
-    )
-    texts = _texts(spread(courses, "course_id"), [field])
-    if not n_courses:
-        return texts.selectExpr("text AS fragment", "course_id")
-    if patterns.n_rows <= MAX_SCANNED_FRAGMENTS:
-        return _by_scan(texts, patterns)
-    pending, found = Sized.of(_with_rarest_gram(texts, patterns)), []
-    width = math.ceil((highest - start + 1) * FIRST_RANGE_COURSES / n_courses)
-    while True:
-        in_range = courses.where(F.col("course_id").between(start, min(start + width - 1, highest)))
-        distinct = deal(_texts(in_range, [field]), "text").groupBy("text").agg(F.min("course_id").alias("course_id"))
-        matches = _by_gram(distinct, pending, patterns.facts["gram_sizes"])
-        start, width = start + width, width * RANGE_GROWTH
-        if start > highest:
-            return reduce(DataFrame.union, found, matches)
-        firsts = matches.groupBy("fragment").agg(F.min("course_id").alias("course_id"))
-        tried = Sized.of(pending.rows.join(firsts, "fragment", "left"), n_pending="count_if(course_id IS NULL)")
-        found.append(tried.rows.select("fragment", "course_id").dropna())
-        if not tried.facts["n_pending"]:
-            return reduce(DataFrame.union, found)
-        pending = tried.reduced(tried.rows.where("course_id IS NULL").drop("course_id"))
-
-
-def _patterns(fragments: DataFrame) -> Sized:
-    patterns = fragments.select("fragment").dropna().distinct().withColumn("folded", ascii_lower("fragment"))
-    longest_literal = "array_max(transform(split(folded, '[%_]'), literal -> length(literal)))"
-    patterns = patterns.select(
-        "*",
-        F.when(F.col("folded").rlike("[%_]"), wildcard_regex("folded")).alias("regex"),
-        F.expr(f"array_max(filter(array{GRAM_SIZES}, n -> n <= {longest_literal})) AS gram_size"),
-    )
-    return Sized.of(patterns, gram_sizes="collect_set(gram_size)")
+    return _search(_texts(courses, [field]).sortWithinPartitions("course_id"), fragments, only_first=True)
 
 
 def _texts(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    texts = courses.select("course_id", F.explode(F.array(*fields)).alias("text")).dropna()
-    return texts.withColumn("text", ascii_lower("text"))
-
-
-def _by_scan(texts: DataFrame, patterns: Sized) -> DataFrame:
-    text = F.col("text")
-    tests = [
-        F.when(text.rlike(row.regex) if row.regex else text.contains(row.folded), row.fragment)
-        for row in patterns.rows.collect()
-    ]
-    matched = F.explode(F.array(*tests).cast("array<string>")).alias("fragment")
-    return texts.select(matched, "course_id").dropna()
-
-
-def _with_rarest_gram(texts: DataFrame, patterns: Sized) -> DataFrame:
-    """Each pattern with the ``gram``, of its literal pieces, that the fewest texts hold; none if no text does."""
-    options = Sized.of(patterns.rows.selectExpr("*", _each_gram("folded", "[^%_]")))
-    held = options.attach_to(_text_grams(texts, patterns.facts["gram_sizes"]).drop("text"), "gram", how="left_semi")
-    rated = options.rows.join(held.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
-    return earliest(rated, ["fragment"], ["count", "gram"]).where("count > 0")
-
-
-def _text_grams(texts: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
-    sized = texts.selectExpr("*", f"explode(array({', '.join(map(str, sorted(gram_sizes)))})) AS gram_size")
-    return sized.selectExpr("course_id", "text", _each_gram("text", "(?s)."))
-
-
-def _by_gram(texts: DataFrame, patterns: Sized, gram_sizes: Sequence[int]) -> DataFrame:
-    """Test each pattern only on the texts that hold its ``gram``."""
-    if patterns.small:
-        candidates = patterns.attach_to(_text_grams(texts, gram_sizes), "gram")
-    else:
-        # The grams are shuffled now, and must not each carry a copy of their text.
-        candidates = patterns.attach_to(_text_grams(texts, gram_sizes).drop("text"), "gram").join(texts, "course_id")
-    matches = candidates.where("IF(regex IS NULL, contains(text, folded), regexp_like(text, regex))")
-    return matches.select("fragment", "course_id")
-
-
-def _each_gram(text: str, character: str) -> str:
-    """A look-ahead captures the ``gram_size`` characters that follow each position."""
-    pattern = f"concat('(?=({character}{{', gram_size, '}}))')"
-    return f"explode(array_distinct(regexp_extract_all({text}, {pattern}, 1))) AS gram"
+    return spread(courses, "course_id").select("course_id", *(F.make_valid_utf8(name).alias(name) for name in fields))
+
+
+def _search(texts: DataFrame, fragments: DataFrame, only_first: bool) -> DataFrame:
+    distinct = Sized.of(fragments.select("fragment").dropna().distinct())
+    n_groups, context = math.ceil(distinct.facts["n_bytes"] / GROUP_BYTES), texts.sparkSession.sparkContext
+    if n_groups <= 1:
+        return _one_pass(texts, context.broadcast(distinct.rows.toArrow()), only_first)
+    found = []
+    for group_no in range(n_groups):
+        # Each pass is finished before the next begins, so only one group is ever held.
+        group = context.broadcast(distinct.rows.where(f"pmod(xxhash64(fragment), {n_groups}) = {group_no}").toArrow())
+        found.append(checkpoint(_one_pass(texts, group, only_first)))
+        group.destroy()
+    return reduce(DataFrame.union, found)
+
+
+def _one_pass(texts: DataFrame, group: Broadcast, only_first: bool) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fragments = group.value["fragment"].combine_chunks()
+        matcher, numbers, ids = _Matcher(fragments, only_first), [], []
+
+        def gathered() -> pa.RecordBatch:
+            found = fragments.take(pa.array(numbers, pa.int32()))
+            return pa.record_batch({"fragment": found, "course_id": pa.array(ids, pa.int64())})
+
+        for batch in batches:
+            fields = [pc.ascii_lower(column).to_pylist() for column in batch.columns[1:]]
+            for course_id, *own in zip(batch["course_id"].to_pylist(), *fields):
+                matched = {no for text in own if text is not None for no in matcher.found_in(text)}
+                numbers += matched
+                ids += [course_id] * len(matched)
+                if len(ids) >= _MATCHES_PER_BATCH:
+                    yield gathered()
+                    numbers, ids = [], []
+        yield gathered()
+
+    return texts.mapInArrow(search, "fragment string, course_id bigint")
+
+
+class _Matcher:
+    """A group of fragments. The automaton finds each one's longest literal piece, its *anchor*."""
+
+    def __init__(self, fragments: pa.Array, only_first: bool):
+        self.only_first, self.regex_of = only_first, cache(_wildcard_regex)
+        self.waiting: dict[str, dict[int, str]] = defaultdict(dict)
+        for no, fragment in enumerate(fragments.cast(pa.large_binary()).to_pylist()):
+            folded = fragment.lower().decode(errors="replace").strip("%")
+            self.waiting[max(re.split("[%_]", folded), key=len)][no] = folded
+        self.automaton = ahocorasick.Automaton()
+        for anchor in filter(None, self.waiting):
+            self.automaton.add_word(anchor, anchor)
+        self.automaton.make_automaton()
+
+    def found_in(self, text: str) -> Iterable[int]:
+        """The numbers of the fragments in a lower-cased text. Only those with a wildcard need a second look."""
+        anchors = {anchor for _, anchor in self.automaton.iter(text)} if len(self.automaton) else ()
+        found = [
+            (anchor, no)
+            for anchor in ("", *anchors)
+            for no, fragment in self.waiting[anchor].items()
+            if fragment == anchor or self.regex_of(fragment).match(text)
+        ]
+        if self.only_first:
+            for anchor, no in found:
+                del self.waiting[anchor][no]
+        return (no for _, no in found)
+
+
+def _wildcard_regex(fragment: str) -> re.Pattern:
+    """Each stretch between two ``%`` is an atomic group. Its earliest match is the best, so nothing backtracks."""
+    stretches = (".".join(map(re.escape, stretch.split("_"))) for stretch in fragment.split("%"))
+    return re.compile("".join(f"(?>.*?{stretch})" for stretch in stretches), re.DOTALL)

@@ -48,8 +48,8 @@ def lookup_any(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 
 def lookup_all(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The courses that hold every one of several words or phrases."""
-    return _answer(spark, data_dir, store, "all", lookups.lookup_all)
+    """The courses that hold every one of several words or phrases, from the stored index."""
+    return _answer(spark, data_dir, store, "all", lookups.lookup_all, stored_catalog)
 
 
 def lookup_except(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -58,8 +58,8 @@ def lookup_except(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def lookup_prefix(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The courses that hold a word or phrase of which only the beginning is typed."""
-    return _answer(spark, data_dir, store, "prefix", lookups.lookup_prefix)
+    """The courses that hold a word or phrase of which only the beginning is typed, from the stored index."""
+    return _answer(spark, data_dir, store, "prefix", lookups.lookup_prefix, stored_catalog)
 
 
 def lookup_in_fields(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -68,8 +68,8 @@ def lookup_in_fields(spark: SparkSession, data_dir: str, store: str | None = Non
 
 
 def lookup_near(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The courses in which several words or phrases stand close together."""
-    return _answer(spark, data_dir, store, "near", lookups.lookup_near)
+    """The courses in which several words or phrases stand close together, from the stored index."""
+    return _answer(spark, data_dir, store, "near", lookups.lookup_near, stored_catalog)
 
 
 def lookup_initial(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -99,9 +99,14 @@ def bm25_scores(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 
 def _answer(
-    spark: SparkSession, data_dir: str, store: str | None, kind: str, find: Callable[[Index, DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None,
+    kind: str,
+    find: Callable[[Index, DataFrame], DataFrame],
+    catalog_of: Callable[[SparkSession, str, str | None], Catalog] = any_catalog,
 ) -> DataFrame:
-    catalog = any_catalog(spark, data_dir, store)
+    catalog = catalog_of(spark, data_dir, store)
     return _titled(catalog, find(catalog.index, saved_lookups(spark, data_dir, kind)))
 
 

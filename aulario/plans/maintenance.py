@@ -174,8 +174,11 @@ def seed_thesaurus(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def delete_terms(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Delete the dropped headwords together with their synonyms, and list the stored rows that remain."""
-    target = inputs.loaded_store(spark, data_dir, store, _THESAURUS_TABLES, keep_orphans=True)
+    """Delete the dropped headwords together with their synonyms, and list the stored rows that remain.
+
+    Without a ``store``, synonyms whose headword was missing before stay. A stored catalog never holds any.
+    """
+    target = inputs.loaded_store(spark, data_dir, store, _THESAURUS_TABLES, keep_orphans=store is None)
     with target.transaction() as commit:
         catalog.delete_terms(commit, read_table(spark, data_dir, "thesaurus_edits"))
     stored = target.snapshot()
@@ -185,7 +188,7 @@ def delete_terms(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 def build_postings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build and store the positional full-text index of the catalog."""
-    return inputs.stored_catalog(spark, data_dir, store).index.postings.drop("dl")
+    return inputs.stored_catalog(spark, data_dir, store).index.postings.drop("dl", "tf")
 
 
 def index_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

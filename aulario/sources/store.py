@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -32,12 +32,13 @@ MIN_RANGED_BYTES, FILE_BYTES = 8 << 20, 64 << 20
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows are replaced and deleted by ``key`` and looked up by ``sort_by``."""
+    """A stored table. Rows are replaced and deleted by ``key``, looked up by ``sort_by`` and added up by ``fold``."""
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def columns(self) -> list[str]:
@@ -142,7 +143,7 @@ class Transaction(Snapshot):
         sizes = [part.size for part in parts]
         outweighed = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
         first = next(outweighed, len(parts) - 2)
-        rows, ends = self._write(table, self._live_rows(table, parts[first:])), None
+        rows, ends = self._write(table, table.fold(self._live_rows(table, parts[first:]))), None
         if first and any(part.ends for part in parts[first:]):
             ended = self._stacked(table, [part.ends for part in parts[first:]])
             ends = self._write_folder(f"{table.name}-ended", ended.select(*table.key).distinct())

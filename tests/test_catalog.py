@@ -28,6 +28,7 @@ def assert_index_is_fresh(stored):
     assert_same_rows(stored.index.postings, rebuilt.postings)
     assert_same_rows(stored.index.lengths, rebuilt.lengths)
     assert_same_rows(stored.index.totals, rebuilt.totals)
+    assert_same_rows(*(index.frequencies(lambda all_terms: all_terms) for index in (stored.index, rebuilt)))
 
 
 @pytest.fixture
@@ -170,9 +171,11 @@ def test_jobs_for_one_kind_of_change_ignore_the_other_kind(spark, tmp_path, stor
 
 def test_deleting_headwords_returns_what_it_wrote(spark, tmp_path, store):
     folder = inputs(tmp_path, synonyms=[(1, 1, "a"), (2, 2, "b"), (3, 9, "c")], thesaurus_edits=[(1, "drop", "IA")])
-    remaining = values(maintenance.delete_terms(spark, folder, store), "table_name", "entry")
+    remaining = values(maintenance.delete_terms(spark, folder), "table_name", "entry")
     assert remaining == [("synonyms", "b"), ("synonyms", "c"), ("terms", "data")]
-    assert values(Catalog.open(spark, store).thesaurus.synonyms, "synonym") == ["b", "c"]
+    assert values(maintenance.delete_terms(spark, folder, store), "entry") == ["b", "data"]
+    assert values(Catalog.open(spark, store).thesaurus.synonyms, "synonym") == ["b"]
+    assert refused(spark, store) == [("synonyms", "3", "term_id is unknown")]
 
 
 def test_one_record_at_a_time(spark, store):

@@ -37,7 +37,10 @@ def test_job_equals_its_sql(finished, sql, name):
     "name",
     [
         "apply_course_changes",
+        "lookup_all",
+        "lookup_near",
         "lookup_prefix",
+        "lookup_ranked",
         "offer_rollup",
         "related_courses",
         "search_batch",

@@ -174,8 +174,9 @@ def test_scores_equal_those_of_sqlite(spark, jumbled):
     assert_same_rows(ranking.bm25_scores(scan_index(frame(spark, "courses", jumbled)), table), expected)
 
 
-@pytest.mark.parametrize("n_fragments", [0, 40, 400], ids=["none", "by scan", "by join"])
-def test_substrings_match_as_like_does(spark, n_fragments):
+@pytest.mark.parametrize("n_fragments", [0, 4, 40, 400], ids=["none", "only wildcards", "one group", "several groups"])
+def test_substrings_match_as_like_does(spark, monkeypatch, n_fragments):
+    monkeypatch.setattr(substrings, "GROUP_BYTES", 3000)
     chance, alphabet = random.Random(5), "aaabbAB ÉéE%_\\.(*\n🎓"
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(40))) for _ in range(80)]
     fragments = ["", "%", None, "_" * 30, *(text[3 : 3 + chance.randrange(14)].upper() for text in texts[:10])]

@@ -64,7 +64,7 @@ def test_a_stored_index_is_read_by_term_and_finds_what_a_scan_finds(spark, cours
     catalog.create(Store(spark, tmp_path), courses)
     found = occurrences(Catalog.open(spark, tmp_path).index, asked)
     lone, adjacent = re.findall("PushedFilters: (.*?)ReadSchema", plan(found))
-    assert "EqualTo(term,python)" in lone and "StringStartsWith(term,mark)" in lone
+    assert "In(term, [datos,de,digital,marketing,python])" in lone
     assert "In(term" in adjacent and "python" not in adjacent
     assert plan(found).count("Window ") == 1
     assert_same_rows(found, occurrences(scan_index(courses), asked))
@@ -77,6 +77,6 @@ def test_results_are_cut_before_they_are_shuffled(courses, asked):
 
 def test_choosing_the_newest_pages_neither_sorts_nor_shuffles_html(spark, many_files):
     captures = read_table(spark, many_files, "detail_pages")
-    newest = records.newest_captures(captures, captures.select("url"))
+    newest = records.newest_captures(captures, captures.select("url")).passing(captures)
     assert not re.search("Sort|Exchange hash", plan(newest))
     assert values(newest, "capture_id") == [6]
