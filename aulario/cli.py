@@ -17,11 +17,13 @@ from aulario import catalog
 from aulario.catalog import Catalog
 from aulario.operators.listings import MAX_PAGES
 from aulario.operators.search import DEFAULT_TOP_K
+from aulario.operators.type_ahead import complete
 from aulario.plans.inputs import load_crawl, read_crawl
 from aulario.plans.maintenance import ingest_by_crawl
 from aulario.saving import save_record
 from aulario.session import build_session
 from aulario.sources.store import Store
+from aulario.sources.tables import read_output
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -87,6 +89,10 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored.compare_urls(*args.urls) if args.urls else stored.compare_titles(*args.titles)
 
 
+def _complete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return complete(read_output(spark, args.table), args.text)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return args.job(spark, args.data_dir, **dict(args.options))
 
@@ -153,6 +159,11 @@ def _parser() -> argparse.ArgumentParser:
     sides.add_argument("--urls", nargs=2)
     sides.add_argument("--titles", nargs=2)
 
+    completion = commands.add_parser("complete", help="complete typed text to interests that others asked for")
+    completion.add_argument("table", help="the output of search.complete_interests")
+    completion.add_argument("text")
+    completion.set_defaults(run=_complete)
+
     run = commands.add_parser("run", help="run a job over a folder of tables")
     run.add_argument("job", type=_job, help="module and function, such as search.search_batch")
     run.add_argument("data_dir")

@@ -1,14 +1,15 @@
 """Nest the tags of one HTML page the way a browser does, as far as reading text requires.
 
-The standard library finds the tags. Void and raw-text elements, implied and stray tags, unclosed
-formatting and pages that end early are handled, at any depth. Content that stands misplaced inside
-a table stays where it was written.
+The standard library finds the tags. Void and raw-text elements, templates, implied and stray tags,
+unclosed formatting, content misplaced in tables and pages that end early are handled, at any depth.
+The result is a flat list of nodes, whose length is linear in the page's.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from html import unescape
 from html.entities import html5
 from html.parser import HTMLParser
@@ -16,54 +17,54 @@ from html.parser import HTMLParser
 # Element categories of the HTML standard's parsing rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BLOCKS = _HEADINGS.union(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS.union(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
 TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
-_SCOPES = frozenset("applet button caption marquee object table td th".split())
+_TABLE_FRAME = frozenset("table tbody tfoot thead tr".split())
+_CELLS = frozenset("applet caption marquee object td template th".split())
+_SCOPES = _CELLS | {"button", "table"}
 _SPECIAL = BLOCKS | _SCOPES
 _ITEM_SCOPES = _SPECIAL - {"address", "div", "p"}
 # For a start tag: the open elements that it ends, and those beyond which it doesn't look.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _ITEM_SCOPES),
-    "tr": ({"tr"}, {"table"}),
     "option": ({"option"}, _SPECIAL),
+    "table": ({"table"}, _CELLS),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPES)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
 }
+_TABLE_PARENTS = {"td": _TABLE_FRAME, "th": _TABLE_FRAME, "tr": _TABLE_FRAME - {"tr"}}
 # For an end tag: the open elements beyond which it doesn't look.
 _END_SCOPES = {
     **dict.fromkeys(_SPECIAL, _SCOPES - {"button"}),
-    **dict.fromkeys(("table", "tbody", "tfoot", "thead", "tr"), {"table"}),
+    **dict.fromkeys(_TABLE_FRAME, {"table", "template"}),
     "li": _SCOPES | {"ol", "ul"},
+    "template": (),
 }
-_HIDDEN = frozenset("iframe noembed noframes script style template".split())
+_HIDDEN = frozenset("iframe noembed noframes script style".split())
 _RAW_TEXT = _HIDDEN | {"textarea", "title"}
 _FOREIGN = ("math", "svg")
 _FRAME = frozenset(("html", "head", "body"))
 
+_TAG_NAME = re.compile(r"<([^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
+_MAX_KNOWN_TAGS, _MAX_KNOWN_LENGTH = 1 << 13, 200
 
 
-class Element:
-    """A tag and its content: the range ``start:end`` of the page's nodes (elements, texts, None for comments)."""
-
-    __slots__ = ("tag", "markup", "parent", "nodes", "start", "end")
-
-    def __init__(self, tag: str, markup: str, parent: Element | None, nodes: list):
-        self.tag, self.markup, self.parent, self.nodes = tag, markup, parent, nodes
-        nodes.append(self)
-        self.start, self.end = len(nodes), None
+class StartTag:
+    """A start tag. ``class_list`` has a space around each class; ``names`` are what selectors can ask for."""
 
-    def attribute(self, name: str) -> str | None:
-        """An attribute's value, with entities decoded."""
-        for found, *value in _ATTRIBUTE.findall(self.markup):
-            if found.lower() == name:
-                return _ENTITY.sub(_whole_entity, "".join(value))
-        return None
+    def __init__(self, markup: str):
+        name = _TAG_NAME.match(markup)
+        found = reversed(_ATTRIBUTE.findall(markup, name.end(), len(markup) - 1))
+        self.tag, self.is_empty = name[1].lower(), markup.endswith("/>")
+        self.attributes = {key.lower(): _ENTITY.sub(_whole_entity, "".join(value)) for key, *value in found}
+        self.classes = self.attributes.get("class", "").split()
+        self.class_list, self.attribute_list = (f" {' '.join(names)} " for names in (self.classes, self.attributes))
+        self.names = {self.class_list, *self.classes, *(f"@{name}" for name in self.attributes)}
 
 
 def _whole_entity(match: re.Match) -> str:
@@ -71,18 +72,78 @@ def _whole_entity(match: re.Match) -> str:
     return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
 
+class Element:
+    """The node at place ``id``, whose content is the nodes after it and before ``stop``."""
+
+    id = stop = parent = None
+    is_open, n_folded = True, 0
+
+    def __init__(self, start_tag: StartTag, depth: int):
+        self.tag, self.start_tag, self.depth, self.children = start_tag.tag, start_tag, depth, []
+
+
+Nodes = list[Element | str | None]
+
+
+class Reader:
+    """Reads pages. They repeat the same start tags, so each is examined once.
+
+    A browser opens every unclosed formatting element again in each later block, which takes quadratic
+    space. Here, those that the caller can't tell apart by any set of ``wanted`` names share one element.
+    """
+
+    def __init__(self, wanted: Collection[frozenset[str]] = ()):
+        self.wanted, self.known = {frozenset(), *wanted}, {}
+
+    def __call__(self, html: str) -> Nodes:
+        """The root, then all elements, texts and comments (None). What the page's end cuts off is ignored."""
+        page = _Page(self)
+        page.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
+        if page.cdata_elem:
+            page.handle_data(page.rawdata)
+        elif not re.match("<.", page.rawdata):
+            page.close()
+        return _in_order(page.open[0])
+
+    def start_tag(self, markup: str) -> StartTag:
+        if len(self.known) >= _MAX_KNOWN_TAGS:
+            self.known.clear()
+        return StartTag(markup) if len(markup) > _MAX_KNOWN_LENGTH else self.known.setdefault(markup, StartTag(markup))
+
+
+def _in_order(root: Element) -> Nodes:
+    """A tuple among the children parts two texts, and names the elements that end there out of turn."""
+    root.id, nodes, path = 0, [root], [(root, iter(root.children))]
+    while path:
+        parent, children = path[-1]
+        for child in children:
+            if type(child) is str:
+                nodes.append(child)
+            elif type(child) is Element:
+                child.id, child.parent = len(nodes), parent
+                nodes.append(child)
+                path.append((child, iter(() if child.tag == "template" else child.children)))
+                break
+            else:
+                for ended in child:
+                    ended.stop = len(nodes)
+                nodes.append(None)
+        else:
+            parent.stop, parent.children = parent.stop or len(nodes), None
+            path.pop()
+    return nodes
+
+
 class _Page(HTMLParser):
     """The elements that are open while a page is read. They are also listed by tag, so no search walks them."""
 
     CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
 
-    def __init__(self) -> None:
+    def __init__(self, reader: Reader):
         super().__init__()
-        self.nodes: list = []
-        self.open = [Element("", "", None, self.nodes)]
-        self.open_by_tag: dict[str, list[Element]] = defaultdict(list, {"": self.open[:]})
-        self.interrupted: list[tuple[str, str]] = []
-        self.in_text = False
+        self.reader, self.open = reader, [Element(reader.known.get("<>") or reader.start_tag("<>"), 0)]
+        self.open_by_tag: dict[str, list[Element]] = defaultdict(list)
+        self.interrupted: list[Element] = []
 
     def updatepos(self, start: int, end: int) -> int:
         """Line numbers aren't needed, and counting them is slow."""
@@ -92,19 +153,31 @@ class _Page(HTMLParser):
         """Whatever else begins with ``<!`` ends at the next ``>``."""
         return self.parse_bogus_comment(start)
 
+    def parse_starttag(self, start: int) -> int:
+        if (end := self.check_for_whole_start_tag(start)) >= 0:
+            markup = self.rawdata[start:end]
+            self._start(self.reader.known.get(markup) or self.reader.start_tag(markup))
+        return end
+
     def handle_data(self, text: str) -> None:
-        if self.cdata_elem in _HIDDEN:
-            return
-        self._resume_formatting()
-        text = unescape(text) if self.cdata_elem else text
-        self.nodes.append(self.nodes.pop() + text if self.in_text else text)
-        self.in_text = True
+        if self.cdata_elem not in _HIDDEN and (self.open[-1].tag not in _TABLE_FRAME or text.strip(" \t\n\f")):
+            self._resume_formatting()
+            self._insert(unescape(text) if self.cdata_elem else text)
 
     def handle_comment(self, text: str) -> None:
-        self.nodes.append(None)
-        self.in_text = False
+        self.open[-1].children.append(())
 
-    def handle_starttag(self, tag: str, attributes: list, is_empty: bool = False) -> None:
+    def handle_endtag(self, tag: str) -> None:
+        if tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif self.open[-1].tag == tag:
+            self._end(self.open[-1])
+        elif not self._close(HEADINGS if tag in HEADINGS else (tag,), _END_SCOPES.get(tag, _SPECIAL)):
+            # A stray </p> or </br> stands for an empty element; other stray tags leave no trace.
+            self.open[-1].children += [()] * (tag in ("p", "br"))
+
+    def _start(self, start_tag: StartTag) -> None:
+        tag = start_tag.tag
         if tag in _FRAME or tag in TABLE_PARTS and not self.open_by_tag["table"]:
             return
         is_foreign = tag in _FOREIGN or self.open_by_tag["svg"] or self.open_by_tag["math"]
@@ -112,83 +185,94 @@ class _Page(HTMLParser):
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             is_foreign = is_foreign and not self._close(_FOREIGN, ())
-            self._close(("p",), _SCOPES)
-            if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
-                self.end(self.open[-1])
+            if self.open_by_tag["p"]:
+                self._close(("p",), _SCOPES)
+            if tag in HEADINGS and self.open[-1].tag in HEADINGS:
+                self._end(self.open[-1])
+        elif tag in TABLE_PARTS:
+            self._end_inside(self._innermost({"table", "template", *_TABLE_PARENTS.get(tag, ())}, ()))
         else:
             if tag == "a":
                 self._end_formatting(tag)
             self._resume_formatting()
-        self._push(tag, self.get_starttag_text()[len(tag) + 1 : -1])
-        if tag in _VOID or is_empty and is_foreign:
-            self.end(self.open[-1])
+        element = self._push(start_tag)
+        if tag in _VOID or start_tag.is_empty and is_foreign:
+            self._end(element)
         elif tag in (_HIDDEN if is_foreign else _RAW_TEXT):
             self.set_cdata_mode(tag)
 
-    def handle_startendtag(self, tag: str, attributes: list) -> None:
-        self.handle_starttag(tag, attributes, is_empty=True)
+    def _insert(self, node: Element | str) -> None:
+        """What doesn't belong between the rows of a table goes before the table."""
+        siblings, n_after = self.open[-1].children, 0
+        if self.open[-1].tag in _TABLE_FRAME and (type(node) is str or node.tag not in TABLE_PARTS):
+            siblings, n_after = self.open[self.open_by_tag["table"][-1].depth - 1].children, 1
+        at = len(siblings) - n_after
+        if type(node) is str and at and type(siblings[at - 1]) is str:
+            siblings[at - 1] += node
+        else:
+            siblings.insert(at, node)
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.open[-1].tag == tag and not self.interrupted:
-            self.end(self.open[-1])
-        elif tag in _FORMATTING:
-            self._end_formatting(tag)
-        elif not self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPES.get(tag, _SPECIAL)):
-            # A stray </p> or </br> stands for an empty element; other stray tags leave no trace.
-            self.in_text = self.in_text and tag not in ("p", "br")
+    def _push(self, start_tag: StartTag) -> Element:
+        self._insert(element := Element(start_tag, len(self.open)))
+        self.open.append(element)
+        self.open_by_tag[element.tag].append(element)
+        if element.tag in _CELLS:
+            element.outer_formatting, self.interrupted = self.interrupted, []
+        return element
 
-    def end(self, element: Element) -> None:
+    def _end(self, element: Element) -> None:
         """End an element that is the innermost of its tag."""
-        element.end, self.in_text = len(self.nodes), False
+        element.is_open = False
         self.open_by_tag[element.tag].pop()
-        while self.open and self.open[-1].end is not None:
+        if element.tag in _CELLS:
+            self.interrupted = element.outer_formatting
+        while not self.open[-1].is_open:
             self.open.pop()
 
-    def _push(self, tag: str, markup: str) -> None:
-        self.open.append(Element(tag, markup, self.open[-1], self.nodes))
-        self.open_by_tag[tag].append(self.open[-1])
-        self.in_text = False
-
     def _innermost(self, tags, scopes) -> Element | None:
         """The innermost open element of ``tags``, unless one of ``scopes`` is open inside it."""
         found = None
         for tag in tags:
-            if (same := self.open_by_tag.get(tag)) and (found is None or same[-1].start > found.start):
+            if (same := self.open_by_tag.get(tag)) and (found is None or same[-1].depth > found.depth):
                 found = same[-1]
         scope = found and found is not self.open[-1] and scopes and self._innermost(scopes, ())
-        return None if scope and scope.start > found.start else found
+        return None if scope and scope.depth > found.depth else found
 
     def _close(self, tags, scopes) -> bool:
-        """End the innermost of ``tags``. Each kind of formatting left open inside it goes on afterwards."""
-        if (element := self._innermost(tags, scopes)) is None:
-            return False
-        inside = []
-        while element.end is None:
-            if (inner := self.open[-1]).tag in _FORMATTING and inner is not element:
-                inside.append((inner.tag, inner.markup))
-            self.end(inner)
-        self.interrupted = list(dict.fromkeys(inside[::-1] + self.interrupted))
-        return True
+        if element := self._innermost(tags, scopes):
+            self._end_inside(element)
+            self._end(element)
+        return element is not None
+
+    def _end_inside(self, outer: Element) -> None:
+        """Formatting that is left open goes on afterwards, folded into an earlier element if it adds nothing."""
+        if self.open[-1] is outer:
+            return
+        while (inner := self.open[-1]) is not outer:
+            self._end(inner)
+            self.interrupted += [inner] * (inner.tag in _FORMATTING)
+        kept, seen, last_of = [], set(), {}
+        for inner in reversed(self.interrupted):
+            traits = {(inner.tag, names) for names in self.reader.wanted if names <= inner.start_tag.names}
+            if traits <= seen:
+                last_of[inner.tag].n_folded += 1 + inner.n_folded
+            else:
+                kept, seen, last_of[inner.tag] = [inner, *kept], seen | traits, inner
+        self.interrupted = kept
 
     def _end_formatting(self, tag: str) -> None:
-        if waiting := [start_tag for start_tag in self.interrupted if start_tag[0] == tag]:
-            self.interrupted.remove(waiting[-1])
-        elif not self._close((tag,), _SPECIAL) and (element := self._innermost((tag,), _SCOPES)):
-            self.end(element)
+        waiting = [element for element in self.interrupted if element.tag == tag]
+        element = waiting[0] if waiting else self._innermost((tag,), _SCOPES)
+        if element and element.n_folded:
+            element.n_folded -= 1
+            self.open[-1].children.append(())
+        elif waiting:
+            self.interrupted.remove(element)
+        elif element and not self._close((tag,), _SPECIAL):
+            self.open[-1].children.append((element,))
+            self._end(element)
 
     def _resume_formatting(self) -> None:
         while self.interrupted:
-            self._push(*self.interrupted.pop(0))
-
-
-def parse(html: str) -> Element:
-    """Read a page and return its root. A tag or comment that the end of the page cuts off is ignored."""
-    page = _Page()
-    page.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-    if page.cdata_elem:
-        page.handle_data(page.rawdata)
-    elif not re.match("<.", page.rawdata):
-        page.close()
-    while page.open:
-        page.end(page.open[-1])
-    return page.nodes[0]
+            earlier = self.interrupted.pop()
+            self._push(earlier.start_tag).n_folded = earlier.n_folded

@@ -1,15 +1,27 @@
-"""Rules that say where on a page a value stands. A layout maps column names to such rules."""
+"""Rules that say where on a page a value stands, as Spark expressions over the page's flat array of nodes.
+
+A layout maps column names to such rules. An element holds the nodes after its ``id`` and before its
+``stop``, so a selector is a filter on the array, and the elements inside another are a range of its result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass
+from typing import Protocol
 
-from aulario.functions.markup import Element
-from aulario.functions.urls import resolve
+from aulario.functions.sql import let, literal
+from aulario.functions.urls import resolved
 
-_MAX_REMEMBERED_TAGS = 4096
+# Elements have all but ``text``, and texts only that, stripped. Blank texts and comments are null.
+# The lists of classes and of attribute names have a space on both sides of each.
+NODE = """struct<
+    id: int, stop: int, parent: int, depth: int,
+    tag: string, classes: string, attributes: string, href: string, text: string
+>"""
 
 
+@dataclass(frozen=True)
 class Selector:
     """Describes elements. ``tags`` and ``classes`` are names separated by spaces.
 
@@ -17,54 +29,94 @@ class Selector:
     have those classes alone, in that order.
     """
 
-    def __init__(
-        self,
-        tags: str = "",
-        classes: str = "",
-        *,
-        exact: bool = False,
-        attribute: str | None = None,
-        child_of: Selector | None = None,
-        inside: Selector | None = None,
-    ):
-        self.tags, self.classes, self.exact = frozenset(tags.split()), classes.split(), exact
-        self.attribute, self.child_of, self.inside = attribute, child_of, inside
-        # The pages of a site repeat the same few start tags, so each is examined once.
-        self._has_classes: dict[str, bool] = {}
-
-    def matches(self, element: Element | None) -> bool:
-        return (
-            element is not None
-            and (not self.tags or element.tag in self.tags)
-            and (not self.classes or self._classes_fit(element))
-            and (self.child_of is None or self.child_of.matches(element.parent))
-            and (self.inside is None or self.inside.around(element) is not None)
-            and (self.attribute is None or element.attribute(self.attribute) is not None)
-        )
-
-    def _classes_fit(self, element: Element) -> bool:
-        fits = self._has_classes.get(element.markup)
-        if fits is None:
-            held = (element.attribute("class") or "").split()
-            fits = self.classes == held if self.exact else set(self.classes).issubset(held)
-            if len(self._has_classes) < _MAX_REMEMBERED_TAGS:
-                self._has_classes[element.markup] = fits
-        return fits
-
-    def all_in(self, scope: Element) -> Iterator[Element]:
-        """The matching descendants of ``scope``, in document order."""
-        tags, may_fit = self.tags, self._has_classes.get
-        for node in scope.nodes[scope.start : scope.end]:
-            if type(node) is Element and (node.tag in tags if tags else may_fit(node.markup, True)):
-                if self.matches(node):
-                    yield node
-
-    def around(self, element: Element) -> Element | None:
-        """The nearest matching ancestor."""
-        ancestor = element.parent
-        while ancestor is not None and not self.matches(ancestor):
-            ancestor = ancestor.parent
-        return ancestor
+    tags: str = ""
+    classes: str = ""
+    _: KW_ONLY
+    exact: bool = False
+    attribute: str | None = None
+    child_of: Selector | None = None
+    inside: Selector | None = None
+
+
+class Page:
+    """Writes SQL over the column ``nodes``. ``lists`` names the elements that are found once for all rules.
+
+    A ``scope`` is SQL for the element to look into, or None for the whole page.
+    """
+
+    def __init__(self, base_url: str = "url"):
+        self.base_url = base_url
+        self.lists: dict[str, str] = {}
+        self.wanted_names: set[frozenset[str]] = set()
+
+    def matches(self, selector: Selector, node: str, level: int = 0) -> str:
+        """Whether ``node`` is such an element."""
+        tags, classes = selector.tags.split(), selector.classes.split()
+        tests, names = [f"{node}.tag IN ({', '.join(map(literal, tags))})" if tags else f"{node}.id > 0"], classes
+        if selector.exact and classes:
+            names = [f" {' '.join(classes)} "]
+            tests.append(f"{node}.classes = {literal(names[0])}")
+        else:
+            tests += [f"contains({node}.classes, {literal(f' {name} ')})" for name in classes]
+        if selector.attribute:
+            names = [*names, f"@{selector.attribute}"]
+            tests.append(f"contains({node}.attributes, {literal(f' {selector.attribute} ')})")
+        if selector.child_of:
+            tests.append(self.matches(selector.child_of, f"nodes[{node}.parent]", level))
+        if selector.inside:
+            tests.append(f"{self.around(selector.inside, node, level)} IS NOT NULL")
+        self.wanted_names.add(frozenset(names))
+        return f"IF({tests[0]}, {' AND '.join(tests[1:]) or 'true'}, false)"
+
+    def around(self, selector: Selector, node: str, level: int = 0) -> str:
+        """The nearest such ancestor of ``node``."""
+        at = f"above_{level}"
+        climb = f"({at}, step) -> IF({self.matches(selector, f'nodes[{at}]', level + 1)}, {at}, nodes[{at}].parent)"
+        return f"nodes[aggregate(array_repeat(0, {node}.depth), {node}.parent, {climb})]"
+
+    def elements(self, selector: Selector) -> str:
+        """All such elements of the page, in order."""
+        found = f"filter(nodes, node -> {self.matches(selector, 'node')})"
+        return self.lists.setdefault(found, f"elements_{len(self.lists)}")
+
+    def all_in(self, scope: str | None, selector: Selector) -> str:
+        """The matching descendants of ``scope``, in order."""
+        found = self.elements(selector)
+        if scope is None:
+            return found
+        first, stop = _n_before(found, f"{scope}.id + 1"), _n_before(found, f"{scope}.stop")
+        return let("n_before", first, f"slice({found}, n_before + 1, {stop} - n_before)")
+
+    def first_in(self, scope: str | None, selectors: Sequence[Selector]) -> str:
+        """The first element that the first selector finds; the later ones are fallbacks."""
+
+        def first(found: str) -> str:
+            if scope is None:
+                return f"get({found}, 0)"
+            following = f"get({found}, {_n_before(found, f'{scope}.id + 1')})"
+            return let("candidate", following, f"IF(candidate.id < {scope}.stop, candidate, NULL)")
+
+        return f"coalesce({', '.join(first(self.elements(selector)) for selector in selectors)})"
+
+    def record(self, layout: Layout, scope: str | None = None) -> str:
+        """The struct of what every rule of a layout reads inside ``scope``."""
+        fields = [f"{literal(name)}, {rule.sql(self, scope)}" for name, rule in layout.items()]
+        return f"named_struct({', '.join(fields)})"
+
+
+def _n_before(elements: str, place: str) -> str:
+    """How many of the elements stand before a place, by binary search."""
+    more = "n + shiftleft(1, bit)"
+    step = f"(n, bit) -> IF(get({elements}, {more} - 1).id < {place}, {more}, n)"
+    return f"aggregate(sequence(int(log2(array_size({elements}) + 1)), 0), 0, {step})"
+
+
+class Rule(Protocol):
+    def sql(self, page: Page, scope: str | None) -> str:
+        """The value that the rule reads inside ``scope``."""
+
+
+Layout = Mapping[str, Rule]
 
 
 class Text:
@@ -74,48 +126,43 @@ class Text:
     heading, whose first occurrence is left out.
     """
 
-    data_type = "string"
-
     def __init__(self, *selectors: Selector, without: Selector | None = None, separator: str = " "):
         self.selectors, self.without, self.separator = selectors, without, separator
 
-    def read(self, scope: Element, base_url: str | None) -> str | None:
-        element = _first(scope, *self.selectors)
-        if element is None:
-            return None
-        nodes = element.nodes[element.start : element.end]
-        if self.without and (omitted := _first(element, self.without)):
-            del nodes[omitted.start - element.start : omitted.end - element.start]
-        return self.separator.join(filter(None, [n.strip() for n in nodes if type(n) is str]))
+    def sql(self, page: Page, scope: str | None) -> str:
+        return self.of(page, page.first_in(scope, self.selectors))
+
+    def of(self, page: Page, element: str) -> str:
+        """The text of an element that was found in some other way."""
+        text = "IF(at > omitted.id AND at < omitted.stop, NULL, nodes[at].text)" if self.without else "nodes[at].text"
+        joined = f"array_join(transform(sequence(found.id, found.stop - 1), at -> {text}), {literal(self.separator)})"
+        if self.without:
+            joined = let("omitted", page.first_in("found", [self.without]), joined)
+        return let("found", element, joined)
 
 
 class Link:
     """The absolute ``href`` of the first element found. Null if it is blank or unresolvable."""
 
-    data_type = "string"
-
     def __init__(self, *selectors: Selector):
         self.selectors = selectors
 
-    def read(self, scope: Element, base_url: str | None) -> str | None:
-        anchor = _first(scope, *self.selectors)
-        return anchor and resolve(base_url, anchor.attribute("href") or "")
+    def sql(self, page: Page, scope: str | None) -> str:
+        return resolved(page.base_url, f"{page.first_in(scope, self.selectors)}.href")
 
 
 class Labelled:
-    """The ``value`` in the ``row`` around the first ``heading`` whose only text holds ``label``."""
-
-    data_type = "string"
+    """The ``value`` in the ``row`` around the first ``heading`` whose only text, bare or wrapped, holds ``label``."""
 
     def __init__(self, label: str, *, heading: Selector, row: Selector, value: Selector):
         self.label, self.heading, self.row, self.value = label.lower(), heading, row, Text(value)
 
-    def read(self, scope: Element, base_url: str | None) -> str | None:
-        for heading in self.heading.all_in(scope):
-            if self.label in _only_text(heading).lower():
-                row = self.row.around(heading)
-                return row and self.value.read(row, base_url)
-        return None
+    def sql(self, page: Page, scope: str | None) -> str:
+        is_alone = "forall(sequence(heading.id, heading.stop - 2), at -> nodes[at].stop <=> heading.stop)"
+        has_label = f"IF(contains(lower(nodes[heading.stop - 1].text), {literal(self.label)}), {is_alone}, false)"
+        heading = f"get(filter({page.all_in(scope, self.heading)}, heading -> {has_label}), 0)"
+        row = let("heading", heading, page.around(self.row, "heading"))
+        return let("labelled", row, self.value.sql(page, "labelled"))
 
 
 class Each:
@@ -123,34 +170,6 @@ class Each:
 
     def __init__(self, selector: Selector, layout: Layout):
         self.selector, self.layout = selector, layout
-        self.data_type = f"array<struct<{layout_fields(layout)}>>"
-
-    def read(self, scope: Element, base_url: str | None) -> list[dict]:
-        return [read_layout(self.layout, found, base_url) for found in self.selector.all_in(scope)]
-
-
-Layout = Mapping[str, Text | Link | Labelled | Each]
-
-
-def layout_fields(layout: Layout) -> str:
-    """The columns of a layout, as the fields of a Spark struct type."""
-    return ", ".join(f"`{name}`: {rule.data_type}" for name, rule in layout.items())
-
-
-def read_layout(layout: Layout, scope: Element, base_url: str | None) -> dict:
-    """Apply every rule of a layout inside ``scope``."""
-    return {name: rule.read(scope, base_url) for name, rule in layout.items()}
-
-
-def _first(scope: Element, *selectors: Selector) -> Element | None:
-    for selector in selectors:
-        for found in selector.all_in(scope):
-            return found
-    return None
-
 
-def _only_text(element: Element) -> str:
-    """The element's whole content if that is one text node, bare or wrapped; else empty text."""
-    *wrappers, last = element.nodes[element.start - 1 : element.end]
-    wrapped = all(type(node) is Element and node.end == element.end for node in wrappers)
-    return last if wrapped and type(last) is str else ""
+    def sql(self, page: Page, scope: str | None) -> str:
+        return f"transform({page.all_in(scope, self.selector)}, item -> {page.record(self.layout, 'item')})"

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aulario.functions.sql import let, literal
+from aulario.functions.text import WHITE_SPACE
+
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
-_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)(\?[^#]*|)(.*)", re.DOTALL)
+_PARTS = r"(?s)([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)(\?[^#]*|)(.*)"
+_PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
 # Square brackets may only enclose an IP address.
-_AUTHORITY = re.compile(r"[^\[\]]*|//(?:[^\[\]]*@)?\[[0-9A-Fa-f.]*:[0-9A-Fa-f:.]*\](?::[0-9]*)?")
+_AUTHORITY = r"\A(?:[^\[\]]*|//(?:[^\[\]]*@)?\[[0-9A-Fa-f.]*:[0-9A-Fa-f:.]*\](?::[0-9]*)?)\z"
 
 
 def site(url: Column | str) -> Column:
@@ -18,39 +20,46 @@ def site(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(url, "://([^/?#]*)", 1))
 
 
-def resolve(base: str | None, href: str) -> str | None:
-    """Make ``href`` absolute by RFC 3986, keeping case, query and fragment as they are written.
+def resolved(base: str, href: str) -> str:
+    """SQL that makes ``href`` absolute by RFC 3986, keeping case, query and fragment as they are written.
 
-    A link to another site or scheme stays as it is. Gives None for a blank link, a broken host, or a
+    A link to another site or scheme stays as it is. Gives null for a blank link, a broken host, or a
     relative link without an absolute base.
     """
-    href = href.strip()
-    if base is None or not href:
-        return None
-    scheme, authority, path, query, fragment = _PARTS.match(href).groups()
-    base_scheme, base_authority, base_path, base_query, _ = _PARTS.match(base).groups()
-    if scheme and (not authority or (scheme + authority).lower() != (base_scheme + base_authority).lower()):
-        return href if _AUTHORITY.fullmatch(authority) else None
-    if authority or path.startswith("/"):
-        path = _without_dot_segments(path)
-    elif path:
-        path = _without_dot_segments(f"{base_path.rpartition('/')[0]}/{path}")
-    else:
-        path, query = base_path, query or base_query
-    scheme, authority = scheme or base_scheme, authority or base_authority
-    if not scheme or not _AUTHORITY.fullmatch(authority):
-        return None
-    return scheme + authority + path + query + fragment
+
+    def own_or_base(part: str) -> str:
+        return f"IF(parts.own.{part} = '', parts.base.{part}, parts.own.{part})"
+
+    def is_sound(authority: str) -> str:
+        return f"{authority} RLIKE {literal(_AUTHORITY)}"
+
+    merged = """IF(parts.own.authority != '' OR startswith(parts.own.path, '/'),
+        parts.own.path, regexp_extract(parts.base.path, '(?s)^(.*)/') || '/' || parts.own.path)"""
+    absolute = f"""CASE
+        WHEN {base} IS NULL OR written = '' THEN NULL
+        WHEN parts.own.scheme != '' AND (parts.own.authority = ''
+            OR lower(parts.own.scheme || parts.own.authority) != lower(parts.base.scheme || parts.base.authority))
+        THEN IF({is_sound("parts.own.authority")}, written, NULL)
+        WHEN {own_or_base("scheme")} != '' AND {is_sound(own_or_base("authority"))}
+        THEN {own_or_base("scheme")} || {own_or_base("authority")} || IF(
+            parts.own.authority || parts.own.path = '',
+            parts.base.path || {own_or_base("query")},
+            {_without_dot_segments(merged)} || parts.own.query) || parts.own.fragment END"""
+    both = f"struct({_split('written')} AS own, {_split(base)} AS base)"
+    return let("written", f"btrim({href}, {literal(WHITE_SPACE)})", let("parts", both, absolute))
+
+
+def _split(url: str) -> str:
+    parts = [f"regexp_extract({url}, {literal(_PARTS)}, {no}) AS {name}" for no, name in enumerate(_PART_NAMES, 1)]
+    return f"struct({', '.join(parts)})"
 
 
 def _without_dot_segments(path: str) -> str:
-    root, *segments = path.split("/")
-    kept: list[str] = []
-    for segment in segments:
-        if segment == "..":
-            del kept[-1:]
-        elif segment != ".":
-            kept.append(segment)
-    if path.endswith(("/.", "/..")):
-        kept.append("")
-    return "/".join([root, *kept])
+    """Read from the end, each ``..`` cancels the next proper segment."""
+    kept = """aggregate(
+        reverse(slice(segments, 2, size(segments))),
+        struct(0 AS n_up, IF(size(segments) > 1 AND element_at(segments, -1) IN ('.', '..'), '/', '') AS tail),
+        (done, segment) -> struct(
+            greatest(done.n_up + CASE segment WHEN '..' THEN 1 WHEN '.' THEN 0 ELSE -1 END, 0) AS n_up,
+            IF(done.n_up > 0 OR segment IN ('.', '..'), done.tail, '/' || segment || done.tail) AS tail))"""
+    return let("segments", f"split({path}, '/')", f"segments[0] || {kept}.tail")

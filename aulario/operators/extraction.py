@@ -1,12 +1,22 @@
-"""Columns from HTML: the one step in which pages pass through Python."""
+"""Columns from HTML. Python only turns a page into a flat array of nodes; Spark finds the values in it."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import cache
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from aulario.functions.markup import Element, Reader
+from aulario.functions.rowwise import called_once
+from aulario.functions.selectors import NODE, Layout, Page
 
-from aulario.functions.markup import parse
-from aulario.functions.rowwise import rowwise
-from aulario.functions.selectors import Layout, layout_fields, read_layout
+# Nodes take far more memory in Python than in Arrow, so only so many pages are held as such.
+_PAGES_AT_ONCE = 64
+_NO_ELEMENT = (None,) * 8
 
 
 def extract(pages: DataFrame, layout: Layout, html: str = "html", base_url: str = "url") -> DataFrame:
@@ -14,12 +24,43 @@ def extract(pages: DataFrame, layout: Layout, html: str = "html", base_url: str
 
     Null HTML gives nulls. So does a page that can't be read, with the cause in ``parse_error``.
     """
+    page = Page(base_url)
+    page.record(layout)
+    read = read_nodes(with_nodes(pages, html, page.wanted_names), layout, base_url)
+    return read.select(*pages.columns, *layout, "parse_error")
+
+
+def read_nodes(parsed: DataFrame, layout: Layout, base_url: str = "url") -> DataFrame:
+    """Add one column per rule of ``layout`` to pages that have their ``nodes``."""
+    page = Page(base_url)
+    record = page.record(layout)
+    listed = parsed.selectExpr("*", *(f"{found} AS {name}" for found, name in page.lists.items()))
+    # As generated columns, the values aren't copied into later filters and worked out again there.
+    return listed.selectExpr("*", f"inline(array({record}))").drop(*page.lists.values())
+
 
-    def read_page(page: str | None, url: str | None) -> dict:
+def with_nodes(pages: DataFrame, html: str = "html", wanted_names: Collection[frozenset[str]] = ()) -> DataFrame:
+    """Add each page's ``nodes``, in page order, and its ``parse_error``. ``wanted_names`` are for the ``Reader``."""
+    spark_type = DataType.fromDDL(f"struct<nodes: array<{NODE}>, parse_error: string>")
+    arrow_type, reader = to_arrow_type(spark_type), Reader(wanted_names)
+
+    def read_page(page: str | None) -> tuple[list | None, str | None]:
         try:
-            return {} if page is None else read_layout(layout, parse(page), url)
+            return None if page is None else list(map(_as_row, reader(page))), None
         except Exception as error:
-            return {"parse_error": repr(error)}
+            return None, repr(error)
+
+    def on_batch(batch: pa.Array) -> pa.Array:
+        parts = (batch.slice(start, _PAGES_AT_ONCE).to_pylist() for start in range(0, len(batch) + 1, _PAGES_AT_ONCE))
+        return pa.concat_arrays([pa.array(list(map(cache(read_page), part)), arrow_type) for part in parts])
+
+    parsed = pages.withColumn("parsed", called_once(on_batch, spark_type)(html))
+    return parsed.select("*", "parsed.*").drop("parsed")
+
 
-    fields = rowwise(read_page, f"struct<{layout_fields(layout)}, parse_error: string>")
-    return pages.withColumn("fields", fields(html, base_url)).select(*pages.columns, "fields.*")
+def _as_row(node: Element | str | None) -> tuple | None:
+    if type(node) is not Element:
+        return (*_NO_ELEMENT, text) if node and (text := node.strip()) else None
+    start, parent = node.start_tag, node.parent and node.parent.id
+    href = start.attributes.get("href")
+    return node.id, node.stop, parent, node.depth, node.tag, start.class_list, start.attribute_list, href, None

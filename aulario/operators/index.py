@@ -133,7 +133,7 @@ def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> In
     """
     shifted = [F.expr(f"slice(tokens, {n}, size(tokens))").alias(name) for n, name in enumerate(FOLLOWING, 2)]
     runs = F.posexplode(F.arrays_zip(F.col("tokens").alias("term"), *shifted)).alias("pos", "run")
-    postings = _each_field(courses, fields).select("*", runs).selectExpr("*", "run.*", "array(pos) AS positions")
+    postings = field_tokens(courses, fields).select("*", runs).selectExpr("*", "run.*", "array(pos) AS positions")
     return Index.over(postings.select(*_POSTING, *FOLLOWING), _lengths(courses, fields))
 
 
@@ -218,7 +218,8 @@ def _tokenized(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
     return spread(courses, "course_id").select("course_id", *(tokens(name).alias(name) for name in fields))
 
 
-def _each_field(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
+def field_tokens(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+    """``course_id, dl, field, tokens`` for each field of each course."""
     length = " + ".join(f"coalesce(array_size({name}), 0L)" for name in fields)
     named = ", ".join(f"'{name}', {name}" for name in fields)
     return _tokenized(courses, fields).selectExpr(

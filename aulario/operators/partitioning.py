@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from aulario.functions.sql import literal
 from aulario.session import parallelism
 from aulario.sources.files import Location
 from aulario.sources.scratch import measure
@@ -48,7 +49,7 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
 
 def among(column: str, keys: Collection[str | int]) -> Column:
     """Whether a column has one of a few values, in a form by which Parquet skips files and pages."""
-    literals = [_literal(key) for key in sorted(keys)]
+    literals = [literal(key) for key in sorted(keys)]
     if not literals:
         return F.lit(False)
     whole = f"{column} IN ({', '.join(literals)})"
@@ -145,12 +146,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by:
     return left_tiles.join(right_tiles.hint("merge"), keys + tile, how).drop(*tile)
 
 
-def _literal(key: str | int) -> str:
-    if isinstance(key, int):
-        return f"{key}L"
-    return f"'{key}'" if set(key).isdisjoint("'\\$") else f"string(X'{key.encode().hex()}')"
-
-
 def _bytes_of(column: StructField) -> str:
     if isinstance(column.dataType, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({column.name}), 0)"

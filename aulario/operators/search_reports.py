@@ -9,7 +9,7 @@ from aulario.operators.cores import Cores, worth_sharing
 from aulario.operators.index import Index
 from aulario.operators.lookups import with_course_columns
 from aulario.operators.partitioning import Sized
-from aulario.operators.phrases import occurrences, phrase_table
+from aulario.operators.phrases import mentions, phrase_table
 from aulario.operators.ranking import CONTRIBUTION, Relevance
 from aulario.operators.search import Searches
 from aulario.operators.thesaurus import Thesaurus, expand_interests, split_interests
@@ -74,7 +74,7 @@ def unmet_interests(index: Index, thesaurus: Thesaurus, requests: DataFrame) ->
         )
     )
     asked = phrase_table(expand_interests(interests.select("interest"), thesaurus, salt_by="interest"))
-    occurring = occurrences(index, asked).select("phrase").distinct()
+    occurring = mentions(index, asked).select("phrase").distinct()
     met = asked.rows.join(occurring, "phrase", "left_semi")
     headwords = thesaurus.headwords().withColumnRenamed("headword", "interest")
     unmet = interests.join(met, "interest", "left_anti").join(headwords, "interest", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.text import tokens
 from aulario.operators.ordering import top
-from aulario.operators.partitioning import Sized
+from aulario.operators.partitioning import Sized, deal
 from aulario.sources.scratch import checkpoint
 
 
@@ -15,20 +15,41 @@ def suggest_spellings(vocabulary: DataFrame, requests: DataFrame, k: int = 3) ->
     """Per unknown ``word`` in the requests, the ``k`` most widespread indexed words one slip away.
 
     Two words are one slip apart if dropping at most one character from each makes them equal, which
-    covers a missing, extra, wrong or displaced letter. So they meet in an equi-join on those forms.
+    covers a missing, extra, wrong or displaced letter. So they meet in an equi-join on hashes of those
+    forms, which take time and space linear in a word's length, and are then compared themselves.
     """
-    vocabulary = checkpoint(vocabulary.selectExpr("term AS suggestion", "n_courses"))
+    vocabulary = checkpoint(_with_id(vocabulary.selectExpr("term AS suggestion", "n_courses"), "suggestion"))
     asked = requests.select("query_id", F.explode(tokens("interests")).alias("word"))
     asked = asked.groupBy("word").agg(F.expr("count(DISTINCT query_id) AS n_requests"))
     unknown = asked.join(vocabulary, F.expr("word = suggestion"), "left_anti")
-    typed = Sized.of(_shortened(unknown, "word"), longest="coalesce(max(length(word)), 0)")
+    typed = Sized.of(_with_id(unknown, "word"), longest="coalesce(max(length(word)), 0)")
     within_reach = vocabulary.where(F.length("suggestion") <= typed.facts["longest"] + 1)
-    close = typed.attach_to(_shortened(within_reach, "suggestion"), "form", salt_by="suggestion")
-    ranked = top(close.drop("form").distinct(), ["word"], [F.desc("n_courses"), "suggestion"], k)
+    typed_forms = Sized.of(_forms(typed.rows, "word"))
+    pairs = Sized.of(typed_forms.attach_to(_forms(within_reach, "suggestion"), "form", salt_by="suggestion_id"))
+    spelled = pairs.attach_to(vocabulary, "suggestion_id", salt_by="suggestion").join(typed.hinted(), "word_id")
+    close = spelled.where(f"{_shortened('word')} = {_shortened('suggestion')}")
+    close = close.select("word", "n_requests", "suggestion", "n_courses").distinct()
+    ranked = top(close, ["word"], [F.desc("n_courses"), "suggestion"], k)
     return ranked.select("word", "n_requests", "rank", "suggestion", "n_courses")
 
 
-def _shortened(rows: DataFrame, word: str) -> DataFrame:
-    """Each row once per ``form`` of its word: whole, or with one character dropped."""
-    places = rows.selectExpr("*", f"explode(sequence(0, length({word}))) AS place")
-    return places.selectExpr(*rows.columns, f"concat(left({word}, place), substring({word}, place + 2)) AS form")
+def _with_id(words: DataFrame, word: str) -> DataFrame:
+    return words.selectExpr("*", f"unhex(md5({word})) AS {word}_id")
+
+
+def _shortened(word: str) -> str:
+    return f"concat(left({word}, {word}_gap), substring({word}, {word}_gap + 2))"
+
+
+def _forms(words: DataFrame, word: str) -> DataFrame:
+    """The hash of each distinct ``form`` of a word, and the place of the character dropped; past the end if none is.
+
+    A hash is the XOR of one number for each character at its place, so running totals give all of them.
+    """
+    own, each_letter = f"PARTITION BY {word}_id", f"posexplode(split({word} || ' ', '')) AS (at, letter)"
+    letters = deal(words, f"{word}_id").selectExpr(f"{word}_id", each_letter)
+    numbers = letters.selectExpr(
+        "*", *(f"IF(letter = ' ', 0, xxhash64(letter, at - {n})) AS {name}" for n, name in enumerate(("kept", "moved")))
+    )
+    form = f"bit_xor(moved) OVER ({own}) ^ bit_xor(kept ^ moved) OVER ({own} ORDER BY at) ^ kept AS form"
+    return numbers.selectExpr("*", form).groupBy(f"{word}_id", "form").agg(F.min("at").alias(f"{word}_gap"))

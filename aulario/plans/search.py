@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulario.catalog import Catalog
 from aulario.operators import (
     changes,
+    collocations,
     discovery,
     search,
     search_estimates,
@@ -14,10 +19,12 @@ from aulario.operators import (
     snippets,
     spelling,
     thesaurus,
+    type_ahead,
 )
 from aulario.operators.index import scan_index, term_statistics
 from aulario.operators.passages import search_passages
 from aulario.operators.search import DEFAULT_TOP_K, Searches
+from aulario.operators.search_quality import find_by_own_title
 from aulario.operators.thesaurus import Thesaurus
 from aulario.plans.inputs import (
     CATALOG_TABLES,
@@ -28,7 +35,9 @@ from aulario.plans.inputs import (
     stored_catalog,
 )
 from aulario.session import concurrently
-from aulario.sources.tables import read_output, read_table, write_table
+from aulario.sources.tables import one_row, read_output, read_table, write_table
+
+logger = logging.getLogger(__name__)
 
 CANDIDATES_PER_RESULT = 5
 
@@ -195,6 +204,44 @@ def synonym_closure(spark: SparkSession, data_dir: str, store: str | None = None
     return thesaurus.synonym_closure(_thesaurus(spark, data_dir, store))
 
 
+def evaluate_search(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None, top: int = DEFAULT_TOP_K
+) -> DataFrame:
+    """Where each course ranks in a search for its own hidden title, with and without the thesaurus.
+
+    The mean reciprocal ranks of the two settings are logged, and written side by side to ``output``.
+    """
+    catalog, ignored = any_catalog(spark, data_dir, store, CATALOG_TABLES), stop_words(spark, data_dir)
+    words = catalog.thesaurus
+    settings = {"plain": Thesaurus(words.terms.limit(0), words.synonyms.limit(0)), "synonyms": words}
+    trials = (partial(find_by_own_title, catalog.courses, setting, ignored, top) for setting in settings.values())
+    results = dict(zip(settings, concurrently(spark, *trials)))
+    means = {name: mrr for name, (_, mrr) in results.items()}
+    logger.info("Mean reciprocal ranks: %s", means)
+    write_table(one_row(spark, "plain double, synonyms double", **means), output, "search_quality")
+    labelled = (
+        rows.withColumns({"setting": F.lit(name), "mrr": F.lit(mrr).cast("double")})
+        for name, (rows, mrr) in results.items()
+    )
+    return reduce(DataFrame.union, labelled).select("course_id", "setting", "score", "rank", "mrr")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None) -> DataFrame:
+    """Write the catalog's fixed expressions, such as "ciencia de datos", as candidates for the thesaurus."""
+    catalog = any_catalog(spark, data_dir, store, CATALOG_TABLES)
+    mined = collocations.mine_phrases(catalog.courses, catalog.thesaurus, stop_words(spark, data_dir))
+    return write_table(mined, output, "phrases")
+
+
+def complete_interests(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the table from which ``type_ahead.complete`` offers requested interests that do find courses."""
+    catalog = any_catalog(spark, data_dir, store, CATALOG_TABLES)
+    table = type_ahead.completion_table(catalog.index, catalog.thesaurus, _requests(spark, data_dir))
+    return write_table(table.orderBy("prefix", "rank"), output, "completions")
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_requests")
 

@@ -2,6 +2,7 @@
 
 from aulario.plans.common_sql import (
     SCORED,
+    SPACE,
     alike,
     changed,
     indexed,
@@ -157,3 +158,65 @@ SYNONYM_CLOSURE = f"""
         WHERE hops < (SELECT count(*) FROM headwords)
     )
     SELECT headword, phrase, min(hops) AS hops FROM walks WHERE headword != phrase GROUP BY ALL"""
+
+
+_TITLE_REQUESTS = f"""(
+    SELECT course_id AS query_id, 20 AS top_k, string_agg(DISTINCT piece, ',') AS interests
+    FROM (SELECT course_id, unnest(regexp_split_to_array(lower(title), ',|{SPACE}')) AS piece FROM courses)
+    WHERE NOT EXISTS (FROM stop_words WHERE [word] = {tokens("piece")}) GROUP BY ALL
+)"""
+_OWN_RESULTS = f"""{_searched(_TITLE_REQUESTS, "(SELECT * REPLACE ('' AS title) FROM courses)")}
+    SELECT course_id, score, if(rank <= 20, rank, NULL) AS rank
+    FROM courses LEFT JOIN (FROM scores WHERE id = course_id) USING (course_id)"""
+
+EVALUATE_SEARCH = f"""
+    SELECT course_id, setting, score, rank, avg(coalesce(1 / rank, 0)) OVER (PARTITION BY setting) AS mrr FROM (
+        SELECT 'plain' AS setting, *
+        FROM (WITH synonyms AS (SELECT 0 AS term_id, '' AS synonym LIMIT 0) FROM ({_OWN_RESULTS}))
+        UNION ALL SELECT 'synonyms', * FROM ({_OWN_RESULTS})
+    )"""
+
+MINE_PHRASES = f"""
+    WITH {indexed()},
+    runs AS MATERIALIZED (
+        SELECT course_id, run[:n] AS words, (coalesce(earlier, ''), coalesce(run[n + 1], '')) AS context
+        FROM (
+            SELECT course_id, lag(term) OVER in_field AS earlier,
+                list(term) OVER (in_field ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+            FROM tokens WINDOW in_field AS (PARTITION BY course_id, field ORDER BY pos)
+        ), range(1, 5) AS sizes(n)
+        WHERE n <= len(run)
+    ),
+    counts AS MATERIALIZED (
+        SELECT words, count(*) AS f, count(DISTINCT course_id) AS n_courses, count(DISTINCT context) AS n_contexts
+        FROM runs GROUP BY ALL
+    ),
+    cuts AS (
+        SELECT *, unnest(range(1, len(words))) AS cut, (SELECT count(*) FROM tokens)::DOUBLE AS total FROM counts
+        WHERE n_courses >= 5 AND n_contexts >= 5 AND NOT EXISTS (FROM stop_words WHERE word IN (words[1], words[-1]))
+    ),
+    entries AS (SELECT {tokens("term")} AS entry FROM (SELECT term FROM terms UNION SELECT synonym FROM synonyms))
+    SELECT array_to_string(cuts.words, ' ') AS phrase, cuts.f AS n_occurrences, cuts.n_courses,
+        min(ln(cuts.f * total / (head.f * tail.f)) / ln(total / cuts.f)) AS cohesion, count(entry) > 0 AS in_thesaurus
+    FROM cuts JOIN counts head ON head.words = cuts.words[:cut] JOIN counts tail ON tail.words = cuts.words[cut + 1:]
+    LEFT JOIN entries ON entry = cuts.words
+    GROUP BY ALL HAVING round(cohesion, 9) >= 0.5"""
+
+COMPLETE_INTERESTS = f"""{_searched()},
+    met AS (
+        SELECT id, interest, array_to_string({tokens("interest")}, ' ') AS form FROM named
+        WHERE form != '' AND interest IN (SELECT interest FROM found)
+    ),
+    spellings AS (
+        SELECT form, interest AS suggestion FROM met GROUP BY form, interest
+        QUALIFY row_number() OVER (PARTITION BY form ORDER BY count(DISTINCT id) DESC, interest) = 1
+    ),
+    beginnings AS (
+        SELECT *, unnest([form[:n] FOR n IN range(1, len(form) + 1)]) AS prefix
+        FROM (SELECT form, count(DISTINCT id) AS n_requests FROM met GROUP BY form)
+    )
+    SELECT prefix, (row_number() OVER (PARTITION BY prefix ORDER BY n_requests DESC, form))::INTEGER AS rank,
+        suggestion, n_requests
+    FROM beginnings JOIN spellings USING (form)
+    WHERE len(prefix) = 1 OR prefix[:-2] IN (SELECT prefix FROM beginnings GROUP BY ALL HAVING count(*) > 1)
+    QUALIFY rank <= 10"""

@@ -12,13 +12,13 @@ from aulario.operators.partitioning import deal, has_few_files
 from aulario.plans.inputs import CATALOG_TABLES, any_store, loaded_store, saved_lookups
 from aulario.sources.store import Store, Table
 from aulario.sources.tables import read_stream, read_table
-from aulario.streaming import audience, crawls, updates
+from aulario.streaming import audience, crawls, intake, updates
 from aulario.streaming.sink import StreamJob
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, store: str | None = None, save_html: bool = True) -> DataFrame:
     """Make course pages searchable as they arrive, keeping catalog and index in step."""
-    job = updates.ingest_pages(_captures(spark, data_dir), save_html)
+    job = intake.ingest_pages(_captures(spark, data_dir), save_html)
     return _maintained_courses(job, loaded_store(spark, data_dir, store))
 
 
@@ -80,4 +80,4 @@ def _kept(job: StreamJob, store: Store, table: Table) -> DataFrame:
 def _maintained_courses(job: StreamJob, store: Store) -> DataFrame:
     job.catch_up(store)
     stored = store.snapshot()
-    return stored.read(COURSES).join(stored.read(LENGTHS), "course_id", "left")
+    return stored.read(COURSES).join(stored.read(LENGTHS).drop("terms"), "course_id", "left")

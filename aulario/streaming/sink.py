@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aulario.session import parallelism
-from aulario.sources.store import Store, Transaction
+from aulario.sources.files import Location
+from aulario.sources.store import Snapshot, Store, Transaction
 
 # Without a watermark, state grows with the keys seen. It belongs on disk, not in the heap.
 _STATE_SETTINGS = {
@@ -33,6 +34,18 @@ class StreamJob:
     apply: Callable[[Transaction, DataFrame], object]
     output_mode: str = "append"
 
+    def checkpoint_folder(self, store: Store) -> Location:
+        """Where Spark keeps the job's progress and state."""
+        return store.root / "checkpoints" / self.name
+
+    def opened(self, store: Store) -> DataFrame:
+        """The stream to start on this store."""
+        return self.stream
+
+    def replay(self, stored: Snapshot, batch: DataFrame) -> None:
+        """Pass over a batch that is already in. Spark saves a batch's state only if the batch is read."""
+        batch.write.format("noop").mode("append").save()
+
     def catch_up(self, store: Store) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(store, availableNow=True).awaitTermination()
@@ -42,20 +55,18 @@ class StreamJob:
         spark = self.stream.sparkSession
 
         def commit_once(batch: DataFrame, batch_no: int) -> None:
-            # The query id lasts as long as the checkpoint does, and batches are numbered within it.
-            mark = f"{self.name}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-            if batch_no <= store.snapshot().marks.get(mark, -1):
-                # Spark saves the batch's state only if the batch is read.
-                batch.write.format("noop").mode("append").save()
+            mark, stored = batch_mark(self.name, spark), store.snapshot()
+            if batch_no <= stored.marks.get(mark, -1):
+                self.replay(stored, batch)
                 return
             with store.transaction() as commit:
                 self.apply(commit, batch)
                 commit.marks[mark] = batch_no
 
         writer = (
-            self.stream.writeStream.foreachBatch(commit_once)
+            self.opened(store).writeStream.foreachBatch(commit_once)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", (store.root / "checkpoints" / self.name).uri)
+            .option("checkpointLocation", self.checkpoint_folder(store).uri)
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts, so they are only lent for the start.
@@ -68,3 +79,8 @@ class StreamJob:
         finally:
             for key in lent:
                 spark.conf.unset(key)
+
+
+def batch_mark(name: str, spark: SparkSession) -> str:
+    """The mark of the running job's last batch. The query id lasts as long as its checkpoint and batch numbers do."""
+    return f"{name}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"

@@ -1,34 +1,14 @@
-"""Streams that keep the catalog and its index current."""
+"""A stream of upserts and deletes that keeps the catalog and its index current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from aulario import catalog
-from aulario.functions.selectors import Layout
-from aulario.layouts import COURSE_PAGE
-from aulario.operators.records import course_records, newest_saved
-from aulario.session import concurrently
 from aulario.sources.scratch import checkpoint
-from aulario.sources.store import Transaction
 from aulario.streaming.sink import StreamJob
 
 
-def ingest_pages(captures: DataFrame, save_html: bool = True, layout: Layout = COURSE_PAGE) -> StreamJob:
-    """Make course pages searchable as they arrive. A late capture never undoes a newer one."""
-
-    def apply(commit: Transaction, batch: DataFrame) -> None:
-        records = checkpoint(batch)
-        verdicts = records.select("capture_id", "url", "fetched_at", "status", "reason")
-        concurrently(
-            batch.sparkSession,
-            lambda: catalog.save_captured(commit, newest_saved(records)),
-            lambda: catalog.set_aside(commit, "detail_pages", verdicts, "capture_id"),
-        )
-
-    return StreamJob("ingest_pages", course_records(captures, layout, save_html), apply)
-
-
 def apply_changes(changes: DataFrame) -> StreamJob:
     """Apply upserts and deletes in any arrival order. Per URL, the highest ``change_id`` decides."""
     return StreamJob("apply_changes", changes, lambda commit, batch: catalog.apply_changes(commit, checkpoint(batch)))

@@ -1,5 +1,6 @@
 """Reading single pages. The broken markup here is made up for the tests."""
 
+import random
 import time
 from urllib.parse import urljoin
 
@@ -7,154 +8,187 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aulario.functions.markup import parse
-from aulario.functions.selectors import Each, Link, Selector, Text, read_layout
-from aulario.functions.urls import resolve
+from aulario.functions.markup import Element, Reader
+from aulario.functions.selectors import Each, Link, Selector, Text
+from aulario.functions.urls import resolved
 from aulario.layouts import COURSE_PAGE, LISTING_PAGE
+from aulario.operators.extraction import extract
+from tests.support import frame, rows, values
 
 BASE = "http://a/b/c/d;p?q"
+TEXTS = [
+    ("<div class=x> a <i>b</i>\n c&nbsp;</div>d", "a b c"),
+    ("<div class=x>a  b &amp; c &lt; d < e</div>", "a  b & c < d < e"),
+    ("<DIV CLASS='y x'>a</Div>b", "a"),
+    ('<div title="a>b" class="x">c</div>', "c"),
+    ("<div class=x>a<!-- <b>no</b> -->b</div>", "a b"),
+    ('<div class=x>a<script>"</div>"</script><style>p{}</style>b</div>', "a b"),
+    ("<script><div class=x>no</div></script><!-- <div class=x> -->", None),
+    ("<title><div class=x>no</div></title><textarea><p class=x>no</textarea>", None),
+    ("<template><p class=x>no</p></template><p class=x>a", "a"),
+    ("<p class=x>a<p>b", "a"),
+    ("<p class=x><b>a<div>b</div>", "a"),
+    ("<ul><li class=x>a<ul><li>b</ul>c<li>d</ul>", "a b c"),
+    ("<dl><dt class=x>a<dd>b</dl>", "a"),
+    ("<table><tr class=x><td>a<td>b<tr><td>c</table>", "a b"),
+    ("<div class=x><table><tr><td>a</div>b</table>c</div>d", "ab c"),
+    ("<h1 class=x>a<h2>b</h2>", "a"),
+    ("<h1 class=x>a</h3>b", "a"),
+    ("<div class=x>a</span>b</p>c<br>d</div>", "ab c d"),
+    ("<span class=x><div>a</span>b</div>c</span>d", "ab c"),
+    ("<div class=x><p><b>a<p>b</b>c</div>", "a b c"),
+    ("<div class=x><b><p>a</b>b</p></div>c", "a b"),
+    ('<div class="x"/>a</div>b', "a"),
+    ("<div class=x>a</body></html>b", "ab"),
+    ("<div class=x>a<a href='cut", "a"),
+    ("<div class=x>a<!-- cut <b>b</b>", "a"),
+    ("<div class=x>a<script>cut", "a"),
+    ("<div class=x>a\r\nb</div>", "a\nb"),
+    ("<svg><title/></svg><p class=x>a", "a"),
+    ("<svg><title>icon</title><path class=x /><text>no</text></svg>", ""),
+    ("<svg><path><p class=x>a<textarea><b></textarea>", "a <b>"),
+    ("<div class=x>a<td>b</div><footer>no</footer>", "ab"),
+    ("<iframe><h1 class=x>no</h1></iframe><h1 class=x>a</h1>", "a"),
+    ("<![if old]><p class=x>a &amp", "a &"),
+    ("<div class=x></div>", ""),
+    ("<div class=xy>a</div>", None),
+    ("", None),
+    ("<template><template></template><h1 class=x>no</h1></template><h1 class=x>a</h1>", "a"),
+    ("<p class=x>a<template><b></p><td><script>'</template>'</script>no</template>b<template>no", "a b"),
+    ("<table><tr><td><h2 class=x>Cell</h2></td></tr><h1 class=x>Real</h1></table>", "Real"),
+    ("<div class=x>a<table> <tr><td>d</td>b</tr><p>c<tr><td>e</table>f</div>", "ab c d e f"),
+    ("<table class=x><form><tr><td>a</td></tr>no</form><table><tr><td>no</table>", "a"),
+    ("<div class=x><table><tr><td><b>a</td></tr></table>b</b>c</div>", "a bc"),
+    ("<div class=x><p><font size=1><font size=2>a<p>b</font>c</font>d</font>e</div>", "a b c de"),
+]
+LABELS = [
+    ('<h6 class="font-title-color m-0">Tipo de TUTORÍA</h6>', "Virtual"),
+    ('<h6 class="font-title-color m-0"><span><i>Tutoría</i></span></h6>', "Virtual"),
+    ('<h6 class="font-title-color m-0"><i></i>Tutoría</h6>', None),
+    ('<h6 class="font-title-color m-0">Tutoría<!-- x --></h6>', None),
+    ('<h6 class="font-title-color m-0">Tutoria</h6>', None),
+    ('<h6 class="m-0 font-title-color">Tutoría</h6>', None),
+    ('<h6 class="font-title-color m-0"></h6>', None),
+]
+STANDARD_LINKS = """g:h g ./g g/ /g //g ?y g?y #s g?y#s ;x . ./ .. ../ ../g ../..
+    ../../../g /./g /../g g. ..g ./../g g/../h g?y/../x""".split()
+LINKS = [
+    *((BASE, href, urljoin(BASE, href)) for href in STANDARD_LINKS),
+    (BASE, "\N{NO-BREAK SPACE}/Año?#\n", "http://a/Año?#"),
+    (BASE, "HTTPS://Other/a/../b", "HTTPS://Other/a/../b"),
+    (BASE, "http://A/c/../x?y/../z", "http://A/x?y/../z"),
+    (BASE, "http://a", "http://a"),
+    (BASE, "javascript:void(0)", "javascript:void(0)"),
+    ("http://a", "g", "http://a/g"),
+    (BASE, "//[::1]:80/g", "http://[::1]:80/g"),
+    (BASE, "http://[broken/g", None),
+    (BASE, " ", None),
+    ("no-scheme", "g", None),
+    (None, "http://a/", None),
+]
+TAGS = "a b svg p li div h1 h2 h6 td tr table template caption button script title br".split()
+PIECES = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *"<>&\"'=/ x", "<!--", "-->", "<![", "<a x"]
+HOSTILE = ["<div>", "<b>x<p>", "<span></i>", "<div></ul>", "<a b='", "<!--", "<", "x</q>", "<table>x<td>", "<template>"]
+
+
+def read(spark, layout, *pages, base=BASE):
+    table = frame(spark, "no int, url string, html string", [(no, base, html) for no, html in enumerate(pages)])
+    found = sorted(rows(extract(table, layout).drop("html")), key=lambda row: row["no"])
+    assert [row["parse_error"] for row in found] == [None] * len(pages)
+    return found
+
+
+def read_rule(spark, rule, *pages, base=BASE):
+    return [row["value"] for row in read(spark, {"value": rule}, *pages, base=base)]
+
+
+@pytest.fixture(scope="module")
+def texts(spark):
+    return dict(zip(dict(TEXTS), read_rule(spark, Text(Selector(classes="x")), *dict(TEXTS))))
+
+
+@pytest.fixture(scope="module")
+def links(spark):
+    table = frame(spark, "base string, href string", LINKS).selectExpr("*", f"{resolved('base', 'href')} AS url")
+    return {(base, href): url for base, href, url in values(table, "base", "href", "url")}
+
 
+@pytest.mark.parametrize(("html", "expected"), TEXTS)
+def test_text_is_what_a_browser_shows(texts, html, expected):
+    assert texts[html] == expected
 
-@pytest.mark.parametrize(
-    ("html", "expected"),
-    [
-        ("<div class=x> a <i>b</i>\n c&nbsp;</div>d", "a b c"),
-        ("<div class=x>a  b &amp; c &lt; d < e</div>", "a  b & c < d < e"),
-        ("<DIV CLASS='y x'>a</Div>b", "a"),
-        ('<div title="a>b" class="x">c</div>', "c"),
-        ("<div class=x>a<!-- <b>no</b> -->b</div>", "a b"),
-        ('<div class=x>a<script>"</div>"</script><style>p{}</style>b</div>', "a b"),
-        ("<script><div class=x>no</div></script><!-- <div class=x> -->", None),
-        ("<title><div class=x>no</div></title><textarea><p class=x>no</textarea>", None),
-        ("<template><p class=x>no</p></template><p class=x>a", "a"),
-        ("<p class=x>a<p>b", "a"),
-        ("<p class=x><b>a<div>b</div>", "a"),
-        ("<ul><li class=x>a<ul><li>b</ul>c<li>d</ul>", "a b c"),
-        ("<dl><dt class=x>a<dd>b</dl>", "a"),
-        ("<table><tr class=x><td>a<td>b<tr><td>c</table>", "a b"),
-        ("<div class=x><table><tr><td>a</div>b</table>c</div>d", "ab c"),
-        ("<h1 class=x>a<h2>b</h2>", "a"),
-        ("<h1 class=x>a</h3>b", "a"),
-        ("<div class=x>a</span>b</p>c<br>d</div>", "ab c d"),
-        ("<span class=x><div>a</span>b</div>c</span>d", "ab c"),
-        ("<div class=x><p><b>a<p>b</b>c</div>", "a b c"),
-        ("<div class=x><b><p>a</b>b</p></div>c", "a b"),
-        ('<div class="x"/>a</div>b', "a"),
-        ("<div class=x>a</body></html>b", "ab"),
-        ("<div class=x>a<a href='cut", "a"),
-        ("<div class=x>a<!-- cut <b>b</b>", "a"),
-        ("<div class=x>a<script>cut", "a"),
-        ("<div class=x>a\r\nb</div>", "a\nb"),
-        ("<svg><title/></svg><p class=x>a", "a"),
-        ("<svg><title>icon</title><path class=x /><text>no</text></svg>", ""),
-        ("<svg><path><p class=x>a<textarea><b></textarea>", "a <b>"),
-        ("<div class=x>a<td>b</div><footer>no</footer>", "ab"),
-        ("<iframe><h1 class=x>no</h1></iframe><h1 class=x>a</h1>", "a"),
-        ("<![if old]><p class=x>a &amp", "a &"),
-        ("<div class=x></div>", ""),
-        ("<div class=xy>a</div>", None),
-        ("", None),
-    ],
-)
-def test_text_is_what_a_browser_shows(html, expected):
-    assert Text(Selector(classes="x")).read(parse(html), None) == expected
-
-
-def test_entities_in_links_spare_query_parameters():
-    page = parse('<a href="?a=1&amp;b=2&copy=3&region=&#52;">')
-    assert Link(Selector("a")).read(page, "http://h/p") == "http://h/p?a=1&b=2&copy=3&region=4"
-
-
-def test_each_reads_inside_its_own_element():
+
+@pytest.mark.parametrize(("base", "href", "expected"), LINKS)
+def test_links_resolve_as_the_standard_says(links, base, href, expected):
+    assert links[base, href] == expected
+
+
+def test_entities_in_links_spare_query_parameters(spark):
+    page = '<a href="?a=1&amp;b=2&copy=3&region=&#52;">'
+    assert read_rule(spark, Link(Selector("a")), page, base="http://h/p") == ["http://h/p?a=1&b=2&copy=3&region=4"]
+
+
+def test_each_reads_inside_its_own_element(spark):
     items = Each(Selector("li"), {"name": Text(Selector("b"))})
-    assert items.read(parse("<li><b>a</b><li>none<li><b>c</b>"), None) == [{"name": n} for n in ("a", None, "c")]
+    (lists,) = read_rule(spark, Each(Selector("ul"), {"items": items}), "<ul><li><b>a</b><li>none<li><b>c</ul><ul>")
+    assert lists == [{"items": [{"name": name} for name in ("a", None, "c")]}, {"items": []}]
 
 
-def test_an_empty_preferred_heading_is_not_passed_over():
-    page = parse('<h1>Portal</h1><h2 class="mb-md-0 font-weight-bold"></h2>')
-    assert COURSE_PAGE["title"].read(page, None) == ""
+def test_an_empty_preferred_heading_is_not_passed_over(spark):
+    assert read_rule(spark, COURSE_PAGE["title"], '<h1>Portal</h1><h2 class="mb-md-0 font-weight-bold"></h2>') == [""]
 
 
-@pytest.mark.parametrize(
-    ("heading", "expected"),
-    [
-        ('<h6 class="font-title-color m-0">Tipo de TUTORÍA</h6>', "Virtual"),
-        ('<h6 class="font-title-color m-0"><span><i>Tutoría</i></span></h6>', "Virtual"),
-        ('<h6 class="font-title-color m-0"><i></i>Tutoría</h6>', None),
-        ('<h6 class="font-title-color m-0">Tutoría<!-- x --></h6>', None),
-        ('<h6 class="font-title-color m-0">Tutoria</h6>', None),
-        ('<h6 class="m-0 font-title-color">Tutoría</h6>', None),
-        ('<h6 class="font-title-color m-0"></h6>', None),
-    ],
-)
-def test_sidebar_labels(heading, expected):
-    page = parse(f'<div class="row">{heading}<div class="col"><div>Virtual</div></div></div>')
-    assert COURSE_PAGE["tutoria"].read(page, None) == expected
+def test_sidebar_labels(spark):
+    pages = [f'<div class="row">{heading}<div class="col"><div>Virtual</div></div></div>' for heading, _ in LABELS]
+    assert read_rule(spark, COURSE_PAGE["tutoria"], *pages) == [expected for _, expected in LABELS]
 
 
-def test_a_blank_link_in_the_card_body_drops_the_link():
+def test_a_blank_link_in_the_card_body_drops_the_link(spark):
     card = '<li class="item-programa ais-Hits-item"><a href="/img"></a><div class="card-body"><a {}></a></div></li>'
-    page = parse(card.format('href=" "') + card.format(""))
-    assert [found["url"] for found in LISTING_PAGE["cards"].read(page, "http://h/")] == [None, "http://h/img"]
+    (cards,) = read_rule(spark, LISTING_PAGE["cards"], (card.format('href=" "') + card.format("")) * 5000)
+    assert [found["url"] for found in cards] == [None, "http://a/img"] * 5000
 
 
-def test_fields_survive_any_number_of_unclosed_tags():
-    page = parse(
+def test_fields_survive_any_number_of_unclosed_tags(spark):
+    (record,) = read(
+        spark,
+        COURSE_PAGE,
         "<div>" * 400
         + '<h2 class="font-weight-bold mb-md-0"><span>Python</span></h2><span class="course-price"><b>$5</b></span>'
-        + '<div class="row"><h6 class="font-title-color m-0">NIVEL</h6><div class="col"><div>Básico</div></div></div>'
+        + '<div class="row"><h6 class="font-title-color m-0">NIVEL</h6><div class="col"><div>Básico</div></div></div>',
     )
-    record = read_layout(COURSE_PAGE, page, BASE)
     assert (record["title"], record["price"], record["category"]) == ("Python", "$5", "Básico")
 
 
-def test_all_unclosed_formatting_goes_on_in_the_next_block():
-    page = parse('<p><a href="/x"><b><i><u><em>a</p><div class="card-body">b</div>')
-    assert Link(Selector("a", inside=Selector(classes="card-body"))).read(page, BASE) == "http://a/x"
+def test_all_unclosed_formatting_goes_on_in_the_next_block(spark):
+    body, fonts = Selector(classes="card-body"), "".join(f"<font class=c{no}>" for no in range(50))
+    layout = {"link": Link(Selector("a", inside=body)), "text": Text(Selector("font", "c30", inside=body))}
+    (found,) = read(spark, layout, f'<p><a href="/x"><b><i>{fonts}<u><em>a</p><div class="card-body">b</div>')
+    assert (found["link"], found["text"]) == ("http://a/x", "b")
 
 
-TAGS = "a b svg p li div h1 h2 h6 td table script title br".split()
-PIECES = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *"<>&\"'=/ x", "<!--", "-->", "<![", "<a x"]
+@pytest.mark.parametrize("attribute", ["color", "class"])
+def test_nodes_are_linear_in_a_page_of_unclosed_formatting(attribute):
+    nodes = Reader()("".join(f"<p><font {attribute}=c{no}>x</p>" for no in range(20_000)))
+    assert nodes.count("x") == 20_000 and len(nodes) <= 4 * 20_000
 
 
 @settings(max_examples=300, database=None, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=40))
 def test_any_tag_soup_can_be_read(pieces):
-    page = parse("".join(pieces))
-    assert read_layout(COURSE_PAGE, page, BASE).keys() == COURSE_PAGE.keys()
+    nodes = Reader()("".join(pieces))
+    assert all(node.id == place < node.stop <= len(nodes) for place, node in enumerate(nodes) if type(node) is Element)
+
+
+def test_no_tag_soup_stops_a_layout(spark):
+    chance, marked = random.Random(1), ['<h6 class="font-title-color m-0">nivel', "<b class='row col'>", "<a href=..>"]
+    marked += ['<li class="item-programa ais-Hits-item card-body">', '<b class="font-weight-bold text-primary">']
+    pages = ["".join(chance.choices(PIECES + marked * 3, k=chance.randrange(60))) for _ in range(5000)]
+    assert len(read(spark, {**COURSE_PAGE, **LISTING_PAGE}, *pages, *(piece * 40_000 for piece in HOSTILE))) > 5000
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>x<p>", "<span></i>", "<div></ul>", "<a b='", "<!--", "<", "x</q>"])
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_time_is_linear_on_hostile_pages(piece):
     began = time.process_time()
-    read_layout(COURSE_PAGE, parse(piece * 40_000), BASE)
+    Reader()(piece * 40_000)
     assert time.process_time() - began < 10
-
-
-@pytest.mark.parametrize(
-    "href",
-    """g:h g ./g g/ /g //g ?y g?y #s g?y#s ;x . ./ .. ../ ../g ../..
-    ../../../g /./g /../g g. ..g ./../g g/../h g?y/../x""".split(),
-)
-def test_links_resolve_as_the_standard_says(href):
-    assert resolve(BASE, href) == urljoin(BASE, href)
-
-
-@pytest.mark.parametrize(
-    ("base", "href", "expected"),
-    [
-        (BASE, "\N{NO-BREAK SPACE}/Año?#\n", "http://a/Año?#"),
-        (BASE, "HTTPS://Other/a/../b", "HTTPS://Other/a/../b"),
-        (BASE, "http://A/c/../x?y/../z", "http://A/x?y/../z"),
-        (BASE, "http://a", "http://a"),
-        (BASE, "javascript:void(0)", "javascript:void(0)"),
-        ("http://a", "g", "http://a/g"),
-        (BASE, "//[::1]:80/g", "http://[::1]:80/g"),
-        (BASE, "http://[broken/g", None),
-        (BASE, " ", None),
-        ("no-scheme", "g", None),
-        (None, "http://a/", None),
-    ],
-)
-def test_unusual_links(base, href, expected):
-    assert resolve(base, href) == expected

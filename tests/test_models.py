@@ -114,11 +114,11 @@ def test_latent_neighbours_need_no_common_word(spark, tmp_path, monkeypatch, fan
 @pytest.mark.parametrize(
     ("options", "exact"),
     [
-        ({"n_orders": 1, "block_size": 32}, True),
-        ({"n_orders": 1, "block_size": 32, "min_recall": 0.9}, False),
+        ({"n_orders": 1, "block_size": 32, "min_recall": 1}, True),
+        ({"n_orders": 1, "block_size": 32}, False),
         ({"n_orders": 100, "block_size": 2, "min_recall": 0.9}, True),
     ],
-    ids=["all pairs by default", "more orders", "all pairs when orders fall short"],
+    ids=["all pairs on request", "more orders by default", "all pairs when orders fall short"],
 )
 def test_latent_neighbours_are_found_beyond_the_first_blocks(spark, tmp_path, monkeypatch, options, exact):
     monkeypatch.setattr(latent, "TILE_SIDE", 100, raising=False)
