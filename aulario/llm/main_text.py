@@ -1,9 +1,13 @@
 """The main text of web pages, by the consensus of each host's pages on where it stands.
 
-A page on its own is easily misread: a short article loses to a long box beside it. But a host's
-pages share templates. Each page scores its containers and votes for the path of the best one: the
-tags and classes that lead to it, without positions and page-specific names. Paths that win on most
-pages that have them are then used on all of the host's pages.
+A page on its own is easily misread: a short article loses to a long box beside it, and a box inside
+the article looks like part of it. But a host's pages share templates. Each page scores its containers
+and votes for the path of the best one: the tags and classes that lead to it, without positions and
+page-specific names. Paths that win on most pages that have them are then used on all of the host's
+pages, and a path inside the article whose text is the same on most of them is furniture.
+
+Pages with the same set of paths have one *shape*. Verdicts are gathered per shape, so none lists more
+paths than one page has, however many templates a host uses.
 """
 
 from __future__ import annotations
@@ -15,22 +19,16 @@ from aulario.functions.rowwise import rowwise
 from aulario.functions.urls import site
 from aulario.llm.batches import readable
 from aulario.llm.columns import or_empty
-from aulario.llm.outlines import Outliner
+from aulario.llm.outlines import OUTLINE, Outliner
 from aulario.operators.partitioning import Sized
 from aulario.sources.scratch import checkpoint
 from aulario.sources.tables import write_table
 
-_CONTAINER = "struct<score: double, path: string, has_class: boolean, first: int, size: int>"
-_OUTLINE = f"struct<blocks: array<string>, containers: array<{_CONTAINER}>>"
-_OWN_BEST = "get(containers, int(array_position(containers.score, array_max(containers.score))) - 1).path"
-# A bare div or cell shares its path with mere layout, so it is a part only from this share of the best one's score.
-_PART_SHARE = 0.5
-
 
 def extract_main_text(
     pages: DataFrame,
     min_votes: int = 2,
-    min_host_share: float = 0.01,
+    min_repeats: int = 3,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
@@ -39,65 +37,77 @@ def extract_main_text(
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments. Character references are decoded, white space in a block becomes one space, and
-    blocks are joined by line breaks in page order. Pages are read whole and parsed once; their outlines
-    are written to the shared folder.
+    blocks are joined by line breaks in page order. Pages of any length are read whole and parsed once, in
+    linear space; their outlines are written to the shared folder.
 
-    If the chosen path ends in a class or id, all its containers are parts of the article, however short.
-    So is all between them, and what stands loose in their common parent, such as a heading. On a path
-    that ends in a bare tag, containers with under half the best one's score are left out as layout.
+    All containers on the chosen path are parts of the article, however short. So is all between them,
+    what stands loose in their common parent, and a top heading just outside a single one.
 
-    A winning path needs ``min_votes`` votes and the share ``min_host_share`` of its host's, which bounds
-    their number. A page on which none stands, or whose URL is null or has no host, uses its own best
-    container; of equal ones, the one that ends first. Null or empty HTML gives an empty text. Repeated
-    rows vote and are returned again. Other columns are ignored, and an empty table gives no rows.
+    A winning path needs ``min_votes`` votes, whatever the size of the host, and a repeated box must stand
+    on ``min_repeats`` pages that differ otherwise. A page on which no winner stands, or whose URL is null or
+    has no host, uses its own best container; of equal ones, the one that ends first. Null or empty HTML
+    gives an empty text. Repeated rows vote and are returned again. Other columns are ignored, and an empty
+    table gives no rows.
     """
     outlined = pages.select(
         F.col(id_column).alias("page_id"),
         F.col(url_column).alias("url"),
         site(or_empty(url_column)).alias("host"),
-        rowwise(Outliner(), _OUTLINE)(readable(html_column)).alias("outline"),
+        rowwise(Outliner(), OUTLINE)(readable(html_column)).alias("outline"),
+    ).select("page_id", "url", "host", "outline.*")
+    shape = "xxhash64(host, sort_array(array_distinct(groups.path))) AS shape"
+    outlines = write_table(outlined.selectExpr("*", shape, "xxhash64(blocks) AS content"), None, "outlines")
+    verdicts = Sized.of(_verdicts(outlines.where("host != '' AND best IS NOT NULL"), min_votes, min_repeats))
+    judged = verdicts.attach_to(outlines, "shape", how="left", salt_by="page_id, url")
+    return _with_article(judged).selectExpr(
+        "page_id", "url", "array_join(article, chr(10)) AS text", "agreed IS NOT NULL AS by_consensus"
+    )
+
+
+def _verdicts(voters: DataFrame, min_votes: int, min_repeats: int) -> DataFrame:
+    """``shape, agreed, repeated``: the surest winner among a shape's paths, and the digests of its furniture."""
+    ballots = voters.groupBy("host", "shape", "best").agg(
+        F.count("*").alias("n_pages"), F.expr("any_value(array_distinct(groups.path)) AS paths")
+    )
+    ballots = checkpoint(ballots.selectExpr("host", "shape", "best", "n_pages", "explode(paths) AS path"))
+    tallies = ballots.groupBy("host", "path").agg(
+        F.expr("sum(n_pages) FILTER (WHERE path = best) AS n_votes"), F.expr("sum(n_pages) AS n_pages")
     )
-    outlines = write_table(outlined.select("page_id", "url", "host", "outline.*"), None, "outlines")
-    winners = Sized.of(winning_paths(outlines, min_votes, min_host_share))
-    chosen = winners.attach_to(outlines, "host", how="left", salt_by="page_id, url").selectExpr(
-        "*", "get(filter(paths, path -> array_contains(containers.path, path)), 0) AS agreed"
+    winners = tallies.where(f"2 * n_votes > n_pages AND n_votes >= {min_votes:d}")
+    winners = winners.selectExpr("host", "path", "struct(n_votes / n_pages AS support, n_votes, path) AS win")
+    findings = Sized.of(winners.unionByName(_repeated_boxes(voters, min_repeats), allowMissingColumns=True))
+    return findings.attach_to(ballots, "host", "path", salt_by="shape").groupBy("shape").agg(
+        F.expr("max(win).path AS agreed"), F.collect_set("digest").alias("repeated")
     )
-    chosen = chosen.selectExpr("*", f"explode(array(coalesce(agreed, {_OWN_BEST}))) AS path")
-    text = F.array_join("article", "\n").alias("text")
-    return _with_article(chosen).select("page_id", "url", text, F.col("agreed").isNotNull().alias("by_consensus"))
+
+
+def _repeated_boxes(voters: DataFrame, min_repeats: int) -> DataFrame:
+    """``host, path, digest`` of the texts that most pages of a template have in their article. Copies count once."""
+    boxes = voters.selectExpr("host", "best", "content", "inline(boxes)").groupBy("host", "best", "path", "digest")
+    frequent = boxes.agg(F.count_distinct("content").alias("n_repeats")).where(f"n_repeats >= {min_repeats:d}")
+    templates = voters.groupBy("host", "best").agg(F.count_distinct("content").alias("n_pages"))
+    shares = Sized.of(templates).attach_to(frequent, "host", "best", salt_by="digest")
+    return shares.where("2 * n_repeats > n_pages").select("host", "path", "digest")
 
 
 def _with_article(pages: DataFrame) -> DataFrame:
-    """Add ``article``: the blocks that each page's chosen ``path`` leads to."""
+    """Add ``article``: the blocks that each page's chosen path leads to."""
+    is_beside = "g.score IS NOT NULL AND (g.stop <= core.first OR g.first >= core.stop)"
+    is_within = "span.first <= g.first AND g.first < g.stop AND g.stop <= span.stop"
     steps = {
-        "min_score": f"{_PART_SHARE} * array_max(filter(containers, c -> c.path = path).score)",
-        "parts": "filter(containers, c -> c.path = path AND c.size > 0 AND (c.has_class OR c.score >= min_score))",
-        "start": "array_min(parts.first)",
-        "stop": "array_max(transform(parts, c -> c.first + c.size))",
+        "parts": "filter(groups, g -> g.path = coalesce(agreed, best) AND g.first < g.stop)",
+        "core": "struct(array_min(parts.first) AS first, array_max(parts.stop) AS stop)",
+        # Groups are listed as they end, so the first around all parts is the innermost.
+        "parent": "get(filter(groups, g -> size(parts) > 1 AND g.first <= core.first AND g.stop >= core.stop), 0)",
+        "span": """struct(
+            coalesce(parent.title, parent.first, get(parts, 0).title, core.first, 0) AS first,
+            coalesce(parent.stop, core.stop, 0) AS stop)""",
+        "boxes_out": f"filter(groups, g -> {is_within} AND ({is_beside} OR array_contains(repeated, g.digest)))",
     }
     for name, value in steps.items():
         # An exploded value is computed once for a page, and not again in each lambda that uses it.
         pages = pages.selectExpr("*", f"explode(array({value})) AS {name}")
-    # Containers are listed as they end, so the first around all parts is the innermost.
-    parent = "slice(filter(containers, c -> c.first <= start AND c.first + c.size >= stop), 1, 1)"
-    beside = "filter(containers, c -> c.size > 0 AND (c.first + c.size <= start OR c.first >= stop))"
-    places = "flatten(transform({}, c -> sequence(c.first, c.first + c.size - 1)))".format
-    whole = f"transform(array_except({places(parent)}, {places(beside)}), place -> blocks[place])"
-    in_parts = "flatten(transform(parts, c -> slice(blocks, c.first + 1, c.size)))"
-    return pages.selectExpr("*", f"IF(size(parts) > 1 AND get(parts, 0).has_class, {whole}, {in_parts}) AS article")
-
-
-def winning_paths(outlines: DataFrame, min_votes: int, min_host_share: float) -> DataFrame:
-    """``host, paths``: the paths that win on most of the host's pages that have them, the surest first."""
-    voters = outlines.where("host != ''").selectExpr("host", "containers.path AS paths", f"{_OWN_BEST} AS best")
-    ballots = voters.selectExpr("host", "best", "explode(array_distinct(paths)) AS path")
-    tallies = ballots.groupBy("host", "path").agg(
-        F.expr("count_if(path = best) AS n_votes"), F.expr("count(*) AS n_pages")
-    )
-    tallies = checkpoint(tallies.where("n_votes > 0"))
-    turnout = Sized.of(tallies.groupBy("host").agg(F.sum("n_votes").alias("host_votes")))
-    winners = turnout.attach_to(tallies, "host", salt_by="path").where(
-        f"2 * n_votes > n_pages AND n_votes >= greatest({min_votes:d}, {min_host_share!r}D * host_votes)"
-    )
-    ranked = "sort_array(collect_list(struct(n_votes / n_pages AS support, n_votes, path)), false).path AS paths"
-    return winners.groupBy("host").agg(F.expr(ranked))
+    left_out = "flatten(transform(boxes_out, g -> sequence(g.first, g.stop - 1)))"
+    thinned = f"transform(array_except(sequence(span.first, span.stop - 1), {left_out}), place -> blocks[place])"
+    whole = "slice(blocks, span.first + 1, span.stop - span.first)"
+    return pages.selectExpr("*", f"IF(size(boxes_out) > 0, {thinned}, {whole}) AS article")

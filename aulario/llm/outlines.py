@@ -1,56 +1,36 @@
-"""The outline of one page: its blocks of text without the furniture, and the containers that hold them."""
+"""The outline of one page: its blocks of text without the marked furniture, and the groups that hold them."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
 import xxhash
 
-from aulario.functions.markup import BLOCKS, TABLE_PARTS, Element, parse
+from aulario.functions.markup import BLOCKS, HEADINGS, TABLE_PARTS, Element, Nodes, Reader, StartTag
+from aulario.llm.page_roles import Role
+
+# A list or table has no score, as it is never the article. ``title`` is the place of a heading just outside.
+# ``digest`` stands for all text that the page has on the group's path.
+_GROUP = "struct<path: bigint, score: double, first: int, stop: int, title: int, digest: bigint>"
+OUTLINE = f"struct<blocks: array<string>, groups: array<{_GROUP}>, best: bigint, boxes: array<{_GROUP}>>"
 
 _BREAKS = BLOCKS | TABLE_PARTS | {"br"}
 _CONTAINERS = frozenset(("", "article", "center", "div", "form", "main", "section", "td"))
 _GROUPS = _CONTAINERS | {"dl", "ol", "table", "ul"}
-# Elements whose content isn't shown as text of the page.
-_UNSHOWN = frozenset("audio button canvas datalist noscript object select svg textarea title video".split())
-# Tags, and words in classes, ids and ARIA roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
-    gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup
-    promo recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-# Words that make a class describe its surroundings or subject, as in ``has-sidebar`` and ``tag-social``.
-_QUALIFIERS = frozenset(("category", "has", "no", "tag", "with"))
-_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
-_MAIN_WORDS = frozenset(("content", "main"))
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_PAGE_SPECIFIC = re.compile(r"\d.*\d.*\d|^(?:category|tag)-")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What a site's menu begins with, and what its imprint does.
+_HOME = re.compile(r"(?:accueil|home|inicio|startseite)\W*$", re.IGNORECASE)
+_IMPRINT = re.compile(r"©|copyright (?:©|\(c\)|\d{4})", re.IGNORECASE)
 
 # The share of its score that a container passes to the one around it.
 _PASSED_ON = 0.5
 _ARTICLE_BONUS, _MAIN_BONUS = 3.0, 1.5
 _MENU_LINK_SHARE = 0.7
 _MAX_REMEMBERED_TAGS = 1 << 14
-
-
-@dataclass(frozen=True, slots=True)
-class _Kind:
-    """What a start tag says about its element."""
-
-    step: str
-    has_class: bool
-    is_unshown: bool
-    is_furniture: bool
-    is_header: bool
-    is_article: bool
-    is_main: bool
+_POSITIVE = (1 << 63) - 1
 
 
 @dataclass(slots=True)
@@ -58,14 +38,18 @@ class _Frame:
     """An open group of blocks, and what it holds so far."""
 
     element: Element
-    kind: _Kind
-    path: str
+    role: Role
+    path: int
     first_block: int
-    first_container: int
+    first_group: int
     in_article: bool
+    title: int | None = None
+    has_container: bool = False
+    has_article: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
+    n_cells: int = 0
     score: float = 0
 
 
@@ -73,66 +57,54 @@ class Outliner:
     """Outlines pages. The pages of a host repeat the same start tags, so each is examined once."""
 
     def __init__(self) -> None:
-        self.kinds: dict[tuple[str, str], _Kind] = {}
+        self.read = Reader()
+        self.roles: dict[StartTag, Role] = {}
 
     def __call__(self, html: str) -> dict:
-        """``blocks`` in page order, and ``containers``: each one's path, ``has_class``, score and range of blocks."""
-        return _Walk(parse(html), self._kind).outline()
-
-    def _kind(self, element: Element) -> _Kind:
-        key = (element.tag, element.markup)
-        if key not in self.kinds:
-            if len(self.kinds) >= _MAX_REMEMBERED_TAGS:
-                self.kinds.clear()
-            self.kinds[key] = _examine(element)
-        return self.kinds[key]
-
-
-def _examine(element: Element) -> _Kind:
-    tag, markup = element.tag, element.markup.lower()
-
-    def value(name: str) -> str:
-        return name in markup and element.attribute(name) or ""
-
-    classes = sorted(name for name in set(value("class").split()) if not _PAGE_SPECIFIC.search(name))
-    if not classes and re.fullmatch(r"\D+", value("id")):
-        classes = ["#" + value("id")]
-    words = set()
-    for name in " ".join(map(value, ("class", "id", "role", "itemprop"))).split():
-        if _QUALIFIERS.isdisjoint(parts := [part.lower() for part in _NAME_WORD.findall(name)]):
-            words.update(parts)
-    is_hidden = "hidden" in markup and (element.attribute("hidden") is not None or value("aria-hidden") == "true")
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    return _Kind(
-        step=".".join([tag, *classes]),
-        has_class=bool(classes),
-        is_unshown=tag in _UNSHOWN or is_hidden or bool(_INVISIBLE.search(value("style"))),
-        is_furniture=bool(marks) and tag != "h1",
-        is_header=marks == {"header"},
-        is_article=tag == "article" or not words.isdisjoint(_ARTICLE_WORDS),
-        is_main=tag == "main" or not words.isdisjoint(_MAIN_WORDS),
-    )
+        """An ``OUTLINE``. ``best`` is the path of the best container, and ``boxes`` are the minor groups in it."""
+        blocks, groups = _Walk(self.read(html), self._role).outline()
+        hashes_before = [0, *accumulate(xxhash.xxh3_64_intdigest(block.encode()) for block in blocks)]
+        chars_before, digests, n_chars = [0, *accumulate(map(len, blocks))], Counter(), Counter()
+        for group in groups:
+            digests[group["path"]] += hashes_before[group["stop"]] - hashes_before[group["first"]]
+            n_chars[group["path"]] += chars_before[group["stop"]] - chars_before[group["first"]]
+        for group in groups:
+            group["digest"] = group["path"] + digests[group["path"]] & _POSITIVE
+        containers = [group for group in groups if group["score"] is not None]
+        best = max(containers, key=lambda group: group["score"], default={"path": None})
+        inside = (group for group in groups if best["first"] <= group["first"] < group["stop"] <= best["stop"])
+        boxes = {group["path"]: group for group in inside if 2 * n_chars[group["path"]] < n_chars[best["path"]]}
+        return {"blocks": blocks, "groups": groups, "best": best["path"], "boxes": list(boxes.values())}
+
+    def _role(self, element: Element) -> Role:
+        if element.start_tag not in self.roles:
+            if len(self.roles) >= _MAX_REMEMBERED_TAGS:
+                self.roles.clear()
+            self.roles[element.start_tag] = Role.of(element.start_tag)
+        return self.roles[element.start_tag]
 
 
 class _Walk:
     """One pass over a page's nodes.
 
-    A container scores the characters outside links that stand directly in it, and half the score of
-    the containers in it. An article scores all its text in full, however it is divided.
+    A container scores the characters outside links that stand directly in it, and half the score of the
+    containers in it, or all of it if they are its sections. An article scores all its text in full, however
+    it is divided, and so does a ``main`` that holds none.
     """
 
-    def __init__(self, root: Element, kind_of: Callable[[Element], _Kind]):
-        self.nodes, self.kind_of = root.nodes, kind_of
-        self.frames = [_Frame(root, kind_of(root), "", 0, 0, False)]
-        self.blocks, self.containers, self.line = [], [], []
+    def __init__(self, nodes: Nodes, role_of: Callable[[Element], Role]):
+        self.nodes, self.role_of = nodes, role_of
+        self.frames = [_Frame(nodes[0], role_of(nodes[0]), 0, 0, 0, False)]
+        self.blocks, self.groups, self.line, self.last_title = [], [], [], None
 
-    def outline(self) -> dict:
+    def outline(self) -> tuple[list[str], list[dict]]:
+        """The blocks in page order, and the groups in the order in which they end."""
         nodes, frames, block_ends, link_end, at = self.nodes, self.frames, set(), 0, 1
         wrappers = self._wrappers()
         while at < len(nodes):
             if at in block_ends:
                 self._end_block()
-            while frames[-1].element.end <= at:
+            while frames[-1].element.stop <= at:
                 self._end_frame()
             node, frame, at = nodes[at], frames[-1], at + 1
             if type(node) is str:
@@ -146,17 +118,21 @@ class _Walk:
             elif node is not None:
                 if node.tag in _BREAKS:
                     self._end_block()
-                    block_ends.add(node.end)
-                kind = self.kind_of(node)
-                if kind.is_unshown or kind.is_furniture and node not in wrappers and self._stands_apart(node, kind):
-                    at = node.end
+                    block_ends.add(node.stop)
+                role = self.role_of(node)
+                if role.is_unshown or node not in wrappers and self._is_furniture(node, role):
+                    at = node.stop
                 elif node.tag in _GROUPS:
-                    self._start_frame(node, kind)
-                elif node.tag == "a" and "href" in node.markup.lower():
-                    frame.n_links, link_end = frame.n_links + 1, node.end
+                    self._start_frame(node, role)
+                elif node.tag == "a" and "href" in node.start_tag.attributes:
+                    frame.n_links, link_end = frame.n_links + 1, node.stop
+                elif node.tag == "h1":
+                    frame.title = self.last_title = len(self.blocks)
+                elif node.tag == "tr":
+                    frame.n_cells = 0
         while frames:
             self._end_frame()
-        return {"blocks": self.blocks, "containers": self.containers}
+        return self.blocks, self.groups
 
     def _wrappers(self) -> set[Element]:
         """The elements around the page's body text, which are no furniture whatever they are called.
@@ -167,7 +143,7 @@ class _Walk:
         mark = element = next((mark for mark in marks if mark.tag == "main"), marks[-1] if marks else None)
         suspects = set()
         while element is not None:
-            if self.kind_of(element).is_furniture:
+            if self.role_of(element).is_furniture or self.role_of(element).hints_furniture:
                 suspects.add(element)
             element = element.parent
         if not suspects or mark.tag == "main":
@@ -175,47 +151,80 @@ class _Walk:
         chars_before = [0, *accumulate(len(node.strip()) if type(node) is str else 0 for node in self.nodes)]
 
         def n_chars(inside: Element) -> int:
-            return chars_before[inside.end] - chars_before[inside.start]
+            return chars_before[inside.stop] - chars_before[inside.id]
 
         return {one for one in suspects if one.tag == "article" or n_chars(one) - n_chars(mark) > chars_before[-1] / 2}
 
-    def _stands_apart(self, element: Element, kind: _Kind) -> bool:
+    def _is_furniture(self, element: Element, role: Role) -> bool:
         """An article's own header is part of it, and so is marked text inside a paragraph or a listing."""
-        if kind.is_header and (self.frames[-1].in_article or kind.is_article):
+        if not (role.is_furniture or role.hints_furniture):
+            return False
+        in_article = self.frames[-1].in_article
+        if role.is_header and (in_article or role.is_article):
+            return False
+        if not role.is_furniture and (in_article and not role.names_furniture or self._is_chapter(element)):
             return False
         return element.tag in _BREAKS or element.parent.tag in _GROUPS
 
+    def _is_chapter(self, element: Element) -> bool:
+        """Whether an element's id only repeats the heading with which it begins."""
+        content = (self.nodes[at] for at in range(element.id + 1, element.stop))
+        first = next((node for node in content if type(node) is Element and node.stop > node.id + 1), None)
+        if first is None or first.tag not in HEADINGS:
+            return False
+        heading = "".join(node for node in self.nodes[first.id : first.stop] if type(node) is str)
+        return re.findall("[a-z]", heading.lower()) == re.findall("[a-z]", element.start_tag.attributes["id"].lower())
+
     def _end_block(self) -> None:
         if self.line:
             if text := " ".join("".join(self.line).split()):
                 self.blocks.append(text)
             self.line.clear()
 
-    def _start_frame(self, element: Element, kind: _Kind) -> None:
+    def _start_frame(self, element: Element, role: Role) -> None:
+        """Bare cells are told apart by their column, since those of a row stand side by side."""
         outer = self.frames[-1]
-        path = xxhash.xxh3_64_hexdigest(f"{outer.path}>{kind.step}".encode())
-        in_article = outer.in_article or kind.is_article or element.tag == "main"
-        self.frames.append(_Frame(element, kind, path, len(self.blocks), len(self.containers), in_article))
+        outer.n_cells += element.tag == "td"
+        step = f"td:{outer.n_cells}" if role.step == "td" else role.step
+        path = xxhash.xxh3_64_intdigest(step.encode(), outer.path) & _POSITIVE
+        in_article = outer.in_article or role.is_article or element.tag == "main"
+        self.frames.append(_Frame(element, role, path, len(self.blocks), len(self.groups), in_article))
 
     def _end_frame(self) -> None:
         self._end_block()
         frame = self.frames.pop()
-        kind, is_container = frame.kind, frame.element.tag in _CONTAINERS
-        n_blocks = len(self.blocks) - frame.first_block
-        is_menu = frame.n_links > 1 and frame.n_link_chars > _MENU_LINK_SHARE * frame.n_chars
-        if is_menu and not kind.is_article and len(self.containers) == frame.first_container:
-            del self.blocks[frame.first_block :]
+        role, tag, has_text = frame.role, frame.element.tag, len(self.blocks) > frame.first_block
+        if has_text and self._is_menu_or_imprint(frame):
+            del self.blocks[frame.first_block :], self.groups[frame.first_group :]
             return
-        if kind.is_article:
+        if role.is_article or tag == "main" and not frame.has_article:
             frame.score = frame.n_chars - frame.n_link_chars
-        if is_container and (n_blocks or kind.is_article):
-            bonus = _ARTICLE_BONUS if kind.is_article else _MAIN_BONUS if kind.is_main else 1
-            score = bonus * frame.score + bool(n_blocks)
-            extent = {"first": frame.first_block, "size": n_blocks}
-            self.containers.append({"path": frame.path, "has_class": kind.has_class, "score": score, **extent})
+        if has_text or role.is_article and tag in _CONTAINERS:
+            bonus = _ARTICLE_BONUS if role.is_article else _MAIN_BONUS if role.is_main else 1
+            score = bonus * frame.score + has_text if tag in _CONTAINERS else None
+            title = self.last_title if self.frames and self.frames[-1].title == self.last_title else None
+            extent = {"first": frame.first_block, "stop": len(self.blocks), "title": title}
+            self.groups.append({"path": frame.path, "score": score, **extent})
+            frame.has_container |= score is not None
         if self.frames:
-            outer = self.frames[-1]
-            outer.n_chars += frame.n_chars
-            outer.n_link_chars += frame.n_link_chars
-            outer.n_links += frame.n_links
-            outer.score += frame.score * (_PASSED_ON if is_container else 1)
+            self._pass_on(frame, self.frames[-1])
+
+    def _is_menu_or_imprint(self, frame: _Frame) -> bool:
+        """A list of links in an article, such as its sources, is part of it, unless it begins as a site's menu does."""
+        if frame.role.is_article or frame.has_container:
+            return False
+        opening = self.blocks[frame.first_block]
+        if frame.n_links > 1 and frame.n_link_chars > _MENU_LINK_SHARE * frame.n_chars:
+            return not frame.in_article or bool(_HOME.match(opening))
+        is_one_line = len(self.blocks) == frame.first_block + 1
+        return is_one_line and not frame.in_article and bool(_IMPRINT.match(opening))
+
+    @staticmethod
+    def _pass_on(frame: _Frame, outer: _Frame) -> None:
+        is_section = frame.role.step == "section" or frame.element.tag == "section" and outer.title is not None
+        outer.score += frame.score * (_PASSED_ON if frame.element.tag in _CONTAINERS and not is_section else 1)
+        outer.n_chars += frame.n_chars
+        outer.n_link_chars += frame.n_link_chars
+        outer.n_links += frame.n_links
+        outer.has_container |= frame.has_container
+        outer.has_article |= frame.has_article or frame.element.tag == "article"

@@ -1,6 +1,8 @@
 """The pages here, with their broken markup, are made up for the tests."""
 
+import random
 import re
+from collections import Counter
 from html import unescape
 
 from aulario.llm import jobs
@@ -62,6 +64,81 @@ def test_an_article_in_uneven_parts_stays_whole(spark):
     assert found == list(enumerate(layouts[html] for _, html in pages))
 
 
+def test_sections_headings_and_sources_belong_to_the_article(spark):
+    long, end = "A search halves the list at every step. " * 20 + "So it is fast.", "That is all."
+    sources = '<ul><li><a href="/first">First source</a><li><a href="https://b.example/">Second source</a></ul>'
+    comments = "<p>Thanks!<p>Me too."
+    layouts = {
+        f"<main><h1>T</h1><section>{long}</section><section>{end}</section></main>": [long, end],
+        f"<div><h1>T</h1><section>{long}</section><section>{end}</section></div>": [long, end],
+        f'<div><h1>T</h1><section class="a">{long}</section><section class="b">{end}</section></div>': [long, end],
+        f"<div><h1>T</h1><div>{long}</div><div>{end}</div></div>": [long, end],
+        f"<div><div><h1>T</h1>{long}</div><div>{end}</div></div>": [long, end],
+        f'<div><h1>T</h1><p>By me</p><div class="text">{long}</div><div class="z">Weather</div></div>': ["By me", long],
+        f'<article><h1>T</h1>{long}<section id="discussion">{end}</section></article>': [long, end],
+        f'<article><h1>T</h1>{long}<section id="related-work">{end}</section></article>': [long, end],
+        f'<article><h1>T</h1>{long}<div id="related-work">{end}</div></article>': [long, end],
+        f'<article><h1>T</h1><h2 id="binary-search">Binary search</h2>{long}</article>': ["Binary search", long],
+        f'<main><section id="binary-search"><h1>T</h1>{long}</section></main>': [long],
+        f'<div><h1>T</h1>{long}<div id="search"><h2>3. Search</h2>{end}</div></div>': [long, "3. Search", end],
+        f"<article><h1>T</h1>{long}{sources}</article>": [long, "First source", "Second source"],
+        f'<main><h1>T</h1>{long}<div id="comentarios">{comments}</div></main>': [long],
+        f'<main><h1>T</h1>{long}<section id="comments"><h2>Comments</h2>{comments}</section></main>': [long],
+        f'<main><h1>T</h1>{long}<div id="related-posts">Read on</div></main>': [long],
+    }
+    pages = [(url, html) for no, html in enumerate(layouts) for url in (None, *[f"https://h{no}.example/"] * 3)]
+    found = texts(spark, [(no, *page) for no, page in enumerate(pages)])
+    assert found == list(enumerate("\n".join(["T", *layouts[html]]) for _, html in pages))
+
+
+def test_a_box_that_most_articles_of_a_host_repeat_is_furniture(spark):
+    def page(host, text):
+        box = '<div class="k">Follow us</div><ul><li><a href="/p">Print</a><li><a href="/m">Mail</a></ul>'
+        return f"https://{host}/", f'<article><section>{text}</section>{box}<div class="q">{text[:9]}</div></article>'
+
+    usual, few, copies = [prose(no, 30) for no in range(4)], [ONE, TWO], [ONE] * 5
+    hosts = {"usual": usual, "few": few, "copies": copies}
+    pages = [page(host, text) for host, articles in hosts.items() for text in articles]
+    assert [text for _, text in texts(spark, [(no, *page) for no, page in enumerate(pages)])] == [
+        *(f"{text}\n{text[:9]}" for text in usual),
+        *(f"{text}\nFollow us\nPrint\nMail\n{text[:9]}" for text in few + copies),
+    ]
+
+
+def test_a_small_template_on_a_large_host_keeps_its_consensus(spark):
+    usual = [f"<article>{prose(no, 5)}</article>" for no in range(2000)]
+    rare = [f'<div id="y">{article}</div><div id="z">{ONE}</div>' for article in (NOISE, NOISE + " more", "Short.")]
+    found = texts(spark, [(no, "https://a.example/", html) for no, html in enumerate(rare + usual)])
+    assert found[:3] == [(0, NOISE), (1, NOISE + " more"), (2, "Short.")]
+
+
+def test_the_vote_equals_a_plain_loop(spark, as_if_large):
+    chance, templates = random.Random(1), ["abc", "ad", "be", "fg", "h"]
+    pages = [
+        (f"h{chance.choice([0] * 9 + list(range(30)))}", dict(zip(names, chance.sample(range(1, 60), len(names)))))
+        for names in chance.choices(templates, k=400)
+    ]
+    n_pages = Counter((host, name) for host, sizes in pages for name in sizes)
+    n_votes = Counter((host, max(sizes, key=sizes.get)) for host, sizes in pages)
+    winners = {key: (n / n_pages[key], n) for key, n in n_votes.items() if n >= 2 and 2 * n > n_pages[key]}
+
+    def html(sizes):
+        return "".join(f'<article class="{name}">{name * size}</article>' for name, size in sizes.items())
+
+    table = frame(spark, PAGES, [(no, f"http://{host}/", html(sizes)) for no, (host, sizes) in enumerate(pages)])
+    found = values(extract_main_text(table), "page_id", "text", "by_consensus")
+    for (host, sizes), (_, text, by_consensus) in zip(pages, found, strict=True):
+        standing = {name: winners[host, name] for name in sizes if (host, name) in winners}
+        merits = standing or sizes
+        assert (text, merits[text[0]], by_consensus) == (text[0] * sizes[text[0]], max(merits.values()), bool(standing))
+    assert 50 < sum(by_consensus for *_, by_consensus in found) < 350
+
+
+def test_unclosed_formatting_in_every_paragraph_takes_linear_space(spark):
+    html = "".join(f'<p><font color="#{no:06x}">x</p>' for no in range(20_000))
+    assert texts(spark, [(1, None, html)]) == [(1, "\n".join("x" * 20_000))]
+
+
 def test_the_job_gives_the_articles_of_the_given_pages(spark, data_dir, given):
     def article(html):
         inside = (html or "").partition("<article>")[2].partition("</article>")[0]
