@@ -104,3 +104,18 @@ class Sieve:
 def sieved_join(rows: DataFrame, side: Sized, *keys: str, salt_by: str = "course_id") -> DataFrame:
     """An inner join in which few of the ``rows`` without a partner are shuffled."""
     return side.attach_to(rows if side.small else Sieve.of(side, *keys).passing(rows), *keys, salt_by=salt_by)
+
+
+def sieved_out(rows: DataFrame, unwanted: Sized, key: str, salt_by: str) -> DataFrame:
+    """An anti join that shuffles only the few rows that a filter of the ``unwanted`` keys mistakes for such.
+
+    Those are found on the key column alone, and a second filter picks them from among the unwanted rows.
+    """
+    if unwanted.small:
+        return rows.join(unwanted.hinted(), key, "left_anti").select(*rows.columns)
+    keyed, keys = rows.where(F.col(key).isNotNull()), unwanted.rows.select(key)
+    bloom = BloomFilter.of(keys, unwanted.n_rows)
+    suspects = bloom.passing(keyed)
+    mistaken = Sieve.of(Sized.of(suspects.select(key).distinct().join(keys, key, "left_anti")), key)
+    spared = mistaken.confirmed(mistaken.passing(suspects), salt_by)
+    return bloom.stopped(keyed).union(spared).union(rows.where(F.col(key).isNull()))

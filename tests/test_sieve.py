@@ -6,7 +6,7 @@ import pytest
 
 from aulario.operators import sieve
 from aulario.operators.partitioning import Sized
-from aulario.operators.sieve import BloomFilter, Sieve
+from aulario.operators.sieve import BloomFilter, Sieve, sieved_out
 from aulario.plans import crawls, maintenance
 from tests import plain, samples
 from tests.support import deliver, frame, plan, rows, values
@@ -58,6 +58,18 @@ def test_confirming_removes_what_passed_by_chance(spark, as_if_large, monkeypatc
     assert values(wanted.confirmed(wanted.passing(table), salt_by), "a", "b") == expected
 
 
+@pytest.mark.parametrize("max_bytes", [1 << 20, 64])
+def test_an_anti_join_is_exact_and_shuffles_few_wide_rows(spark, as_if_large, monkeypatch, max_bytes):
+    monkeypatch.setattr(sieve, "MAX_FILTER_BYTES", max_bytes)
+    chance = random.Random(2)
+    content = [(key, chance.randbytes(PAGE_BYTES // 2).hex()) for key in [*range(1500), 1, 3, None]]
+    table = frame(spark, "key bigint, page string", content).coalesce(4)
+    with spark_work(spark) as work:
+        kept = values(sieved_out(table, Sized.of(table.select("key").where("key % 3 = 0")), "key", "page"), "page")
+    assert kept == sorted(page for key, page in content if key is None or key % 3)
+    assert work.shuffled_bytes < 0.05 * len(content) * PAGE_BYTES or max_bytes == 64
+
+
 def test_no_keys_stop_every_row(spark):
     assert rows(BloomFilter.of(spark.range(0), 0).passing(spark.range(100))) == []
 
