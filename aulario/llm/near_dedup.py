@@ -23,6 +23,7 @@ from aulario.llm.darts import COORDINATE_BYTES, dart_signature
 from aulario.llm.shingles import expand, shingles, weight
 from aulario.operators.graph import merge_labels
 from aulario.operators.partitioning import Sized, deal
+from aulario.operators.sieve import Sieve, sieved_join, sieved_out
 from aulario.sources.scratch import checkpoint
 
 # A tile holds one or two blocks of texts. Each text also counts _TEXT_LOAD, for its row of comparisons.
@@ -51,7 +52,8 @@ def near_duplicate_classes(
 
     Null counts as empty. A text shorter than a shingle links with texts of the same words, and one
     without words with equal texts. The ``n_rows`` rows that share an id are one document, which links
-    through any of its texts. Rows without an id link with nothing and are kept. Other columns are
+    through any of its texts. Rows without an id link with nothing and are kept. A text of any length is
+    sketched and compared whole, and only texts that share a bucket are shuffled. Other columns are
     ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
@@ -70,14 +72,15 @@ def near_duplicate_classes(
     members = _shared_buckets(originals, n_bands, band_width)
     seats = Sized.of(_seat_likely_copies(members))
     named = texts.where("doc_id IS NOT NULL").selectExpr(_TEXT_ID, "doc_id", "text")
-    candidates = seats.attach_to(named, "text_id", how="left_semi", salt_by="doc_id")
+    # The few texts that pass without a seat are dropped when the seats are joined.
+    candidates = Sieve.of(seats, "text_id").passing(named)
     candidates = checkpoint(candidates.withColumn("text", readable("text")).distinct())
 
     def compare(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold, shingle_words)
 
     def links(seats: Sized) -> DataFrame:
-        tiles = deal(seats.attach_to(candidates, "text_id", salt_by="doc_id"), "tile")
+        tiles = deal(sieved_join(candidates, seats, "text_id", salt_by="doc_id"), "tile")
         return tiles.groupBy("tile").applyInArrow(compare, "source bigint, target bigint")
 
     drafts = smallest_reachable(links(seats), "doc_id", "class_id")
@@ -95,9 +98,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     affected = Sized.of(classes.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), n_repeated="count_if(kept)")
     rows = set_aside(docs, doc_id=F.col(id_column).cast("bigint"))
     salt = "to_json(carried)"
-    staying = affected.attach_to(rows, "doc_id", how="left_anti", salt_by=salt).select("carried")
+    staying = sieved_out(rows, affected, "doc_id", salt).select("carried")
     if affected.facts["n_repeated"]:
-        repeated = affected.narrowed(affected.rows.where("kept")).attach_to(rows, "doc_id", salt_by=salt)
+        repeated = sieved_join(rows, affected.reduced(affected.rows.where("kept")), "doc_id", salt_by=salt)
         one_each = repeated.groupBy("doc_id").agg(F.expr(f"min_by(carried, xxhash64({salt})) AS carried"))
         staying = staying.union(one_each.select("carried"))
     return restore(staying)

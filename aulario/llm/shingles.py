@@ -1,7 +1,8 @@
 """Texts as weighted sets of hashed word shingles, a slice of texts at a time.
 
-Words are runs of letters, marks and digits, composed (NFC) and in lower case. A shingle that a text
-holds ``n`` times weighs ``1 + ln n``, so a repeated line counts, but doesn't outweigh the rest.
+Words are runs of letters, marks and digits, composed (NFC) and in lower case. In scripts that are
+written without spaces, each character is a word. A shingle that a text holds ``n`` times weighs
+``1 + ln n``, so a repeated line counts, but doesn't outweigh the rest.
 """
 
 from __future__ import annotations
@@ -13,6 +14,18 @@ import numpy as np
 import xxhash
 
 _TERM_BITS = 52
+# The code points, from the first to beyond the last, of scripts that have no spaces between words.
+_UNSPACED_SCRIPTS = {
+    "Thai and Lao": (0x0E00, 0x0F00),
+    "Myanmar": (0x1000, 0x10A0),
+    "Khmer": (0x1780, 0x1800),
+    "kana": (0x3040, 0x3100),
+    "ideographs": (0x3400, 0xA000),
+    "compatibility ideographs": (0xF900, 0xFB00),
+    "half-width kana": (0xFF66, 0xFFA0),
+    "rare ideographs": (0x20000, 0x40000),
+}
+_UNSPACED_BOUNDS = np.uint32([*_UNSPACED_SCRIPTS.values()]).ravel()
 
 
 class Shingles(NamedTuple):
@@ -75,8 +88,13 @@ def shingles(texts: list[str], n_words: int) -> Shingles:
 def _hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the number of its text."""
     points = folded_characters(f" {' '.join(texts)} ", "LMN")
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    beyond = np.flatnonzero(points >= _UNSPACED_BOUNDS[0])
+    if len(unspaced := beyond[np.searchsorted(_UNSPACED_BOUNDS, points[beyond], "right") % 2 == 1]):
+        points = np.insert(points, np.concatenate([unspaced, unspaced + 1]), 0)
+        text_ends += 2 * np.searchsorted(unspaced, text_ends)
     starts, ends = np.flatnonzero(np.diff(points != 0)).reshape(-1, 2).T
     lengths = ends - starts
     letters = scramble(expand(lengths)[1] << 21 | points[points != 0])
-    owners = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, "right")
+    owners = np.searchsorted(text_ends, starts, "right")
     return np.add.reduceat(letters, lengths.cumsum() - lengths), owners

@@ -28,6 +28,11 @@ def prose(seed, n_words):
     return " ".join(f"w{chance.randrange(50_000)}" for _ in range(n_words))
 
 
+def ideographs(seed, n_characters):
+    """A text without spaces, drawn from 3,500 Chinese characters."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4E00 + 3500), k=n_characters)))
+
+
 def edited(text, n_changes, seed):
     words, chance = text.split(), random.Random(seed)
     for place in chance.sample(range(len(words)), n_changes):

@@ -9,8 +9,9 @@ from aulario.llm.darts import earliest_darts
 from aulario.llm.near_dedup import drop_near_duplicates, near_duplicate_classes, similarities
 from aulario.llm.shingles import shingles
 from aulario.operators.partitioning import deal
-from tests.llm.corpus import documents, edited, odd_documents, prose, smallest_connected, weighted_jaccard
+from tests.llm.corpus import documents, edited, ideographs, odd_documents, prose, smallest_connected, weighted_jaccard
 from tests.support import frame, rows, values
+from tests.work import spark_work
 
 BASE = prose(1, 200)
 VARIANTS = [BASE, *(edited(BASE, n, n) for n in (1, 4, 15, 60)), f"{BASE} " * 2, f"{BASE} " * 30, "a b", "A, b!", "b a"]
@@ -82,6 +83,24 @@ def test_many_texts_under_one_id_are_dealt_over_bounded_tiles(spark, monkeypatch
     assert max(largest_tiles) < 40
 
 
+def test_texts_without_spaces_are_compared_by_their_characters(spark):
+    text = ideographs(1, 519)
+    texts = [text, f"{text[:200]}x{text[201:]}", ideographs(2, 519), text[:300], "ab漢字cd か", "ab 漢 字 cd か"]
+    spaced = [" ".join(text) for text in texts[:4]]
+    expected = [[weighted_jaccard(a, b) for a in spaced] for b in spaced]
+    assert similarities(pa.array(texts), 5)[:4, :4] == pytest.approx(np.array(expected))
+    assert values(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, 2, 3, 4]
+
+
+def test_without_broadcasts_only_texts_that_share_a_bucket_are_shuffled(spark, as_if_large):
+    distinct = [prose(no, 4000) for no in range(400)]
+    texts = [*distinct, *distinct[:200], *(edited(text, 5, 0) for text in distinct[:4])]
+    with spark_work(spark) as work:
+        kept = values(drop_near_duplicates(documents(spark, texts)), "doc_id", "text")
+    assert kept == list(enumerate(distinct))
+    assert work.shuffled_bytes < 0.15 * sum(map(len, texts))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
