@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import per_slice, readable, slices
-from aulario.llm.columns import restore, set_aside
+from aulario.llm.columns import constant, or_empty, restore, set_aside
 from aulario.llm.shingles import folded_characters
 from aulario.operators.ordering import top
+from aulario.operators.partitioning import Sized
+from aulario.operators.sieve import sieved_out
+from aulario.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 DOCUMENT_GRAMS = 300
@@ -61,19 +64,35 @@ def identify_language(
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: DataFrame, min_score: float = 0.2, text_column: str = "text"
+    docs: DataFrame, profiles: DataFrame, min_score: float = 0.2, text_column: str = "text", label_column: str = "lang"
 ) -> DataFrame:
     """The rows of ``docs`` that resemble one of the profiles' languages clearly more than random letters do.
 
     Any Latin letters match much of a Latin-script profile. So ``min_score`` is read on a scale that
     runs from 0, what random words of a to z score in the document's language, to 1, a perfect match.
-    A close relative of a known language, or a few letters that happen to fit one, may still pass.
+    A script of thousands of characters scores far lower than that. So a language's bar for texts of some
+    length is at most half of what nine in ten of its own labelled texts of about that length reach.
+
+    A close relative of a known language, or a few letters that happen to fit one, may still pass. Texts
+    that are null or have no letter go, and equal texts share their fate. Only digests of texts are shuffled.
     """
-    model = _Model.of(profiles, DOCUMENT_GRAMS)
-    bars = F.lit([chance + min_score * (1 - chance) for chance in model.chance_scores()]).cast("array<double>")
-    bar = F.try_element_at(F.map_from_arrays(F.lit(model.languages).cast("array<string>"), bars), F.col("lang_pred"))
-    judged = _judged(set_aside(docs, text=F.col(text_column)), model, "text")
-    return restore(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= bar)))
+    model, text = _Model.of(profiles, DOCUMENT_GRAMS), or_empty(text_column)
+    digest, label = F.unhex(F.sha2(text, 256)), F.col(label_column).cast("string").alias("label")
+    chance = constant(dict(zip(model.languages, model.chance_scores())), "map<string, double>")[F.col("lang_pred")]
+    judged = _judged(docs.select(text.alias("text"), digest.alias("digest"), label), model, "text").select(
+        "digest",
+        "label",
+        "lang_pred",
+        F.expr("int(log2(1 + octet_length(text))) AS length_class"),
+        F.try_divide(F.col("score") - chance, 1 - chance).alias("merit"),
+    )
+    judged = checkpoint(judged)
+    usual = judged.where("label = lang_pred AND merit > 0").groupBy("lang_pred", "length_class")
+    bars = Sized.of(usual.agg(F.expr("percentile(round(merit, 3), 0.1) / 2 AS bar")))
+    barred = bars.attach_to(judged, "lang_pred", "length_class", how="left", salt_by="digest")
+    rejected = barred.where(f"(merit > 0 AND merit >= least(bar, {min_score!r}D)) IS NOT TRUE").select("digest")
+    rows = set_aside(docs, digest=digest)
+    return restore(sieved_out(rows, Sized.of(rejected.distinct()), "digest", "to_json(carried)"))
 
 
 def _judged(docs: DataFrame, model: _Model, text_column: str) -> DataFrame:

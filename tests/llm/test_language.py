@@ -9,7 +9,7 @@ import pytest
 
 from aulario.llm import jobs
 from aulario.llm.language import identify_language, keep_known_languages, learn_profiles
-from tests.llm.corpus import DOCUMENTS, documents, odd_documents
+from tests.llm.corpus import DOCUMENTS, documents, ideographs, odd_documents
 from tests.support import frame, rows, values
 
 LABELLED = {
@@ -72,6 +72,13 @@ def test_latin_letters_alone_make_no_known_language(spark, large_data_dir):
     assert values(keep_known_languages(documents(spark, unknown + clean), learned), "text") == sorted(clean)
 
 
+def test_short_texts_in_a_script_of_thousands_of_characters_stay(spark):
+    chinese = [(no, ideographs(no, 30 + no % 30 * 10), "zh") for no in range(300)]
+    others = [(300, LABELLED["en"], "en"), (301, ideographs(301, 50), None), (302, "Это не так, и это тоже не так", "zh")]
+    docs = frame(spark, DOCUMENTS, chinese + others)
+    assert values(keep_known_languages(docs, learn_profiles(docs.where("doc_id < 302"))), "doc_id") == list(range(302))
+
+
 def test_without_profiles_no_language_is_known(spark):
     assert rows(keep_known_languages(documents(spark, ["the cat"]), learn_profiles(documents(spark, [])))) == []
 
