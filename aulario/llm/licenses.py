@@ -2,8 +2,8 @@
 
 One pass counts in how many documents each word of the notices stands. The rarest words of a notice
 become its postings, ``word -> (notice, offset)``. A second pass looks up each document's words; two
-postings that agree on where a notice would start make a candidate, which is then verified. The index
-grows with the notices only and is part of the plan, so no text or word position is shuffled.
+postings that agree, within a few words, on where a notice would start make a candidate, which is then
+verified. The index grows with the notices only and is part of the plan, so no text or word position is shuffled.
 """
 
 from __future__ import annotations
@@ -22,21 +22,27 @@ from aulario.llm.license_notices import NOTICES, Notice
 
 # After A to Z are lowered: runs of ASCII letters, digits and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_POSTINGS = "map<string, array<struct<notice: int, offset: int>>>"
+_POSTINGS = "map<string, array<struct<notice: int, offset: int, is_anchor: boolean>>>"
 _TEMPLATES = """array<struct<
-    label: string, max_changes: int, idf: double, words: array<struct<word: string, idf: double, is_key: boolean>>
+    label: string, max_changes: int, idf: double,
+    words: array<struct<word: string, idf: double>>, keys: array<struct<offset: int, words: array<string>>>
 >>"""
 
 
 def scan_licenses(
-    docs: DataFrame, notices: Sequence[Notice] = NOTICES, max_changed: float = 0.2, text_column: str = "text"
+    docs: DataFrame,
+    notices: Sequence[Notice] = NOTICES,
+    max_changed: float = 0.2,
+    max_shift: int = 3,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``n_words, matches, labels, score`` to every row, replacing columns of those names.
 
-    A notice matches where its key phrases stand in place and at most the share ``max_changed`` of its
-    words is replaced or cut off. ``matches`` lists every such place in order, overlapping ones too:
-    ``start`` (words from 0), ``notice`` (its place in ``notices``), ``label`` and ``score``, the share of
-    the notice's IDF that is present. ``labels`` are distinct and sorted, and ``score`` is the best one.
+    A notice's first key phrase fixes its place. It matches there if its other key phrases stand whole
+    within ``max_shift`` words of theirs, and at most the share ``max_changed`` of its words is missing from
+    that near. So words may be replaced, inserted or left out. ``matches`` lists every such place in order,
+    overlapping ones too: ``start`` (words from 0), ``notice`` (its place in ``notices``), ``label`` and ``score``,
+    the share of the notice's IDF that is present. ``labels`` are distinct and sorted, and ``score`` is the best one.
 
     Null counts as empty. A text without a match has empty lists and the score 0. Texts are read whole,
     repeated rows are scanned alike, and an empty table stays empty.
@@ -44,25 +50,41 @@ def scan_licenses(
     templates = _templates(docs.select(_words(text_column).alias("words")), notices, max_changed)
     postings = _postings(templates)
     rows = set_aside(docs, words=_words(text_column))
-    words, votes = F.col("words"), F.col("votes")
+    words, votes, shifts = F.col("words"), F.col("votes"), F.lit(list(range(-max_shift, max_shift + 1)))
 
     def votes_at(place: Column) -> Column:
-        listed = constant(postings, _POSTINGS)[words[place]]
-        return F.transform(listed, lambda p: F.struct((place - p.offset).alias("start"), p.notice.alias("notice")))
+        def vote(posting: Column) -> Column:
+            return _struct(notice=posting.notice, start=place - posting.offset, is_anchor=posting.is_anchor)
+
+        return F.transform(constant(postings, _POSTINGS)[words[place]], vote)
+
+    def is_seconded(vote: Column, at: Column) -> Column:
+        beside = F.array(F.get(votes, at - 1), F.get(votes, at + 1))
+        agrees = F.exists(beside, lambda one: (one.notice == vote.notice) & (F.abs(one.start - vote.start) <= max_shift))
+        return vote.is_anchor & agrees
+
+    def stands(phrase: Column, place: Column) -> Column:
+        return F.array_min(F.transform(phrase, lambda word, at: word.eqNullSafe(F.get(words, place + at))))
+
+    def stands_near(phrase: Column, place: Column) -> Column:
+        return F.exists(shifts, lambda shift: stands(phrase, place + shift))
 
     def verified(vote: Column) -> Column:
         template = constant(templates, _TEMPLATES)[vote.notice]
-        changed = F.filter(template.words, lambda wanted, at: ~wanted.word.eqNullSafe(F.get(words, vote.start + at)))
+        changed = F.filter(template.words, lambda wanted, at: ~stands_near(F.array(wanted.word), vote.start + at))
         score = 1 - F.aggregate(changed, F.lit(0.0), lambda total, word: total + word.idf) / template.idf
-        holds = (F.size(changed) <= template.max_changes) & ~F.exists(changed, lambda word: word.is_key)
-        fields = {"start": vote.start, "notice": vote.notice, "label": template.label, "score": score}
-        return F.when(holds, F.struct(*(value.alias(name) for name, value in fields.items())))
+        holds = (
+            stands(template.keys[0].words, vote.start + template.keys[0].offset)
+            & F.forall(template.keys, lambda key: stands_near(key.words, vote.start + key.offset))
+            & (F.size(changed) <= template.max_changes)
+        )
+        return F.when(holds, _struct(start=vote.start, notice=vote.notice, label=template.label, score=score))
 
     rare_places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*postings), place)))
     rows = rows.withColumn("votes", F.sort_array(F.flatten(F.transform(rare_places, votes_at))))
-    agreed = F.filter(votes, lambda vote, at: (vote == F.get(votes, at - 1)) & ~vote.eqNullSafe(F.get(votes, at + 1)))
+    matches = F.array_compact(F.transform(F.filter(votes, is_seconded), verified))
     # As a generated column, the matches aren't copied into later filters and worked out again there.
-    rows = rows.withColumn("matches", F.explode(F.array(F.array_compact(F.transform(agreed, verified)))))
+    rows = rows.withColumn("matches", F.explode(F.array(F.sort_array(matches))))
     summary = {
         "n_words": F.size(words).cast("bigint"),
         "labels": F.sort_array(F.array_distinct("matches.label")),
@@ -71,6 +93,10 @@ def scan_licenses(
     return restore(rows.withColumns(summary), "n_words", "matches", "labels", "score")
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.translate(or_empty(text), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
@@ -87,33 +113,38 @@ def _templates(texts: DataFrame, notices: Sequence[Notice], max_changed: float)
     n_docs = defaultdict(int, texts.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     templates = []
     for notice in notices:
-        wording, keys = _split(notice.wording), _key_places(notice)
-        words = [
-            {"word": word, "idf": 1 + math.log((1 + n_docs[""]) / (1 + n_docs[word])), "is_key": place in keys}
-            for place, word in enumerate(wording)
-        ]
-        max_changes = min(int(max_changed * len(words)), len(words) - len(keys))
+        wording, keys = _split(notice.wording), _key_phrases(notice)
+        words = [{"word": word, "idf": 1 + math.log((1 + n_docs[""]) / (1 + n_docs[word]))} for word in wording]
+        n_fixed = len({key["offset"] + at for key in keys for at in range(len(key["words"]))})
+        max_changes = min(int(max_changed * len(words)), len(words) - n_fixed)
         idf = sum(word["idf"] for word in words)
-        templates.append({"label": notice.label, "max_changes": max_changes, "idf": idf, "words": words})
+        templates.append({"label": notice.label, "max_changes": max_changes, "idf": idf, "words": words, "keys": keys})
     return templates
 
 
-def _key_places(notice: Notice) -> set[int]:
-    wording, places = _split(notice.wording), set()
+def _key_phrases(notice: Notice) -> list[dict]:
+    wording, keys = _split(notice.wording), []
     for phrase in map(_split, notice.key_phrases or [notice.wording]):
         starts = [start for start in range(len(wording)) if phrase and wording[start : start + len(phrase)] == phrase]
         if not starts:
             raise ValueError(f"A notice must have words and hold its key phrases: {notice}")
-        places.update(range(starts[0], starts[0] + len(phrase)))
-    return places
+        keys.append({"offset": starts[0], "words": phrase})
+    return keys
 
 
 def _postings(templates: list[dict]) -> dict[str, list[dict]]:
-    """Index two more of a notice's rarest words than may change, so that every match gets two votes."""
+    """Index each notice's *anchor*, the rarest word of its first key phrase, and its rarest other words.
+
+    Those are one more than may change, so in every match one of them seconds the anchor.
+    """
     postings = defaultdict(list)
     for no, template in enumerate(templates):
-        rarest = sorted(enumerate(template["words"]), key=lambda entry: -entry[1]["idf"])
-        n_needed = template["max_changes"] + 2
-        for offset, word in rarest[:n_needed] if len(rarest) >= n_needed else 2 * rarest:
-            postings[word["word"]].append({"notice": no, "offset": offset})
+        words, first = template["words"], template["keys"][0]
+        by_rarity = sorted(range(len(words)), key=lambda offset: -words[offset]["idf"])
+        anchor = next(offset for offset in by_rarity if 0 <= offset - first["offset"] < len(first["words"]))
+        others = [offset for offset in by_rarity if offset != anchor]
+        if len(others) <= template["max_changes"]:
+            others = [anchor]
+        for rank, offset in enumerate([anchor, *others[: template["max_changes"] + 1]]):
+            postings[words[offset]["word"]].append({"notice": no, "offset": offset, "is_anchor": rank == 0})
     return postings

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from aulario.llm import jobs, jobs_sql
-from aulario.llm.license_notices import Notice
+from aulario.llm.license_notices import NOTICES, Notice
 from aulario.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_same_rows, plan, rows, values
@@ -33,21 +33,59 @@ def test_notices_are_found_by_their_words(spark):
     assert (found[-1]["matches"][0]["start"], found[-1]["n_words"]) == (100_000, 100_003)
 
 
-def test_the_index_finds_every_place_that_a_sliding_window_finds(spark):
+def test_common_names_and_standard_headers_get_their_labels(spark):
+    header = "the GNU {}General Public License as published by the Free Software Foundation; either version 3, or later"
+    cases = {
+        "Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "MIT License": ["mit"],
+        "under an MIT licence": ["mit"],
+        "Apache 2.0 license": ["apache-2.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee": ["isc"],
+        header.format(""): ["gpl", "gpl-3.0"],
+        header.format("Lesser "): ["gpl", "lgpl"],
+        "https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by", "cc-by-sa"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
+        "She studied at MIT. A driving license, version 3 of Apache 2.0, and a free and public domain name.": [],
+    }
+    assert [row["labels"] for row in in_order(scan_licenses(documents(spark, cases)))] == list(cases.values())
+
+
+@pytest.mark.parametrize(("n_edits", "min_recall"), [(1, 1), (2, 1), (3, 0.9)])
+def test_recall_on_notices_that_are_reworded_outside_their_key_phrases(spark, n_edits, min_recall):
+    chance, cases = random.Random(n_edits), []
+    for notice in [notice for notice in NOTICES if len(notice.wording.split()) >= 10] * 20:
+        wording = notice.wording
+        for phrase in notice.key_phrases:
+            wording = wording.replace(phrase, phrase.replace(" ", "_") + "_")
+        words = wording.split()
+        for place in chance.sample([at for at, word in enumerate(words) if word.isalpha()], n_edits):
+            words[place] = chance.choice(["", "other", f"{words[place]} further"])
+        cases.append((notice.label, " ".join([prose(len(cases), 20), *words, prose(0, 20)])))
+    found = in_order(scan_licenses(documents(spark, [text for _, text in cases])))
+    assert sum(label in row["labels"] for (label, _), row in zip(cases, found)) >= min_recall * len(cases) >= 150
+
+
+@pytest.mark.parametrize("max_shift", [0, 2])
+def test_the_index_finds_every_place_that_a_sliding_window_finds(spark, max_shift):
     notices = [Notice("w", "d"), Notice("x", "a a a"), Notice("y", "a b c a d", ("c",)), Notice("z", "b d", ("d",))]
-    key_places = [{0}, {0, 1, 2}, {2}, {1}]
-    chance = random.Random(2)
+    notices.append(Notice("v", "a b c c d a", ("a b", "d a")))
+    key_places = [[[0]], [[0, 1, 2]], [[2]], [[1]], [[0, 1], [4, 5]]]
+    chance, shifts = random.Random(2), range(-max_shift, max_shift + 1)
     texts = [chance.choices("aaabbcd", k=chance.randrange(40)) for _ in range(80)]
 
     def holds(words, start, no):
-        wanted = notices[no].wording.split()
-        changed = {at for at, word in enumerate(wanted) if start + at < 0 or words[start + at :][:1] != [word]}
-        return len(changed) <= len(wanted) // 2 and not changed & key_places[no]
+        wanted, text = notices[no].wording.split(), dict(enumerate(words))
+
+        def stand(places, allowed=shifts):
+            return any(all(text.get(start + at + shift) == wanted[at] for at in places) for shift in allowed)
+
+        n_changed = sum(not stand([at]) for at in range(len(wanted)))
+        return n_changed <= len(wanted) // 2 and stand(key_places[no][0], [0]) and all(map(stand, key_places[no]))
 
-    found = in_order(scan_licenses(documents(spark, map(" ".join, texts)), notices, max_changed=0.5))
+    found = in_order(scan_licenses(documents(spark, map(" ".join, texts)), notices, 0.5, max_shift))
 
     for words, row in zip(texts, found, strict=True):
-        expected = [(start, no) for start in range(-5, len(words)) for no in range(4) if holds(words, start, no)]
+        expected = [(start, no) for start in range(-5, len(words)) for no in range(5) if holds(words, start, no)]
         assert [(match["start"], match["notice"]) for match in row["matches"]] == expected
 
 
