@@ -43,8 +43,9 @@ def mix_sources(
 
     Unless ``n_tokens`` is given, tokens are the runs between white space and one for the document's end.
     Every document counts at least 1, so null and empty texts do. Null is a source of its own. Rows with
-    the same id, text and source are drawn together. Columns named like the added ones are replaced, and
-    an empty table stays empty. The result depends on the rows and the ``seed``, not on their order.
+    the same id, text and source are drawn together. A very long text is drawn whole or not at all in an
+    epoch, never cut. Columns named like the added ones are replaced, and an empty table stays empty.
+    The result depends on the rows and the ``seed``, not on their order.
     """
     if n_tokens is None:
         n_tokens = F.regexp_count(or_empty(text_column), F.lit(r"\S+")) + 1

@@ -3,9 +3,11 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 
 from aulario.llm.mixing import choose_exponent, mix_sources
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose
+from tests.plain import grouped
 from tests.support import frame, plan, rows, values
 
 SOURCES = ["hot"] * 1500 + ["middle"] * 300 + [None] * 150 + ["rare"] * 50
@@ -54,6 +56,31 @@ def test_each_source_gets_its_weight_in_whole_epochs_and_a_part(spark, as_if_lar
     assert hot_early == pytest.approx(drawn["hot"] / 2, rel=0.3)
 
 
+def spark_hash(*parts):
+    """Spark's ``xxhash64`` of texts, and of integers given as ``(value, n_bytes)``."""
+    state = 42
+    for part in parts:
+        if part is not None:
+            data = part.encode() if isinstance(part, str) else part[0].to_bytes(part[1], "little", signed=True)
+            state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_draws_equal_those_of_a_plain_loop(spark):
+    draws = rows(mix_sources(frame(spark, DOCUMENTS, CORPUS), max_epochs=8, budget=15_000, block_tokens=200, seed=5))
+    sources, expected = grouped(CORPUS, 3), []
+    totals = [sum(len(text.split()) + 1 for _, text, *_ in own) for own in sources.values()]
+    for (source, own), total, weight in zip(sources.items(), totals, weights(totals, draws[0]["exponent"])):
+        lots = [(spark_hash((5, 4), (doc_id, 8), text), doc_id, len(text.split()) + 1) for doc_id, text, *_ in own]
+        room, n_blocks = round(weight * 15_000), math.ceil(total / 200)
+        for epoch in range(9):
+            turns = [spark_hash((5, 4), (spark_hash(source), 8), (epoch, 4), (no, 8)) for no in range(n_blocks)]
+            for _, doc_id, n_tokens in sorted(lots, key=lambda doc: (turns[doc[0] % n_blocks], doc[0])):
+                expected += [(doc_id, epoch)] * (n_tokens / 2 <= room)
+                room -= n_tokens
+    assert values(draws, "doc_id", "epoch") == sorted(expected)
+
+
 def test_the_seed_decides_and_the_order_of_rows_does_not(spark):
     def draws(content, seed):
         return values(mix_sources(frame(spark, DOCUMENTS, content), seed=seed), "doc_id", "epoch")

@@ -48,6 +48,16 @@ def test_differencing_on_worked_examples():
     assert [fill_windows(lengths, capacity).max() + 1 for capacity in (30, 16, 15, 8)] == [1, 2, 3, 5]
 
 
+@pytest.mark.parametrize("n_windows", [1, 2, 3, 7, 20])
+def test_differencing_equals_the_textbook_loop(n_windows):
+    for lengths in np.random.default_rng(n_windows).integers(1, 10**12, (30, 40)):
+        partitions = [[0] * (n_windows - 1) + [length] for length in lengths.tolist()]
+        while len(partitions) > 1:
+            *partitions, second, first = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+            partitions.append(sorted(one + other for one, other in zip(first, reversed(second))))
+        assert sorted(np.bincount(difference(lengths, n_windows), lengths)) == partitions[0]
+
+
 @settings(database=None, deadline=None)
 @for_all(st.lists(st.integers(1, 50), min_size=1, max_size=60))
 def test_no_window_overflows(lengths):
