@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
-    """Move the caller's columns into the struct ``carried``, where they can't clash with the ``working`` ones."""
-    return rows.select(F.struct("*").alias("carried"), *(column.alias(name) for name, column in working.items()))
+def set_aside(rows: DataFrame, *dropped: str, **working: Column) -> DataFrame:
+    """Move all but the ``dropped`` columns into the struct ``carried``, where they can't clash with ``working``."""
+    kept = [f"`{name.replace('`', '``')}`" for name in rows.drop(*dropped).columns] if dropped else ["*"]
+    return rows.select(F.struct(*kept).alias("carried"), *(column.alias(name) for name, column in working.items()))
 
 
 def restore(rows: DataFrame, *results: str) -> DataFrame:

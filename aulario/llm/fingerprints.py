@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import per_slice, row_bytes
+from aulario.llm.columns import or_empty
+from aulario.llm.neighbours import with_next
 from aulario.llm.shingles import Shingles, scramble, shingles, weight
 
 _SAMPLE_BYTES = 2
@@ -29,6 +31,26 @@ def fingerprint_documents(
     return docs.withColumn("fingerprint", fingerprint(text_column, n_samples, term_words))
 
 
+def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id, text, fingerprint, next_id, next_text, near_next``: each row beside the next, and their likeness.
+
+    Rows follow each other by id, with null ids first, and the first follows the last; a lone row follows
+    itself. Rows that share an id follow each other by a hash of their text, and a repeated row its twin.
+    Null counts as empty, and texts of any length are read whole. They are shuffled once, and only if
+    the caller uses them. Other columns are ignored, and an empty table gives no rows.
+    """
+    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), or_empty(text_column).alias("text"))
+    following = {"next_id": "doc_id", "next_text": "text", "next_print": "fingerprint"}
+    paired = with_next(fingerprint_documents(texts), "doc_id", F.xxhash64("text"), following)
+    return paired.withColumn("near_next", likeness("fingerprint", "next_print")).drop("next_print")
+
+
+def compare_with_revision(printed: DataFrame, revision: Column | str) -> DataFrame:
+    """Add ``revised_fingerprint``, that of another text in the row, and ``near_revision``, its likeness to the own."""
+    revised = printed.withColumn("revised_fingerprint", fingerprint(revision))
+    return revised.withColumn("near_revision", likeness("fingerprint", "revised_fingerprint"))
+
+
 def fingerprint(text: Column | str, n_samples: int = 128, term_words: int = 1) -> Column:
     """The fingerprint of a text: two bytes for each sample."""
     gamma = _gamma_quantiles()

@@ -15,6 +15,7 @@ from aulario.llm.centroids import cluster_embeddings
 from aulario.llm.columns import constant, or_empty
 from aulario.llm.divergence import source_divergences
 from aulario.llm.embedding_dedup import embedding_classes
+from aulario.llm.fingerprints import compare_with_next
 from aulario.llm.language import identify_language, learn_profiles
 from aulario.llm.license_notices import BASE_PHRASES, NOTICES
 from aulario.llm.licenses import scan_licenses
@@ -71,10 +72,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes, with a checksum of its text."""
-    return assign_shards(read_corpus(spark, data_dir), N_SHARDS).select(
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", F.crc32(or_empty("text")).alias("text_crc32"))
+    return assign_shards(docs, N_SHARDS, keep_text=False).select(
         "doc_id",
         "size",
-        F.crc32(or_empty("text")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -96,6 +98,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "by_consensus")
 
 
+def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and its likeness to the next one's, which shows runs of templated documents."""
+    compared = compare_with_next(read_corpus(spark, data_dir))
+    return compared.selectExpr("doc_id", "lower(hex(fingerprint)) AS fingerprint", "next_id", "near_next")
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
     classes = near_duplicate_classes(read_corpus(spark, data_dir), threshold=0.8, shingle_words=5)

@@ -2,26 +2,26 @@
 
 Documents are ordered by a hashed key. Quantiles of a size-weighted sample cut the keys into many
 more ranges than shards; the ranges are weighed exactly, and overfull ones are sampled and cut again.
-A shard is a run of ranges. Slots are numbered inside each range, so no task holds a whole shard.
+A shard is a run of ranges, whose number follows from that of the shards and not from the data. Slots
+are numbered in sorted slices of all rows, so no task holds a whole shard or range.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.llm.columns import constant, or_empty, range_number, restore, set_aside
 from aulario.operators.ordering import numbered
 from aulario.sources.scratch import checkpoint, measure
 
-RANGE_BYTES = 1 << 30
 SAMPLES_PER_RANGE = 32
 MAX_SUBDIVISIONS = 4
+RANGES_PER_BAND = 256
 # The upper bits of a key hash the text, and these lower ones the id.
 _ID_MASK = (1 << 24) - 1
 _LEAST_KEY = -(1 << 63)
@@ -43,6 +43,7 @@ def assign_shards(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text, plus 1), ``shard`` and ``slot``, both from 0 and the slot gapless.
 
@@ -51,14 +52,16 @@ def assign_shards(
     ``group_slack`` of its size, so even a huge group of copies leaves the shards even.
 
     Null counts as empty, and a null id is an id like any other. Every row gets its own slot, repeated
-    rows too. With few documents, some shards are empty. Columns named like the added ones are replaced,
-    and an empty table stays empty. The result depends on the rows and the ``seed``, not on their order.
+    rows too. A text is never cut, so a very long one overfills its shard, and with few documents some shards
+    are empty. Columns named like the added ones are replaced, and an empty table stays empty. The result
+    depends on the rows and the ``seed``, not on their order. Without ``keep_text``, no text is shuffled.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     text_hash, id_hash = F.xxhash64(F.lit(seed), or_empty(text_column)), F.xxhash64(F.lit(seed), id_column)
     rows = set_aside(
         docs,
+        *([] if keep_text else [text_column]),
         key=text_hash.bitwiseAND(~_ID_MASK).bitwiseOR(id_hash.bitwiseAND(_ID_MASK)),
         tie=text_hash.bitwiseXOR(id_hash),
         size=F.octet_length(or_empty(text_column)).cast("bigint") + 1,
@@ -68,10 +71,12 @@ def assign_shards(
     if any(is_stuck := [part.load > heavy and part.n_rows > 1 and not part.is_divisible for part in ranges]):
         rows = _told_apart(rows, _in_ranges([part.start for part in ranges], is_stuck))
         ranges = _even_ranges(rows.select("key", "size"), n_shards * ranges_per_shard)
-    places = constant(_places(ranges, n_shards, group_slack), "array<struct<shard: int, slot: bigint>>")
-    rows = rows.withColumn("range_no", range_number(F.col("key"), [part.start for part in ranges]))
-    first, number = places[F.col("range_no")], F.row_number().over(Window.partitionBy("range_no").orderBy("key", "tie"))
-    return restore(rows.withColumns({"shard": first.shard, "slot": first.slot + number - 1}), "size", "shard", "slot")
+    firsts = _first_rows(ranges, n_shards, group_slack)
+    # Sorting samples its input first. Narrow rows are saved for that, so the texts aren't read once more.
+    rows = numbered(rows if keep_text else checkpoint(rows), ["key", "tie"], "row_no", after=-1)
+    rows = rows.withColumn("shard", range_number(F.col("row_no"), firsts))
+    slot = F.col("row_no") - constant(firsts, "array<bigint>")[F.col("shard")]
+    return restore(rows.withColumn("slot", slot), "size", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -99,10 +104,10 @@ def _even_ranges(keys: DataFrame, n_ranges: int) -> list[_Range]:
         return [_Range(_LEAST_KEY)]
     # A row weighs its size plus the mean size, which bounds both the bytes and the rows of a range.
     keys = keys.withColumn("load", F.col("size") + total["n_bytes"] // total["n_rows"])
-    target = 2 * min(total["n_bytes"] / n_ranges, RANGE_BYTES)
+    target, band_bits = 2 * total["n_bytes"] / n_ranges, max(1, (n_ranges // RANGES_PER_BAND).bit_length())
     starts, overfull = [_LEAST_KEY], [True]
     for attempt in range(1 + MAX_SUBDIVISIONS):
-        starts = sorted({*starts, *_splitters(keys.where(_in_ranges(starts, overfull)), target, attempt)})
+        starts = sorted({*starts, *_splitters(keys.where(_in_ranges(starts, overfull)), target, band_bits, attempt)})
         ranges = _weigh(keys, starts)
         overfull = [part.load > 2 * target and part.is_divisible for part in ranges]
         if not any(overfull):
@@ -110,22 +115,25 @@ def _even_ranges(keys: DataFrame, n_ranges: int) -> list[_Range]:
     return ranges
 
 
-def _splitters(keys: DataFrame, target: float, attempt: int) -> set[int]:
-    """Keys about ``target`` apart in load. The sample holds about ``SAMPLES_PER_RANGE`` keys for each."""
-    step = target / SAMPLES_PER_RANGE
+def _splitters(keys: DataFrame, target: float, band_bits: int, attempt: int) -> set[int]:
+    """Keys about ``target`` apart in load. The sample holds about ``SAMPLES_PER_RANGE`` keys for each.
+
+    It stays in Spark, in bands by the keys' upper bits. A band starts a range, so each is cut on its own.
+    """
+    step, shift = target / SAMPLES_PER_RANGE, 64 - band_bits
     drawn = keys.where(f"(0.5D + xxhash64(key, {attempt}) / pow(2, 64)) * {step!r}D < load")
-    sample = sorted(drawn.groupBy("key").agg(F.sum(F.greatest("load", F.lit(round(step))))).collect())
-    group_loads = Counter()
-    for key, load in sample:
-        group_loads[key & ~_ID_MASK] += load
-    splitters = set()
-    for (key, load), so_far in zip(sample, accumulate(load for _, load in sample)):
-        if so_far // target > (so_far - load) // target:
-            group = key & ~_ID_MASK
-            splitters.add(group)
-            if group_loads[group] > target:
-                splitters.update((key, min(group + _ID_MASK + 1, ~_LEAST_KEY)))
-    return splitters
+    sample = drawn.groupBy("key").agg(F.sum(F.greatest("load", F.lit(round(step)))).alias("load")).selectExpr(
+        "*", f"shiftleft(shiftright(key, {shift}), {shift}) AS band", f"key & {~_ID_MASK}L AS copies"
+    )
+    weighed = sample.selectExpr(
+        "*",
+        "sum(load) OVER (PARTITION BY band ORDER BY key) AS so_far",
+        f"sum(load) OVER (PARTITION BY band, copies) > {target!r}D AS is_heavy",
+    )
+    crosses = f"floor(so_far / {target!r}D) > floor((so_far - load) / {target!r}D)"
+    cuts = f"IF(is_heavy, array(band, copies, key, try_add(copies, {_ID_MASK + 1})), array(band, copies))"
+    chosen = weighed.selectExpr(f"explode(IF({crosses}, {cuts}, array(band)))").dropna().distinct()
+    return {key for (key,) in chosen.collect()}
 
 
 def _weigh(keys: DataFrame, starts: list[int]) -> list[_Range]:
@@ -136,8 +144,8 @@ def _weigh(keys: DataFrame, starts: list[int]) -> list[_Range]:
     return [_Range(start, *found.get(no, ())) for no, start in enumerate(starts)]
 
 
-def _places(ranges: list[_Range], n_shards: int, group_slack: float) -> list[dict]:
-    """The shard and the first slot of every range."""
+def _first_rows(ranges: list[_Range], n_shards: int, group_slack: float) -> list[int]:
+    """For each shard, the number of rows in the ranges before it."""
     bytes_before = list(accumulate((part.n_bytes for part in ranges), initial=0))
     rows_before = list(accumulate((part.n_rows for part in ranges), initial=0))
     shard_bytes = bytes_before[-1] / n_shards
@@ -152,6 +160,4 @@ def _places(ranges: list[_Range], n_shards: int, group_slack: float) -> list[dic
         least_miss, best = nearest(range(len(ranges)), shard * shard_bytes)
         return clean if clean_miss <= least_miss + group_slack * shard_bytes else best
 
-    firsts = [0, *sorted(map(first_range, range(1, n_shards)))]
-    shards = [bisect_right(firsts, no) - 1 for no in range(len(ranges))]
-    return [{"shard": shard, "slot": rows_before[no] - rows_before[firsts[shard]]} for no, shard in enumerate(shards)]
+    return [rows_before[no] for no in (0, *sorted(map(first_range, range(1, n_shards))))]

@@ -2,9 +2,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aulario.llm.fingerprints import fingerprint, fingerprint_documents, likeness
+from aulario.llm import jobs
+from aulario.llm.fingerprints import (
+    compare_with_next,
+    compare_with_revision,
+    fingerprint,
+    fingerprint_documents,
+    likeness,
+)
 from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose, weighted_jaccard
 from tests.support import frame, plan, rows, values
+from tests.work import spark_work
 
 
 def test_samples_collide_as_often_as_generalised_jaccard_says(spark):
@@ -26,6 +34,25 @@ def test_a_fingerprint_depends_on_its_own_words_alone(spark):
     assert values(fingerprint_documents(docs.where(F.col("doc_id") == 1)), "fingerprint") == [together[1]]
 
 
+def test_the_report_compares_each_document_with_the_next_and_shuffles_no_text(spark, tmp_path):
+    texts = [edited(prose(no // 3, 2000), no % 3 * 400, no) for no in range(150)]
+    documents(spark, texts).repartition(8).write.parquet(str(tmp_path / "documents.parquet"))
+    with spark_work(spark) as work:
+        found = values(jobs.fingerprint_report(spark, str(tmp_path)), "doc_id", "next_id", "near_next")
+    for no, (doc_id, next_id, near_next) in enumerate(found):
+        assert (doc_id, next_id) == (no, (no + 1) % len(texts))
+        assert near_next == pytest.approx(weighted_jaccard(texts[no], texts[next_id], 1), abs=0.16)
+    assert len(found) == len(texts) and work.shuffled_bytes < 0.05 * sum(map(len, texts))
+
+
+def test_odd_rows_follow_each_other_in_one_ring(spark):
+    found = rows(compare_with_revision(compare_with_next(odd_documents(spark)), "next_text"))
+    ids = [None, -7, 1, 2, 3, 4, 5, 5, 6, 1 << 62]
+    assert set(values(found, "doc_id", "next_id")) == set(zip(ids, ids[1:] + ids[:1])) and len(found) == len(ids)
+    assert {(row["doc_id"], row["next_id"]) for row in found if row["near_next"] == 1} == {(1, 2), (5, 5), (5, 6)}
+    assert all(row["near_next"] == row["near_revision"] for row in found)
+
+
 def test_odd_rows(spark):
     found = values(fingerprint_documents(odd_documents(spark)), "doc_id", "fingerprint")
     prints = dict(found)
@@ -36,3 +63,4 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert rows(fingerprint_documents(documents(spark, []))) == []
+    assert rows(compare_with_next(documents(spark, []))) == []

@@ -1,5 +1,6 @@
 import re
 import zlib
+from itertools import accumulate
 
 import pytest
 
@@ -8,6 +9,7 @@ from aulario.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.plain import grouped
 from tests.support import assert_same_rows, plan, rows, values
+from tests.work import spark_work
 
 
 def shard_sizes(placed):
@@ -27,6 +29,27 @@ def test_shards_are_even_and_keep_small_groups_together(spark):
     assert_same_rows(assign_shards(docs.repartition(7), 5), placed)
 
 
+def test_shards_end_near_where_a_plain_loop_over_all_keys_ends_them(spark):
+    docs = documents(spark, [prose(no, 1 + no % 70) for no in range(8000)])
+    hashed = rows(docs.selectExpr("*", "xxhash64(0, text) AS text_hash"))
+    in_order = sorted(hashed, key=lambda doc: doc["text_hash"])
+    bytes_before = [0, *accumulate(len(doc["text"]) + 1 for doc in in_order)]
+
+    placed = values(assign_shards(docs, 7), "shard", "slot", "doc_id")
+
+    assert [doc_id for *_, doc_id in placed] == [doc["doc_id"] for doc in in_order]
+    for (shard, *_), n_bytes in zip(placed, bytes_before):
+        assert -2 / 128 < 7 * n_bytes / bytes_before[-1] - shard < 1 + 2 / 128
+
+
+def test_a_manifest_shuffles_no_text(spark, tmp_path):
+    texts = [prose(no, 3000) for no in range(400)]
+    documents(spark, texts).repartition(8).write.parquet(str(tmp_path / "documents.parquet"))
+    with spark_work(spark) as work:
+        assert len(rows(jobs.shard_manifest(spark, str(tmp_path)))) == len(texts)
+    assert work.shuffled_bytes < 0.02 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("doc_id", ["doc_id", "doc_id % 2 * doc_id"], ids=["copies", "repeated rows"])
 def test_a_huge_group_is_subdivided(spark, doc_id):
     docs = documents(spark, [prose(no % 2 * no, 20) for no in range(6000)]).selectExpr(f"{doc_id} AS doc_id", "text")
