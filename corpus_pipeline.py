@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns that they were given.
-Nulls, repeated rows and empty tables are treated as the operators in ``aulario.llm`` describe.
+Extra columns pass through those unchanged, whatever they are named. Texts of any length are read whole,
+and an empty table stays empty. Ties are broken as the operators in ``aulario.llm`` describe.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop texts that are null, have no letter, or resemble no language that the corpus is labelled with.
 
     If no document is labelled, there is nothing to resemble, and all texts with a letter stay.
+    A very long text is judged as a whole, and repeated rows stay or go together.
     """
     docs = spread(docs)
     profiles, n_grams = counted(learn_profiles(docs))
@@ -29,18 +31,28 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of exact and near copies."""
+    """Keep one row, that of the smallest id, of each group of exact and near copies.
+
+    Null counts as empty, very long texts are compared whole, a repeated row stays once, and one without an id stays.
+    """
     return drop_near_duplicates(spread(docs), threshold=0.8, shingle_words=5)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, at the same total size. A row comes once for each draw."""
+    """Thin out large sources and repeat small ones, at the same total size. A row comes once for each draw.
+
+    Null is a source of its own, a very long text is drawn whole, and repeated rows are drawn together.
+    """
     rows = set_aside(spread(docs), doc_id=docs["doc_id"], text=docs["text"], source=docs["source"])
     return restore(mix_sources(rows))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their ids, in sequences of 4,096 tokens."""
+    """Tokenize every row and place its pieces, with their ids, in sequences of 4,096 tokens.
+
+    A null text is the end token alone, a long one is cut into pieces, and a repeated row is packed again.
+    Columns other than the id and the text are ignored.
+    """
     return pack_for_training(spread(docs))
 
 
