@@ -1,7 +1,8 @@
 """Take a typed condition such as ``(python OR datos) NOT title:mark*`` apart.
 
-The result is plain data, which Spark matches and combines: the condition's operands, and the steps
-that join them, in postfix order.
+The result is plain rows, which Spark matches and combines. Each stands for a set of courses: an
+operand, or a group in parentheses. A group is a union of *clauses*, and a clause has the courses that
+are in all its wanted sets and in none of its other ones.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ _OPERATOR = rf"(?:AND|OR|NOT)(?!{_WORD_CHAR})"
 _TEXT = rf"""(?:"(?:[^"]|"")*+"|(?!{_OPERATOR}){_WORD_CHAR}++)"""
 _PART = rf"{_TEXT}(?:\s*\*)?"
 _JOINED = rf"{_PART}(?:\s*\+\s*{_PART})*+"
-# How tightly operators bind. Operands side by side are joined by BESIDE, which means AND.
-_STRENGTH = {"(": 0, "OR": 1, "AND": 2, "NOT": 3, "BESIDE": 4}
 _LONGEST_GAP = 2**31 - 1
 
-CONDITION_TYPE = (
-    "struct<operands: array<struct<phrases: array<array<string>>, fields: array<string>, initial: boolean, "
-    "max_gap: int>>, steps: array<string>, problem: string>"
-)
+# The whole condition is the set of depth 0. Any other belongs to a ``clause`` of its ``parent``, a place in the list.
+CONDITION_TYPE = """struct<
+    sets: array<struct<
+        depth: int, parent: int, clause: int, is_wanted: boolean, n_wanted: int,
+        phrases: array<array<string>>, fields: array<string>, initial: boolean, max_gap: int>>,
+    problem: string
+>"""
 
 
 def _symbols(names: str, phrase: str, opening: str) -> re.Pattern:
@@ -46,44 +48,65 @@ def read_condition(text: str | None, fields: Collection[str], extended: bool = F
     An ``extended`` one may also have ``{title description}:x``, ``-title:x``, ``title:(x OR y)`` and ``x* + y``.
     """
     try:
-        return _to_postfix(text or "", frozenset(fields), _EXTENDED if extended else _BASIC)
+        return {"sets": _split(text or "", frozenset(fields), _EXTENDED if extended else _BASIC)}
     except ValueError as error:
         return {"problem": str(error)}
 
 
-def _to_postfix(text: str, fields: frozenset[str], symbols: re.Pattern) -> dict:
-    operands, steps, waiting, scopes, before = [], [], [], [fields], "operator"
+class _Group:
+    """An open parenthesis. A clause lists runs of sets: all wanted ones, then those after each NOT."""
 
-    def release(strength: int) -> None:
-        while waiting and _STRENGTH[waiting[-1]] >= strength:
-            steps.append(waiting.pop().replace("BESIDE", "AND"))
+    def __init__(self, fields: frozenset[str]):
+        self.fields, self.clauses = fields, []
+        self.go_on("OR")
 
+    def go_on(self, operator: str) -> None:
+        if operator == "OR":
+            self.clauses.append([[]])
+        elif operator == "NOT":
+            self.clauses[-1].append([])
+        self.run = self.clauses[-1][-1 if operator == "NOT" else 0]
+
+
+def _split(text: str, fields: frozenset[str], symbols: re.Pattern) -> list[dict]:
+    sets, groups, before = [], [_Group(fields)], "operator"
     for symbol in symbols.finditer(text):
         sign = symbol["sign"] or symbol["opening"]
         needs_left = sign not in (None, "(")
         side_by_side = sign is None and before == "operand"
-        if symbol["stray"] or (needs_left == (before == "operator") and not side_by_side):
+        is_stray = symbol["stray"] or sign == ")" and len(groups) == 1
+        if is_stray or (needs_left == (before == "operator") and not side_by_side):
             raise ValueError(f"unexpected {symbol[0]!r} at character {symbol.start() + 1}")
-        chosen = scopes[-1] & _selected(symbol["names"], fields)
-        if sign == ")":
-            release(1)
-            if not waiting:
-                raise ValueError("unmatched parenthesis")
-            del waiting[-1], scopes[-1]
-        elif sign == "(":
-            waiting.append(sign)
-            scopes.append(chosen)
-        elif sign or side_by_side:
-            release(_STRENGTH[sign or "BESIDE"])
-            waiting.append(sign or "BESIDE")
+        chosen = groups[-1].fields & _selected(symbol["names"], fields)
         if sign is None:
-            steps.append(str(len(operands)))
-            operands.append(_operand(symbol, chosen))
+            groups[-1].run.append(len(sets))
+            sets.append(_operand(symbol, chosen))
+        elif sign == "(":
+            groups.append(_Group(chosen))
+        elif sign == ")":
+            closed = _add_group(sets, groups.pop().clauses)
+            groups[-1].run.append(closed)
+        else:
+            groups[-1].go_on(sign)
         before = {None: "operand", ")": "group"}.get(sign, "operator")
-    release(1)
-    if before == "operator" or waiting:
-        raise ValueError("unmatched parenthesis" if waiting else "a phrase is missing at the end")
-    return {"operands": operands, "steps": steps}
+    if before == "operator" or len(groups) > 1:
+        raise ValueError("unmatched parenthesis" if len(groups) > 1 else "a phrase is missing at the end")
+    _add_group(sets, groups[0].clauses)
+    for one in reversed(sets):
+        one["depth"] = sets[one["parent"]]["depth"] + 1 if "parent" in one else 0
+    return sets
+
+
+def _add_group(sets: list[dict], clauses: list[list[list[int]]]) -> int:
+    """The place of a closed group among the ``sets``. A group of one set is that set."""
+    if clauses == [[clauses[0][0][:1]]]:
+        return clauses[0][0][0]
+    members = [(wanted, [_add_group(sets, [[run]]) for run in negated]) for wanted, *negated in clauses]
+    for clause, (wanted, unwanted) in enumerate(members):
+        for at, member in enumerate(wanted + unwanted):
+            sets[member].update(parent=len(sets), clause=clause, is_wanted=at < len(wanted), n_wanted=len(wanted))
+    sets.append({})
+    return len(sets) - 1
 
 
 def _selected(names: str | None, fields: frozenset[str]) -> frozenset[str]:

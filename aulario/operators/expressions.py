@@ -17,20 +17,12 @@ from aulario.operators.phrases import occurrences
 from aulario.sources.schemas import INDEXED_FIELDS
 from aulario.sources.scratch import checkpoint
 
-# Runs the postfix steps on a stack of truth values whose top is its first element.
-_IS_MET = """aggregate(
-    steps,
-    CAST(array() AS array<boolean>),
-    (truths, step) -> CASE step
-        WHEN 'AND' THEN array_prepend(slice(truths, 3, size(truths)), truths[1] AND truths[0])
-        WHEN 'OR' THEN array_prepend(slice(truths, 3, size(truths)), truths[1] OR truths[0])
-        WHEN 'NOT' THEN array_prepend(slice(truths, 3, size(truths)), truths[1] AND NOT truths[0])
-        ELSE array_prepend(truths, array_contains(held, step)) END,
-    truths -> truths[0])"""
+_SET = ["lookup_id", "set_no"]
+_IN_CLAUSE = ["lookup_id", "parent", "clause", "course_id"]
 
 
 def read_conditions(lookups: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, extended: bool = False) -> DataFrame:
-    """Each lookup's ``needle`` with its ``operands`` and ``steps``, or with its ``problem``."""
+    """Each lookup's ``needle`` with its ``sets``, or with its ``problem``."""
     condition = rowwise(lambda needle: read_condition(needle, fields, extended), CONDITION_TYPE)
     conditions = lookups.select("lookup_id", "needle", condition("needle").alias("condition"))
     return conditions.select("lookup_id", "needle", "condition.*")
@@ -39,30 +31,37 @@ def read_conditions(lookups: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
 def lookup_expression(index: Index, conditions: DataFrame) -> DataFrame:
     """``lookup_id, course_id`` for the courses that meet the well-formed ``conditions``.
 
-    The operands of all conditions are matched in one pass. NOT always has a left side, so only the
-    courses that hold some operand need to be tested.
+    The operands of all conditions are matched in one pass. Their courses are then intersected, subtracted
+    and united from the innermost groups outwards, for all conditions at once, in one step for each depth.
     """
-    conditions = Sized.of(conditions.where("problem IS NULL").select("lookup_id", "operands", "steps"))
-    operands = conditions.rows.selectExpr("lookup_id", "posexplode(operands) AS (operand_no, operand)")
-    groups = operands.withColumn("keys", F.array_compact(F.transform("operand.phrases", _joined_key))).selectExpr(
-        "lookup_id",
-        "operand_no",
-        "keys",
-        "operand.fields",
-        "operand.initial",
-        f"coalesce(operand.max_gap, {DEFAULT_GAP}) AS max_gap",
-    )
-    asked = slotted(groups)
+    sets = conditions.selectExpr("lookup_id", "posexplode(sets) AS (set_no, one)").select(*_SET, "one.*")
+    sets = Sized.of(sets, max_depth="coalesce(max(depth), 0)")
+    uses = sets.narrowed(sets.rows.select(*_SET, "depth", "parent", "clause", "is_wanted", "n_wanted"))
+    operands = checkpoint(uses.attach_to(_operand_holders(index, sets.rows), *_SET))
+    members = operands.where(F.col("depth") == sets.facts["max_depth"])
+    for depth in reversed(range(sets.facts["max_depth"])):
+        groups = uses.attach_to(checkpoint(_united(members)), *_SET)
+        members = groups.union(operands.where(F.col("depth") == depth))
+    return members.select("lookup_id", "course_id")
+
+
+def _united(members: DataFrame) -> DataFrame:
+    """``lookup_id, set_no, course_id`` for the groups whose sets have these ``members``."""
+    in_all = members.where("is_wanted").groupBy(*_IN_CLAUSE, "n_wanted").count().where("count = n_wanted")
+    in_clause = in_all.join(members.where("NOT is_wanted"), _IN_CLAUSE, "left_anti")
+    return in_clause.selectExpr("lookup_id", "parent AS set_no", "course_id").distinct()
+
+
+def _operand_holders(index: Index, sets: DataFrame) -> DataFrame:
+    """``lookup_id, set_no, course_id``, once for each course that holds an operand."""
+    keys = F.array_compact(F.transform("phrases", _joined_key)).alias("keys")
+    max_gap = F.expr(f"coalesce(max_gap, {DEFAULT_GAP}) AS max_gap")
+    asked = slotted(sets.where("phrases IS NOT NULL").select(*_SET, keys, "fields", "initial", max_gap))
     found = asked.attach_to(checkpoint(occurrences(index, asked)), "phrase").where(
         "array_contains(fields, field) AND (start = 0 OR NOT initial)"
     )
-    held = (
-        near_each_other(found.where("n_slots > 1"), ["lookup_id", "operand_no"])
-        .union(found.where("n_slots = 1").select("lookup_id", "operand_no", "course_id"))
-        .groupBy("lookup_id", "course_id")
-        .agg(F.expr("collect_set(string(operand_no)) AS held"))
-    )
-    return conditions.attach_to(held, "lookup_id").where(_IS_MET).select("lookup_id", "course_id")
+    lone = found.where("n_slots = 1").select(*_SET, "course_id")
+    return near_each_other(found.where("n_slots > 1"), _SET).union(lone).distinct()
 
 
 def _joined_key(parts: Column) -> Column:
