@@ -1,8 +1,8 @@
 """Nest the tags of one HTML page the way a browser does, as far as reading text requires.
 
-The standard library finds the tags. Void and raw-text elements, templates, implied and stray tags,
-unclosed formatting, content misplaced in tables and pages that end early are handled, at any depth.
-The result is a flat list of nodes, whose length is linear in the page's.
+Void and raw-text elements, templates, implied and stray tags, unclosed formatting, content misplaced
+in tables and pages that end early are handled, at any depth. The result is a flat list of nodes, whose
+length is linear in the page's.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Collection
 from html import unescape
 from html.entities import html5
-from html.parser import HTMLParser
 
 # Element categories of the HTML standard's parsing rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,6 +47,15 @@ _RAW_TEXT = _HIDDEN | {"textarea", "title"}
 _FOREIGN = ("math", "svg")
 _FRAME = frozenset(("html", "head", "body"))
 
+# A text and what ends it: a start tag, an end tag, a comment, or the page's end with whatever that cuts off.
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+>"""
+_TOKEN = re.compile(
+    rf"""([^<]*+(?:<(?![A-Za-z/!?])[^<]*+)*+)
+    (?: (<[A-Za-z]{_TAG_REST}) | </([A-Za-z][^\s/>]*+){_TAG_REST} | </>
+      | (<!--(?:-?>|.*?--!?>) | <(?!!--)[/!?](?!(?<=/)[A-Za-z])[^>]*+>) | .*+ )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_RAW_CONTENT = {tag: re.compile(rf"(?:[^<]++|<(?!/{tag}[\s/>]))*+", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
 _TAG_NAME = re.compile(r"<([^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
@@ -75,14 +83,14 @@ def _whole_entity(match: re.Match) -> str:
 class Element:
     """The node at place ``id``, whose content is the nodes after it and before ``stop``."""
 
-    id = stop = parent = None
-    is_open, n_folded = True, 0
-
     def __init__(self, start_tag: StartTag, depth: int):
-        self.tag, self.start_tag, self.depth, self.children = start_tag.tag, start_tag, depth, []
+        self.tag, self.start_tag, self.depth = start_tag.tag, start_tag, depth
+        self.children, self.is_open, self.n_folded = [], True, 0
+        self.id = self.stop = self.parent = None
 
 
 Nodes = list[Element | str | None]
+_ROOT = StartTag("<>")
 
 
 class Reader:
@@ -97,12 +105,21 @@ class Reader:
 
     def __call__(self, html: str) -> Nodes:
         """The root, then all elements, texts and comments (None). What the page's end cuts off is ignored."""
-        page = _Page(self)
-        page.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-        if page.cdata_elem:
-            page.handle_data(page.rawdata)
-        elif not re.match("<.", page.rawdata):
-            page.close()
+        page, html, at = _Page(self.wanted), html.replace("\r\n", "\n").replace("\r", "\n"), 0
+        while at < len(html):
+            token = _TOKEN.match(html, at)
+            (text, start, end, comment), at = token.groups(), token.end()
+            if text:
+                page.add_text(text)
+            if end:
+                page.end_tag(end.lower())
+            elif comment:
+                page.open[-1].children.append(())
+            elif start and (raw := page.start_tag(self.known.get(start) or self.start_tag(start))):
+                content = _RAW_CONTENT[raw].match(html, at)[0]
+                if content and raw not in _HIDDEN:
+                    page.add_text(content)
+                at += len(content)
         return _in_order(page.open[0])
 
     def start_tag(self, markup: str) -> StartTag:
@@ -134,40 +151,22 @@ def _in_order(root: Element) -> Nodes:
     return nodes
 
 
-class _Page(HTMLParser):
+class _Page:
     """The elements that are open while a page is read. They are also listed by tag, so no search walks them."""
 
-    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
-
-    def __init__(self, reader: Reader):
-        super().__init__()
-        self.reader, self.open = reader, [Element(reader.known.get("<>") or reader.start_tag("<>"), 0)]
+    def __init__(self, wanted: Collection[frozenset[str]]):
+        self.wanted, self.open = wanted, [Element(_ROOT, 0)]
         self.open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self.interrupted: list[Element] = []
 
-    def updatepos(self, start: int, end: int) -> int:
-        """Line numbers aren't needed, and counting them is slow."""
-        return end
-
-    def parse_html_declaration(self, start: int) -> int:
-        """Whatever else begins with ``<!`` ends at the next ``>``."""
-        return self.parse_bogus_comment(start)
-
-    def parse_starttag(self, start: int) -> int:
-        if (end := self.check_for_whole_start_tag(start)) >= 0:
-            markup = self.rawdata[start:end]
-            self._start(self.reader.known.get(markup) or self.reader.start_tag(markup))
-        return end
+    def add_text(self, text: str) -> None:
+        text = unescape(text) if "&" in text else text
+        if self.open[-1].tag not in _TABLE_FRAME or text.strip(" \t\n\f"):
+            if self.interrupted:
+                self._resume_formatting()
+            self._insert(text)
 
-    def handle_data(self, text: str) -> None:
-        if self.cdata_elem not in _HIDDEN and (self.open[-1].tag not in _TABLE_FRAME or text.strip(" \t\n\f")):
-            self._resume_formatting()
-            self._insert(unescape(text) if self.cdata_elem else text)
-
-    def handle_comment(self, text: str) -> None:
-        self.open[-1].children.append(())
-
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _FORMATTING:
             self._end_formatting(tag)
         elif self.open[-1].tag == tag:
@@ -176,10 +175,11 @@ class _Page(HTMLParser):
             # A stray </p> or </br> stands for an empty element; other stray tags leave no trace.
             self.open[-1].children += [()] * (tag in ("p", "br"))
 
-    def _start(self, start_tag: StartTag) -> None:
+    def start_tag(self, start_tag: StartTag) -> str | None:
+        """Open an element. Gives its tag if raw text follows."""
         tag = start_tag.tag
         if tag in _FRAME or tag in TABLE_PARTS and not self.open_by_tag["table"]:
-            return
+            return None
         is_foreign = tag in _FOREIGN or self.open_by_tag["svg"] or self.open_by_tag["math"]
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
@@ -198,8 +198,7 @@ class _Page(HTMLParser):
         element = self._push(start_tag)
         if tag in _VOID or start_tag.is_empty and is_foreign:
             self._end(element)
-        elif tag in (_HIDDEN if is_foreign else _RAW_TEXT):
-            self.set_cdata_mode(tag)
+        return tag if tag in (_HIDDEN if is_foreign else _RAW_TEXT) and element.is_open else None
 
     def _insert(self, node: Element | str) -> None:
         """What doesn't belong between the rows of a table goes before the table."""
@@ -213,7 +212,11 @@ class _Page(HTMLParser):
             siblings.insert(at, node)
 
     def _push(self, start_tag: StartTag) -> Element:
-        self._insert(element := Element(start_tag, len(self.open)))
+        element, parent = Element(start_tag, len(self.open)), self.open[-1]
+        if parent.tag in _TABLE_FRAME:
+            self._insert(element)
+        else:
+            parent.children.append(element)
         self.open.append(element)
         self.open_by_tag[element.tag].append(element)
         if element.tag in _CELLS:
@@ -253,7 +256,7 @@ class _Page(HTMLParser):
             self.interrupted += [inner] * (inner.tag in _FORMATTING)
         kept, seen, last_of = [], set(), {}
         for inner in reversed(self.interrupted):
-            traits = {(inner.tag, names) for names in self.reader.wanted if names <= inner.start_tag.names}
+            traits = {(inner.tag, names) for names in self.wanted if names <= inner.start_tag.names}
             if traits <= seen:
                 last_of[inner.tag].n_folded += 1 + inner.n_folded
             else:

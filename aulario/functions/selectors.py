@@ -75,10 +75,21 @@ class Page:
         return f"nodes[aggregate(array_repeat(0, {node}.depth), {node}.parent, {climb})]"
 
     def elements(self, selector: Selector) -> str:
-        """All such elements of the page, in order."""
-        found = f"filter(nodes, node -> {self.matches(selector, 'node')})"
+        """All such elements of the page, in order. Most nodes are ruled out on one class or the tag, which is cheap."""
+        if selector.classes:
+            names, test = "classes", f"contains(own, {literal(f' {selector.classes.split()[-1]} ')})"
+        else:
+            names, test = "tags", " OR ".join(f"own = {literal(tag)}" for tag in selector.tags.split()) or "true"
+        places = f"array_remove(transform(names.{names}, (own, at) -> IF({test}, at, 0)), 0)"
+        found = f"filter(transform({places}, at -> nodes[at]), node -> {self.matches(selector, 'node')})"
         return self.lists.setdefault(found, f"elements_{len(self.lists)}")
 
+    def listing(self) -> list[str]:
+        """The SQL, if any is needed, that adds the ``lists`` as columns."""
+        lists = ", ".join(f"{found} AS {name}" for found, name in self.lists.items())
+        names = "array(struct(nodes.tag AS tags, nodes.classes AS classes))"
+        return [f"inline(transform({names}, names -> struct({lists})))"] if lists else []
+
     def all_in(self, scope: str | None, selector: Selector) -> str:
         """The matching descendants of ``scope``, in order."""
         found = self.elements(selector)

@@ -34,7 +34,7 @@ def read_nodes(parsed: DataFrame, layout: Layout, base_url: str = "url") -> Data
     """Add one column per rule of ``layout`` to pages that have their ``nodes``."""
     page = Page(base_url)
     record = page.record(layout)
-    listed = parsed.selectExpr("*", *(f"{found} AS {name}" for found, name in page.lists.items()))
+    listed = parsed.selectExpr("*", *page.listing())
     # As generated columns, the values aren't copied into later filters and worked out again there.
     return listed.selectExpr("*", f"inline(array({record}))").drop(*page.lists.values())
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from aulario.functions.markup import Reader
 from aulario.functions.selectors import Selector, Text
 from aulario.operators import records
 from aulario.plans import extraction
@@ -81,13 +82,14 @@ def test_rejected_records_are_written_apart_with_their_reason(spark, tmp_path):
     ]
 
 
-def test_a_page_that_cannot_be_read_does_not_stop_the_job(spark):
-    class Fragile(Text):
-        def read(self, scope, base_url):
-            return str(1 / int(super().read(scope, base_url)))
+def test_a_page_that_cannot_be_read_does_not_stop_the_job(spark, monkeypatch):
+    class Fragile(Reader):
+        def __call__(self, html):
+            return 1 / 0 if "Roto" in html else super().__call__(html)
 
-    captures = frame(spark, "detail_pages", [samples.capture(1, "a", 0, "0"), samples.capture(2, "b", 0, "2")])
-    gated = records.course_records(captures, {"title": Fragile(Selector("h1"))})
+    monkeypatch.setattr("aulario.operators.extraction.Reader", Fragile)
+    captures = frame(spark, "detail_pages", [samples.capture(1, "a", 0, "Roto"), samples.capture(2, "b", 0, "Sano")])
+    gated = records.course_records(captures, {"title": Text(Selector("h1"))})
     assert values(gated, "status", "reason") == [("error", "ZeroDivisionError('division by zero')"), ("saved", None)]
 
 
