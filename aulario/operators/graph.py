@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.partitioning import Sized
+from aulario.operators.partitioning import Sized, tiled_join
 from aulario.sources.scratch import checkpoint, counted, measure
 
 MAX_TASK_EDGES = 1_000_000
@@ -24,14 +24,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """``source, target, hops`` for every node that another reaches.
 
     Paths of up to twice the known length begin with a path of exactly that length, so the reach
-    doubles with every step.
+    doubles with every step. The paths through a hub are joined in tiles.
     """
     paths = edges.where("source != target").selectExpr("source", "target", "1 AS hops")
     (paths, n_longest), reach = counted(paths), 1
     while n_longest:
         heads = paths.where(f"hops = {reach}").selectExpr("source", "target AS via")
         tails = paths.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
-        longer = heads.join(tails, "via").where("source != target").drop("via")
+        longer = tiled_join(heads, tails, ["via"], salt_by="source").where("source != target").drop("via")
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
         reach *= 2
         paths, facts = measure(shortest, n_longest=f"count_if(hops = {reach})")

@@ -1,7 +1,8 @@
 """Ranked search with whole passages as requests, pruned exactly (MaxScore; Turtle and Flood, 1995).
 
 A passage holds common words, so nearly every document matches it. But those words weigh little: once
-some documents are known to reach a score, a document without enough of the rarer words can't.
+some documents are known to reach a score, a document without enough of the rarer words can't. Each
+step sieves the hits by its own words, so none shuffles them all.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ def search_passages(index: Index, passages: DataFrame, key: str, k: int = 20) ->
     if k < 0:
         return top(relevance.scores(key).drop("n_held"), [key], by_relevance(), k)
     words = split_by_weight(relevance, key, k).rows
-    partial = relevance.asking(words.where("NOT is_minor")).scores(key, "needed")
+    partial = relevance.narrowed_to(words.where("NOT is_minor")).scores(key, "needed")
     contenders = checkpoint(partial.where("score <= needed"))
-    rest = _contributions(relevance.asking(words.where("is_minor")), contenders, key)
-    return top(_summed(contenders.select(*rest.columns).union(rest), key), [key], by_relevance(), k)
+    minor = relevance.narrowed_to(words.where("is_minor"))
+    held = minor.asked.attach_to(contenders.select(key, "course_id"), key).join(minor.hits, ["phrase", "course_id"])
+    parts = contenders.select(key, "course_id", "score").union(held.selectExpr(key, "course_id", CONTRIBUTION))
+    return top(parts.groupBy(key, "course_id").agg(F.sum("score").alias("score")), [key], by_relevance(), k)
 
 
 def split_by_weight(relevance: Relevance, key: str, k: int) -> Sized:
@@ -56,16 +59,6 @@ def _bars(relevance: Relevance, key: str, k: int) -> DataFrame:
     n_rarer = f"sum(n_courses) OVER (PARTITION BY {key} ORDER BY n_courses, phrase) - n_courses AS n_rarer"
     rarest = relevance.asked.rows.selectExpr("*", n_rarer)
     rarest = rarest.where(f"n_rarer < {k:d} OR n_rarer + n_courses <= {TRIED_POSTINGS * k}")
-    tried = top(relevance.asking(rarest).scores(key), [key], by_relevance(), TRIED_DOCUMENTS * k)
-    ranked = top(_summed(_contributions(relevance, tried, key), key), [key], by_relevance(), k)
+    tried = top(relevance.narrowed_to(rarest).scores(key), [key], by_relevance(), TRIED_DOCUMENTS * k)
+    ranked = top(relevance.scores_in(tried, key), [key], by_relevance(), k)
     return ranked.where(f"rank = {k:d}").selectExpr(key, "score AS bar")
-
-
-def _contributions(relevance: Relevance, pairs: DataFrame, key: str) -> DataFrame:
-    """What each asked word adds in the given pairs of a passage and a document."""
-    held = relevance.asked.attach_to(pairs.select(key, "course_id"), key).join(relevance.hits, ["phrase", "course_id"])
-    return held.selectExpr(key, "course_id", f"{CONTRIBUTION} AS score")
-
-
-def _summed(contributions: DataFrame, key: str) -> DataFrame:
-    return contributions.groupBy(key, "course_id").agg(F.sum("score").alias("score"))
