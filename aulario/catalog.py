@@ -20,17 +20,8 @@ from aulario.operators import changes, lookups, ranking, records, similarity, th
 from aulario.operators.changes import Delta
 from aulario.operators.constraints import screen
 from aulario.operators.expressions import lookup_expression, read_conditions
-from aulario.operators.index import (
-    BLOCK,
-    Index,
-    block_peaks,
-    build_index,
-    scan_index,
-    summed,
-    summed_frequencies,
-    term_shares,
-)
-from aulario.operators.partitioning import Sized
+from aulario.operators.index import Index, block_peaks, build_index, length_totals, scan_index, summed, term_frequencies
+from aulario.operators.partitioning import Sized, deal
 from aulario.operators.search import DEFAULT_TOP_K, Searches
 from aulario.operators.similarity import StopWords
 from aulario.operators.single_search import search_once
@@ -38,30 +29,33 @@ from aulario.operators.snippets import search_snippets
 from aulario.operators.substrings import lookup_substring
 from aulario.operators.thesaurus import Thesaurus
 from aulario.session import concurrently
+from aulario.sources.ranges import Table
 from aulario.sources.schemas import SCHEMAS
 from aulario.sources.scratch import checkpoint, measure
-from aulario.sources.store import Snapshot, Store, Table, Transaction
+from aulario.sources.store import Snapshot, Store, Transaction
 from aulario.sources.tables import one_row
 
 logger = logging.getLogger(__name__)
 
+# Courses and their index lie in ranges of ids. The statistics are kept for each range, and rewritten with it.
 COURSES = Table("courses", SCHEMAS["courses"], ("course_id",), sort_by=("url",))
+DICTIONARY = Table("dictionary", "term string, n_courses bigint", sort_by=("term",))
+PEAKS = Table("peaks", "term string, block bigint, tf int, dl bigint", sort_by=("term", "block"))
 POSTINGS = Table(
     "postings",
     "term string, course_id bigint, field string, positions array<int>, dl bigint, tf int",
     ("course_id",),
     sort_by=("term", "course_id"),
+    summaries=((DICTIONARY, term_frequencies), (PEAKS, block_peaks)),
 )
-LENGTHS = Table("lengths", "course_id bigint, dl bigint, terms array<string>", ("course_id",), sort_by=("course_id",))
 TOTALS = Table("totals", "n_docs bigint, total_tokens bigint")
-# A commit appends only what it changes: the courses that each term gains or loses, and the peaks of new postings.
-DICTIONARY = Table("dictionary", "term string, n_courses bigint", sort_by=("term",), fold=summed_frequencies)
-PEAKS = Table("peaks", "term string, block bigint, tf int, dl bigint", sort_by=("term", "block"), fold=block_peaks)
-INDEX_TABLES = (POSTINGS, LENGTHS, TOTALS, DICTIONARY, PEAKS)
+LENGTHS = Table(
+    "lengths", "course_id bigint, dl bigint", ("course_id",), ("course_id",), summaries=((TOTALS, length_totals),)
+)
 TERMS = Table("terms", SCHEMAS["terms"], ("term_id",))
 SYNONYMS = Table("synonyms", SCHEMAS["synonyms"], ("term_id",))
 # Rows that were set aside, as JSON, under the name of their source and their key there.
-REFUSED = Table("refused", "source string, row_key string, reason string, row string", ("source", "row_key"))
+REFUSED = Table("refused", "source string, row_key string, reason string, row string", ("row_key", "source"))
 # Per URL, the newest changes and capture applied, by which late and repeated ones are recognised.
 APPLIED_CHANGES = Table("applied_changes", "url string, upsert_id bigint, delete_id bigint", ("url",), ("url",))
 APPLIED_CAPTURES = Table("applied_captures", "url string, fetched_at timestamp, capture_id bigint", ("url",), ("url",))
@@ -167,8 +161,8 @@ def exists(snapshot: Snapshot) -> bool:
 
 def revision(snapshot: Snapshot) -> int:
     """A number that changes whenever anyone writes courses or their index."""
-    parts = [snapshot.parts.get(table.name) for table in (COURSES, LENGTHS)]
-    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:7])
+    files = [snapshot.ranges.get(table.name) for table in (COURSES, LENGTHS)]
+    return int.from_bytes(hashlib.sha256(repr(files).encode()).digest()[:7])
 
 
 def create(
@@ -186,7 +180,7 @@ def create(
     if exists(store.snapshot()):
         return
     with store.transaction() as commit:
-        commit.declare(COURSES, *INDEX_TABLES, TERMS, SYNONYMS, REFUSED)
+        commit.declare(COURSES, POSTINGS, LENGTHS, TERMS, SYNONYMS, REFUSED)
         commit.marks.update(last_course_id=0, last_term_id=0, last_synonym_id=0)
         loads = []
         if courses is not None:
@@ -251,14 +245,17 @@ def merge(commit: Transaction, batch: changes.Batch, order: Sequence[str] = ("ur
     return delta
 
 
-def write_delta(commit: Transaction, delta: Delta, ended_lengths: DataFrame | None = None) -> None:
+def write_delta(commit: Transaction, delta: Delta, reworded: Delta | None = None) -> None:
     """Change the courses and their index. Only the added rows are indexed.
 
-    A caller that knows the ``dl`` and ``terms`` of the ended courses gives them, and then no stored row is read.
+    A caller that knows which part of the change has ``reworded`` a course spares the index the rest.
     """
-    ended_lengths = ended_lengths or _lengths_of(commit, delta.ended)
-    commit.delete(delta.ended.rows, COURSES, POSTINGS, LENGTHS)
-    _add_courses(commit, delta.rows, ended_lengths)
+    indexed = reworded or delta
+    concurrently(
+        commit.root.spark,
+        lambda: commit.merge(COURSES, delta.rows, delta.ended),
+        lambda: _index(commit, indexed.rows, indexed.ended),
+    )
     commit.marks["last_course_id"] = delta.last_id
 
 
@@ -266,19 +263,10 @@ def repair_index(commit: Transaction, course_ids: DataFrame) -> None:
     """Index these courses anew from the catalog, which stays as it is. Ids that it lacks leave the index."""
     ids = Sized.of(course_ids.select("course_id"), highest="max(course_id)")
     if ids.n_rows:
-        ended_lengths = _lengths_of(commit, ids)
-        commit.delete(ids.rows, POSTINGS, LENGTHS)
-        _index(commit, ids.matching(commit.read(COURSES), "course_id"), ended_lengths)
+        _index(commit, ids.matching(commit.read(COURSES), "course_id"), ids)
         commit.marks["last_course_id"] = max(commit.marks["last_course_id"], ids.facts["highest"])
 
 
-def rebuild_index(commit: Transaction) -> None:
-    """Index all courses anew. That tightens score bounds after many changes, and updates an older layout."""
-    for table in INDEX_TABLES:
-        commit.parts[table.name], commit.schemas[table.name] = [], table.schema
-    _index(commit, commit.read(COURSES))
-
-
 def seed_thesaurus(commit: Transaction, edits: DataFrame) -> Thesaurus:
     """Apply the ``add`` edits and return the headwords and synonyms that were new."""
     edits = thesaurus.with_edit_refusals(edits)
@@ -307,18 +295,10 @@ def set_aside(commit: Transaction, source: str, rows: DataFrame, key: str) -> No
 
 
 def _stored_index(snapshot: Snapshot) -> Index:
-    if any(snapshot.schemas.get(table.name) != table.schema for table in INDEX_TABLES):
-        raise ValueError(f"The index at {snapshot.root.uri} has an older layout. Run: aulario reindex")
-    totals = snapshot.read(TOTALS)
-    if not snapshot.parts[TOTALS.name]:
-        totals = one_row(snapshot.root.spark, TOTALS.schema, n_docs=0, total_tokens=0)
+    totals = snapshot.read(TOTALS) if snapshot.n_filled(TOTALS) == 1 else summed(snapshot.read(TOTALS))
     return Index(snapshot.read(POSTINGS), snapshot.read(LENGTHS), totals, *map(snapshot.read, (DICTIONARY, PEAKS)))
 
 
-def _lengths_of(snapshot: Snapshot, course_ids: Sized) -> DataFrame:
-    return course_ids.matching(_stored_index(snapshot).lengths, "course_id")
-
-
 def _stored_thesaurus(snapshot: Snapshot) -> Thesaurus:
     return Thesaurus(snapshot.read(TERMS), snapshot.read(SYNONYMS))
 
@@ -327,39 +307,19 @@ def _load_courses(commit: Transaction, courses: DataFrame) -> None:
     screened = screen(courses, "course_id", unique=["url"], required=["title"])
     if not screened.all_pass:
         set_aside(commit, COURSES.name, screened.rows, "course_id")
-    _add_courses(commit, screened.accepted)
-    commit.marks["last_course_id"] = screened.highest_id
+    write_delta(commit, Delta(None, screened.accepted, screened.highest_id))
 
 
-def _add_courses(commit: Transaction, courses: DataFrame, ended_lengths: DataFrame | None = None) -> None:
+def _index(commit: Transaction, courses: DataFrame, ended: Sized | None) -> None:
+    """Take the ``ended`` ids out of the index, and put ``courses`` in. A change is dealt out to all cores first."""
+    added = build_index(deal(courses, "course_id") if ended else courses)
     concurrently(
-        courses.sparkSession, lambda: _index(commit, courses, ended_lengths), lambda: commit.append(COURSES, courses)
+        courses.sparkSession,
+        lambda: commit.merge(POSTINGS, added.postings, ended),
+        lambda: commit.merge(LENGTHS, added.lengths, ended),
     )
 
 
-def _index(commit: Transaction, courses: DataFrame, ended_lengths: DataFrame | None = None) -> None:
-    """Append the index entries of ``courses``, and take the courses of ``ended_lengths`` out of the statistics."""
-    spark, added = courses.sparkSession, build_index(courses)
-
-    def write_postings() -> None:
-        commit.append(PEAKS, block_peaks(commit.append(POSTINGS, added.postings).selectExpr("*", BLOCK)))
-
-    def write_statistics() -> None:
-        new, old = concurrently(
-            spark, lambda: commit.append(LENGTHS, added.lengths), lambda: ended_lengths and checkpoint(ended_lengths)
-        )
-        totals, shares = commit.read(TOTALS).union(new.selectExpr("1L", "dl")), term_shares(new)
-        if old:
-            totals, shares = totals.union(old.selectExpr("-1L", "-dl")), shares.union(term_shares(old, -1))
-        concurrently(
-            spark,
-            lambda: commit.replace(TOTALS, summed(totals)),
-            lambda: commit.append(DICTIONARY, summed_frequencies(shares)),
-        )
-
-    concurrently(spark, write_postings, write_statistics)
-
-
 def _load_thesaurus(commit: Transaction, given: Thesaurus, keep_orphans: bool) -> None:
     spark = given.terms.sparkSession
     terms, synonyms = concurrently(
@@ -401,8 +361,7 @@ def _merge_once(
     commit: Transaction, net: DataFrame, applied: Table, unspent: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Merge the net changes that are ``unspent``, given what ``applied`` records for their URLs."""
-    batch, has_history = changes.Batch.of(net), applied.name in commit.parts
-    commit.declare(applied)
-    if has_history:
+    batch = changes.Batch.of(net)
+    if commit.n_filled(applied):
         batch = changes.Batch.of(unspent(batch.rows, batch.matching(commit.read(applied))))
     concurrently(net.sparkSession, lambda: merge(commit, batch), lambda: commit.upsert(applied, batch.rows))

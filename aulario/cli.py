@@ -55,12 +55,6 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         load_crawl(Store(spark, args.store), *read_crawl(spark, args.data_dir, args.pages, args.save_html))
 
 
-def _reindex(spark: SparkSession, args: argparse.Namespace) -> None:
-    _create(spark, args)
-    with Store(spark, args.store).transaction() as commit:
-        catalog.rebuild_index(commit)
-
-
 def _save(spark: SparkSession, args: argparse.Namespace) -> None:
     fields = dict(field.partition("=")[::2] for field in args.fields)
     print(json.dumps(save_record(Store(spark, args.store), **fields).asDict()))
@@ -126,7 +120,6 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("create", _create, "create an empty catalog, unless there is one")
-    command("reindex", _reindex, "build the index anew from the stored courses")
 
     load = command("load", _load, "load captured listing and course pages")
     load.add_argument("data_dir")

@@ -11,9 +11,10 @@ from aulario.operators import audits, changes, records
 from aulario.operators.listings import MAX_PAGES, crawl_links
 from aulario.operators.partitioning import Sized
 from aulario.session import concurrently
+from aulario.sources.ranges import Table
 from aulario.sources.schemas import RECORD_COLUMNS
 from aulario.sources.scratch import checkpoint
-from aulario.sources.store import Snapshot, Table, Transaction
+from aulario.sources.store import Snapshot, Transaction
 
 CRAWLS = Table(
     "crawls",

@@ -37,12 +37,12 @@ class Batch:
 
 @dataclass(frozen=True)
 class Delta:
-    """One change to the catalog: the ``ended`` course ids go, and then ``rows`` are added.
+    """One change to the catalog: the ``ended`` course ids, if any, go, and then ``rows`` are added.
 
     ``last_id`` is the highest id ever given, counting those of ``rows``.
     """
 
-    ended: Sized
+    ended: Sized | None
     rows: DataFrame
     last_id: int
 

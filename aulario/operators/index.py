@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scoring import bm25_idf
@@ -29,24 +29,24 @@ class Index:
 
     ``postings`` has ``term, course_id, field, positions, dl, tf``. It repeats the course's length ``dl``, and
     a term's first posting in a course has its count ``tf`` over all fields, the others 0. So a word is scored
-    without a join, a shuffle or its positions. ``lengths`` has ``course_id, dl`` and the distinct ``terms``,
-    which is what leaves the statistics with a course. ``totals`` is the one row ``n_docs, total_tokens``.
-
-    A stored index also has a ``dictionary``, whose rows ``term, n_courses`` add up to each term's number of
-    courses, and the ``block_peaks`` of all postings. Any other works both out when they are needed.
+    without a join, a shuffle or its positions. ``lengths`` has ``course_id, dl``, and ``totals`` is the one row
+    ``n_docs, total_tokens``. The ``dictionary``'s rows ``term, n_courses`` add up to each term's number of courses.
+    Only a stored index has the ``block_peaks`` of its postings.
     """
 
     postings: DataFrame
     lengths: DataFrame
     totals: DataFrame
-    dictionary: DataFrame | None = None
+    dictionary: DataFrame
     peaks: DataFrame | None = None
 
     @classmethod
-    def over(cls, postings: DataFrame, lengths: DataFrame) -> Index:
-        """An index whose totals are summed from its lengths."""
-        totals = summed(lengths.selectExpr("1L AS n_docs", "dl AS total_tokens"))
-        return cls(postings, lengths, totals)
+    def over(cls, postings: DataFrame, courses: DataFrame, fields: Sequence[str]) -> Index:
+        """An index whose statistics are read off the text when they are needed."""
+        texts = spread(courses, "course_id").select("course_id", F.concat_ws(" ", *fields).alias("text"))
+        lengths = texts.select("course_id", token_count(F.col("text")).cast("bigint").alias("dl"))
+        terms = texts.select(F.explode(F.array_distinct(tokens("text"))).alias("term"))
+        return cls(postings, lengths, length_totals(lengths), terms.selectExpr("term", "1L AS n_courses"))
 
     @property
     def knows_following(self) -> bool:
@@ -75,15 +75,16 @@ class Index:
 
     def frequencies(self, wanted: TermFilter) -> DataFrame:
         """``term, n_courses`` for the wanted terms that some course holds."""
-        return summed_frequencies(wanted(self.dictionary or term_shares(self.lengths)))
+        return wanted(self.dictionary).groupBy("term").agg(F.sum("n_courses").alias("n_courses")).where("n_courses > 0")
 
     def without(self, course_ids: DataFrame) -> Index:
         """The index after these courses are removed. No text is read."""
-        removed = self.lengths.join(course_ids, "course_id", "left_semi")
+        removed, hits = (rows.join(course_ids, "course_id", "left_semi") for rows in (self.lengths, self.word_hits))
         return Index(
             postings=self.postings.join(course_ids, "course_id", "left_anti"),
             lengths=self.lengths.join(course_ids, "course_id", "left_anti"),
             totals=summed(self.totals.union(removed.selectExpr("-1L", "-dl"))),
+            dictionary=self.dictionary.union(hits.selectExpr("term", "-1L")),
         )
 
     def plus(self, other: Index) -> Index:
@@ -93,6 +94,7 @@ class Index:
             postings=self.postings.select(*shared).union(other.postings.select(*shared)),
             lengths=self.lengths.unionByName(other.lengths),
             totals=summed(self.totals.unionByName(other.totals)),
+            dictionary=self.dictionary.union(other.dictionary),
         )
 
 
@@ -123,7 +125,7 @@ def build_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> I
         .selectExpr("*", "bigint(size(sorted)) AS dl", f"{starts} AS starts")
         .selectExpr("*", f"inline(transform(slice(starts, 1, greatest(size(starts) - 1, 0)), {posting}))")
     )
-    return Index.over(postings.select(*_POSTING, "tf"), _lengths(courses, fields))
+    return Index.over(postings.select(*_POSTING, "tf"), courses, fields)
 
 
 def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> Index:
@@ -134,32 +136,26 @@ def scan_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> In
     shifted = [F.expr(f"slice(tokens, {n}, size(tokens))").alias(name) for n, name in enumerate(FOLLOWING, 2)]
     runs = F.posexplode(F.arrays_zip(F.col("tokens").alias("term"), *shifted)).alias("pos", "run")
     postings = field_tokens(courses, fields).select("*", runs).selectExpr("*", "run.*", "array(pos) AS positions")
-    return Index.over(postings.select(*_POSTING, *FOLLOWING), _lengths(courses, fields))
-
-
-def length_and_terms(fields: Sequence[str] = INDEXED_FIELDS) -> list[Column]:
-    """A course's ``dl`` and ``terms``, as an index has them in its ``lengths``."""
-    text = F.concat_ws(" ", *fields)
-    return [token_count(text).cast("bigint").alias("dl"), F.array_distinct(tokens(text)).alias("terms")]
+    return Index.over(postings.select(*_POSTING, *FOLLOWING), courses, fields)
 
 
-def term_shares(lengths: DataFrame, sign: int = 1) -> DataFrame:
-    """The rows ``term, n_courses`` that these courses add to a dictionary, or with a ``sign`` of -1 take from it."""
-    return lengths.selectExpr("explode(terms) AS term", f"{sign:d}L AS n_courses")
+def length_totals(lengths: DataFrame, *by: str) -> DataFrame:
+    """``n_docs, total_tokens`` of all courses, or of each group."""
+    return lengths.groupBy(*by).agg(F.expr("count(*) AS n_docs"), F.expr("coalesce(sum(dl), 0) AS total_tokens"))
 
 
-def summed_frequencies(shares: DataFrame) -> DataFrame:
-    """One row ``term, n_courses`` for each term whose shares don't cancel out."""
-    return shares.groupBy("term").agg(F.sum("n_courses").alias("n_courses")).where("n_courses != 0")
+def term_frequencies(postings: DataFrame, *by: str) -> DataFrame:
+    """``term, n_courses`` over all postings, or in each group."""
+    return postings.where("tf > 0").groupBy(*by, "term").agg(F.count("*").alias("n_courses"))
 
 
-def block_peaks(hits: DataFrame) -> DataFrame:
+def block_peaks(postings: DataFrame, *by: str) -> DataFrame:
     """``term, block, tf, dl``: for each count that a term has in a block, the shortest course with that count.
 
-    One of these is the term's strongest in the block, whatever the catalog's mean length becomes. When
-    courses leave, the peaks remain upper bounds.
+    One of these is the term's strongest in the block, whatever the catalog's mean length becomes.
     """
-    return hits.where("tf > 0").groupBy("term", "block", "tf").agg(F.min("dl").alias("dl"))
+    hits = postings.where("tf > 0").selectExpr("*", BLOCK)
+    return hits.groupBy(*by, "term", "block", "tf").agg(F.min("dl").alias("dl"))
 
 
 def index_stats(index: Index) -> DataFrame:
@@ -227,10 +223,6 @@ def field_tokens(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) ->
     )
 
 
-def _lengths(courses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return spread(courses, "course_id").select("course_id", *length_and_terms(fields))
-
-
 def summed(shares: DataFrame) -> DataFrame:
     """The one row of totals that rows of ``n_docs, total_tokens`` add up to."""
     return shares.selectExpr(

@@ -46,7 +46,7 @@ class Relevance:
 
         Without those, a stored index has all that single words need, and none of their postings is read yet.
         """
-        if index.dictionary is None or per_hit or asked.facts["n_single_prefixes"]:
+        if index.peaks is None or per_hit or asked.facts["n_single_prefixes"]:
             steps = [lambda: _counted(index, asked, per_hit)]
         else:
             words, longer = by_length(asked)

@@ -34,6 +34,11 @@ class Location:
         file_system, path = self._resolve()
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder."""
+        file_system, path = self._resolve()
+        return {status.getPath().getName(): status.getLen() for status in file_system.listStatus(path)}
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)

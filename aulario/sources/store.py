@@ -1,98 +1,54 @@
 """Parquet tables that change together or not at all.
 
-Spark writes each change to a new folder under ``data/``. A numbered file under ``versions/`` lists
-the folders that make up every table, and writing that file is the commit. A job that stops earlier
-leaves the last version whole, and a change costs as much as the rows that it touches.
+A change is an anti join and a union over the key ranges that it touches, which Spark writes to a new
+folder under ``data/``. A numbered file under ``versions/`` lists the files of every table, and writing
+that file is the commit. A job that stops earlier leaves the last version whole, and reading is a plain scan.
 
-There is one writer at a time. Nothing is ever overwritten or removed; ``Store.unused_folders``
-tells a retention job what it may clear.
+There is one writer at a time. Nothing is ever overwritten or removed; ``Store.unused_files`` tells a
+retention job what it may clear.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from functools import reduce
-from threading import Lock
+from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.operators.partitioning import Sized
+from aulario.session import concurrently
 from aulario.sources.files import Location
-from aulario.sources.schemas import column_types
-from aulario.sources.tables import no_rows
+from aulario.sources.ranges import Range, Table, cuts, in_order, scan, write_ranges, write_whole
 
-MAX_PARTS = 8
-# A part of a sorted table is cut into ranges once it is too large to read whole for one key.
-MIN_RANGED_BYTES, FILE_BYTES = 8 << 20, 64 << 20
-
-
-@dataclass(frozen=True)
-class Table:
-    """A stored table. Rows are replaced and deleted by ``key``, looked up by ``sort_by`` and added up by ``fold``."""
-
-    name: str
-    schema: str
-    key: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
-
-    @property
-    def columns(self) -> list[str]:
-        return list(column_types(self.schema))
-
-
-@dataclass(frozen=True)
-class Part:
-    """One change: the folder of the rows it adds, and that of the keys whose older rows it ends."""
-
-    rows: str | None
-    ends: str | None
-    size: int
+# A range that outgrows this size is cut into ranges of half of it.
+FILE_BYTES = 64 << 20
+_SMALL_TABLE_FILES = 8
 
 
 class Snapshot:
     """All tables of a store at one version. ``marks`` holds counters saved along with them."""
 
     def __init__(self, root: Location, version: int):
-        self.root, self.version = root, version
-        saved = json.loads(_version_file(root, version).read_text()) if version else {}
+        self.root, self.data, self.version = root, root / "data", version
+        saved = json.loads(_version_file(root, version).read_text()) if version else {"ranges": {}}
+        if "ranges" not in saved:
+            raise ValueError(f"{root.uri} was written before release 0.4. Load its courses into a new store.")
         self.marks: dict[str, int] = saved.get("marks", {})
         self.schemas: dict[str, str] = saved.get("schemas", {})
-        self.parts: dict[str, list[Part]] = {
-            name: [Part(**part) for part in parts] for name, parts in saved.get("parts", {}).items()
-        }
+        self.ranges = {name: [Range(*one) for one in ranges] for name, ranges in saved["ranges"].items()}
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return self._live_rows(table, self.parts.get(table.name, []))
-
-    def _scan(self, table: Table, folder: str) -> DataFrame:
-        return self.root.spark.read.schema(table.schema).parquet((self.root / "data" / folder).uri)
-
-    def _stacked(self, table: Table, folders: list[str | None]) -> DataFrame:
-        scans = [
-            self._scan(table, folder).selectExpr("*", f"{part_no} AS part_no")
-            for part_no, folder in enumerate(folders)
-            if folder
-        ]
-        if not scans:
-            return no_rows(self.root.spark, f"{table.schema}, part_no int")
-        return reduce(DataFrame.union, scans)
-
-    def _live_rows(self, table: Table, parts: list[Part]) -> DataFrame:
-        rows = self._stacked(table, [part.rows for part in parts])
-        if any(part.ends for part in parts[1:]):
-            ended = self._stacked(table, [None, *(part.ends for part in parts[1:])])
-            # Columns to look rows up by are never null. Plain equality lets a filter on them prune both sides.
-            signs = {name: "=" if name in table.sort_by else "<=>" for name in table.key}
-            same_key = " AND ".join(f"kept.{name} {sign} ended.{name}" for name, sign in signs.items())
-            later = F.expr(f"{same_key} AND ended.part_no > kept.part_no")
-            rows = rows.alias("kept").join(ended.alias("ended"), later, "left_anti")
-        return rows.drop("part_no")
+        return scan(self.data, table, self.ranges.get(table.name, []))
+
+    def n_filled(self, table: Table) -> int:
+        """How many of the table's ranges have been written."""
+        return sum(bool(one.path) for one in self.ranges.get(table.name, []))
 
 
 class Transaction(Snapshot):
@@ -100,79 +56,96 @@ class Transaction(Snapshot):
 
     def __init__(self, root: Location, version: int):
         super().__init__(root, version)
-        self._locks: dict[str, Lock] = {}
+        self._locks: dict[str, RLock] = {}
 
     def declare(self, *tables: Table) -> None:
-        """Create tables, empty, where they are absent. A stored schema can't be changed."""
+        """Create tables and their summaries, empty, where they are absent. A stored schema can't be changed."""
         for table in tables:
-            self.parts.setdefault(table.name, [])
+            self.ranges.setdefault(table.name, [Range()])
             if self.schemas.setdefault(table.name, table.schema) != table.schema:
                 raise ValueError(f"Table {table.name} is stored as: {self.schemas[table.name]}")
+            self.declare(*dict(table.summaries))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows. Like ``upsert`` and ``replace``, returns the written copy of them."""
-        return self._add(table, self._write(table, rows), None)
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows in place of the stored ones with the same keys."""
-        folder = self._write(table, rows)
-        return self._add(table, folder, folder)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows."""
+        self.merge(table, rows, None)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._write(table, rows)
-        self.parts[table.name] = []
-        return self._add(table, folder, None)
+        self.ranges.update({emptied.name: [Range()] for emptied in (table, *dict(table.summaries))})
+        self.append(table, rows)
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in place of the stored ones with the same keys, and return a saved copy of them."""
+        with self._lock(table):
+            if not self.n_filled(table):
+                self.append(table, rows)
+                return self.read(table)
+            saved = Sized.of(table.typed(rows))
+            if saved.n_rows:
+                self.merge(table, saved.rows, saved)
+            return saved.rows
 
     def delete(self, keys: DataFrame, *tables: Table) -> None:
         """Remove the rows with these keys from tables that have the same key columns."""
-        folder = self._write_folder(f"{tables[0].name}-ended", keys.select(*tables[0].key))
-        for table in tables:
-            self.parts.setdefault(table.name, []).append(Part(None, folder, self._size(folder)))
-
-    def _add(self, table: Table, folder: str, ends: str | None) -> DataFrame:
-        with self._locks.setdefault(table.name, Lock()):
-            self.parts.setdefault(table.name, []).append(Part(folder, ends, self._size(folder)))
-            if len(self.parts[table.name]) > MAX_PARTS:
-                self._compact(table)
-        return self._scan(table, folder)
-
-    def _compact(self, table: Table) -> None:
-        """Merge the newest parts. A large part is rewritten only once later ones outweigh it."""
-        parts = self.parts[table.name]
-        sizes = [part.size for part in parts]
-        outweighed = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
-        first = next(outweighed, len(parts) - 2)
-        rows, ends = self._write(table, table.fold(self._live_rows(table, parts[first:]))), None
-        if first and any(part.ends for part in parts[first:]):
-            ended = self._stacked(table, [part.ends for part in parts[first:]])
-            ends = self._write_folder(f"{table.name}-ended", ended.select(*table.key).distinct())
-        parts[first:] = [Part(rows, ends, self._size(rows))]
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        self.declare(table)
-        fields = column_types(table.schema).items()
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in fields))
-        if not table.sort_by:
-            return self._write_folder(table.name, rows)
-        folder = self._write_folder(table.name, rows.sortWithinPartitions(*table.sort_by))
-        if (size := self._size(folder)) < MIN_RANGED_BYTES:
-            return folder
-        # Ranges are found by sampling. Sampling the written copy spares computing the rows twice.
-        n_files = max(size // FILE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-        ranges = self._scan(table, folder).repartitionByRange(n_files, *table.sort_by)
-        # Parquet's Bloom filters let lookups by key skip files too, although the rows lie in another order.
-        options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.key if name not in table.sort_by}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        return self._write_folder(table.name, ranges.sortWithinPartitions(*table.sort_by), **options)
-
-    def _write_folder(self, label: str, rows: DataFrame, **options: str) -> str:
-        folder = f"{label}-{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet((self.root / "data" / folder).uri)
-        return folder
-
-    def _size(self, folder: str) -> int:
-        return (self.root / "data" / folder).size()
+        ended = Sized.of(keys.select(*tables[0].key))
+        changes = [partial(self.merge, table, scan(self.data, table, []), ended) for table in tables if ended.n_rows]
+        concurrently(self.root.spark, *changes)
+
+    def merge(self, table: Table, added: DataFrame, ended: Sized | None) -> None:
+        """Remove the rows with the ``ended`` keys, then add rows. ``added`` is computed once."""
+        keys = ended.narrowed(ended.rows.select(*table.key)) if ended and ended.n_rows else None
+        with self._lock(table):
+            self.declare(table)
+            ranges = self.ranges[table.name]
+            if len(ranges) == 1:
+                kept = _without(self.read(table).coalesce(_SMALL_TABLE_FILES), keys)
+                ranges, added = [Range()], kept.union(table.typed(added)) if ranges[0].path else added
+            draft = write_whole(self.data, table, added)
+            if len(ranges) > 1 or draft.n_bytes > FILE_BYTES:
+                self._rewrite(table, ranges, draft, keys)
+            else:
+                self._adopt(table, [draft], lambda summary, rows: [write_whole(self.data, summary, rows)])
+
+    def _rewrite(self, table: Table, ranges: list[Range], draft: Range, keys: Sized | None) -> None:
+        """Write anew the ranges into which a row of the ``draft`` or one of the ``keys`` falls."""
+        starts, added = [one.start for one in ranges], scan(self.data, table, [draft])
+        arrivals = table.placed(added, starts).selectExpr("range_no", "1 AS n")
+        if keys:
+            arrivals = arrivals.union(table.placed(keys.rows, starts).selectExpr("range_no", "0"))
+        if not (n_added := dict(arrivals.groupBy("range_no").sum("n").collect())):
+            return
+        row_bytes = draft.n_bytes / max(sum(n_added.values()), 1)
+        sizes = {no: ranges[no].n_bytes + n * row_bytes for no, n in n_added.items()}
+        new_starts = {starts[no] for no in sizes}
+        if overfull := {no: size for no, size in sizes.items() if size > FILE_BYTES}:
+            crowded = table.placed(scan(self.data, table, (ranges[no] for no in overfull)).union(added), starts)
+            crowded = crowded.where(f"range_no IN ({', '.join(map(str, overfull))})")
+            new_starts |= cuts(table, crowded, math.ceil(2 * sum(overfull.values()) / FILE_BYTES))
+        starts = [one.start for one in in_order(map(Range, new_starts))]
+        rows = _without(scan(self.data, table, (ranges[no] for no in sizes)), keys).union(added)
+        write = partial(write_ranges, self.data, starts=starts)
+        self._adopt(table, write(table, table.placed(rows, starts)), write)
+
+    def _adopt(self, table: Table, written: list[Range], write: Callable[[Table, DataFrame], list[Range]]) -> None:
+        """Put written ranges in place of those with the same starts, and ``write`` their summaries."""
+        self.ranges[table.name] = in_order({one.start: one for one in self.ranges[table.name] + written}.values())
+
+        def summarize(summary: Table, aggregate: Callable[..., DataFrame]) -> None:
+            rows = table.placed(scan(self.data, table, written), [one.start for one in written])
+            self._adopt(summary, write(summary, aggregate(rows, "range_no")), write)
+
+        concurrently(self.root.spark, *(partial(summarize, *pair) for pair in table.summaries))
+
+    def _lock(self, table: Table) -> RLock:
+        return self._locks.setdefault(table.name, RLock())
+
+
+def _without(rows: DataFrame, keys: Sized | None) -> DataFrame:
+    if keys is None:
+        return rows
+    same_key = " AND ".join(f"kept.{name} <=> ended.{name}" for name in keys.rows.columns)
+    return rows.alias("kept").join(keys.hinted().alias("ended"), F.expr(same_key), "left_anti")
 
 
 class Store:
@@ -203,22 +176,17 @@ class Store:
         """
         changes = Transaction(self.root, self.version())
         yield changes
-        content = {"marks": changes.marks, "schemas": changes.schemas, "parts": changes.parts}
-        listing = json.dumps(content, default=asdict, indent=1, sort_keys=True)
-        _version_file(self.root, changes.version + 1).publish_text(listing)
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that the newest versions don't read. Ask while no writer is running."""
-        newest = self.version()
-        used = {
-            folder
-            for version in range(max(newest - keep_versions, 0) + 1, newest + 1)
-            for parts in Snapshot(self.root, version).parts.values()
-            for part in parts
-            for folder in (part.rows, part.ends)
-        }
-        data = self.root / "data"
-        return [(data / folder).uri for folder in data.children() if folder not in used]
+        content = {"marks": changes.marks, "schemas": changes.schemas, "ranges": changes.ranges}
+        _version_file(self.root, changes.version + 1).publish_text(json.dumps(content, sort_keys=True))
+
+    def unused_files(self, keep_versions: int = 1) -> list[str]:
+        """The data folders, and files in other ones, that the newest versions don't read. Ask while nobody writes."""
+        newest, data = self.version(), self.root / "data"
+        snapshots = (Snapshot(self.root, no) for no in range(max(newest - keep_versions, 0) + 1, newest + 1))
+        used = {one.path for kept in snapshots for ranges in kept.ranges.values() for one in ranges if one.path}
+        shared = {path.partition("/")[0] for path in used} - used
+        files = [f"{folder}/{name}" for folder in shared for name in (data / folder).children() if name != "_SUCCESS"]
+        return [(data / path).uri for path in sorted({*data.children(), *files} - shared - used)]
 
 
 def _version_file(root: Location, version: int) -> Location:

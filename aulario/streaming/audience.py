@@ -13,9 +13,10 @@ from aulario.operators.ordering import earliest, top
 from aulario.operators.partitioning import Sized
 from aulario.operators.records import course_records, only
 from aulario.operators.search import Searches, search_batch
+from aulario.sources.ranges import Table
 from aulario.sources.schemas import INDEXED_FIELDS
 from aulario.sources.scratch import checkpoint
-from aulario.sources.store import Table, Transaction
+from aulario.sources.store import Transaction
 from aulario.streaming.sink import StreamJob
 
 ANSWERS = Table(
@@ -24,14 +25,20 @@ ANSWERS = Table(
 ALERTS = Table(
     "alerts",
     "lookup_id bigint, url string, capture_id bigint, title string, matched_at timestamp",
-    ("lookup_id", "url"),
+    ("url", "lookup_id"),
     sort_by=("url", "lookup_id"),
 )
 INTEREST_COUNTS = Table(
-    "interest_counts", "window_start timestamp, interest string, n_requests bigint", ("window_start", "interest")
+    "interest_counts",
+    "window_start timestamp, interest string, n_requests bigint",
+    ("window_start", "interest"),
+    ranged_by="concat(unix_seconds(window_start), ' ', interest)",
 )
 TRENDING = Table(
-    "trending", "window_start timestamp, rank int, interest string, n_requests bigint", ("window_start",)
+    "trending",
+    "window_start timestamp, rank int, interest string, n_requests bigint",
+    ("window_start",),
+    ranged_by="unix_seconds(window_start)",
 )
 
 

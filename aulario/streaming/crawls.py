@@ -11,31 +11,35 @@ from aulario.operators import audits, listings
 from aulario.operators.ordering import latest
 from aulario.operators.partitioning import Sized
 from aulario.operators.records import CAPTURE_ORDER, course_records, only
-from aulario.session import concurrently
-from aulario.sources.scratch import checkpoint
-from aulario.sources.store import Table, Transaction
+from aulario.sources.ranges import Table
+from aulario.sources.store import Transaction
 from aulario.streaming.sink import StreamJob
 
 SIGHTINGS = Table(
     "link_sightings", "url string, first_seen_at timestamp, last_seen_at timestamp, n_pages bigint", ("url",)
 )
 # A fetcher takes the URLs whose ``queued_in``, a version of the store, is above the last it saw.
-QUEUE = Table("link_queue", "url string, queued_in bigint", sort_by=("url",))
+QUEUE = Table(
+    "link_queue", "url string, queued_in bigint", sort_by=("url",), ranged_by="printf('%019d %s', queued_in, url)"
+)
 HEALTH = Table(
     "crawl_health",
     "site string, hour_start timestamp, n_captures bigint, saved bigint, skipped bigint, errors bigint",
     ("site", "hour_start"),
+    ranged_by="concat(unix_seconds(hour_start), ' ', site)",
 )
 PRICES = Table(
     "prices",
     "url string, fetched_at timestamp, capture_id bigint, pesos bigint",
     ("url", "capture_id"),
     sort_by=("url", "fetched_at"),
+    ranged_by="concat(url, ' ', capture_id)",
 )
 PRICE_CHANGES = Table(
     "price_changes",
     "capture_id bigint, url string, changed_at timestamp, old_price bigint, new_price bigint",
-    ("capture_id",),
+    PRICES.key,
+    ranged_by=PRICES.ranged_by,
 )
 
 
@@ -91,13 +95,8 @@ def price_changes(captures: DataFrame) -> StreamJob:
         arrived = commit.upsert(PRICES, batch.distinct())
         since = Sized.of(arrived.groupBy("url").agg(F.expr("min(fetched_at) AS since")))
         history = since.attach_to(since.pruned(commit.read(PRICES), "url"), "url", salt_by="capture_id")
-        reopened = checkpoint(history.where("fetched_at >= since"))
+        reopened = Sized.of(history.where("fetched_at >= since"))
         settled = latest(history.where("fetched_at < since"), ["url"], CAPTURE_ORDER)
-        changes, _ = concurrently(
-            batch.sparkSession,
-            lambda: audits.price_changes(reopened.unionByName(settled)),
-            lambda: commit.delete(reopened, PRICE_CHANGES),
-        )
-        commit.append(PRICE_CHANGES, changes)
+        commit.merge(PRICE_CHANGES, audits.price_changes(reopened.rows.unionByName(settled)), reopened)
 
     return StreamJob("price_changes", prices, apply)

@@ -1,8 +1,9 @@
 """Course pages become searchable as they arrive, at a cost that follows the batch and not the catalog.
 
-To replace a course, a batch must know its id, the newest capture applied to it, and the length and
-terms that leave the statistics with it. Looking those up for thousands of URLs reads most files of the
-stored tables. So the stream keeps them as keyed state, one *entry* per URL, and a batch only appends.
+To replace a course, a batch must know its id, the newest capture applied to it, and whether its text
+has changed. Looking those up for thousands of URLs reads most files of the stored tables. So the stream
+keeps them as keyed state, one *entry* per URL. A batch then reads only the key ranges that it rewrites,
+and leaves the index alone for pages that still say the same.
 
 The state is filled from a *seed*: all entries of one revision of the catalog, which the stream reads
 as a second source. A start writes one if anyone else has changed the catalog, and entries that go back
@@ -30,11 +31,10 @@ from aulario import catalog
 from aulario.functions.selectors import Layout
 from aulario.layouts import COURSE_PAGE
 from aulario.operators.changes import Delta
-from aulario.operators.index import length_and_terms
 from aulario.operators.partitioning import Sized
 from aulario.operators.records import course_records
 from aulario.session import concurrently
-from aulario.sources.schemas import COURSE_COLUMNS, RECORD_COLUMNS
+from aulario.sources.schemas import COURSE_COLUMNS, INDEXED_FIELDS, RECORD_COLUMNS
 from aulario.sources.scratch import measure
 from aulario.sources.store import Snapshot, Store, Transaction
 from aulario.sources.tables import one_row, read_output, write_table
@@ -47,7 +47,8 @@ _NAME = "page_intake"
 _MIRRORED, _SEED, _LAST_ID = (f"{_NAME}_{name}" for name in ("revision", "seed", "last_id"))
 _BATCH_SETTINGS = "aulario.intake.batch"
 
-_ENTRY = "seed bigint, course_id bigint, dl bigint, terms array<string>, fetched_us bigint, capture_id bigint"
+_ENTRY = "seed bigint, course_id bigint, wording bigint, fetched_us bigint, capture_id bigint"
+_WORDING = f"xxhash64(to_json(struct({', '.join(INDEXED_FIELDS)}))) AS wording"
 _SEED_ROW = "url string, entry string"
 _TEXTS = ["status", "reason", *(name for name in RECORD_COLUMNS if name != "last_crawled_at")]
 _CHANGE = "before string, entry string, texts array<string>"
@@ -81,9 +82,8 @@ def _write_seed(stored: Snapshot) -> None:
     try:
         read_output(spark, folder)
     except FileNotFoundError:
-        current = catalog.Catalog.of(stored)
-        known = current.courses.select("url", "course_id").join(current.index.lengths, "course_id", "left")
-        entry = f"{seed}L AS seed, course_id, dl, terms, unix_micros(fetched_at) AS fetched_us, capture_id"
+        known = stored.read(catalog.COURSES).selectExpr("url", "course_id", _WORDING)
+        entry = f"{seed}L AS seed, course_id, wording, unix_micros(fetched_at) AS fetched_us, capture_id"
         entries = known.join(stored.read(catalog.APPLIED_CAPTURES), "url", "full")
         entries = entries.selectExpr("url", f"to_json(struct({entry})) AS entry")
         write_table(entries.union(one_row(spark, _SEED_ROW, entry=json.dumps({"seed": seed}))), folder)
@@ -96,13 +96,13 @@ def _arrivals(records: DataFrame) -> DataFrame:
         F.when(is_saved, F.col("url")).alias("url"),
         F.unix_micros("fetched_at").alias("fetched_us"),
         "capture_id",
-        *length_and_terms(),
+        F.expr(_WORDING),
         F.array(*_TEXTS).alias("texts"),
     )
     return rows.mapInArrow(_thinned, rows.schema).selectExpr(
         "url",
         "IF(url IS NULL, spark_partition_id(), 0) AS lane",
-        "to_json(struct(dl, terms, fetched_us, capture_id)) AS entry",
+        "to_json(struct(wording, fetched_us, capture_id)) AS entry",
         "texts",
     )
 
@@ -176,6 +176,7 @@ def _apply(commit: Transaction, batch: DataFrame) -> None:
         changes, facts = measure(
             _changes(batch),
             n_seeds=f"count_if(status IS NULL AND seed = {marks[_SEED]}L)",
+            n_saved="count_if(status = 'saved')",
             last_id=f"greatest(max(course_id), {marks[_LAST_ID]}L)",
         )
     saved, is_in_step = changes.where("status = 'saved'"), was_in_step or facts["n_seeds"]
@@ -184,7 +185,7 @@ def _apply(commit: Transaction, batch: DataFrame) -> None:
         if is_in_step:
             _save_known(commit, saved.where("course_id IS NOT NULL"), facts["last_id"])
             marks[_MIRRORED] = catalog.revision(commit)
-        else:
+        elif facts["n_saved"]:
             logger.warning("%s was changed by another job. Batches read it until the next start.", commit.root.uri)
             catalog.save_captured(commit, saved.select("capture_id", "fetched_at", *RECORD_COLUMNS))
 
@@ -206,10 +207,12 @@ def _changes(batch: DataFrame) -> DataFrame:
 
 
 def _save_known(commit: Transaction, changes: DataFrame, last_id: int) -> None:
-    replaced = changes.select("before.*").where("course_id IS NOT NULL")
-    delta = Delta(Sized.of(replaced.select("course_id")), changes.select(*COURSE_COLUMNS), last_id)
+    changes = changes.withColumn("is_reworded", F.expr("NOT wording <=> before.wording"))
+    replaced = Sized.of(changes.select("before.course_id", "is_reworded").dropna())
+    delta = Delta(replaced, changes.select(*COURSE_COLUMNS), last_id)
+    reworded = Delta(replaced.narrowed(replaced.rows.where("is_reworded")), changes.where("is_reworded"), last_id)
     concurrently(
         changes.sparkSession,
-        lambda: catalog.write_delta(commit, delta, replaced.select("dl", "terms").where("dl IS NOT NULL")),
+        lambda: catalog.write_delta(commit, delta, reworded),
         lambda: commit.upsert(catalog.APPLIED_CAPTURES, changes),
     )

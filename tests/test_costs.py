@@ -31,7 +31,6 @@ def large_store(spark, tmp_path_factory):
     )
     store = Store(spark, tmp_path_factory.mktemp("large_store"))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(storage, "MIN_RANGED_BYTES", 0)
         patch.setattr(storage, "FILE_BYTES", 40_000)
         thesaurus = frame(spark, "terms", samples.TERMS), frame(spark, "synonyms", samples.SYNONYMS)
         catalog.create(store, frame(spark, "courses", []).unionByName(courses, allowMissingColumns=True), *thesaurus)
@@ -58,11 +57,10 @@ def test_a_small_batch_reads_a_small_share_of_the_store(spark, large_store):
     with spark_work(spark) as work, large_store.transaction() as commit:
         catalog.apply_changes(commit, log)
     assert work.rows < N_COURSES / 2
-    assert large_store.snapshot().read(catalog.TOTALS).first() == (N_COURSES, 5 * N_COURSES - 40)
+    assert Catalog.of(large_store.snapshot()).index.totals.first() == (N_COURSES, 5 * N_COURSES - 40)
 
 
 def test_a_lookup_skips_the_files_of_later_upserts_too(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "MIN_RANGED_BYTES", 0)
     monkeypatch.setattr(storage, "FILE_BYTES", 20_000)
     store, table = Store(spark, tmp_path), catalog.APPLIED_CHANGES
     with store.transaction() as commit:
@@ -152,7 +150,6 @@ def test_approximate_search_takes_few_candidates_from_a_common_word(spark, monke
 
 
 def test_approximate_search_reads_fewer_postings_than_the_exact_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "MIN_RANGED_BYTES", 0)
     monkeypatch.setattr(storage, "FILE_BYTES", 20_000)
     chance, words = random.Random(5), [f"w{no}" for no in range(12)]
     texts = [" ".join(chance.choices(words, k=chance.randrange(2, 12))) for _ in range(20_000)]

@@ -5,6 +5,7 @@ import pytest
 
 from aulario import Catalog, Store, catalog
 from aulario.plans import streams
+from aulario.sources import store as storage
 from aulario.sources.files import Location
 from aulario.streaming import intake
 from tests import samples
@@ -18,22 +19,33 @@ def by_url(courses):
     return {row["url"]: (row["course_id"], row["title"]) for row in rows(courses)}
 
 
-def test_a_large_batch_after_a_restart_reads_nothing_of_the_catalog(spark, tmp_path):
-    courses = [samples.course(no, f"Viejo v{no}") for no in range(1, 3001)]
-    folder, store = inputs(tmp_path, courses=courses, detail_pages=[capture(1, 3001, 5, "Primero")]), f"{tmp_path}/store"
-    first_id, _ = by_url(streams.ingest_stream(spark, folder, store))[url(3001)]
+def test_a_large_batch_after_a_restart_reads_only_the_ranges_that_it_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "FILE_BYTES", 60_000)
+    n_stored, store = 30_000, f"{tmp_path}/store"
+    courses = [samples.course(no, f"Viejo v{no}") for no in range(1, n_stored + 1)]
+    folder = inputs(tmp_path, courses=courses, detail_pages=[capture(1, n_stored + 1, 5, "Primero")])
+    first_id, _ = by_url(streams.ingest_stream(spark, folder, store))[url(n_stored + 1)]
 
-    deliver(tmp_path, detail_pages=[capture(no, no, 1, f"Nuevo n{no}") for no in range(501, 5501)])
+    visited = range(n_stored - 2499, n_stored + 2501)
+    deliver(tmp_path, detail_pages=[capture(no, no, 1, f"Nuevo n{no}") for no in visited])
     with spark_work(spark) as work:
         result = streams.ingest_stream(spark, folder, store)
 
     found = by_url(result)
-    assert work.scanned("html") == 5000 and work.scanned("course_id") == 0 and work.rows <= 5001
-    assert [found[url(no)] for no in (500, 501, 3001)] == [(500, "Viejo v500"), (501, "Nuevo n501"), (first_id, "Primero")]
-    new_ids = {found[url(no)][0] for no in range(3001, 5501)}
-    assert len(found) == 5500 and len(new_ids) == 2500 and min(new_ids) == first_id > 3000
+    assert work.scanned("html", "capture_id") == 5000 and work.scanned("raw_html") < 5000 + n_stored / 8
+    assert max(work.outputs("Scan parquet")) < n_stored
+    assert [found[url(no)] for no in (27_500, 27_501)] == [(27_500, "Viejo v27500"), (27_501, "Nuevo n27501")]
+    new_ids = {found[url(no)][0] for no in visited[2500:]}
+    assert len(found) == n_stored + 2500 and len(new_ids) == 2500 and min(new_ids) == first_id > n_stored
+    assert found[url(n_stored + 1)] == (first_id, "Primero")
     assert_index_is_fresh(Catalog.open(spark, store))
 
+    before = Store(spark, store).snapshot().ranges
+    deliver(tmp_path, detail_pages=[capture(2, 7, 9, "Viejo v7"), capture(3, 27_501, 9, "Nuevo n27501")])
+    streams.ingest_stream(spark, folder, store)
+    after = Store(spark, store).snapshot().ranges
+    assert len(set(after["courses"]) - set(before["courses"])) == 2 and after["postings"] == before["postings"]
+
 
 def test_changes_by_other_jobs_reach_the_state(spark, tmp_path, monkeypatch, caplog):
     folder, store = inputs(tmp_path, detail_pages=[capture(1, "a", 5, "A"), capture(2, "b", 5, "B")]), f"{tmp_path}/store"

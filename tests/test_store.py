@@ -3,8 +3,9 @@ import random
 import pytest
 
 from aulario import Store
-from aulario.sources.store import MAX_PARTS, Table
-from tests.support import frame, values
+from aulario.sources import store as storage
+from aulario.sources.ranges import Table
+from tests.support import frame, plan, values
 
 ITEMS = Table("items", "key bigint, value string", ("key",))
 NOTES = Table("notes", "key bigint, value string", ("key",))
@@ -18,22 +19,45 @@ def stored(snapshot, table=ITEMS):
     return values(snapshot.read(table), "key", "value")
 
 
-def test_changes_act_like_those_to_a_dict_and_spare_the_large_part(spark, tmp_path):
+@pytest.mark.parametrize("ranged_by", [None, "concat('é', key)"], ids=["by number", "by text"])
+def test_changes_act_like_those_to_a_dict_and_spare_the_other_ranges(spark, tmp_path, monkeypatch, ranged_by):
+    monkeypatch.setattr(storage, "FILE_BYTES", 12_000)
+    counts = Table("counts", "count bigint")
+    table = Table("items", ITEMS.schema, ITEMS.key, (), ranged_by, ((counts, lambda rows, by: rows.groupBy(by).count()),))
     store, chance = Store(spark, tmp_path), random.Random(9)
     model = {key: f"first {chance.random()}" for key in range(5000)}
     with store.transaction() as commit:
-        commit.append(ITEMS, items(spark, model.items()))
-    base = store.snapshot().parts["items"][0]
-    for step in range(9):
-        gone, changed = chance.sample(range(12), 3), dict.fromkeys(chance.sample(range(12), 3), f"step {step}")
+        commit.append(table, items(spark, model.items()))
+    first_files, keys = set(store.snapshot().read(table).inputFiles()), [None, -5, 0, 1, 2500, 4999, 1 << 62]
+    for step in range(4):
+        gone, changed = chance.sample(keys, 3), dict.fromkeys(chance.sample(keys, 3), f"step {step}")
         with store.transaction() as commit:
-            commit.delete(items(spark, [[key] for key in gone]), ITEMS)
-            commit.upsert(ITEMS, items(spark, changed.items()))
+            commit.delete(items(spark, [[key] for key in gone]), table)
+            commit.upsert(table, items(spark, changed.items()))
         model = {key: value for key, value in model.items() if key not in gone} | changed
-    assert stored(store.snapshot()) == sorted(model.items())
-    assert store.version() == 10
-    assert len(store.snapshot().parts["items"]) <= MAX_PARTS
-    assert store.snapshot().parts["items"][0] == base
+
+    final = store.snapshot()
+    assert stored(final, table) == values(model.items(), 0, 1) and store.version() == 5
+    assert sum(values(final.read(counts), "count")) == len(model)
+    files = set(final.read(table).inputFiles())
+    assert len(first_files - files) <= 4 and len(files) == len(first_files) > 12
+    assert {f"file://{path}" for path in store.unused_files()} & (first_files | files) == first_files - files
+    assert "Join" not in plan(final.read(table))
+
+
+def test_a_range_is_cut_when_it_outgrows_its_file_and_may_be_emptied(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(storage, "FILE_BYTES", 12_000)
+    store, chance, model = Store(spark, tmp_path), random.Random(3), {}
+    for keys in (range(0, 10_000, 100), range(1, 100_000, 100), range(5000, 7000)):
+        changed = {key: str(chance.random()) for key in keys}
+        with store.transaction() as commit:
+            commit.upsert(ITEMS, items(spark, changed.items()))
+        model |= changed
+        assert max(one.n_bytes for one in store.snapshot().ranges["items"]) <= 12_000
+    with store.transaction() as commit:
+        commit.delete(spark.range(6000).toDF("key"), ITEMS)
+        commit.append(ITEMS, items(spark, [(5500, "back")]))
+    assert stored(store.snapshot()) == [(5500, "back"), *sorted(item for item in model.items() if item[0] >= 6000)]
 
 
 def test_a_failed_transaction_shows_nowhere(spark, tmp_path):
@@ -45,7 +69,7 @@ def test_a_failed_transaction_shows_nowhere(spark, tmp_path):
         commit.append(NOTES, items(spark, [(1, "note")]))
         raise InterruptedError
     assert (stored(store.snapshot()), stored(store.snapshot(), NOTES)) == ([(1, "old")], [])
-    assert len(store.unused_folders()) == 2
+    assert len(store.unused_files()) == 2
 
 
 def test_a_snapshot_is_not_affected_by_later_commits(spark, tmp_path):
@@ -56,7 +80,7 @@ def test_a_snapshot_is_not_affected_by_later_commits(spark, tmp_path):
     with store.transaction() as commit:
         commit.replace(ITEMS, items(spark, [(2, "new")]))
     assert (stored(earlier), stored(store.snapshot())) == ([(1, "old")], [(2, "new")])
-    assert (len(store.unused_folders(keep_versions=1)), len(store.unused_folders(keep_versions=2))) == (1, 0)
+    assert (len(store.unused_files(keep_versions=1)), len(store.unused_files(keep_versions=2))) == (1, 0)
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):

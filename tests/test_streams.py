@@ -52,7 +52,7 @@ def assert_catalog_is_sound(spark, given, sql, tmp_path):
         assert_same_rows(snapshot.read(catalog.TOTALS), pick(statistics[:1], "n_docs", "total_tokens"))
         assert_same_rows(snapshot.read(catalog.POSTINGS).drop("dl", "tf"), sql(maintenance_sql.BUILD_POSTINGS, folder))
         frequencies = pick(sql(maintenance_sql.INDEX_VOCABULARY, folder), "term", "n_courses")
-        assert_same_rows(catalog.DICTIONARY.fold(snapshot.read(catalog.DICTIONARY)), frequencies)
+        assert_same_rows(snapshot.read(catalog.DICTIONARY), frequencies)
 
     return check
 
