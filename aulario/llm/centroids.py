@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.llm.columns import constant
+from aulario.functions.constants import constant
 from aulario.sources.scratch import checkpoint, measure
 
 # Squared distances are worked out in 64 bits where they fit, and else in 38 digits.

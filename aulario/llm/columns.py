@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +20,3 @@ def restore(rows: DataFrame, *results: str) -> DataFrame:
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
-
-
-def constant(value: list | dict, data_type: str) -> Column:
-    """A literal array or map. It reaches the JVM as one text, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def range_number(key: Column, starts: Sequence[int]) -> Column:
-    """The place, from 0, of the last of the ascending ``starts`` that is at most ``key``, by binary search."""
-    bounds = constant(list(starts), "array<bigint>")
-    steps = constant([1 << bit for bit in reversed(range(len(starts).bit_length()))], "array<int>")
-    return F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(bounds, at + by) <= key, at + by).otherwise(at))

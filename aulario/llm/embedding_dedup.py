@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.functions.constants import constant
 from aulario.functions.rowwise import called_once
 from aulario.llm.classes import smallest_reachable
-from aulario.llm.columns import constant
 from aulario.operators.graph import merge_labels
 from aulario.operators.partitioning import Sized, deal
 from aulario.sources.scratch import checkpoint, measure

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.functions.constants import constant
 from aulario.llm.centroids import cluster_embeddings
-from aulario.llm.columns import constant, or_empty
+from aulario.llm.columns import or_empty
 from aulario.llm.divergence import source_divergences
 from aulario.llm.embedding_dedup import embedding_classes
 from aulario.llm.fingerprints import compare_with_next

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.functions.constants import constant
 from aulario.llm.batches import per_slice, readable, slices
-from aulario.llm.columns import constant, or_empty, restore, set_aside
+from aulario.llm.columns import or_empty, restore, set_aside
 from aulario.llm.shingles import folded_characters
 from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized

@@ -17,7 +17,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.llm.columns import constant, or_empty, restore, set_aside
+from aulario.functions.constants import constant
+from aulario.llm.columns import or_empty, restore, set_aside
 from aulario.llm.license_notices import NOTICES, Notice
 
 # After A to Z are lowered: runs of ASCII letters, digits and all characters beyond ASCII.

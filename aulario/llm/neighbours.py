@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulario.llm.columns import constant, range_number
+from aulario.functions.constants import constant, range_number
 from aulario.operators.partitioning import deal
 from aulario.session import parallelism
 

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.llm.columns import constant, or_empty, range_number, restore, set_aside
+from aulario.functions.constants import constant, range_number
+from aulario.llm.columns import or_empty, restore, set_aside
 from aulario.operators.ordering import numbered
 from aulario.sources.scratch import checkpoint, measure
 
