@@ -71,19 +71,29 @@ def cluster_embeddings(
         if centroids == before:
             break
 
-    nearest = nearest_centroid("vector", centroids or [(0,) * n_dimensions], distance_type)
-    return Clustering(centroids, _with_inertias(checkpoint(vectors.select("vec_id", F.inline(F.array(nearest))))))
+    members = assign_to_nearest(vectors, centroids or [(0,) * n_dimensions], distance_type)
+    return Clustering(centroids, _with_inertias(checkpoint(members.drop("vector"))))
 
 
-def nearest_centroid(vector: Column | str, centroids: Sequence[Centroid], number_type: str = _NARROW) -> Column:
-    """The struct ``distance, cluster`` of the centroid nearest to an integer vector."""
+def assign_to_nearest(vectors: DataFrame, centroids: Sequence[Centroid], number_type: str = _NARROW) -> DataFrame:
+    """Add the ``cluster`` of the centroid nearest to each integer ``vector``, and the ``distance`` to it.
 
-    def distance(centroid: Centroid) -> Column:
-        gaps = F.zip_with(vector, constant(list(centroid), "array<bigint>"), lambda x, c: (x - c).cast(number_type))
-        return F.aggregate(gaps, F.lit(0).cast(number_type), lambda total, gap: total + gap * gap)
+    That is ``x·x - 2 x·c + c·c``, of which only the middle part has to be worked out for every pair.
+    """
+
+    def dot(one: Column, other: Column) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0).cast(number_type), lambda x, y: x + y)
+
+    listed = [{"cluster": no, "at": at, "square": sum(x * x for x in at)} for no, at in enumerate(centroids)]
+    literal = constant(listed, f"array<struct<cluster: int, at: array<bigint>, square: {number_type}>>")
+
+    def nearest(own: Column) -> Column:
+        return F.array_min(F.transform(literal, lambda c: F.struct(c.square - 2 * dot(own, c.at), c.cluster)))
 
-    options = [F.struct(distance(c).alias("distance"), F.lit(no).alias("cluster")) for no, c in enumerate(centroids)]
-    return F.array_min(F.array(*options))
+    # Bound to a name, the vector is unpacked once and not again for each centroid.
+    vector = F.transform("vector", lambda x: x.cast(number_type))
+    chosen = vectors.select("*", F.inline(F.transform(F.array(vector), nearest)).alias("distance", "cluster"))
+    return chosen.withColumn("distance", F.col("distance") + dot(vector, vector))
 
 
 def _quantized(vectors: DataFrame, n_dimensions: int, scale: int) -> DataFrame:
@@ -99,7 +109,7 @@ def _type_for(largest: int) -> str:
 
 
 def _moved(vectors: DataFrame, centroids: list[Centroid], distance_type: str, sum_type: str) -> list[Centroid]:
-    assigned = vectors.withColumn("cluster", nearest_centroid("vector", centroids, distance_type)["cluster"])
+    assigned = assign_to_nearest(vectors, centroids, distance_type)
     column_sums = ", ".join(f"sum(CAST(vector[{no}] AS {sum_type}))" for no in range(len(centroids[0])))
     totals = assigned.groupBy("cluster").agg(F.count("*"), F.expr(f"array({column_sums})")).collect()
     means = {cluster: tuple(int(total) // n_members for total in sums) for cluster, n_members, sums in totals}

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from aulario.llm import jobs, jobs_sql
-from aulario.llm.centroids import cluster_embeddings, nearest_centroid
+from aulario.llm.centroids import assign_to_nearest, cluster_embeddings
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, plan, rows
 
@@ -85,7 +85,7 @@ def test_an_empty_table(spark):
 
 
 def test_assigning_takes_no_python_and_no_shuffle(spark):
-    steps = plan(spark.range(9).selectExpr("array(id) AS v").select(nearest_centroid("v", [(1,), (5,)])))
+    steps = plan(assign_to_nearest(spark.range(9).selectExpr("array(id) AS vector"), [(1,), (5,)]))
     assert not any(word in steps for word in ("Python", "Exchange", "Join"))
 
 
