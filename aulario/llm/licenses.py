@@ -60,9 +60,10 @@ def scan_licenses(
         return F.transform(constant(postings, _POSTINGS)[words[place]], vote)
 
     def is_seconded(vote: Column, at: Column) -> Column:
-        beside = F.array(F.get(votes, at - 1), F.get(votes, at + 1))
-        agrees = F.exists(beside, lambda one: (one.notice == vote.notice) & (F.abs(one.start - vote.start) <= max_shift))
-        return vote.is_anchor & agrees
+        def agrees(other: Column) -> Column:
+            return (other.notice == vote.notice) & (F.abs(other.start - vote.start) <= max_shift)
+
+        return vote.is_anchor & F.exists(F.array(F.get(votes, at - 1), F.get(votes, at + 1)), agrees)
 
     def stands(phrase: Column, place: Column) -> Column:
         return F.array_min(F.transform(phrase, lambda word, at: word.eqNullSafe(F.get(words, place + at))))

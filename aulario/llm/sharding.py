@@ -8,7 +8,7 @@ are numbered in sorted slices of all rows, so no task holds a whole shard or ran
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from itertools import accumulate
 from typing import NamedTuple
 

@@ -74,7 +74,7 @@ def test_latin_letters_alone_make_no_known_language(spark, large_data_dir):
 
 def test_short_texts_in_a_script_of_thousands_of_characters_stay(spark):
     chinese = [(no, ideographs(no, 30 + no % 30 * 10), "zh") for no in range(300)]
-    others = [(300, LABELLED["en"], "en"), (301, ideographs(301, 50), None), (302, "Это не так, и это тоже не так", "zh")]
+    others = [(300, LABELLED["en"], "en"), (301, ideographs(301, 50), None), (302, "Это совсем не так", "zh")]
     docs = frame(spark, DOCUMENTS, chinese + others)
     assert values(keep_known_languages(docs, learn_profiles(docs.where("doc_id < 302"))), "doc_id") == list(range(302))
 
