@@ -31,7 +31,7 @@ from aulario.operators.thesaurus import Thesaurus
 from aulario.session import concurrently
 from aulario.sources.ranges import Table
 from aulario.sources.schemas import SCHEMAS
-from aulario.sources.scratch import checkpoint, measure
+from aulario.sources.scratch import measure
 from aulario.sources.store import Snapshot, Store, Transaction
 from aulario.sources.tables import one_row
 
@@ -295,7 +295,7 @@ def set_aside(commit: Transaction, source: str, rows: DataFrame, key: str) -> No
 
 
 def _stored_index(snapshot: Snapshot) -> Index:
-    totals = snapshot.read(TOTALS) if snapshot.n_filled(TOTALS) == 1 else summed(snapshot.read(TOTALS))
+    totals = summed(snapshot.read(TOTALS).coalesce(1))
     return Index(snapshot.read(POSTINGS), snapshot.read(LENGTHS), totals, *map(snapshot.read, (DICTIONARY, PEAKS)))
 
 
@@ -362,6 +362,6 @@ def _merge_once(
 ) -> None:
     """Merge the net changes that are ``unspent``, given what ``applied`` records for their URLs."""
     batch = changes.Batch.of(net)
-    if commit.n_filled(applied):
+    if commit.is_written(applied):
         batch = changes.Batch.of(unspent(batch.rows, batch.matching(commit.read(applied))))
     concurrently(net.sparkSession, lambda: merge(commit, batch), lambda: commit.upsert(applied, batch.rows))

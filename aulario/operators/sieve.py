@@ -94,7 +94,8 @@ class Sieve:
             return rows
         if salt_by is None:
             return self._joined(rows)
-        keys = self.wanted.rows.columns
+        # A join of hot keys reads the rows twice, and the work on them must not be done again.
+        keys, rows = self.wanted.rows.columns, checkpoint(rows)
         return self.wanted.attach_to(rows, *keys, how="left_semi", salt_by=salt_by).select(*rows.columns)
 
     def _joined(self, rows: DataFrame) -> DataFrame:

@@ -46,9 +46,9 @@ class Snapshot:
         """The table's rows; none if it was never written."""
         return scan(self.data, table, self.ranges.get(table.name, []))
 
-    def n_filled(self, table: Table) -> int:
-        """How many of the table's ranges have been written."""
-        return sum(bool(one.path) for one in self.ranges.get(table.name, []))
+    def is_written(self, table: Table) -> bool:
+        """Whether the table has any file."""
+        return any(one.path for one in self.ranges.get(table.name, []))
 
 
 class Transaction(Snapshot):
@@ -78,7 +78,7 @@ class Transaction(Snapshot):
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of the stored ones with the same keys, and return a saved copy of them."""
         with self._lock(table):
-            if not self.n_filled(table):
+            if not self.is_written(table):
                 self.append(table, rows)
                 return self.read(table)
             saved = Sized.of(table.typed(rows))

@@ -71,6 +71,12 @@ def test_opening_a_missing_catalog_fails_clearly(spark, store):
         Catalog.open(spark, store)
 
 
+def test_a_catalog_that_is_loaded_with_no_course_can_be_searched(spark, tmp_path, store):
+    maintenance.create_catalog(spark, inputs(tmp_path, courses=[]), store)
+    empty = Catalog.open(spark, store)
+    assert empty.index.totals.first() == (0, 0) and rows(empty.search("python")) == []
+
+
 def test_rows_that_break_a_rule_are_set_aside_on_load(spark, tmp_path, store):
     courses = [course(1, "a"), course(2, "b", url=url(1)), course(3, None), course(4, "c"), course(4, "d", url="x")]
     terms, synonyms = [(1, "a"), (2, "a")], [(1, 1, "b"), (2, 9, "c"), (3, 1, None)]

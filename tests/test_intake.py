@@ -48,7 +48,8 @@ def test_a_large_batch_after_a_restart_reads_only_the_ranges_that_it_rewrites(sp
 
 
 def test_changes_by_other_jobs_reach_the_state(spark, tmp_path, monkeypatch, caplog):
-    folder, store = inputs(tmp_path, detail_pages=[capture(1, "a", 5, "A"), capture(2, "b", 5, "B")]), f"{tmp_path}/store"
+    folder = inputs(tmp_path, detail_pages=[capture(1, "a", 5, "A"), capture(2, "b", 5, "B")])
+    store = f"{tmp_path}/store"
     streams.ingest_stream(spark, folder, store)
 
     def change(*log):
@@ -60,7 +61,8 @@ def test_changes_by_other_jobs_reach_the_state(spark, tmp_path, monkeypatch, cap
         raise InterruptedError
 
     # A batch that stopped is run again without the seed that the change calls for.
-    deliver(tmp_path, detail_pages=[capture(3, "a", 4, "Tarde"), capture(4, "c", 6, "C nuevo"), capture(5, 2, 6, "Dos")])
+    pages = [capture(3, "a", 4, "Tarde"), capture(4, "c", 6, "C nuevo"), capture(5, 2, 6, "Dos")]
+    deliver(tmp_path, detail_pages=pages)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
         patch.setattr(Location, "publish_text", stop)
         streams.ingest_stream(spark, folder, store)
@@ -70,7 +72,8 @@ def test_changes_by_other_jobs_reach_the_state(spark, tmp_path, monkeypatch, cap
     assert caplog.text.count("changed by another job") == 1
 
     before = change(samples.delete(3, "b"), samples.upsert(4, 2, "Dos con más palabras"))
-    deliver(tmp_path, detail_pages=[capture(6, "b", 7, "B otra vez"), capture(7, 2, 7, "Dos bis"), capture(8, "c", 1, "X")])
+    pages = [capture(6, "b", 7, "B otra vez"), capture(7, 2, 7, "Dos bis"), capture(8, "c", 1, "X")]
+    deliver(tmp_path, detail_pages=pages)
     found = by_url(streams.ingest_stream(spark, folder, store))
     new_id, title = found.pop(url("b"))
     assert found == before | {url(2): (2, "Dos bis")} and new_id > before[url("c")][0] and title == "B otra vez"

@@ -160,7 +160,7 @@ def test_random_conjunctions_equal_brute_force(spark, make_index):
     def are_near(course, phrases, max_gap):
         places = [plain.places(course, phrase) for phrase in phrases]
         return any(
-            all(any(own == field and end >= stop and start - stop <= max_gap for own, start, end in of) for of in places)
+            all(any(own == field and start - max_gap <= stop <= end for own, start, end in of) for of in places)
             for of_first in places
             for field, _, stop in of_first
         )

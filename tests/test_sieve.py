@@ -17,7 +17,7 @@ N_URLS, N_VISITS, PAGE_BYTES = 60, 20, 8000
 
 @pytest.fixture(scope="module")
 def captures():
-    """Every URL is visited again and again. The newest visit to each tenth one fails, and the last ten aren't linked."""
+    """Every URL is visited many times. The newest visit to each tenth one fails, and the last ten aren't linked."""
     chance, made = random.Random(1), []
     for visit in range(N_VISITS):
         for name in range(N_URLS + 10):

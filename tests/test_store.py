@@ -23,7 +23,8 @@ def stored(snapshot, table=ITEMS):
 def test_changes_act_like_those_to_a_dict_and_spare_the_other_ranges(spark, tmp_path, monkeypatch, ranged_by):
     monkeypatch.setattr(storage, "FILE_BYTES", 12_000)
     counts = Table("counts", "count bigint")
-    table = Table("items", ITEMS.schema, ITEMS.key, (), ranged_by, ((counts, lambda rows, by: rows.groupBy(by).count()),))
+    summaries = ((counts, lambda rows, by: rows.groupBy(by).count()),)
+    table = Table("items", ITEMS.schema, ITEMS.key, ranged_by=ranged_by, summaries=summaries)
     store, chance = Store(spark, tmp_path), random.Random(9)
     model = {key: f"first {chance.random()}" for key in range(5000)}
     with store.transaction() as commit:
