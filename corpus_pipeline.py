@@ -18,6 +18,17 @@ from aulario.operators.partitioning import spread
 from aulario.sources.scratch import counted
 from aulario.sources.tables import write_table
 
+# Executors keep their Arrow buffers from stage to stage, and the operators take a megabyte of text at a time anyway.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def _for_tasks(docs: DataFrame) -> DataFrame:
+    """Spread the rows over all cores. Unless the session has its own limit, Python gets them in small batches."""
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(docs)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language that the corpus is labelled with.
@@ -25,7 +36,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     If no document is labelled, there is nothing to resemble, and all texts with a letter stay.
     A very long text is judged as a whole, and repeated rows stay or go together.
     """
-    docs = spread(docs)
+    docs = _for_tasks(docs)
     profiles, n_grams = counted(learn_profiles(docs))
     return keep_known_languages(docs, profiles) if n_grams else docs.where(docs["text"].rlike(r"\p{L}"))
 
@@ -35,7 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null counts as empty, very long texts are compared whole, a repeated row stays once, and one without an id stays.
     """
-    return drop_near_duplicates(spread(docs), threshold=0.8, shingle_words=5)
+    return drop_near_duplicates(_for_tasks(docs), threshold=0.8, shingle_words=5)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, a very long text is drawn whole, and repeated rows are drawn together.
     """
-    rows = set_aside(spread(docs), doc_id=docs["doc_id"], text=docs["text"], source=docs["source"])
+    rows = set_aside(_for_tasks(docs), doc_id=docs["doc_id"], text=docs["text"], source=docs["source"])
     return restore(mix_sources(rows))
 
 
@@ -53,7 +64,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is the end token alone, a long one is cut into pieces, and a repeated row is packed again.
     Columns other than the id and the text are ignored.
     """
-    return pack_for_training(spread(docs))
+    return pack_for_training(_for_tasks(docs))
 
 
 STAGES = [
