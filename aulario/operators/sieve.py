@@ -3,18 +3,20 @@
 A join with keys too many to broadcast shuffles every row of the other side, whole pages included,
 only to drop most of them. A Bloom filter of the keys is a tenth of their size or less, and its size
 has a bound. It stops nearly all unwanted rows at the scan, and an exact join removes the rest.
+Ids from a counter lie close together. A bitmap of those is smaller still, and leaves nothing to join.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from aulario.operators.partitioning import Sized
-from aulario.sources.scratch import checkpoint
+from aulario.sources.scratch import checkpoint, counted
 
 # About one unwanted key in 200 passes. Beyond the bound, keys share the bits and more of those pass.
 BITS_PER_KEY, MAX_FILTER_BYTES = 12, 256 << 20
@@ -22,31 +24,30 @@ _BLOCK_WORDS, _BLOCK_BITS = 8, 512
 
 
 @dataclass(frozen=True)
-class BloomFilter:
-    """A blocked Bloom filter (Putze, Sanders and Singler, 2007), as a table with one row for each block.
+class _Placement:
+    """SQL for the ``block`` and the ``code`` of a key, and for the bits that its ``sieve_code`` sets in each word."""
 
-    A key picks a block and sets one bit in ``n_probes`` of its words. So building is one aggregation,
-    and testing is one broadcast join.
-    """
+    block: str
+    code: str
+    masks: list[str]
 
-    key_hash: str
-    n_blocks: int
-    n_probes: int
-    blocks: DataFrame | None = None
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.block} AS sieve_block", f"{self.code} AS sieve_code")
+
+    def blocks_of(self, keys: DataFrame) -> DataFrame:
+        words = [F.expr(f"bit_or({mask}) AS sieve_word_{no}") for no, mask in enumerate(self.masks)]
+        return self.applied_to(keys).groupBy(F.col("sieve_block").alias("sieve_row")).agg(*words)
 
-    @classmethod
-    def of(cls, keys: DataFrame, n_keys: int) -> BloomFilter:
-        """A filter of at most ``MAX_FILTER_BYTES`` over all columns of ``keys``, which has about ``n_keys`` rows."""
-        n_bits = min(n_keys * BITS_PER_KEY, 8 * MAX_FILTER_BYTES)
-        n_probes = min(max(round(math.log(2) * n_bits / max(n_keys, 1)), 1), _BLOCK_WORDS)
-        typed = ", ".join(f"CAST({name} AS {kind})" for name, kind in keys.dtypes)
-        shape = cls(f"xxhash64({typed})", max(n_bits // _BLOCK_BITS, 1), n_probes)
-        words = [F.expr(f"bit_or({mask}) AS bloom_word_{no}") for no, mask in enumerate(shape._masks())]
-        blocks = shape._hashed(keys).groupBy(F.col("bloom_block").alias("bloom_row")).agg(*words)
-        return replace(shape, blocks=checkpoint(blocks))
+
+@dataclass(frozen=True)
+class BitFilter:
+    """Keys as bits, in a table with one row for each block. Building is one aggregation, testing one broadcast join."""
+
+    placement: _Placement
+    blocks: DataFrame
 
     def passing(self, rows: DataFrame) -> DataFrame:
-        """All ``rows`` that have one of the keys, and a few others."""
+        """All ``rows`` that have one of the keys, and maybe a few others."""
         return self._tested(rows, "left_semi")
 
     def stopped(self, rows: DataFrame) -> DataFrame:
@@ -54,21 +55,55 @@ class BloomFilter:
         return self._tested(rows, "left_anti")
 
     def _tested(self, rows: DataFrame, how: str) -> DataFrame:
-        are_set = [f"({mask} & ~bloom_word_{no}) = 0" for no, mask in enumerate(self._masks())]
-        passes = F.expr(" AND ".join(["bloom_block = bloom_row", *are_set]))
-        return self._hashed(rows).join(F.broadcast(self.blocks), passes, how).drop("bloom_block", "bloom_bits")
-
-    def _hashed(self, rows: DataFrame) -> DataFrame:
-        block = f"pmod({self.key_hash}, {self.n_blocks}) AS bloom_block"
-        return rows.selectExpr("*", block, f"xxhash64({self.key_hash}) AS bloom_bits")
-
-    def _masks(self) -> list[str]:
-        """Six bits of the hash pick the bit of each word, and three more the words that are used."""
-        return [
-            f"IF(((shiftright(bloom_bits, 48) + {no}) & 7) < {self.n_probes},"
-            f" shiftleft(1L, int(shiftright(bloom_bits, {6 * no}) & 63)), 0L)"
+        are_set = [f"({mask} & ~sieve_word_{no}) = 0" for no, mask in enumerate(self.placement.masks)]
+        passes = F.expr(" AND ".join(["sieve_block = sieve_row", *are_set]))
+        placed = self.placement.applied_to(rows)
+        return placed.join(F.broadcast(self.blocks), passes, how).drop("sieve_block", "sieve_code")
+
+
+class BloomFilter(BitFilter):
+    """A blocked Bloom filter (Putze, Sanders and Singler, 2007): a key sets one bit in some words of one block."""
+
+    @classmethod
+    def of(cls, keys: DataFrame, n_keys: int) -> BloomFilter:
+        """A filter of at most ``MAX_FILTER_BYTES`` over all columns of ``keys``, which has about ``n_keys`` rows."""
+        n_blocks = _blocks_for(n_keys)
+        n_probes = min(max(round(math.log(2) * n_blocks * _BLOCK_BITS / max(n_keys, 1)), 1), _BLOCK_WORDS)
+        key_hash = f"xxhash64({', '.join(f'CAST({name} AS {kind})' for name, kind in keys.dtypes)})"
+        # Six bits of the code pick the bit of each word, and three more the words that are used.
+        masks = [
+            f"IF(((shiftright(sieve_code, 48) + {no}) & 7) < {n_probes},"
+            f" shiftleft(1L, int(shiftright(sieve_code, {6 * no}) & 63)), 0L)"
             for no in range(_BLOCK_WORDS)
         ]
+        placement = _Placement(f"pmod({key_hash}, {n_blocks})", f"xxhash64({key_hash})", masks)
+        return cls(placement, checkpoint(placement.blocks_of(keys)))
+
+
+class IdBitmap(BitFilter):
+    """One bit for each integer, in the blocks of 512 that hold any of the ids. No other row passes, nor a null."""
+
+    @classmethod
+    def of(cls, ids: DataFrame, n_ids: int) -> IdBitmap | None:
+        """None unless ``ids`` is one column of integers whose bitmap is no larger than their ``BloomFilter``."""
+        column, *others = ids.schema
+        if others or not isinstance(column.dataType, IntegralType):
+            return None
+        masks = [f"IF(sieve_code div 64 = {no}, shiftleft(1L, sieve_code % 64), 0L)" for no in range(_BLOCK_WORDS)]
+        placement = _Placement(f"shiftright(bigint({column.name}), 9)", f"int({column.name} & 511)", masks)
+        # The estimate spares scattered ids, such as hashes, a shuffle. The exact count bounds the broadcast.
+        if ids.selectExpr(f"approx_count_distinct({placement.block})").first()[0] > 1.2 * _blocks_for(n_ids):
+            return None
+        blocks, n_blocks = counted(placement.blocks_of(ids.dropna()))
+        return cls(placement, blocks) if n_blocks <= _blocks_for(n_ids) else None
+
+
+def _blocks_for(n_keys: int) -> int:
+    return max(min(n_keys * BITS_PER_KEY, 8 * MAX_FILTER_BYTES) // _BLOCK_BITS, 1)
+
+
+def _smallest_filter(keys: DataFrame, n_keys: int) -> BitFilter:
+    return IdBitmap.of(keys, n_keys) or BloomFilter.of(keys, n_keys)
 
 
 @dataclass(frozen=True)
@@ -76,21 +111,21 @@ class Sieve:
     """A semi join in two steps, between which the rows can be worked on and made narrow."""
 
     wanted: Sized
-    bloom: BloomFilter | None
+    bits: BitFilter | None
 
     @classmethod
     def of(cls, side: Sized, *keys: str) -> Sieve:
-        """Keys that are small are broadcast as they are; others get a ``BloomFilter``."""
+        """Keys that are small are broadcast as they are; others get an ``IdBitmap`` or a ``BloomFilter``."""
         wanted = side.narrowed(side.rows.select(*keys))
-        return cls(wanted, None if side.small else BloomFilter.of(wanted.rows, side.n_rows))
+        return cls(wanted, None if side.small else _smallest_filter(wanted.rows, side.n_rows))
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The wanted ``rows``, and maybe a few others. Nothing is shuffled."""
-        return self.bloom.passing(rows) if self.bloom else self._joined(rows)
+        return self.bits.passing(rows) if self.bits else self._joined(rows)
 
     def confirmed(self, rows: DataFrame, salt_by: str | None = None) -> DataFrame:
         """Exactly the wanted ones of rows that have passed. Keys that may be hot need a column to ``salt_by``."""
-        if not self.bloom:
+        if not isinstance(self.bits, BloomFilter):
             return rows
         if salt_by is None:
             return self._joined(rows)
@@ -115,8 +150,10 @@ def sieved_out(rows: DataFrame, unwanted: Sized, key: str, salt_by: str) -> Data
     if unwanted.small:
         return rows.join(unwanted.hinted(), key, "left_anti").select(*rows.columns)
     keyed, keys = rows.where(F.col(key).isNotNull()), unwanted.rows.select(key)
-    bloom = BloomFilter.of(keys, unwanted.n_rows)
-    suspects = bloom.passing(keyed)
+    bits = _smallest_filter(keys, unwanted.n_rows)
+    if isinstance(bits, IdBitmap):
+        return bits.stopped(rows)
+    suspects = bits.passing(keyed)
     mistaken = Sieve.of(Sized.of(suspects.select(key).distinct().join(keys, key, "left_anti")), key)
     spared = mistaken.confirmed(mistaken.passing(suspects), salt_by)
-    return bloom.stopped(keyed).union(spared).union(rows.where(F.col(key).isNull()))
+    return bits.stopped(keyed).union(spared).union(rows.where(F.col(key).isNull()))

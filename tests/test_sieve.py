@@ -6,7 +6,7 @@ import pytest
 
 from aulario.operators import sieve
 from aulario.operators.partitioning import Sized
-from aulario.operators.sieve import BloomFilter, Sieve, sieved_out
+from aulario.operators.sieve import BloomFilter, IdBitmap, Sieve, sieved_out
 from aulario.plans import crawls, maintenance
 from tests import plain, samples
 from tests.support import deliver, frame, plan, rows, values
@@ -15,13 +15,18 @@ from tests.work import spark_work
 N_URLS, N_VISITS, PAGE_BYTES = 60, 20, 8000
 
 
+@pytest.fixture(scope="module", params=[1, 10_007], ids=["close ids", "scattered ids"])
+def id_step(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def captures():
+def captures(id_step):
     """Every URL is visited many times. The newest visit to each tenth one fails, and the last ten aren't linked."""
     chance, made = random.Random(1), []
     for visit in range(N_VISITS):
         for name in range(N_URLS + 10):
-            page = samples.capture(len(made), name, visit, f"Visita {visit}")
+            page = samples.capture(len(made) * id_step, name, visit, f"Visita {visit}")
             page["html"] += f"<!-- {chance.randbytes(PAGE_BYTES // 2).hex()} -->"
             made.append(page | {"html": None} if visit == N_VISITS - 1 and name % 10 == 0 else page)
     return made + made[-30:]
@@ -59,10 +64,10 @@ def test_confirming_removes_what_passed_by_chance(spark, as_if_large, monkeypatc
 
 
 @pytest.mark.parametrize("max_bytes", [1 << 20, 64])
-def test_an_anti_join_is_exact_and_shuffles_few_wide_rows(spark, as_if_large, monkeypatch, max_bytes):
+def test_an_anti_join_is_exact_and_shuffles_few_wide_rows(spark, as_if_large, monkeypatch, max_bytes, id_step):
     monkeypatch.setattr(sieve, "MAX_FILTER_BYTES", max_bytes)
-    chance = random.Random(2)
-    content = [(key, chance.randbytes(PAGE_BYTES // 2).hex()) for key in [*range(1500), 1, 3, None]]
+    chance, keys = random.Random(2), [no * id_step for no in (*range(1500), 1, 3)]
+    content = [(key, chance.randbytes(PAGE_BYTES // 2).hex()) for key in [*keys, None]]
     table = frame(spark, "key bigint, page string", content).coalesce(4)
     with spark_work(spark) as work:
         kept = values(sieved_out(table, Sized.of(table.select("key").where("key % 3 = 0")), "key", "page"), "page")
@@ -70,8 +75,30 @@ def test_an_anti_join_is_exact_and_shuffles_few_wide_rows(spark, as_if_large, mo
     assert work.shuffled_bytes < 0.05 * len(content) * PAGE_BYTES or max_bytes == 64
 
 
-def test_no_keys_stop_every_row(spark):
-    assert rows(BloomFilter.of(spark.range(0), 0).passing(spark.range(100))) == []
+@pytest.mark.parametrize("kind", [BloomFilter, IdBitmap])
+def test_no_keys_stop_every_row(spark, kind):
+    assert rows(kind.of(spark.range(0), 0).passing(spark.range(100))) == []
+
+
+def test_close_ids_are_sieved_exactly_in_a_space_that_a_bloom_filter_would_fill(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_FILTER_BYTES", 1600)
+    chance, limit = random.Random(3), 1 << 63
+    ids = [*range(-5000, 5000), *range(-limit, 70 - limit), *range(limit - 70, limit)]
+    chosen = sorted({*chance.sample(ids, 5000), -limit, limit - 1})
+    table = frame(spark, "id bigint", zip([*ids, None]))
+
+    wanted = Sieve.of(Sized.of(frame(spark, "id bigint", zip([*chosen, *chosen[:9], None]))), "id")
+    found = wanted.confirmed(wanted.passing(table))
+
+    assert values(found, "id") == chosen and "Exchange hash" not in plan(found)
+    assert 64 * wanted.bits.blocks.count() <= 1600
+    assert wanted.bits.stopped(table).count() == len(ids) + 1 - len(chosen)
+
+
+@pytest.mark.parametrize("columns", [["id * 14"], ["xxhash64(id)"], ["string(id)"], ["id", "id"]])
+def test_other_keys_get_no_bitmap(spark, columns):
+    keys = spark.range(5000).selectExpr(*(f"{column} AS key_{no}" for no, column in enumerate(columns)))
+    assert IdBitmap.of(keys, 5000) is None
 
 
 def test_attaching_shuffles_little_more_than_the_newest_pages(spark, as_if_large, crawled, captures):
