@@ -6,7 +6,7 @@ plain text; those without a token are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from aulario.operators.intersections import Conjunctions
 from aulario.operators.partitioning import Sized, deal
 from aulario.operators.phrases import holders, occurrences, phrase_table
 from aulario.operators.sieve import sieved_join
+from aulario.session import concurrently
+from aulario.sources.scratch import checkpoint
 
 DEFAULT_GAP = 10
 
@@ -48,6 +50,26 @@ def with_course_columns(found: DataFrame, courses: DataFrame, columns: Sequence[
     return sieved_join(sized.pruned(courses.select("course_id", *columns), "course_id"), sized, "course_id")
 
 
+def answered_once(lookups: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Answer lookups that differ only in ``lookup_id`` once, and copy the finished rows to each of them.
+
+    A popular lookup may be much of the table. It then costs its results, and not its candidates, each time.
+    """
+    question = [name for name in lookups.columns if name != "lookup_id"]
+    groups = lookups.groupBy(*question).agg(F.min("lookup_id").alias("first_id"), F.count("*").alias("n_copies"))
+    distinct = Sized.of(groups, n_repeated="count_if(n_copies > 1)")
+    firsts = distinct.rows.selectExpr("first_id AS lookup_id", *question)
+    if not distinct.facts["n_repeated"]:
+        return answer(firsts)
+
+    def copies() -> Sized:
+        return Sized.of(distinct.attach_to(lookups, *question, salt_by="lookup_id").select("first_id", "lookup_id"))
+
+    found, members = concurrently(lookups.sparkSession, lambda: answer(firsts), copies)
+    shared = (found if members.small else checkpoint(found)).withColumnRenamed("lookup_id", "first_id")
+    return members.attach_to(shared, "first_id").select(*found.columns)
+
+
 def lookup_word(index: Index, lookups: DataFrame) -> DataFrame:
     """Courses that hold every word of ``needle``, in any order and any fields."""
     return lookup_all(index, lookups.withColumn("phrases", words_of("needle")))
@@ -70,8 +92,8 @@ def lookup_any(index: Index, lookups: DataFrame) -> DataFrame:
 
 
 def lookup_all(index: Index, lookups: DataFrame) -> DataFrame:
-    """Courses that hold every one of ``phrases``. The work follows each lookup's rarest word."""
-    return Conjunctions(index, _keyed(lookups)).courses()
+    """Courses that hold every one of ``phrases``. The work follows each distinct lookup's rarest word."""
+    return answered_once(_keyed(lookups), lambda asked: Conjunctions(index, asked).courses())
 
 
 def lookup_except(index: Index, lookups: DataFrame) -> DataFrame:
@@ -103,8 +125,12 @@ def lookup_near(index: Index, lookups: DataFrame) -> DataFrame:
     asked = _keyed(lookups, F.expr(f"coalesce(max_gap, {DEFAULT_GAP}) AS max_gap")).where("max_gap >= 0")
     span = "struct(start, slot, start + size(split(keys[slot], ' ')) AS stop)"
     merged = f"sort_array(flatten(transform(starts, (own, slot) -> transform(own, start -> {span}))))"
-    fields = Conjunctions(index, asked).fields().selectExpr("*", f"{merged} AS spans", "size(keys) AS n_slots")
-    return fields.where(_ARE_NEAR).select(*_MATCH).distinct()
+
+    def answer(distinct: DataFrame) -> DataFrame:
+        fields = Conjunctions(index, distinct).fields().selectExpr("*", f"{merged} AS spans", "size(keys) AS n_slots")
+        return fields.where(_ARE_NEAR).select(*_MATCH).distinct()
+
+    return answered_once(asked, answer)
 
 
 def slotted(groups: DataFrame) -> Sized:
@@ -130,4 +156,4 @@ def _needles(lookups: DataFrame, *extra: Column) -> Sized:
 
 
 def _keyed(lookups: DataFrame, *extra: Column) -> DataFrame:
-    return lookups.select("lookup_id", F.array_distinct(phrase_keys("phrases")).alias("keys"), *extra)
+    return lookups.select("lookup_id", F.sort_array(F.array_distinct(phrase_keys("phrases"))).alias("keys"), *extra)

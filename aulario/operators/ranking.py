@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aulario.functions.scoring import best_score_first, bm25_idf, bm25_impact
 from aulario.operators.dictionary import term_filter
 from aulario.operators.index import BLOCK, Index
-from aulario.operators.lookups import phrase_keys, words_of
+from aulario.operators.lookups import answered_once, phrase_keys, words_of
 from aulario.operators.ordering import top
 from aulario.operators.partitioning import Sized, deal
 from aulario.operators.phrases import AskedWords, by_length, occurrences, phrase_table
@@ -125,8 +125,13 @@ def lookup_ranked(index: Index, lookups: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most relevant of the courses that hold every word of ``needle``.
 
     Only the holders of a lookup's rarest word are scored, and none if one of its words is unknown.
+    Lookups of the same words, in any order and spelling, are ranked once.
     """
-    words = lookups.select("lookup_id", phrase_keys(words_of("needle")).alias("keys"))
+    words = lookups.select("lookup_id", F.sort_array(phrase_keys(words_of("needle"))).alias("keys"))
+    return answered_once(words, lambda distinct: _best_holders(index, distinct, k))
+
+
+def _best_holders(index: Index, words: DataFrame, k: int) -> DataFrame:
     asked = phrase_table(words.selectExpr("lookup_id", "size(keys) AS n_words", "explode_outer(keys) AS phrase"))
     relevance = Relevance.of(index, asked)
     known = relevance.asked.rows.groupBy("lookup_id", "n_words").agg(

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 
 import pytest
 
@@ -56,6 +56,29 @@ def test_joined_rows_follow_the_rarest_word(stored, operator):
     assert work.scanned("positions") == 0
 
 
+def test_a_popular_lookup_is_ranked_once(stored):
+    needles = ["de tema1", "Tema1  DE", "de tema1 tema1"] * 200
+    found, work = stored.answer(partial(ranking.lookup_ranked, k=3), [{"needle": needle} for needle in needles])
+
+    @cache
+    def best(needle):
+        parts = [stored.contributions(word) for word in needle.lower().split()]
+        scores = {no: sum(part[no] for part in parts) for no in set.intersection(*map(set, parts))}
+        first = sorted(scores, key=lambda no: (round(scores[no], 9), no))[:3]
+        return [{"course_id": no, "score": scores[no], "rank": rank} for rank, no in enumerate(first, 1)]
+
+    assert_same_rows(found, [{"lookup_id": no} | row for no, needle in enumerate(needles) for row in best(needle)])
+    assert work.joined < 8 * (len(stored.courses) + len(needles))
+
+
+@pytest.mark.parametrize("operator", [lookups.lookup_all, lookups.lookup_near])
+def test_the_candidates_of_a_popular_lookup_are_tried_once(stored, operator):
+    asked = [{"phrases": ["tema1 de", "relleno"]}, {"phrases": ["Relleno", "tema1 de"]}, {"phrases": ["co7"]}] * 200
+    found, work = stored.answer(operator, asked)
+    assert values(found, "lookup_id", "course_id") == [(no, 7) for no in range(2, len(asked), 3)]
+    assert work.joined < 8 * (len(stored.courses) + len(asked))
+
+
 def test_a_lookup_with_an_unknown_word_reads_no_posting(stored):
     found, work = stored.answer(lookups.lookup_all, [{"phrases": ["de de", "ausente"]}])
     assert found == [] and work.scanned("n_courses") > 0 and work.scanned("course_id") == 0
