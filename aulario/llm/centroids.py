@@ -6,8 +6,10 @@ shuffles one row of column sums per cluster. Integers make the result the same u
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +61,7 @@ def cluster_embeddings(
         _quantized(vectors, n_dimensions, scale),
         n_rows="count(*)",
         largest="coalesce(max(greatest(array_max(vector), -array_min(vector))), 0)",
+        longest="coalesce(sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x))), 0)",
     )
     distance_type = _type_for(n_dimensions * (2 * facts["largest"]) ** 2)
     sum_type = _type_for(facts["n_rows"] * facts["largest"])
@@ -67,28 +70,45 @@ def cluster_embeddings(
     drawn = vectors.orderBy(lot.asc_nulls_last(), "vector").limit(n_clusters)
     centroids = [tuple(row.vector) for row in drawn.collect()]
     for _ in range(n_rounds if centroids else 0):
-        before, centroids = centroids, _moved(vectors, centroids, distance_type, sum_type)
+        assigned = assign_to_nearest(vectors, centroids, distance_type, facts["longest"])
+        before, centroids = centroids, _moved(assigned, centroids, sum_type)
         if centroids == before:
             break
 
-    members = assign_to_nearest(vectors, centroids or [(0,) * n_dimensions], distance_type)
+    members = assign_to_nearest(vectors, centroids or [(0,) * n_dimensions], distance_type, facts["longest"])
     return Clustering(centroids, _with_inertias(checkpoint(members.drop("vector"))))
 
 
-def assign_to_nearest(vectors: DataFrame, centroids: Sequence[Centroid], number_type: str = _NARROW) -> DataFrame:
+def assign_to_nearest(
+    vectors: DataFrame, centroids: Sequence[Centroid], number_type: str = _NARROW, longest: float | None = None
+) -> DataFrame:
     """Add the ``cluster`` of the centroid nearest to each integer ``vector``, and the ``distance`` to it.
 
     That is ``x·x - 2 x·c + c·c``, of which only the middle part has to be worked out for every pair.
+    The length of the ``longest`` vector bounds these products. If several fit into 64 bits, their centroids
+    share one literal array, each in a lane of bits, and one pass over a vector gives them all exactly.
     """
-
-    def dot(one: Column, other: Column) -> Column:
-        return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0).cast(number_type), lambda x, y: x + y)
-
-    listed = [{"cluster": no, "at": at, "square": sum(x * x for x in at)} for no, at in enumerate(centroids)]
-    literal = constant(listed, f"array<struct<cluster: int, at: array<bigint>, square: {number_type}>>")
+    width = _lane_width(centroids, longest) if longest is not None and number_type == _NARROW else 64
+    n_lanes = max(63 // width, 1)
+    lane_type = f"struct<cluster: int, square: {number_type}, rounding: bigint, bits_above: int>"
+    bundles = [_bundle(some, width) for some in batched(enumerate(centroids), n_lanes)]
+    literal = constant(bundles, f"array<struct<at: array<bigint>, lanes: array<{lane_type}>>>")
+
+    def dot(one: Column, other: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+        products = F.zip_with(one, other, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0).cast(number_type), lambda x, y: x + y, finish)
+
+    def candidate(product: Column, lane: Column) -> Column:
+        if n_lanes > 1:
+            topmost = F.call_function("shiftleft", product + lane.rounding, lane.bits_above)
+            product = F.shiftright(topmost, 64 - width)
+        return F.struct(lane.square - 2 * product, lane.cluster)
 
     def nearest(own: Column) -> Column:
-        return F.array_min(F.transform(literal, lambda c: F.struct(c.square - 2 * dot(own, c.at), c.cluster)))
+        def candidates(bundle: Column) -> Column:
+            return dot(own, bundle.at, lambda total: F.transform(bundle.lanes, lambda lane: candidate(total, lane)))
+
+        return F.array_min(F.flatten(F.transform(literal, candidates)))
 
     # Bound to a name, the vector is unpacked once and not again for each centroid.
     vector = F.transform("vector", lambda x: x.cast(number_type))
@@ -96,6 +116,22 @@ def assign_to_nearest(vectors: DataFrame, centroids: Sequence[Centroid], number_
     return chosen.withColumn("distance", F.col("distance") + dot(vector, vector))
 
 
+def _lane_width(centroids: Sequence[Centroid], longest: float) -> int:
+    """The bits, with the sign, that hold any dot product and any part of its sum, by Cauchy and Schwarz."""
+    bound = max(longest, 1) * max(math.hypot(*centroid) for centroid in centroids)
+    return math.ceil(bound * (1 + 1e-6)).bit_length() + 1
+
+
+def _bundle(numbered: Sequence[tuple[int, Centroid]], width: int) -> dict:
+    """Centroids in lanes of ``width`` bits. Adding a lane's ``rounding`` undoes what those below borrowed from it."""
+    at, lanes = [0] * len(numbered[0][1]), []
+    for shift, (no, centroid) in zip(range(0, 64, width), numbered):
+        at = [packed + (x << shift) for packed, x in zip(at, centroid)]
+        square = sum(x * x for x in centroid)
+        lanes.append({"cluster": no, "square": square, "rounding": (1 << shift) // 2, "bits_above": 64 - width - shift})
+    return {"at": at, "lanes": lanes}
+
+
 def _quantized(vectors: DataFrame, n_dimensions: int, scale: int) -> DataFrame:
     bound = 0.49 * (_WIDE_LIMIT / n_dimensions) ** 0.5
     is_finite = "coalesce(abs(value) < double('inf'), false)"
@@ -108,8 +144,7 @@ def _type_for(largest: int) -> str:
     return _NARROW if largest <= _NARROW_LIMIT else _WIDE
 
 
-def _moved(vectors: DataFrame, centroids: list[Centroid], distance_type: str, sum_type: str) -> list[Centroid]:
-    assigned = assign_to_nearest(vectors, centroids, distance_type)
+def _moved(assigned: DataFrame, centroids: list[Centroid], sum_type: str) -> list[Centroid]:
     column_sums = ", ".join(f"sum(CAST(vector[{no}] AS {sum_type}))" for no in range(len(centroids[0])))
     totals = assigned.groupBy("cluster").agg(F.count("*"), F.expr(f"array({column_sums})")).collect()
     means = {cluster: tuple(int(total) // n_members for total in sums) for cluster, n_members, sums in totals}

@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+from itertools import product
 
 import pytest
 
@@ -79,6 +80,18 @@ def test_huge_components_are_compared_exactly(spark):
     assert [row["distance"] for row in rows(extremes.members)] == [None, None]
 
 
+@pytest.mark.parametrize("largest", [0, 1, 11, 511, 512, 16_383, 16_384, 1 << 20])
+def test_products_that_share_an_integer_come_out_exact_up_to_their_bound(spark, largest):
+    chance = random.Random(largest)
+    corners = list(product((-largest, largest), repeat=4))
+    vectors = corners + [tuple(chance.randint(-largest, largest) for _ in range(4)) for _ in range(60)]
+    centroids = chance.sample(corners, 7) + vectors[-4:]
+    content = spark.createDataFrame([(list(vector),) for vector in vectors], "vector array<bigint>")
+    for vector, distance, cluster in assign_to_nearest(content, centroids, longest=2.0 * largest).collect():
+        distances = [sum((x - c) ** 2 for x, c in zip(vector, centroid)) for centroid in centroids]
+        assert (distance, cluster) == (min(distances), distances.index(min(distances)))
+
+
 def test_an_empty_table(spark):
     found = cluster_embeddings(table(spark, []), 8, 2)
     assert (found.centroids, rows(found.members)) == ([], [])
