@@ -22,6 +22,8 @@ from aulario.llm.secret_rules import RULES, Rule
 _SPANS = "array<struct<kind: string, start: int, end: int, is_checked: boolean>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_checked": pa.bool_()})
 _LOWER_CASE = bytes(range(256)).lower()
+# Finding a place in UTF-8 takes time in proportion to it, so a text is cut into chunks of so many code points first.
+_CHUNK = 256
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
@@ -38,16 +40,26 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: st
 
 
 def redact(text: Column | str, secrets: Column | str = "secrets", mask: str = "[SECRET]") -> Column:
-    """A scanned text with one ``mask`` in place of each run of overlapping secrets. Null becomes empty."""
+    """A scanned text with one ``mask`` in place of each run of overlapping secrets. Null becomes empty.
+
+    The time is linear in the text and its secrets, also for a long list of keys or hashes.
+    """
     text = readable(text)
+    ends = F.array_prepend(F.sort_array(F.transform(secrets, lambda span: span.end)), 0)
+    starts = F.array_append(F.transform(secrets, lambda span: span.start), F.length(text))
+    # Where the n-th start doesn't come before the end before it, all earlier secrets are over.
+    gaps = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("at"), (start - end).alias("length")))
+    gaps = F.filter(gaps, lambda gap: gap.length >= 0)
+
+    def masked(chunks: Column) -> Column:
+        def kept(gap: Column) -> Column:
+            around = F.slice(chunks, (gap.at / _CHUNK).cast("int") + 1, (gap.length / _CHUNK).cast("int") + 2)
+            return F.substring(F.array_join(around, ""), gap.at % _CHUNK + 1, gap.length)
 
-    def after(done: Column, span: Column) -> Column:
-        masked = F.concat(done.text, F.substring(text, done.end + 1, span.start - done.end), F.lit(mask))
-        kept = F.when(span.start >= done.end, masked).otherwise(done.text)
-        return F.struct(kept.alias("text"), F.greatest(done.end, span.end).alias("end"))
+        return F.array_join(F.transform(gaps, kept), mask)
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(secrets, nothing, after, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    return F.when(F.size(secrets) == 0, text).otherwise(F.transform(F.array(chunks), masked)[0])
 
 
 class _Scanner:

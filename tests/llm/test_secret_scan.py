@@ -134,3 +134,24 @@ def test_an_empty_table(spark):
 def test_a_rule_needs_something_to_prefilter_by(spark):
     with pytest.raises(ValueError, match="keywords or an alphabet"):
         scan_secrets(frame(spark, DOCUMENTS, []), [Rule("any", ".+")])
+
+
+def test_masking_equals_a_plain_loop_on_nested_and_adjacent_spans(spark):
+    chance, cases = random.Random(5), []
+    for length in (1, 255, 256, 257, 512, 700, 3000):
+        for n_spans in (0, 1, 4, 60):
+            text = "".join(chance.choices("añ😀\n\r", k=length))
+            starts = sorted(chance.randrange(length) for _ in range(n_spans))
+            spans = [(start, min(start + chance.choice([1, 2, 9, 300]), length)) for start in starts]
+            expected, done = "", 0
+            for start, end in spans:
+                expected, done = expected + (text[done:start] + "#") * (start >= done), max(done, end)
+            cases.append((text, spans, expected + text[done:]))
+    table = spark.createDataFrame(cases, "text string, secrets array<struct<start: int, end: int>>, expected string")
+    assert all(found == expected for found, expected in table.select(redact("text", mask="#"), "expected").collect())
+
+
+def test_a_long_list_of_hashes_is_masked_whole(spark):
+    # The hashes are made up for the test.
+    listing = spark.range(1).selectExpr("repeat('ñ 0123456789abcdef0123456789abcdef;', 200000) AS text")
+    assert scan_secrets(listing).select(redact("text", mask="#")).first()[0] == "ñ #;" * 200_000
