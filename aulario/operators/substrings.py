@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, reduce
 
@@ -29,6 +29,7 @@ from aulario.sources.scratch import checkpoint
 # An automaton takes up to about fifty times the bytes of its fragments.
 GROUP_BYTES = 4 << 20
 _MATCHES_PER_BATCH = 1 << 16
+_WILDCARD = re.compile("[%_]")
 
 
 def lookup_substring(courses: DataFrame, lookups: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
@@ -93,14 +94,23 @@ def _one_pass(texts: DataFrame, group: Broadcast, only_first: bool) -> DataFrame
 
 
 class _Matcher:
-    """A group of fragments. The automaton finds each one's longest literal piece, its *anchor*."""
+    """A group of fragments. The automaton finds one literal piece of each, its *anchor*.
+
+    That is the piece likely to be rarest in the texts: a long one that few other fragments have.
+    """
 
     def __init__(self, fragments: pa.Array, only_first: bool):
         self.only_first, self.regex_of = only_first, cache(_wildcard_regex)
         self.waiting: dict[str, dict[int, str]] = defaultdict(dict)
-        for no, fragment in enumerate(fragments.cast(pa.large_binary()).to_pylist()):
-            folded = fragment.lower().decode(errors="replace").strip("%")
-            self.waiting[max(re.split("[%_]", folded), key=len)][no] = folded
+        encoded = fragments.cast(pa.large_binary()).to_pylist()
+        folded = [fragment.lower().decode(errors="replace").strip("%") for fragment in encoded]
+        n_sharing = Counter(piece for fragment in folded for piece in _WILDCARD.split(fragment))
+
+        def likelihood(piece: str) -> float:
+            return max((n_sharing[piece] - 1) / len(folded), 0.25 ** len(piece)) if piece else math.inf
+
+        for no, fragment in enumerate(folded):
+            self.waiting[min(_WILDCARD.split(fragment), key=likelihood)][no] = fragment
         self.automaton = ahocorasick.Automaton()
         for anchor in filter(None, self.waiting):
             self.automaton.add_word(anchor, anchor)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from functools import cache, partial
 
+import pyarrow as pa
 import pytest
 
 from aulario import Catalog, Store, catalog
@@ -206,3 +207,10 @@ def test_random_conjunctions_equal_brute_force(spark, make_index):
         for lookup, course in pairs
         if are_near(course, lookup["phrases"], lookup["max_gap"])
     ]
+
+
+def test_fragments_that_share_their_longest_piece_are_not_tried_on_every_text():
+    matcher = substrings._Matcher(pa.array([f"Introducción a%n{no}." for no in range(2000)]), only_first=False)
+    found = [list(matcher.found_in(f"introducción al tema n{no}.")) for no in range(500)]
+    tries = matcher.regex_of.cache_info()
+    assert found == [[no] for no in range(500)] and tries.hits + tries.misses == 500
