@@ -31,7 +31,7 @@ def strip(text: Column | str) -> Column:
 def tokens(text: Column | str) -> Column:
     """Index tokens: runs of letters and numbers, lower-cased, without Latin accents."""
     folded = F.translate(F.lower(text), ACCENTED_LATIN + _COMBINING_ACCENTS, PLAIN_LATIN)
-    return F.regexp_extract_all(folded, F.lit(f"[{_TOKEN_CHARS}]+"), 0)
+    return F.regexp_extract_all(folded, F.lit(f"[{_TOKEN_CHARS}]++"), 0)
 
 
 def token_count(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scoring import bm25_idf
+from aulario.functions.sql import literal
 from aulario.functions.text import token_count, tokens
 from aulario.operators.partitioning import Sized, spread
 from aulario.sources.schemas import INDEXED_FIELDS
@@ -101,29 +102,37 @@ class Index:
 def build_index(courses: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> Index:
     """Index ``courses``, with one posting per term, course and field.
 
-    A course's tokens are sorted and cut into runs inside its own row, so nothing is shuffled.
+    A course's tokens are sorted and cut into runs inside its own row, so nothing is shuffled. Spark interprets
+    lambdas, so one only finds where the runs start, and compiled code makes the postings of them.
     """
 
-    def differs(at: str, part: str) -> str:
-        return f"NOT get(sorted, {at}).{part} <=> get(sorted, {at} - 1).{part}"
+    def differs(column: str, at: str) -> str:
+        return f"NOT get({column}, {at}) <=> get({column}, {at} - 1)"
 
-    tagged = [
-        f"transform(coalesce({name}, array()), (term, pos) -> struct(term, '{name}' AS field, pos))" for name in fields
-    ]
+    def tagged(field_no: int, own: str) -> str:
+        places = f"slice(sequence(0, size({own})), 1, size({own}))"
+        return f"arrays_zip({own}, array_repeat({field_no}, size({own})), {places})"
+
+    names = sorted(fields)
+    entries = ", ".join(tagged(no, f"coalesce({name}, array())") for no, name in enumerate(names))
+    starts = f"filter(sequence(0, size(terms)), at -> {differs('terms', 'at')} OR {differs('field_nos', 'at')})"
     # A term has at most one run in each field, so one of the next few starts ends it.
-    later_starts = [f"starts[run + {n}]" for n in range(1, len(fields) + 1)]
-    term_end = f"CASE {' '.join(f'WHEN {differs(at, "term")} THEN {at}' for at in later_starts)} END"
-    posting = f"""(start, run) -> struct(
-        sorted[start].term AS term,
-        sorted[start].field AS field,
-        transform(sequence(start, starts[run + 1] - 1), at -> sorted[at].pos) AS positions,
-        IF({differs("start", "term")}, {term_end} - start, 0) AS tf)"""
-    starts = f"filter(sequence(0, size(sorted)), at -> {differs('at', 'term')} OR {differs('at', 'field')})"
-    postings = (
+    later_starts = [f"get(starts, run + {n})" for n in range(1, len(fields) + 1)]
+    term_end = f"CASE {' '.join(f'WHEN {differs("terms", at)} THEN {at}' for at in later_starts)} END"
+    runs = (
         _tokenized(courses, fields)
-        .selectExpr("course_id", f"sort_array(concat({', '.join(tagged)})) AS sorted")
-        .selectExpr("*", "bigint(size(sorted)) AS dl", f"{starts} AS starts")
-        .selectExpr("*", f"inline(transform(slice(starts, 1, greatest(size(starts) - 1, 0)), {posting}))")
+        .selectExpr("course_id", f"sort_array(concat({entries})) AS sorted")
+        .selectExpr("course_id", "sorted.`0` AS terms", "sorted.`1` AS field_nos", "sorted.`2` AS places")
+        .selectExpr("*", f"explode(array({starts})) AS starts")
+        .selectExpr("*", "posexplode(starts) AS (run, start)")
+    )
+    postings = runs.where("start < size(terms)").selectExpr(
+        "get(terms, start) AS term",
+        "course_id",
+        f"get(array({', '.join(map(literal, names))}), get(field_nos, start)) AS field",
+        "slice(places, start + 1, get(starts, run + 1) - start) AS positions",
+        "bigint(size(terms)) AS dl",
+        f"IF({differs('terms', 'start')}, {term_end} - start, 0) AS tf",
     )
     return Index.over(postings.select(*_POSTING, "tf"), courses, fields)
 
