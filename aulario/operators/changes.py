@@ -31,7 +31,7 @@ class Batch:
         return cls(rows, Sized.of(rows.select("url")))
 
     def matching(self, stored: DataFrame) -> DataFrame:
-        """The stored rows at the batch's URLs. A small batch reads only the files that hold them."""
+        """The stored rows at the batch's URLs. A batch of few URLs or few sites reads only their files."""
         return self.urls.matching(stored, "url")
 
 

@@ -22,6 +22,7 @@ SPLIT_BYTES = 128 << 20
 TILE_ROWS = 500_000
 TILE_RESULTS = 10_000_000
 MAX_PUSHED_KEYS = 256
+MAX_PUSHED_SITES = 64
 # Parquet tests a list of up to ten values one by one against a file's range, and a longer one only by its ends.
 _SHORT_LIST = 10
 
@@ -59,6 +60,21 @@ def among(column: str, keys: Collection[str | int]) -> Column:
     return F.expr(f"{whole} AND ({short_lists})")
 
 
+def within_sites(urls: DataFrame) -> Column:
+    """Whether a ``url`` lies between the first and the last of some site's ``urls``; true if the sites are many.
+
+    A batch may have any number of URLs, but crawls visit few sites at a time. Stored tables are sorted
+    by URL within their files, so by these ranges Parquet skips the files and pages of all other sites.
+    """
+    sites = urls.select("url").dropna().groupBy(F.substring_index("url", "/", 3))
+    spans = sites.agg(F.min("url"), F.max("url")).limit(MAX_PUSHED_SITES + 1).collect()
+    # A bound with broken UTF-8 doesn't arrive as it is stored.
+    if len(spans) > MAX_PUSHED_SITES or any("\ufffd" in low + high for _, low, high in spans):
+        return F.lit(True)
+    inside = [f"url >= {literal(low)} AND url <= {literal(high)}" for _, low, high in sorted(spans)]
+    return F.expr(" OR ".join(inside) or "false")
+
+
 @dataclass(frozen=True)
 class Sized:
     """A checkpointed join side whose size was measured, such as the phrases that users ask for."""
@@ -98,14 +114,20 @@ class Sized:
         return tiled_join(rows, self.rows, keys, salt_by, how)
 
     def pruned(self, stored: DataFrame, key: str) -> DataFrame:
-        """If this side has few keys, only the ``stored`` rows with those, read from their own files; else all rows."""
-        if not self._has_few_keys:
-            return stored
-        return stored.where(among(key, {value for (value,) in self.rows.select(key).dropna().collect()}))
+        """The ``stored`` rows with this side's keys, read from their own files. Many keys let other rows along.
+
+        Many URLs are looked for ``within_sites``, unless the table is too small for that to pay.
+        """
+        if self._has_few_keys:
+            return stored.where(among(key, {value for (value,) in self.rows.select(key).dropna().collect()}))
+        if key == "url" and stored.inputFiles() and not has_few_files(stored):
+            return stored.where(within_sites(self.rows))
+        return stored
 
     def matching(self, stored: DataFrame, key: str) -> DataFrame:
         """Exactly the ``stored`` rows that have one of this side's keys."""
-        return self.pruned(stored, key) if self._has_few_keys else stored.join(self.hinted(), key, "left_semi")
+        likely = self.pruned(stored, key)
+        return likely if self._has_few_keys else likely.join(self.hinted(), key, "left_semi")
 
     @property
     def _has_few_keys(self) -> bool:
