@@ -6,7 +6,7 @@ import pytest
 
 from aulario import Catalog, Store, catalog
 from aulario.operators import neighbours, passages, search_estimates, substrings
-from aulario.operators.index import scan_index
+from aulario.operators.index import build_index, scan_index
 from aulario.operators.partitioning import among, deal
 from aulario.operators.phrases import phrase_table
 from aulario.operators.ranking import Relevance
@@ -60,6 +60,16 @@ def test_a_small_batch_reads_a_small_share_of_the_store(spark, large_store):
     assert Catalog.of(large_store.snapshot()).index.totals.first() == (N_COURSES, 5 * N_COURSES - 40)
 
 
+def test_a_very_long_course_is_indexed_whole_without_a_shuffle(spark):
+    words = [f"w{no}" for no in range(100_000)]
+    course = {"course_id": 1, "title": "w7", "description": " ".join(words + words), "tutoria": ""}
+    with spark_work(spark) as work:
+        postings = rows(build_index(frame(spark, "courses", [course, {"course_id": 2}])).postings)
+    expected = [(word, "description", [no, no + len(words)], 2 + (word == "w7")) for no, word in enumerate(words)]
+    assert values(postings, "term", "field", "positions", "tf") == sorted([*expected, ("w7", "title", [0], 0)])
+    assert work.shuffled_bytes == 0
+
+
 def test_a_lookup_skips_the_files_of_later_upserts_too(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "FILE_BYTES", 20_000)
     store, table = Store(spark, tmp_path), catalog.APPLIED_CHANGES
