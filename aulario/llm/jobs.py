@@ -24,7 +24,7 @@ from aulario.llm.main_text import extract_main_text
 from aulario.llm.mixing import mix_sources
 from aulario.llm.near_dedup import near_duplicate_classes
 from aulario.llm.packing import pack_documents
-from aulario.llm.secret_rules import BASE_RULES
+from aulario.llm.secret_rules import BASE_RULES, RULES
 from aulario.llm.secret_scan import scan_secrets
 from aulario.llm.sharding import assign_shards
 from aulario.llm.token_counts import count_tokens, fitting_length
@@ -147,10 +147,18 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with the counts and a digest of those of the base kinds. None is quoted."""
+    """Where each document holds secrets, with the counts and a digest of those of the base kinds. None is quoted.
+
+    The span of a base kind is its whole match, so that of an assignment begins at its keyword.
+    """
+
+    def reported(span: Column) -> Column:
+        start = F.when(span.kind.isin(*base), span.match_start).otherwise(span.start)
+        kind_no = F.array_position(F.lit([rule.kind for rule in RULES]), span.kind)
+        return F.struct(start, kind_no, F.concat_ws(":", span.kind, start, span.end).alias("label"))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, reported))["label"], ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

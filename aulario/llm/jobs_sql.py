@@ -123,12 +123,12 @@ WITH kinds(kind_no, kind, lead_in, secret, min_length) AS (VALUES
     FROM kinds, docs
 ), placed AS (
     SELECT *, sum(length(gaps[place]) + length(wholes[place])) OVER (PARTITION BY row_no, kind ORDER BY place) AS stop,
-        stop - length(secrets[place]) AS start
+        stop - length(wholes[place]) AS start
     FROM (SELECT *, unnest(range(1, len(wholes) + 1)) AS place FROM matches)
 )
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
     count(*) FILTER (kind = 'hex') AS n_hex,
     sha256(coalesce(string_agg(kind || ':' || start || ':' || stop, ',' ORDER BY start, kind_no), '')) AS base_sha256
-FROM docs LEFT JOIN (FROM placed WHERE stop - start >= min_length) USING (row_no)
+FROM docs LEFT JOIN (FROM placed WHERE length(secrets[place]) >= min_length) USING (row_no)
 GROUP BY row_no, doc_id
 """

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from aulario.llm.batches import per_slice, readable
 from aulario.llm.secret_rules import RULES, Rule
 
-_SPANS = "array<struct<kind: string, start: int, end: int, is_checked: boolean>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_checked": pa.bool_()})
+_SPANS = "array<struct<kind: string, start: int, end: int, is_checked: boolean, match_start: int>>"
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_checked": pa.bool_(), "match_start": pa.int32()}
+)
 _LOWER_CASE = bytes(range(256)).lower()
 # Finding a place in UTF-8 takes time in proportion to it, so a text is cut into chunks of so many code points first.
 _CHUNK = 256
@@ -32,6 +34,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: st
     It lists ``kind, start, end, is_checked`` by start and then in the order of ``rules``; places are code
     points from 0, and ends are exclusive. The matches of one kind are the leftmost that don't overlap,
     and one that is too short or fails its check is dropped whole. Different kinds may overlap.
+    ``start`` is that of the secret itself; ``match_start`` takes in what introduces it, such as ``token = "``.
 
     A null or empty text has an empty list. Texts are read whole, in time proportional to their length.
     Repeated rows are scanned alike, and an empty table stays empty.
@@ -79,11 +82,14 @@ class _Scanner:
     def __call__(self, texts: list[str]) -> pa.Array:
         return pa.array([self._spans(text) for text in texts], pa.list_(_SPAN))
 
-    def _spans(self, text: str) -> list[tuple[str, int, int, bool]]:
+    def _spans(self, text: str) -> list[tuple[str, int, int, bool, int]]:
         # One byte for each code point keeps the places and makes the views cheap.
         narrow = text.encode("ascii", "replace")
         found = sorted(self._secrets(narrow.decode(), self._hits(narrow)))
-        return [(self.rules[no].kind, start, end, self.rules[no].check is not None) for start, no, end in found]
+        return [
+            (self.rules[no].kind, start, end, self.rules[no].check is not None, match_start)
+            for start, no, end, match_start in found
+        ]
 
     def _hits(self, narrow: bytes) -> list[tuple[int, list[int]]]:
         """Where keywords and runs of an alphabet begin, in order, with the numbers of the rules to try there."""
@@ -95,7 +101,7 @@ class _Scanner:
                     hits.append((last - length + 1, numbers))
         return sorted(hits)
 
-    def _secrets(self, text: str, hits: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
+    def _secrets(self, text: str, hits: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int, int]]:
         consumed = [0] * len(self.rules)
         for place, numbers in hits:
             for no in numbers:
@@ -103,7 +109,7 @@ class _Scanner:
                     rule, consumed[no] = self.rules[no], match.end()
                     start, end = match.span(match.re.groupindex.get("secret", 0))
                     if end - start >= rule.min_length and (rule.check is None or rule.check(text[start:end])):
-                        yield start, no, end
+                        yield start, no, end, place
 
 
 def _automaton(listeners: dict[str, list[int]]) -> ahocorasick.Automaton:

@@ -118,6 +118,17 @@ def test_the_job_equals_its_sql(spark, data_dir, corpus_sql, jumbles, tmp_path):
         assert_same_rows(jobs.secret_report(spark, folder).drop("spans"), corpus_sql(jobs_sql.BASE_SECRETS, folder))
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = {
+        f'🙂 Token = "{"ab" * 12}" passwd=short': "assign:2:35,hex:11:35",
+        f"{'0' * 23}apikey:AKIA{'X' * 16}": "hex:0:24,assign:23:50,access:30:50",
+        f"AKIA{'X' * 11}TOKEN=madeup": "access:0:20,assign:15:27",
+    }
+    documents(spark, texts).toPandas().to_parquet(tmp_path / "documents.parquet")
+    expected = [(no, listed, hashlib.sha256(listed.encode()).hexdigest()) for no, listed in enumerate(texts.values())]
+    assert values(jobs.secret_report(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).selectExpr("*", "1 AS secrets")
     scanned = scan_secrets(docs)
