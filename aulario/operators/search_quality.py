@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.text import WHITE_SPACE, tokens
 from aulario.operators.index import scan_index
+from aulario.operators.own_ranks import own_ranks
 from aulario.operators.ranking import Relevance
 from aulario.operators.search import DEFAULT_TOP_K, Searches
 from aulario.operators.similarity import StopWords
@@ -22,7 +23,7 @@ def find_by_own_title(
     """``course_id, score, rank`` of every course in the search for its own title, and the mean reciprocal rank.
 
     The score is null if the course doesn't match, and the rank if it isn't among the best ``k``; it then
-    counts 0. There are as many requests as courses, so own scores are looked up and not taken from full lists.
+    counts 0. There are as many requests as courses, so ranks are counted and not taken from full lists.
     """
     index = scan_index(courses, [name for name in INDEXED_FIELDS if name != "title"])
     searches = Searches.of(title_requests(courses, stop_words), thesaurus, k)
@@ -31,10 +32,7 @@ def find_by_own_title(
         lambda: Relevance.of(index, searches.asked),
         lambda: checkpoint(searches.requests.selectExpr("list_id", "query_id AS course_id")),
     )
-    scores, ranked = concurrently(
-        courses.sparkSession, lambda: relevance.scores_in(own, "list_id"), lambda: searches.ranked(relevance)
-    )
-    results = own.join(scores, own.columns, "left").join(ranked.drop("score"), own.columns, "left")
+    results = own.join(own_ranks(relevance, own, k).hint("merge"), own.columns, "left")
     results, facts = measure(results.select("course_id", "score", "rank"), mrr="avg(coalesce(1D / rank, 0))")
     return results, facts["mrr"]
 
