@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 from aulario.functions.scoring import highest_first
 from aulario.functions.terms import term_sequence
 from aulario.operators.ordering import top
-from aulario.operators.partitioning import Sized, deal, spread
+from aulario.operators.partitioning import Sized, deal, in_portions, tiled_join
 from aulario.operators.similarity import StopWords, course_text
 from aulario.operators.thesaurus import Thesaurus, split_interests
-from aulario.sources.scratch import checkpoint
+from aulario.sources.scratch import checkpoint, measure
 
 MIN_REQUEST_SHARE = 0.001
+# At most so much of the interests' profiles is sent to every task.
+SHARED_BYTES = 16 << 20
 
 
 def word_profiles(
     courses: DataFrame, stop_words: StopWords, window: int = 5, min_courses: int = 2, margin: float = 1.0
 ) -> DataFrame:
     """``word, context, weight`` for words that stand within ``window`` terms in enough courses."""
-    texts = spread(courses, "course_id").select(term_sequence(course_text(), stop_words).alias("terms"))
+    texts = in_portions(courses, "course_id").select(term_sequence(course_text(), stop_words).alias("terms"))
     texts = checkpoint(texts.where("size(terms) > 1"))
     # A course counts once per pair, so that a long or repetitive one can't invent an association.
     ahead = [
@@ -69,17 +71,48 @@ def suggest_synonyms(
         .groupBy("interest", "context")
         .agg(F.expr("sum(weight) AS wanted"))
     )
-    wanted = Sized.of(wanted)
-    interest_lengths = wanted.rows.groupBy("interest").agg(F.expr("sqrt(sum(wanted * wanted)) AS interest_length"))
+    wanted = checkpoint(wanted)
+    interest_lengths = wanted.groupBy("interest").agg(F.expr("sqrt(sum(wanted * wanted)) AS interest_length"))
     word_lengths = profiles.groupBy("word").agg(F.expr("sqrt(sum(weight * weight)) AS word_length"))
     alike = (
-        wanted.attach_to(deal(profiles, "word"), "context", salt_by="word")
-        .groupBy("interest", "word")
-        .agg(F.expr("sum(wanted * weight) AS dot"))
+        _dot_products(wanted, profiles)
         .join(named.hinted(), ["interest", "word"], "left_anti")
-        .join(word_lengths, "word")
-        .join(wanted.narrowed(interest_lengths).hinted(), "interest")
+        .join(word_lengths.hint("shuffle_hash"), "word")
+        .join(interests.narrowed(interest_lengths).hinted(), "interest")
         .selectExpr("interest", "word AS suggestion", "least(dot / word_length / interest_length, 1D) AS similarity")
     )
     best = top(alike, ["interest"], [highest_first("similarity"), "suggestion"], k)
     return best.join(interests.hinted(), "interest").select(*interests.rows.columns, "rank", "suggestion", "similarity")
+
+
+def _dot_products(wanted: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``interest, word, dot`` wherever the two have a context in common, partitioned by word.
+
+    Nearly all products come from the few contexts that many words have. The interests' weights for those are
+    broadcast, so that these products are added up where they are made. Only the others are shuffled.
+    """
+    reach = profiles.groupBy("context").agg(F.expr("count(*) AS n_words"))
+    reach, facts = measure(reach, n_entries="coalesce(sum(n_words), 0)")
+    wanted = checkpoint(wanted.join(reach.hint("merge"), "context").withColumn("grade", F.expr("int(log2(n_words))")))
+    n_bytes = "sum(40 + octet_length(interest) + octet_length(context)) AS n_bytes"
+    grades = wanted.groupBy("grade").agg(F.expr(n_bytes), F.expr("sum(n_words) AS n_products")).collect()
+    too_many = [
+        one.grade for one in grades if sum(other.n_bytes for other in grades if other.grade >= one.grade) > SHARED_BYTES
+    ]
+    is_shared = f"grade > {max(too_many, default=-1)}"
+    shared = wanted.where(is_shared).selectExpr("context", "interest AS sharing", "wanted")
+
+    # A finished product has no context, and so passes the join with the shared weights unchanged.
+    parts = profiles.selectExpr("word", "context", "string(NULL) AS interest", "weight")
+    if too_many:
+        rare = wanted.where(f"NOT {is_shared}").select("context", "interest", "wanted")
+        joined = tiled_join(profiles, rare, ["context"], "word")
+        parts = parts.union(joined.selectExpr("word", "NULL", "interest", "wanted * weight"))
+    return (
+        deal(parts, "word", n_rows=facts["n_entries"] + sum(one.n_products for one in grades))
+        .join(F.broadcast(shared), "context", "left")
+        .selectExpr("coalesce(interest, sharing) AS interest", "word", "coalesce(wanted, 1) * weight AS product")
+        .where("interest IS NOT NULL")
+        .groupBy("interest", "word")
+        .agg(F.expr("sum(product) AS dot"))
+    )
