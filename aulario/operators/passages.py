@@ -14,7 +14,7 @@ from aulario.functions.scoring import K1
 from aulario.functions.text import tokens
 from aulario.operators.index import Index
 from aulario.operators.ordering import top
-from aulario.operators.partitioning import Sized
+from aulario.operators.partitioning import Sized, deal
 from aulario.operators.phrases import phrase_table
 from aulario.operators.ranking import CONTRIBUTION, Relevance, by_relevance
 from aulario.sources.scratch import checkpoint
@@ -31,11 +31,13 @@ def search_passages(index: Index, passages: DataFrame, key: str, k: int = 20) ->
     relevance = Relevance.of(index, phrase_table(words))
     if k < 0:
         return top(relevance.scores(key).drop("n_held"), [key], by_relevance(), k)
-    words = split_by_weight(relevance, key, k).rows
-    partial = relevance.narrowed_to(words.where("NOT is_minor")).scores(key, "needed")
-    contenders = checkpoint(partial.where("score <= needed"))
-    minor = relevance.narrowed_to(words.where("is_minor"))
-    held = minor.asked.attach_to(contenders.select(key, "course_id"), key).join(minor.hits, ["phrase", "course_id"])
+    words = split_by_weight(relevance, key, k)
+    major, minor = (relevance.narrowed_to(words.rows.where(kind)) for kind in ("NOT is_minor", "is_minor"))
+    contenders = checkpoint(major.scores(key, "needed", fan_out=words.facts["fan_out"]).where("score <= needed"))
+    probes, hit = minor.asked.attach_to(contenders.select(key, "course_id"), key), ["phrase", "course_id"]
+    n_hits = minor.asked.rows.select("phrase", "n_courses").distinct().select("n_courses")
+    n_rows = n_hits.union(probes.selectExpr("1L")).groupBy().sum().first()[0] or 0
+    held = deal(probes, *hit, n_rows=n_rows).join(deal(minor.hits, *hit, n_rows=n_rows).hint("shuffle_hash"), hit)
     parts = contenders.select(key, "course_id", "score").union(held.selectExpr(key, "course_id", CONTRIBUTION))
     return top(parts.groupBy(key, "course_id").agg(F.sum("score").alias("score")), [key], by_relevance(), k)
 

@@ -8,11 +8,14 @@ from tempfile import TemporaryDirectory
 
 
 class Work:
-    """``jobs``, the ``rows`` read from files, the ``shuffled_bytes``, and the rows that each step of a plan gave."""
+    """``jobs``, the ``rows`` read from files, the ``shuffled_bytes``, and the rows that each step of a plan gave.
+
+    ``most_in_a_task`` tells how many of a step's rows one task gave.
+    """
 
     def __init__(self):
         self.jobs = self.rows = self.shuffled_bytes = 0
-        self._steps, self._outputs = {}, Counter()
+        self._steps, self._outputs, self._largest = {}, Counter(), Counter()
 
     @property
     def joined(self):
@@ -27,6 +30,10 @@ class Work:
             if name in step and all(detail in description for detail in details) and self._outputs[counter]
         ]
 
+    def most_in_a_task(self, name):
+        """The most rows that one task gave in any step whose name holds ``name``."""
+        return max(self._largest[counter] for counter, (step, _) in self._steps.items() if name in step)
+
     def scanned(self, *columns):
         """The rows read from Parquet by scans that read all of these columns."""
         return sum(self.outputs("Scan parquet", *(f"{column}:" for column in columns)))
@@ -41,6 +48,7 @@ class Work:
             for counter in event["Task Info"]["Accumulables"]:
                 if counter.get("Name") == "number of output rows":
                     self._outputs[counter["ID"]] += int(counter["Update"])
+                    self._largest[counter["ID"]] = max(self._largest[counter["ID"]], int(counter["Update"]))
 
     def _record_step(self, step):
         description = step["metadata"].get("ReadSchema") or step["simpleString"]
