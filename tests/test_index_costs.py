@@ -49,3 +49,11 @@ def test_listing_the_entries_does_not_sort_the_postings(spark, tmp_path, as_if_l
 def test_a_task_makes_and_sorts_the_postings_of_one_range_only(loaded):
     _, work, _ = loaded
     assert 0 < work.most_in_a_task("Generate") < N_COURSES * N_WORDS / 6
+
+
+def test_first_courses_are_sorted_and_written_only_in_their_ranges(loaded):
+    store, _, unused = loaded
+    first = storage.Snapshot(store.root, 1).read(catalog.COURSES)
+    assert not [path for path in unused if "/courses-" in path]
+    assert len(first.inputFiles()) > 3
+    assert sorted(row.course_id for row in first.collect()) == list(range(N_COURSES))
