@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.learning.features import SEED, hashed_vectors, ml_vector, slot_of_term
+from aulario.learning.dirichlet import Allocation
+from aulario.learning.features import SEED, hashed_vectors, slot_of_term
 from aulario.operators.similarity import term_counts
 from aulario.operators.weighting import Corpus
 from aulario.sources.scratch import checkpoint
@@ -29,14 +28,12 @@ def fit_topics(corpus: Corpus, n_topics: int = 20, n_words: int = 10, n_steps: i
         return even.sparkSession.range(1).selectExpr(each_topic, *nothing), even
     entries = corpus.vocabulary.attach_to(term_counts(corpus.vectors), "term").withColumn("weight", F.expr(_WEIGHT))
     vectors = hashed_vectors(entries, "weight", N_SLOTS, corpus.n_courses)
-    documents = checkpoint(vectors.select("course_id", ml_vector("vector", N_SLOTS).alias("features")))
-    # Every step sees all courses, so its estimate can replace the one before almost wholly.
-    lda = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=SEED)
     # The prior of a topic weighs as much as it would without empty slots. More would draw all courses into one topic.
-    model = lda.setTopicConcentration(min(corpus.vocabulary.n_rows / N_SLOTS, 1) / n_topics).fit(documents)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    mixtures = checkpoint(model.transform(documents).select("course_id", shares))
-    return _named(model.describeTopics(n_words), entries, mixtures), mixtures.union(even)
+    topic_prior = min(corpus.vocabulary.n_rows / N_SLOTS, 1) / n_topics
+    # Every step draws on all courses, so its estimate can replace the one before almost wholly.
+    model = Allocation.fit(vectors, N_SLOTS, n_topics, n_steps, topic_prior, decay=0.01, seed=SEED)
+    mixtures = checkpoint(model.mixtures().selectExpr("course_id", "posexplode(shares) AS (topic_no, share)"))
+    return _named(model.heaviest_slots(n_words), entries, mixtures), mixtures.union(even)
 
 
 def _named(topics: DataFrame, entries: DataFrame, mixtures: DataFrame) -> DataFrame:
@@ -44,13 +41,13 @@ def _named(topics: DataFrame, entries: DataFrame, mixtures: DataFrame) -> DataFr
 
     A topic that no course took up may have no words.
     """
-    slots = topics.selectExpr("topic AS topic_no", "inline(arrays_zip(termIndices, termWeights)) AS (slot, heft)")
+    slots = topics.selectExpr("topic_no", "inline(arrays_zip(slots, hefts)) AS (slot, heft)")
     # One row per topic and word.
     filling = entries.withColumn("slot", slot_of_term(N_SLOTS)).join(F.broadcast(slots), "slot")
     terms = filling.join(mixtures, ["course_id", "topic_no"]).groupBy("topic_no", "slot", "heft", "term")
     words = terms.agg(F.expr("sum(weight * share) AS filled")).groupBy("topic_no", "slot", "heft")
     lists = words.agg(F.expr("max_by(term, (filled, term)) AS word")).groupBy("topic_no")
     lists = lists.agg(F.expr("sort_array(collect_list(struct(heft, word)), false) AS words"))
-    named = topics.selectExpr("topic AS topic_no").join(lists, "topic_no", "left")
+    named = topics.select("topic_no").join(lists, "topic_no", "left")
     named = named.withColumn("words", F.expr("coalesce(words, array())"))
     return named.selectExpr("topic_no", "words.word AS topic_words", "words.heft AS word_weights")
