@@ -75,6 +75,6 @@ def _save(commit: Transaction, saved: DataFrame) -> None:
     tallies = batch.rows.join(earlier, "url", "left").withColumn("n_crawls", F.expr("nvl(n_crawls, 0) + n_new_crawls"))
     concurrently(
         saved.sparkSession,
-        lambda: catalog.merge(commit, batch, ["first_crawl", "url"]),
+        lambda: catalog.merge(commit, batch, ["first_crawl", "url"], compare=True),
         lambda: commit.upsert(CRAWLED_URLS, tallies),
     )
